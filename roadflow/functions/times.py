@@ -29,7 +29,7 @@ def parse_event_time(text: Column, zone: str = "UTC") -> Column:
 
 def parse_request_time(text: Column, zone: str = LOCAL_ZONE) -> Column:
     """Read the time a user asked for: like an event time, but the seconds may be left out."""
-    return parse_event_time(F.regexp_replace(text, rf"\A({_UP_TO_MINUTES})(?!:)", "$1:00"), zone)
+    return parse_event_time(F.regexp_replace(text, rf"\A({_UP_TO_MINUTES})(?![:.])", "$1:00"), zone)
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:
