@@ -34,15 +34,6 @@ def enveloped(text: Column) -> Column:
     return F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse a complete JSON object into a struct; any other text gives null.
-
-    A field that is absent or of the wrong type is null, and the other fields survive.
-    """
-    envelope = F.from_json(enveloped(text), f"content struct<{schema}>, complete boolean", STRICT)
-    return F.transform(F.array(envelope), lambda it: F.when(it.complete, it.content))[0]
-
-
 def lacks_field(text: Column, name: str) -> Column:
     """Tell whether text is a JSON object without a field. A field that is null is present."""
     return F.coalesce(~F.array_contains(F.json_object_keys(text), name), F.lit(False))

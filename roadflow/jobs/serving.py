@@ -1,7 +1,6 @@
 """What the map is served from: lookups, the live table, exports and playback frames."""
 
 from datetime import UTC, datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +27,9 @@ def requested_time(spark: SparkSession, start: str | None, zone: str = LOCAL_ZON
     """Return the instant that a user's text asks for, as a literal. No text asks for now."""
     if not start:
         return F.lit(datetime.now(UTC))
-    ZoneInfo(zone)
     (micros,) = spark.range(1, numPartitions=1).select(F.unix_micros(parse_request_time(F.lit(start), zone))).first()
     if micros is None:
-        raise ValueError(f"cannot read {start!r} as a time such as 2024-10-24T08:07")
+        raise ValueError(f"cannot read {start!r} as a time in the zone {zone!r}")
     return F.timestamp_micros(F.lit(micros))
 
 

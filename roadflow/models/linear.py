@@ -5,9 +5,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,24 +44,25 @@ class LinearModel:
         return cls(**json.loads(text))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    return rows.filter(label.isNotNull()).select(vector.alias("features"), label.cast("double").alias("label"))
-
-
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """Fit the rows that have a label, in one pass. Without any, the model predicts 0."""
-    examples = _examples(rows, features, label)
-    if examples.isEmpty():
-        return LinearModel()
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    return LinearModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+    labelled = rows.filter(label.isNotNull())
+    return LinearModel() if labelled.isEmpty() else _fit(labelled, features, label, "gaussian")
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Fit the rows that have a true or false label. With one class only, predict its smoothed rate."""
+    """Fit the rows that have a true or false label. With one class only, predict its smoothed rate.
+
+    With so few features, reweighted least squares takes about six passes where L-BFGS takes forty.
+    """
     positives, negatives = rows.agg(F.count_if(label), F.count_if(~label)).first()
     if not positives or not negatives:
         return LinearModel(math.log((positives + 1) / (negatives + 1)))
-    model = LogisticRegression(regParam=_RIDGE, maxIter=40, tol=1e-4).fit(_examples(rows, features, label))
+    return _fit(rows.filter(label.isNotNull()), features, label, "binomial")
+
+
+def _fit(rows: DataFrame, features: Sequence[str], label: Column, family: str) -> LinearModel:
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    examples = rows.select(vector.alias("features"), label.cast("double").alias("label"))
+    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=0.01).fit(examples)
     return LinearModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))

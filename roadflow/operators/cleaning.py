@@ -62,8 +62,13 @@ def speed_readings(readings: DataFrame) -> DataFrame:
 
 
 def speeds_in_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages of the readings topic and keep the valid speeds."""
-    return speed_readings(decode_records(messages, SPEED_READING))
+    """Decode messages of the readings topic and keep the valid speeds.
+
+    Parsing is most of the work, so it is spared for payloads in which the unit appears neither
+    as it is nor, possibly, behind an escape.
+    """
+    text = F.col("message_value").cast("string")
+    return speed_readings(decode_records(messages.filter(text.contains(SPEED_UNIT) | text.contains("\\")), SPEED_READING))
 
 
 def checked_readings(readings: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from roadflow.functions.payloads import (
     json_number,
     json_type,
     lacks_field,
-    parse_object,
 )
+from roadflow.operators.records import with_parsed_object
 from roadflow.schemas import READING, STATION, column_names
 
 # The feed's name and type for each column of a reading that comes from the sensor itself.
@@ -32,16 +32,17 @@ SENSOR_FIELDS = {
 }
 
 
-def has_array(body: Column, name: str) -> Column:
-    """Tell whether a body is a complete JSON object with an array of the given name."""
-    return parse_object(body, f"{name} array<string>")[name].isNotNull()
+def with_document(documents: DataFrame, name: str) -> DataFrame:
+    """Parse each body's array of the given name into ``document``; ``has_array`` tells if it has one."""
+    parsed = with_parsed_object(documents, F.col("body"), f"{name} array<string>", "document")
+    return parsed.withColumn("has_array", F.isnotnull(f"document.{name}"))
 
 
 def _top_level_items(documents: DataFrame, name: str) -> DataFrame:
     """Give one row per element of each body's array, with its ``position`` and ``text``.
 
     A document without elements gives one row without a position. If it is unusable, that row has
-    a ``document_fault`` and the body as ``text``. ``has_array`` tells an empty array from none.
+    a ``document_fault`` and the body as ``text``.
     """
     kept = [column for column in documents.columns if column != "body"]
     body, document = F.col("body"), F.col("document")
@@ -50,11 +51,11 @@ def _top_level_items(documents: DataFrame, name: str) -> DataFrame:
     )
     # The body is left behind before the explode, which would otherwise copy it for each element.
     return (
-        documents.select("*", evaluated_once(parse_object(body, f"{name} array<string>")).alias("document"))
+        with_document(documents, name)
         .select(
             *kept,
             fault.alias("document_fault"),
-            document[name].isNotNull().alias("has_array"),
+            "has_array",
             F.when(document[name].isNull(), body).alias("bare_body"),
             element_texts(body, name, document[name]).alias("elements"),
         )

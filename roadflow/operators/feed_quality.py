@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.payloads import STRICT, enveloped, evaluated_once, json_type, parse_object, payload_text
+from roadflow.functions.payloads import STRICT, enveloped, evaluated_once, json_type, payload_text
 from roadflow.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds_between
 from roadflow.operators.cleaning import checked_readings, speeds_in_messages, with_event_ts
-from roadflow.operators.documents import has_array
+from roadflow.operators.documents import with_document
 from roadflow.operators.percentiles import exact_percentiles
-from roadflow.operators.records import decode_records
+from roadflow.operators.records import decode_records, with_parsed_object
 from roadflow.operators.sequences import running_max, running_sum, with_previous
 from roadflow.operators.windows import DEFAULT_SETTINGS
 from roadflow.schemas import SPEED_READING
@@ -92,13 +92,14 @@ def payload_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
             F.max("published_at").alias("last_seen"),
         )
     )
-    entries = F.when(parse_object(text, "any string").isNotNull(), F.map_entries(F.from_json(text, "map<string, variant>", STRICT)))
+    entries = F.when(F.isnotnull("object"), F.map_entries(F.from_json(text, "map<string, variant>", STRICT)))
     last_first = F.col("entries")
     last_values = F.filter(last_first, lambda entry, i: F.array_position(last_first.key, entry.key) == i + 1)
     fields = F.transform(last_values, lambda entry: F.struct(entry.key.alias("field"), json_type(entry.value).alias("json_type")))
     malformed = F.array(F.struct(F.lit("").alias("field"), F.lit("malformed").alias("json_type")))
     return (
-        shapes.select("*", evaluated_once(F.reverse(entries)).alias("entries"))
+        with_parsed_object(shapes, text, "unused string", "object")
+        .select("*", evaluated_once(F.reverse(entries)).alias("entries"))
         .select("*", F.inline(F.coalesce(fields, malformed)))
         .groupBy("topic", "field", "json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
@@ -108,9 +109,9 @@ def payload_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
 def poll_gaps(snapshots: DataFrame, longest_pause: int = 90) -> DataFrame:
     """Find where more than ``longest_pause`` seconds lie between a feed's usable polls."""
     instants = materialize(
-        snapshots.groupBy("feed", "fetched_at").agg(
-            F.bool_or(has_array(F.col("body"), "stations")).alias("good"), F.count("*").alias("polls")
-        )
+        with_document(snapshots, "stations")
+        .groupBy("feed", "fetched_at")
+        .agg(F.bool_or("has_array").alias("good"), F.count("*").alias("polls"))
     )
     good, fetched_at = F.col("good"), F.col("fetched_at")
     since_good = running_max(

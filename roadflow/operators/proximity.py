@@ -21,6 +21,8 @@ CELL = tuple(f"cell_{axis}" for axis in AXES)
 # Grids are widened by this factor, so that floating-point error never hides a pair at the limit.
 _SLACK = 1.000001
 
+_SITES_PER_SHARD = 256
+
 # A nearest-neighbour search halves its cells this often: from 5 km down to below a centimetre.
 _GRID_LEVELS = 21
 
@@ -46,14 +48,32 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.withColumns(cartesian(F.col("site")))
 
 
+def _expanding_join(searching: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """Join in the full number of tasks. Spark would merge them, going by the size of the input alone."""
+    tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return searching.repartition(tasks, *keys).join(found, keys)
+
+
 def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each distinct ``site`` with every ``other_site`` within the radius, itself included."""
+    """Pair each distinct ``site`` with every ``other_site`` within the radius, itself included.
+
+    A crowded cell gives far more pairs than it has rows, which Spark cannot foresee. So its sites
+    are dealt out to shards, each of which every search of that cell visits.
+    """
     reach = chord_km(radius_km) * _SLACK
     points = _located(sites.select("site").distinct())
-    searching = _in_cells_around(points, reach, 2 * reach).select("site", *CELL)
-    found = _in_cell(points, 2 * reach).select(F.col("site").alias("other_site"), *CELL)
+    gridded = _in_cell(points, 2 * reach)
+    cells = gridded.groupBy(*CELL).agg(F.ceil(F.count("*") / _SITES_PER_SHARD).alias("shards"))
+    found = gridded.join(cells, list(CELL)).select(
+        F.col("site").alias("other_site"), *CELL, F.pmod(F.xxhash64("site"), "shards").alias("shard")
+    )
+    searching = (
+        _in_cells_around(points, reach, 2 * reach)
+        .join(cells, list(CELL))
+        .select("site", *CELL, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    )
     near = distance_km(F.col("site"), F.col("other_site")) <= radius_km
-    return searching.join(found, list(CELL)).filter(near).select("site", "other_site")
+    return _expanding_join(searching, found, [*CELL, "shard"]).filter(near).select("site", "other_site")
 
 
 def nearest_neighbours(stations: DataFrame, limit: int, radius_km: float) -> DataFrame:
@@ -86,7 +106,7 @@ def nearest_neighbours(stations: DataFrame, limit: int, radius_km: float) -> Dat
         F.col("station_id").alias("neighbour_id"), F.col("site").alias("other_site"), "level", *CELL
     )
     in_range = (
-        searching.join(found, ["level", *CELL])
+        _expanding_join(searching, found, ["level", *CELL])
         .select("site", "neighbour_id", distance_km(F.col("site"), F.col("other_site")).alias("distance_km"))
         .filter(F.col("distance_km") <= radius_km)
     )

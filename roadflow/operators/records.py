@@ -3,10 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.payloads import evaluated_once, finite, parse_object, payload_text, to_json_text
+from roadflow.functions.payloads import STRICT, enveloped, finite, payload_text, to_json_text
 from roadflow.schemas import column_names
 
 
+def with_parsed_object(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
+    """Add a struct parsed from text that is a complete JSON object; any other text gives null.
+
+    A field that is absent or of the wrong type is null, and the other fields survive. Like
+    ``evaluated_once``, this parses in a generator, so that later filters do not parse again.
+    """
+    envelope = F.from_json(enveloped(text), f"content struct<{schema}>, complete boolean", STRICT)
+    opened = rows.select("*", F.inline(F.array(envelope)).alias("_content", "_complete"))
+    return opened.select(*rows.columns, F.when(F.col("_complete"), F.col("_content")).alias(name))
+
+
 def encode_records(rows: DataFrame, schema: str, published_at: Column) -> DataFrame:
     """Turn rows into messages keyed by station, whose value is a JSON object of the schema's fields.
 
@@ -28,7 +39,5 @@ def decode_records(messages: DataFrame, schema: str) -> DataFrame:
     A field that is absent or of the wrong type is null. If the value is no complete UTF-8 JSON
     object, all fields are null and ``malformed`` is true.
     """
-    record = parse_object(payload_text(F.col("message_value")), schema)
-    return messages.select("*", evaluated_once(record).alias("_record")).select(
-        *messages.columns, "_record.*", F.isnull("_record").alias("malformed")
-    )
+    parsed = with_parsed_object(messages, payload_text(F.col("message_value")), schema, "_record")
+    return parsed.select(*messages.columns, "_record.*", F.isnull("_record").alias("malformed"))

@@ -33,7 +33,7 @@ def usable_records(stations: DataFrame) -> DataFrame:
 
 def current_positions(stations: DataFrame) -> DataFrame:
     """Place each station by its last usable record."""
-    latest = latest_per_key(usable_records(stations), ["station_id"], ["record_id"])
+    latest = latest_per_key(usable_records(stations), ["station_id"], ["record_id", "longitude", "latitude"])
     return latest.select("station_id", "longitude", "latitude", "altitude")
 
 
@@ -66,8 +66,8 @@ def position_history(stations: DataFrame) -> DataFrame:
 
     A version lasts until the station is recorded at another place; altitude does not count.
     """
-    key, block, order = ["station_id"], period_number("stored_at", HOUR), ["stored_at", "record_id"]
-    records = usable_records(stations).select(*key, *order, site().alias("site"))
+    key, block, order = ["station_id"], period_number("stored_at", HOUR), ["stored_at", "record_id", "site"]
+    records = usable_records(stations).withColumn("site", site()).select(*key, *order)
     compared = materialize(with_previous(records, key, block, order, F.col("site"), "previous_site"))
     moved = (~F.col("site").eqNullSafe(F.col("previous_site"))).cast("int")
     versions = materialize(

@@ -30,19 +30,19 @@ class Dataset:
 
     def polls(self) -> DocumentTable:
         """``sensor_snapshots``: saved responses with the values of all sensors."""
-        return DocumentTable(*self._json_table("sensor_snapshots"))
+        return DocumentTable(self.path("sensor_snapshots"), self.tasks_for("sensor_snapshots"))
 
     def catalogs(self) -> DocumentTable:
         """``station_catalogs``: saved responses with the list of stations."""
-        return DocumentTable(*self._json_table("station_catalogs"))
+        return DocumentTable(self.path("station_catalogs"), self.tasks_for("station_catalogs"))
 
     def readings_topic(self) -> FolderTopic:
         """``reading_messages``: the readings topic."""
-        return FolderTopic(*self._json_table("reading_messages"))
+        return FolderTopic(self.path("reading_messages"), self.tasks_for("reading_messages"))
 
     def stations_topic(self) -> FolderTopic:
         """``station_messages``: the stations topic."""
-        return FolderTopic(*self._json_table("station_messages"))
+        return FolderTopic(self.path("station_messages"), self.tasks_for("station_messages"))
 
     def window_store(self) -> FolderStore:
         """``stored_windows``: the append-only window store."""
@@ -80,9 +80,9 @@ class Dataset:
         """All records of the station store."""
         return self.station_store().stations(self.spark)
 
-    def _json_table(self, name: str) -> tuple[str, int | None]:
-        """Return a table's path and, if it is too small to be split over all cores, a task count."""
+    def tasks_for(self, name: str) -> int | None:
+        """Return over how many tasks to spread JSON work on a table, if it is too small to fill all cores."""
         size = files.size_in_bytes(self.spark, self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return self.path(name), tasks if tasks > 1 and size < cores * _BYTES_PER_SPLIT else None
+        return tasks if tasks > 1 and size < cores * _BYTES_PER_SPLIT else None

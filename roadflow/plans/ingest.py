@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from roadflow.jobs import readings as jobs
 from roadflow.operators.records import decode_records
 from roadflow.plans.dataset import Dataset
-from roadflow.schemas import READING, STATION, column_names
+from roadflow.schemas import ARCHIVED_READING, READING, STATION, column_names
 from roadflow.session import scratch_folder
-from roadflow.sources.files import read_parquet
+from roadflow.sources.files import read_parquet, spread
 from roadflow.sources.stores import FolderStore
 from roadflow.sources.topics import FolderTopic
-from roadflow.streaming.consumers import ARCHIVED_READING, archive_readings, store_stations
+from roadflow.streaming.consumers import archive_readings, store_stations
 from roadflow.streaming.ingest import ingest_snapshots
 from roadflow.streaming.runs import Run, finish
 
@@ -74,5 +74,6 @@ def clean_speed_readings(spark: SparkSession, folder: str) -> DataFrame:
 def replay_readings_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all readings to a topic again, and show its messages as text and decoded."""
     topic = FolderTopic(scratch_folder(spark))
-    jobs.republish_readings(Dataset(spark, folder).readings(), topic)
+    data = Dataset(spark, folder)
+    jobs.republish_readings(spread(data.readings(), data.tasks_for("sensor_readings")), topic)
     return _published(spark, topic, READING, "message_key", "message_value")

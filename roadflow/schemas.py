@@ -20,7 +20,9 @@ SPEED_READING = (
     "unit string, value double"
 )
 
+# Readings at rest: with their time of arrival, and as the archive of the topic keeps them.
 RECEIVED_READING = f"{READING}, received_at timestamp"
+ARCHIVED_READING = f"message_id bigint, published_at timestamp, {READING}, malformed boolean"
 
 # vehicle_count counts speed readings that name their sensor, not vehicles.
 WINDOW = (

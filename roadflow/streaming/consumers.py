@@ -6,16 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators.cleaning import speeds_in_messages
 from roadflow.operators.records import decode_records
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings, closing_windows
-from roadflow.schemas import READING, STATION, column_names
-from roadflow.sources.files import parquet_sink
+from roadflow.schemas import READING, STATION
+from roadflow.sources.archive import archive_sink
 from roadflow.sources.stores import Store
-from roadflow.sources.tables import Split
 from roadflow.sources.topics import Start, Topic
 from roadflow.streaming.runs import Run
 
-ARCHIVED_READING = f"message_id bigint, published_at timestamp, {READING}, malformed boolean"
-_BY_PUBLISHED_DATE = Split("published_date", "published_at")
-
 
 def follow_windows(spark: SparkSession, topic: Topic, run: Run, start: Start, settings: WindowSettings) -> DataFrame:
     """Stream the congestion windows of the readings topic as they close."""
@@ -42,6 +38,4 @@ def store_stations(spark: SparkSession, topic: Topic, store: Store, run: Run, st
 
 def archive_readings(spark: SparkSession, topic: Topic, archive: str, run: Run, start: Start = "earliest") -> StreamingQuery:
     """Append every message of the readings topic, decoded but not cleaned, to a table split by date."""
-    decoded = decode_records(topic.subscribe(spark, start, run.checkpoint), READING)
-    rows = decoded.select(*column_names(ARCHIVED_READING), _BY_PUBLISHED_DATE.value())
-    return run.start(parquet_sink(rows, archive, _BY_PUBLISHED_DATE.name))
+    return run.start(archive_sink(decode_records(topic.subscribe(spark, start, run.checkpoint), READING), archive))

@@ -46,19 +46,21 @@ def pass_first_copies(readings: DataFrame, table: str, run: Run) -> StreamingQue
 def locate_readings(spark: SparkSession, readings: Topic, stations: Topic, table: str, run: Run) -> StreamingQuery:
     """Append each valid speed with the position last announced for its station when it was published.
 
-    The announcements are kept beside the checkpoint. Every batch writes folders of its own,
-    which it overwrites if it comes again.
+    The announcements are kept beside the checkpoint, where a repeated one does no harm. Each batch
+    of readings gets a folder of its own, which it overwrites if it comes again.
     """
-    history = f"{run.checkpoint}/positions"
 
     def apply(both: DataFrame, batch_id: int) -> None:
         session = both.sparkSession
+        history = Table(session, f"{run.checkpoint}/positions", _POSITION_CHANGE)
         with cached(both):
-            Table(session, f"{history}/batch={batch_id}", _POSITION_CHANGE).overwrite(both.filter(F.isnotnull("position_at")))
+            announcements = both.filter(F.isnotnull("position_at"))
+            if announcements.count():
+                history.append(announcements)
             rows = both.filter(F.isnull("position_at")).select("message_id", "station_id", "event_ts", "value", "published_at")
             # A poll publishes many readings of a station at once; they share one lookup.
             moments = rows.select("station_id", "published_at").distinct()
-            positions = with_position_as_of(moments, Table(session, history, _POSITION_CHANGE).read(), "published_at", HOUR)
+            positions = with_position_as_of(moments, history.read(), "published_at", HOUR)
             located = rows.join(positions, ["station_id", "published_at"])
             Table(session, f"{table}/batch={batch_id}", LOCATED_READING).overwrite(located)
 

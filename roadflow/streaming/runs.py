@@ -1,11 +1,16 @@
 """Starting, awaiting and watching streaming queries."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Run:
@@ -38,14 +43,23 @@ class Run:
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended, and log the input that they drop as late meanwhile.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    unreported = dict.fromkeys(queries, 0)
     try:
-        running = list(queries)
-        while running:
-            running[0].awaitTermination(1)
-            for query in [query for query in running if not query.isActive]:
-                query.awaitTermination()
-                running.remove(query)
+        while unreported:
+            next(iter(unreported)).awaitTermination(_POLL_SECONDS)
+            for query in list(unreported):
+                ended = not query.isActive
+                for batch, late in dropped_as_late(query).items():
+                    if late and batch >= unreported[query]:
+                        log.warning("batch %d of query %s dropped %d updates as late", batch, query.id, late)
+                        unreported[query] = batch + 1
+                if ended:
+                    query.awaitTermination()
+                    del unreported[query]
     finally:
         for query in queries:
             query.stop()

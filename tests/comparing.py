@@ -81,7 +81,7 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Check names, types and rows."""
     actual, expected = to_arrow(result), to_arrow(expected)
     assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
