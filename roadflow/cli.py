@@ -35,7 +35,11 @@ def _instant(text: str) -> datetime:
 
 
 def _start(default: str) -> dict:
-    return {"choices": ["earliest", "latest"], "default": default, "help": "where a new run begins (default: %(default)s)"}
+    return {
+        "choices": ["earliest", "latest"],
+        "default": default,
+        "help": "where a new run begins (default: %(default)s)",
+    }
 
 
 _TOPIC = {"type": topic_at, "help": "a folder, or kafka://HOST:PORT/TOPIC"}
@@ -71,7 +75,9 @@ _ARGUMENTS = {
         "--speed-limits": {"type": float, "nargs": 3, "default": DEFAULT_RULE.speed_limits, "metavar": "KMH"},
         "--count-limits": {"type": int, "nargs": 3, "default": DEFAULT_RULE.count_limits, "metavar": "N"},
     },
-    "until": {"--until": {"type": _instant, "help": "the cutoff, in UTC unless it has an offset (default: everything)"}},
+    "until": {
+        "--until": {"type": _instant, "help": "the cutoff, in UTC unless it has an offset (default: everything)"}
+    },
     "clock": {
         "--now": {"type": _instant, "help": "in UTC unless it has an offset (default: the clock)"},
         "--every": {"type": int, "metavar": "SECONDS", "help": "keep refreshing, such as every 300 seconds"},
@@ -103,7 +109,9 @@ def _run(args: Args) -> Run:
 
 
 def _settings(args: Args) -> WindowSettings:
-    return WindowSettings(args.length, args.slide, args.lateness, CongestionRule(tuple(args.speed_limits), tuple(args.count_limits)))
+    return WindowSettings(
+        args.length, args.slide, args.lateness, CongestionRule(tuple(args.speed_limits), tuple(args.count_limits))
+    )
 
 
 def _deliver(rows: DataFrame, output: str | None, file_format: str) -> None:
@@ -113,11 +121,33 @@ def _deliver(rows: DataFrame, output: str | None, file_format: str) -> None:
         rows.show(truncate=False)
 
 
-@command("polls", "catalogs", "readings_topic", "stations_topic", "window_store", "station_store", "quarantine", "stream", "both_starts", "settings")
+@command(
+    "polls",
+    "catalogs",
+    "readings_topic",
+    "stations_topic",
+    "window_store",
+    "station_store",
+    "quarantine",
+    "stream",
+    "both_starts",
+    "settings",
+)
 def run(spark: SparkSession, args: Args) -> None:
     """Run the whole application: both ingests and both consumers."""
-    deployment = Deployment(args.readings_topic, args.stations_topic, args.window_store, args.station_store, args.quarantine)
-    run_application(spark, args.polls, args.catalogs, deployment, _run(args), args.readings_start, args.stations_start, _settings(args))
+    deployment = Deployment(
+        args.readings_topic, args.stations_topic, args.window_store, args.station_store, args.quarantine
+    )
+    run_application(
+        spark,
+        args.polls,
+        args.catalogs,
+        deployment,
+        _run(args),
+        args.readings_start,
+        args.stations_start,
+        _settings(args),
+    )
 
 
 @command("polls", "readings_topic", "quarantine", "stream")
@@ -135,7 +165,11 @@ def ingest_catalogs(spark: SparkSession, args: Args) -> None:
 @command("readings_topic", "window_store", "stream", "from_latest", "settings")
 def store_congestion(spark: SparkSession, args: Args) -> None:
     """Append closed congestion windows to the window store."""
-    finish(consumers.store_congestion(spark, args.readings_topic, args.window_store, _run(args), args.start, _settings(args)))
+    finish(
+        consumers.store_congestion(
+            spark, args.readings_topic, args.window_store, _run(args), args.start, _settings(args)
+        )
+    )
 
 
 @command("stations_topic", "station_store", "stream", "from_earliest")
@@ -153,7 +187,11 @@ def archive_readings(spark: SparkSession, args: Args) -> None:
 @command("readings_topic", "table", "stream", "from_latest", "settings")
 def provisional_windows(spark: SparkSession, args: Args) -> None:
     """Keep a table of all windows, open ones included."""
-    finish(totals.publish_provisional_windows(spark, args.readings_topic, args.table, _run(args), args.start, _settings(args)))
+    finish(
+        totals.publish_provisional_windows(
+            spark, args.readings_topic, args.table, _run(args), args.start, _settings(args)
+        )
+    )
 
 
 @command("readings_topic", "table", "stream", "from_earliest")
@@ -165,7 +203,11 @@ def monitor_feed(spark: SparkSession, args: Args) -> None:
 @command("readings_topic", "station_store", "table", "stream", "from_latest", "settings")
 def track_markers(spark: SparkSession, args: Args) -> None:
     """Keep each station's newest closed window, position and colour."""
-    finish(current.track_live_map(spark, args.readings_topic, args.station_store, args.table, _run(args), args.start, _settings(args)))
+    finish(
+        current.track_live_map(
+            spark, args.readings_topic, args.station_store, args.table, _run(args), args.start, _settings(args)
+        )
+    )
 
 
 @command("station_store", "stations_topic", "table", "stream")
@@ -251,7 +293,11 @@ def compact(spark: SparkSession, args: Args) -> None:
 @command("window_store", "station_store", "time", "output")
 def lookup(spark: SparkSession, args: Args) -> None:
     """Give the located windows around a time as JSON Lines."""
-    _deliver(to_map_lines(serving.look_up(spark, args.window_store, args.station_store, args.start, args.zone)), args.output, "text")
+    _deliver(
+        to_map_lines(serving.look_up(spark, args.window_store, args.station_store, args.start, args.zone)),
+        args.output,
+        "text",
+    )
 
 
 @command("window_store", "station_store", "table", "clock")
@@ -283,13 +329,18 @@ def build_parser() -> argparse.ArgumentParser:
     for function, arguments in _COMMANDS.items():
         summary = inspect.getdoc(function)
         subparser = commands.add_parser(
-            function.__name__.replace("_", "-"), help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter
+            function.__name__.replace("_", "-"),
+            help=summary,
+            description=summary,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=function)
         for group in arguments:
             for name, options in _ARGUMENTS[group].items():
                 subparser.add_argument(name, **options)
-    listing = (f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}" for name, function in all_queries().items())
+    listing = (
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}" for name, function in all_queries().items()
+    )
     commands.choices["query"].epilog = "\n".join(["queries:", *listing])
     return parser
 

@@ -17,9 +17,12 @@ from roadflow.models.linear import LinearModel
 from roadflow.models.speed import predicted_speed, speed_errors, speed_examples, train_speed_model
 from roadflow.session import materialize
 from roadflow.sources import files
+from roadflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_CENTRE = ", ".join(["cluster int", *(f"{name} double" for name in PATTERN)])
+
 
 def _report(errors: DataFrame, folder: str) -> None:
     """Save and log the errors, which are one row per horizon."""
@@ -52,7 +55,11 @@ def forecast_speeds(windows: DataFrame, folder: str, split_at: datetime) -> Data
 
 
 def forecast_jams(
-    windows: DataFrame, folder: str, split_at: datetime, horizons: Sequence[int] = (10,), stations: DataFrame | None = None
+    windows: DataFrame,
+    folder: str,
+    split_at: datetime,
+    horizons: Sequence[int] = (10,),
+    stations: DataFrame | None = None,
 ) -> DataFrame:
     """Train on the windows before ``split_at`` and forecast jams, some minutes ahead, for the others.
 
@@ -77,5 +84,5 @@ def cluster_stations(windows: DataFrame, folder: str, clusters: int = 4) -> Data
     table = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
     rows = spark.range(1, numPartitions=1).select(F.posexplode(table).alias("cluster", "centre"))
     named = (F.col("centre")[i].alias(name) for i, name in enumerate(PATTERN))
-    rows.select("cluster", *named).write.mode("overwrite").parquet(f"{folder}/centres")
+    Table(spark, f"{folder}/centres", _CENTRE).overwrite(rows.select("cluster", *named))
     return with_cluster(patterns, centres)

@@ -15,7 +15,9 @@ from roadflow.sources.topics import Topic
 _REJECT = "offending_text string, fetched_at timestamp"
 _SNAPSHOT_REJECT = f"snapshot_id bigint, path string, level string, station_id bigint, reason string, {_REJECT}"
 _CATALOG_REJECT = f"catalog_id bigint, path string, cause string, station_id string, {_REJECT}"
-_CLEAN_SPEED = "station_id bigint, entry_id bigint, sensor_name string, event_ts timestamp, value double, received_at timestamp"
+_CLEAN_SPEED = (
+    "station_id bigint, entry_id bigint, sensor_name string, event_ts timestamp, value double, received_at timestamp"
+)
 _ACTIVITY_SKETCH = "hour_start timestamp, readings bigint, stations binary, sensors binary, measurements binary"
 
 _BY_FETCHED_DATE = Split("fetched_date", "fetched_at")
@@ -57,7 +59,9 @@ def clean_readings(readings: DataFrame, clean: str, quarantine: str) -> tuple[Ta
     kept = Table(spark, clean, _CLEAN_SPEED, _BY_RECEIVED_DATE)
     kept.overwrite(speed_readings(readings))
     set_aside = Table(spark, quarantine, f"{RECEIVED_READING}, failed_check string", _BY_RECEIVED_DATE)
-    set_aside.overwrite(checked_readings(readings).filter("outcome != 'kept'").withColumnRenamed("outcome", "failed_check"))
+    set_aside.overwrite(
+        checked_readings(readings).filter("outcome != 'kept'").withColumnRenamed("outcome", "failed_check")
+    )
     return kept, set_aside
 
 

@@ -10,6 +10,7 @@ from roadflow.operators.lookup import attach_stations, interval_at, overlapping
 from roadflow.operators.maps import from_map_lines, playback_frames, to_map_lines
 from roadflow.operators.stations import position_history, with_position
 from roadflow.operators.window_store import current_windows
+from roadflow.sources.files import check_replaceable
 from roadflow.sources.stores import Store
 from roadflow.sources.tables import Split, Table
 
@@ -19,7 +20,8 @@ _LOCATED_WINDOW = (
 )
 _FRAME = "frame_at timestamp, station_id bigint, windows bigint, min_speed double, worst_state string, color string"
 _POSITION_VERSION = (
-    "station_id string, version int, longitude double, latitude double, valid_from timestamp, valid_to timestamp, records bigint"
+    "station_id string, version int, longitude double, latitude double, "
+    "valid_from timestamp, valid_to timestamp, records bigint"
 )
 
 
@@ -39,7 +41,9 @@ def windows_at(spark: SparkSession, windows: Store, time: Column) -> DataFrame:
     return overlapping(windows.windows(spark, between=(lo, hi)), lo, hi)
 
 
-def look_up(spark: SparkSession, windows: Store, stations: Store, start: str | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
+def look_up(
+    spark: SparkSession, windows: Store, stations: Store, start: str | None = None, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Return the windows around ``start``, by default now, each paired with its station's records.
 
     An offset in the text wins over ``zone``. Unreadable text raises a ``ValueError``.
@@ -47,15 +51,20 @@ def look_up(spark: SparkSession, windows: Store, stations: Store, start: str | N
     return attach_stations(windows_at(spark, windows, requested_time(spark, start, zone)), stations.stations(spark))
 
 
-def refresh_live_table(spark: SparkSession, windows: Store, stations: Store, path: str, now: datetime | None = None) -> Table:
+def refresh_live_table(
+    spark: SparkSession, windows: Store, stations: Store, path: str, now: datetime | None = None
+) -> Table:
     """Replace the whole live table by the lookup for ``now``, even if that is empty."""
     table = Table(spark, path, _LOCATED_WINDOW)
-    table.overwrite(attach_stations(windows_at(spark, windows, F.lit(now or datetime.now(UTC))), stations.stations(spark)))
+    table.overwrite(
+        attach_stations(windows_at(spark, windows, F.lit(now or datetime.now(UTC))), stations.stations(spark))
+    )
     return table
 
 
 def export_json_lines(spark: SparkSession, windows: Store, stations: Store, folder: str) -> None:
     """Write each window once, with its station's position, as JSON Lines, replacing an earlier export."""
+    check_replaceable(spark, folder)
     located = with_position(current_windows(windows.windows(spark)), stations.stations(spark), altitude=True)
     to_map_lines(located).write.mode("overwrite").text(folder)
 

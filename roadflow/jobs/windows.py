@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.window_store import compacted_windows, current_windows, merged_windows
-from roadflow.operators.windows import DEFAULT_SETTINGS, WINDOW_KEY, WindowSettings, add_totals, congestion_windows, window_totals
+from roadflow.operators.windows import (
+    DEFAULT_SETTINGS,
+    WINDOW_KEY,
+    WindowSettings,
+    add_totals,
+    congestion_windows,
+    window_totals,
+)
 from roadflow.schemas import WINDOW, WINDOW_WITH_TOTALS
 from roadflow.sources.tables import BY_WINDOW_DATE, Table
 
@@ -26,7 +33,9 @@ def refreshed_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{WINDOW_WITH_TOTALS}, refreshed_until timestamp", BY_WINDOW_DATE)
 
 
-def refresh(readings: DataFrame, path: str, until: datetime | None = None, settings: WindowSettings = DEFAULT_SETTINGS) -> datetime | None:
+def refresh(
+    readings: DataFrame, path: str, until: datetime | None = None, settings: WindowSettings = DEFAULT_SETTINGS
+) -> datetime | None:
     """Bring a windows table up to date with the readings received before a cutoff, by default all.
 
     Only readings received since the last cutoff are read. The table keeps each window's sums, so
@@ -45,7 +54,9 @@ def refresh(readings: DataFrame, path: str, until: datetime | None = None, setti
         raise ValueError("the cutoff needs a time zone")
     if until is None or (since and until <= since):
         return since
-    totals = window_totals(speed_readings(new.filter(received_at < until)), settings).withColumn("refreshed_until", F.lit(until))
+    totals = window_totals(speed_readings(new.filter(received_at < until)), settings).withColumn(
+        "refreshed_until", F.lit(until)
+    )
     table.merge(totals, lambda stored, changes: add_totals(stored, changes, settings.rule), until.isoformat())
     return until
 
@@ -64,7 +75,9 @@ def compact(stored: DataFrame, path: str) -> Table:
     def nothing_lost(written: DataFrame) -> None:
         before, after = fingerprint(stored.withColumn("copies", F.lit(1))).union(fingerprint(written)).collect()
         if before != after:
-            raise RuntimeError(f"the compacted windows stand for {after[0]} rows, but not for the {before[0]} stored ones")
+            raise RuntimeError(
+                f"the compacted windows stand for {after[0]} rows, but not for the {before[0]} stored ones"
+            )
 
     table = Table(stored.sparkSession, path, f"{WINDOW}, copies bigint, conflicting boolean", BY_WINDOW_DATE)
     table.commit(compacted_windows(stored), check=nothing_lost)
@@ -83,4 +96,6 @@ def load_store(stored: DataFrame, path: str) -> None:
 
 def merge_recomputed(readings: DataFrame, path: str, settings: WindowSettings = DEFAULT_SETTINGS) -> None:
     """Upsert all windows of the readings into a ``merged_table``, rewriting only their dates."""
-    merged_table(readings.sparkSession, path).merge(congestion_windows(speed_readings(readings), settings), merged_windows)
+    merged_table(readings.sparkSession, path).merge(
+        congestion_windows(speed_readings(readings), settings), merged_windows
+    )

@@ -31,7 +31,9 @@ def _nearest(centres: list[Centre]) -> Column:
     def distance(centre: Centre) -> Column:
         return sum(F.pow(F.col(name) - value, 2) for name, value in zip(PATTERN, centre))
 
-    return F.array_min(F.array(*(F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centres))))
+    return F.array_min(
+        F.array(*(F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centres)))
+    )
 
 
 def find_centres(patterns: DataFrame, clusters: int = 4, seed: int = 1) -> list[Centre]:
@@ -39,7 +41,9 @@ def find_centres(patterns: DataFrame, clusters: int = 4, seed: int = 1) -> list[
     if patterns.isEmpty():
         return []
     vectors = patterns.select(array_to_vector(F.array(*PATTERN)).alias("features"))
-    centres = [tuple(centre.tolist()) for centre in KMeans(k=clusters, seed=seed, initSteps=3).fit(vectors).clusterCenters()]
+    centres = [
+        tuple(centre.tolist()) for centre in KMeans(k=clusters, seed=seed, initSteps=3).fit(vectors).clusterCenters()
+    ]
     # On few or lopsided patterns k-means can leave clusters empty. The worst-served pattern fills one.
     while True:
         members = patterns.select(F.inline(F.array(_nearest(centres))), F.struct(*PATTERN).alias("pattern"))

@@ -34,7 +34,9 @@ def beside_peers(speeds: DataFrame) -> DataFrame:
     totals = (
         minutes.groupBy(*group)
         .agg(F.sum("own").alias("total"), F.count("*").alias("sensors"))
-        .withColumns({name: F.when(alone, F.sum(name).over(station)).otherwise(F.col(name)) for name in ("total", "sensors")})
+        .withColumns(
+            {name: F.when(alone, F.sum(name).over(station)).otherwise(F.col(name)) for name in ("total", "sensors")}
+        )
         .filter("sensors > 1")
     )
     peer = (F.col("total") - F.col("own")) / (F.col("sensors") - 1)
@@ -75,7 +77,12 @@ def fault_scores(compared: DataFrame, recent_from: Column) -> DataFrame:
         .groupBy(*SENSOR)
         .agg(moments(~F.col("is_recent")).alias("usual"), moments(F.col("is_recent")).alias("recent"))
         .withColumn("slope", F.when(judged, (usual.covar + prior) / (usual.peer_var + prior)))
-        .withColumns({"intercept": usual.own - slope * usual.peer, "drift": recent.own - usual.own - slope * (recent.peer - usual.peer)})
+        .withColumns(
+            {
+                "intercept": usual.own - slope * usual.peer,
+                "drift": recent.own - usual.own - slope * (recent.peer - usual.peer),
+            }
+        )
         .withColumn("score", F.sqrt(drift * drift + scatter(recent)) / F.sqrt(F.greatest(scatter(usual), F.lit(prior))))
     )
     highest = scored.groupBy("station_id").agg(F.max("score").alias("highest"))
@@ -90,5 +97,11 @@ def fault_scores(compared: DataFrame, recent_from: Column) -> DataFrame:
         .otherwise("ok")
     )
     return scored.join(highest, "station_id").select(
-        *SENSOR, (usual.minutes + recent.minutes).alias("minutes"), "intercept", "slope", "drift", "score", verdict.alias("verdict")
+        *SENSOR,
+        (usual.minutes + recent.minutes).alias("minutes"),
+        "intercept",
+        "slope",
+        "drift",
+        "score",
+        verdict.alias("verdict"),
     )

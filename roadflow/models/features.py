@@ -36,7 +36,16 @@ def with_history(windows: DataFrame, horizons: Sequence[int] = ()) -> DataFrame:
         return added
 
     # A busy station is labelled jammed by its count alone, which says little about its speed.
-    own = {"jammed_now": jammed(), "jam_now": jammed().cast("double"), "jam_by_count": (jammed() & (speed > 15)).cast("double")}
+    own = {
+        "jammed_now": jammed(),
+        "jam_now": jammed().cast("double"),
+        "jam_by_count": (jammed() & (speed > 15)).cast("double"),
+    }
     return over_nearby_times(
-        windows.withColumns(own), ["station_id"], "window_start", columns, before=LOOKBACK, after=max(horizons, default=0) * MINUTE
+        windows.withColumns(own),
+        ["station_id"],
+        "window_start",
+        columns,
+        before=LOOKBACK,
+        after=max(horizons, default=0) * MINUTE,
     )

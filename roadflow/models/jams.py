@@ -23,7 +23,9 @@ _STATION_SHARE = "station_id bigint, jam_share double"
 def jam_examples(windows: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Give each window its features and its target for each horizon in minutes."""
     targets = (f"jammed_in_{horizon}" for horizon in horizons)
-    return materialize(with_history(windows, horizons).select("station_id", "window_start", "jammed_now", *JAM_FEATURES, *targets))
+    return materialize(
+        with_history(windows, horizons).select("station_id", "window_start", "jammed_now", *JAM_FEATURES, *targets)
+    )
 
 
 def with_neighbours(examples: DataFrame, stations: DataFrame, limit: int = 4, radius_km: float = 3.0) -> DataFrame:
@@ -38,7 +40,10 @@ def with_neighbours(examples: DataFrame, stations: DataFrame, limit: int = 4, ra
     shared = ("jam_now", "jam_lately", "avg_speed", "change_1", "change_5")
     means = (F.struct(*((F.sum(F.col(name) * weight) / F.sum(weight)).alias(name) for name in shared))).alias("near")
     around = (
-        examples.withColumnRenamed("station_id", "neighbour_id").join(links, "neighbour_id").groupBy("station_id", "window_start").agg(means)
+        examples.withColumnRenamed("station_id", "neighbour_id")
+        .join(links, "neighbour_id")
+        .groupBy("station_id", "window_start")
+        .agg(means)
     )
     jam, lately, speed, change_1, change_5 = (F.coalesce(f"near.{name}", name) for name in shared)
     features = dict(zip(NEIGHBOUR_FEATURES, (jam, lately, speed - F.col("avg_speed"), change_1, change_5)))
@@ -53,7 +58,9 @@ class JamModel:
     station_shares: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, features: Sequence[str], horizons: Sequence[int], before: datetime) -> "JamModel":
+    def train(
+        cls, examples: DataFrame, features: Sequence[str], horizons: Sequence[int], before: datetime
+    ) -> "JamModel":
         """Learn from the examples whose window and target both start before a time."""
         past = examples.filter(F.col("window_start") < before)
         # As if an hour without jams came first, so that a few windows cannot make a share extreme.
@@ -107,5 +114,7 @@ def jam_errors(forecasts: DataFrame) -> DataFrame:
         return F.avg(F.pow(F.col(guess).cast("double") - F.col("jammed_later").cast("double"), 2))
 
     return forecasts.groupBy("horizon_minutes").agg(
-        F.count("jammed_later").alias("targets"), error("probability").alias("model_error"), error("jammed_now").alias("no_change_error")
+        F.count("jammed_later").alias("targets"),
+        error("probability").alias("model_error"),
+        error("jammed_now").alias("no_change_error"),
     )

@@ -20,7 +20,9 @@ HORIZON_MINUTES = 5
 def speed_examples(windows: DataFrame) -> DataFrame:
     """Give each window its features and, as ``actual_speed``, its target."""
     target = F.col(f"speed_in_{HORIZON_MINUTES}").alias("actual_speed")
-    return materialize(with_history(windows, [HORIZON_MINUTES]).select("station_id", "window_start", *SPEED_FEATURES, target))
+    return materialize(
+        with_history(windows, [HORIZON_MINUTES]).select("station_id", "window_start", *SPEED_FEATURES, target)
+    )
 
 
 def train_speed_model(examples: DataFrame, before: datetime | None = None) -> LinearModel:
@@ -43,5 +45,7 @@ def speed_errors(forecasts: DataFrame) -> DataFrame:
         return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("actual_speed"), 2)))
 
     return forecasts.agg(
-        F.count("actual_speed").alias("targets"), error("predicted_speed").alias("model_error"), error("avg_speed").alias("no_change_error")
+        F.count("actual_speed").alias("targets"),
+        error("predicted_speed").alias("model_error"),
+        error("avg_speed").alias("no_change_error"),
     )

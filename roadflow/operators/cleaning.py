@@ -68,12 +68,19 @@ def speeds_in_messages(messages: DataFrame) -> DataFrame:
     as it is nor, possibly, behind an escape.
     """
     text = F.col("message_value").cast("string")
-    return speed_readings(decode_records(messages.filter(text.contains(SPEED_UNIT) | text.contains("\\")), SPEED_READING))
+    return speed_readings(
+        decode_records(messages.filter(text.contains(SPEED_UNIT) | text.contains("\\")), SPEED_READING)
+    )
 
 
 def checked_readings(readings: DataFrame) -> DataFrame:
     """Keep every reading, and add ``event_ts`` and its ``outcome``: 'kept' or the first failed check."""
-    checks = {"unit": has_unit(), "speed": in_speed_range(), "station": station_matches(), "time": F.isnotnull("event_ts")}
+    checks = {
+        "unit": has_unit(),
+        "speed": in_speed_range(),
+        "station": station_matches(),
+        "time": F.isnotnull("event_ts"),
+    }
     failures = (F.when(~passed.eqNullSafe(True), name) for name, passed in checks.items())
     return with_event_ts(readings).withColumn("outcome", F.coalesce(*failures, F.lit("kept")))
 

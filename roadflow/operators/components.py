@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     In each step every task merges the nodes that its own edges connect, and the graph is
     contracted to one node per merged group. Groups are led by a node chosen by hash, so even a
     long chain shrinks by a constant share per step (Bögeholz, Brand and Todor, 'In-database
-    connected component analysis', 2020). No task ever holds a whole component.
+    connected component analysis', 2020). A task holds about ``edges_per_task`` edges at most.
     """
     spark = edges.sparkSession
     folder = scratch_folder(spark)
@@ -49,7 +49,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = _merge_in_tasks(edges, 1, len(leaders)).select("node", "component")
     for leader in reversed(leaders):
         later = labels.toDF("component", "final")
-        labels = leader.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        labels = leader.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
     return labels
 
 
@@ -73,7 +75,9 @@ def _merge_in_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
             while (parent[parent] != parent).any():
                 parent = parent[parent]
         nodes = ends.dictionary.take(by_priority)
-        yield pa.record_batch({"node": nodes, "component": nodes.take(parent), "priority": priority[by_priority][parent]})
+        yield pa.record_batch(
+            {"node": nodes, "component": nodes.take(parent), "priority": priority[by_priority][parent]}
+        )
 
     prioritized = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     return prioritized.repartition(tasks, "a", "b").mapInArrow(merge, "node string, component string, priority bigint")

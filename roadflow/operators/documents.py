@@ -121,7 +121,9 @@ def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
 
 
 def _json_path(**positions: str) -> Column:
-    steps = (F.concat(F.lit(f"{name}["), F.col(position).cast("string"), F.lit("]")) for name, position in positions.items())
+    steps = (
+        F.concat(F.lit(f"{name}["), F.col(position).cast("string"), F.lit("]")) for name, position in positions.items()
+    )
     return F.concat_ws(".", F.lit("$"), *steps)
 
 

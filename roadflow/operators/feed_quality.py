@@ -28,7 +28,9 @@ def lateness_report(messages: DataFrame, delays_minutes: Sequence[int] = (1, 2,
     """
     windows_per_reading = DEFAULT_SETTINGS.length // MINUTE
     arrivals = materialize(
-        speeds_in_messages(messages).groupBy("station_id", "published_at", period_number("event_ts", MINUTE).alias("minute")).count()
+        speeds_in_messages(messages)
+        .groupBy("station_id", "published_at", period_number("event_ts", MINUTE).alias("minute"))
+        .count()
     )
     newest = arrivals.groupBy("published_at").agg(F.max("minute").alias("newest"))
     block = period_number("published_at", HOUR)
@@ -95,14 +97,20 @@ def payload_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     entries = F.when(F.isnotnull("object"), F.map_entries(F.from_json(text, "map<string, variant>", STRICT)))
     last_first = F.col("entries")
     last_values = F.filter(last_first, lambda entry, i: F.array_position(last_first.key, entry.key) == i + 1)
-    fields = F.transform(last_values, lambda entry: F.struct(entry.key.alias("field"), json_type(entry.value).alias("json_type")))
+    fields = F.transform(
+        last_values, lambda entry: F.struct(entry.key.alias("field"), json_type(entry.value).alias("json_type"))
+    )
     malformed = F.array(F.struct(F.lit("").alias("field"), F.lit("malformed").alias("json_type")))
     return (
         with_parsed_object(shapes, text, "unused string", "object")
         .select("*", evaluated_once(F.reverse(entries)).alias("entries"))
         .select("*", F.inline(F.coalesce(fields, malformed)))
         .groupBy("topic", "field", "json_type")
-        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 
@@ -115,11 +123,18 @@ def poll_gaps(snapshots: DataFrame, longest_pause: int = 90) -> DataFrame:
     )
     good, fetched_at = F.col("good"), F.col("fetched_at")
     since_good = running_max(
-        instants, ["feed"], period_number("fetched_at", DAY), ["fetched_at"], F.when(good, fetched_at), "gap_start", inclusive=False
+        instants,
+        ["feed"],
+        period_number("fetched_at", DAY),
+        ["fetched_at"],
+        F.when(good, fetched_at),
+        "gap_start",
+        inclusive=False,
     )
     # What follows a good poll is any number of failed ones and at most one good one.
     stretches = since_good.groupBy("feed", "gap_start").agg(
-        F.max(F.when(good, fetched_at)).alias("gap_end"), F.sum(F.when(good, 0).otherwise(F.col("polls"))).alias("failed_polls")
+        F.max(F.when(good, fetched_at)).alias("gap_end"),
+        F.sum(F.when(good, 0).otherwise(F.col("polls"))).alias("failed_polls"),
     )
     return stretches.filter(seconds_between("gap_start", "gap_end") > longest_pause)
 
@@ -131,7 +146,9 @@ def station_outages(stored: DataFrame) -> DataFrame:
     numbers of one station's minutes, and pauses of the whole network leave no trace.
     """
     day = period_number("window_start", DAY)
-    active = materialize(running_sum(stored.select("window_start").distinct(), [], day, ["window_start"], F.lit(1), "number"))
+    active = materialize(
+        running_sum(stored.select("window_start").distinct(), [], day, ["window_start"], F.lit(1), "number")
+    )
     reported = stored.select("station_id", "window_start").distinct().join(active, "window_start")
     number, previous = F.col("number"), F.col("previous")
     jumps = with_previous(reported, ["station_id"], day, ["number"], number, "previous").filter(number - previous > 1)
@@ -139,7 +156,9 @@ def station_outages(stored: DataFrame) -> DataFrame:
         jumps.select("station_id", (previous + 1).alias("first"), (number - 1).alias("last"))
         .join(active.toDF("first_missed", "first"), "first")
         .join(active.toDF("last_missed", "last"), "last")
-        .select("station_id", "first_missed", "last_missed", (F.col("last") - F.col("first") + 1).alias("missed_windows"))
+        .select(
+            "station_id", "first_missed", "last_missed", (F.col("last") - F.col("first") + 1).alias("missed_windows")
+        )
     )
 
 
@@ -151,7 +170,10 @@ def message_health(messages: DataFrame, stale_after: int = 2 * MINUTE) -> DataFr
     valid = F.col("outcome") == "kept"
     return (
         checked_readings(decode_records(messages, SPEED_READING))
-        .groupBy(floor_time("published_at", MINUTE).alias("minute_start"), F.when(valid, F.col("station_id")).alias("station_id"))
+        .groupBy(
+            floor_time("published_at", MINUTE).alias("minute_start"),
+            F.when(valid, F.col("station_id")).alias("station_id"),
+        )
         .agg(
             F.count("*").alias("messages"),
             F.count_if("malformed").alias("malformed"),

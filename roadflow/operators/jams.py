@@ -78,7 +78,9 @@ def worst_stations(windows: DataFrame, stations: DataFrame, places: int = 10, zo
     )
     order = [F.desc("jammed_windows"), "min_speed", "station_id"]
     ranked = top_per_key(daily.filter("jammed_windows > 0"), ["local_date"], order, places, "place")
-    return with_position(ranked.select("local_date", "place", "station_id", "jammed_windows", "windows", "min_speed"), stations)
+    return with_position(
+        ranked.select("local_date", "place", "station_id", "jammed_windows", "windows", "min_speed"), stations
+    )
 
 
 def speed_profiles(windows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -102,7 +104,9 @@ def unusual_slowdowns(windows: DataFrame, min_peers: int = 10, zone: str = LOCAL
     all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_middle_on = F.when(F.col("position") * 2 >= F.col("peers"), F.col("avg_speed"))
     return (
-        windows.withColumns({"hour": local_slot("window_start", HOUR, zone), "weekend": is_weekend("window_start", zone)})
+        windows.withColumns(
+            {"hour": local_slot("window_start", HOUR, zone), "weekend": is_weekend("window_start", zone)}
+        )
         .withColumns({"position": F.row_number().over(peers), "peers": F.count("*").over(all_peers)})
         .withColumn("usual_speed", F.min(from_middle_on).over(all_peers))
         .filter((F.col("peers") >= min_peers) & (F.col("avg_speed") < F.col("usual_speed") / 2))

@@ -30,7 +30,9 @@ def request_times(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """
     text = F.col("start_text")
     live = text.isNull() | (text == "")
-    asked = requests.withColumn("asked_at", F.when(live, F.col("requested_at")).otherwise(parse_request_time(text, zone)))
+    asked = requests.withColumn(
+        "asked_at", F.when(live, F.col("requested_at")).otherwise(parse_request_time(text, zone))
+    )
     mode = F.when(live, "live").when(F.isnotnull("asked_at"), "historical").otherwise("invalid")
     return asked.select("request_id", mode.alias("mode"), "asked_at")
 
@@ -78,12 +80,22 @@ def attach_stations(windows: DataFrame, stations: DataFrame) -> DataFrame:
     return windows.join(records, "station_id").unionByName(unlisted, allowMissingColumns=True)
 
 
-def requested_snapshots(requests: DataFrame, windows: DataFrame, stations: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def requested_snapshots(
+    requests: DataFrame, windows: DataFrame, stations: DataFrame, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Answer each interval that was asked for once, however many ``requests`` share it."""
     asked = request_intervals(requests, zone).groupBy("hi").agg(F.count("*").alias("requests"))
     answers = per_interval(with_position(windows, stations)).join(asked, "hi")
     return answers.select(
-        "hi", "station_id", "window_start", "requests", "vehicle_count", "avg_speed", "congestion_state", "longitude", "latitude"
+        "hi",
+        "station_id",
+        "window_start",
+        "requests",
+        "vehicle_count",
+        "avg_speed",
+        "congestion_state",
+        "longitude",
+        "latitude",
     )
 
 
@@ -96,4 +108,9 @@ def answer_summaries(requests: DataFrame, windows: DataFrame, zone: str = LOCAL_
         F.sum("windows").alias("windows"), F.count("*").alias("stations"), F.count_if("jammed").alias("jammed_stations")
     )
     counts = ["windows", "stations", "jammed_stations"]
-    return request_intervals(requests, zone).join(shown, "hi", "left").select("request_id", "hi", *counts).fillna(0, counts)
+    return (
+        request_intervals(requests, zone)
+        .join(shown, "hi", "left")
+        .select("request_id", "hi", *counts)
+        .fillna(0, counts)
+    )

@@ -65,12 +65,18 @@ def playback_frames(windows: DataFrame) -> DataFrame:
     return (
         per_interval(windows.withColumn("severity", severity(F.col("congestion_state"))))
         .groupBy(F.col("hi").alias("frame_at"), "station_id")
-        .agg(F.count("*").alias("windows"), F.min("avg_speed").alias("min_speed"), state_of(F.min("severity")).alias("worst_state"))
+        .agg(
+            F.count("*").alias("windows"),
+            F.min("avg_speed").alias("min_speed"),
+            state_of(F.min("severity")).alias("worst_state"),
+        )
         .withColumn("color", marker_color(F.col("worst_state")))
     )
 
 
-def grid_heatmap(windows: DataFrame, stations: DataFrame, columns_per_degree: int = 8, rows_per_degree: int = 16) -> DataFrame:
+def grid_heatmap(
+    windows: DataFrame, stations: DataFrame, columns_per_degree: int = 8, rows_per_degree: int = 16
+) -> DataFrame:
     """Sum up the windows of located stations per hour and map cell.
 
     The default cells are about square at 60 degrees north.

@@ -26,7 +26,7 @@ def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def corridors(stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Group located stations that chains of neighbours connect, under the group's first id."""
-    nodes = current_sites(stations).withColumnRenamed("station_id", "node")
+    nodes = materialize(current_sites(stations).withColumnRenamed("station_id", "node"))
     members = materialize(_with_component(nodes.select("node"), connecting_edges(nodes, radius_km)))
     groups = members.groupBy("component").agg(F.min("node").alias("corridor_id"), F.count("*").alias("corridor_size"))
     return members.join(groups, "component").select(F.col("node").alias("station_id"), "corridor_id", "corridor_size")
@@ -57,11 +57,18 @@ def jam_clusters(windows: DataFrame, stations: DataFrame, radius_km: float = NEI
         )
     )
     return events.select(
-        F.col("origin.station_id").alias("origin_station_id"), "origin.started_at", "ended_at", "stations", "windows", "min_speed"
+        F.col("origin.station_id").alias("origin_station_id"),
+        "origin.started_at",
+        "ended_at",
+        "stations",
+        "windows",
+        "min_speed",
     )
 
 
-def jam_spread(windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, max_lag_minutes: int = 10) -> DataFrame:
+def jam_spread(
+    windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, max_lag_minutes: int = 10
+) -> DataFrame:
     """Count per pair of neighbours how often a jam's onset at one is soon followed by one at the other."""
     starts = materialize(onsets(windows))
     sites = materialize(with_numeric_id(current_sites(stations)).join(starts, "station_id", "left_semi"))
@@ -74,7 +81,10 @@ def jam_spread(windows: DataFrame, stations: DataFrame, radius_km: float = NEIGH
     # For each of the minutes before an onset: how long until that station's next one.
     waits = (
         starts.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag_minutes))))
-        .groupBy(F.col("station_id").alias("neighbour_id"), shift("window_start", -F.col("lag").cast("bigint") * MINUTE).alias("window_start"))
+        .groupBy(
+            F.col("station_id").alias("neighbour_id"),
+            shift("window_start", -F.col("lag").cast("bigint") * MINUTE).alias("window_start"),
+        )
         .agg(F.min("lag").alias("lag"))
     )
     return (
@@ -85,7 +95,9 @@ def jam_spread(windows: DataFrame, stations: DataFrame, radius_km: float = NEIGH
     )
 
 
-def silent_estimates(windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, every: int = 5 * MINUTE) -> DataFrame:
+def silent_estimates(
+    windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, every: int = 5 * MINUTE
+) -> DataFrame:
     """Estimate speeds for located stations without a window, every ``every`` seconds.
 
     Speeds spread outwards one hop at a time; a station takes the mean of those neighbours that got
@@ -96,7 +108,9 @@ def silent_estimates(windows: DataFrame, stations: DataFrame, radius_km: float =
     sizes = sites.groupBy("site").agg(F.count("*").alias("size"))
     links = materialize(site_pairs(sites, radius_km).join(sizes, "site"))
     on_time = windows.filter(F.unix_micros("window_start") % (every * 1_000_000) == 0)
-    reported = materialize(with_text_id(on_time).join(sites, "station_id").select("window_start", "station_id", "site", "avg_speed"))
+    reported = materialize(
+        with_text_id(on_time).join(sites, "station_id").select("window_start", "station_id", "site", "avg_speed")
+    )
     spot = ["window_start", "site"]
 
     def spread(front: DataFrame) -> DataFrame:
@@ -110,7 +124,12 @@ def silent_estimates(windows: DataFrame, stations: DataFrame, radius_km: float =
     fronts = [reported.groupBy(*spot).agg(F.avg("avg_speed").alias("speed"), F.count("*").alias("stations"))]
     # Only in the first hop can a site have both reporting and silent stations.
     silent = F.col("size") - F.zeroifnull("stations")
-    reached = spread(fronts[0]).join(fronts[0].drop("speed"), spot, "left").withColumn("stations", silent).filter("stations > 0")
+    reached = (
+        spread(fronts[0])
+        .join(fronts[0].drop("speed"), spot, "left")
+        .withColumn("stations", silent)
+        .filter("stations > 0")
+    )
     while True:
         front = materialize(reached.select(*spot, "speed", "stations", F.lit(len(fronts)).alias("hops")))
         fronts.append(front)

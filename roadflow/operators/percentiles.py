@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(counts: DataFrame, key: str, value: str, bucket: Column, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    counts: DataFrame, key: str, value: str, bucket: Column, percents: Mapping[str, int]
+) -> DataFrame:
     """Return per key one column for each of the named percentiles.
 
     ``counts`` says in ``n`` how often a key has a value. Of a key's N values in ascending order,
@@ -20,7 +22,9 @@ def exact_percentiles(counts: DataFrame, key: str, value: str, bucket: Column, p
     histogram = (
         counts.groupBy(key, "_bucket")
         .agg(F.sum("n").alias("_size"))
-        .withColumns({"_through": F.sum("_size").over(whole_key.orderBy("_bucket")), "_total": F.sum("_size").over(whole_key)})
+        .withColumns(
+            {"_through": F.sum("_size").over(whole_key.orderBy("_bucket")), "_total": F.sum("_size").over(whole_key)}
+        )
         .withColumn("_below", F.col("_through") - F.col("_size"))
     )
 

@@ -4,7 +4,6 @@ Inputs have a ``site`` column (see ``functions.geo``). Many stations may share o
 placeholder at (0, 0), so callers search among distinct sites and attach the stations afterwards.
 """
 
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -21,15 +20,16 @@ CELL = tuple(f"cell_{axis}" for axis in AXES)
 # Grids are widened by this factor, so that floating-point error never hides a pair at the limit.
 _SLACK = 1.000001
 
+# How many sites of one cell a task of a search for pairs takes on.
 _SITES_PER_SHARD = 256
 
 # A nearest-neighbour search halves its cells this often: from 5 km down to below a centimetre.
 _GRID_LEVELS = 21
 
-# Two cells are compared point by point once that takes at most this many distances, or once they
-# have been halved so often that coordinates cannot tell their points apart.
-_DIRECT_PAIRS = 1024
-_MAX_HALVINGS = 40
+# How many of a cell's sites are tried for a link, and after how many halvings a cell is too small
+# for coordinates to tell its sites apart.
+_SITES_TRIED = 32
+_MAX_HALVINGS = 42
 
 
 def _in_cell(points: DataFrame, side: Column | float) -> DataFrame:
@@ -123,71 +123,56 @@ def connecting_edges(nodes: DataFrame, radius_km: float, within: Sequence[str] =
 
     Only nodes that agree in the ``within`` columns are neighbours. The edges have the same
     connected components as all pairs of neighbours would, but their number is linear: cells are
-    so small that a cell's nodes are all neighbours, so each is tied to its cell's first node, and
-    two cells need one edge if any of their nodes are neighbours.
-    """
-    side = chord_km(radius_km) / (math.sqrt(3) * _SLACK)
-    points = materialize(_located(nodes.select("node", "site", *within)))
-    home = [*within, *CELL]
-    gridded = _in_cell(points, side)
-    hubs = gridded.groupBy(*home).agg(F.min("node").alias("hub"))
-    members = materialize(gridded.join(hubs, home).drop(*CELL))
-    spokes = members.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    distinct_points = members.select("hub", "site", *AXES, *within).distinct()
-    return spokes.unionByName(_linked_cells(distinct_points, side, radius_km, within))
-
-
-def _linked_cells(points: DataFrame, side: float, radius_km: float, within: Sequence[str]) -> DataFrame:
-    """Find the pairs of cells, named by their hubs, that have two points within the radius.
+    so small that a cell's nodes are all neighbours, so each is tied to one of them, the hub, and
+    two cells need one edge if any of their sites are neighbours.
 
-    Sparse pairs are compared point by point. Of a crowded pair one point each is tried; if those
-    are too far apart, both cells are halved and the parts that can still be in range tried again.
+    That is decided from a few sites of each cell. Where these find no link but the cells have
+    more, both are halved, and the halves that can still be in range are tried in the same way.
     """
     reach = chord_km(radius_km) * _SLACK
+    side = chord_km(radius_km) / (math.sqrt(3) * _SLACK)
+    sites = _located(nodes.groupBy(*within, "site").agg(F.min("node").alias("node")))
+    place = [*within, *CELL]
 
-    def part_at(level: int) -> Column:
-        return F.struct("hub", *(F.floor(F.col(axis) / (side / 2**level)).alias(axis) for axis in AXES))
-
-    def parts(level: int) -> DataFrame:
-        bounds = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in AXES for bound in (F.min, F.max)]
-        grouped = points.groupBy(*within, part_at(level).alias("part"), part_at(max(level - 1, 0)).alias("parent"))
-        return grouped.agg(F.count("*").alias("size"), F.min("site").alias("site"), *bounds)
+    def cells(level: int) -> DataFrame:
+        few = top_per_key(_in_cell(sites, side / 2**level), place, ["site"], _SITES_TRIED, "rank")
+        return few.groupBy(*place).agg(F.min("node").alias("hub"), F.collect_list("site").alias("sites"))
 
-    def packed(rows: DataFrame, name: str, *keys: Column | str) -> DataFrame:
-        return rows.select(F.struct("*").alias(name), *keys)
+    whole = materialize(cells(0))
+    members = _in_cell(_located(nodes), side).join(whole, place)
+    edges = members.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
     one, two = F.col("one"), F.col("two")
-    gaps = [F.greatest(one[f"min_{it}"] - two[f"max_{it}"], two[f"min_{it}"] - one[f"max_{it}"], F.lit(0.0)) for it in AXES]
-    may_touch = sum(gap * gap for gap in gaps) <= reach * reach
-    hubs = [one.part.hub.alias("a"), two.part.hub.alias("b")]
-
-    corners = parts(0).withColumns({axis: F.col(f"min_{axis}") for axis in AXES})
-    span = reach + side
-    searching = packed(_in_cells_around(corners, span, 2 * span), "one", *within, *CELL)
-    found = packed(_in_cell(corners, 2 * span), "two", *within, *CELL)
-    pairs = searching.join(found, [*within, *CELL]).filter(one.part.hub < two.part.hub)
-
-    links = None
-    for level in itertools.count():
-        pairs = materialize(pairs.filter(may_touch).select("one", "two"))
-        sparse = (one["size"] * two["size"] <= _DIRECT_PAIRS) | F.lit(level == _MAX_HALVINGS)
-        sites = points.select(part_at(level).alias("part"), "site")
-        compared = (
-            pairs.filter(sparse)
-            .join(sites.toDF("first_part", "first_site"), one.part == F.col("first_part"))
-            .join(sites.toDF("second_part", "second_site"), two.part == F.col("second_part"))
-            .filter(distance_km(F.col("first_site"), F.col("second_site")) <= radius_km)
-            .select(*hubs)
-        )
-        crowded = pairs.filter(~sparse)
-        if crowded.isEmpty():
-            return (compared if links is None else links.union(compared)).distinct()
-        sampled = crowded.filter(distance_km(one.site, two.site) <= radius_km).select(*hubs)
-        links = materialize((sampled if links is None else links.union(sampled)).union(compared).distinct())
-        undecided = crowded.select(*hubs, one.part.alias("first_part"), two.part.alias("second_part")).join(
-            links, ["a", "b"], "left_anti"
+    corners = whole.select(
+        F.struct("*").alias("cell"), *within, *((F.col(c) * side).alias(a) for c, a in zip(CELL, AXES))
+    )
+    searching = _in_cells_around(corners, reach + side, 2 * (reach + side)).withColumnRenamed("cell", "one")
+    found = _in_cell(corners, 2 * (reach + side)).withColumnRenamed("cell", "two")
+    pairs = searching.join(found, place).select(one.hub.alias("a"), two.hub.alias("b"), one, two).filter("a < b")
+
+    cells_apart = sum(F.pow(F.greatest(F.abs(one[cell] - two[cell]) - 1, F.lit(0)), 2) for cell in CELL)
+    linked = F.exists(one.sites, lambda a: F.exists(two.sites, lambda b: distance_km(a, b) <= radius_km))
+    has_more = F.greatest(F.size(one.sites), F.size(two.sites)) == _SITES_TRIED
+    for level in range(_MAX_HALVINGS):
+        in_range = pairs.filter(cells_apart <= (reach / (side / 2**level)) ** 2)
+        tried = materialize(
+            in_range.filter(has_more | linked).select(
+                "a",
+                "b",
+                linked.alias("linked"),
+                *(F.struct(*(F.col(end)[c].alias(c) for c in place)).alias(end) for end in ("one", "two")),
+            )
         )
-        halves = parts(level + 1)
-        pairs = undecided.join(packed(halves, "one", F.col("parent").alias("first_part")), "first_part").join(
-            packed(halves, "two", F.col("parent").alias("second_part")), "second_part"
+        links = tried.filter("linked").select("a", "b")
+        edges = edges.union(links)
+        if tried.filter("NOT linked").isEmpty():
+            break
+        parent = F.struct(*within, *(F.shiftright(cell, 1).alias(cell) for cell in CELL))
+        halves = cells(level + 1).select(parent, F.struct("*"))
+        pairs = (
+            tried.join(links, ["a", "b"], "left_anti")
+            .join(halves.toDF("one", "first_half"), "one")
+            .join(halves.toDF("two", "second_half"), "two")
+            .select("a", "b", F.col("first_half").alias("one"), F.col("second_half").alias("two"))
         )
+    return edges.distinct()

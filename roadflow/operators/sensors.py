@@ -22,8 +22,12 @@ def sensor_inventory(readings: DataFrame) -> DataFrame:
         .groupBy(*SENSOR, "sensor_name", "unit")
         .agg(F.count("*").alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
-    by_name_or_unit = descriptions.groupingSets([[*SENSOR, "sensor_name"], [*SENSOR, "unit"]], *SENSOR, "sensor_name", "unit").agg(
-        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.grouping("unit").alias("by_name")
+    groups = [[*SENSOR, "sensor_name"], [*SENSOR, "unit"]]
+    by_name_or_unit = descriptions.groupingSets(groups, *SENSOR, "sensor_name", "unit").agg(
+        F.sum("n").alias("n"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.grouping("unit").alias("by_name"),
     )
 
     def most_frequent(name: str) -> Column:
@@ -45,7 +49,9 @@ def stuck_runs(speeds: DataFrame, min_measurements: int = 10, max_gap: int = 10
     Resent readings share their event time and count once, with the greatest value.
     """
     measurements = speeds.dropna(subset="entry_id").groupBy(*SENSOR, "event_ts").agg(F.max("value").alias("value"))
-    found = runs(measurements, SENSOR, "event_ts", max_gap, same=["value"], min_length=min_measurements, block_seconds=6 * HOUR)
+    found = runs(
+        measurements, SENSOR, "event_ts", max_gap, same=["value"], min_length=min_measurements, block_seconds=6 * HOUR
+    )
     return found.select(*SENSOR, "first_at", "last_at", "value", F.col("length").alias("measurements"))
 
 

@@ -144,7 +144,12 @@ def runs(
         )
 
     singles = rows.withColumns(
-        {"first_at": F.col(time), "last_at": F.col(time), "length": F.lit(1), "_block": period_number(time, block_seconds)}
+        {
+            "first_at": F.col(time),
+            "last_at": F.col(time),
+            "length": F.lit(1),
+            "_block": period_number(time, block_seconds),
+        }
     )
     ends_block = F.lead(F.lit(False), default=True).over(Window.partitionBy(*keys, "_block").orderBy("first_at"))
     begins_block = F.col("_run") == 1
@@ -160,7 +165,13 @@ def runs(
 
 
 def as_of_join(
-    rows: DataFrame, changes: DataFrame, keys: Names, time: str, changed_at: str, tie_break: str, block_seconds: int = DAY
+    rows: DataFrame,
+    changes: DataFrame,
+    keys: Names,
+    time: str,
+    changed_at: str,
+    tie_break: str,
+    block_seconds: int = DAY,
 ) -> DataFrame:
     """Give each row the columns of its key's last change at or before ``time``, else nulls.
 

@@ -16,7 +16,7 @@ DISTINCT_KEYS = {
 _LOG_REGISTERS = 14
 
 
-def speed_percentiles(speeds: DataFrame, rank_error: float = 0.005) -> DataFrame:
+def speed_percentiles(speeds: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Estimate the 15th, 50th and 85th percentile per UTC date and station, and for the network.
 
     Each estimate is a real speed whose rank is off by at most ``rank_error`` of the readings.
@@ -27,7 +27,9 @@ def speed_percentiles(speeds: DataFrame, rank_error: float = 0.005) -> DataFrame
         speeds.withColumn("event_date", utc_date("event_ts"))
         .groupingSets([["event_date", "station_id"], ["event_date"]], "event_date", "station_id")
         .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
-        .select("event_date", "station_id", "readings", *(F.col("estimates")[i].alias(name) for i, name in enumerate(names)))
+        .select(
+            "event_date", "station_id", "readings", *(F.col("estimates")[i].alias(name) for i, name in enumerate(names))
+        )
     )
 
 
@@ -44,7 +46,12 @@ def hourly_activity_sketches(readings: DataFrame) -> DataFrame:
 def activity_estimates(sketches: DataFrame) -> DataFrame:
     """Combine hourly summaries into distinct counts per hour, per day and over all time."""
     periods = F.create_map(
-        F.lit("hour"), "hour_start", F.lit("day"), floor_time("hour_start", DAY), F.lit("all"), F.lit(None).cast("timestamp")
+        F.lit("hour"),
+        "hour_start",
+        F.lit("day"),
+        floor_time("hour_start", DAY),
+        F.lit("all"),
+        F.lit(None).cast("timestamp"),
     )
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_KEYS)
     return (

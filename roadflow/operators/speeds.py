@@ -15,14 +15,22 @@ from roadflow.session import materialize
 def rollups(speeds: DataFrame) -> DataFrame:
     """Sum up speeds by UTC hour and day, per station and, with a null station, for the network."""
     hourly = speeds.groupBy("station_id", floor_time("event_ts", HOUR).alias("hour")).agg(
-        F.count("*").alias("readings"), F.sum("value").alias("total"), F.min("value").alias("least"), F.max("value").alias("greatest")
+        F.count("*").alias("readings"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
     )
     periods = F.create_map(F.lit("hour"), "hour", F.lit("day"), floor_time("hour", DAY))
     period = ["period", "period_start"]
     return (
         hourly.select("*", F.explode(periods).alias(*period))
         .groupBy(*period, "station_id")
-        .agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("total").alias("total"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
+        )
         .groupingSets([[*period, "station_id"], period], *period, "station_id")
         .agg(
             F.sum("readings").alias("readings"),
@@ -48,7 +56,11 @@ def reliability(speeds: DataFrame) -> DataFrame:
         .groupBy("station_id", *percents)
         .agg(F.sum("n").alias("readings"), (F.sum(below_half) / F.sum("n")).alias("below_half_share"))
         .select(
-            "station_id", "readings", *percents, F.try_divide("free_flow_speed", "slow_speed").alias("planning_index"), "below_half_share"
+            "station_id",
+            "readings",
+            *percents,
+            F.try_divide("free_flow_speed", "slow_speed").alias("planning_index"),
+            "below_half_share",
         )
     )
 
@@ -138,7 +150,13 @@ def smoothed_speeds(windows: DataFrame, weight: float = 0.3, max_gap: int = 5 *
         continues = seconds_between(F.lag("window_start").over(series), "window_start") <= max_gap
         return {"begins": ~continues.eqNullSafe(True)}
 
-    rows = over_nearby_times(windows.select("station_id", "window_start", "avg_speed"), ["station_id"], "window_start", begins, before=max_gap)
+    rows = over_nearby_times(
+        windows.select("station_id", "window_start", "avg_speed"),
+        ["station_id"],
+        "window_start",
+        begins,
+        before=max_gap,
+    )
     in_block = Window.partitionBy("station_id", "block").orderBy("window_start")
     in_series = Window.partitionBy("station_id", "block", "began_here").orderBy("window_start")
     decay, share = F.col("decay"), F.when(F.col("begins"), 1.0).otherwise(weight)
@@ -151,7 +169,9 @@ def smoothed_speeds(windows: DataFrame, weight: float = 0.3, max_gap: int = 5 *
         .select("station_id", "window_start", "avg_speed", "block", "began_here", "own", "inherits")
     )
 
-    ends = local.groupBy("station_id", "block").agg(*(F.max_by(name, "window_start").alias(name) for name in ("began_here", "own", "inherits")))
+    ends = local.groupBy("station_id", "block").agg(
+        *(F.max_by(name, "window_start").alias(name) for name in ("began_here", "own", "inherits"))
+    )
     by_block = Window.partitionBy("station_id").orderBy("block")
     # Only the blocks of one series have anything to hand on to each other.
     of_series = Window.partitionBy("station_id", "series_start").orderBy("block")

@@ -75,7 +75,9 @@ def position_history(stations: DataFrame) -> DataFrame:
         .groupBy("station_id", F.col("version").cast("int").alias("version"), "site")
         .agg(F.min("stored_at").alias("valid_from"), F.count("*").alias("records"))
     )
-    successors = versions.select("station_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    successors = versions.select(
+        "station_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+    )
     return versions.join(successors, ["station_id", "version"], "left").select(
         "station_id", "version", "site.*", "valid_from", "valid_to", "records"
     )
@@ -111,14 +113,23 @@ def catalog_changes(catalogs: DataFrame) -> DataFrame:
     items = materialize(
         catalog_items(catalogs)
         .filter("has_array")
-        .select("catalog_id", "feed", "fetched_at", "position", "station_id", F.when(_is_listed(), site()).alias("site"))
+        .select(
+            "catalog_id", "feed", "fetched_at", "position", "station_id", F.when(_is_listed(), site()).alias("site")
+        )
     )
     ordered = items.select("catalog_id", "feed", "fetched_at").distinct()
     steps = with_previous(
-        ordered, ["feed"], period_number("fetched_at", HOUR), ["fetched_at", "catalog_id"], F.col("catalog_id"), "previous_id"
+        ordered,
+        ["feed"],
+        period_number("fetched_at", HOUR),
+        ["fetched_at", "catalog_id"],
+        F.col("catalog_id"),
+        "previous_id",
     ).filter(F.isnotnull("previous_id"))
     sides = F.explode(F.create_map(F.lit("old"), "previous_id", F.lit("new"), "catalog_id")).alias("side", "listing_id")
-    listings = items.filter(F.isnotnull("site")).select(F.col("catalog_id").alias("listing_id"), "station_id", "position", "site")
+    listings = items.filter(F.isnotnull("site")).select(
+        F.col("catalog_id").alias("listing_id"), "station_id", "position", "site"
+    )
 
     def last_listing(side: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.struct("position", "site"))).site.alias(side)

@@ -75,16 +75,22 @@ def merged_windows(target: DataFrame, source: DataFrame) -> DataFrame:
         source.select(*WINDOW_KEY, F.struct(*values).alias("new")), list(WINDOW_KEY), "full"
     )
     origin = F.when(new.isNull(), old.origin).when(old.isNull(), "inserted").otherwise("updated")
-    return both.select(*WINDOW_KEY, *(F.coalesce(new[name], old[name]).alias(name) for name in values), origin.alias("origin"))
+    return both.select(
+        *WINDOW_KEY, *(F.coalesce(new[name], old[name]).alias(name) for name in values), origin.alias("origin")
+    )
 
 
 def relabelling_summary(windows: DataFrame, rule_sets: Mapping[str, CongestionRule] = RULE_SETS) -> DataFrame:
     """Count how windows with each stored label would be labelled under each rule set."""
     speed, count = F.col("avg_speed"), F.col("vehicle_count")
     labels = F.array(*(rule.label(speed, count) for rule in rule_sets.values()))
-    per_station = windows.groupBy("station_id", F.col("congestion_state").alias("stored_state"), labels.alias("labels")).count()
+    per_station = windows.groupBy(
+        "station_id", F.col("congestion_state").alias("stored_state"), labels.alias("labels")
+    ).count()
     return (
-        per_station.select("*", F.explode(F.map_from_arrays(F.lit(list(rule_sets)), "labels")).alias("rule_set", "new_state"))
+        per_station.select(
+            "*", F.explode(F.map_from_arrays(F.lit(list(rule_sets)), "labels")).alias("rule_set", "new_state")
+        )
         .groupBy("rule_set", "stored_state", "new_state")
         .agg(F.sum("count").alias("windows"), F.count_distinct("station_id").alias("stations"))
     )

@@ -42,14 +42,20 @@ DEFAULT_SETTINGS = WindowSettings()
 
 
 def _totals() -> list[Column]:
-    return [F.count("entry_id").alias("vehicle_count"), F.count("*").alias("readings"), F.sum("value").alias("speed_sum")]
+    return [
+        F.count("entry_id").alias("vehicle_count"),
+        F.count("*").alias("readings"),
+        F.sum("value").alias("speed_sum"),
+    ]
 
 
 def _flatten_window(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}).drop("window")
 
 
-def window_totals(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS, also_sum: tuple[str, ...] = ()) -> DataFrame:
+def window_totals(
+    speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS, also_sum: tuple[str, ...] = ()
+) -> DataFrame:
     """Sum a batch of speeds per station and window.
 
     Readings are first summed per pane, the largest step that windows are made of. Only the panes
@@ -109,7 +115,9 @@ def add_totals(stored: DataFrame, changes: DataFrame, rule: CongestionRule = DEF
     """
     key = [*WINDOW_KEY, "window_end"]
     old, new = F.col("old"), F.col("new")
-    both = stored.select(*key, F.struct("*").alias("old")).join(changes.select(*key, F.struct("*").alias("new")), key, "full")
+    both = stored.select(*key, F.struct("*").alias("old")).join(
+        changes.select(*key, F.struct("*").alias("new")), key, "full"
+    )
     merged = both.select(
         *key,
         *((F.zeroifnull(old[name]) + F.zeroifnull(new[name])).alias(name) for name in TOTALS),

@@ -40,7 +40,8 @@ FROM marked GROUP BY station_id, window_start, window_end HAVING NOT bool_and(ol
 
 CONGESTION_WITHOUT_RESENDS = f"""WITH {SPEEDS}, {ASSIGNED}
 SELECT {WINDOW_FIGURES}, (sum(copies) - count(*))::BIGINT AS resent
-FROM (SELECT station_id, entry_id, event_ts, value, window_start, window_end, count(*) AS copies FROM assigned GROUP BY ALL)
+FROM (SELECT station_id, entry_id, event_ts, value, window_start, window_end, count(*) AS copies FROM assigned
+    GROUP BY ALL)
 GROUP BY station_id, window_start, window_end"""
 
 WINDOW_STORE_UPSERT = f"""WITH {SPEEDS}, {COMPUTED}, {WINDOWS}
@@ -49,7 +50,8 @@ UNION ALL SELECT *, 'updated' FROM computed SEMI JOIN windows USING (station_id,
 UNION ALL SELECT *, 'inserted' FROM computed ANTI JOIN windows USING (station_id, window_start)"""
 
 _COPIES = """copies AS (
-    SELECT station_id, window_start, count(*) AS copies, count(DISTINCT (vehicle_count, avg_speed, congestion_state)) > 1 AS conflicting
+    SELECT station_id, window_start, count(*) AS copies,
+        count(DISTINCT (vehicle_count, avg_speed, congestion_state)) > 1 AS conflicting
     FROM stored GROUP BY ALL)"""
 
 WINDOW_STORE_COMPACTION = f"""WITH {WINDOWS}, {_COPIES}
@@ -59,7 +61,8 @@ WINDOW_STORE_AUDIT = f"""WITH {STORED}, {_COPIES},
     checked AS (
         SELECT *, congestion_state IN ('Full stop', 'Heavy traffic', 'Slightly congested', 'Not congested') AS known
         FROM stored JOIN copies USING (station_id, window_start))
-SELECT window_start::DATE AS window_date, count(*) AS stored_rows, count(DISTINCT (station_id, window_start)) AS windows,
+SELECT window_start::DATE AS window_date, count(*) AS stored_rows,
+    count(DISTINCT (station_id, window_start)) AS windows,
     count(DISTINCT (station_id, window_start)) FILTER (conflicting) AS conflicting_windows,
     count(*) FILTER (NOT known) AS unknown_labels,
     count(*) FILTER (known AND congestion_state != {label("avg_speed", "vehicle_count")}) AS wrong_labels,
@@ -68,7 +71,8 @@ FROM checked GROUP BY window_date"""
 
 THRESHOLD_WHATIF = f"""WITH {WINDOWS},
     rules(rule_set, a, b, c, x, y, z) AS (
-        VALUES ('current', 5, 15, 35, 20, 50, 100), ('faster', 10, 25, 45, 20, 50, 100), ('denser', 5, 15, 35, 40, 100, 200))
+        VALUES ('current', 5, 15, 35, 20, 50, 100), ('faster', 10, 25, 45, 20, 50, 100),
+            ('denser', 5, 15, 35, 40, 100, 200))
 SELECT rule_set, congestion_state AS stored_state, {label("avg_speed", "vehicle_count", *"abcxyz")} AS new_state,
     count(*) AS windows, count(DISTINCT station_id) AS stations
 FROM windows, rules GROUP BY ALL"""

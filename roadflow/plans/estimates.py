@@ -23,7 +23,9 @@ def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Store hourly summaries, and estimate from them the distinct stations, sensors and measurements."""
-    return sketches.activity_estimates(store_activity_sketches(Dataset(spark, folder).readings(), scratch_folder(spark)).read())
+    return sketches.activity_estimates(
+        store_activity_sketches(Dataset(spark, folder).readings(), scratch_folder(spark)).read()
+    )
 
 
 def approx_dominant_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +40,9 @@ def speed_forecast(spark: SparkSession, folder: str, split_at: datetime = HELD_O
 
 def jam_forecast(spark: SparkSession, folder: str, split_at: datetime = HELD_OUT_FROM) -> DataFrame:
     """Forecast for each held-out window the probability of a jam ten minutes later."""
-    return learning.forecast_jams(Dataset(spark, folder).windows(), scratch_folder(spark), split_at).drop("horizon_minutes")
+    return learning.forecast_jams(Dataset(spark, folder).windows(), scratch_folder(spark), split_at).drop(
+        "horizon_minutes"
+    )
 
 
 def network_jam_forecast(spark: SparkSession, folder: str, split_at: datetime = HELD_OUT_FROM) -> DataFrame:
@@ -52,7 +56,11 @@ def stream_speed_forecast(spark: SparkSession, folder: str) -> DataFrame:
     data, out = Dataset(spark, folder), scratch_folder(spark)
     learning.save_speed_model(data.windows(), out)
     run = Run(f"{out}/progress", backlog=True)
-    finish(forecast_closing_windows(spark, data.readings_topic(), learning.speed_model_path(out), f"{out}/table", run, "earliest"))
+    finish(
+        forecast_closing_windows(
+            spark, data.readings_topic(), learning.speed_model_path(out), f"{out}/table", run, "earliest"
+        )
+    )
     return forecast_table(spark, f"{out}/table").read().drop("window_end", "congestion_state")
 
 

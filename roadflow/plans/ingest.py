@@ -25,7 +25,11 @@ def ingest_sensor_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the saved polls into a readings topic, and show its messages decoded."""
     out = scratch_folder(spark)
     topic = FolderTopic(f"{out}/topic")
-    finish(*ingest_snapshots(spark, Dataset(spark, folder).polls(), topic, f"{out}/quarantine", Run(f"{out}/progress", backlog=True)))
+    finish(
+        *ingest_snapshots(
+            spark, Dataset(spark, folder).polls(), topic, f"{out}/quarantine", Run(f"{out}/progress", backlog=True)
+        )
+    )
     return _published(spark, topic, READING, "message_key")
 
 
@@ -60,7 +64,11 @@ def station_stream_to_store(spark: SparkSession, folder: str) -> DataFrame:
 def archive_reading_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings topic into a typed, uncleaned archive, one row per message."""
     out = scratch_folder(spark)
-    finish(archive_readings(spark, Dataset(spark, folder).readings_topic(), f"{out}/archive", Run(f"{out}/progress", backlog=True)))
+    finish(
+        archive_readings(
+            spark, Dataset(spark, folder).readings_topic(), f"{out}/archive", Run(f"{out}/progress", backlog=True)
+        )
+    )
     return read_parquet(spark, f"{out}/archive", ARCHIVED_READING)
 
 

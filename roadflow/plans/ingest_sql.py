@@ -2,7 +2,8 @@
 
 from roadflow.plans.shared_sql import ANNOUNCED, CATALOGS, DECODED, POLLS, READING_COLUMNS, SPEEDS
 
-INGEST_SENSOR_SNAPSHOTS = f"WITH {POLLS} SELECT station_id::VARCHAR AS message_key, {READING_COLUMNS} FROM flat_readings"
+INGEST_SENSOR_SNAPSHOTS = f"""WITH {POLLS} SELECT station_id::VARCHAR AS message_key, {READING_COLUMNS}
+FROM flat_readings"""
 
 INGEST_STATION_CATALOGS = f"""WITH {CATALOGS}
 SELECT station_id AS message_key, station_id, longitude, latitude, altitude FROM features WHERE cause IS NULL"""
@@ -15,4 +16,5 @@ STATION_STREAM_TO_STORE = f"WITH {ANNOUNCED} SELECT station_id, longitude, latit
 
 ARCHIVE_READING_MESSAGES = f"WITH {DECODED} SELECT message_id, published_at, {READING_COLUMNS}, malformed FROM decoded"
 
-CLEAN_SPEED_READINGS = f"WITH {SPEEDS} SELECT station_id, entry_id, sensor_name, event_ts, value, received_at FROM speeds"
+CLEAN_SPEED_READINGS = f"""WITH {SPEEDS} SELECT station_id, entry_id, sensor_name, event_ts, value, received_at
+FROM speeds"""

@@ -35,7 +35,9 @@ def stream_provisional_windows(spark: SparkSession, folder: str) -> DataFrame:
         messages,
         halves(messages, "published_at"),
         scratch_folder(spark),
-        lambda inbox: totals.publish_provisional_windows(spark, FolderTopic(inbox, topic.tasks), table, run, "earliest"),
+        lambda inbox: totals.publish_provisional_windows(
+            spark, FolderTopic(inbox, topic.tasks), table, run, "earliest"
+        ),
     )
     return totals.provisional_table(spark, table).read().select(*WINDOW_COLUMNS)
 

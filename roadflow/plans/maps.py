@@ -14,7 +14,9 @@ from roadflow.session import scratch_folder
 MORNING_RUSH = "2024-10-24T08:07"
 
 
-def historical_snapshot(spark: SparkSession, folder: str, start: str = MORNING_RUSH, zone: str = LOCAL_ZONE) -> DataFrame:
+def historical_snapshot(
+    spark: SparkSession, folder: str, start: str = MORNING_RUSH, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Look up the stored windows around a chosen time, each with its station's records."""
     data = Dataset(spark, folder)
     return serving.look_up(spark, data.window_store(), data.station_store(), start, zone)
@@ -25,7 +27,9 @@ def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     data, path = Dataset(spark, folder), scratch_folder(spark)
     (end,) = data.stored_windows().agg(F.unix_seconds(F.max("window_end"))).first()
     now = datetime.now(UTC) if end is None else datetime.fromtimestamp(end, UTC)
-    serving.refresh_live_table(spark, data.window_store(), data.station_store(), path, now - timedelta(seconds=lookup.INTERVAL))
+    serving.refresh_live_table(
+        spark, data.window_store(), data.station_store(), path, now - timedelta(seconds=lookup.INTERVAL)
+    )
     return serving.refresh_live_table(spark, data.window_store(), data.station_store(), path, now).read()
 
 

@@ -18,7 +18,9 @@ from roadflow.plans.shared_sql import (
 HISTORICAL_SNAPSHOT = f"WITH {STORED}, shown AS (SELECT * FROM stored WHERE {IN_MORNING_RUSH}) {located('shown')}"
 
 LIVE_SNAPSHOT = f"""WITH {STORED},
-    shown AS (SELECT * FROM stored, (SELECT time_bucket(INTERVAL 5 MINUTE, max(window_end)) AS hi FROM stored) WHERE {touching("hi")})
+    shown AS (
+        SELECT * FROM stored, (SELECT time_bucket(INTERVAL 5 MINUTE, max(window_end)) AS hi FROM stored)
+        WHERE {touching("hi")})
 {located("shown")}"""
 
 STATIONS_WITH_TRAFFIC = f"""WITH {STORED}
@@ -36,7 +38,8 @@ REQUEST_ANSWER_SUMMARY = f"""WITH {REQUESTS}, {WINDOWS},
         SELECT hi, count(*) AS windows, count(DISTINCT station_id) AS stations,
             count(DISTINCT station_id) FILTER ({JAMMED}) AS jammed_stations
         FROM (SELECT DISTINCT hi FROM requests) JOIN windows ON {touching("hi")} GROUP BY hi)
-SELECT request_id, hi, coalesce(windows, 0) AS windows, coalesce(stations, 0) AS stations, coalesce(jammed_stations, 0) AS jammed_stations
+SELECT request_id, hi, coalesce(windows, 0) AS windows, coalesce(stations, 0) AS stations,
+    coalesce(jammed_stations, 0) AS jammed_stations
 FROM requests LEFT JOIN shown USING (hi)"""
 
 MAP_MARKERS = f"""WITH {STORED}
@@ -48,7 +51,9 @@ FROM stored {WITH_POSITION}
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY window_start DESC, record_id DESC) = 1"""
 
 MAP_PLAYBACK_FRAMES = f"""WITH {WINDOWS},
-    frames AS (SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, window_start) + to_minutes(5 * n) AS frame_at FROM windows, range(4) AS steps(n)),
+    frames AS (
+        SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, window_start) + to_minutes(5 * n) AS frame_at
+        FROM windows, range(4) AS steps(n)),
     markers AS (
         SELECT frame_at, station_id, count(*) AS windows, min(avg_speed) AS min_speed,
             CASE WHEN bool_or(congestion_state = 'Full stop') THEN 'Full stop'
@@ -59,6 +64,8 @@ MAP_PLAYBACK_FRAMES = f"""WITH {WINDOWS},
 SELECT *, {color("worst_state")} AS color FROM markers"""
 
 CONGESTION_GRID_HEATMAP = f"""WITH {WINDOWS}, {POSITIONS}
-SELECT date_trunc('hour', window_start) AS hour_start, floor(longitude * 8)::INT AS cell_x, floor(latitude * 16)::INT AS cell_y,
-    count(DISTINCT station_id) AS stations, count(*) AS windows, count(*) FILTER ({JAMMED}) AS jammed_windows, avg(avg_speed) AS mean_speed
+SELECT date_trunc('hour', window_start) AS hour_start, floor(longitude * 8)::INT AS cell_x,
+    floor(latitude * 16)::INT AS cell_y,
+    count(DISTINCT station_id) AS stations, count(*) AS windows, count(*) FILTER ({JAMMED}) AS jammed_windows,
+        avg(avg_speed) AS mean_speed
 FROM windows JOIN positions ON id = station_id::VARCHAR GROUP BY ALL"""

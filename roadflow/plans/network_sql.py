@@ -3,10 +3,12 @@
 from roadflow.plans.shared_sql import JAMMED, POSITIONS, WINDOWS, distance
 
 _PAIRS = f"""{POSITIONS}, pairs AS MATERIALIZED (
-    SELECT a.id, b.id AS other, {distance("a", "b")} AS distance_km FROM positions a JOIN positions b ON a.id != b.id)"""
+    SELECT a.id, b.id AS other, {distance("a", "b")} AS distance_km
+    FROM positions a JOIN positions b ON a.id != b.id)"""
 
 NEAREST_STATIONS = f"""WITH {_PAIRS}
-SELECT id AS station_id, (row_number() OVER (PARTITION BY id ORDER BY distance_km, other))::INT AS nearness, other AS neighbour_id, distance_km
+SELECT id AS station_id, (row_number() OVER (PARTITION BY id ORDER BY distance_km, other))::INT AS nearness,
+    other AS neighbour_id, distance_km
 FROM pairs WHERE distance_km <= 5 QUALIFY nearness <= 3"""
 
 ROAD_CORRIDORS = f"""WITH RECURSIVE {_PAIRS},
@@ -27,4 +29,5 @@ JAM_SPREAD_BETWEEN_NEIGHBOURS = f"""WITH {WINDOWS}, {_PAIRS},
                 FILTER (date_diff('minute', a.window_start, b.window_start) BETWEEN 1 AND 10) AS lag
         FROM pairs JOIN onsets a ON a.station_id::VARCHAR = id JOIN onsets b ON b.station_id::VARCHAR = other
         WHERE distance_km <= 1 GROUP BY a.station_id, b.station_id, a.window_start)
-SELECT station_id, neighbour_id, count(*) AS onsets, count(lag) AS followed, avg(lag) AS mean_lag_minutes FROM lags GROUP BY ALL"""
+SELECT station_id, neighbour_id, count(*) AS onsets, count(lag) AS followed, avg(lag) AS mean_lag_minutes FROM lags
+GROUP BY ALL"""

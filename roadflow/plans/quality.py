@@ -23,7 +23,9 @@ def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the fields and JSON types on both topics; decoding would hide changes as nulls."""
     data = Dataset(spark, folder)
-    return feed_quality.payload_profile({"readings": data.readings_topic().read(spark), "stations": data.stations_topic().read(spark)})
+    return feed_quality.payload_profile(
+        {"readings": data.readings_topic().read(spark), "stations": data.stations_topic().read(spark)}
+    )
 
 
 def feed_poll_gaps(spark: SparkSession, folder: str) -> DataFrame:

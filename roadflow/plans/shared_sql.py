@@ -4,6 +4,8 @@ The statements say in the plainest way, all pairs and recursion included, what a
 They read a dataset's tables as views of the same names and give times as UTC without a zone.
 """
 
+from roadflow.schemas import READING, WINDOW, column_names
+
 
 def utc(instant: str) -> str:
     """An instant as a UTC time without a zone."""
@@ -34,12 +36,14 @@ def json_object(text: str) -> str:
 
 def json_integer(json: str, path: str) -> str:
     """A field if it is a JSON integer."""
-    return f"CASE WHEN json_type({json}, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({json} ->> '{path}' AS BIGINT) END"
+    return f"""CASE WHEN json_type({json}, '{path}') IN ('BIGINT', 'UBIGINT')
+        THEN TRY_CAST({json} ->> '{path}' AS BIGINT) END"""
 
 
 def json_number(json: str, path: str) -> str:
     """A field if it is a JSON number."""
-    return f"CASE WHEN json_type({json}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({json} ->> '{path}' AS DOUBLE) END"
+    return f"""CASE WHEN json_type({json}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN TRY_CAST({json} ->> '{path}' AS DOUBLE) END"""
 
 
 def label(speed: str, count: str, a="5", b="15", c="35", x="20", y="50", z="100") -> str:
@@ -60,7 +64,8 @@ def color(state: str) -> str:
 def distance(a: str, b: str) -> str:
     """The great-circle distance in km between two rows."""
     return f"""2 * 6371 * asin(sqrt(least(1, pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)
-        + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+            * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
 
 
 EVENT_TS = f"({_wall_clock('event_time', r':\d\d(\.\d+)?')} - {_offset('event_time')})"
@@ -68,8 +73,8 @@ IS_SPEED = "unit = 'km/h' AND value >= 0 AND value < 150"
 IS_VALID = f"{IS_SPEED} AND station_id = station_id_sensor_value AND event_ts IS NOT NULL"
 ON_GLOBE = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
 JAMMED = "congestion_state IN ('Heavy traffic', 'Full stop')"
-READING_COLUMNS = "event_time, station_id, entry_id, station_id_sensor_value, sensor_name, sensor_short_name, unit, value"
-WINDOW_COLUMNS = "station_id, window_start, window_end, vehicle_count, avg_speed, congestion_state"
+READING_COLUMNS = ", ".join(column_names(READING))
+WINDOW_COLUMNS = ", ".join(column_names(WINDOW))
 
 READINGS = f"""readings AS (
     SELECT {READING_COLUMNS}, {utc("received_at")} AS received_at, {EVENT_TS} AS event_ts FROM sensor_readings)"""
@@ -105,8 +110,10 @@ ASSIGNED = """assigned AS (
     FROM speeds, range(5) AS steps(back))"""
 WINDOW_FIGURES = f"""station_id, window_start, window_end, count(entry_id) AS vehicle_count, avg(value) AS avg_speed,
     {label("avg(value)", "count(entry_id)")} AS congestion_state"""
-COMPUTED = f"{ASSIGNED}, computed AS (SELECT {WINDOW_FIGURES} FROM assigned GROUP BY station_id, window_start, window_end)"
-CLOSED = f"{COMPUTED}, closed AS (SELECT * FROM computed WHERE window_end <= (SELECT max(event_ts) FROM speeds) - INTERVAL 1 MINUTE)"
+COMPUTED = f"""{ASSIGNED}, computed AS (
+    SELECT {WINDOW_FIGURES} FROM assigned GROUP BY station_id, window_start, window_end)"""
+CLOSED = f"""{COMPUTED}, closed AS (
+    SELECT * FROM computed WHERE window_end <= (SELECT max(event_ts) FROM speeds) - INTERVAL 1 MINUTE)"""
 
 STORED = f"""stored AS (
     SELECT record_id, station_id, {utc("window_start")} AS window_start, {utc("window_end")} AS window_end,
@@ -117,7 +124,8 @@ WINDOWS = f"""{STORED}, windows AS (
     QUALIFY row_number() OVER (PARTITION BY station_id, window_start ORDER BY record_id DESC) = 1)"""
 
 POSITIONS = f"""positions AS (
-    SELECT station_id AS id, longitude, latitude, altitude FROM stored_stations WHERE station_id IS NOT NULL AND {ON_GLOBE}
+    SELECT station_id AS id, longitude, latitude, altitude FROM stored_stations
+    WHERE station_id IS NOT NULL AND {ON_GLOBE}
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY record_id DESC) = 1)"""
 WITH_POSITION = "LEFT JOIN positions ON id = station_id::VARCHAR"
 
@@ -133,18 +141,24 @@ REQUESTS = f"""requests AS (
             SELECT *, wall - ({local("wall - INTERVAL 1 DAY")} - (wall - INTERVAL 1 DAY)) AS by_earlier,
                 wall - ({local("wall + INTERVAL 1 DAY")} - (wall + INTERVAL 1 DAY)) AS by_later
             FROM (
-                SELECT *, coalesce(start_text, '') = '' AS live, {_wall_clock("start_text", r"(:\d\d(\.\d+)?)?")} AS wall
+                SELECT *, coalesce(start_text, '') = '' AS live,
+                    {_wall_clock("start_text", r"(:\d\d(\.\d+)?)?")} AS wall
                 FROM map_requests))))"""
 
 
 def _elements(rows: str, json: str, path: str, element: str, position: str) -> str:
-    return f"""SELECT * EXCLUDE ({json}, items), unnest(items)::VARCHAR AS {element}, generate_subscripts(items, 1) - 1 AS {position}
-        FROM (SELECT *, json_extract({json}, '{path}[*]') AS items FROM {rows} WHERE json_type({json}, '{path}') = 'ARRAY')"""
+    return f"""SELECT * EXCLUDE ({json}, items), unnest(items)::VARCHAR AS {element},
+        generate_subscripts(items, 1) - 1 AS {position}
+        FROM (SELECT *, json_extract({json}, '{path}[*]') AS items FROM {rows}
+            WHERE json_type({json}, '{path}') = 'ARRAY')"""
 
 
-POLLS = f"""polls AS (SELECT snapshot_id, feed, {utc("fetched_at")} AS fetched_at, {json_object("body")} AS document FROM sensor_snapshots),
+POLLS = f"""polls AS (
+    SELECT snapshot_id, feed, {utc("fetched_at")} AS fetched_at, {json_object("body")} AS document
+    FROM sensor_snapshots),
     poll_stations AS (
-        SELECT *, {json_integer("station", "$.id")} AS station_id FROM ({_elements("polls", "document", "$.stations", "station", "i")})),
+        SELECT *, {json_integer("station", "$.id")} AS station_id
+        FROM ({_elements("polls", "document", "$.stations", "station", "i")})),
     poll_sensors AS ({_elements("poll_stations", "station", "$.sensorValues", "sensor", "j")}),
     flat_readings AS (
         SELECT sensor ->> '$.measuredTime' AS event_time, station_id, {json_integer("sensor", "$.id")} AS entry_id,
@@ -159,15 +173,20 @@ POLLS = f"""polls AS (SELECT snapshot_id, feed, {utc("fetched_at")} AS fetched_a
         UNION ALL
         SELECT snapshot_id, '$.stations[' || i || ']', 'station', station_id,
             CASE WHEN json_type(station) = 'OBJECT' THEN 'sensorValues is no array' ELSE 'station is no object' END
-        FROM poll_stations WHERE coalesce(json_type(station), 'NULL') != 'OBJECT' OR json_type(station, '$.sensorValues') != 'ARRAY'
+        FROM poll_stations WHERE coalesce(json_type(station), 'NULL') != 'OBJECT'
+            OR json_type(station, '$.sensorValues') != 'ARRAY'
         UNION ALL
-        SELECT snapshot_id, '$.stations[' || i || '].sensorValues[' || j || ']', 'sensor', station_id, 'sensor is no object'
+        SELECT snapshot_id, '$.stations[' || i || '].sensorValues[' || j || ']', 'sensor', station_id,
+            'sensor is no object'
         FROM poll_sensors WHERE coalesce(json_type(sensor), 'NULL') != 'OBJECT')"""
 
-CATALOGS = f"""catalogs AS (SELECT catalog_id, feed, {utc("fetched_at")} AS fetched_at, {json_object("body")} AS document FROM station_catalogs),
+CATALOGS = f"""catalogs AS (
+    SELECT catalog_id, feed, {utc("fetched_at")} AS fetched_at, {json_object("body")} AS document
+    FROM station_catalogs),
     features AS (
         SELECT catalog_id, fetched_at, i,
-            CASE WHEN json_type(feature, '$.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR') THEN feature ->> '$.id' END AS station_id,
+            CASE WHEN json_type(feature, '$.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+                THEN feature ->> '$.id' END AS station_id,
             {json_number("feature", "$.geometry.coordinates[0]")} AS longitude,
             {json_number("feature", "$.geometry.coordinates[1]")} AS latitude,
             CASE WHEN json_type(feature, '$.geometry.coordinates') IS NULL THEN 0.0
@@ -186,7 +205,8 @@ CATALOGS = f"""catalogs AS (SELECT catalog_id, feed, {utc("fetched_at")} AS fetc
 
 def located(windows: str, stations: str = "stored_stations") -> str:
     """Windows, each paired with every record of its station."""
-    return f"""SELECT w.station_id::VARCHAR AS station_id, window_start, window_end, vehicle_count, avg_speed, congestion_state,
+    return f"""SELECT w.station_id::VARCHAR AS station_id, window_start, window_end, vehicle_count, avg_speed,
+        congestion_state,
             longitude, latitude, altitude
         FROM {windows} w LEFT JOIN {stations} s ON s.station_id = w.station_id::VARCHAR"""
 
@@ -200,15 +220,19 @@ IN_MORNING_RUSH = touching("TIMESTAMP '2024-10-24 05:05'")
 
 # The speed is rounded from all digits of its binary value.
 POPUP_TEXT = """'Station ID: ' || station_id || '<br>Vehicle Count: ' || vehicle_count || '<br>Avg Speed: '
-    || round(printf('%.30f', abs(avg_speed))::DECIMAL(38, 30), 2)::DECIMAL(10, 2) || '<br>Congestion: ' || congestion_state"""
+    || round(printf('%.30f', abs(avg_speed))::DECIMAL(38, 30), 2)::DECIMAL(10, 2) || '<br>Congestion: '
+        || congestion_state"""
 
 
 def replayed(batch: str) -> str:
     """The closed windows when the readings topic arrives in batches of the given length."""
     return f"""WITH {TOPIC_SPEEDS}, {ASSIGNED},
-    batches AS (SELECT time_bucket(INTERVAL {batch}, published_at) AS batch, max(event_ts) AS newest FROM speeds GROUP BY batch),
+    batches AS (
+        SELECT time_bucket(INTERVAL {batch}, published_at) AS batch, max(event_ts) AS newest FROM speeds
+        GROUP BY batch),
     clocks AS (
-        SELECT batch, max(newest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS clock
+        SELECT batch, max(newest)
+            OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS clock
         FROM batches)
 SELECT {WINDOW_FIGURES}
 FROM assigned JOIN clocks ON batch = time_bucket(INTERVAL {batch}, published_at)

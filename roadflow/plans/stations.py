@@ -41,4 +41,6 @@ def windows_with_position_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Give each window the position that its station had when the window began."""
     data = Dataset(spark, folder)
     windows = data.windows().select("station_id", "window_start", "avg_speed", "congestion_state")
-    return stations.with_position_as_of(windows, stations.position_changes(data.stations(), "stored_at", "record_id"), "window_start", DAY)
+    return stations.with_position_as_of(
+        windows, stations.position_changes(data.stations(), "stored_at", "record_id"), "window_start", DAY
+    )

@@ -3,21 +3,26 @@
 from roadflow.plans.shared_sql import ANNOUNCED, CATALOGS, ON_GLOBE, STORED, WINDOWS, utc
 
 _USABLE = f"""usable AS (
-    SELECT * REPLACE ({utc("stored_at")} AS stored_at) FROM stored_stations WHERE station_id IS NOT NULL AND {ON_GLOBE})"""
+    SELECT * REPLACE ({utc("stored_at")} AS stored_at) FROM stored_stations
+    WHERE station_id IS NOT NULL AND {ON_GLOBE})"""
 
 STATION_STORE_UPSERT = f"""WITH {ANNOUNCED}, {_USABLE}
 SELECT station_id, longitude, latitude, altitude, updated_at
 FROM (
     SELECT station_id, longitude, latitude, altitude, stored_at AS updated_at, 0 AS source, record_id AS id FROM usable
     UNION ALL
-    SELECT station_id, longitude, latitude, altitude, published_at, 1, message_id FROM announced WHERE station_id IS NOT NULL AND {ON_GLOBE})
+    SELECT station_id, longitude, latitude, altitude, published_at, 1, message_id FROM announced
+    WHERE station_id IS NOT NULL AND {ON_GLOBE})
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY updated_at DESC, source DESC, id DESC) = 1"""
 
 STATION_POSITION_HISTORY = f"""WITH {_USABLE},
     marked AS (
-        SELECT *, longitude IS DISTINCT FROM lag(longitude) OVER w OR latitude IS DISTINCT FROM lag(latitude) OVER w AS moved
+        SELECT *, longitude IS DISTINCT FROM lag(longitude) OVER w OR latitude IS DISTINCT FROM lag(latitude)
+            OVER w AS moved
         FROM usable WINDOW w AS (PARTITION BY station_id ORDER BY stored_at, record_id)),
-    numbered AS (SELECT *, (sum(moved::INT) OVER (PARTITION BY station_id ORDER BY stored_at, record_id))::INT AS version FROM marked)
+    numbered AS (
+        SELECT *, (sum(moved::INT) OVER (PARTITION BY station_id ORDER BY stored_at, record_id))::INT AS version
+        FROM marked)
 SELECT station_id, version, longitude, latitude, min(stored_at) AS valid_from,
     lead(min(stored_at)) OVER (PARTITION BY station_id ORDER BY version) AS valid_to, count(*) AS records
 FROM numbered GROUP BY station_id, version, longitude, latitude"""
@@ -32,18 +37,22 @@ CATALOG_CHANGES = f"""WITH {CATALOGS},
         QUALIFY row_number() OVER (PARTITION BY catalog_id, station_id ORDER BY i DESC) = 1)
 SELECT catalog_id, station_id, feed,
     CASE WHEN earlier.id IS NULL THEN 'added' WHEN later.id IS NULL THEN 'removed' ELSE 'moved' END AS change,
-    earlier.longitude AS old_longitude, earlier.latitude AS old_latitude, later.longitude AS new_longitude, later.latitude AS new_latitude
+    earlier.longitude AS old_longitude, earlier.latitude AS old_latitude, later.longitude AS new_longitude,
+        later.latitude AS new_latitude
 FROM (SELECT * FROM steps JOIN listed ON id = previous_id) earlier
 FULL JOIN (SELECT * FROM steps JOIN listed ON id = catalog_id) later USING (catalog_id, station_id, feed)
 WHERE earlier.longitude IS DISTINCT FROM later.longitude OR earlier.latitude IS DISTINCT FROM later.latitude"""
 
 STATION_COVERAGE = f"""WITH {STORED},
     listed AS (
-        SELECT station_id, count(*) AS records, bool_or({ON_GLOBE}) AS placed FROM stored_stations WHERE station_id IS NOT NULL GROUP BY ALL),
+        SELECT station_id, count(*) AS records, bool_or({ON_GLOBE}) AS placed FROM stored_stations
+        WHERE station_id IS NOT NULL GROUP BY ALL),
     reporting AS (
-        SELECT station_id::VARCHAR AS station_id, count(DISTINCT window_start) AS starts, max(window_end) AS last_window_end FROM stored GROUP BY ALL)
+        SELECT station_id::VARCHAR AS station_id, count(DISTINCT window_start) AS starts,
+            max(window_end) AS last_window_end FROM stored GROUP BY ALL)
 SELECT station_id,
-    CASE WHEN starts IS NULL THEN 'silent' WHEN records IS NULL THEN 'unlisted' WHEN placed THEN 'located' ELSE 'no_position' END AS status,
+    CASE WHEN starts IS NULL THEN 'silent' WHEN records IS NULL THEN 'unlisted' WHEN placed THEN 'located'
+        ELSE 'no_position' END AS status,
     coalesce(records, 0) AS station_records, coalesce(starts, 0) AS windows, last_window_end
 FROM listed FULL JOIN reporting USING (station_id)"""
 

@@ -54,8 +54,12 @@ def split_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """List everything that ingest skips, in polls and in catalogs."""
-    polls = documents.snapshot_rejects(snapshot_source(spark, folder)).select(F.lit("poll"), "snapshot_id", "path", "level")
-    catalogs = documents.catalog_rejects(station_source(spark, folder)).select(F.lit("catalog"), "catalog_id", "path", "cause")
+    polls = documents.snapshot_rejects(snapshot_source(spark, folder)).select(
+        F.lit("poll"), "snapshot_id", "path", "level"
+    )
+    catalogs = documents.catalog_rejects(station_source(spark, folder)).select(
+        F.lit("catalog"), "catalog_id", "path", "cause"
+    )
     return polls.union(catalogs).toDF("kind", "document_id", "path", "fault")
 
 
@@ -93,7 +97,11 @@ def filter_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_to_double(spark: SparkSession, folder: str) -> DataFrame:
     """Show each reading's value as the number that the range check sees."""
-    return Dataset(spark, folder).readings().select("station_id", "entry_id", "received_at", cleaning.numeric_value().alias("value"))
+    return (
+        Dataset(spark, folder)
+        .readings()
+        .select("station_id", "entry_id", "received_at", cleaning.numeric_value().alias("value"))
+    )
 
 
 def filter_speed_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,13 +116,21 @@ def filter_station_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Show each reading's time as written and as an instant."""
-    return cleaning.with_event_ts(Dataset(spark, folder).readings()).select("station_id", "entry_id", "event_time", "event_ts")
+    return cleaning.with_event_ts(Dataset(spark, folder).readings()).select(
+        "station_id", "entry_id", "event_time", "event_ts"
+    )
 
 
 def sliding_window(spark: SparkSession, folder: str) -> DataFrame:
     """Assign each valid speed to its five windows."""
-    assigned = Dataset(spark, folder).speeds().select("station_id", "entry_id", "event_ts", DEFAULT_SETTINGS.windows_of("event_ts"))
-    return assigned.select("station_id", "entry_id", "event_ts", "window.*").withColumnsRenamed({"start": "window_start", "end": "window_end"})
+    assigned = (
+        Dataset(spark, folder)
+        .speeds()
+        .select("station_id", "entry_id", "event_ts", DEFAULT_SETTINGS.windows_of("event_ts"))
+    )
+    return assigned.select("station_id", "entry_id", "event_ts", "window.*").withColumnsRenamed(
+        {"start": "window_start", "end": "window_end"}
+    )
 
 
 def window_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +153,11 @@ def watermark(spark: SparkSession, folder: str, lateness: int = 10 * MINUTE) ->
     """Run the main job with a clock that trails by ten minutes, which holds back more windows."""
     out = scratch_folder(spark)
     store, run = FolderStore(f"{out}/windows"), Run(f"{out}/progress", backlog=True)
-    finish(store_congestion(spark, Dataset(spark, folder).readings_topic(), store, run, "earliest", WindowSettings(lateness=lateness)))
+    finish(
+        store_congestion(
+            spark, Dataset(spark, folder).readings_topic(), store, run, "earliest", WindowSettings(lateness=lateness)
+        )
+    )
     return store.windows(spark).select(*WINDOW_COLUMNS)
 
 
@@ -151,7 +171,12 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_folder(spark)
     store, run = FolderStore(f"{out}/stations"), Run(f"{out}/progress")
     messages = Dataset(spark, folder).stations_topic().read(spark)
-    replay(messages, halves(messages, "published_at"), f"{out}/replay", lambda inbox: store_stations(spark, FolderTopic(inbox), store, run))
+    replay(
+        messages,
+        halves(messages, "published_at"),
+        f"{out}/replay",
+        lambda inbox: store_stations(spark, FolderTopic(inbox), store, run),
+    )
     return store.stations(spark).drop("record_id")
 
 

@@ -23,7 +23,8 @@ from roadflow.plans.shared_sql import (
     utc,
 )
 
-_IN_HEX = f"message_id, {utc('published_at')} AS published_at, hex(message_key) AS message_key, hex(message_value) AS message_value"
+_IN_HEX = f"""message_id, {utc('published_at')} AS published_at, hex(message_key) AS message_key,
+    hex(message_value) AS message_value"""
 _RECEIVED = f"WITH {READINGS} SELECT {READING_COLUMNS}, received_at FROM readings"
 
 SNAPSHOT_SOURCE = f"SELECT snapshot_id, feed, {utc('fetched_at')} AS fetched_at, body FROM sensor_snapshots"
@@ -32,9 +33,11 @@ STATION_SOURCE = f"SELECT catalog_id, feed, {utc('fetched_at')} AS fetched_at, b
 
 FLATTEN_READINGS = f"WITH {POLLS} SELECT * FROM flat_readings"
 
-FLATTEN_STATIONS = f"WITH {CATALOGS} SELECT station_id, longitude, latitude, altitude, fetched_at FROM features WHERE cause IS NULL"
+FLATTEN_STATIONS = f"""WITH {CATALOGS} SELECT station_id, longitude, latitude, altitude, fetched_at FROM features
+WHERE cause IS NULL"""
 
-SPLIT_COORDINATES = f"WITH {CATALOGS} SELECT catalog_id, i::INT AS feature, longitude, latitude, altitude FROM features WHERE cause IS NULL"
+SPLIT_COORDINATES = f"""WITH {CATALOGS} SELECT catalog_id, i::INT AS feature, longitude, latitude, altitude
+FROM features WHERE cause IS NULL"""
 
 REJECT_MALFORMED = f"""WITH {POLLS}, {CATALOGS}
 SELECT 'poll' AS kind, snapshot_id AS document_id, path, level AS fault FROM poll_rejects
@@ -48,7 +51,8 @@ DECODE_RECORDS = f"WITH {DECODED} SELECT message_id, {READING_COLUMNS} FROM deco
 
 FILTER_UNIT = f"{_RECEIVED} WHERE unit = 'km/h'"
 
-SPEED_TO_DOUBLE = f"WITH {READINGS} SELECT station_id, entry_id, received_at, TRY_CAST(value AS DOUBLE) AS value FROM readings"
+SPEED_TO_DOUBLE = f"""WITH {READINGS} SELECT station_id, entry_id, received_at, TRY_CAST(value AS DOUBLE) AS value
+FROM readings"""
 
 FILTER_SPEED_RANGE = f"{_RECEIVED} WHERE value >= 0 AND value < 150"
 
@@ -56,20 +60,23 @@ FILTER_STATION_MATCH = f"{_RECEIVED} WHERE station_id = station_id_sensor_value"
 
 PARSE_EVENT_TIME = f"WITH {READINGS} SELECT station_id, entry_id, event_time, event_ts FROM readings"
 
-SLIDING_WINDOW = f"WITH {SPEEDS}, {ASSIGNED} SELECT station_id, entry_id, event_ts, window_start, window_end FROM assigned"
+SLIDING_WINDOW = f"""WITH {SPEEDS}, {ASSIGNED} SELECT station_id, entry_id, event_ts, window_start, window_end
+FROM assigned"""
 
 WINDOW_COUNT = f"WITH {SPEEDS}, {COMPUTED} SELECT station_id, window_start, vehicle_count FROM computed"
 
 WINDOW_AVG_SPEED = f"WITH {SPEEDS}, {COMPUTED} SELECT station_id, window_start, avg_speed FROM computed"
 
-CLASSIFY_CONGESTION = f"SELECT record_id, vehicle_count, avg_speed, {label('avg_speed', 'vehicle_count')} AS congestion_state FROM stored_windows"
+CLASSIFY_CONGESTION = f"""SELECT record_id, vehicle_count, avg_speed,
+    {label('avg_speed', 'vehicle_count')} AS congestion_state FROM stored_windows"""
 
 WATERMARK = f"""WITH {TOPIC_SPEEDS}, {COMPUTED}
 SELECT * FROM computed WHERE window_end <= (SELECT max(event_ts) FROM speeds) - INTERVAL 10 MINUTE"""
 
 LATE_DATA = replayed("1 HOUR")
 
-CHECKPOINT_RESUME = f"WITH {ANNOUNCED} SELECT published_at AS stored_at, station_id, longitude, latitude, altitude FROM announced"
+CHECKPOINT_RESUME = f"""WITH {ANNOUNCED} SELECT published_at AS stored_at, station_id, longitude, latitude, altitude
+FROM announced"""
 
 STORE_SINK = f"WITH {STORED} SELECT {WINDOW_COLUMNS} FROM stored"
 
@@ -80,7 +87,8 @@ DROP_STORE_ID = "SELECT station_id, longitude, latitude, altitude FROM stored_st
 REQUEST_TIME_UTC = f"WITH {REQUESTS} SELECT request_id, mode, asked_at FROM requests"
 
 REQUEST_INTERVAL = f"""SELECT request_id, requested_at, hi - INTERVAL 5 MINUTE AS lo, hi
-FROM (SELECT request_id, {utc("requested_at")} AS requested_at, time_bucket(INTERVAL 5 MINUTE, {utc("requested_at")}) AS hi FROM map_requests)"""
+FROM (SELECT request_id, {utc("requested_at")} AS requested_at,
+    time_bucket(INTERVAL 5 MINUTE, {utc("requested_at")}) AS hi FROM map_requests)"""
 
 FILTER_OVERLAP = f"WITH {STORED} SELECT * FROM stored WHERE {IN_MORNING_RUSH}"
 

@@ -3,7 +3,9 @@
 from roadflow.plans.shared_sql import IS_SPEED, JAMMED, POSITIONS, READINGS, SPEEDS, WINDOWS, WITH_POSITION, local
 
 GAP_FILLED_SPEEDS = f"""WITH {SPEEDS},
-    observed AS (SELECT station_id, date_trunc('minute', event_ts) AS minute_start, avg(value) AS speed, count(*) AS readings FROM speeds GROUP BY ALL),
+    observed AS (
+        SELECT station_id, date_trunc('minute', event_ts) AS minute_start, avg(value) AS speed, count(*) AS readings
+        FROM speeds GROUP BY ALL),
     paired AS (
         SELECT *, lead(speed) OVER w AS next_speed, date_diff('minute', minute_start, lead(minute_start) OVER w) AS span
         FROM observed WINDOW w AS (PARTITION BY station_id ORDER BY minute_start))
@@ -13,14 +15,17 @@ SELECT station_id, minute_start + to_minutes(step), speed + (next_speed - speed)
 FROM paired, range(1, 6) AS steps(step) WHERE span <= 6 AND step < span"""
 
 SPEED_ROLLUPS = f"""WITH {SPEEDS},
-    periods AS (SELECT *, date_trunc(period, event_ts) AS period_start FROM speeds, (VALUES ('hour'), ('day')) AS names(period))
+    periods AS (
+        SELECT *, date_trunc(period, event_ts) AS period_start FROM speeds, (VALUES ('hour'), ('day')) AS names(period))
 SELECT period, period_start, station_id, count(*) AS readings, count(DISTINCT station_id) AS stations,
     avg(value) AS avg_speed, min(value) AS min_speed, max(value) AS max_speed
 FROM periods GROUP BY GROUPING SETS ((period, period_start, station_id), (period, period_start))"""
 
 SPEED_RELIABILITY = f"""WITH {SPEEDS},
-    sorted AS (SELECT station_id, count(*) AS readings, list(value ORDER BY value) AS speeds FROM speeds GROUP BY station_id)
-SELECT station_id, readings, speeds[(5 * readings + 99) // 100] AS slow_speed, speeds[(50 * readings + 99) // 100] AS median_speed,
+    sorted AS (
+        SELECT station_id, count(*) AS readings, list(value ORDER BY value) AS speeds FROM speeds GROUP BY station_id)
+SELECT station_id, readings, speeds[(5 * readings + 99) // 100] AS slow_speed,
+    speeds[(50 * readings + 99) // 100] AS median_speed,
     speeds[(85 * readings + 99) // 100] AS free_flow_speed, free_flow_speed / nullif(slow_speed, 0) AS planning_index,
     len([v FOR v IN speeds IF v < speeds[(85 * readings + 99) // 100] / 2]) / readings AS below_half_share
 FROM sorted"""
@@ -32,7 +37,8 @@ _SPEED_OR_FLOW = f"""{READINGS}, typed AS (
 
 SPEED_FLOW_BY_DIRECTION = f"""WITH {_SPEED_OR_FLOW}
 SELECT station_id, TRY_CAST(regexp_extract(sensor_name, '_[dD][iI][rR]([12])', 1) AS INT) AS direction,
-    time_bucket(INTERVAL 5 MINUTE, event_ts) AS period_start, count(speed) AS speed_readings, count(flow) AS flow_readings,
+    time_bucket(INTERVAL 5 MINUTE, event_ts) AS period_start, count(speed) AS speed_readings,
+        count(flow) AS flow_readings,
     avg(speed) AS avg_speed, avg(flow) AS avg_flow, avg(flow) / nullif(avg(speed), 0) AS density
 FROM typed WHERE direction IS NOT NULL AND coalesce(speed, flow) IS NOT NULL GROUP BY ALL"""
 
@@ -46,10 +52,12 @@ FROM points GROUP BY station_id HAVING count(*) >= 10 AND count(DISTINCT density
 SMOOTHED_STATION_SPEED = f"""WITH RECURSIVE {WINDOWS},
     chained AS MATERIALIZED (
         SELECT station_id, window_start, avg_speed,
-            CASE WHEN window_start <= lag(window_start) OVER w + INTERVAL 5 MINUTE THEN lag(window_start) OVER w END AS previous
+            CASE WHEN window_start <= lag(window_start) OVER w + INTERVAL 5 MINUTE THEN lag(window_start)
+                OVER w END AS previous
         FROM windows WINDOW w AS (PARTITION BY station_id ORDER BY window_start)),
     smoothed AS (
-        SELECT station_id, window_start, avg_speed, avg_speed AS smoothed_speed, window_start AS series_start FROM chained WHERE previous IS NULL
+        SELECT station_id, window_start, avg_speed, avg_speed AS smoothed_speed, window_start AS series_start
+        FROM chained WHERE previous IS NULL
         UNION ALL
         SELECT c.station_id, c.window_start, c.avg_speed, 0.3 * c.avg_speed + 0.7 * s.smoothed_speed, s.series_start
         FROM smoothed s JOIN chained c ON c.station_id = s.station_id AND c.previous = s.window_start)
@@ -57,7 +65,8 @@ SELECT * FROM smoothed"""
 
 CONGESTION_EPISODES = f"""WITH {WINDOWS},
     jams AS (
-        SELECT *, window_start - to_minutes(row_number() OVER (PARTITION BY station_id ORDER BY window_start)) AS run FROM windows WHERE {JAMMED})
+        SELECT *, window_start - to_minutes(row_number() OVER (PARTITION BY station_id ORDER BY window_start)) AS run
+        FROM windows WHERE {JAMMED})
 SELECT station_id, min(window_start) AS started_at, max(window_end) AS ended_at, count(*) AS windows,
     count(*) FILTER (congestion_state = 'Full stop') AS full_stop_windows, min(avg_speed) AS min_speed
 FROM jams GROUP BY station_id, run"""
@@ -65,7 +74,8 @@ FROM jams GROUP BY station_id, run"""
 CONGESTION_TRANSITIONS = f"""WITH {WINDOWS},
     counted AS (
         SELECT a.station_id, a.congestion_state AS from_state, b.congestion_state AS to_state, count(*) AS transitions
-        FROM windows a JOIN windows b ON b.station_id = a.station_id AND b.window_start = a.window_start + INTERVAL 5 MINUTE GROUP BY ALL)
+        FROM windows a JOIN windows b
+            ON b.station_id = a.station_id AND b.window_start = a.window_start + INTERVAL 5 MINUTE GROUP BY ALL)
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY station_id, from_state) AS probability FROM counted"""
 
 WORST_STATIONS_PER_DAY = f"""WITH {WINDOWS}, {POSITIONS},
@@ -73,7 +83,8 @@ WORST_STATIONS_PER_DAY = f"""WITH {WINDOWS}, {POSITIONS},
         SELECT {local("window_start")}::DATE AS local_date, station_id, count(*) FILTER ({JAMMED}) AS jammed_windows,
             count(*) AS windows, min(avg_speed) FILTER ({JAMMED}) AS min_speed
         FROM windows GROUP BY ALL)
-SELECT local_date, (row_number() OVER (PARTITION BY local_date ORDER BY jammed_windows DESC, min_speed, station_id))::INT AS place,
+SELECT local_date, (row_number()
+    OVER (PARTITION BY local_date ORDER BY jammed_windows DESC, min_speed, station_id))::INT AS place,
     station_id, jammed_windows, windows, min_speed, longitude, latitude
 FROM daily {WITH_POSITION} WHERE jammed_windows > 0 QUALIFY place <= 10"""
 
@@ -88,7 +99,8 @@ FROM clocked GROUP BY ALL"""
 UNUSUAL_SLOWDOWNS = f"""WITH {_LOCAL_WINDOWS},
     keyed AS (SELECT *, hour(clock) AS hour, isodow(clock) >= 6 AS weekend FROM clocked),
     usual AS (
-        SELECT station_id, hour, weekend, list(avg_speed ORDER BY avg_speed)[(count(*) + 1) // 2] AS usual_speed, count(*) AS peers
+        SELECT station_id, hour, weekend, list(avg_speed ORDER BY avg_speed)[(count(*) + 1) // 2] AS usual_speed,
+            count(*) AS peers
         FROM keyed GROUP BY station_id, hour, weekend)
 SELECT station_id, window_start, avg_speed, congestion_state, usual_speed, peers
 FROM keyed JOIN usual USING (station_id, hour, weekend) WHERE peers >= 10 AND avg_speed < usual_speed / 2"""

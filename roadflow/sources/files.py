@@ -1,6 +1,8 @@
 """Parquet folders, and the few file operations that jobs need, on any Hadoop file system."""
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadflow.schemas import column_names
@@ -29,6 +31,21 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
 
 
+def belongs_to_stream(spark: SparkSession, path: str) -> bool:
+    """Tell whether a stream writes to a folder. Its readers then see no files but that stream's."""
+    return exists(spark, f"{path}/_spark_metadata")
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a path unless it is new or holds nothing but a batch job's output files."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    visible, parts = (len(system.globStatus(_locate(spark, f"{path}/{names}")[1])) for names in ("[^_.]*", "part-*"))
+    if visible > parts or system.isFile(location) or belongs_to_stream(spark, path):
+        raise ValueError(f"{path} holds something other than the output of an earlier run, and is left alone")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless something exists under that name."""
     system, location = _locate(spark, path)
@@ -71,6 +88,15 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add a batch of files to a folder.
+
+    The write gets an attempt number of its own. Under the usual number, Hadoop would also commit
+    the finished tasks that a killed earlier write left behind, and so repeat their rows.
+    """
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path, mode="append")
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder and those that arrive there later."""
     system, location = _locate(spark, path)

@@ -44,7 +44,9 @@ class FolderStore:
     def window_sink(self, windows: DataFrame) -> DataStreamWriter:
         """Append a stream of windows, split by date. The time of its batch is a row's record id."""
         record_id = F.unix_micros(F.current_timestamp()).alias("record_id")
-        return parquet_sink(windows.select(record_id, *column_names(WINDOW), BY_WINDOW_DATE.value()), self.path, BY_WINDOW_DATE.name)
+        return parquet_sink(
+            windows.select(record_id, *column_names(WINDOW), BY_WINDOW_DATE.value()), self.path, BY_WINDOW_DATE.name
+        )
 
     def station_sink(self, stations: DataFrame) -> DataStreamWriter:
         """Append a stream of stations. They count as stored, and in order, by their ``published_at``."""
@@ -89,10 +91,16 @@ class MongoStore:
         # An ObjectId begins with the second of its insertion and ends with a counter.
         second, counter = (F.conv(F.substring("_id", *part), 16, 10).try_cast("bigint") for part in ((1, 8), (19, 6)))
         documents = spark.read.format("mongodb").options(**self._options()).schema(schema).load()
-        return documents.withColumns({"record_id": F.shiftleft(second, 24) + counter, "stored_at": F.timestamp_seconds(second)})
+        return documents.withColumns(
+            {"record_id": F.shiftleft(second, 24) + counter, "stored_at": F.timestamp_seconds(second)}
+        )
 
     def _sink(self, documents: DataFrame) -> DataStreamWriter:
-        return documents.writeStream.format("mongodb").options(**self._options(), operationType="insert").outputMode("append")
+        return (
+            documents.writeStream.format("mongodb")
+            .options(**self._options(), operationType="insert")
+            .outputMode("append")
+        )
 
 
 Store = FolderStore | MongoStore

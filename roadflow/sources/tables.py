@@ -71,13 +71,15 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong to, or the whole table if it is not split."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        self._replace(self._writer(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._writer(rows).parquet(self.path, mode="append")
+        files.append_parquet(self._writer(rows), self.path)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: str | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: str | None = None
+    ) -> None:
         """Replace the partitions that the changes touch by ``combine(their rows, changes)``.
 
         ``progress`` takes effect together with the rows. By checking it first, a job whose
@@ -94,7 +96,9 @@ class Table:
             elif progress is not None:
                 files.write_note(self.spark, f"{self.path}/{_NOTE}", json.dumps(progress))
 
-    def commit(self, rows: DataFrame, progress: str | None = None, check: Callable[[DataFrame], None] | None = None) -> None:
+    def commit(
+        self, rows: DataFrame, progress: str | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Like ``overwrite``, but the rows are staged, and put in use only if ``check`` passes on them."""
         self._publish()
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._staged, mode="overwrite")
@@ -120,11 +124,15 @@ class Table:
         if not files.exists(self.spark, self.path):
             files.rename(self.spark, self._staged, self.path)
             return
-        writer = self._writer(self._read([self._staged]), rebalance=False)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        self._replace(self._writer(self._read([self._staged]), rebalance=False))
         files.write_note(self.spark, f"{self.path}/{_NOTE}", note)
         files.write_note(self.spark, f"{self._staged}/{_NOTE}", "")
 
+    def _replace(self, writer: DataFrameWriter) -> None:
+        if not self.split or files.belongs_to_stream(self.spark, self.path):
+            files.check_replaceable(self.spark, self.path)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
     def _read(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*folders).select(*column_names(self.schema))
         return rows if folders else rows.limit(0)

@@ -40,7 +40,9 @@ class FolderTopic:
         if not skip_until:
             newest = None
             if start == "latest":
-                (newest,) = spark.read.schema(MESSAGE).parquet(self.path).select(F.unix_micros(F.max(written_at))).first()
+                (newest,) = (
+                    spark.read.schema(MESSAGE).parquet(self.path).select(F.unix_micros(F.max(written_at))).first()
+                )
             skip_until = str(newest or "earliest")
             files.write_note(spark, note, skip_until)
         messages = files.stream_parquet(spark, self.path, MESSAGE, self.max_files_per_batch)
@@ -50,9 +52,9 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Append a batch of messages."""
-        if files.exists(messages.sparkSession, f"{self.path}/_spark_metadata"):
+        if files.belongs_to_stream(messages.sparkSession, self.path):
             raise ValueError(f"a stream publishes to {self.path}; its readers would not see other files")
-        messages.write.mode("append").parquet(self.path)
+        files.append_parquet(messages.write, self.path)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Append a stream of messages, each exactly once."""

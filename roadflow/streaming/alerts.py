@@ -54,13 +54,24 @@ def jam_alerts(stored: DataFrame, in_a_row: int = 3) -> DataFrame:
 
     # Times cross into Python as numbers, where no time zone can touch them.
     windows = stored.select(
-        "record_id", "station_id", F.unix_micros("window_start").alias("start"), jammed().alias("jammed"), "avg_speed", "congestion_state"
+        "record_id",
+        "station_id",
+        F.unix_micros("window_start").alias("start"),
+        jammed().alias("jammed"),
+        "avg_speed",
+        "congestion_state",
     )
     # Dropping copies before the shuffle leaves a station about one row per minute of the batch.
     turns = (
         windows.mapInPandas(thin_out, windows.schema)
         .groupBy("station_id")
-        .applyInPandasWithState(advance, windows.schema, "last_start bigint, in_jam boolean, streak int", "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            advance,
+            windows.schema,
+            "last_start bigint, in_jam boolean, streak int",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
     return turns.select(
         "station_id",

@@ -19,7 +19,12 @@ def follow_windows(spark: SparkSession, topic: Topic, run: Run, start: Start, se
 
 
 def store_congestion(
-    spark: SparkSession, topic: Topic, store: Store, run: Run, start: Start = "latest", settings: WindowSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    topic: Topic,
+    store: Store,
+    run: Run,
+    start: Start = "latest",
+    settings: WindowSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Append each closed, labelled window of the readings topic to the window store.
 
@@ -28,7 +33,9 @@ def store_congestion(
     return run.start(store.window_sink(follow_windows(spark, topic, run, start, settings)))
 
 
-def store_stations(spark: SparkSession, topic: Topic, store: Store, run: Run, start: Start = "earliest") -> StreamingQuery:
+def store_stations(
+    spark: SparkSession, topic: Topic, store: Store, run: Run, start: Start = "earliest"
+) -> StreamingQuery:
     """Append every message of the stations topic to the station store, a broken one as nulls.
 
     Stations are announced only when a collector starts, so a new run reads from the beginning.
@@ -36,6 +43,8 @@ def store_stations(spark: SparkSession, topic: Topic, store: Store, run: Run, st
     return run.start(store.station_sink(decode_records(topic.subscribe(spark, start, run.checkpoint), STATION)))
 
 
-def archive_readings(spark: SparkSession, topic: Topic, archive: str, run: Run, start: Start = "earliest") -> StreamingQuery:
+def archive_readings(
+    spark: SparkSession, topic: Topic, archive: str, run: Run, start: Start = "earliest"
+) -> StreamingQuery:
     """Append every message of the readings topic, decoded but not cleaned, to a table split by date."""
     return run.start(archive_sink(decode_records(topic.subscribe(spark, start, run.checkpoint), READING), archive))

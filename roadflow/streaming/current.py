@@ -31,7 +31,8 @@ LIVE_MARKER = f"{WINDOW}, longitude double, latitude double, color string"
 
 def _keep_latest(table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> None:
     table.merge(
-        rows.select(*column_names(table.schema)), lambda stored, new: latest_per_key(stored.unionByName(new), keys, recency)
+        rows.select(*column_names(table.schema)),
+        lambda stored, new: latest_per_key(stored.unionByName(new), keys, recency),
     )
 
 
@@ -46,10 +47,14 @@ def seed_current_stations(spark: SparkSession, store: Store, table: str) -> None
     _merge_stations(table, store.stations(spark), "stored_at", "record_id", from_topic=False)
 
 
-def track_stations(spark: SparkSession, topic: Topic, table: str, run: Run, start: Start = "earliest") -> StreamingQuery:
+def track_stations(
+    spark: SparkSession, topic: Topic, table: str, run: Run, start: Start = "earliest"
+) -> StreamingQuery:
     """Keep each station's newest usable record. At equal times a message beats a stored record."""
     records = decode_records(topic.subscribe(spark, start, run.checkpoint), STATION)
-    return run.for_each_batch(records, lambda batch, _: _merge_stations(table, batch, "published_at", "message_id", from_topic=True))
+    return run.for_each_batch(
+        records, lambda batch, _: _merge_stations(table, batch, "published_at", "message_id", from_topic=True)
+    )
 
 
 def track_sensor_values(readings: DataFrame, table: str, run: Run) -> StreamingQuery:

@@ -17,7 +17,9 @@ from roadflow.sources.topics import Topic
 from roadflow.streaming.runs import Run
 
 
-def ingest_snapshots(spark: SparkSession, source: Documents, topic: Topic, quarantine: str, run: Run) -> list[StreamingQuery]:
+def ingest_snapshots(
+    spark: SparkSession, source: Documents, topic: Topic, quarantine: str, run: Run
+) -> list[StreamingQuery]:
     """Publish one message per sensor of each poll, and set aside what cannot be read."""
     snapshots = source.follow(spark, SNAPSHOT)
     messages = encode_records(flatten_readings(snapshots), READING, F.col("fetched_at"))
@@ -27,7 +29,9 @@ def ingest_snapshots(spark: SparkSession, source: Documents, topic: Topic, quara
     ]
 
 
-def ingest_catalogs(spark: SparkSession, source: Documents, topic: Topic, quarantine: str, run: Run) -> list[StreamingQuery]:
+def ingest_catalogs(
+    spark: SparkSession, source: Documents, topic: Topic, quarantine: str, run: Run
+) -> list[StreamingQuery]:
     """Publish one message per station of each catalog, and set aside what cannot be read."""
     catalogs = source.follow(spark, CATALOG)
     messages = encode_records(flatten_stations(catalogs), STATION, F.col("fetched_at"))

@@ -15,7 +15,8 @@ from roadflow.sources.topics import Topic
 from roadflow.streaming.runs import Run
 
 LOCATED_READING = (
-    "message_id bigint, station_id bigint, event_ts timestamp, value double, longitude double, latitude double, position_at timestamp"
+    "message_id bigint, station_id bigint, event_ts timestamp, value double, "
+    "longitude double, latitude double, position_at timestamp"
 )
 _POSITION_CHANGE = "station_id bigint, longitude double, latitude double, position_at timestamp, sequence bigint"
 
@@ -57,7 +58,9 @@ def locate_readings(spark: SparkSession, readings: Topic, stations: Topic, table
             announcements = both.filter(F.isnotnull("position_at"))
             if announcements.count():
                 history.append(announcements)
-            rows = both.filter(F.isnull("position_at")).select("message_id", "station_id", "event_ts", "value", "published_at")
+            rows = both.filter(F.isnull("position_at")).select(
+                "message_id", "station_id", "event_ts", "value", "published_at"
+            )
             # A poll publishes many readings of a station at once; they share one lookup.
             moments = rows.select("station_id", "published_at").distinct()
             positions = with_position_as_of(moments, history.read(), "published_at", HOUR)

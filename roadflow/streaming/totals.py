@@ -27,7 +27,12 @@ def provisional_table(spark: SparkSession, path: str) -> Table:
 
 
 def publish_provisional_windows(
-    spark: SparkSession, topic: Topic, table: str, run: Run, start: Start = "latest", settings: WindowSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    run: Run,
+    start: Start = "latest",
+    settings: WindowSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Publish each window from its first reading on, and correct it whenever another arrives."""
 
@@ -35,7 +40,9 @@ def publish_provisional_windows(
         windows = provisional_table(speeds.sparkSession, table)
         name = run.batch_name(batch_id)
         if windows.progress() != name:
-            windows.merge(window_totals(speeds, settings), lambda stored, new: add_totals(stored, new, settings.rule), name)
+            windows.merge(
+                window_totals(speeds, settings), lambda stored, new: add_totals(stored, new, settings.rule), name
+            )
 
     speeds = speeds_in_messages(topic.subscribe(spark, start, run.checkpoint))
     return run.for_each_batch(speeds.select("station_id", "entry_id", "event_ts", "value"), apply)
@@ -59,7 +66,9 @@ def monitor_feed(spark: SparkSession, topic: Topic, folder: str, run: Run, start
 
     def apply(messages: DataFrame, batch_id: int) -> None:
         session = messages.sparkSession
-        per_station = Table(session, f"{folder}/stations", f"minute_start timestamp, station_id bigint, {_COUNTS}", _BY_HOUR)
+        per_station = Table(
+            session, f"{folder}/stations", f"minute_start timestamp, station_id bigint, {_COUNTS}", _BY_HOUR
+        )
         name = run.batch_name(batch_id)
         with cached(message_health(messages)) as counts:
             hours = per_station.partitions_of(counts)
@@ -67,4 +76,6 @@ def monitor_feed(spark: SparkSession, topic: Topic, folder: str, run: Run, start
                 per_station.merge(counts, add, name)
         health_table(session, folder).overwrite(health_per_minute(per_station.read_partitions(hours)))
 
-    return run.for_each_batch(topic.subscribe(spark, start, run.checkpoint).select("published_at", "message_value"), apply)
+    return run.for_each_batch(
+        topic.subscribe(spark, start, run.checkpoint).select("published_at", "message_value"), apply
+    )

@@ -59,7 +59,9 @@ def in_order(rows) -> list[tuple]:
 
     def key(row: tuple) -> tuple:
         exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
-        floats = [(1, 0.0) if math.isnan(value) else (2, float(f"{value:.9g}")) for value in row if isinstance(value, float)]
+        floats = [
+            (1, 0.0) if math.isnan(value) else (2, float(f"{value:.9g}")) for value in row if isinstance(value, float)
+        ]
         return exact, [value is None for value in row], floats
 
     return sorted(map(tuple, rows), key=key)
@@ -84,7 +86,9 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Check names, types and rows."""
     actual, expected = to_arrow(result), to_arrow(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (
+        list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    )
     assert_rows(actual, tuples(expected))
 
 

@@ -74,7 +74,9 @@ def message(number: int, published_at: datetime, payload: dict | bytes | None) -
     return number, published_at, None, json.dumps(payload).encode() if isinstance(payload, dict) else payload
 
 
-def window(record_id: int, station: int, start: datetime, speed: float = 50.0, state: str = "Not congested", count: int = 10) -> tuple:
+def window(
+    record_id: int, station: int, start: datetime, speed: float = 50.0, state: str = "Not congested", count: int = 10
+) -> tuple:
     return record_id, station, start, start + 5 * MINUTE, count, speed, state
 
 
@@ -84,7 +86,13 @@ def east_of(longitude: float, latitude: float, km: float) -> tuple[float, float]
 
 
 BROKEN_PAYLOADS = [None, b"", b"{oops", b"17", b"null", b'"text"', b"[]", b'[{"station_id": 1}]', b"\xff\xfe\x00"]
-BROKEN_PAYLOADS += [b'{"station_id": 1', b'{"station_id": 1} tail', b'{"station_id": 1}}', b"{'station_id': 1}", b'{"unit": "\xff"}']
+BROKEN_PAYLOADS += [
+    b'{"station_id": 1',
+    b'{"station_id": 1} tail',
+    b'{"station_id": 1}}',
+    b"{'station_id': 1}",
+    b'{"unit": "\xff"}',
+]
 
 _STATIONS = [1, 2, 3, 4, 5, 7, 9, 10, 11, 12, -5, 2**40]
 _STATES = ["Full stop", "Heavy traffic", "Slightly congested", "Not congested", "heavy traffic", "Moderate", ""]
@@ -117,11 +125,27 @@ def _some_reading(chance: random.Random, time: datetime, station: int) -> dict:
     row = reading(_time_text(chance, time), station, chance.randrange(0, 40 * (1 + station % 4)) / 4, entry_id=sensor)
     row["sensor_name"] = f"speed_dir{1 + sensor % 2}_lane{sensor}"
     if chance.random() < 0.25:
-        row |= {"unit": "veh/h", "entry_id": 9, "sensor_name": f"flow_DIR{sensor % 3}", "value": float(chance.randrange(3000))}
+        row |= {
+            "unit": "veh/h",
+            "entry_id": 9,
+            "sensor_name": f"flow_DIR{sensor % 3}",
+            "value": float(chance.randrange(3000)),
+        }
     if chance.random() < 0.2:
         field, values = chance.choice(
             [
-                ("event_time", [None, "", "2024-02-30T00:00:00Z", "2024-10-28", "2024-10-28 23:59:00", "2024-10-28T23:59Z", "soon"]),
+                (
+                    "event_time",
+                    [
+                        None,
+                        "",
+                        "2024-02-30T00:00:00Z",
+                        "2024-10-28",
+                        "2024-10-28 23:59:00",
+                        "2024-10-28T23:59Z",
+                        "soon",
+                    ],
+                ),
                 ("station_id", [None, 99]),
                 ("station_id_sensor_value", [None, 99]),
                 ("entry_id", [None]),
@@ -140,11 +164,17 @@ def _readings(chance: random.Random) -> list:
         for _ in range(1500):
             station = chance.choice([1] * 12 + [2] * 4 + _STATIONS)
             time = start + timedelta(seconds=chance.randrange(45 * 4) * 15, milliseconds=chance.choice([0, 0, 0, 250]))
-            delay = timedelta(microseconds=chance.choice([0, 60_000_000, 60_000_999, -1, -300_000_000, -301_000_000, chance.randrange(10**9)]))
+            delay = timedelta(
+                microseconds=chance.choice(
+                    [0, 60_000_000, 60_000_999, -1, -300_000_000, -301_000_000, chance.randrange(10**9)]
+                )
+            )
             rows += [_some_reading(chance, time, station) | {"received_at": time + delay}] * chance.choice([1, 1, 1, 3])
     late = {"received_at": datetime(2024, 10, 29, 6)}
     rows += [reading(datetime(2024, 10, 29, 5, 59), 1, value) | late for value in (math.nan, math.inf, -math.inf)]
-    rows += [reading(datetime(2024, 10, 29, 5, 59), 1, value, unit="veh/h") | late for value in (math.nan, math.inf, -1.0)]
+    rows += [
+        reading(datetime(2024, 10, 29, 5, 59), 1, value, unit="veh/h") | late for value in (math.nan, math.inf, -1.0)
+    ]
     rows += [reading(datetime(1970, 1, 1), 3) | late, reading(datetime(2024, 10, 28, 23, 50), 3) | late]
     # A sensor stuck for a day and a half with one slip, and gaps on either side of each limit.
     for step in range(220):
@@ -164,13 +194,22 @@ def _reading_messages(chance: random.Random) -> list:
         time = published_at - timedelta(seconds=chance.choice([5, 20, 45, 120, 121, chance.randrange(1200)]))
         row = _some_reading(chance, time, chance.choice([1] * 30 + _STATIONS))
         if chance.random() < 0.1:
-            wrong = [{"value": "12"}, {"value": "NaN"}, {"value": True}, {"entry_id": 1.0}, {"entry_id": 2**70}, {"station_id": "1"}]
+            wrong = [
+                {"value": "12"},
+                {"value": "NaN"},
+                {"value": True},
+                {"entry_id": 1.0},
+                {"entry_id": 2**70},
+                {"station_id": "1"},
+            ]
             row |= chance.choice([*wrong, {"sensor_name": 7}, {"extra": [1, {"a": None}]}, {"Unit": {}}, {"a.b`": 1.5}])
         if chance.random() < 0.03:
             del row[chance.choice(list(row))]
         payloads.append((published_at, row))
     at_midnight = datetime(2024, 10, 31)
-    payloads += [(at_midnight, payload) for payload in [*BROKEN_PAYLOADS, b" {} ", b'{"twice": 1, "once": null, "twice": "2"}']]
+    payloads += [
+        (at_midnight, payload) for payload in [*BROKEN_PAYLOADS, b" {} ", b'{"twice": 1, "once": null, "twice": "2"}']
+    ]
     chance.shuffle(payloads)
     return [message(number, *payload) for number, payload in enumerate(payloads)]
 
@@ -192,7 +231,12 @@ def _station_messages(chance: random.Random) -> list:
             "latitude": chance.choice([latitude] * 9 + [str(latitude)]),
             "altitude": chance.choice([0, 12.5, None]),
         }
-        moments = [datetime(2024, 10, 26), datetime(2024, 10, 30, 23, 40), datetime(2024, 10, 31, 0, 5), datetime(2024, 11, 1)]
+        moments = [
+            datetime(2024, 10, 26),
+            datetime(2024, 10, 30, 23, 40),
+            datetime(2024, 10, 31, 0, 5),
+            datetime(2024, 11, 1),
+        ]
         payloads.append((chance.choice(moments[: 1 + number % 4] if number % 5 else moments[1:]), record))
     chance.shuffle(payloads)
     return [message(number, *payload) for number, payload in enumerate(payloads)]
@@ -203,7 +247,9 @@ def _stored_stations(chance: random.Random) -> list:
     for number, station in enumerate(_STATIONS[:-2]):
         for _ in range(12):
             stored_at = datetime(2024, 10, 24, 5) + chance.choice([0, 0, 3, 61, 1140, 2580, 2580, 3900]) * MINUTE
-            records.append((stored_at, str(station), *_place(chance, number), chance.choice([0.0, 5.5, None, math.nan, math.inf])))
+            records.append(
+                (stored_at, str(station), *_place(chance, number), chance.choice([0.0, 5.5, None, math.nan, math.inf]))
+            )
     odd = {None: (24.9, 60.2), "07": (24.9, 60.21), "2 ": (24.91, 60.2), "ä": (math.nan, 60.0), "": (24.92, 60.201)}
     odd |= {f"null-island-{i}": (0.0, 0.0) for i in range(7)} | {"beside-null-island": (0.001, 0.0)}
     odd |= {f"date-line-{i}": east_of(179.97, 10.0, i * (0.7 + i / 100)) for i in range(9)}
@@ -215,7 +261,11 @@ def _stored_stations(chance: random.Random) -> list:
 
 
 def _stored_windows(chance: random.Random) -> list:
-    spans = [(datetime(2024, 10, 24, 4, 45), 40), (datetime(2024, 10, 24, 23, 40), 45), (datetime(2024, 10, 26, 23, 45), 110)]
+    spans = [
+        (datetime(2024, 10, 24, 4, 45), 40),
+        (datetime(2024, 10, 24, 23, 40), 45),
+        (datetime(2024, 10, 26, 23, 45), 110),
+    ]
     spans.append((datetime(2024, 10, 28, 23, 50), 17))
     figures = []
     for station in _STATIONS:
@@ -226,11 +276,22 @@ def _stored_windows(chance: random.Random) -> list:
                     state = chance.choice(_STATES[:2] * 3 + _STATES)
                 if chance.random() < (0.6 if station in (3, 4, 5) else 0.05):
                     continue
-                speed = chance.choice([0.0, 0.125, 1.005, 2.675, 5.0, 15.0, 35.0, 149.995] + [chance.uniform(0, 100)] * 12)
-                row = (station, start + minute * MINUTE, speed, state, chance.choice([0, 20, 21, 50, 51, 100, 101, 201]))
+                speed = chance.choice(
+                    [0.0, 0.125, 1.005, 2.675, 5.0, 15.0, 35.0, 149.995] + [chance.uniform(0, 100)] * 12
+                )
+                row = (
+                    station,
+                    start + minute * MINUTE,
+                    speed,
+                    state,
+                    chance.choice([0, 20, 21, 50, 51, 100, 101, 201]),
+                )
                 figures += [row, *chance.choice([[]] * 8 + [[row], [(*row[:2], speed / 2, "Full stop", 7)]])]
     # One series that lasts for days, and one jam that lasts from before one midnight until after the next.
-    figures += [(30, datetime(2024, 10, 21, 22) + 5 * step * MINUTE, chance.uniform(0, 90), "Not congested", 5) for step in range(640)]
+    figures += [
+        (30, datetime(2024, 10, 21, 22) + 5 * step * MINUTE, chance.uniform(0, 90), "Not congested", 5)
+        for step in range(640)
+    ]
     figures += [(31, datetime(2024, 10, 21, 23, 55) + step * MINUTE, 9.0, "Heavy traffic", 5) for step in range(1450)]
     figures += [(32, datetime(1969, 12, 31, 23, 57) + step * MINUTE, 0.0, "Full stop", 101) for step in range(6)]
     chance.shuffle(figures)
@@ -238,10 +299,39 @@ def _stored_windows(chance: random.Random) -> list:
 
 
 def _requests(chance: random.Random) -> list:
-    texts = [None, "", " ", "yesterday", "2024-10-24", "2024-10-24T08", "2024-10-24 08:07", " 2024-10-24T08:07", "2024-10-24T08:07\n"]
-    texts += ["2024-10-24T08:07", "2024-10-24T08:05", "2024-10-24T08:04:59.999", "2024-10-24T05:07Z", "2024-10-24T01:37-03:30"]
-    texts += ["2024-10-24T08:07.5", "2024-10-24T24:00", "2024-02-30T08:00", "2024-10-25T03:02", "2024-10-25T00:00:00+00:00"]
-    texts += ["2024-03-31T03:30", "2024-03-31T04:30", "2024-10-27T02:59", "2024-10-27T03:30", "2024-10-27T04:00", "1970-01-01T01:58"]
+    texts = [
+        None,
+        "",
+        " ",
+        "yesterday",
+        "2024-10-24",
+        "2024-10-24T08",
+        "2024-10-24 08:07",
+        " 2024-10-24T08:07",
+        "2024-10-24T08:07\n",
+    ]
+    texts += [
+        "2024-10-24T08:07",
+        "2024-10-24T08:05",
+        "2024-10-24T08:04:59.999",
+        "2024-10-24T05:07Z",
+        "2024-10-24T01:37-03:30",
+    ]
+    texts += [
+        "2024-10-24T08:07.5",
+        "2024-10-24T24:00",
+        "2024-02-30T08:00",
+        "2024-10-25T03:02",
+        "2024-10-25T00:00:00+00:00",
+    ]
+    texts += [
+        "2024-03-31T03:30",
+        "2024-03-31T04:30",
+        "2024-10-27T02:59",
+        "2024-10-27T03:30",
+        "2024-10-27T04:00",
+        "1970-01-01T01:58",
+    ]
     return [
         (number, datetime(2024, 10, 26, 23, 30, tzinfo=UTC) + timedelta(seconds=chance.randrange(9000)), text)
         for number, text in enumerate(texts * 2 + [None] * 20)
@@ -249,7 +339,16 @@ def _requests(chance: random.Random) -> list:
 
 
 def _bodies(name: str) -> list:
-    shapes = ["{}", "[]", "", "<html>", f'{{"{name}": [', f'{{"{name}": []}} tail', f'{{"{name}": []}}', f'[{{"{name}": []}}]']
+    shapes = [
+        "{}",
+        "[]",
+        "",
+        "<html>",
+        f'{{"{name}": [',
+        f'{{"{name}": []}} tail',
+        f'{{"{name}": []}}',
+        f'[{{"{name}": []}}]',
+    ]
     return [None, *shapes, *(json.dumps({name: value}) for value in (None, {}, "[]", "", 7))]
 
 
@@ -261,13 +360,29 @@ def _snapshots(chance: random.Random) -> list:
         if chance.random() < 0.05:
             return chance.choice(_NO_OBJECTS)
         row = _some_reading(chance, time, station)
-        names = {"entry_id": "id", "station_id_sensor_value": "stationId", "sensor_name": "name", "event_time": "measuredTime"}
-        fields = {names.get(name, name): row[name] for name in (*names, "unit", "value")} | {"shortName": chance.choice(["s", 3, None])}
-        return fields | chance.choice([{}] * 20 + [{"value": "12"}, {"id": 1.5}, {"stationId": str(station)}, {"more": {"id": 5}}])
+        names = {
+            "entry_id": "id",
+            "station_id_sensor_value": "stationId",
+            "sensor_name": "name",
+            "event_time": "measuredTime",
+        }
+        fields = (
+            {names.get(name, name): row[name] for name in (*names, "unit", "value")}
+            | {"shortName": chance.choice(["s", 3, None])}
+        )
+        return (
+            fields
+            | chance.choice(
+                [{}] * 20 + [{"value": "12"}, {"id": 1.5}, {"stationId": str(station)}, {"more": {"id": 5}}]
+            )
+        )
 
     def station(time: datetime, number: int) -> object:
         sound = {"id": number, "sensorValues": [sensor(time, number) for _ in range(5)]}
-        odd = [sound | {"sensorValues": value} for value in (None, [], {}, "x", "")] + [{"id": number}, sound | {"id": str(number)}, {}]
+        odd = (
+            [sound | {"sensorValues": value} for value in (None, [], {}, "x", "")]
+            + [{"id": number}, sound | {"id": str(number)}, {}]
+        )
         return chance.choice([sound] * 60 + odd + _NO_OBJECTS)
 
     polls = []
@@ -277,7 +392,10 @@ def _snapshots(chance: random.Random) -> list:
             fetched_at += timedelta(seconds=chance.choice([0, 60, 60, 60, 90, 91]))
             body = json.dumps({"stations": [station(fetched_at, number) for number in _STATIONS[:6]]})
             polls.append((feed, fetched_at, chance.choice([body] * 50 + _bodies("stations"))))
-    polls += [("south", datetime(2024, 10, 29, 23, 55) + step * MINUTE, body) for step, body in enumerate(_bodies("stations") * 2)]
+    polls += [
+        ("south", datetime(2024, 10, 29, 23, 55) + step * MINUTE, body)
+        for step, body in enumerate(_bodies("stations") * 2)
+    ]
     polls.append(("south", datetime(2024, 11, 2), '{"stations": []}'))
     return [(number, *poll) for number, poll in enumerate(polls)]
 
@@ -285,13 +403,20 @@ def _snapshots(chance: random.Random) -> list:
 def _catalogs(chance: random.Random) -> list:
     def feature(number: int, station: int) -> object:
         longitude, latitude = _place(chance, number)
-        sound = {"id": chance.choice([station] * 6 + [str(station), f"0{station}", None]), "geometry": {"coordinates": [longitude, latitude, 3]}}
+        sound = {
+            "id": chance.choice([station] * 6 + [str(station), f"0{station}", None]),
+            "geometry": {"coordinates": [longitude, latitude, 3]},
+        }
         axes = (None, [], [25.0, 61.0], "25,61,0", {}, [25.5, 62, 0.0, 9.0], ["25", 61.0, None])
-        odd = [sound | {"geometry": value} for value in (None, {}, [], "x", *({"coordinates": value} for value in axes))]
+        odd = [
+            sound | {"geometry": value} for value in (None, {}, [], "x", *({"coordinates": value} for value in axes))
+        ]
         return chance.choice([sound] * 40 + odd + [{"id": station}, {}] + _NO_OBJECTS)
 
     def catalog() -> str:
-        return json.dumps({"features": [feature(*listed) for listed in chance.choices(list(enumerate(_STATIONS[:6])), k=9)]})
+        return json.dumps(
+            {"features": [feature(*listed) for listed in chance.choices(list(enumerate(_STATIONS[:6])), k=9)]}
+        )
 
     bodies = [catalog() for _ in range(24)] + _bodies("features")
     chance.shuffle(bodies)

@@ -9,7 +9,15 @@ from roadflow.schemas import CATALOG, SNAPSHOT
 from roadflow.sources.documents import DocumentFiles
 from tests.comparing import assert_rows, at
 
-SENSOR = {"id": 11, "stationId": 1, "name": "speed_a", "shortName": "sa", "measuredTime": "2024-01-15T12:00:30Z", "unit": "km/h", "value": 82}
+SENSOR = {
+    "id": 11,
+    "stationId": 1,
+    "name": "speed_a",
+    "shortName": "sa",
+    "measuredTime": "2024-01-15T12:00:30Z",
+    "unit": "km/h",
+    "value": 82,
+}
 READING = ("2024-01-15T12:00:30Z", 1, 11, 1, "speed_a", "sa", "km/h", 82.0)
 
 
@@ -46,7 +54,9 @@ def test_a_bad_element_costs_only_itself(saved):
 
 
 def test_a_string_that_holds_an_object_is_no_object(saved):
-    polls = saved(SNAPSHOT, {"stations": [json.dumps({"id": 2}), {"id": 1, "sensorValues": [json.dumps(SENSOR), SENSOR]}]})
+    polls = saved(
+        SNAPSHOT, {"stations": [json.dumps({"id": 2}), {"id": 1, "sensorValues": [json.dumps(SENSOR), SENSOR]}]}
+    )
     assert_rows(flatten_readings(polls).drop("fetched_at"), [READING])
     assert_rows(snapshot_rejects(polls).select("path"), [("$.stations[0]",), ("$.stations[1].sensorValues[0]",)])
 
@@ -59,7 +69,13 @@ def test_the_last_of_a_repeated_name_counts(saved):
 def test_unusable_documents_are_rejected_whole(saved):
     sound = json.dumps({"stations": [{"id": 1, "sensorValues": [SENSOR]}]})
     bodies = [None, "", "<html>", "[]", sound[:-1], sound[:60], f"{sound} tail", f"{sound}}}", sound.replace('"', "'")]
-    bodies += [sound.replace("82", "NaN"), '{"stations": [1, tru, 3]}', '{"stations": null}', '{"stations": {}}', '{"stations": "[]"}']
+    bodies += [
+        sound.replace("82", "NaN"),
+        '{"stations": [1, tru, 3]}',
+        '{"stations": null}',
+        '{"stations": {}}',
+        '{"stations": "[]"}',
+    ]
     polls = saved(SNAPSHOT, *bodies, "{}", '{"stations": []}')
     assert_rows(flatten_readings(polls), [])
     assert_rows(
@@ -83,18 +99,31 @@ def test_coordinates_that_are_absent_differ_from_null_ones(saved):
     catalogs = saved(CATALOG, {"features": features})
     assert_rows(
         flatten_stations(catalogs).drop("fetched_at"),
-        [("1", 24.5, 60.25, 12.0), ("2", None, None, 0.0), ("03", None, None, 0.0), (str(10**20), 25.5, 62.0, 0.0), (None, None, 62.0, None)],
+        [
+            ("1", 24.5, 60.25, 12.0),
+            ("2", None, None, 0.0),
+            ("03", None, None, 0.0),
+            (str(10**20), 25.5, 62.0, 0.0),
+            (None, None, 62.0, None),
+        ],
     )
     assert_rows(
         catalog_rejects(catalogs).select("path", "cause", "station_id"),
-        [("$.features[3]", "geometry", "4"), ("$.features[4]", "coordinates", "5"), ("$.features[5]", "coordinates", "6"), ("$.features[8]", "feature", None)],
+        [
+            ("$.features[3]", "geometry", "4"),
+            ("$.features[4]", "coordinates", "5"),
+            ("$.features[5]", "coordinates", "6"),
+            ("$.features[8]", "feature", None),
+        ],
     )
 
 
 def test_responses_saved_one_per_file(spark, tmp_path):
     for feed in ("north", "south"):
         (tmp_path / feed).mkdir()
-        (tmp_path / feed / "poll.json").write_text(json.dumps({"stations": [{"id": 1, "sensorValues": [SENSOR]}]}, indent=2))
+        (tmp_path / feed / "poll.json").write_text(
+            json.dumps({"stations": [{"id": 1, "sensorValues": [SENSOR]}]}, indent=2)
+        )
     polls = DocumentFiles(str(tmp_path)).read(spark, SNAPSHOT)
     assert_rows(polls.select("feed"), [("north",), ("south",)])
     assert polls.select("snapshot_id").distinct().count() == 2

@@ -26,7 +26,10 @@ def test_a_backfill_replaces_its_own_dates_only(frame, tmp_path):
     windows.backfill(frame([reading(monday, 1, 10.0), reading(tuesday, 1, 10.0)], READING), str(tmp_path))
     table = windows.backfill(frame([reading(tuesday, 2, 20.0)], READING), str(tmp_path))
     assert_rows(table.read().select("station_id", "avg_speed"), [(1, 10.0), (2, 20.0)] * 5)
-    assert sorted(path.name for path in tmp_path.glob("window_date=*")) == ["window_date=2024-01-15", "window_date=2024-01-16"]
+    assert (
+        sorted(path.name for path in tmp_path.glob("window_date=*"))
+        == ["window_date=2024-01-15", "window_date=2024-01-16"]
+    )
 
 
 def test_a_backfilled_table_serves_lookups_across_midnight(spark, frame, data, tmp_path):
@@ -38,9 +41,14 @@ def test_a_backfilled_table_serves_lookups_across_midnight(spark, frame, data, t
 def test_refreshes_add_up_to_a_backfill_and_can_be_repeated(spark, data, tmp_path):
     path = str(tmp_path / "windows")
     early, late = (at(time).replace(tzinfo=UTC) for time in ("2024-10-29T00:01", "2024-10-29T06:00"))
-    assert [windows.refresh(data.readings(), path, until) for until in (early, early, late, early)] == [early, early, late, late]
+    assert (
+        [windows.refresh(data.readings(), path, until) for until in (early, early, late, early)]
+        == [early, early, late, late]
+    )
     assert windows.refresh(data.readings(), path) == windows.refresh(data.readings(), path) > late
-    assert_rows(windows.refreshed_table(spark, path).read().select(*WINDOW_COLUMNS), tuples(congestion_windows(data.speeds())))
+    assert_rows(
+        windows.refreshed_table(spark, path).read().select(*WINDOW_COLUMNS), tuples(congestion_windows(data.speeds()))
+    )
 
 
 def test_merging_again_changes_no_values(spark, data, tmp_path):
@@ -59,20 +67,28 @@ def test_compacting_again_changes_no_values(spark, data, tmp_path):
 
 
 def test_a_compaction_that_loses_a_window_is_not_put_in_use(monkeypatch, frame, tmp_path):
-    monkeypatch.setattr(windows, "compacted_windows", lambda stored: compacted_windows(stored.replace(2, 1, "station_id")))
+    monkeypatch.setattr(
+        windows, "compacted_windows", lambda stored: compacted_windows(stored.replace(2, 1, "station_id"))
+    )
     with pytest.raises(RuntimeError, match="compacted"):
-        windows.compact(frame([window(1, 1, at("12:00")), window(2, 2, at("12:00"))], STORED_WINDOW), str(tmp_path / "table"))
+        windows.compact(
+            frame([window(1, 1, at("12:00")), window(2, 2, at("12:00"))], STORED_WINDOW), str(tmp_path / "table")
+        )
     assert not (tmp_path / "table").exists()
 
 
 def test_clean_and_quarantined_readings_make_up_the_input(data, tmp_path):
-    clean, quarantine = reading_jobs.clean_readings(data.readings(), str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    clean, quarantine = reading_jobs.clean_readings(
+        data.readings(), str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    )
     assert clean.read().count() == speed_readings(data.readings()).count()
     assert clean.read().count() + quarantine.read().count() == data.readings().count()
     assert_rows(quarantine.read().select("failed_check").distinct(), [("unit",), ("speed",), ("station",), ("time",)])
 
 
-@pytest.mark.parametrize(("start", "zone"), [("yesterday", "Europe/Helsinki"), ("2024-02-30T08:00", "UTC"), ("2024-10-24T08:07", "Nowhere")])
+@pytest.mark.parametrize(
+    ("start", "zone"), [("yesterday", "Europe/Helsinki"), ("2024-02-30T08:00", "UTC"), ("2024-10-24T08:07", "Nowhere")]
+)
 def test_a_lookup_refuses_what_it_cannot_read(spark, data, start, zone):
     with pytest.raises(ValueError, match="cannot read"):
         serving.look_up(spark, data.window_store(), data.station_store(), start, zone)
@@ -90,7 +106,9 @@ def test_an_offset_in_the_text_wins_over_the_zone(spark, data):
 
 def test_an_empty_result_replaces_the_live_table_too(spark, data, tmp_path):
     def refresh(now=None):
-        return serving.refresh_live_table(spark, data.window_store(), data.station_store(), str(tmp_path / "live"), now).read()
+        return serving.refresh_live_table(
+            spark, data.window_store(), data.station_store(), str(tmp_path / "live"), now
+        ).read()
 
     assert refresh(at("2024-10-24T05:07").replace(tzinfo=UTC)).count() > 0
     assert_rows(refresh(), [])

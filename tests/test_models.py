@@ -23,7 +23,8 @@ from tests.datasets import MINUTE, east_of, reading, window
 def held_out(value: str, minutes: int, folder: str) -> list[tuple]:
     statement = f"""WITH {WINDOWS}, w AS (SELECT station_id, window_start, {value} AS value FROM windows)
         SELECT a.station_id, a.window_start, a.value, b.value
-        FROM w a LEFT JOIN w b ON b.station_id = a.station_id AND b.window_start = a.window_start + to_minutes({minutes})
+        FROM w a LEFT JOIN w b
+            ON b.station_id = a.station_id AND b.window_start = a.window_start + to_minutes({minutes})
         WHERE a.window_start >= TIMESTAMP '2024-10-25'"""
     return tuples(run_sql(statement, folder))
 
@@ -50,7 +51,11 @@ def test_jam_forecast_beats_no_change(spark, sample):
 
 
 def test_network_forecast_beats_no_change_at_every_horizon(spark, sample):
-    rows = tuples(estimates.network_jam_forecast(spark, sample).select("horizon_minutes", "jammed_now", "jammed_later", "probability"))
+    rows = tuples(
+        estimates.network_jam_forecast(spark, sample).select(
+            "horizon_minutes", "jammed_now", "jammed_later", "probability"
+        )
+    )
     for horizon in (10, 20, 30):
         assert error_ratio(row for row in rows if row[0] == horizon) < 0.8
 
@@ -62,7 +67,10 @@ def test_streamed_speed_forecast_is_no_worse_than_no_change(spark, sample):
     assert error_ratio((row["avg_speed"], actual, row["predicted_speed"]) for row, actual in zip(rows, later)) < 1
 
 
-@pytest.mark.parametrize(("forecast", "target", "upper"), [(learning.forecast_speeds, "actual_speed", 150), (learning.forecast_jams, "jammed_later", 1)])
+@pytest.mark.parametrize(
+    ("forecast", "target", "upper"),
+    [(learning.forecast_speeds, "actual_speed", 150), (learning.forecast_jams, "jammed_later", 1)],
+)
 def test_forecasts_are_bounded_and_blind_to_later_windows(spark, awkward, tmp_path, forecast, target, upper):
     split_at, present = (at(time).replace(tzinfo=UTC) for time in ("2024-10-25T00:00", "2024-10-25T00:03"))
     windows = Dataset(spark, awkward).windows()
@@ -78,7 +86,9 @@ def test_training_never_sees_a_target_beyond_the_split(frame, tmp_path):
     steady = [window(0, 1, at("11:00") + step * MINUTE, 50.0) for step in range(60)]
     jammed = [window(0, 1, at("12:00") + step * MINUTE, 5.0, "Full stop") for step in range(30)]
     windows, split_at = frame(steady + jammed, STORED_WINDOW), at("12:00").replace(tzinfo=UTC)
-    assert_rows(learning.forecast_speeds(windows, str(tmp_path), split_at).select("predicted_speed").distinct(), [(5.0,)])
+    assert_rows(
+        learning.forecast_speeds(windows, str(tmp_path), split_at).select("predicted_speed").distinct(), [(5.0,)]
+    )
     assert_rows(learning.forecast_jams(windows, str(tmp_path), split_at).select("probability").distinct(), [(1 / 52,)])
 
 
@@ -91,7 +101,14 @@ def test_neighbours_reveal_a_jam_that_travels_along_the_road(frame, tmp_path):
             station = 2 * road + position
             stations.append((0, at("00:00"), str(station), *east_of(25.0, 60.0 + road, 0.5 * position), 0.0))
             for minute, jam in enumerate(jams):
-                windows.append(window(0, station, at("06:00") + (minute + 10 * position) * MINUTE, *((9.0, "Heavy traffic") if jam else ())))
+                windows.append(
+                    window(
+                        0,
+                        station,
+                        at("06:00") + (minute + 10 * position) * MINUTE,
+                        *((9.0, "Heavy traffic") if jam else ()),
+                    )
+                )
     arguments = frame(windows, STORED_WINDOW), str(tmp_path), at("11:00").replace(tzinfo=UTC)
 
     def downstream_error(**more) -> float:
@@ -103,9 +120,11 @@ def test_neighbours_reveal_a_jam_that_travels_along_the_road(frame, tmp_path):
 
 def test_station_clusters(spark, dataset, tmp_path):
     def ratio(half: str) -> str:
-        return f"coalesce(coalesce(avg(avg_speed) FILTER (hour({local('window_start')}) {half}), avg(avg_speed)) / nullif(max(avg_speed), 0), 0)"
+        return f"""coalesce(coalesce(avg(avg_speed) FILTER (hour({local('window_start')}) {half}),
+            avg(avg_speed)) / nullif(max(avg_speed), 0), 0)"""
 
-    statement = f"WITH {WINDOWS} SELECT station_id, {ratio('< 12')}, {ratio('>= 12')}, avg(({JAMMED})::INT) FROM windows GROUP BY station_id"
+    statement = f"""WITH {WINDOWS} SELECT station_id, {ratio('< 12')}, {ratio('>= 12')}, avg(({JAMMED})::INT)
+        FROM windows GROUP BY station_id"""
     clustered = learning.cluster_stations(Dataset(spark, dataset).windows(), str(tmp_path))
     assert_rows(clustered.drop("cluster"), tuples(run_sql(statement, dataset)))
     table = np.array(tuples(clustered))
@@ -118,7 +137,11 @@ def test_station_clusters(spark, dataset, tmp_path):
 
 @pytest.mark.parametrize(("speeds", "clusters"), [([50.0] * 5, 1), ([50.0] * 40 + [0.0, 49.999, 49.998], 4)])
 def test_equal_patterns_share_a_cluster_and_none_stays_empty(frame, tmp_path, speeds, clusters):
-    rows = [window(0, station, at("08:00") + step * MINUTE, value) for station, speed in enumerate(speeds) for step, value in enumerate([50.0, speed])]
+    rows = [
+        window(0, station, at("08:00") + step * MINUTE, value)
+        for station, speed in enumerate(speeds)
+        for step, value in enumerate([50.0, speed])
+    ]
     found = learning.cluster_stations(frame(rows, STORED_WINDOW), str(tmp_path)).drop("station_id").distinct()
     assert sorted(row[-1] for row in tuples(found)) == list(range(clusters))
 
@@ -139,7 +162,14 @@ def test_planted_sensor_faults_are_found(frame):
             traffic = 60 + 25 * math.sin(minute / 6)
             for sensor in range(5):
                 speed = traffic * (0.9 + sensor / 20) + chance.gauss(0, 1.5)
-                rows.append(reading(at("11:20") + minute * MINUTE, station, speed if sensor else fault(speed, minute >= 40), entry_id=sensor))
+                rows.append(
+                    reading(
+                        at("11:20") + minute * MINUTE,
+                        station,
+                        speed if sensor else fault(speed, minute >= 40),
+                        entry_id=sensor,
+                    )
+                )
     rows += [reading(at("12:00"), 9, entry_id=sensor) for sensor in (1, 2, None)] + [reading(at("12:00"), 10)]
     scores = fault_scores(beside_peers(speed_readings(frame(rows, READING))), F.lit(at("12:00").replace(tzinfo=UTC)))
     assert_rows(scores.select("station_id", "entry_id", "verdict"), expected)

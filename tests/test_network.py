@@ -19,7 +19,11 @@ from tests.datasets import MINUTE, east_of, window
 
 def km(a: tuple, b: tuple) -> float:
     north, east = (math.sin(math.radians(b[i] - a[i]) / 2) for i in (1, 0))
-    return 2 * 6371 * math.asin(math.sqrt(north**2 + math.cos(math.radians(a[1])) * math.cos(math.radians(b[1])) * east**2))
+    return (
+        2
+        * 6371
+        * math.asin(math.sqrt(north**2 + math.cos(math.radians(a[1])) * math.cos(math.radians(b[1])) * east**2))
+    )
 
 
 def neighbours(places: dict) -> dict:
@@ -48,9 +52,17 @@ def places() -> dict:
     chance = random.Random(2)
 
     def crowd(centre, spread, count):
-        return [(centre[0] + chance.uniform(-spread, spread), centre[1] + chance.uniform(-spread, spread)) for _ in range(count)]
-
-    points = crowd((25.0, 60.0), 0.1, 80) + crowd((25.0, 60.0), 1e-7, 20) + [(25.0, 60.0)] * 10 + crowd((180.0, 0.0), 0.01, 12)
+        return [
+            (centre[0] + chance.uniform(-spread, spread), centre[1] + chance.uniform(-spread, spread))
+            for _ in range(count)
+        ]
+
+    points = (
+        crowd((25.0, 60.0), 0.1, 80)
+        + crowd((25.0, 60.0), 1e-7, 20)
+        + [(25.0, 60.0)] * 10
+        + crowd((180.0, 0.0), 0.01, 12)
+    )
     for latitude, distance in ((10.0, 1.19), (20.0, 1.22)):
         points += crowd((5.0, latitude), 0.001, 150) + crowd(east_of(5.0, latitude, distance), 0.001, 150)
     return {str(number): ((x + 180) % 360 - 180, y) for number, (x, y) in enumerate(points)}
@@ -58,27 +70,41 @@ def places() -> dict:
 
 @pytest.fixture
 def stations(frame, places):
-    return frame([(number, at("00:00"), name, *place, 0.0) for number, (name, place) in enumerate(places.items())], STORED_STATION)
+    return frame(
+        [(number, at("00:00"), name, *place, 0.0) for number, (name, place) in enumerate(places.items())],
+        STORED_STATION,
+    )
 
 
 def test_nearest_neighbours_are_exact_at_any_density(stations, places):
     expected = []
     for name, place in places.items():
         nearest = sorted((km(place, places[other]), other) for other in places if other != name)[:3]
-        expected += [(name, rank, other, distance) for rank, (distance, other) in enumerate(nearest, 1) if distance <= 2]
+        expected += [
+            (name, rank, other, distance) for rank, (distance, other) in enumerate(nearest, 1) if distance <= 2
+        ]
     assert_rows(proximity.nearest_neighbours(stations.withColumn("site", site()), 3, 2.0), expected)
 
 
 def test_site_pairs_are_complete_when_cells_are_sharded(monkeypatch, stations, places):
     monkeypatch.setattr(proximity, "_SITES_PER_SHARD", 16)
-    pairs = proximity.site_pairs(stations.withColumn("site", site()), 1.0).select("site.*", "other_site.*").toDF("a", "b", "c", "d")
-    assert sorted(tuples(pairs)) == sorted((*a, *b) for a, b in itertools.product(set(places.values()), repeat=2) if km(a, b) <= 1)
+    pairs = (
+        proximity.site_pairs(stations.withColumn("site", site()), 1.0)
+        .select("site.*", "other_site.*")
+        .toDF("a", "b", "c", "d")
+    )
+    assert (
+        sorted(tuples(pairs))
+        == sorted((*a, *b) for a, b in itertools.product(set(places.values()), repeat=2) if km(a, b) <= 1)
+    )
 
 
 def test_crowds_are_connected_without_pairing_their_stations(stations, places):
     corridors = groups(places, neighbours(places).get)
     assert sorted(len(members) for members in corridors if len(members) >= 150) == [150, 150, 300]
-    assert_rows(network.corridors(stations), [(name, min(members), len(members)) for members in corridors for name in members])
+    assert_rows(
+        network.corridors(stations), [(name, min(members), len(members)) for members in corridors for name in members]
+    )
     edges = proximity.connecting_edges(stations.select(stations.station_id.alias("node"), site().alias("site")), 1.0)
     assert edges.count() < 2 * len(places)
 
@@ -86,7 +112,11 @@ def test_crowds_are_connected_without_pairing_their_stations(stations, places):
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])
 def test_components_of_a_long_chain_a_star_and_stray_edges(frame, edges_per_task):
     chance = random.Random(4)
-    edges = [(f"chain{i:03}", f"chain{i + 1:03}") for i in range(400)] + [("hub", f"spoke{i}") for i in range(200)] + [("loop", "loop")]
+    edges = (
+        [(f"chain{i:03}", f"chain{i + 1:03}") for i in range(400)]
+        + [("hub", f"spoke{i}") for i in range(200)]
+        + [("loop", "loop")]
+    )
     edges += [(str(chance.randrange(300)), str(chance.randrange(300))) for _ in range(170)]
     adjacent = defaultdict(set)
     for a, b in edges:
@@ -100,22 +130,42 @@ def test_components_of_a_long_chain_a_star_and_stray_edges(frame, edges_per_task
 
 
 def test_jam_clusters(spark, dataset):
-    jams = tuples(run_sql(f"WITH {WINDOWS} SELECT window_start, station_id, avg_speed FROM windows WHERE {JAMMED}", dataset))
+    jams = tuples(
+        run_sql(f"WITH {WINDOWS} SELECT window_start, station_id, avg_speed FROM windows WHERE {JAMMED}", dataset)
+    )
     speeds = {(start, str(station)): speed for start, station, speed in jams}
     near = neighbours(positions(dataset))
 
     def adjacent(node):
         start, station = node
-        return [(start - MINUTE, station), (start + MINUTE, station), *((start, other) for other in near.get(station, []))]
+        return [
+            (start - MINUTE, station),
+            (start + MINUTE, station),
+            *((start, other) for other in near.get(station, [])),
+        ]
 
     expected = []
     for event in groups(speeds, adjacent):
         started_at, origin = min((start, int(station)) for start, station in event)
         stations = {station for _, station in event}
-        expected.append((origin, started_at, max(event)[0] + 5 * MINUTE, len(stations), len(event), min(map(speeds.get, event))))
+        expected.append(
+            (origin, started_at, max(event)[0] + 5 * MINUTE, len(stations), len(event), min(map(speeds.get, event)))
+        )
     assert_rows(queries.jam_clusters(spark, dataset), expected)
 
 
+def test_jams_link_only_through_stations_that_are_jammed_in_the_same_minute(frame):
+    """On each road, station 1 bridges 0 and 2 by place, but is jammed only while 2 is not."""
+    windows, stations = [], []
+    for road in range(12):
+        for position, (offset, minutes) in enumerate([(0, range(6)), (0.15, range(2)), (1.1, range(4, 6))]):
+            station = 3 * road + position
+            stations.append((0, at("00:00"), str(station), *east_of(25.0, 50.0 + road, offset), 0.0))
+            windows += [window(0, station, at("12:00") + minute * MINUTE, 3.0, "Full stop") for minute in minutes]
+    events = network.jam_clusters(frame(windows, STORED_WINDOW), frame(stations, STORED_STATION))
+    assert_rows(events.select("stations", "windows"), [(2, 8), (1, 2)] * 12)
+
+
 def flood(reported: list[tuple], places: dict) -> list[tuple]:
     near, by_start, filled = neighbours(places), defaultdict(dict), []
     for start, station, speed in reported:
@@ -123,7 +173,9 @@ def flood(reported: list[tuple], places: dict) -> list[tuple]:
             by_start[start][str(station)] = speed
     for start, known in by_start.items():
         for hops in itertools.count(1):
-            heard = {name: [known[other] for other in near[name] if other in known] for name in places if name not in known}
+            heard = {
+                name: [known[other] for other in near[name] if other in known] for name in places if name not in known
+            }
             new = {name: sum(speeds) / len(speeds) for name, speeds in heard.items() if speeds}
             if not new:
                 break
@@ -140,7 +192,13 @@ def test_silent_station_estimates(spark, dataset):
 def test_estimates_weigh_stations_that_share_a_site(frame):
     offsets = [0, 0, 0, 0.6, 0.6, 0.6, 0.9, 1.5, 1.5, 2.4, 3.3, 4.2, 9]
     places = {str(number): east_of(25.0, 60.0, offset) for number, offset in enumerate(offsets)}
-    reported = [(at("12:00"), 0, 10.0), (at("12:00"), 1, 20.0), (at("12:00"), 3, 60.0), (at("12:01"), 0, 5.0), (at("12:05"), 11, 7.0)]
+    reported = [
+        (at("12:00"), 0, 10.0),
+        (at("12:00"), 1, 20.0),
+        (at("12:00"), 3, 60.0),
+        (at("12:01"), 0, 5.0),
+        (at("12:05"), 11, 7.0),
+    ]
     windows = frame([window(0, station, start, speed) for start, station, speed in reported], STORED_WINDOW)
     stations = frame([(0, at("00:00"), name, *place, 0.0) for name, place in places.items()], STORED_STATION)
     assert_rows(network.silent_estimates(windows, stations), flood(reported, places))

@@ -33,11 +33,18 @@ texts, ids = st.none() | st.text(), st.none() | st.integers(-(2**63), 2**63 - 1)
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(texts, ids, ids, ids, texts, texts, texts, st.none() | st.floats()), min_size=20, max_size=40))
+@given(
+    st.lists(st.tuples(texts, ids, ids, ids, texts, texts, texts, st.none() | st.floats()), min_size=20, max_size=40)
+)
 def test_decoding_undoes_encoding(frame, readings):
     messages = encode_records(frame(readings, READING), READING, F.current_timestamp())
-    decoded = decode_records(messages, READING).select(F.col("message_key").cast("string"), *column_names(READING), "malformed")
-    assert tuples(decoded) == in_order((None if row[1] is None else str(row[1]), *map(expressible, row), False) for row in readings)
+    decoded = decode_records(messages, READING).select(
+        F.col("message_key").cast("string"), *column_names(READING), "malformed"
+    )
+    assert (
+        tuples(decoded)
+        == in_order((None if row[1] is None else str(row[1]), *map(expressible, row), False) for row in readings)
+    )
 
 
 def test_broken_payloads_give_rows_of_nulls(frame):
@@ -47,24 +54,44 @@ def test_broken_payloads_give_rows_of_nulls(frame):
 
 
 def test_a_wrongly_typed_field_costs_only_itself(frame):
-    changes = [{"value": "82.5"}, {"value": "NaN"}, {"value": [1]}, {"entry_id": 1.0}, {"entry_id": 2**63}, {"Entry_id": 5, "more": {}}]
-    messages = frame([message(number, at("12:00"), reading(at("12:00")) | change) for number, change in enumerate(changes)], MESSAGE)
+    changes = [
+        {"value": "82.5"},
+        {"value": "NaN"},
+        {"value": [1]},
+        {"entry_id": 1.0},
+        {"entry_id": 2**63},
+        {"Entry_id": 5, "more": {}},
+    ]
+    messages = frame(
+        [message(number, at("12:00"), reading(at("12:00")) | change) for number, change in enumerate(changes)], MESSAGE
+    )
     assert_rows(
         decode_records(messages, READING).select("message_id", "entry_id", "value", "unit", "malformed"),
-        [(number, *figures, "km/h", False) for number, figures in enumerate([(1, None)] * 3 + [(None, 50.0)] * 2 + [(1, 50.0)])],
+        [
+            (number, *figures, "km/h", False)
+            for number, figures in enumerate([(1, None)] * 3 + [(None, 50.0)] * 2 + [(1, 50.0)])
+        ],
     )
 
 
 def test_an_escaped_unit_is_still_a_speed(frame):
     plain = json.dumps(reading(at("12:00")))
-    payloads = [plain, plain.replace("km/h", "km\\/h"), plain.replace("km/h", "\\u006bm/h"), plain.replace("km/h", "mph")]
+    payloads = [
+        plain,
+        plain.replace("km/h", "km\\/h"),
+        plain.replace("km/h", "\\u006bm/h"),
+        plain.replace("km/h", "mph"),
+    ]
     messages = frame([message(number, at("12:00"), text.encode()) for number, text in enumerate(payloads)], MESSAGE)
     assert_rows(speeds_in_messages(messages).select("message_id"), [(0,), (1,), (2,)])
 
 
 def test_republished_readings_equal_the_archive(spark, dataset):
     names = column_names(READING)
-    archive = [tuple(map(expressible, row)) for row in tuples(pq.read_table(f"{dataset}/sensor_readings.parquet", columns=names))]
+    archive = [
+        tuple(map(expressible, row))
+        for row in tuples(pq.read_table(f"{dataset}/sensor_readings.parquet", columns=names))
+    ]
     published = ingest.replay_readings_to_topic(spark, dataset).toArrow()
     assert tuples(published.select(names)) == in_order(archive)
     for row in records(published):
@@ -74,13 +101,17 @@ def test_republished_readings_equal_the_archive(spark, dataset):
 
 def test_encoded_stations_equal_the_store(spark, awkward):
     stored = tuples(pq.read_table(f"{awkward}/stored_stations.parquet", columns=column_names(STATION)))
-    encoded = [tuple(strict_json(row["message_value"]).values()) for row in records(steps.encode_records(spark, awkward))]
+    encoded = [
+        tuple(strict_json(row["message_value"]).values()) for row in records(steps.encode_records(spark, awkward))
+    ]
     assert in_order(encoded) == in_order(map(expressible, row) for row in stored)
 
 
 def map_row(line: str) -> tuple:
     fields = strict_json(line)
-    bounds = (datetime.fromisoformat(fields["window"][end]).astimezone(UTC).replace(tzinfo=None) for end in ("start", "end"))
+    bounds = (
+        datetime.fromisoformat(fields["window"][end]).astimezone(UTC).replace(tzinfo=None) for end in ("start", "end")
+    )
     names = ["vehicle_count", "avg_speed", "congestion_state", "longitude", "latitude", "altitude"]
     assert set(fields) == {"window", "station_id", *names}
     return fields["station_id"], *bounds, *(fields[name] for name in names)
@@ -88,7 +119,8 @@ def map_row(line: str) -> tuple:
 
 def located_rows(definitions: str, windows: str, folder: str) -> list[tuple]:
     statement = f"""WITH {definitions}, {POSITIONS}
-        SELECT station_id::VARCHAR, window_start, window_end, vehicle_count, avg_speed, congestion_state, longitude, latitude, altitude
+        SELECT station_id::VARCHAR, window_start, window_end, vehicle_count, avg_speed, congestion_state, longitude,
+            latitude, altitude
         FROM {windows} {WITH_POSITION}"""
     return in_order(map(expressible, row) for row in tuples(run_sql(statement, folder)))
 
@@ -100,4 +132,7 @@ def test_export_reads_back_as_the_located_windows(spark, dataset):
 
 
 def test_map_lines_keep_repeated_windows(spark, awkward):
-    assert in_order(map_row(line) for (line,) in tuples(steps.export_json(spark, awkward))) == located_rows(STORED, "stored", awkward)
+    assert (
+        in_order(map_row(line) for (line,) in tuples(steps.export_json(spark, awkward)))
+        == located_rows(STORED, "stored", awkward)
+    )

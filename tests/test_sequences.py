@@ -53,11 +53,16 @@ def test_nearby_rows_are_seen_across_midnight(rows, series):
     values = {row[:2]: row[2] for key_rows in series.values() for row in key_rows}
     assert_rows(
         sequences.over_nearby_times(rows, ["key"], "t", columns, before=20, after=45),
-        [(key, t, v, *(values.get((key, t + timedelta(seconds=offset))) for offset in (-20, 45))) for (key, t), v in values.items()],
+        [
+            (key, t, v, *(values.get((key, t + timedelta(seconds=offset))) for offset in (-20, 45)))
+            for (key, t), v in values.items()
+        ],
     )
 
 
-@pytest.mark.parametrize(("block_seconds", "max_gap", "min_length"), [(1, 2, 1), (10, 3, 1), (10, 25, 4), (86400, 2, 3)])
+@pytest.mark.parametrize(
+    ("block_seconds", "max_gap", "min_length"), [(1, 2, 1), (10, 3, 1), (10, 25, 4), (86400, 2, 3)]
+)
 def test_runs(rows, series, block_seconds, max_gap, min_length):
     found = []
     for key_rows in series.values():
@@ -65,16 +70,30 @@ def test_runs(rows, series, block_seconds, max_gap, min_length):
             if not previous or previous[2] != row[2] or row[1] - previous[1] > timedelta(seconds=max_gap):
                 found.append([])
             found[-1].append(row)
-    result = sequences.runs(rows.withColumn("total", F.col("v")), ["key"], "t", max_gap, ["v"], {"total": F.sum}, min_length, block_seconds)
-    assert_rows(result, [(run[0][0], run[0][2], run[0][1], run[-1][1], len(run), run[0][2] * len(run)) for run in found if len(run) >= min_length])
+    result = sequences.runs(
+        rows.withColumn("total", F.col("v")), ["key"], "t", max_gap, ["v"], {"total": F.sum}, min_length, block_seconds
+    )
+    assert_rows(
+        result,
+        [
+            (run[0][0], run[0][2], run[0][1], run[-1][1], len(run), run[0][2] * len(run))
+            for run in found
+            if len(run) >= min_length
+        ],
+    )
 
 
 def test_as_of_join_takes_the_last_change_and_never_a_later_one(frame, rows, series):
     chance = random.Random(6)
-    changes = [(key, series[key][chance.randrange(5, 20)][1], number, chance.choice([None, number])) for number, key in enumerate([1, 2] * 15)]
+    changes = [
+        (key, series[key][chance.randrange(5, 20)][1], number, chance.choice([None, number]))
+        for number, key in enumerate([1, 2] * 15)
+    ]
 
     def last_change(key, t):
-        known = [(changed_at, number, payload) for k, changed_at, number, payload in changes if k == key and changed_at <= t]
+        known = [
+            (changed_at, number, payload) for k, changed_at, number, payload in changes if k == key and changed_at <= t
+        ]
         changed_at, _, payload = max(known, default=(None, None, None))
         return payload, changed_at
 
@@ -92,5 +111,8 @@ def test_exact_percentiles(rows, series, bucket_width):
     ordered = {key: sorted(row[2] for row in key_rows) for key, key_rows in series.items()}
     assert_rows(
         exact_percentiles(counts, "key", "v", F.floor(F.col("v") / bucket_width), percents),
-        [(key, *(values[math.ceil(p * len(values) / 100) - 1] for p in percents.values())) for key, values in ordered.items()],
+        [
+            (key, *(values[math.ceil(p * len(values) / 100) - 1] for p in percents.values()))
+            for key, values in ordered.items()
+        ],
     )

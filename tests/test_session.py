@@ -9,8 +9,12 @@ from roadflow.session import scratch_folder, shared_folder
 
 def session(master: str, **settings: str) -> SimpleNamespace:
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
-    return SimpleNamespace(sparkContext=context, conf={f"spark.checkpoint.{name}": value for name, value in settings.items()})
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(
+        sparkContext=context, conf={f"spark.checkpoint.{name}": value for name, value in settings.items()}
+    )
 
 
 def test_the_setting_decides():

@@ -29,7 +29,8 @@ from roadflow.streaming.runs import Run, finish
 from tests.comparing import assert_rows, assert_same_table, at, run_sql, statements, tuples
 from tests.datasets import MINUTE, message, reading, window, write_rows
 
-MESSAGES_IN_TIME = f"WITH {DECODED} SELECT m.* FROM reading_messages m JOIN decoded USING (message_id) ORDER BY event_ts"
+MESSAGES_IN_TIME = f"""WITH {DECODED} SELECT m.*
+FROM reading_messages m JOIN decoded USING (message_id) ORDER BY event_ts"""
 READINGS_IN_TIME = f"SELECT * FROM sensor_readings ORDER BY {EVENT_TS}"
 
 
@@ -71,14 +72,22 @@ def rig(awkward, tmp_path):
 
 def test_congestion_resumes_with_its_open_windows(spark, rig):
     store = FolderStore(rig.table)
-    rig.feed(MESSAGES_IN_TIME, lambda: consumers.store_congestion(spark, FolderTopic(rig.inbox), store, rig.run, "earliest"))
+    rig.feed(
+        MESSAGES_IN_TIME, lambda: consumers.store_congestion(spark, FolderTopic(rig.inbox), store, rig.run, "earliest")
+    )
     rig.check(store.windows(spark).select(*WINDOW_COLUMNS), "congestion_stream_to_store")
 
 
 def test_archive_resumes(spark, rig):
-    rig.feed("SELECT * FROM reading_messages", lambda: consumers.archive_readings(spark, FolderTopic(rig.inbox), rig.table, rig.run))
+    rig.feed(
+        "SELECT * FROM reading_messages",
+        lambda: consumers.archive_readings(spark, FolderTopic(rig.inbox), rig.table, rig.run),
+    )
     rig.check(read_parquet(spark, rig.table, schemas.ARCHIVED_READING), "archive_reading_messages")
-    assert sorted(path.name for path in Path(rig.table).glob("published*")) == ["published_date=2024-10-30", "published_date=2024-10-31"]
+    assert (
+        sorted(path.name for path in Path(rig.table).glob("published*"))
+        == ["published_date=2024-10-30", "published_date=2024-10-31"]
+    )
 
 
 def test_application_resumes_in_every_stage(spark, rig):
@@ -89,25 +98,35 @@ def test_application_resumes_in_every_stage(spark, rig):
         rig.deliver("SELECT * FROM station_catalogs", part, 2, "catalogs")
         run_application(spark, *sources, deployment, rig.run)
         rig.forget_last_batches()
-    rig.check(with_color(look_up(spark, deployment.window_store, deployment.station_store, "2024-10-31T08:02")), "polls_to_map")
+    rig.check(
+        with_color(look_up(spark, deployment.window_store, deployment.station_store, "2024-10-31T08:02")),
+        "polls_to_map",
+    )
     for kind, query in (("snapshots", "snapshot_rejects"), ("catalogs", "catalog_rejects")):
         rig.check(spark.read.parquet(f"{deployment.quarantine}/{kind}").drop("offending_text", "fetched_at"), query)
 
 
 def test_provisional_windows_count_a_repeated_batch_once(spark, rig):
     topic = FolderTopic(rig.inbox)
-    rig.feed("SELECT * FROM reading_messages", lambda: totals.publish_provisional_windows(spark, topic, rig.table, rig.run, "earliest"))
+    rig.feed(
+        "SELECT * FROM reading_messages",
+        lambda: totals.publish_provisional_windows(spark, topic, rig.table, rig.run, "earliest"),
+    )
     rig.check(totals.provisional_table(spark, rig.table).read().select(*WINDOW_COLUMNS), "stream_provisional_windows")
 
 
 def test_feed_health_counts_a_repeated_batch_once(spark, rig):
-    rig.feed("SELECT * FROM reading_messages", lambda: totals.monitor_feed(spark, FolderTopic(rig.inbox), rig.table, rig.run))
+    rig.feed(
+        "SELECT * FROM reading_messages", lambda: totals.monitor_feed(spark, FolderTopic(rig.inbox), rig.table, rig.run)
+    )
     rig.check(totals.health_table(spark, rig.table).read(), "stream_feed_health")
 
 
 def test_copies_are_known_after_a_restart(spark, rig):
     def start():
-        return readings.pass_first_copies(stream_parquet(spark, rig.inbox, schemas.RECEIVED_READING), rig.table, rig.run)
+        return readings.pass_first_copies(
+            stream_parquet(spark, rig.inbox, schemas.RECEIVED_READING), rig.table, rig.run
+        )
 
     rig.feed("SELECT * FROM sensor_readings UNION ALL SELECT * FROM sensor_readings", start, parts=3)
     rig.check(readings.measurement_table(spark, rig.table).read(), "stream_dedup_readings")
@@ -115,27 +134,38 @@ def test_copies_are_known_after_a_restart(spark, rig):
 
 def test_an_older_speed_never_replaces_a_newer_one(spark, rig):
     def start():
-        return current.track_sensor_values(stream_parquet(spark, rig.inbox, schemas.RECEIVED_READING), rig.table, rig.run)
+        return current.track_sensor_values(
+            stream_parquet(spark, rig.inbox, schemas.RECEIVED_READING), rig.table, rig.run
+        )
 
     rig.feed(f"{READINGS_IN_TIME} DESC", start)
     rig.check(Table(spark, rig.table, current.SENSOR_VALUE).read(), "stream_latest_sensor_values")
 
 
 def test_current_stations_do_not_depend_on_the_order_of_arrival(spark, rig):
-    rig.feed("SELECT * FROM station_messages", lambda: current.track_stations(spark, FolderTopic(rig.inbox), rig.table, rig.run))
+    rig.feed(
+        "SELECT * FROM station_messages",
+        lambda: current.track_stations(spark, FolderTopic(rig.inbox), rig.table, rig.run),
+    )
     current.seed_current_stations(spark, Dataset(spark, rig.dataset).station_store(), rig.table)
     rig.check(Table(spark, rig.table, f"{schemas.STATION}, updated_at timestamp").read(), "station_store_upsert")
 
 
 def test_live_map_resumes(spark, rig):
     stations = Dataset(spark, rig.dataset).station_store()
-    rig.feed(MESSAGES_IN_TIME, lambda: current.track_live_map(spark, FolderTopic(rig.inbox), stations, rig.table, rig.run, "earliest"))
+    rig.feed(
+        MESSAGES_IN_TIME,
+        lambda: current.track_live_map(spark, FolderTopic(rig.inbox), stations, rig.table, rig.run, "earliest"),
+    )
     rig.check(Table(spark, rig.table, current.LIVE_MARKER).read(), "stream_live_map")
 
 
 def test_positions_are_known_after_a_restart(spark, rig):
     stations = Dataset(spark, rig.dataset).stations_topic()
-    rig.feed("SELECT * FROM reading_messages", lambda: readings.locate_readings(spark, FolderTopic(rig.inbox), stations, rig.table, rig.run))
+    rig.feed(
+        "SELECT * FROM reading_messages",
+        lambda: readings.locate_readings(spark, FolderTopic(rig.inbox), stations, rig.table, rig.run),
+    )
     rig.check(Table(spark, rig.table, readings.LOCATED_READING).read(), "stream_readings_with_positions")
 
 
@@ -148,14 +178,23 @@ def test_jam_alerts_do_not_depend_on_where_batches_are_cut(spark, rig):
 
 
 def test_open_sessions_survive_a_restart(spark, rig):
-    rig.feed(READINGS_IN_TIME, lambda: alerts.report_silences(stream_parquet(spark, rig.inbox, schemas.RECEIVED_READING), rig.table, rig.run))
+    rig.feed(
+        READINGS_IN_TIME,
+        lambda: alerts.report_silences(stream_parquet(spark, rig.inbox, schemas.RECEIVED_READING), rig.table, rig.run),
+    )
     rig.check(Table(spark, rig.table, alerts.SILENCE_ALERT).read(), "stream_silent_stations")
 
 
 def test_streamed_forecasts_equal_those_of_a_batch(spark, rig):
-    model, path = LinearModel(1.0, {name: 0.1 * i for i, name in enumerate(SPEED_FEATURES)}), str(rig.folder / "model.json")
+    model, path = (
+        LinearModel(1.0, {name: 0.1 * i for i, name in enumerate(SPEED_FEATURES)}),
+        str(rig.folder / "model.json"),
+    )
     model.save(spark, path)
-    rig.feed(MESSAGES_IN_TIME, lambda: forecasts.forecast_closing_windows(spark, FolderTopic(rig.inbox), path, rig.table, rig.run, "earliest"))
+    rig.feed(
+        MESSAGES_IN_TIME,
+        lambda: forecasts.forecast_closing_windows(spark, FolderTopic(rig.inbox), path, rig.table, rig.run, "earliest"),
+    )
     streamed = forecasts.forecast_table(spark, rig.table).read()
     windows = streamed.select(*WINDOW_COLUMNS)
     rig.check(windows, "congestion_stream_to_store")
@@ -163,8 +202,17 @@ def test_streamed_forecasts_equal_those_of_a_batch(spark, rig):
 
 
 def test_a_late_reading_counts_only_in_its_open_windows(spark, frame, tmp_path):
-    batches = [[(1, "12:00:30")], [(1, "12:00:30"), (2, "12:04:00")], [(3, "12:00:30"), (4, "11:50:00")], [(9, "12:30:00")]]
-    rows = [message(number, at("13:00"), reading(at(time), station)) for number, batch in enumerate(batches) for station, time in batch]
+    batches = [
+        [(1, "12:00:30")],
+        [(1, "12:00:30"), (2, "12:04:00")],
+        [(3, "12:00:30"), (4, "11:50:00")],
+        [(9, "12:30:00")],
+    ]
+    rows = [
+        message(number, at("13:00"), reading(at(time), station))
+        for number, batch in enumerate(batches)
+        for station, time in batch
+    ]
     rows.append(message(0, at("13:00"), reading(at("23:00"), 5, unit="mph")))
     store, run = FolderStore(str(tmp_path / "store")), Run(str(tmp_path / "progress"))
     dropped = replay(
@@ -176,7 +224,11 @@ def test_a_late_reading_counts_only_in_its_open_windows(spark, frame, tmp_path):
     expected = {1: ("11:56", 5, 2), 2: ("12:00", 5, 1), 3: ("11:59", 2, 1)}
     assert_rows(
         store.windows(spark).select("station_id", "window_start", "vehicle_count"),
-        [(station, at(first) + step * MINUTE, count) for station, (first, windows, count) in expected.items() for step in range(windows)],
+        [
+            (station, at(first) + step * MINUTE, count)
+            for station, (first, windows, count) in expected.items()
+            for step in range(windows)
+        ],
     )
     assert dropped == 3 + 5
 
@@ -184,9 +236,15 @@ def test_a_late_reading_counts_only_in_its_open_windows(spark, frame, tmp_path):
 def test_late_input_is_logged(spark, tmp_path, caplog):
     topic, store = FolderTopic(str(tmp_path / "topic")), FolderStore(str(tmp_path / "store"))
     for number, time in enumerate(["12:30", "12:00"]):
-        write_rows(tmp_path / "topic" / f"{number}.parquet", [message(number, at("13:00"), reading(at(time)))], schemas.MESSAGE)
+        write_rows(
+            tmp_path / "topic" / f"{number}.parquet", [message(number, at("13:00"), reading(at(time)))], schemas.MESSAGE
+        )
         with caplog.at_level(logging.WARNING, "roadflow"):
-            finish(consumers.store_congestion(spark, topic, store, Run(str(tmp_path / "progress"), backlog=True), "earliest"))
+            finish(
+                consumers.store_congestion(
+                    spark, topic, store, Run(str(tmp_path / "progress"), backlog=True), "earliest"
+                )
+            )
     assert [record.args[-1] for record in caplog.records] == [5]
 
 
@@ -194,7 +252,11 @@ def test_late_input_is_logged(spark, tmp_path, caplog):
 def test_the_start_applies_to_the_first_run_only(spark, tmp_path, start, expected):
     topic, store = FolderTopic(str(tmp_path / "topic")), FolderStore(str(tmp_path / "store"))
     for number, now in enumerate([start, "latest", "earliest"]):
-        write_rows(tmp_path / "topic" / f"{number}.parquet", [message(number, at("12:00"), {"station_id": number})], schemas.MESSAGE)
+        write_rows(
+            tmp_path / "topic" / f"{number}.parquet",
+            [message(number, at("12:00"), {"station_id": number})],
+            schemas.MESSAGE,
+        )
         finish(consumers.store_stations(spark, topic, store, Run(str(tmp_path / "progress"), backlog=True), now))
     assert_rows(store.stations(spark).select("station_id"), list(expected))
 

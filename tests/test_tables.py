@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from roadflow.sources import files
 from roadflow.sources.tables import Split, Table
 from tests.comparing import assert_rows, at
+from tests.datasets import write_rows
 
 SCHEMA = "t timestamp, n bigint"
 MONDAY, TUESDAY = at("2024-01-15T23:59"), at("2024-01-16T00:00")
@@ -80,3 +81,22 @@ def test_rows_that_fail_their_check_are_not_put_in_use(frame, table):
         table.commit(frame([(MONDAY, 2)], SCHEMA), check=refuse)
     assert table.progress() is None
     assert_rows(table.read(), [(MONDAY, 1)])
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "other.parquet/part-0", "_spark_metadata/0"])
+def test_a_folder_with_other_content_is_never_overwritten(spark, frame, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(ValueError, match="left alone"):
+            Table(spark, str(path), SCHEMA).overwrite(frame([(MONDAY, 1)], SCHEMA))
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, frame, tmp_path):
+    write_rows(
+        tmp_path / "_temporary" / "0" / "task_202401150000_0001_m_000000" / "part-0.parquet", [(MONDAY, 1)], SCHEMA
+    )
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.append(frame([(MONDAY, 1)], SCHEMA))
+    assert_rows(table.read(), [(MONDAY, 1)])

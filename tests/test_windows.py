@@ -23,18 +23,28 @@ def test_each_reading_gets_its_first_failed_check(frame):
     outcomes = {
         "kept": [{}, {"value": 0.0}, {"value": 149.99}, {"entry_id": None}, {"event_time": "1970-01-01T00:00:00Z"}],
         "unit": [{"unit": "KM/H"}, {"unit": "km/h "}, {"unit": None}, {"unit": "veh/h", "value": 900.0}],
-        "speed": [{"value": value} for value in (-0.01, 150.0, None, math.nan, math.inf)] + [{"value": -1.0, "station_id": 2}],
-        "station": [{"station_id": 2}, {"station_id": None}, {"station_id": None, "station_id_sensor_value": None, "event_time": None}],
+        "speed": [{"value": value} for value in (-0.01, 150.0, None, math.nan, math.inf)]
+        + [{"value": -1.0, "station_id": 2}],
+        "station": [
+            {"station_id": 2},
+            {"station_id": None},
+            {"station_id": None, "station_id_sensor_value": None, "event_time": None},
+        ],
         "time": [{"event_time": "bad"}, {"event_time": None}],
     }
     rows = [reading(NOON, sensor_name=outcome) | change for outcome, changes in outcomes.items() for change in changes]
     readings = frame(rows, READING)
-    assert_rows(checked_readings(readings).select("sensor_name", "outcome"), [(row["sensor_name"],) * 2 for row in rows])
+    assert_rows(
+        checked_readings(readings).select("sensor_name", "outcome"), [(row["sensor_name"],) * 2 for row in rows]
+    )
     assert_rows(speed_readings(readings).select("sensor_name"), [("kept",)] * len(outcomes["kept"]))
 
 
 def test_values_given_as_text_are_converted_or_dropped(frame):
-    readings = frame([reading(NOON, value=value) for value in ("82.5", "fast", "150")], READING.replace("value double", "value string"))
+    readings = frame(
+        [reading(NOON, value=value) for value in ("82.5", "fast", "150")],
+        READING.replace("value double", "value string"),
+    )
     assert_rows(speed_readings(readings).select("value"), [(82.5,)])
 
 
@@ -56,8 +66,12 @@ def test_windows_of_any_shape_match_a_direct_count(frame, length, slide):
     for station, second, value in speeds:
         for start in range(second - length + 1, second + 1):
             if start % slide == 0:
-                expected[station, epoch + timedelta(seconds=start), epoch + timedelta(seconds=start + length)].append(value)
-    readings = frame([reading(epoch + timedelta(seconds=second), station, value) for station, second, value in speeds], READING)
+                expected[
+                    station, epoch + timedelta(seconds=start), epoch + timedelta(seconds=start + length)
+                ].append(value)
+    readings = frame(
+        [reading(epoch + timedelta(seconds=second), station, value) for station, second, value in speeds], READING
+    )
     assert_rows(
         congestion_windows(speed_readings(readings), WindowSettings(length, slide)).drop("congestion_state"),
         [(*key, len(values), sum(values) / len(values)) for key, values in expected.items()],
@@ -70,7 +84,9 @@ def test_settings_refuse_a_slide_longer_than_the_window():
 
 
 def test_a_lookup_keeps_touching_windows_and_multiplies_by_station_records(frame):
-    windows = frame([window(0, station, at("11:50") + step * MINUTE) for station in (1, 2, 3) for step in range(21)], STORED_WINDOW)
+    windows = frame(
+        [window(0, station, at("11:50") + step * MINUTE) for station in (1, 2, 3) for step in range(21)], STORED_WINDOW
+    )
     stations = frame([(name, 24.0, 60.0, 0.0) for name in ("1", "2", "2", "03", "3 ", "4", None)], STATION)
     shown = lookup.overlapping(windows, *lookup.interval_at(F.timestamp_seconds(F.lit(1705320420))))
     starts = [at("11:55") + step * MINUTE for step in range(11)]
