@@ -21,7 +21,7 @@ _CLEAN_SPEED = (
 _ACTIVITY_SKETCH = "hour_start timestamp, readings bigint, stations binary, sensors binary, measurements binary"
 
 _BY_FETCHED_DATE = Split("fetched_date", "fetched_at")
-_BY_RECEIVED_DATE = Split("received_date", "received_at")
+_BY_RECEIVED_DATE = Split("received_date", "received_at", in_order=True)
 
 
 def quarantine_snapshots(spark: SparkSession, source: Documents, quarantine: str) -> Table:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators.windows import WINDOW_COLUMNS
 from roadflow.plans.dataset import Dataset
-from roadflow.schemas import MESSAGE, STORED_WINDOW
+from roadflow.schemas import STORED_WINDOW
 from roadflow.session import scratch_folder
-from roadflow.sources.files import read_parquet, stream_parquet
+from roadflow.sources.files import stream_parquet
 from roadflow.sources.tables import Table
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming import alerts, current, readings, totals
@@ -29,14 +29,13 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_provisional_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Publish windows while they are open and correct them, over the topic replayed in two batches."""
     table, run = _table_and_run(spark, backlog=False)
-    topic = Dataset(spark, folder).readings_topic()
-    messages = read_parquet(spark, topic.path, MESSAGE)
+    messages = Dataset(spark, folder).readings_topic().read(spark)
     replay(
         messages,
         halves(messages, "published_at"),
         scratch_folder(spark),
         lambda inbox: totals.publish_provisional_windows(
-            spark, FolderTopic(inbox, topic.tasks), table, run, "earliest"
+            spark, FolderTopic(inbox), table, run, "earliest"
         ),
     )
     return totals.provisional_table(spark, table).read().select(*WINDOW_COLUMNS)

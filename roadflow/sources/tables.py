@@ -16,11 +16,16 @@ _NOTE = "_progress"
 
 @dataclass(frozen=True)
 class Split:
-    """How a table is split into folders: by the UTC date, or else the hour, of a time column."""
+    """How a table is split into folders: by the UTC date, or else the hour, of a time column.
+
+    ``in_order`` says that rows come roughly in that order already, as with times of arrival. Each
+    task then has rows for few partitions, and they are written without a shuffle.
+    """
 
     name: str
     time: str
     hourly: bool = False
+    in_order: bool = False
 
     def value(self) -> Column:
         """Return the partition that a row belongs to."""
@@ -143,6 +148,8 @@ class Table:
             return rows.write
         name = self.split.name
         rows = rows.select("*", self.split.value())
+        if self.split.in_order:
+            return rows.write.partitionBy(name)
         if rebalance:
             # This gives few files per partition, yet splits a large partition over many tasks.
             rows = rows.hint("rebalance", name)

@@ -30,7 +30,9 @@ def replay(rows: DataFrame, batch: Column, folder: str, start_job: Callable[[str
     """
     spark = rows.sparkSession
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("batch", batch).hint("rebalance", "batch").write.partitionBy("batch").parquet(waiting)
+    # Every task writes a part of every batch, so that the job can read each batch with all cores.
+    dealt = rows.withColumn("batch", batch).repartition(spark.sparkContext.defaultParallelism)
+    dealt.write.partitionBy("batch").parquet(waiting)
     numbers = sorted(int(name.removeprefix("batch=")) for name in files.subfolders(spark, waiting))
     files.make_folder(spark, inbox)
 
