@@ -64,6 +64,7 @@ _ARGUMENTS = {
         "--checkpoint": {"required": True, "help": "the folder that keeps the job's progress"},
         "--backlog": {"action": "store_true", "help": "process what has arrived, then stop"},
         "--interval": {"default": "0 seconds", "help": "time between batches, such as '60 seconds'"},
+        "--partitions": {"type": int, "help": "shuffle and state partitions (default: the session's)"},
     },
     "from_latest": {"--start": _start("latest")},
     "from_earliest": {"--start": _start("earliest")},
@@ -105,7 +106,7 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 
 def _run(args: Args) -> Run:
-    return Run(args.checkpoint, args.backlog, args.interval)
+    return Run(args.checkpoint, args.backlog, args.interval, args.partitions)
 
 
 def _settings(args: Args) -> WindowSettings:

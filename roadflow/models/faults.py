@@ -23,24 +23,20 @@ def beside_peers(speeds: DataFrame) -> DataFrame:
     The others are those of its direction, or of the whole station if it is alone in its direction.
     They come from group totals less the sensor itself, so sensors are never paired up.
     """
-    minutes = materialize(
+    minutes = (
         speeds.dropna(subset="entry_id")
         .groupBy(*SENSOR, floor_time("event_ts", MINUTE).alias("minute"))
-        .agg(F.avg("value").alias("own"), F.zeroifnull(F.max(direction())).alias("direction"))
+        .agg(F.avg("value").alias("own"), F.max(direction()).alias("direction"))
     )
-    station = Window.partitionBy("station_id", "minute")
-    group = ["station_id", "minute", "direction"]
-    alone = F.col("sensors") == 1
-    totals = (
-        minutes.groupBy(*group)
-        .agg(F.sum("own").alias("total"), F.count("*").alias("sensors"))
-        .withColumns(
-            {name: F.when(alone, F.sum(name).over(station)).otherwise(F.col(name)) for name in ("total", "sensors")}
-        )
-        .filter("sensors > 1")
+
+    def others(*group: str) -> Column:
+        together = Window.partitionBy("station_id", "minute", *group)
+        return F.try_divide(F.sum("own").over(together) - F.col("own"), F.count("*").over(together) - 1)
+
+    compared = minutes.withColumn("of_station", others()).withColumn(
+        "peer", F.coalesce(others("direction"), "of_station")
     )
-    peer = (F.col("total") - F.col("own")) / (F.col("sensors") - 1)
-    return minutes.join(totals, group).select(*SENSOR, "minute", "own", peer.alias("peer"))
+    return compared.dropna(subset="peer").select(*SENSOR, "minute", "own", "peer")
 
 
 def fault_scores(compared: DataFrame, recent_from: Column) -> DataFrame:
@@ -72,7 +68,7 @@ def fault_scores(compared: DataFrame, recent_from: Column) -> DataFrame:
     # Where the peers hardly varied, the data cannot tell the slope, and it is drawn towards 1.
     prior = ERROR_FLOOR**2
     judged = (usual.minutes >= MIN_MINUTES) & (recent.minutes >= MIN_MINUTES)
-    scored = (
+    scored = materialize(
         compared.withColumn("is_recent", F.col("minute") >= recent_from)
         .groupBy(*SENSOR)
         .agg(moments(~F.col("is_recent")).alias("usual"), moments(F.col("is_recent")).alias("recent"))

@@ -1,7 +1,6 @@
 """Flattening of saved feed responses into readings, stations and rejects.
 
-Documents are parsed one level at a time, so a bad element costs only itself. Each document is
-walked once into items; an item is either a record or the reason why there is none.
+Documents are parsed one level at a time, so a bad element costs only itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -64,38 +63,36 @@ def _top_level_items(documents: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _snapshot_items(snapshots: DataFrame) -> DataFrame:
-    text, station = F.col("text"), F.col("station")
-    is_station = F.col("position").isNotNull()
-    parsed = F.when(is_station & is_object(text), F.from_json(text, "id bigint, sensorValues array<string>", STRICT))
-    station_fault = F.when(is_station & station.isNull(), "station is no object").when(
-        is_station & station.sensorValues.isNull() & ~lacks_field(text, "sensorValues"), "sensorValues is no array"
-    )
-    return (
-        _top_level_items(snapshots, "stations")
-        .select("*", evaluated_once(parsed).alias("station"))
-        .withColumns(
-            {
-                "station_id": station.id,
-                "station_fault": station_fault,
-                "bare_text": F.when(station.sensorValues.isNull(), text),
-                "sensors": element_texts(text, "sensorValues", station.sensorValues),
-            }
-        )
-        .select("*", F.posexplode_outer("sensors").alias("sensor_position", "sensor_text"))
-    )
+def _with_station(items: DataFrame, sensor_type: str) -> DataFrame:
+    """Parse each item that is an object into ``station``, reading its sensors as the given type.
+
+    As structs, the sensors are all null together if one of them is neither an object nor null.
+    """
+    text = F.col("text")
+    parsed = F.from_json(text, f"id bigint, sensorValues array<{sensor_type}>", STRICT)
+    station = F.when(F.isnotnull("position") & is_object(text), parsed)
+    return items.select("*", evaluated_once(station).alias("station"))
 
 
 def flatten_readings(snapshots: DataFrame) -> DataFrame:
     """Give one reading per sensor of each station in each poll, with the poll's ``fetched_at``.
 
-    Nothing is cleaned. Fields that are absent or of the wrong type are null.
+    Nothing is cleaned. Fields that are absent or of the wrong type are null. A station's sensors
+    are parsed together, and one by one only if that fails.
     """
     schema = ", ".join(" ".join(field) for field in SENSOR_FIELDS.values())
+    text = F.col("text")
+    texts = element_texts(text, "sensorValues", F.from_json(text, "sensorValues array<string>", STRICT).sensorValues)
+    one_by_one = F.transform(F.filter(texts, is_object), lambda sensor: F.from_json(sensor, schema, STRICT))
     return (
-        _snapshot_items(snapshots)
-        .filter(is_object(F.col("sensor_text")))
-        .select("fetched_at", "station_id", evaluated_once(F.from_json("sensor_text", schema, STRICT)).alias("sensor"))
+        _with_station(_top_level_items(snapshots, "stations"), f"struct<{schema}>")
+        .filter(F.isnotnull("station"))
+        .select(
+            "fetched_at",
+            F.col("station.id").alias("station_id"),
+            F.explode(F.coalesce("station.sensorValues", one_by_one)).alias("sensor"),
+        )
+        .filter(F.isnotnull("sensor"))
         .withColumns({column: F.col(f"sensor.{name}") for column, (name, _) in SENSOR_FIELDS.items()})
         .select(*column_names(READING), "fetched_at")
     )
@@ -103,10 +100,28 @@ def flatten_readings(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     """List every document, station and sensor that ``flatten_readings`` skips, with its JSON path."""
+    text, station = F.col("text"), F.col("station")
+    sensors, is_station = station.sensorValues, F.isnotnull("position")
+    # Skimming tells the few stations that are worth taking apart.
+    skimmed = _with_station(_top_level_items(snapshots, "stations"), "struct<unused string>")
+    suspects = skimmed.filter(sensors.isNull() | F.exists(sensors, F.isnull)).drop("station")
+
+    station_fault = F.when(is_station & station.isNull(), "station is no object").when(
+        is_station & sensors.isNull() & ~lacks_field(text, "sensorValues"), "sensorValues is no array"
+    )
     sensor_fault = F.when(F.isnotnull("sensor_position") & ~is_object(F.col("sensor_text")), "sensor is no object")
-    level = F.when(F.isnull("position"), "document").when(F.isnull("sensor_position"), "station").otherwise("sensor")
+    level = F.when(~is_station, "document").when(F.isnull("sensor_position"), "station").otherwise("sensor")
     return (
-        _snapshot_items(snapshots)
+        _with_station(suspects, "string")
+        .withColumns(
+            {
+                "station_id": station.id,
+                "station_fault": station_fault,
+                "bare_text": F.when(sensors.isNull(), text),
+                "sensor_texts": element_texts(text, "sensorValues", sensors),
+            }
+        )
+        .select("*", F.posexplode_outer("sensor_texts").alias("sensor_position", "sensor_text"))
         .select(
             "snapshot_id",
             _json_path(stations="position", sensorValues="sensor_position").alias("path"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import FULL_STOP, is_jammed
-from roadflow.functions.times import HOUR, LOCAL_ZONE, MINUTE, is_weekend, local_date, local_slot
+from roadflow.functions.times import HOUR, LOCAL_ZONE, MINUTE, is_weekend, local_date, local_slot, shift
 from roadflow.operators.sequences import over_nearby_times, runs, top_per_key, value_at
 from roadflow.operators.stations import with_position
 
@@ -38,6 +38,29 @@ def episodes(windows: DataFrame) -> DataFrame:
     )
 
 
+def clearance_outlook(windows: DataFrame) -> DataFrame:
+    """Estimate for each length of a jam, in windows, the share of jams that go on beyond it.
+
+    This is the Kaplan-Meier estimate. A jam whose next window is missing was not seen to clear:
+    it counts as lasting at least that long, so pauses in the data do not make jams look short.
+    """
+    ends = episodes(windows).select(
+        "station_id", shift("started_at", F.col("windows") * MINUTE).alias("window_start"), "windows"
+    )
+    following = windows.filter(~jammed()).select("station_id", "window_start", F.lit(True).alias("seen"))
+    stays = 1 - F.col("cleared") / F.col("reached")
+    # The running totals go over one row per length, and lengths are bounded by the calendar.
+    return (
+        ends.join(following, ["station_id", "window_start"], "left")
+        .groupBy("windows")
+        .agg(F.count("*").alias("ended"), F.count("seen").alias("cleared"))
+        .withColumn("reached", F.sum("ended").over(Window.orderBy(F.desc("windows"))))
+        .select(
+            "windows", "reached", "cleared", F.product(stays).over(Window.orderBy("windows")).alias("lasting_share")
+        )
+    )
+
+
 def onsets(windows: DataFrame) -> DataFrame:
     """List the jammed windows whose station had an unjammed one a minute earlier."""
 

@@ -5,12 +5,13 @@ Windows are expected once each (see ``current_windows``), and stations as stored
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import MINUTE, period_number, shift
+from roadflow.functions.times import MINUTE, floor_time, period_number, shift
 from roadflow.operators.components import connected_components
-from roadflow.operators.jams import episodes, onsets
+from roadflow.operators.jams import episodes, jammed, onsets
+from roadflow.operators.percentiles import exact_percentiles
 from roadflow.operators.proximity import connecting_edges, site_pairs
 from roadflow.operators.stations import current_sites, with_numeric_id, with_text_id
 from roadflow.session import materialize
@@ -18,6 +19,12 @@ from roadflow.session import materialize
 # Stations this close are taken to be next to each other on one road.
 NEIGHBOUR_KM = 1.0
 
+WALKING_SPEED = 5.0
+
+
+def _every(windows: DataFrame, seconds: int) -> DataFrame:
+    return windows.filter(floor_time("window_start", seconds) == F.col("window_start"))
+
 
 def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labelled = nodes.join(connected_components(edges), "node", "left")
@@ -32,6 +39,34 @@ def corridors(stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame
     return members.join(groups, "component").select(F.col("node").alias("station_id"), "corridor_id", "corridor_size")
 
 
+def corridor_congestion(windows: DataFrame, stations: DataFrame, every: int = 5 * MINUTE) -> DataFrame:
+    """Sum up each corridor's reporting stations in back-to-back windows, one every ``every`` seconds.
+
+    ``travel_time_index`` is how many times longer the corridor takes than in free flow, with each
+    station standing for an equal stretch. Free flow is a station's 85th percentile, and speeds
+    below walking pace count as walking pace, so that one standstill cannot make the index infinite.
+    """
+    tiles = materialize(
+        _every(windows, every).select("station_id", "window_start", "avg_speed", jammed().alias("jammed"))
+    )
+    counts = tiles.groupBy("station_id", "avg_speed").agg(F.count("*").alias("n"))
+    free_flow = exact_percentiles(counts, "station_id", "avg_speed", F.floor("avg_speed"), {"free_flow": 85})
+
+    def pace(speed: str) -> Column:
+        return F.sum(1 / F.greatest(speed, F.lit(WALKING_SPEED)))
+
+    return (
+        tiles.join(free_flow.join(with_numeric_id(corridors(stations)), "station_id"), "station_id")
+        .groupBy("corridor_id", "window_start")
+        .agg(
+            F.count("*").alias("stations"),
+            F.count_if("jammed").alias("jammed_stations"),
+            F.min("avg_speed").alias("min_speed"),
+            (pace("avg_speed") / pace("free_flow")).alias("travel_time_index"),
+        )
+    )
+
+
 def jam_clusters(windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Join jams into events that extend through time and from station to neighbouring station.
 
@@ -107,10 +142,8 @@ def silent_estimates(
     sites = materialize(current_sites(stations))
     sizes = sites.groupBy("site").agg(F.count("*").alias("size"))
     links = materialize(site_pairs(sites, radius_km).join(sizes, "site"))
-    on_time = windows.filter(F.unix_micros("window_start") % (every * 1_000_000) == 0)
-    reported = materialize(
-        with_text_id(on_time).join(sites, "station_id").select("window_start", "station_id", "site", "avg_speed")
-    )
+    located = with_text_id(_every(windows, every)).join(sites, "station_id")
+    reported = materialize(located.select("window_start", "station_id", "site", "avg_speed"))
     spot = ["window_start", "site"]
 
     def spread(front: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.geo import cartesian, chord_km, distance_km
 from roadflow.operators.sequences import top_per_key
-from roadflow.session import materialize
+from roadflow.session import materialize, shuffle_partitions
 
 AXES = ("x", "y", "z")
 CELL = tuple(f"cell_{axis}" for axis in AXES)
@@ -50,8 +50,7 @@ def _located(rows: DataFrame) -> DataFrame:
 
 def _expanding_join(searching: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     """Join in the full number of tasks. Spark would merge them, going by the size of the input alone."""
-    tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return searching.repartition(tasks, *keys).join(found, keys)
+    return searching.repartition(shuffle_partitions(searching.sparkSession), *keys).join(found, keys)
 
 
 def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:

@@ -146,50 +146,61 @@ def smoothed_speeds(windows: DataFrame, weight: float = 0.3, max_gap: int = 5 *
     block_minutes = min(DAY // MINUTE, int(-280 / math.log10(keep)))
     block = period_number("window_start", block_minutes * MINUTE)
 
-    def begins(series: WindowSpec) -> dict[str, Column]:
-        continues = seconds_between(F.lag("window_start").over(series), "window_start") <= max_gap
-        return {"begins": ~continues.eqNullSafe(True)}
-
-    rows = over_nearby_times(
-        windows.select("station_id", "window_start", "avg_speed"),
-        ["station_id"],
-        "window_start",
-        begins,
-        before=max_gap,
-    )
-    in_block = Window.partitionBy("station_id", "block").orderBy("window_start")
-    in_series = Window.partitionBy("station_id", "block", "began_here").orderBy("window_start")
-    decay, share = F.col("decay"), F.when(F.col("begins"), 1.0).otherwise(weight)
-    local = materialize(
-        rows.withColumn("block", block)
-        .withColumn("began_here", F.max(F.when(F.col("begins"), F.col("window_start"))).over(in_block))
+    start, speed, decay = F.col("window_start"), F.col("avg_speed"), F.col("decay")
+    in_block = Window.partitionBy("station_id", "block").orderBy(start)
+    in_series = Window.partitionBy("station_id", "block", "began_here").orderBy(start)
+    begins = seconds_between(F.lag(start).over(in_block), start) > max_gap
+    share = F.when(start == F.col("began_here"), 1.0).otherwise(weight)
+    local = (
+        windows.select("station_id", start, speed, block.alias("block"))
+        .withColumn("began_here", F.when(begins, start))
+        .withColumn("began_here", F.max("began_here").over(in_block))
         .withColumn("decay", F.pow(keep, F.row_number().over(in_series)))
-        .withColumn("own", F.sum(F.col("avg_speed") * share / decay).over(in_series) * decay)
+        .withColumn("own", F.sum(speed * share / decay).over(in_series) * decay)
         .withColumn("inherits", F.when(F.isnull("began_here"), decay).otherwise(0.0))
-        .select("station_id", "window_start", "avg_speed", "block", "began_here", "own", "inherits")
     )
-
-    ends = local.groupBy("station_id", "block").agg(
-        *(F.max_by(name, "window_start").alias(name) for name in ("began_here", "own", "inherits"))
+    smoothed = F.col("own") + F.col("inherits") * F.col("inherited")
+    series_start = F.coalesce("began_here", "began_earlier")
+    return local.join(_inheritance(local, max_gap), ["station_id", "block"]).select(
+        "station_id",
+        start,
+        speed,
+        F.when(start == series_start, speed).otherwise(smoothed).alias("smoothed_speed"),
+        series_start.alias("series_start"),
     )
+
+
+def _inheritance(local: DataFrame, max_gap: int) -> DataFrame:
+    """Give each block the smoothed speed and the start of the series that its first window continues.
+
+    A block that begins a new series inherits its own first speed, which smoothing leaves as it is.
+    """
     by_block = Window.partitionBy("station_id").orderBy("block")
-    # Only the blocks of one series have anything to hand on to each other.
     of_series = Window.partitionBy("station_id", "series_start").orderBy("block")
-    chain = F.collect_list(F.struct("own", "inherits")).over(of_series)
-    inherited = (
-        ends.withColumn("series_start", F.max("began_here").over(by_block))
-        .withColumn("final", F.aggregate(chain, F.lit(0.0), lambda value, end: end.own + end.inherits * value))
+    fresh, inherits, first_speed = F.col("fresh"), F.col("inherits"), F.col("first_speed")
+    step = F.struct(
+        (F.col("own") + F.when(fresh, inherits * first_speed).otherwise(0.0)).alias("own"),
+        F.when(fresh, 0.0).otherwise(inherits).alias("inherits"),
+    )
+    final = F.aggregate(
+        F.collect_list(step).over(of_series), F.lit(0.0), lambda value, it: it.own + it.inherits * value
+    )
+    continues = seconds_between(F.lag("last_start").over(by_block), "first_start") <= max_gap
+    return (
+        local.groupBy("station_id", "block")
+        .agg(
+            F.min("window_start").alias("first_start"),
+            F.max("window_start").alias("last_start"),
+            F.min_by("avg_speed", "window_start").alias("first_speed"),
+            *(F.max_by(name, "window_start").alias(name) for name in ("began_here", "own", "inherits")),
+        )
+        .withColumn("fresh", ~continues.eqNullSafe(True))
+        .withColumn("series_start", F.max(F.coalesce("began_here", F.when(fresh, F.col("first_start")))).over(by_block))
+        .withColumn("final", final)
         .select(
             "station_id",
             "block",
-            F.lag("final", default=0.0).over(by_block).alias("inherited"),
-            F.lag("series_start").over(by_block).alias("began_earlier"),
+            F.when(fresh, first_speed).otherwise(F.lag("final").over(by_block)).alias("inherited"),
+            F.when(fresh, F.col("first_start")).otherwise(F.lag("series_start").over(by_block)).alias("began_earlier"),
         )
     )
-    return local.join(inherited, ["station_id", "block"]).select(
-        "station_id",
-        "window_start",
-        "avg_speed",
-        (F.col("own") + F.col("inherits") * F.col("inherited")).alias("smoothed_speed"),
-        F.coalesce("began_here", "began_earlier").alias("series_start"),
-    )

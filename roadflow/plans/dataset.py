@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow import schemas
 from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.window_store import current_windows
+from roadflow.session import scratch_folder, shuffle_partitions
 from roadflow.sources import files
 from roadflow.sources.documents import DocumentTable
 from roadflow.sources.stores import FolderStore
 from roadflow.sources.topics import FolderTopic
+from roadflow.streaming.runs import Run
 
 # Compressed JSON is slow to parse: this much keeps a task busy, and this much Spark splits itself.
 _BYTES_WORTH_A_TASK = 128 * 1024
@@ -80,9 +82,17 @@ class Dataset:
         """All records of the station store."""
         return self.station_store().stations(self.spark)
 
+    def run_over(self, name: str, backlog: bool = True) -> Run:
+        """Return a new run of a stream over a table, with no more state partitions than its size needs."""
+        needed = max(self._cores, files.size_in_bytes(self.spark, self.path(name)) // _BYTES_PER_SPLIT)
+        return Run(scratch_folder(self.spark), backlog, partitions=min(needed, shuffle_partitions(self.spark)))
+
     def tasks_for(self, name: str) -> int | None:
         """Return over how many tasks to spread JSON work on a table, if it is too small to fill all cores."""
         size = files.size_in_bytes(self.spark, self.path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return tasks if tasks > 1 and size < cores * _BYTES_PER_SPLIT else None
+        tasks = min(self._cores, size // _BYTES_WORTH_A_TASK)
+        return tasks if tasks > 1 and size < self._cores * _BYTES_PER_SPLIT else None
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from roadflow.operators import sketches
 from roadflow.plans.dataset import Dataset
 from roadflow.session import scratch_folder
 from roadflow.streaming.forecasts import forecast_closing_windows, forecast_table
-from roadflow.streaming.runs import Run, finish
+from roadflow.streaming.runs import finish
 
 # Models learn from the windows before this time and are tested on the others.
 HELD_OUT_FROM = datetime(2024, 10, 25, tzinfo=UTC)
@@ -55,12 +55,8 @@ def stream_speed_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the window store, then forecast the speed for each window of the topic as it closes."""
     data, out = Dataset(spark, folder), scratch_folder(spark)
     learning.save_speed_model(data.windows(), out)
-    run = Run(f"{out}/progress", backlog=True)
-    finish(
-        forecast_closing_windows(
-            spark, data.readings_topic(), learning.speed_model_path(out), f"{out}/table", run, "earliest"
-        )
-    )
+    model, run = learning.speed_model_path(out), data.run_over("reading_messages")
+    finish(forecast_closing_windows(spark, data.readings_topic(), model, f"{out}/table", run, "earliest"))
     return forecast_table(spark, f"{out}/table").read().drop("window_end", "congestion_state")
 
 

@@ -13,7 +13,7 @@ from roadflow.sources.stores import FolderStore
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming.consumers import archive_readings, store_stations
 from roadflow.streaming.ingest import ingest_snapshots
-from roadflow.streaming.runs import Run, finish
+from roadflow.streaming.runs import finish
 
 
 def _published(spark: SparkSession, topic: FolderTopic, schema: str, *texts: str) -> DataFrame:
@@ -23,13 +23,9 @@ def _published(spark: SparkSession, topic: FolderTopic, schema: str, *texts: str
 
 def ingest_sensor_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the saved polls into a readings topic, and show its messages decoded."""
-    out = scratch_folder(spark)
+    data, out = Dataset(spark, folder), scratch_folder(spark)
     topic = FolderTopic(f"{out}/topic")
-    finish(
-        *ingest_snapshots(
-            spark, Dataset(spark, folder).polls(), topic, f"{out}/quarantine", Run(f"{out}/progress", backlog=True)
-        )
-    )
+    finish(*ingest_snapshots(spark, data.polls(), topic, f"{out}/quarantine", data.run_over("sensor_snapshots")))
     return _published(spark, topic, READING, "message_key")
 
 
@@ -55,21 +51,16 @@ def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_stream_to_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stations topic into an empty store, one row per message."""
-    out = scratch_folder(spark)
-    store = FolderStore(f"{out}/stations")
-    finish(store_stations(spark, Dataset(spark, folder).stations_topic(), store, Run(f"{out}/progress", backlog=True)))
+    data, store = Dataset(spark, folder), FolderStore(scratch_folder(spark))
+    finish(store_stations(spark, data.stations_topic(), store, data.run_over("station_messages")))
     return store.stations(spark).select(*column_names(STATION))
 
 
 def archive_reading_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings topic into a typed, uncleaned archive, one row per message."""
-    out = scratch_folder(spark)
-    finish(
-        archive_readings(
-            spark, Dataset(spark, folder).readings_topic(), f"{out}/archive", Run(f"{out}/progress", backlog=True)
-        )
-    )
-    return read_parquet(spark, f"{out}/archive", ARCHIVED_READING)
+    data, archive = Dataset(spark, folder), scratch_folder(spark)
+    finish(archive_readings(spark, data.readings_topic(), archive, data.run_over("reading_messages")))
+    return read_parquet(spark, archive, ARCHIVED_READING)
 
 
 def clean_speed_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +72,6 @@ def clean_speed_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_readings_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all readings to a topic again, and show its messages as text and decoded."""
-    topic = FolderTopic(scratch_folder(spark))
-    data = Dataset(spark, folder)
+    data, topic = Dataset(spark, folder), FolderTopic(scratch_folder(spark))
     jobs.republish_readings(spread(data.readings(), data.tasks_for("sensor_readings")), topic)
     return _published(spark, topic, READING, "message_key", "message_value")

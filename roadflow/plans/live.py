@@ -11,47 +11,41 @@ from roadflow.sources.tables import Table
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming import alerts, current, readings, totals
 from roadflow.streaming.replay import halves, replay
-from roadflow.streaming.runs import Run, finish
-
-
-def _table_and_run(spark: SparkSession, backlog: bool = True) -> tuple[str, Run]:
-    out = scratch_folder(spark)
-    return f"{out}/table", Run(f"{out}/progress", backlog)
+from roadflow.streaming.runs import finish
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each speed measurement on once, dropping the copies that polls and retries send."""
-    table, run = _table_and_run(spark)
-    finish(readings.pass_first_copies(Dataset(spark, folder).reading_stream(), table, run))
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    finish(readings.pass_first_copies(data.reading_stream(), table, data.run_over("sensor_readings")))
     return readings.measurement_table(spark, table).read()
 
 
 def stream_provisional_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Publish windows while they are open and correct them, over the topic replayed in two batches."""
-    table, run = _table_and_run(spark, backlog=False)
-    messages = Dataset(spark, folder).readings_topic().read(spark)
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    messages, run = data.readings_topic().read(spark), data.run_over("reading_messages", backlog=False)
     replay(
         messages,
         halves(messages, "published_at"),
         scratch_folder(spark),
-        lambda inbox: totals.publish_provisional_windows(
-            spark, FolderTopic(inbox), table, run, "earliest"
-        ),
+        lambda inbox: totals.publish_provisional_windows(spark, FolderTopic(inbox), table, run, "earliest"),
     )
     return totals.provisional_table(spark, table).read().select(*WINDOW_COLUMNS)
 
 
 def stream_live_map(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each station's newest closed window, position and colour, straight from the topic."""
-    data, (table, run) = Dataset(spark, folder), _table_and_run(spark)
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    run = data.run_over("reading_messages")
     finish(current.track_live_map(spark, data.readings_topic(), data.station_store(), table, run, "earliest"))
     return Table(spark, table, current.LIVE_MARKER).read()
 
 
 def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert when a jam begins or clears, over the window store replayed in two batches."""
-    table, run = _table_and_run(spark, backlog=False)
-    stored = Dataset(spark, folder).stored_windows()
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    stored, run = data.stored_windows(), data.run_over("stored_windows", backlog=False)
     replay(
         stored,
         halves(stored, "window_start"),
@@ -63,27 +57,28 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_sensor_values(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the newest valid speed of every sensor, in whatever order readings arrive."""
-    table, run = _table_and_run(spark)
-    finish(current.track_sensor_values(Dataset(spark, folder).reading_stream(), table, run))
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    finish(current.track_sensor_values(data.reading_stream(), table, data.run_over("sensor_readings")))
     return Table(spark, table, current.SENSOR_VALUE).read()
 
 
 def stream_silent_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Report each station that has sent no valid speed for three minutes, with the session that ended."""
-    table, run = _table_and_run(spark)
-    finish(alerts.report_silences(Dataset(spark, folder).reading_stream(), table, run))
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    finish(alerts.report_silences(data.reading_stream(), table, data.run_over("sensor_readings")))
     return Table(spark, table, alerts.SILENCE_ALERT).read()
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Count the readings topic's messages per minute: all, broken, valid and stale ones."""
-    table, run = _table_and_run(spark)
-    finish(totals.monitor_feed(spark, Dataset(spark, folder).readings_topic(), table, run))
-    return totals.health_table(spark, table).read()
+    data, out = Dataset(spark, folder), scratch_folder(spark)
+    finish(totals.monitor_feed(spark, data.readings_topic(), out, data.run_over("reading_messages")))
+    return totals.health_table(spark, out).read()
 
 
 def stream_readings_with_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Combine both topics, giving each speed the position last announced for its station."""
-    data, (table, run) = Dataset(spark, folder), _table_and_run(spark)
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    run = data.run_over("reading_messages")
     finish(readings.locate_readings(spark, data.readings_topic(), data.stations_topic(), table, run))
     return Table(spark, table, readings.LOCATED_READING).read()

@@ -18,6 +18,12 @@ def road_corridors(spark: SparkSession, folder: str) -> DataFrame:
     return network.corridors(Dataset(spark, folder).stations())
 
 
+def corridor_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for each corridor, every five minutes, how much longer it takes than in free flow."""
+    data = Dataset(spark, folder)
+    return network.corridor_congestion(data.windows(), data.stations())
+
+
 def jam_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Trace each jam through space and time as one event, with its origin, duration and reach."""
     data = Dataset(spark, folder)

@@ -17,6 +17,16 @@ ROAD_CORRIDORS = f"""WITH RECURSIVE {_PAIRS},
         UNION SELECT reachable.id, other FROM reachable JOIN pairs ON pairs.id = member AND distance_km <= 1)
 SELECT id AS station_id, min(member) AS corridor_id, count(*) AS corridor_size FROM reachable GROUP BY id"""
 
+CORRIDOR_CONGESTION = f"""WITH {WINDOWS},
+    tiles AS (SELECT * FROM windows WHERE time_bucket(INTERVAL 5 MINUTE, window_start) = window_start),
+    usual AS (
+        SELECT station_id, list(avg_speed ORDER BY avg_speed)[(85 * count(*) + 99) // 100] AS free_flow
+        FROM tiles GROUP BY station_id)
+SELECT corridor_id, window_start, count(*) AS stations, count(*) FILTER ({JAMMED}) AS jammed_stations,
+    min(avg_speed) AS min_speed, sum(1 / greatest(avg_speed, 5)) / sum(1 / greatest(free_flow, 5)) AS travel_time_index
+FROM tiles JOIN usual USING (station_id) JOIN ({ROAD_CORRIDORS}) c ON c.station_id = tiles.station_id::VARCHAR
+GROUP BY corridor_id, window_start"""
+
 JAM_SPREAD_BETWEEN_NEIGHBOURS = f"""WITH {WINDOWS}, {_PAIRS},
     states AS (SELECT station_id, window_start, {JAMMED} AS jammed FROM windows),
     onsets AS MATERIALIZED (

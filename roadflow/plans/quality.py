@@ -55,6 +55,6 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 def faulty_sensor_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the earlier half of the readings how each sensor follows its peers; score the later half."""
-    compared = beside_peers(Dataset(spark, folder).speeds())
-    (middle,) = compared.agg(F.percentile_approx(F.unix_seconds("minute"), 0.5)).first()
-    return fault_scores(compared, F.timestamp_seconds(F.lit(middle or 0)))
+    data = Dataset(spark, folder)
+    (middle,) = data.readings().agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()
+    return fault_scores(beside_peers(data.speeds()), F.timestamp_seconds(F.lit(middle or 0)))

@@ -10,15 +10,15 @@ from roadflow.schemas import CATALOG, STATION
 from roadflow.session import scratch_folder
 from roadflow.sources.tables import Table
 from roadflow.streaming.current import seed_current_stations, track_stations
-from roadflow.streaming.runs import Run, finish
+from roadflow.streaming.runs import finish
 
 
 def station_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one current position per station, from the station store and then the stations topic."""
-    data, out = Dataset(spark, folder), scratch_folder(spark)
-    seed_current_stations(spark, data.station_store(), f"{out}/stations")
-    finish(track_stations(spark, data.stations_topic(), f"{out}/stations", Run(f"{out}/progress", backlog=True)))
-    return Table(spark, f"{out}/stations", f"{STATION}, updated_at timestamp").read()
+    data, table = Dataset(spark, folder), scratch_folder(spark)
+    seed_current_stations(spark, data.station_store(), table)
+    finish(track_stations(spark, data.stations_topic(), table, data.run_over("station_messages")))
+    return Table(spark, table, f"{STATION}, updated_at timestamp").read()
 
 
 def station_position_history(spark: SparkSession, folder: str) -> DataFrame:

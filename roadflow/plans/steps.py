@@ -9,7 +9,7 @@ from roadflow.jobs import serving
 from roadflow.operators import cleaning, documents, lookup, maps, records
 from roadflow.operators.stations import with_position, with_text_id
 from roadflow.operators.windows import DEFAULT_SETTINGS, WINDOW_COLUMNS, WINDOW_KEY, WindowSettings, congestion_windows
-from roadflow.plans.congestion import congestion_stream_restart
+from roadflow.plans.congestion import congestion_stream_restart, congestion_stream_to_store
 from roadflow.plans.dataset import Dataset
 from roadflow.plans.maps import MORNING_RUSH
 from roadflow.schemas import CATALOG, READING, SNAPSHOT, STATION, STORED_WINDOW, column_names
@@ -17,9 +17,9 @@ from roadflow.session import scratch_folder
 from roadflow.sources.files import stream_parquet
 from roadflow.sources.stores import FolderStore
 from roadflow.sources.topics import FolderTopic
-from roadflow.streaming.consumers import store_congestion, store_stations
+from roadflow.streaming.consumers import store_stations
 from roadflow.streaming.replay import halves, replay
-from roadflow.streaming.runs import Run, finish
+from roadflow.streaming.runs import finish
 
 
 def _in_hex(messages: DataFrame) -> DataFrame:
@@ -78,9 +78,9 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe to the stations topic from its beginning, and show what arrives, in hex."""
-    out = scratch_folder(spark)
-    mirror, run = FolderTopic(f"{out}/mirror"), Run(f"{out}/progress", backlog=True)
-    finish(run.start(mirror.sink(Dataset(spark, folder).stations_topic().subscribe(spark, "earliest", run.checkpoint))))
+    data, mirror = Dataset(spark, folder), FolderTopic(scratch_folder(spark))
+    run = data.run_over("station_messages")
+    finish(run.start(mirror.sink(data.stations_topic().subscribe(spark, "earliest", run.checkpoint))))
     return _in_hex(mirror.read(spark))
 
 
@@ -149,16 +149,9 @@ def classify_congestion(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).stored_windows().select("record_id", "vehicle_count", "avg_speed", label)
 
 
-def watermark(spark: SparkSession, folder: str, lateness: int = 10 * MINUTE) -> DataFrame:
+def watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Run the main job with a clock that trails by ten minutes, which holds back more windows."""
-    out = scratch_folder(spark)
-    store, run = FolderStore(f"{out}/windows"), Run(f"{out}/progress", backlog=True)
-    finish(
-        store_congestion(
-            spark, Dataset(spark, folder).readings_topic(), store, run, "earliest", WindowSettings(lateness=lateness)
-        )
-    )
-    return store.windows(spark).select(*WINDOW_COLUMNS)
+    return congestion_stream_to_store(spark, folder, WindowSettings(lateness=10 * MINUTE))
 
 
 def late_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,13 +161,12 @@ def late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Store the stations topic with a stop and restart halfway, and show what the store holds."""
-    out = scratch_folder(spark)
-    store, run = FolderStore(f"{out}/stations"), Run(f"{out}/progress")
-    messages = Dataset(spark, folder).stations_topic().read(spark)
+    data, store = Dataset(spark, folder), FolderStore(scratch_folder(spark))
+    messages, run = data.stations_topic().read(spark), data.run_over("station_messages", backlog=False)
     replay(
         messages,
         halves(messages, "published_at"),
-        f"{out}/replay",
+        scratch_folder(spark),
         lambda inbox: store_stations(spark, FolderTopic(inbox), store, run),
     )
     return store.stations(spark).drop("record_id")
@@ -182,10 +174,9 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored windows into a new store, and show what it holds."""
-    out = scratch_folder(spark)
-    store = FolderStore(f"{out}/windows")
-    windows = stream_parquet(spark, Dataset(spark, folder).window_store().path, STORED_WINDOW)
-    finish(Run(f"{out}/progress", backlog=True).start(store.window_sink(windows)))
+    data, store = Dataset(spark, folder), FolderStore(scratch_folder(spark))
+    windows = stream_parquet(spark, data.window_store().path, STORED_WINDOW)
+    finish(data.run_over("stored_windows").start(store.window_sink(windows)))
     return store.windows(spark).select(*WINDOW_COLUMNS)
 
 

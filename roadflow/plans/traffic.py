@@ -41,6 +41,11 @@ def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return jams.episodes(Dataset(spark, folder).windows())
 
 
+def jam_clearance_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the share of jams that outlast each length, to tell how much longer a jam will go on."""
+    return jams.clearance_outlook(Dataset(spark, folder).windows())
+
+
 def congestion_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Measure per station how often each state turns into each other one five minutes later."""
     return jams.transitions(Dataset(spark, folder).windows())

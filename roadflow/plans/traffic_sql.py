@@ -71,6 +71,16 @@ SELECT station_id, min(window_start) AS started_at, max(window_end) AS ended_at,
     count(*) FILTER (congestion_state = 'Full stop') AS full_stop_windows, min(avg_speed) AS min_speed
 FROM jams GROUP BY station_id, run"""
 
+JAM_CLEARANCE_OUTLOOK = f"""WITH {WINDOWS},
+    jams AS (
+        SELECT e.windows AS length, w.station_id IS NOT NULL AS cleared FROM ({CONGESTION_EPISODES}) e
+        LEFT JOIN windows w ON w.station_id = e.station_id AND w.window_start = ended_at - INTERVAL 4 MINUTE),
+    steps AS (
+        SELECT step, count(*) AS reached, count(*) FILTER (cleared AND length = step) AS cleared
+        FROM (SELECT DISTINCT length AS step FROM jams) JOIN jams ON length >= step GROUP BY step)
+SELECT step AS windows, reached, cleared, product(1 - cleared / reached) OVER (ORDER BY step) AS lasting_share
+FROM steps"""
+
 CONGESTION_TRANSITIONS = f"""WITH {WINDOWS},
     counted AS (
         SELECT a.station_id, a.congestion_state AS from_state, b.congestion_state AS to_state, count(*) AS transitions

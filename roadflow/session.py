@@ -1,7 +1,10 @@
 """Session set-up and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Results are the same without them."""
@@ -20,6 +25,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream keeps the settings that it was started under."""
+    with _SETTINGS_LOCK:
+        previous = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the session's number of partitions per shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, visible to all executors, that ``spark.checkpoint.dir`` names.
 

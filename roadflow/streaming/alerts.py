@@ -14,12 +14,15 @@ from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.jams import jammed
 from roadflow.operators.sensors import sessions
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings, with_watermark
+from roadflow.session import overridden
 from roadflow.sources.files import parquet_sink
 from roadflow.streaming.runs import Run
 
 JAM_ALERT = "station_id bigint, window_start timestamp, alert string, avg_speed double, congestion_state string"
 SILENCE_ALERT = "station_id bigint, first_at timestamp, last_at timestamp, silent_at timestamp, readings bigint"
 
+_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def jam_alerts(stored: DataFrame, in_a_row: int = 3) -> DataFrame:
     """Turn a stream of stored windows into 'jam' and 'clear' alerts that alternate per station.
@@ -91,4 +94,7 @@ def report_silences(
     readings: DataFrame, table: str, run: Run, silence: int = 3 * MINUTE, settings: WindowSettings = DEFAULT_SETTINGS
 ) -> StreamingQuery:
     """Append a station's session to a table once it has sent no valid speed for ``silence`` seconds."""
-    return run.start(parquet_sink(sessions(with_watermark(speed_readings(readings), settings), silence), table))
+    ended = sessions(with_watermark(speed_readings(readings), settings), silence)
+    # Each reading task merges its own sessions first, so a busy station sends few rows through the shuffle.
+    with overridden(readings.sparkSession, {_MERGE_SESSIONS_EARLY: "true"}):
+        return run.start(parquet_sink(ended, table))

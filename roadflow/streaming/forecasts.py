@@ -17,7 +17,8 @@ from roadflow.streaming.runs import Run
 
 def forecast_table(spark: SparkSession, path: str) -> Table:
     """Open the table that ``forecast_closing_windows`` appends to."""
-    return Table(spark, path, f"{WINDOW}, predicted_speed double", Split("window_hour", "window_start", hourly=True))
+    by_hour = Split("window_hour", "window_start", hourly=True, in_order=True)
+    return Table(spark, path, f"{WINDOW}, predicted_speed double", by_hour)
 
 
 def forecast_closing_windows(

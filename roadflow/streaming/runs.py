@@ -1,12 +1,16 @@
 """Starting, awaiting and watching streaming queries."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadflow.session import overridden
+from roadflow.sources.files import read_note
+
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 5
@@ -18,11 +22,14 @@ class Run:
 
     With ``backlog`` it processes what has arrived and stops. Otherwise it runs until it is
     stopped, with a batch every ``interval`` (such as '60 seconds') or as fast as it can.
+    ``partitions`` replaces the session's number of shuffle partitions. State costs files for each
+    of them in every batch, and the number stays fixed from the first start on.
     """
 
     checkpoint: str
     backlog: bool = False
     interval: str = "0 seconds"
+    partitions: int | None = None
 
     def part(self, name: str) -> "Run":
         """Return the run of one of a job's several queries."""
@@ -31,15 +38,18 @@ class Run:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query, or resume it where its checkpoint says it stopped."""
         trigger = {"availableNow": True} if self.backlog else {"processingTime": self.interval}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        settings = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with overridden(writer._spark, settings):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a query that hands over each batch and its number. The last batch may come again."""
         return self.start(rows.writeStream.foreachBatch(apply))
 
-    def batch_name(self, batch_id: int) -> str:
-        """Name a batch so that it differs from those of any other checkpoint."""
-        return f"{self.checkpoint}#{batch_id}"
+    def batch_name(self, spark: SparkSession, batch_id: int) -> str:
+        """Name a batch by its query's id, which lasts as long as the checkpoint, and its number."""
+        query_id = json.loads(read_note(spark, f"{self.checkpoint}/metadata"))["id"]
+        return f"{query_id}#{batch_id}"
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -38,7 +38,7 @@ def publish_provisional_windows(
 
     def apply(speeds: DataFrame, batch_id: int) -> None:
         windows = provisional_table(speeds.sparkSession, table)
-        name = run.batch_name(batch_id)
+        name = run.batch_name(spark, batch_id)
         if windows.progress() != name:
             windows.merge(
                 window_totals(speeds, settings), lambda stored, new: add_totals(stored, new, settings.rule), name
@@ -69,7 +69,7 @@ def monitor_feed(spark: SparkSession, topic: Topic, folder: str, run: Run, start
         per_station = Table(
             session, f"{folder}/stations", f"minute_start timestamp, station_id bigint, {_COUNTS}", _BY_HOUR
         )
-        name = run.batch_name(batch_id)
+        name = run.batch_name(spark, batch_id)
         with cached(message_health(messages)) as counts:
             hours = per_station.partitions_of(counts)
             if per_station.progress() != name:

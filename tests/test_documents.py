@@ -1,6 +1,7 @@
 """Flattening of polls and catalogs. The broken documents are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -128,3 +129,44 @@ def test_responses_saved_one_per_file(spark, tmp_path):
     assert_rows(polls.select("feed"), [("north",), ("south",)])
     assert polls.select("snapshot_id").distinct().count() == 2
     assert_rows(flatten_readings(polls).drop("fetched_at"), [READING, READING])
+
+
+def test_random_polls_flatten_as_in_plain_python(saved):
+    chance = random.Random(11)
+    odd = [None, 7, 1.5, True, "", "text", '{"id": 1}', [], [{"id": 1}], [[2]]]
+
+    def shuffled(**fields):
+        return dict(chance.sample(list(fields.items()), len(fields) - (chance.random() < 0.1)))
+
+    def mostly(usual):
+        return usual if chance.random() < 0.85 else chance.choice([*odd, {"id": 3}])
+
+    def sensor():
+        return mostly(
+            shuffled(id=mostly(chance.randrange(99)), value=mostly(chance.randrange(99)), more=mostly({"id": 0}))
+        )
+
+    def station():
+        return mostly(
+            shuffled(id=mostly(chance.randrange(99)), sensorValues=mostly([sensor() for _ in range(4)]), more=1)
+        )
+
+    def typed(holder, name, *types):
+        return holder[name] if isinstance(holder, dict) and type(holder.get(name)) in types else None
+
+    polls, readings, rejects = [[station() for _ in range(10)] for _ in range(60)], [], []
+    for number, poll in enumerate(polls):
+        for i, element in enumerate(poll):
+            station_id = typed(element, "id", int)
+            if not isinstance(element, dict) or not isinstance(element.get("sensorValues", []), list):
+                rejects.append((number, f"$.stations[{i}]", station_id))
+            for j, item in enumerate(typed(element, "sensorValues", list) or []):
+                if isinstance(item, dict):
+                    value = typed(item, "value", int, float)
+                    readings.append((station_id, typed(item, "id", int), None if value is None else float(value)))
+                else:
+                    rejects.append((number, f"$.stations[{i}].sensorValues[{j}]", station_id))
+
+    snapshots = saved(SNAPSHOT, *({"stations": poll} for poll in polls))
+    assert_rows(flatten_readings(snapshots).select("station_id", "entry_id", "value"), readings)
+    assert_rows(snapshot_rejects(snapshots).select("snapshot_id", "path", "station_id"), rejects)
