@@ -1,6 +1,6 @@
 """Batch jobs that build and maintain tables of congestion windows, all split by UTC date."""
 
-from datetime import datetime, timedelta, UTC
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +40,16 @@ def refresh(
 
     Only readings received since the last cutoff are read. The table keeps each window's sums, so
     they are simply added, however old their event times are, and the table then equals a full
-    backfill. The cutoff is recorded together with the rows, and returned.
+    backfill. The cutoff is recorded together with the rows, and returned. While readings are still
+    being written, choose one that lies before any that could be missing.
     """
     table = refreshed_table(readings.sparkSession, path)
     recorded = table.progress()
     since = datetime.fromisoformat(recorded) if recorded else None
     received_at = F.col("received_at")
     new = readings.filter(received_at >= since) if since else readings
+    if since and "received_date" in readings.columns:
+        new = new.filter(F.col("received_date") >= since.astimezone(UTC).date())
     if until is None:
         (newest,) = new.agg(F.unix_micros(F.max(received_at))).first()
         until = since if newest is None else _EPOCH + timedelta(microseconds=newest + 1)

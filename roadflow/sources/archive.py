@@ -1,11 +1,10 @@
 """The history of readings: decoded, not cleaned, and split by the UTC date of their arrival."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadflow.schemas import ARCHIVED_READING, RECEIVED_READING, column_names
+from roadflow.schemas import ARCHIVED_READING, READING, RECEIVED_READING, column_names
 from roadflow.sources.files import exists, parquet_sink, read_parquet, stream_parquet, write_note
 from roadflow.sources.tables import Split
 
@@ -23,17 +22,23 @@ def archive_sink(decoded: DataFrame, path: str) -> DataStreamWriter:
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive, or any other table of ``RECEIVED_READING`` rows."""
-    return _as_received(spark, path, read_parquet)
+    """Read an archive, or any other table of ``RECEIVED_READING`` rows.
+
+    An archive also gives ``received_date``, a filter on which skips whole folders.
+    """
+    if not exists(spark, f"{path}/{_MARK}"):
+        return read_parquet(spark, path, RECEIVED_READING)
+    archived = read_parquet(spark, path, f"{ARCHIVED_READING}, {_BY_PUBLISHED_DATE.name} date")
+    return _as_received(archived, F.col(_BY_PUBLISHED_DATE.name).alias("received_date"))
 
 
 def stream_readings(spark: SparkSession, path: str) -> DataFrame:
     """Follow an archive, or any other table of ``RECEIVED_READING`` rows."""
-    return _as_received(spark, path, stream_parquet)
+    if not exists(spark, f"{path}/{_MARK}"):
+        return stream_parquet(spark, path, RECEIVED_READING)
+    return _as_received(stream_parquet(spark, path, ARCHIVED_READING))
 
 
-def _as_received(spark: SparkSession, path: str, read: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
-    if not exists(spark, f"{path}/{_MARK}"):
-        return read(spark, path, RECEIVED_READING)
-    archived = read(spark, path, ARCHIVED_READING).filter("NOT malformed")
-    return archived.withColumnRenamed("published_at", "received_at").select(*column_names(RECEIVED_READING))
+def _as_received(archived: DataFrame, *more: Column) -> DataFrame:
+    received_at = F.col("published_at").alias("received_at")
+    return archived.filter("NOT malformed").select(*column_names(READING), received_at, *more)

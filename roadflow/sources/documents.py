@@ -31,6 +31,7 @@ class DocumentFiles:
     """Responses kept one per file, in a folder per feed, as a collector would drop them.
 
     A response's id is the hash of its path, and it counts as fetched when its file was written.
+    Spark skips empty files.
     """
 
     path: str
