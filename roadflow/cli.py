@@ -17,13 +17,14 @@ from roadflow.operators.window_store import current_windows
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings
 from roadflow.plans import all_queries
 from roadflow.schemas import STORED_WINDOW
-from roadflow.session import build_session
+from roadflow.session import build_session, scratch_folder
 from roadflow.sources.archive import read_readings, stream_readings
 from roadflow.sources.files import stream_parquet
 from roadflow.sources.locations import documents_at, store_at, topic_at
 from roadflow.streaming import alerts, consumers, current, forecasts, ingest, totals
 from roadflow.streaming.application import Deployment, run_application
 from roadflow.streaming.readings import locate_readings, pass_first_copies
+from roadflow.streaming.replay import replay_congestion
 from roadflow.streaming.runs import Run, finish
 
 Args = argparse.Namespace
@@ -73,9 +74,11 @@ _ARGUMENTS = {
         "--length": {"type": int, "default": DEFAULT_SETTINGS.length, "help": "seconds per window"},
         "--slide": {"type": int, "default": DEFAULT_SETTINGS.slide, "help": "seconds between window starts"},
         "--lateness": {"type": int, "default": DEFAULT_SETTINGS.lateness, "help": "seconds that a stream waits"},
+        "--max-clock-lead": {"type": int, "help": "seconds ahead of its arrival from which a stream ignores a reading"},
         "--speed-limits": {"type": float, "nargs": 3, "default": DEFAULT_RULE.speed_limits, "metavar": "KMH"},
         "--count-limits": {"type": int, "nargs": 3, "default": DEFAULT_RULE.count_limits, "metavar": "N"},
     },
+    "batches": {"--batch-seconds": {"type": int, "default": 900, "help": "arrival time per batch (default: 900)"}},
     "until": {
         "--until": {"type": _instant, "help": "the cutoff, in UTC unless it has an offset (default: everything)"}
     },
@@ -110,9 +113,8 @@ def _run(args: Args) -> Run:
 
 
 def _settings(args: Args) -> WindowSettings:
-    return WindowSettings(
-        args.length, args.slide, args.lateness, CongestionRule(tuple(args.speed_limits), tuple(args.count_limits))
-    )
+    rule = CongestionRule(tuple(args.speed_limits), tuple(args.count_limits))
+    return WindowSettings(args.length, args.slide, args.lateness, rule, args.max_clock_lead)
 
 
 def _deliver(rows: DataFrame, output: str | None, file_format: str) -> None:
@@ -173,6 +175,13 @@ def store_congestion(spark: SparkSession, args: Args) -> None:
     )
 
 
+@command("readings_topic", "window_store", "batches", "settings")
+def replay(spark: SparkSession, args: Args) -> None:
+    """Try settings on a topic's history: store its windows as a live run would have."""
+    messages, run = args.readings_topic.read(spark), Run(scratch_folder(spark))
+    replay_congestion(messages, args.window_store, run, args.batch_seconds, _settings(args))
+
+
 @command("stations_topic", "station_store", "stream", "from_earliest")
 def store_stations(spark: SparkSession, args: Args) -> None:
     """Append station records to the station store."""

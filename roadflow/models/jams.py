@@ -1,9 +1,11 @@
 """Forecast of the probability that a station is jammed some minutes ahead."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +69,15 @@ class JamModel:
         share = F.sum("jam_now") / (F.count("*") + HOUR // 60)
         shares = materialize(past.groupBy("station_id").agg(share.alias("jam_share")))
         known = materialize(past.join(shares, "station_id"))
-        models = {
-            horizon: fit_logistic(
-                known.filter(F.col("window_start") < before - timedelta(minutes=horizon)),
-                [*features, "jam_share"],
-                F.col(f"jammed_in_{horizon}"),
-            )
-            for horizon in horizons
-        }
-        return cls(models, shares)
+
+        @inheritable_thread_target(examples.sparkSession)
+        def fit(horizon: int) -> LinearModel:
+            rows = known.filter(F.col("window_start") < before - timedelta(minutes=horizon))
+            return fit_logistic(rows, [*features, "jam_share"], F.col(f"jammed_in_{horizon}"))
+
+        # Each pass of a fit waits for its last task, so the horizons share the cluster.
+        with ThreadPoolExecutor(len(horizons)) as pool:
+            return cls(dict(zip(horizons, pool.map(fit, horizons))), shares)
 
     def save(self, folder: str) -> None:
         """Write the model to a folder."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import DEFAULT_RULE, CongestionRule
-from roadflow.functions.times import MINUTE, floor_time
+from roadflow.functions.times import MINUTE, floor_time, seconds_between
 from roadflow.schemas import WINDOW, column_names
 
 WINDOW_KEY = ("station_id", "window_start")
@@ -21,13 +21,15 @@ TOTALS = ("vehicle_count", "readings", "speed_sum")
 class WindowSettings:
     """Length and slide of the windows, how long a stream waits for late readings, and the rule.
 
-    Durations are in seconds.
+    Durations are in seconds. One reading from a clock that runs far ahead would close the windows
+    of all stations; with ``max_clock_lead``, a stream ignores readings that far ahead of their arrival.
     """
 
     length: int = 5 * MINUTE
     slide: int = MINUTE
     lateness: int = MINUTE
     rule: CongestionRule = DEFAULT_RULE
+    max_clock_lead: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.slide <= self.length or self.lateness < 0:
@@ -82,17 +84,20 @@ def congestion_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SET
     return with_labels(window_totals(speeds, settings), settings.rule).select(*WINDOW_COLUMNS)
 
 
-def with_watermark(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
+def with_watermark(speeds: DataFrame, arrived_at: str, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Let a stream's clock trail its newest event time. Only valid readings may move that clock."""
+    if settings.max_clock_lead is not None:
+        speeds = speeds.filter(seconds_between(arrived_at, "event_ts") <= settings.max_clock_lead)
     return speeds.withWatermark("event_ts", f"{settings.lateness} seconds")
 
 
 def closing_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Turn a stream of speeds into its windows, each emitted once, when the clock passes its end.
+    """Turn a topic's speeds into their windows, each emitted once, when the clock passes its end.
 
     Panes are not used here: a late reading must still count in those of its windows that are open.
     """
-    totals = with_watermark(speeds, settings).groupBy("station_id", settings.windows_of("event_ts")).agg(*_totals())
+    clocked = with_watermark(speeds, "published_at", settings)
+    totals = clocked.groupBy("station_id", settings.windows_of("event_ts")).agg(*_totals())
     return with_labels(_flatten_window(totals), settings.rule).select(*WINDOW_COLUMNS)
 
 

@@ -28,7 +28,6 @@ def stream_provisional_windows(spark: SparkSession, folder: str) -> DataFrame:
     replay(
         messages,
         halves(messages, "published_at"),
-        scratch_folder(spark),
         lambda inbox: totals.publish_provisional_windows(spark, FolderTopic(inbox), table, run, "earliest"),
     )
     return totals.provisional_table(spark, table).read().select(*WINDOW_COLUMNS)
@@ -49,7 +48,6 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     replay(
         stored,
         halves(stored, "window_start"),
-        scratch_folder(spark),
         lambda inbox: alerts.raise_jam_alerts(stream_parquet(spark, inbox, STORED_WINDOW), table, run),
     )
     return Table(spark, table, alerts.JAM_ALERT).read()

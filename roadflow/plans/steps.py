@@ -166,7 +166,6 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     replay(
         messages,
         halves(messages, "published_at"),
-        scratch_folder(spark),
         lambda inbox: store_stations(spark, FolderTopic(inbox), store, run),
     )
     return store.stations(spark).drop("record_id")

@@ -94,7 +94,7 @@ def report_silences(
     readings: DataFrame, table: str, run: Run, silence: int = 3 * MINUTE, settings: WindowSettings = DEFAULT_SETTINGS
 ) -> StreamingQuery:
     """Append a station's session to a table once it has sent no valid speed for ``silence`` seconds."""
-    ended = sessions(with_watermark(speed_readings(readings), settings), silence)
+    ended = sessions(with_watermark(speed_readings(readings), "received_at", settings), silence)
     # Each reading task merges its own sessions first, so a busy station sends few rows through the shuffle.
     with overridden(readings.sparkSession, {_MERGE_SESSIONS_EARLY: "true"}):
         return run.start(parquet_sink(ended, table))

@@ -1,6 +1,7 @@
 """Speed forecasts for the windows of the readings topic, as they close."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.times import shift
@@ -34,8 +35,8 @@ def forecast_closing_windows(
     def apply(closed: DataFrame, _: int) -> None:
         forecasts = forecast_table(closed.sparkSession, table)
         with cached(closed):
-            starts = closed.select("window_start")
-            hours = forecasts.partitions_of(starts.union(starts.select(shift("window_start", -LOOKBACK))))
+            needed = F.explode(F.array("window_start", shift("window_start", -LOOKBACK))).alias("window_start")
+            hours = forecasts.partitions_of(closed.select(needed))
             if not hours:
                 return
             known = forecasts.read_partitions(hours).select(*WINDOW_COLUMNS)

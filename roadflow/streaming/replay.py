@@ -4,14 +4,23 @@ This shows what a job would have stored live, late data and a restart included,
 settings go into production.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.functions.times import period_number
+from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings
+from roadflow.session import scratch_folder
 from roadflow.sources import files
-from roadflow.streaming.runs import dropped_as_late
+from roadflow.sources.stores import Store
+from roadflow.sources.topics import FolderTopic
+from roadflow.streaming.consumers import store_congestion
+from roadflow.streaming.runs import Run, dropped_as_late
+
+log = logging.getLogger(__name__)
 
 
 def halves(rows: DataFrame, time: str) -> Column:
@@ -21,7 +30,7 @@ def halves(rows: DataFrame, time: str) -> Column:
     return (micros > ((first or 0) + (last or 0)) // 2).cast("int")
 
 
-def replay(rows: DataFrame, batch: Column, folder: str, start_job: Callable[[str], StreamingQuery]) -> int:
+def replay(rows: DataFrame, batch: Column, start_job: Callable[[str], StreamingQuery]) -> int:
     """Deliver rows to a job in the order of their ``batch`` numbers, restarting it halfway.
 
     ``start_job`` gets the folder to follow and must resume from its checkpoint when called again.
@@ -29,6 +38,7 @@ def replay(rows: DataFrame, batch: Column, folder: str, start_job: Callable[[str
     has. Returns the number of updates that the job dropped as late.
     """
     spark = rows.sparkSession
+    folder = scratch_folder(spark)
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     # Every task writes a part of every batch, so that the job can read each batch with all cores.
     dealt = rows.withColumn("batch", batch).repartition(spark.sparkContext.defaultParallelism)
@@ -50,3 +60,22 @@ def replay(rows: DataFrame, batch: Column, folder: str, start_job: Callable[[str
             query.stop()
         dropped += sum(late.values())
     return dropped
+
+
+def replay_congestion(
+    messages: DataFrame, store: Store, run: Run, batch_seconds: int, settings: WindowSettings = DEFAULT_SETTINGS
+) -> int:
+    """Store the windows of saved messages as a live run would, with one batch per period of arrival.
+
+    Late readings miss the windows that have closed. The number of updates lost that way is logged,
+    returned, and left in the run's checkpoint as ``dropped_as_late.txt``.
+    """
+    spark = messages.sparkSession
+    dropped = replay(
+        messages,
+        period_number("published_at", batch_seconds),
+        lambda inbox: store_congestion(spark, FolderTopic(inbox), store, run, "earliest", settings),
+    )
+    log.info("%d window updates were dropped as late", dropped)
+    files.write_note(spark, f"{run.checkpoint}/dropped_as_late.txt", f"{dropped}\n")
+    return dropped

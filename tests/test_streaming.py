@@ -14,7 +14,7 @@ from roadflow.models.features import SPEED_FEATURES, with_history
 from roadflow.models.linear import LinearModel
 from roadflow.models.speed import predicted_speed
 from roadflow.operators.maps import with_color
-from roadflow.operators.windows import WINDOW_COLUMNS
+from roadflow.operators.windows import WINDOW_COLUMNS, WindowSettings
 from roadflow.plans.dataset import Dataset
 from roadflow.plans.shared_sql import DECODED, EVENT_TS
 from roadflow.sources.documents import DocumentTable
@@ -24,7 +24,7 @@ from roadflow.sources.tables import Table
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming import alerts, consumers, current, forecasts, readings, totals
 from roadflow.streaming.application import Deployment, run_application
-from roadflow.streaming.replay import replay
+from roadflow.streaming.replay import replay, replay_congestion
 from roadflow.streaming.runs import Run, finish
 from tests.comparing import assert_rows, assert_same_table, at, run_sql, statements, tuples
 from tests.datasets import MINUTE, message, reading, window, write_rows
@@ -218,7 +218,6 @@ def test_a_late_reading_counts_only_in_its_open_windows(spark, frame, tmp_path):
     dropped = replay(
         frame(rows, schemas.MESSAGE),
         F.col("message_id"),
-        str(tmp_path / "replay"),
         lambda inbox: consumers.store_congestion(spark, FolderTopic(inbox), store, run, "earliest"),
     )
     expected = {1: ("11:56", 5, 2), 2: ("12:00", 5, 1), 3: ("11:59", 2, 1)}
@@ -233,6 +232,22 @@ def test_a_late_reading_counts_only_in_its_open_windows(spark, frame, tmp_path):
     assert dropped == 3 + 5
 
 
+@pytest.mark.parametrize(("max_clock_lead", "count"), [(None, 1), (300, 2)])
+def test_a_clock_far_ahead_closes_all_windows_unless_it_is_ignored(spark, frame, tmp_path, max_clock_lead, count):
+    arrivals = [
+        ("12:00:10", "12:00:00", 1),
+        ("12:00:10", "14:00:00", 2),
+        ("12:00:40", "12:00:30", 1),
+        ("12:10", "12:10", 2),
+    ]
+    rows = [message(0, at(arrived), reading(at(time), station)) for arrived, time, station in arrivals]
+    store, settings = FolderStore(str(tmp_path / "store")), WindowSettings(max_clock_lead=max_clock_lead)
+    dropped = replay_congestion(frame(rows, schemas.MESSAGE), store, Run(str(tmp_path / "progress")), 30, settings)
+    assert_rows(store.windows(spark).select("station_id", "vehicle_count"), [(1, count)] * 5)
+    assert (tmp_path / "progress" / "dropped_as_late.txt").read_text() == f"{dropped}\n"
+    assert dropped == (0 if max_clock_lead else 10)
+
+
 def test_late_input_is_logged(spark, tmp_path, caplog):
     topic, store = FolderTopic(str(tmp_path / "topic")), FolderStore(str(tmp_path / "store"))
     for number, time in enumerate(["12:30", "12:00"]):
