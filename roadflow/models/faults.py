@@ -8,14 +8,21 @@ from roadflow.operators.sensors import SENSOR
 from roadflow.operators.speeds import direction
 from roadflow.session import materialize
 
-# The minutes that a sensor needs, both before and in the recent period, to be judged.
+# Sensors are judged per period, if they and a peer report in enough of its minutes.
+PERIOD = 15 * MINUTE
 MIN_MINUTES = 10
-# Errors below this many km/h are never held against a sensor.
-ERROR_FLOOR = 2.0
-# The score from which a sensor is suspect, and the factor off its peers from which it misreads.
-SUSPECT_SCORE = 3.0
+# A sensor is stuck if it gives one value for this many minutes in a row while its peers move.
+STUCK_MINUTES = 7
+# Neither an error of this many km/h nor one of this share is held against a sensor.
+SPEED_NOISE = 2.0
+RELATIVE_NOISE = 0.02
+# The score from which a period is suspect, and the factor off its peers from which a sensor misreads.
+SUSPECT_SCORE = 4.0
 MISREAD_FACTOR = 2.0
 
+# The interquartile range of a normal distribution, in standard deviations.
+_IQR = 1.349
+
 
 def beside_peers(speeds: DataFrame) -> DataFrame:
     """Give each sensor's mean speed per minute as ``own``, and that of the other sensors as ``peer``.
@@ -39,65 +46,80 @@ def beside_peers(speeds: DataFrame) -> DataFrame:
     return compared.dropna(subset="peer").select(*SENSOR, "minute", "own", "peer")
 
 
-def fault_scores(compared: DataFrame, recent_from: Column) -> DataFrame:
-    """Learn each sensor's line on its peers from the earlier minutes, and test it on the recent ones.
+def period_scores(compared: DataFrame) -> DataFrame:
+    """Learn each sensor's usual ratio to its peers and its usual scatter, and score each period by them.
 
-    ``drift`` is the mean recent error in km/h. ``score`` is the recent root mean squared error
-    over the usual one, so about 1 for a sound sensor. A faulty sensor also disturbs the peers of
-    the others, but less, so only those near their station's highest score get a ``verdict`` of
-    'drifting' or 'erratic'. The other verdicts are 'stuck', 'misreading' for one that has always
-    been far off, 'too_few_minutes' and 'ok'.
-    """
+    Everything is a median or a quartile, so that neither single spikes nor the faulty periods
+    themselves bend what counts as usual. ``score`` says how many usual errors a period is off, or
+    how many times as widely it scatters; it is about 1 for a sound sensor.
 
-    def moments(period: Column) -> Column:
-        own, peer = F.when(period, F.col("own")), F.when(period, F.col("peer"))
-        return F.struct(
-            F.count(own).alias("minutes"),
-            F.avg(own).alias("own"),
-            F.avg(peer).alias("peer"),
-            F.var_pop(own).alias("own_var"),
-            F.var_pop(peer).alias("peer_var"),
-            F.covar_pop(own, peer).alias("covar"),
+    A faulty sensor also disturbs the peers of the others, though less. So ``fault`` goes to a
+    sensor that is 'stuck' on one value or, if there is none, to those near the station's highest
+    score, as 'drifting' or 'erratic'. At a station with just two sensors that can be both.
+    """
+    log_ratio = F.log((F.col("own") + SPEED_NOISE) / (F.col("peer") + SPEED_NOISE))
+    lower, middle, upper = (F.col("quartiles")[i] for i in range(3))
+    lately = Window.partitionBy(*SENSOR, "period_start").orderBy("minute").rowsBetween(1 - STUCK_MINUTES, 0)
+    own_range, peer_range = (F.max(name).over(lately) - F.min(name).over(lately) for name in ("own", "peer"))
+    frozen = (F.count("*").over(lately) == STUCK_MINUTES) & (own_range == 0) & (peer_range >= SPEED_NOISE)
+    periods = materialize(
+        compared.withColumn("period_start", floor_time("minute", PERIOD))
+        .withColumn("stuck", frozen)
+        .groupBy(*SENSOR, "period_start")
+        .agg(
+            F.percentile(log_ratio, [0.25, 0.5, 0.75]).alias("quartiles"),
+            F.avg("peer").alias("peer"),
+            F.bool_or("stuck").alias("stuck"),
+            F.count("*").alias("minutes"),
         )
+        .filter(F.col("minutes") >= MIN_MINUTES)
+        .withColumns({"level": middle, "scatter": (upper - lower) / _IQR})
+    )
+    usual = periods.groupBy(*SENSOR).agg(
+        *(F.percentile_approx(name, 0.5, 1000).alias(f"usual_{name}") for name in ("level", "scatter"))
+    )
 
-    usual, recent, slope, drift = F.col("usual"), F.col("recent"), F.col("slope"), F.col("drift")
-
-    def scatter(period: Column) -> Column:
-        return F.greatest(period.own_var - 2 * slope * period.covar + slope * slope * period.peer_var, F.lit(0.0))
-
-    # Where the peers hardly varied, the data cannot tell the slope, and it is drawn towards 1.
-    prior = ERROR_FLOOR**2
-    judged = (usual.minutes >= MIN_MINUTES) & (recent.minutes >= MIN_MINUTES)
-    scored = materialize(
-        compared.withColumn("is_recent", F.col("minute") >= recent_from)
-        .groupBy(*SENSOR)
-        .agg(moments(~F.col("is_recent")).alias("usual"), moments(F.col("is_recent")).alias("recent"))
-        .withColumn("slope", F.when(judged, (usual.covar + prior) / (usual.peer_var + prior)))
-        .withColumns(
-            {
-                "intercept": usual.own - slope * usual.peer,
-                "drift": recent.own - usual.own - slope * (recent.peer - usual.peer),
-            }
-        )
-        .withColumn("score", F.sqrt(drift * drift + scatter(recent)) / F.sqrt(F.greatest(scatter(usual), F.lit(prior))))
+    tolerance = F.hypot(F.greatest("usual_scatter", F.lit(RELATIVE_NOISE)), SPEED_NOISE / (F.col("peer") + SPEED_NOISE))
+    offset, score = F.abs(F.col("level") - F.col("usual_level")), F.col("score")
+    together = Window.partitionBy("station_id", "period_start")
+    to_blame = (
+        (score >= SUSPECT_SCORE) & (score >= 0.6 * F.max(score).over(together)) & ~F.bool_or("stuck").over(together)
+    )
+    fault = (
+        F.when(F.col("stuck"), "stuck")
+        .when(to_blame & (offset >= F.col("scatter")), "drifting")
+        .when(to_blame, "erratic")
     )
-    highest = scored.groupBy("station_id").agg(F.max("score").alias("highest"))
-    suspect = F.col("score") >= F.greatest(F.col("highest") * 0.6, F.lit(SUSPECT_SCORE))
-    far_off = (usual.own > MISREAD_FACTOR * usual.peer) | (usual.peer > MISREAD_FACTOR * usual.own)
-    verdict = (
-        F.when(~judged, "too_few_minutes")
-        .when((recent.own_var < 1e-9) & (recent.peer_var > prior), "stuck")
-        .when(far_off, "misreading")
-        .when(suspect & (drift * drift >= scatter(recent)), "drifting")
-        .when(suspect, "erratic")
-        .otherwise("ok")
+    return (
+        periods.join(usual, list(SENSOR))
+        .withColumn("score", F.greatest(offset, "scatter") / tolerance)
+        .select(*SENSOR, "period_start", F.exp("usual_level").alias("usual_ratio"), "score", fault.alias("fault"))
     )
-    return scored.join(highest, "station_id").select(
-        *SENSOR,
-        (usual.minutes + recent.minutes).alias("minutes"),
-        "intercept",
-        "slope",
-        "drift",
-        "score",
-        verdict.alias("verdict"),
+
+
+def sensor_scores(periods: DataFrame) -> DataFrame:
+    """Sum up each sensor's ``period_scores`` by its worst period, faulty ones first.
+
+    The ``verdict`` is 'misreading' for a sensor that is always far off its peers. Else it is
+    'stuck' if any period was, or the worst period's fault, or 'ok'.
+    """
+    ratio, fault = F.col("usual_ratio"), F.col("fault")
+    gravity = F.when(fault == "stuck", 2).when(fault.isNotNull(), 1).otherwise(0)
+    far_off = F.greatest(ratio, 1 / ratio) > MISREAD_FACTOR
+    return (
+        periods.groupBy(*SENSOR, ratio)
+        .agg(
+            F.count("*").alias("periods"),
+            F.count(fault).alias("faulty_periods"),
+            F.max(F.struct(gravity, "score", "period_start", fault)).alias("worst"),
+        )
+        .select(
+            *SENSOR,
+            ratio,
+            "periods",
+            "faulty_periods",
+            F.col("worst.period_start").alias("worst_period_start"),
+            "worst.score",
+            F.when(far_off, "misreading").otherwise(F.coalesce("worst.fault", F.lit("ok"))).alias("verdict"),
+        )
     )

@@ -1,9 +1,8 @@
 """The health of the feed, the stations and their sensors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadflow.models.faults import beside_peers, fault_scores
+from roadflow.models.faults import beside_peers, period_scores, sensor_scores
 from roadflow.operators import feed_quality, sensors
 from roadflow.operators.cleaning import cleaning_losses
 from roadflow.plans.dataset import Dataset
@@ -54,7 +53,5 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def faulty_sensor_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from the earlier half of the readings how each sensor follows its peers; score the later half."""
-    data = Dataset(spark, folder)
-    (middle,) = data.readings().agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()
-    return fault_scores(beside_peers(data.speeds()), F.timestamp_seconds(F.lit(middle or 0)))
+    """Learn how each speed sensor follows the others at its station, and score its worst quarter-hour."""
+    return sensor_scores(period_scores(beside_peers(Dataset(spark, folder).speeds())))

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.jobs import learning
-from roadflow.models.faults import beside_peers, fault_scores
+from roadflow.models.faults import beside_peers, period_scores, sensor_scores
 from roadflow.operators.cleaning import speed_readings
 from roadflow.plans import estimates, quality
 from roadflow.plans.dataset import Dataset
 from roadflow.plans.shared_sql import JAMMED, WINDOWS, local
 from roadflow.schemas import READING, STORED_STATION, STORED_WINDOW
-from tests.comparing import assert_rows, at, records, run_sql, tuples
+from tests.comparing import assert_rows, at, records, run_sql, statements, tuples
 from tests.datasets import MINUTE, east_of, reading, window
 
 
@@ -146,35 +146,45 @@ def test_equal_patterns_share_a_cluster_and_none_stays_empty(frame, tmp_path, sp
     assert sorted(row[-1] for row in tuples(found)) == list(range(clusters))
 
 
-def test_planted_sensor_faults_are_found(frame):
+def test_planted_sensor_faults_are_found_and_spikes_and_jams_are_not(frame):
     chance = random.Random(10)
     faults = {
-        "ok": lambda speed, recent: speed,
-        "drifting": lambda speed, recent: speed + 18 * recent,
-        "erratic": lambda speed, recent: speed + chance.choice([-20, 20]) * recent,
-        "stuck": lambda speed, recent: 61.0 if recent else speed,
-        "misreading": lambda speed, recent: speed / 3.6,
+        "ok": lambda speed, minute: 149.0 if minute % 15 == 0 else speed,
+        "drifting": lambda speed, minute: speed * (1.35 if 30 <= minute < 45 else 1),
+        "erratic": lambda speed, minute: speed + (20 * (-1) ** minute if 30 <= minute < 44 else 0),
+        "stuck": lambda speed, minute: 61.0 if 30 <= minute < 45 else speed,
+        "misreading": lambda speed, minute: speed / 3.6,
     }
-    rows, expected = [], [(9, 1, "too_few_minutes"), (9, 2, "too_few_minutes")]
+    rows, expected = [], []
     for station, (verdict, fault) in enumerate(faults.items()):
         expected += [(station, sensor, "ok" if sensor else verdict) for sensor in range(5)]
-        for minute in range(80):
-            traffic = 60 + 25 * math.sin(minute / 6)
+        for minute in range(120):
+            traffic = 3 if minute >= 100 else 60 + 25 * math.sin(minute / 6)
             for sensor in range(5):
-                speed = traffic * (0.9 + sensor / 20) + chance.gauss(0, 1.5)
+                speed = traffic * (0.9 + sensor / 20) * chance.gauss(1, 0.03)
                 rows.append(
                     reading(
-                        at("11:20") + minute * MINUTE,
+                        at("11:00") + minute * MINUTE,
                         station,
-                        speed if sensor else fault(speed, minute >= 40),
+                        speed if sensor else fault(speed, minute),
                         entry_id=sensor,
                     )
                 )
-    rows += [reading(at("12:00"), 9, entry_id=sensor) for sensor in (1, 2, None)] + [reading(at("12:00"), 10)]
-    scores = fault_scores(beside_peers(speed_readings(frame(rows, READING))), F.lit(at("12:00").replace(tzinfo=UTC)))
+    # Too few minutes, no sensor id and no peer: none of these can be judged.
+    rows += [reading(at("12:00"), 9, entry_id=sensor) for sensor in (1, 2, None)]
+    rows += [reading(at("12:00") + minute * MINUTE, 10) for minute in range(15)]
+    scores = sensor_scores(period_scores(beside_peers(speed_readings(frame(rows, READING)))))
     assert_rows(scores.select("station_id", "entry_id", "verdict"), expected)
+    passing = scores.filter("verdict IN ('drifting', 'erratic', 'stuck')")
+    assert_rows(passing.select("faulty_periods", "worst_period_start"), [(1, at("11:30"))] * 3)
 
 
-def test_most_sample_sensors_are_sound(spark, sample):
-    verdicts = [row["verdict"] for row in records(quality.faulty_sensor_scores(spark, sample))]
-    assert verdicts.count("ok") > 0.8 * len(verdicts)
+def test_fault_scores_find_the_sensors_known_to_be_stuck(spark, sample):
+    verdicts = {
+        (row["station_id"], row["entry_id"]): row["verdict"]
+        for row in records(quality.faulty_sensor_scores(spark, sample))
+    }
+    stuck = {row[:2] for row in tuples(run_sql(statements()["stuck_sensors"], sample))}
+    found = {sensor for sensor, verdict in verdicts.items() if verdict == "stuck"}
+    assert len(found & stuck) >= 0.7 * len(stuck)
+    assert sum(verdict != "ok" for sensor, verdict in verdicts.items() if sensor not in stuck) <= 0.03 * len(verdicts)
