@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import DEFAULT_RULE, CongestionRule
-from roadflow.functions.times import MINUTE, floor_time, seconds_between
+from roadflow.functions.times import DAY, MINUTE, period_number, seconds_between
 from roadflow.schemas import WINDOW, column_names
 
 WINDOW_KEY = ("station_id", "window_start")
@@ -51,22 +51,34 @@ def _totals() -> list[Column]:
     ]
 
 
-def _flatten_window(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}).drop("window")
-
-
 def window_totals(
     speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS, also_sum: tuple[str, ...] = ()
 ) -> DataFrame:
     """Sum a batch of speeds per station and window.
 
-    Readings are first summed per pane, the largest step that windows are made of. Only the panes
-    are then repeated for the windows that overlap them, not the readings.
+    Readings are first summed per pane, the largest step that windows are made of. The panes are
+    shuffled once more, by station and day, and only then repeated for the windows that overlap
+    them. A pane just after midnight goes to the day before as well.
     """
-    pane = floor_time("event_ts", math.gcd(settings.length, settings.slide)).alias("pane")
-    panes = speeds.groupBy("station_id", pane).agg(*_totals(), *(F.sum(name).alias(name) for name in also_sum))
-    sums = (F.sum(name).alias(name) for name in (*TOTALS, *also_sum))
-    return _flatten_window(panes.groupBy("station_id", settings.windows_of("pane")).agg(*sums))
+    pane_seconds = math.gcd(settings.length, settings.slide)
+    panes = speeds.groupBy("station_id", (period_number("event_ts", pane_seconds) * pane_seconds).alias("pane")).agg(
+        *_totals(), *(F.sum(name).alias(name) for name in also_sum)
+    )
+    first = (F.floor((F.col("pane") - settings.length) / settings.slide) + 1) * settings.slide
+    last = F.floor(F.col("pane") / settings.slide) * settings.slide
+    start = F.col("start")
+    return (
+        panes.withColumn("day", F.explode(F.sequence(F.floor(first / DAY), F.floor(last / DAY))))
+        .repartition("station_id", "day")
+        .withColumn("start", F.explode(F.sequence(first, last, F.lit(settings.slide))))
+        .filter(F.floor(start / DAY) == F.col("day"))
+        .groupBy("station_id", "day", start)
+        .agg(*(F.sum(name).alias(name) for name in (*TOTALS, *also_sum)))
+        .withColumns(
+            {"window_start": F.timestamp_seconds(start), "window_end": F.timestamp_seconds(start + settings.length)}
+        )
+        .drop("day", "start")
+    )
 
 
 def with_labels(totals: DataFrame, rule: CongestionRule = DEFAULT_RULE) -> DataFrame:
@@ -98,7 +110,8 @@ def closing_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTIN
     """
     clocked = with_watermark(speeds, "published_at", settings)
     totals = clocked.groupBy("station_id", settings.windows_of("event_ts")).agg(*_totals())
-    return with_labels(_flatten_window(totals), settings.rule).select(*WINDOW_COLUMNS)
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return with_labels(totals.withColumns(bounds), settings.rule).select(*WINDOW_COLUMNS)
 
 
 # Valid readings that agree in these columns are copies of one measurement.
