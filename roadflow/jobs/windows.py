@@ -45,6 +45,8 @@ def refresh(
     """
     table = refreshed_table(readings.sparkSession, path)
     recorded = table.progress()
+    if not recorded and not table.read().isEmpty():
+        raise ValueError(f"{path} was not built by a refresh, so it is unknown which readings it holds")
     since = datetime.fromisoformat(recorded) if recorded else None
     received_at = F.col("received_at")
     new = readings.filter(received_at >= since) if since else readings
@@ -57,9 +59,8 @@ def refresh(
         raise ValueError("the cutoff needs a time zone")
     if until is None or (since and until <= since):
         return since
-    totals = window_totals(speed_readings(new.filter(received_at < until)), settings).withColumn(
-        "refreshed_until", F.lit(until)
-    )
+    speeds = speed_readings(new.filter(received_at < until))
+    totals = window_totals(speeds, settings).withColumn("refreshed_until", F.lit(until))
     table.merge(totals, lambda stored, changes: add_totals(stored, changes, settings.rule), until.isoformat())
     return until
 
@@ -99,6 +100,5 @@ def load_store(stored: DataFrame, path: str) -> None:
 
 def merge_recomputed(readings: DataFrame, path: str, settings: WindowSettings = DEFAULT_SETTINGS) -> None:
     """Upsert all windows of the readings into a ``merged_table``, rewriting only their dates."""
-    merged_table(readings.sparkSession, path).merge(
-        congestion_windows(speed_readings(readings), settings), merged_windows
-    )
+    recomputed = congestion_windows(speed_readings(readings), settings)
+    merged_table(readings.sparkSession, path).merge(recomputed, merged_windows)

@@ -106,32 +106,40 @@ def worst_stations(windows: DataFrame, stations: DataFrame, places: int = 10, zo
     )
 
 
+def _ranked_by_speed(windows: DataFrame, *group: str) -> DataFrame:
+    """Add each window's ``position`` in its group, slowest first, and the group's size as ``peers``."""
+    ranked = Window.partitionBy(*group).orderBy("avg_speed")
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return windows.withColumns({"position": F.row_number().over(ranked), "peers": F.count("*").over(whole)})
+
+
 def speed_profiles(windows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Give each station's typical speed and jam frequency per local quarter-hour and kind of day."""
-    return windows.groupBy(
-        "station_id",
-        F.when(is_weekend("window_start", zone), "weekend").otherwise("weekday").alias("day_type"),
-        local_slot("window_start", 15 * MINUTE, zone).alias("slot"),
-    ).agg(
-        F.count("*").alias("windows"),
-        F.size(F.collect_set(local_date("window_start", zone))).cast("bigint").alias("days"),
-        F.avg("avg_speed").alias("mean_speed"),
-        F.median("avg_speed").alias("median_speed"),
-        F.avg(jammed().cast("int")).alias("jammed_share"),
+    times = {
+        "day_type": F.when(is_weekend("window_start", zone), "weekend").otherwise("weekday"),
+        "slot": local_slot("window_start", 15 * MINUTE, zone),
+    }
+    in_middle = (F.col("position") * 2 - F.col("peers")).between(0, 2)
+    return (
+        _ranked_by_speed(windows.withColumns(times), "station_id", *times)
+        .groupBy("station_id", *times)
+        .agg(
+            F.count("*").alias("windows"),
+            F.count_distinct(local_date("window_start", zone)).alias("days"),
+            F.avg("avg_speed").alias("mean_speed"),
+            F.avg(F.when(in_middle, F.col("avg_speed"))).alias("median_speed"),
+            F.avg(jammed().cast("int")).alias("jammed_share"),
+        )
     )
 
 
 def unusual_slowdowns(windows: DataFrame, min_peers: int = 10, zone: str = LOCAL_ZONE) -> DataFrame:
     """Keep the windows slower than half the median of their station, local hour and kind of day."""
-    peers = Window.partitionBy("station_id", "hour", "weekend").orderBy("avg_speed")
-    all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    times = {"hour": local_slot("window_start", HOUR, zone), "weekend": is_weekend("window_start", zone)}
     from_middle_on = F.when(F.col("position") * 2 >= F.col("peers"), F.col("avg_speed"))
     return (
-        windows.withColumns(
-            {"hour": local_slot("window_start", HOUR, zone), "weekend": is_weekend("window_start", zone)}
-        )
-        .withColumns({"position": F.row_number().over(peers), "peers": F.count("*").over(all_peers)})
-        .withColumn("usual_speed", F.min(from_middle_on).over(all_peers))
+        _ranked_by_speed(windows.withColumns(times), "station_id", *times)
+        .withColumn("usual_speed", F.min(from_middle_on).over(Window.partitionBy("station_id", *times)))
         .filter((F.col("peers") >= min_peers) & (F.col("avg_speed") < F.col("usual_speed") / 2))
         .select("station_id", "window_start", "avg_speed", "congestion_state", "usual_speed", "peers")
     )

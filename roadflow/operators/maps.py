@@ -45,11 +45,10 @@ def to_map_lines(located: DataFrame) -> DataFrame:
 
 def from_map_lines(lines: DataFrame) -> DataFrame:
     """Read each JSON ``line`` back into a located window, keeping the line."""
-    return lines.select(F.inline(F.array(F.from_json("line", MAP_LINE, STRICT))), "line").select(
-        "station_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *("vehicle_count", "avg_speed", "congestion_state", "longitude", "latitude", "altitude", "line"),
+    return (
+        lines.select(F.inline(F.array(F.from_json("line", MAP_LINE, STRICT))), "line")
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .select(*WINDOW_COLUMNS, "longitude", "latitude", "altitude", "line")
     )
 
 

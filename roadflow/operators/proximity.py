@@ -50,7 +50,8 @@ def _located(rows: DataFrame) -> DataFrame:
 
 def _expanding_join(searching: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     """Join in the full number of tasks. Spark would merge them, going by the size of the input alone."""
-    return searching.repartition(shuffle_partitions(searching.sparkSession), *keys).join(found, keys)
+    tasks = shuffle_partitions(searching.sparkSession)
+    return searching.repartition(tasks, *keys).join(found.repartition(tasks, *keys), keys)
 
 
 def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
@@ -128,50 +129,63 @@ def connecting_edges(nodes: DataFrame, radius_km: float, within: Sequence[str] =
     That is decided from a few sites of each cell. Where these find no link but the cells have
     more, both are halved, and the halves that can still be in range are tried in the same way.
     """
-    reach = chord_km(radius_km) * _SLACK
     side = chord_km(radius_km) / (math.sqrt(3) * _SLACK)
     sites = _located(nodes.groupBy(*within, "site").agg(F.min("node").alias("node")))
-    place = [*within, *CELL]
-
-    def cells(level: int) -> DataFrame:
-        few = top_per_key(_in_cell(sites, side / 2**level), place, ["site"], _SITES_TRIED, "rank")
-        return few.groupBy(*place).agg(F.min("node").alias("hub"), F.collect_list("site").alias("sites"))
-
-    whole = materialize(cells(0))
-    members = _in_cell(_located(nodes), side).join(whole, place)
+    cells = materialize(_cells(sites, side, within))
+    members = _in_cell(_located(nodes), side).join(cells, [*within, *CELL])
     edges = members.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
-    one, two = F.col("one"), F.col("two")
-    corners = whole.select(
-        F.struct("*").alias("cell"), *within, *((F.col(c) * side).alias(a) for c, a in zip(CELL, AXES))
-    )
-    searching = _in_cells_around(corners, reach + side, 2 * (reach + side)).withColumnRenamed("cell", "one")
-    found = _in_cell(corners, 2 * (reach + side)).withColumnRenamed("cell", "two")
-    pairs = searching.join(found, place).select(one.hub.alias("a"), two.hub.alias("b"), one, two).filter("a < b")
-
-    cells_apart = sum(F.pow(F.greatest(F.abs(one[cell] - two[cell]) - 1, F.lit(0)), 2) for cell in CELL)
-    linked = F.exists(one.sites, lambda a: F.exists(two.sites, lambda b: distance_km(a, b) <= radius_km))
-    has_more = F.greatest(F.size(one.sites), F.size(two.sites)) == _SITES_TRIED
-    for level in range(_MAX_HALVINGS):
-        in_range = pairs.filter(cells_apart <= (reach / (side / 2**level)) ** 2)
-        tried = materialize(
-            in_range.filter(has_more | linked).select(
-                "a",
-                "b",
-                linked.alias("linked"),
-                *(F.struct(*(F.col(end)[c].alias(c) for c in place)).alias(end) for end in ("one", "two")),
-            )
-        )
+    pairs = _nearby_cells(cells, side, radius_km, within)
+    for _ in range(_MAX_HALVINGS):
+        tried = materialize(_try_to_link(pairs, side, radius_km, within))
         links = tried.filter("linked").select("a", "b")
         edges = edges.union(links)
         if tried.filter("NOT linked").isEmpty():
             break
-        parent = F.struct(*within, *(F.shiftright(cell, 1).alias(cell) for cell in CELL))
-        halves = cells(level + 1).select(parent, F.struct("*"))
+        side /= 2
+        parent = F.struct(*within, *(F.shiftright(axis, 1).alias(axis) for axis in CELL))
+        halves = _cells(sites, side, within).select(parent, F.struct("*"))
         pairs = (
             tried.join(links, ["a", "b"], "left_anti")
-            .join(halves.toDF("one", "first_half"), "one")
-            .join(halves.toDF("two", "second_half"), "two")
-            .select("a", "b", F.col("first_half").alias("one"), F.col("second_half").alias("two"))
+            .join(halves.toDF("first_place", "first"), "first_place")
+            .join(halves.toDF("second_place", "second"), "second_place")
         )
     return edges.distinct()
+
+
+def _cells(sites: DataFrame, side: float, within: Sequence[str]) -> DataFrame:
+    """Give each occupied cell a few of its ``sites``, and one of its nodes as ``hub``."""
+    few = top_per_key(_in_cell(sites, side), [*within, *CELL], ["site"], _SITES_TRIED, "rank")
+    return few.groupBy(*within, *CELL).agg(F.min("node").alias("hub"), F.collect_list("site").alias("sites"))
+
+
+def _nearby_cells(cells: DataFrame, side: float, radius_km: float, within: Sequence[str]) -> DataFrame:
+    """Pair the cells that may be in range, as ``first`` and ``second`` with the hubs ``a`` and ``b``."""
+    reach = chord_km(radius_km) * _SLACK + side
+    corner = ((F.col(number) * side).alias(axis) for number, axis in zip(CELL, AXES))
+    corners = cells.select(F.struct("*").alias("cell"), *within, *corner)
+    searching = _in_cells_around(corners, reach, 2 * reach).withColumnRenamed("cell", "first")
+    found = _in_cell(corners, 2 * reach).withColumnRenamed("cell", "second")
+    pairs = searching.join(found, [*within, *CELL])
+    return (
+        pairs.select(F.col("first.hub").alias("a"), F.col("second.hub").alias("b"), "first", "second").filter("a < b")
+    )
+
+
+def _try_to_link(pairs: DataFrame, side: float, radius_km: float, within: Sequence[str]) -> DataFrame:
+    """Keep the pairs of cells that are ``linked`` by their listed sites, or might be by others."""
+    first, second = F.col("first"), F.col("second")
+    squared_gap = sum(F.pow(F.greatest(F.abs(first[axis] - second[axis]) - 1, F.lit(0)) * side, 2) for axis in CELL)
+    linked = F.exists(first.sites, lambda a: F.exists(second.sites, lambda b: distance_km(a, b) <= radius_km))
+    has_more = F.greatest(F.size(first.sites), F.size(second.sites)) == _SITES_TRIED
+
+    def place(cell: Column) -> Column:
+        return F.struct(*(cell[name].alias(name) for name in (*within, *CELL)))
+
+    return (
+        pairs.filter(squared_gap <= (chord_km(radius_km) * _SLACK) ** 2)
+        .filter(has_more | linked)
+        .select(
+            "a", "b", linked.alias("linked"), place(first).alias("first_place"), place(second).alias("second_place")
+        )
+    )

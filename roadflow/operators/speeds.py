@@ -146,6 +146,8 @@ def smoothed_speeds(windows: DataFrame, weight: float = 0.3, max_gap: int = 5 *
     block_minutes = min(DAY // MINUTE, int(-280 / math.log10(keep)))
     block = period_number("window_start", block_minutes * MINUTE)
 
+    # A row's smoothed speed is `own + inherits * inherited`. `began_here` is the start of its
+    # series if that lies after a gap within the block; then the row inherits nothing.
     start, speed, decay = F.col("window_start"), F.col("avg_speed"), F.col("decay")
     in_block = Window.partitionBy("station_id", "block").orderBy(start)
     in_series = Window.partitionBy("station_id", "block", "began_here").orderBy(start)

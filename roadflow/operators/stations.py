@@ -110,12 +110,11 @@ def coverage(stations: DataFrame, windows: DataFrame) -> DataFrame:
 
 def catalog_changes(catalogs: DataFrame) -> DataFrame:
     """List the stations added, removed or moved from each usable catalog of a feed to the next."""
+    listed = F.isnull("cause") & F.isnotnull("station_id") & F.isnotnull("longitude") & F.isnotnull("latitude")
     items = materialize(
         catalog_items(catalogs)
         .filter("has_array")
-        .select(
-            "catalog_id", "feed", "fetched_at", "position", "station_id", F.when(_is_listed(), site()).alias("site")
-        )
+        .select("catalog_id", "feed", "fetched_at", "position", "station_id", F.when(listed, site()).alias("site"))
     )
     ordered = items.select("catalog_id", "feed", "fetched_at").distinct()
     steps = with_previous(
@@ -126,6 +125,7 @@ def catalog_changes(catalogs: DataFrame) -> DataFrame:
         F.col("catalog_id"),
         "previous_id",
     ).filter(F.isnotnull("previous_id"))
+    # A catalog's listings count once as the new side of its own step, and once as the old side of the next.
     sides = F.explode(F.create_map(F.lit("old"), "previous_id", F.lit("new"), "catalog_id")).alias("side", "listing_id")
     listings = items.filter(F.isnotnull("site")).select(
         F.col("catalog_id").alias("listing_id"), "station_id", "position", "site"
@@ -149,7 +149,3 @@ def catalog_changes(catalogs: DataFrame) -> DataFrame:
         change.alias("change"),
         *(F.col(side)[axis].alias(f"{side}_{axis}") for side in ("old", "new") for axis in ("longitude", "latitude")),
     )
-
-
-def _is_listed() -> Column:
-    return F.isnull("cause") & F.isnotnull("station_id") & F.isnotnull("longitude") & F.isnotnull("latitude")

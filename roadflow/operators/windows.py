@@ -16,6 +16,9 @@ WINDOW_COLUMNS = tuple(column_names(WINDOW))
 # The sums that a window's figures follow from. Those of separate sets of readings add up.
 TOTALS = ("vehicle_count", "readings", "speed_sum")
 
+# Valid readings that agree in these columns are copies of one measurement.
+MEASUREMENT = ("station_id", "entry_id", "event_ts", "value")
+
 
 @dataclass(frozen=True)
 class WindowSettings:
@@ -61,9 +64,9 @@ def window_totals(
     them. A pane just after midnight goes to the day before as well.
     """
     pane_seconds = math.gcd(settings.length, settings.slide)
-    panes = speeds.groupBy("station_id", (period_number("event_ts", pane_seconds) * pane_seconds).alias("pane")).agg(
-        *_totals(), *(F.sum(name).alias(name) for name in also_sum)
-    )
+    pane = (period_number("event_ts", pane_seconds) * pane_seconds).alias("pane")
+    panes = speeds.groupBy("station_id", pane).agg(*_totals(), *(F.sum(name).alias(name) for name in also_sum))
+    # The starts of a pane's first and last window, like the pane itself in epoch seconds.
     first = (F.floor((F.col("pane") - settings.length) / settings.slide) + 1) * settings.slide
     last = F.floor(F.col("pane") / settings.slide) * settings.slide
     start = F.col("start")
@@ -83,9 +86,8 @@ def window_totals(
 
 def with_labels(totals: DataFrame, rule: CongestionRule = DEFAULT_RULE) -> DataFrame:
     """Add ``avg_speed`` and ``congestion_state`` to a window's totals."""
-    return totals.withColumn("avg_speed", F.col("speed_sum") / F.col("readings")).withColumn(
-        "congestion_state", rule.label(F.col("avg_speed"), F.col("vehicle_count"))
-    )
+    averaged = totals.withColumn("avg_speed", F.col("speed_sum") / F.col("readings"))
+    return averaged.withColumn("congestion_state", rule.label(F.col("avg_speed"), F.col("vehicle_count")))
 
 
 def congestion_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -114,10 +116,6 @@ def closing_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTIN
     return with_labels(totals.withColumns(bounds), settings.rule).select(*WINDOW_COLUMNS)
 
 
-# Valid readings that agree in these columns are copies of one measurement.
-MEASUREMENT = ("station_id", "entry_id", "event_ts", "value")
-
-
 def windows_without_resends(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Compute windows that count each measurement once, with the number of copies as ``resent``."""
     measurements = speeds.groupBy(*MEASUREMENT).agg((F.count("*") - 1).alias("resent"))
@@ -133,10 +131,8 @@ def add_totals(stored: DataFrame, changes: DataFrame, rule: CongestionRule = DEF
     """
     key = [*WINDOW_KEY, "window_end"]
     old, new = F.col("old"), F.col("new")
-    both = stored.select(*key, F.struct("*").alias("old")).join(
-        changes.select(*key, F.struct("*").alias("new")), key, "full"
-    )
-    merged = both.select(
+    before, added = stored.select(*key, F.struct("*").alias("old")), changes.select(*key, F.struct("*").alias("new"))
+    merged = before.join(added, key, "full").select(
         *key,
         *((F.zeroifnull(old[name]) + F.zeroifnull(new[name])).alias(name) for name in TOTALS),
         F.when(new.isNull(), old.previous_count).otherwise(old.vehicle_count).alias("previous_count"),

@@ -40,9 +40,7 @@ def jam_alerts(stored: DataFrame, in_a_row: int = 3) -> DataFrame:
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_start, in_jam, streak = state.get if state.exists else (np.iinfo(np.int64).min, False, 0)
-        windows = first_copies(next(chunks))
-        for chunk in chunks:
-            windows = first_copies(pd.concat([windows, chunk]))
+        windows = first_copies(pd.concat(chunks))
         windows = windows[windows["start"] > last_start]
         turns = []
         for position, is_jam in enumerate(windows["jammed"].tolist()):

@@ -49,32 +49,17 @@ def run_application(
 
     Every stream has its own progress under the run's checkpoint, so running again resumes them all.
     """
+    readings, stations, quarantine = deployment.readings_topic, deployment.stations_topic, deployment.quarantine
+    window_store, station_store = deployment.window_store, deployment.station_store
     queries = []
     try:
-        queries += ingest_snapshots(
-            spark, snapshots, deployment.readings_topic, f"{deployment.quarantine}/snapshots", run.part("snapshots")
-        )
-        queries += ingest_catalogs(
-            spark, catalogs, deployment.stations_topic, f"{deployment.quarantine}/catalogs", run.part("catalogs")
-        )
+        queries += ingest_snapshots(spark, snapshots, readings, f"{quarantine}/snapshots", run.part("snapshots"))
+        queries += ingest_catalogs(spark, catalogs, stations, f"{quarantine}/catalogs", run.part("catalogs"))
         if run.backlog:
             # A backlog is what a topic holds when its consumer starts.
             finish(*queries)
-        queries.append(
-            store_congestion(
-                spark,
-                deployment.readings_topic,
-                deployment.window_store,
-                run.part("congestion"),
-                readings_start,
-                settings,
-            )
-        )
-        queries.append(
-            store_stations(
-                spark, deployment.stations_topic, deployment.station_store, run.part("stations"), stations_start
-            )
-        )
+        queries.append(store_congestion(spark, readings, window_store, run.part("windows"), readings_start, settings))
+        queries.append(store_stations(spark, stations, station_store, run.part("stations"), stations_start))
         finish(*queries)
     finally:
         for query in queries:

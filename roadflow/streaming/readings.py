@@ -47,9 +47,14 @@ def pass_first_copies(readings: DataFrame, table: str, run: Run) -> StreamingQue
 def locate_readings(spark: SparkSession, readings: Topic, stations: Topic, table: str, run: Run) -> StreamingQuery:
     """Append each valid speed with the position last announced for its station when it was published.
 
-    The announcements are kept beside the checkpoint, where a repeated one does no harm. Each batch
-    of readings gets a folder of its own, which it overwrites if it comes again.
+    The announcements are kept beside the checkpoint, where a repeated one does no harm; one that
+    arrives after a reading's batch does not change it. Each batch of readings gets a folder of its
+    own, which it overwrites if it comes again.
     """
+    messages = readings.subscribe(spark, "earliest", run.checkpoint)
+    speeds = speeds_in_messages(messages).select("message_id", "station_id", "event_ts", "value", "published_at")
+    announced = decode_records(stations.subscribe(spark, "earliest", run.checkpoint), STATION)
+    changes = position_changes(announced, "published_at", "message_id")
 
     def apply(both: DataFrame, batch_id: int) -> None:
         session = both.sparkSession
@@ -58,18 +63,11 @@ def locate_readings(spark: SparkSession, readings: Topic, stations: Topic, table
             announcements = both.filter(F.isnotnull("position_at"))
             if announcements.count():
                 history.append(announcements)
-            rows = both.filter(F.isnull("position_at")).select(
-                "message_id", "station_id", "event_ts", "value", "published_at"
-            )
+            rows = both.filter(F.isnull("position_at")).select(*speeds.columns)
             # A poll publishes many readings of a station at once; they share one lookup.
             moments = rows.select("station_id", "published_at").distinct()
             positions = with_position_as_of(moments, history.read(), "published_at", HOUR)
             located = rows.join(positions, ["station_id", "published_at"])
-            Table(session, f"{table}/batch={batch_id}", LOCATED_READING).overwrite(located)
+            Table(session, f"{table}/batch={run.batch_name(spark, batch_id)}", LOCATED_READING).overwrite(located)
 
-    speeds = speeds_in_messages(readings.subscribe(spark, "earliest", run.checkpoint))
-    announced = decode_records(stations.subscribe(spark, "earliest", run.checkpoint), STATION)
-    both = speeds.select("message_id", "station_id", "event_ts", "value", "published_at").unionByName(
-        position_changes(announced, "published_at", "message_id"), allowMissingColumns=True
-    )
-    return run.for_each_batch(both, apply)
+    return run.for_each_batch(speeds.unionByName(changes, allowMissingColumns=True), apply)

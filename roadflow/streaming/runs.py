@@ -49,7 +49,7 @@ class Run:
     def batch_name(self, spark: SparkSession, batch_id: int) -> str:
         """Name a batch by its query's id, which lasts as long as the checkpoint, and its number."""
         query_id = json.loads(read_note(spark, f"{self.checkpoint}/metadata"))["id"]
-        return f"{query_id}#{batch_id}"
+        return f"{query_id}_{batch_id}"
 
 
 def finish(*queries: StreamingQuery) -> None:

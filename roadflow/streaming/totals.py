@@ -5,6 +5,8 @@ batch reads and rewrites only the hours it touches. The table records the batch
 which is the only one that can come again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,8 @@ from roadflow.sources.topics import Start, Topic
 from roadflow.streaming.runs import Run
 
 _COUNTS = ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
+_STATION_HEALTH = f"minute_start timestamp, station_id bigint, {_COUNTS}"
+_HEALTH = f"minute_start timestamp, {_COUNTS}, stations bigint"
 _BY_HOUR = Split("hour", "minute_start", hourly=True)
 
 
@@ -40,9 +44,7 @@ def publish_provisional_windows(
         windows = provisional_table(speeds.sparkSession, table)
         name = run.batch_name(spark, batch_id)
         if windows.progress() != name:
-            windows.merge(
-                window_totals(speeds, settings), lambda stored, new: add_totals(stored, new, settings.rule), name
-            )
+            windows.merge(window_totals(speeds, settings), partial(add_totals, rule=settings.rule), name)
 
     speeds = speeds_in_messages(topic.subscribe(spark, start, run.checkpoint))
     return run.for_each_batch(speeds.select("station_id", "entry_id", "event_ts", "value"), apply)
@@ -50,7 +52,7 @@ def publish_provisional_windows(
 
 def health_table(spark: SparkSession, folder: str) -> Table:
     """Open the per-minute table that ``monitor_feed`` keeps in a folder."""
-    return Table(spark, f"{folder}/minutes", f"minute_start timestamp, {_COUNTS}, stations bigint", _BY_HOUR)
+    return Table(spark, f"{folder}/minutes", _HEALTH, _BY_HOUR)
 
 
 def monitor_feed(spark: SparkSession, topic: Topic, folder: str, run: Run, start: Start = "earliest") -> StreamingQuery:
@@ -64,18 +66,15 @@ def monitor_feed(spark: SparkSession, topic: Topic, folder: str, run: Run, start
         sums = (F.sum(name).alias(name) for name in HEALTH_COUNTS)
         return stored.unionByName(new).groupBy("minute_start", "station_id").agg(*sums)
 
-    def apply(messages: DataFrame, batch_id: int) -> None:
-        session = messages.sparkSession
-        per_station = Table(
-            session, f"{folder}/stations", f"minute_start timestamp, station_id bigint, {_COUNTS}", _BY_HOUR
-        )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        per_station = Table(session, f"{folder}/stations", _STATION_HEALTH, _BY_HOUR)
         name = run.batch_name(spark, batch_id)
-        with cached(message_health(messages)) as counts:
+        with cached(message_health(batch)) as counts:
             hours = per_station.partitions_of(counts)
             if per_station.progress() != name:
                 per_station.merge(counts, add, name)
         health_table(session, folder).overwrite(health_per_minute(per_station.read_partitions(hours)))
 
-    return run.for_each_batch(
-        topic.subscribe(spark, start, run.checkpoint).select("published_at", "message_value"), apply
-    )
+    messages = topic.subscribe(spark, start, run.checkpoint)
+    return run.for_each_batch(messages.select("published_at", "message_value"), apply)

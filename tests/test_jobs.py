@@ -51,6 +51,12 @@ def test_refreshes_add_up_to_a_backfill_and_can_be_repeated(spark, data, tmp_pat
     )
 
 
+def test_a_refresh_refuses_a_table_that_it_did_not_build(data, tmp_path):
+    windows.backfill(data.readings(), str(tmp_path))
+    with pytest.raises(ValueError, match="not built by a refresh"):
+        windows.refresh(data.readings(), str(tmp_path))
+
+
 def test_merging_again_changes_no_values(spark, data, tmp_path):
     path = str(tmp_path / "windows")
     windows.load_store(data.stored_windows(), path)
