@@ -44,7 +44,7 @@ def floor_time(instant: Column | str, seconds: int) -> Column:
 
 def shift(instant: Column | str, seconds: Column | int) -> Column:
     """Move an instant by elapsed time, whatever clock changes lie between."""
-    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("bigint") * 1_000_000)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

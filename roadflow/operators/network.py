@@ -118,7 +118,7 @@ def jam_spread(
         starts.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag_minutes))))
         .groupBy(
             F.col("station_id").alias("neighbour_id"),
-            shift("window_start", -F.col("lag").cast("bigint") * MINUTE).alias("window_start"),
+            shift("window_start", -F.col("lag") * MINUTE).alias("window_start"),
         )
         .agg(F.min("lag").alias("lag"))
     )
