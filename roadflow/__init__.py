@@ -3,7 +3,7 @@
 The package is layered; each layer uses only those above it:
 
 - ``functions``: column expressions.
-- ``operators``: DataFrame transformations that neither read nor write tables.
+- ``operators``: DataFrame transformations, which know nothing of where data is kept.
 - ``sources``: saved documents, topics, stores and Parquet tables.
 - ``models``: forecasts and clusters learned from congestion windows.
 - ``jobs`` and ``streaming``: batch and streaming jobs between given locations.

@@ -1 +1 @@
-"""DataFrame transformations that neither read nor write tables."""
+"""DataFrame transformations. Some keep intermediate results in the shared folder (see ``session``)."""

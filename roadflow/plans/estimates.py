@@ -17,42 +17,65 @@ HELD_OUT_FROM = datetime(2024, 10, 25, tzinfo=UTC)
 
 
 def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate speed percentiles per day, for each station and for the whole network."""
+    """Estimate speed percentiles per day, for each station and for the whole network.
+
+    The network's rows have a null station. An estimate's rank is off by less than 1% of the readings.
+    """
     return sketches.speed_percentiles(Dataset(spark, folder).speeds())
 
 
 def approx_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    """Store hourly summaries, and estimate from them the distinct stations, sensors and measurements."""
+    """Store hourly summaries, and estimate from them the distinct stations, sensors and measurements.
+
+    One row per hour, per day and for all time. Days and the total come from the summaries alone.
+    """
     return sketches.activity_estimates(
         store_activity_sketches(Dataset(spark, folder).readings(), scratch_folder(spark)).read()
     )
 
 
 def approx_dominant_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot the stations that send an outsized share of a day's readings and overload their topic key."""
+    """Spot the stations that send an outsized share of a day's readings and overload their topic key.
+
+    Every station with 2% of a day's readings is listed, and none with less than 1%.
+    """
     return sketches.dominant_stations(Dataset(spark, folder).readings())
 
 
 def speed_forecast(spark: SparkSession, folder: str, split_at: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Forecast each held-out window's speed five minutes later."""
+    """Forecast each held-out window's speed five minutes later.
+
+    The model learns from the windows before ``split_at``. ``actual_speed`` is what really came, if it
+    is known.
+    """
     return learning.forecast_speeds(Dataset(spark, folder).windows(), scratch_folder(spark), split_at)
 
 
 def jam_forecast(spark: SparkSession, folder: str, split_at: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Forecast for each held-out window the probability of a jam ten minutes later."""
+    """Forecast for each held-out window the probability of a jam ten minutes later.
+
+    The model learns from the windows before ``split_at``. ``jammed_later`` is what really came, if it
+    is known.
+    """
     return learning.forecast_jams(Dataset(spark, folder).windows(), scratch_folder(spark), split_at).drop(
         "horizon_minutes"
     )
 
 
 def network_jam_forecast(spark: SparkSession, folder: str, split_at: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Forecast jams 10, 20 and 30 minutes ahead from each station's and its neighbours' last minutes."""
+    """Forecast jams 10, 20 and 30 minutes ahead from each station's and its neighbours' last minutes.
+
+    One row per held-out window and horizon, with the ``probability`` of a jam and what really came.
+    """
     data = Dataset(spark, folder)
     return learning.forecast_jams(data.windows(), scratch_folder(spark), split_at, (10, 20, 30), data.stations())
 
 
 def stream_speed_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the window store, then forecast the speed for each window of the topic as it closes."""
+    """Train on the window store, then forecast the speed for each window of the topic as it closes.
+
+    One row per closed window, with the speed predicted for the window that starts five minutes later.
+    """
     data, out = Dataset(spark, folder), scratch_folder(spark)
     learning.save_speed_model(data.windows(), out)
     model, run = learning.speed_model_path(out), data.run_over("reading_messages")
@@ -61,5 +84,8 @@ def stream_speed_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Sort stations into four groups by their morning speed, afternoon speed and share of jams."""
+    """Sort stations into four groups by their morning speed, afternoon speed and share of jams.
+
+    One row per station. Cluster 0 is the least often jammed; the centres are written to a table.
+    """
     return learning.cluster_stations(Dataset(spark, folder).windows(), scratch_folder(spark))

@@ -22,7 +22,10 @@ def _published(spark: SparkSession, topic: FolderTopic, schema: str, *texts: str
 
 
 def ingest_sensor_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the saved polls into a readings topic, and show its messages decoded."""
+    """Stream the saved polls into a readings topic, and show its messages decoded.
+
+    One row per sensor object, uncleaned: a poll that was saved twice gives its readings twice.
+    """
     data, out = Dataset(spark, folder), scratch_folder(spark)
     topic = FolderTopic(f"{out}/topic")
     finish(*ingest_snapshots(spark, data.polls(), topic, f"{out}/quarantine", data.run_over("sensor_snapshots")))
@@ -30,7 +33,10 @@ def ingest_sensor_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_station_catalogs(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the saved catalogs to a stations topic, and show its messages decoded."""
+    """Publish the saved catalogs to a stations topic, and show its messages decoded.
+
+    One row per accepted feature, so a station appears once for each catalog that lists it.
+    """
     out = scratch_folder(spark)
     topic = FolderTopic(f"{out}/topic")
     jobs.publish_catalogs(spark, Dataset(spark, folder).catalogs(), topic, f"{out}/quarantine")
@@ -38,40 +44,61 @@ def ingest_station_catalogs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the documents, stations and sensors of the polls that ingest skips."""
+    """Quarantine the documents, stations and sensors of the polls that ingest skips.
+
+    One row per skipped item, found by its JSON ``path``. What lies inside it is not listed again.
+    """
     rejects = jobs.quarantine_snapshots(spark, Dataset(spark, folder).polls(), scratch_folder(spark))
     return rejects.read().drop("offending_text", "fetched_at")
 
 
 def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the documents and features of the catalogs that ingest skips."""
+    """Quarantine the documents and features of the catalogs that ingest skips.
+
+    One row per skipped item. ``cause`` names the part at fault, from the document down to the
+    coordinates.
+    """
     rejects = jobs.quarantine_catalogs(spark, Dataset(spark, folder).catalogs(), scratch_folder(spark))
     return rejects.read().drop("offending_text", "fetched_at")
 
 
 def station_stream_to_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stations topic into an empty store, one row per message."""
+    """Stream the stations topic into an empty store, one row per message.
+
+    Nothing is filtered or merged; even a broken payload is stored, as a row of nulls.
+    """
     data, store = Dataset(spark, folder), FolderStore(scratch_folder(spark))
     finish(store_stations(spark, data.stations_topic(), store, data.run_over("station_messages")))
     return store.stations(spark).select(*column_names(STATION))
 
 
 def archive_reading_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the readings topic into a typed, uncleaned archive, one row per message."""
+    """Stream the readings topic into a typed, uncleaned archive, one row per message.
+
+    The archive is what backfills read after the topic has forgotten. Broken payloads stay, as
+    ``malformed``.
+    """
     data, archive = Dataset(spark, folder), scratch_folder(spark)
     finish(archive_readings(spark, data.readings_topic(), archive, data.run_over("reading_messages")))
     return read_parquet(spark, archive, ARCHIVED_READING)
 
 
 def clean_speed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the readings into a table of valid speeds, which is returned, and a quarantine."""
+    """Split the readings into a table of valid speeds, which is returned, and a quarantine.
+
+    Every reading lands in exactly one of the two, repeats included.
+    """
     out = scratch_folder(spark)
     clean, _ = jobs.clean_readings(Dataset(spark, folder).readings(), f"{out}/clean", f"{out}/quarantine")
     return clean.read()
 
 
 def replay_readings_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish all readings to a topic again, and show its messages as text and decoded."""
+    """Publish all readings to a topic again, and show its messages as text and decoded.
+
+    This lets consumers work through history again. All survives but NaN and infinity, which become
+    null.
+    """
     data, topic = Dataset(spark, folder), FolderTopic(scratch_folder(spark))
     jobs.republish_readings(spread(data.readings(), data.tasks_for("sensor_readings")), topic)
     return _published(spark, topic, READING, "message_key", "message_value")

@@ -15,14 +15,21 @@ from roadflow.streaming.runs import finish
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass each speed measurement on once, dropping the copies that polls and retries send."""
+    """Pass each speed measurement on once, dropping the copies that polls and retries send.
+
+    Readings are copies if they agree in station, sensor, instant and value.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     finish(readings.pass_first_copies(data.reading_stream(), table, data.run_over("sensor_readings")))
     return readings.measurement_table(spark, table).read()
 
 
 def stream_provisional_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish windows while they are open and correct them, over the topic replayed in two batches."""
+    """Publish windows while they are open and correct them, over the topic replayed in two batches.
+
+    In the end the table has every window, the newest too, with all its readings, however late they
+    came.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     messages, run = data.readings_topic().read(spark), data.run_over("reading_messages", backlog=False)
     replay(
@@ -34,7 +41,10 @@ def stream_provisional_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_live_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each station's newest closed window, position and colour, straight from the topic."""
+    """Keep each station's newest closed window, position and colour, straight from the topic.
+
+    One row per station. A station that falls silent keeps its last window.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     run = data.run_over("reading_messages")
     finish(current.track_live_map(spark, data.readings_topic(), data.station_store(), table, run, "earliest"))
@@ -42,7 +52,10 @@ def stream_live_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert when a jam begins or clears, over the window store replayed in two batches."""
+    """Raise an alert when a jam begins or clears, over the window store replayed in two batches.
+
+    It takes three windows in a row to change over, so that a borderline station does not flap.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     stored, run = data.stored_windows(), data.run_over("stored_windows", backlog=False)
     replay(
@@ -54,28 +67,40 @@ def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_sensor_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the newest valid speed of every sensor, in whatever order readings arrive."""
+    """Keep the newest valid speed of every sensor, in whatever order readings arrive.
+
+    Readings dated more than five minutes after their arrival are ignored, or they would stay for ever.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     finish(current.track_sensor_values(data.reading_stream(), table, data.run_over("sensor_readings")))
     return Table(spark, table, current.SENSOR_VALUE).read()
 
 
 def stream_silent_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each station that has sent no valid speed for three minutes, with the session that ended."""
+    """Report each station that has sent no valid speed for three minutes, with the session that ended.
+
+    One row per session, once the stream's clock has passed its ``silent_at``.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     finish(alerts.report_silences(data.reading_stream(), table, data.run_over("sensor_readings")))
     return Table(spark, table, alerts.SILENCE_ALERT).read()
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the readings topic's messages per minute: all, broken, valid and stale ones."""
+    """Count the readings topic's messages per minute: all, broken, valid and stale ones.
+
+    A valid reading is ``stale`` if it was more than two minutes old when it was published.
+    """
     data, out = Dataset(spark, folder), scratch_folder(spark)
     finish(totals.monitor_feed(spark, data.readings_topic(), out, data.run_over("reading_messages")))
     return totals.health_table(spark, out).read()
 
 
 def stream_readings_with_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Combine both topics, giving each speed the position last announced for its station."""
+    """Combine both topics, giving each speed the position last announced for its station.
+
+    One row per valid message. Its position is null if the station had announced none by then.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     run = data.run_over("reading_messages")
     finish(readings.locate_readings(spark, data.readings_topic(), data.stations_topic(), table, run))

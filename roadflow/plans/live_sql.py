@@ -38,8 +38,8 @@ FROM settled QUALIFY jammed != lag(jammed, 1, false) OVER (PARTITION BY station_
 STREAM_LATEST_SENSOR_VALUES = f"""WITH {SPEEDS}
 SELECT station_id, entry_id, event_ts, value, received_at FROM speeds
 WHERE entry_id IS NOT NULL AND event_ts <= received_at + INTERVAL 5 MINUTE
-QUALIFY row_number() OVER (PARTITION BY station_id, entry_id ORDER BY event_ts DESC, received_at DESC,
-    value DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY station_id, entry_id ORDER BY event_ts DESC, received_at DESC, value DESC) = 1"""
 
 STREAM_SILENT_STATIONS = f"""WITH {SPEEDS},
     marked AS (
@@ -54,9 +54,8 @@ FROM numbered GROUP BY station_id, session HAVING silent_at <= (SELECT max(event
 
 STREAM_FEED_HEALTH = f"""WITH {DECODED}
 SELECT date_trunc('minute', published_at) AS minute_start, count(*) AS messages,
-    count(*) FILTER (malformed) AS malformed,
-    count(*) FILTER ({IS_VALID}) AS valid,
-        count(*) FILTER ({IS_VALID} AND event_ts < published_at - INTERVAL 2 MINUTE) AS stale,
+    count(*) FILTER (malformed) AS malformed, count(*) FILTER ({IS_VALID}) AS valid,
+    count(*) FILTER ({IS_VALID} AND event_ts < published_at - INTERVAL 2 MINUTE) AS stale,
     count(DISTINCT station_id) FILTER ({IS_VALID}) AS stations
 FROM decoded GROUP BY minute_start"""
 

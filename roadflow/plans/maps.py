@@ -17,13 +17,20 @@ MORNING_RUSH = "2024-10-24T08:07"
 def historical_snapshot(
     spark: SparkSession, folder: str, start: str = MORNING_RUSH, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Look up the stored windows around a chosen time, each with its station's records."""
+    """Look up the stored windows around a chosen time, each with its station's records.
+
+    Repeated windows and station records all show. A window whose station is unlisted has null
+    coordinates.
+    """
     data = Dataset(spark, folder)
     return serving.look_up(spark, data.window_store(), data.station_store(), start, zone)
 
 
 def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a live table at the end of the window store and five minutes before; the later result stays."""
+    """Refresh a live table at the end of the window store and five minutes before; the later result stays.
+
+    The rows are those of a lookup. In operation the same job runs every five minutes, by the clock.
+    """
     data, path = Dataset(spark, folder), scratch_folder(spark)
     (end,) = data.stored_windows().agg(F.unix_seconds(F.max("window_end"))).first()
     now = datetime.now(UTC) if end is None else datetime.fromtimestamp(end, UTC)
@@ -34,54 +41,83 @@ def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stations_with_traffic(spark: SparkSession, folder: str, start: str = MORNING_RUSH) -> DataFrame:
-    """List the station records that a lookup needs: those with a window around its time."""
+    """List the station records that a lookup needs: those with a window around its time.
+
+    Each record appears once, however many windows its station has.
+    """
     data = Dataset(spark, folder)
     windows = serving.windows_at(spark, data.window_store(), serving.requested_time(spark, start))
     return lookup.stations_with_traffic(data.stations(), windows)
 
 
 def request_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve each logged request to the five-minute interval that it asks for."""
+    """Resolve each logged request to the five-minute interval that it asks for.
+
+    ``mode`` is 'live' for a request without a time, 'historical' for one with a readable time, else
+    'invalid'.
+    """
     return lookup.request_intervals(Dataset(spark, folder).requests())
 
 
 def requested_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Precompute the map for every interval that users asked for."""
+    """Precompute the map for every interval that users asked for.
+
+    One row per interval and window, with the station's current position and the number of ``requests``
+    served.
+    """
     data = Dataset(spark, folder)
     return lookup.requested_snapshots(data.requests(), data.windows(), data.stations())
 
 
 def request_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count what each logged request's map holds, to find the empty and the jammed ones."""
+    """Count what each logged request's map holds, to find the empty and the jammed ones.
+
+    One row per request. An unreadable request has no interval and counts of 0.
+    """
     data = Dataset(spark, folder)
     return lookup.answer_summaries(data.requests(), data.windows())
 
 
 def map_markers(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every row of the window store its marker colour and popup label."""
+    """Give every row of the window store its marker colour and popup label.
+
+    Labels that are none of the four states, such as those of older versions, are drawn gray.
+    """
     markers = maps.with_label(maps.with_color(Dataset(spark, folder).stored_windows()))
     return markers.select("record_id", "station_id", "window_start", "color", "label")
 
 
 def located_windows_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the windows with their positions as JSON Lines, and read the export back."""
+    """Export the windows with their positions as JSON Lines, and read the export back.
+
+    One line per window, from its last stored copy. The other columns are that line, decoded.
+    """
     data, out = Dataset(spark, folder), scratch_folder(spark)
     serving.export_json_lines(spark, data.window_store(), data.station_store(), out)
     return serving.read_json_lines(spark, out)
 
 
 def latest_station_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Give one marker per station: its newest window, its position and whether it is out of date."""
+    """Give one marker per station: its newest window, its position and whether it is out of date.
+
+    A marker is ``stale`` if its window ended more than five minutes before the newest one in the store.
+    """
     data = Dataset(spark, folder)
     return maps.latest_states(data.stored_windows(), data.stations())
 
 
 def map_playback_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every five-minute frame of the window store, with one marker per station."""
+    """Write every five-minute frame of the window store, with one marker per station.
+
+    A frame has the windows that a lookup at its time would find; the marker takes their worst label.
+    """
     return serving.write_playback_frames(spark, Dataset(spark, folder).window_store(), scratch_folder(spark)).read()
 
 
 def congestion_grid_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum up congestion per hour and map cell, for a zoomed-out view."""
+    """Sum up congestion per hour and map cell, for a zoomed-out view.
+
+    Cells are 1/8 degree wide and 1/16 degree high. Stations without a position are left out.
+    """
     data = Dataset(spark, folder)
     return maps.grid_heatmap(data.windows(), data.stations())

@@ -65,7 +65,6 @@ SELECT *, {color("worst_state")} AS color FROM markers"""
 
 CONGESTION_GRID_HEATMAP = f"""WITH {WINDOWS}, {POSITIONS}
 SELECT date_trunc('hour', window_start) AS hour_start, floor(longitude * 8)::INT AS cell_x,
-    floor(latitude * 16)::INT AS cell_y,
-    count(DISTINCT station_id) AS stations, count(*) AS windows, count(*) FILTER ({JAMMED}) AS jammed_windows,
-        avg(avg_speed) AS mean_speed
+    floor(latitude * 16)::INT AS cell_y, count(DISTINCT station_id) AS stations, count(*) AS windows,
+    count(*) FILTER ({JAMMED}) AS jammed_windows, avg(avg_speed) AS mean_speed
 FROM windows JOIN positions ON id = station_id::VARCHAR GROUP BY ALL"""

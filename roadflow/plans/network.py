@@ -9,34 +9,54 @@ from roadflow.plans.dataset import Dataset
 
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each station's three nearest others within 5 km."""
+    """Find each station's three nearest others within 5 km.
+
+    These can stand in for a station, or show where its jam goes next. Distances are great-circle.
+    """
     return nearest_neighbours(current_sites(Dataset(spark, folder).stations()), limit=3, radius_km=5.0)
 
 
 def road_corridors(spark: SparkSession, folder: str) -> DataFrame:
-    """Group stations into corridors, by chains of stations at most 1 km apart."""
+    """Group stations into corridors, by chains of stations at most 1 km apart.
+
+    One row per located station. A corridor goes by the first of its ids in text order.
+    """
     return network.corridors(Dataset(spark, folder).stations())
 
 
 def corridor_congestion(spark: SparkSession, folder: str) -> DataFrame:
-    """Show for each corridor, every five minutes, how much longer it takes than in free flow."""
+    """Show for each corridor, every five minutes, how much longer it takes than in free flow.
+
+    One row per corridor and time at which any of its stations has a window.
+    """
     data = Dataset(spark, folder)
     return network.corridor_congestion(data.windows(), data.stations())
 
 
 def jam_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace each jam through space and time as one event, with its origin, duration and reach."""
+    """Trace each jam through space and time as one event, with its origin, duration and reach.
+
+    One row per event. Jammed windows belong together if they follow each other at one station, or
+    coincide at stations at most 1 km apart.
+    """
     data = Dataset(spark, folder)
     return network.jam_clusters(data.windows(), data.stations())
 
 
 def jam_spread_between_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how often a jam that begins at one station is soon followed by one next to it."""
+    """Measure how often a jam that begins at one station is soon followed by one next to it.
+
+    One row per ordered pair of stations within 1 km that both have jams. 'Soon' is one to ten minutes.
+    """
     data = Dataset(spark, folder)
     return network.jam_spread(data.windows(), data.stations())
 
 
 def silent_station_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill the map's holes by spreading speeds from reporting stations to silent ones."""
+    """Fill the map's holes by spreading speeds from reporting stations to silent ones.
+
+    One row per five minutes and silent station that chains of neighbours reach. The more ``hops``, the
+    rougher the estimate.
+    """
     data = Dataset(spark, folder)
     return network.silent_estimates(data.windows(), data.stations())

@@ -10,17 +10,27 @@ from roadflow.schemas import SNAPSHOT
 
 
 def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per station the readings that would miss windows, to choose how long the stream waits."""
+    """Count per station the readings that would miss windows, to choose how long the stream waits.
+
+    One row per station and wait of 1, 2, 5 or 10 minutes. A reading that misses some of its five
+    windows is ``partly_late``, and one that misses all is ``fully_late``.
+    """
     return feed_quality.lateness_report(Dataset(spark, folder).readings_topic().read(spark))
 
 
 def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per day and station how many readings each check drops."""
+    """Count per day and station how many readings each check drops.
+
+    A reading counts under the first check that it fails, or as 'kept'.
+    """
     return cleaning_losses(Dataset(spark, folder).readings())
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the fields and JSON types on both topics; decoding would hide changes as nulls."""
+    """Profile the fields and JSON types on both topics; decoding would hide changes as nulls.
+
+    One row per topic, field and type, with when it was first and last seen.
+    """
     data = Dataset(spark, folder)
     return feed_quality.payload_profile(
         {"readings": data.readings_topic().read(spark), "stations": data.stations_topic().read(spark)}
@@ -28,30 +38,50 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the stretches in which a feed delivered no usable poll."""
+    """Find the stretches in which a feed delivered no usable poll.
+
+    Polls are due every minute, so over 90 seconds make a gap. ``failed_polls`` tells a broken feed from
+    a stopped collector.
+    """
     return feed_quality.poll_gaps(Dataset(spark, folder).polls().read(spark, SNAPSHOT))
 
 
 def station_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the periods in which a station had no windows while the rest of the network did."""
+    """Find the periods in which a station had no windows while the rest of the network did.
+
+    Minutes in which no station has a window neither count nor end an outage.
+    """
     return feed_quality.station_outages(Dataset(spark, folder).stored_windows())
 
 
 def reading_delay_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure per station how old readings are on arrival, and how often its clock runs ahead."""
+    """Measure per station how old readings are on arrival, and how often its clock runs ahead.
+
+    One row per station, in milliseconds, over readings of every unit. The percentiles are exact.
+    """
     return feed_quality.delay_report(Dataset(spark, folder).readings())
 
 
 def sensor_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive each station's sensors from the readings, since the catalog does not list them."""
+    """Derive each station's sensors from the readings, since the catalog does not list them.
+
+    One row per sensor, with its most frequent name and unit; ``name_variants`` shows an unsteady name.
+    """
     return sensors.sensor_inventory(Dataset(spark, folder).readings())
 
 
 def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    """Find speed sensors that keep giving one value while their clock moves on."""
+    """Find speed sensors that keep giving one value while their clock moves on.
+
+    One row per run of at least ten equal measurements that lie at most ten minutes apart.
+    """
     return sensors.stuck_runs(Dataset(spark, folder).speeds())
 
 
 def faulty_sensor_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn how each speed sensor follows the others at its station, and score its worst quarter-hour."""
+    """Learn how each speed sensor follows the others at its station, and score its worst quarter-hour.
+
+    One row per sensor that has peers and enough data. ``verdict`` is 'ok', 'stuck', 'drifting',
+    'erratic' or 'misreading'.
+    """
     return sensor_scores(period_scores(beside_peers(Dataset(spark, folder).speeds())))

@@ -35,8 +35,8 @@ PAYLOAD_SCHEMA_DRIFT = f"""WITH texts AS (
         SELECT topic, message_id, {utc("published_at")} AS published_at, {json_object("text")} AS payload FROM texts),
     fields AS (
         SELECT topic, published_at, field.key AS field,
-            CASE WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN field.type = 'VARCHAR'
-                THEN 'string'
+            CASE WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                WHEN field.type = 'VARCHAR' THEN 'string'
                 ELSE lower(field.type) END AS json_type
         FROM payloads, json_each(payload) AS field
         QUALIFY row_number() OVER (PARTITION BY topic, message_id, field.key ORDER BY field.id DESC) = 1
@@ -72,7 +72,7 @@ READING_DELAY_REPORT = f"""WITH {READINGS},
 SELECT station_id, count(*) AS readings, count(*) FILTER (delay > 60000) AS over_minute,
     count(*) FILTER (delay < 0) AS from_future,
     list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_ms,
-        list(delay ORDER BY delay)[(95 * count(*) + 99) // 100] AS p95_ms,
+    list(delay ORDER BY delay)[(95 * count(*) + 99) // 100] AS p95_ms,
     max(delay) AS max_ms
 FROM delays GROUP BY station_id"""
 

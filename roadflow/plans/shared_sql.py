@@ -148,7 +148,7 @@ REQUESTS = f"""requests AS (
 
 def _elements(rows: str, json: str, path: str, element: str, position: str) -> str:
     return f"""SELECT * EXCLUDE ({json}, items), unnest(items)::VARCHAR AS {element},
-        generate_subscripts(items, 1) - 1 AS {position}
+            generate_subscripts(items, 1) - 1 AS {position}
         FROM (SELECT *, json_extract({json}, '{path}[*]') AS items FROM {rows}
             WHERE json_type({json}, '{path}') = 'ARRAY')"""
 
@@ -206,8 +206,7 @@ CATALOGS = f"""catalogs AS (
 def located(windows: str, stations: str = "stored_stations") -> str:
     """Windows, each paired with every record of its station."""
     return f"""SELECT w.station_id::VARCHAR AS station_id, window_start, window_end, vehicle_count, avg_speed,
-        congestion_state,
-            longitude, latitude, altitude
+            congestion_state, longitude, latitude, altitude
         FROM {windows} w LEFT JOIN {stations} s ON s.station_id = w.station_id::VARCHAR"""
 
 
@@ -220,8 +219,8 @@ IN_MORNING_RUSH = touching("TIMESTAMP '2024-10-24 05:05'")
 
 # The speed is rounded from all digits of its binary value.
 POPUP_TEXT = """'Station ID: ' || station_id || '<br>Vehicle Count: ' || vehicle_count || '<br>Avg Speed: '
-    || round(printf('%.30f', abs(avg_speed))::DECIMAL(38, 30), 2)::DECIMAL(10, 2) || '<br>Congestion: '
-        || congestion_state"""
+    || round(printf('%.30f', abs(avg_speed))::DECIMAL(38, 30), 2)::DECIMAL(10, 2)
+    || '<br>Congestion: ' || congestion_state"""
 
 
 def replayed(batch: str) -> str:

@@ -14,7 +14,10 @@ from roadflow.streaming.runs import finish
 
 
 def station_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep one current position per station, from the station store and then the stations topic."""
+    """Keep one current position per station, from the station store and then the stations topic.
+
+    The newest record with coordinates on the globe wins, whichever of the two it comes from.
+    """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     seed_current_stations(spark, data.station_store(), table)
     finish(track_stations(spark, data.stations_topic(), table, data.run_over("station_messages")))
@@ -22,23 +25,39 @@ def station_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_position_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each station's positions with the periods in which they held."""
+    """Write each station's positions with the periods in which they held.
+
+    One row per stay at a place. ``valid_to`` is where the next stay begins, and null for the present
+    one.
+    """
     return write_position_history(spark, Dataset(spark, folder).station_store(), scratch_folder(spark)).read()
 
 
 def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """List the stations added, removed or moved between each feed's successive catalogs."""
+    """List the stations added, removed or moved between each feed's successive catalogs.
+
+    One row per catalog and changed station, with the old and the new position. Broken catalogs are
+    passed over.
+    """
     return stations.catalog_changes(Dataset(spark, folder).catalogs().read(spark, CATALOG))
 
 
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which reporting stations cannot be drawn, and which listed ones never report."""
+    """Show which reporting stations cannot be drawn, and which listed ones never report.
+
+    One row per id in either store, whose ``status`` is 'located', 'no_position', 'unlisted' or
+    'silent'.
+    """
     data = Dataset(spark, folder)
     return stations.coverage(data.stations(), data.stored_windows())
 
 
 def windows_with_position_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each window the position that its station had when the window began."""
+    """Give each window the position that its station had when the window began.
+
+    So history is drawn where a moved station stood. Windows from before its first record have no
+    position.
+    """
     data = Dataset(spark, folder)
     windows = data.windows().select("station_id", "window_start", "avg_speed", "congestion_state")
     return stations.with_position_as_of(

@@ -17,8 +17,8 @@ QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY updated_at DESC, sou
 
 STATION_POSITION_HISTORY = f"""WITH {_USABLE},
     marked AS (
-        SELECT *, longitude IS DISTINCT FROM lag(longitude) OVER w OR latitude IS DISTINCT FROM lag(latitude)
-            OVER w AS moved
+        SELECT *, longitude IS DISTINCT FROM lag(longitude) OVER w
+            OR latitude IS DISTINCT FROM lag(latitude) OVER w AS moved
         FROM usable WINDOW w AS (PARTITION BY station_id ORDER BY stored_at, record_id)),
     numbered AS (
         SELECT *, (sum(moved::INT) OVER (PARTITION BY station_id ORDER BY stored_at, record_id))::INT AS version
@@ -37,8 +37,8 @@ CATALOG_CHANGES = f"""WITH {CATALOGS},
         QUALIFY row_number() OVER (PARTITION BY catalog_id, station_id ORDER BY i DESC) = 1)
 SELECT catalog_id, station_id, feed,
     CASE WHEN earlier.id IS NULL THEN 'added' WHEN later.id IS NULL THEN 'removed' ELSE 'moved' END AS change,
-    earlier.longitude AS old_longitude, earlier.latitude AS old_latitude, later.longitude AS new_longitude,
-        later.latitude AS new_latitude
+    earlier.longitude AS old_longitude, earlier.latitude AS old_latitude,
+    later.longitude AS new_longitude, later.latitude AS new_latitude
 FROM (SELECT * FROM steps JOIN listed ON id = previous_id) earlier
 FULL JOIN (SELECT * FROM steps JOIN listed ON id = catalog_id) later USING (catalog_id, station_id, feed)
 WHERE earlier.longitude IS DISTINCT FROM later.longitude OR earlier.latitude IS DISTINCT FROM later.latitude"""
@@ -49,7 +49,8 @@ STATION_COVERAGE = f"""WITH {STORED},
         WHERE station_id IS NOT NULL GROUP BY ALL),
     reporting AS (
         SELECT station_id::VARCHAR AS station_id, count(DISTINCT window_start) AS starts,
-            max(window_end) AS last_window_end FROM stored GROUP BY ALL)
+            max(window_end) AS last_window_end
+        FROM stored GROUP BY ALL)
 SELECT station_id,
     CASE WHEN starts IS NULL THEN 'silent' WHEN records IS NULL THEN 'unlisted' WHEN placed THEN 'located'
         ELSE 'no_position' END AS status,

@@ -7,61 +7,100 @@ from roadflow.plans.dataset import Dataset
 
 
 def gap_filled_speeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each station a speed for every minute, bridging gaps of up to five minutes."""
+    """Give each station a speed for every minute, bridging gaps of up to five minutes.
+
+    Bridged minutes are ``filled``: they lie on the line between their neighbours and have no readings.
+    """
     return speeds.gap_filled_minutes(Dataset(spark, folder).speeds())
 
 
 def speed_rollups(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum up valid speeds by hour and day, per station and for the whole network."""
+    """Sum up valid speeds by hour and day, per station and for the whole network.
+
+    Periods are in UTC, and the network's rows have a null station. Every reading weighs the same.
+    """
     return speeds.rollups(Dataset(spark, folder).speeds())
 
 
 def speed_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each station's free-flow speed, and how much longer passing it takes at bad times."""
+    """Give each station's free-flow speed, and how much longer passing it takes at bad times.
+
+    One row per station, from exact percentiles of its valid speeds.
+    """
     return speeds.reliability(Dataset(spark, folder).speeds())
 
 
 def speed_flow_by_direction(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair speeds with flows per direction and five minutes, which gives real volume and density."""
+    """Pair speeds with flows per direction and five minutes, which gives real volume and density.
+
+    The main job counts readings, not vehicles; the flow sensors that it ignores do count vehicles.
+    """
     return speeds.speed_and_flow_by_direction(Dataset(spark, folder).readings())
 
 
 def speed_density_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit per station how speed falls as density rises."""
+    """Fit per station how speed falls as density rises.
+
+    One straight line per station that has at least ten minutes with both a speed and a flow.
+    """
     return speeds.speed_density_lines(Dataset(spark, folder).readings())
 
 
 def smoothed_station_speed(spark: SparkSession, folder: str) -> DataFrame:
-    """Smooth each station's window speeds, so that its marker does not flicker."""
+    """Smooth each station's window speeds, so that its marker does not flicker.
+
+    The newest speed weighs 0.3. After a gap of over five minutes a new series begins, at
+    ``series_start``.
+    """
     return speeds.smoothed_speeds(Dataset(spark, folder).windows())
 
 
 def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each station's consecutive jammed windows into episodes."""
+    """Merge each station's consecutive jammed windows into episodes.
+
+    One row per episode. A missing or unjammed window ends it; midnight does not.
+    """
     return jams.episodes(Dataset(spark, folder).windows())
 
 
 def jam_clearance_outlook(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the share of jams that outlast each length, to tell how much longer a jam will go on."""
+    """Estimate the share of jams that outlast each length, to tell how much longer a jam will go on.
+
+    One row per length in windows: how many jams ``reached`` it, how many were seen to clear there, and
+    the ``lasting_share``.
+    """
     return jams.clearance_outlook(Dataset(spark, folder).windows())
 
 
 def congestion_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure per station how often each state turns into each other one five minutes later."""
+    """Measure per station how often each state turns into each other one five minutes later.
+
+    One row per station and pair of labels. The probabilities from one label sum to 1.
+    """
     return jams.transitions(Dataset(spark, folder).windows())
 
 
 def worst_stations_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the ten most jammed stations of each local day, with their positions."""
+    """Rank the ten most jammed stations of each local day, with their positions.
+
+    Stations are ranked by their jammed windows, then by the lowest speed in those, then by id.
+    """
     data = Dataset(spark, folder)
     return jams.worst_stations(data.windows(), data.stations())
 
 
 def station_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each station's typical speed and jam frequency by time of day, weekdays and weekends apart."""
+    """Give each station's typical speed and jam frequency by time of day, weekdays and weekends apart.
+
+    One row per station, kind of day and ``slot``, the local quarter-hour from 0 to 95.
+    """
     return jams.speed_profiles(Dataset(spark, folder).windows())
 
 
 def unusual_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag windows far slower than usual for their station and hour: incidents, not the daily rush."""
+    """Flag windows far slower than usual for their station and hour: incidents, not the daily rush.
+
+    A window is flagged below half the median of at least ten peers: same station, local hour and kind
+    of day.
+    """
     return jams.unusual_slowdowns(Dataset(spark, folder).windows())

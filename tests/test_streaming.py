@@ -1,5 +1,6 @@
 """Streams over several batches, with late data, restarts and batches that come twice."""
 
+import json
 import logging
 from pathlib import Path
 
@@ -17,13 +18,14 @@ from roadflow.operators.maps import with_color
 from roadflow.operators.windows import WINDOW_COLUMNS, WindowSettings
 from roadflow.plans.dataset import Dataset
 from roadflow.plans.shared_sql import DECODED, EVENT_TS
-from roadflow.sources.documents import DocumentTable
+from roadflow.sources.documents import DocumentFiles, DocumentTable
 from roadflow.sources.files import read_parquet, stream_parquet
 from roadflow.sources.stores import FolderStore
 from roadflow.sources.tables import Table
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming import alerts, consumers, current, forecasts, readings, totals
 from roadflow.streaming.application import Deployment, run_application
+from roadflow.streaming.ingest import ingest_snapshots
 from roadflow.streaming.replay import replay, replay_congestion
 from roadflow.streaming.runs import Run, finish
 from tests.comparing import assert_rows, assert_same_table, at, run_sql, statements, tuples
@@ -106,6 +108,18 @@ def test_application_resumes_in_every_stage(spark, rig):
         rig.check(spark.read.parquet(f"{deployment.quarantine}/{kind}").drop("offending_text", "fetched_at"), query)
 
 
+def test_responses_are_ingested_once_as_their_files_arrive(spark, tmp_path):
+    source, topic = DocumentFiles(str(tmp_path / "polls")), FolderTopic(str(tmp_path / "topic"))
+    quarantine, run = str(tmp_path / "quarantine"), Run(str(tmp_path / "progress"), backlog=True)
+    for station, feed in enumerate(["north", "south"]):
+        (tmp_path / "polls" / feed).mkdir(parents=True)
+        poll = {"stations": [{"id": station, "sensorValues": [{}, 7]}]}
+        (tmp_path / "polls" / feed / "poll.json").write_text(json.dumps(poll, indent=2))
+        finish(*ingest_snapshots(spark, source, topic, quarantine, run))
+    assert_rows(topic.read(spark).select("message_key"), [(b"0",), (b"1",)])
+    assert_rows(spark.read.parquet(quarantine).select("station_id", "offending_text"), [(0, "7"), (1, "7")])
+
+
 def test_provisional_windows_count_a_repeated_batch_once(spark, rig):
     topic = FolderTopic(rig.inbox)
     rig.feed(
