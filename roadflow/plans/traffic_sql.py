@@ -38,8 +38,8 @@ _SPEED_OR_FLOW = f"""{READINGS}, typed AS (
 SPEED_FLOW_BY_DIRECTION = f"""WITH {_SPEED_OR_FLOW}
 SELECT station_id, TRY_CAST(regexp_extract(sensor_name, '_[dD][iI][rR]([12])', 1) AS INT) AS direction,
     time_bucket(INTERVAL 5 MINUTE, event_ts) AS period_start, count(speed) AS speed_readings,
-        count(flow) AS flow_readings,
-    avg(speed) AS avg_speed, avg(flow) AS avg_flow, avg(flow) / nullif(avg(speed), 0) AS density
+    count(flow) AS flow_readings, avg(speed) AS avg_speed, avg(flow) AS avg_flow,
+    avg(flow) / nullif(avg(speed), 0) AS density
 FROM typed WHERE direction IS NOT NULL AND coalesce(speed, flow) IS NOT NULL GROUP BY ALL"""
 
 SPEED_DENSITY_FIT = f"""WITH {_SPEED_OR_FLOW},
