@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import LOCAL_ZONE, parse_request_time
@@ -25,20 +25,19 @@ _POSITION_VERSION = (
 )
 
 
-def requested_time(spark: SparkSession, start: str | None, zone: str = LOCAL_ZONE) -> Column:
-    """Return the instant that a user's text asks for, as a literal. No text asks for now."""
+def requested_time(spark: SparkSession, start: str | None, zone: str = LOCAL_ZONE) -> datetime:
+    """Return the second that a user's text asks for. No text asks for now."""
     if not start:
-        return F.lit(datetime.now(UTC))
-    (micros,) = spark.range(1, numPartitions=1).select(F.unix_micros(parse_request_time(F.lit(start), zone))).first()
-    if micros is None:
+        return datetime.now(UTC)
+    (second,) = spark.range(1, numPartitions=1).select(F.unix_seconds(parse_request_time(F.lit(start), zone))).first()
+    if second is None:
         raise ValueError(f"cannot read {start!r} as a time in the zone {zone!r}")
-    return F.timestamp_micros(F.lit(micros))
+    return datetime.fromtimestamp(second, UTC)
 
 
-def windows_at(spark: SparkSession, windows: Store, time: Column) -> DataFrame:
+def windows_at(spark: SparkSession, windows: Store, time: datetime) -> DataFrame:
     """Return the stored windows of the interval that a time asks for, reading only their dates."""
-    lo, hi = interval_at(time)
-    return overlapping(windows.windows(spark, between=(lo, hi)), lo, hi)
+    return overlapping(windows.windows(spark, around=time), *interval_at(F.lit(time)))
 
 
 def look_up(
@@ -57,7 +56,7 @@ def refresh_live_table(
     """Replace the whole live table by the lookup for ``now``, even if that is empty."""
     table = Table(spark, path, _LOCATED_WINDOW)
     table.overwrite(
-        attach_stations(windows_at(spark, windows, F.lit(now or datetime.now(UTC))), stations.stations(spark))
+        attach_stations(windows_at(spark, windows, now or datetime.now(UTC)), stations.stations(spark))
     )
     return table
 

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadflow.schemas import column_names
 
+# Spark ignores the files and folders whose names do not match this.
+_VISIBLE = "[^_.]*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -36,13 +39,19 @@ def belongs_to_stream(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_spark_metadata")
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """Count the files and folders that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite a path unless it is new or holds nothing but a batch job's output files."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return
-    visible, parts = (len(system.globStatus(_locate(spark, f"{path}/{names}")[1])) for names in ("[^_.]*", "part-*"))
-    if visible > parts or system.isFile(location) or belongs_to_stream(spark, path):
+    has_others = count_matches(spark, f"{path}/{_VISIBLE}") > count_matches(spark, f"{path}/part-*")
+    if has_others or system.isFile(location) or belongs_to_stream(spark, path):
         raise ValueError(f"{path} holds something other than the output of an earlier run, and is left alone")
 
 
@@ -110,8 +119,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
 def parquet_sink(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
     """Append a stream to a folder exactly once.
 
-    The folder belongs to that one stream. Read it by its root, so that its commit log applies.
+    The folder belongs to that one stream and its checkpoint. Read it by its root, so that its
+    commit log applies.
     """
+    spark = rows.sparkSession
+    if not belongs_to_stream(spark, path) and count_matches(spark, f"{path}/{_VISIBLE}"):
+        raise ValueError(f"{path} already holds files, which a stream's commit log would hide from readers")
     writer = rows.writeStream.format("parquet").option("path", path).outputMode("append")
     return writer.partitionBy(*partition_by) if partition_by else writer
 

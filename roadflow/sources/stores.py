@@ -4,14 +4,14 @@ Both kinds give ``STORED_WINDOW`` and ``STORED_STATION`` rows, whatever their ow
 """
 
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadflow.functions.times import utc_date
 from roadflow.schemas import STATION, STORED_STATION, STORED_WINDOW, WINDOW, column_names
-from roadflow.sources.files import parquet_sink, read_parquet
+from roadflow.sources.files import belongs_to_stream, count_matches, exists, parquet_sink, read_parquet
 from roadflow.sources.tables import BY_WINDOW_DATE
 
 _WINDOW_DOCUMENT = (
@@ -26,14 +26,20 @@ class FolderStore:
 
     path: str
 
-    def windows(self, spark: SparkSession, between: tuple[Column, Column] | None = None) -> DataFrame:
-        """Return the stored windows; with ``between``, at least those that touch that interval."""
-        date = F.col(BY_WINDOW_DATE.name)
-        rows = spark.read.schema(f"{STORED_WINDOW}, {BY_WINDOW_DATE.name} date").parquet(self.path)
-        if between:
-            lo, hi = between
-            # A window may have begun the day before. A store that is not split has no dates.
-            rows = rows.filter(date.isNull() | date.between(utc_date(lo) - 1, utc_date(hi)))
+    def windows(self, spark: SparkSession, around: datetime | None = None) -> DataFrame:
+        """Return the stored windows; with ``around``, at least those that start on that UTC day or the one before."""
+        name = BY_WINDOW_DATE.name
+        reader = spark.read.schema(f"{STORED_WINDOW}, {name} date")
+        if around is None or not count_matches(spark, f"{self.path}/{name}=*"):
+            rows = reader.parquet(self.path)
+        else:
+            days = [around.astimezone(UTC).date() - timedelta(back) for back in range(2)]
+            if belongs_to_stream(spark, self.path):
+                rows = reader.parquet(self.path).filter(F.col(name).isin(days))
+            else:
+                # Naming the folders spares a lookup the listing of the whole history.
+                folders = (f"{self.path}/{name}={day}" for day in days)
+                rows = reader.parquet(*(folder for folder in folders if exists(spark, folder)))
         # Tables from batch jobs hold each window once and need no record ids.
         return rows.select(F.zeroifnull("record_id").alias("record_id"), *column_names(WINDOW))
 
@@ -44,9 +50,8 @@ class FolderStore:
     def window_sink(self, windows: DataFrame) -> DataStreamWriter:
         """Append a stream of windows, split by date. The time of its batch is a row's record id."""
         record_id = F.unix_micros(F.current_timestamp()).alias("record_id")
-        return parquet_sink(
-            windows.select(record_id, *column_names(WINDOW), BY_WINDOW_DATE.value()), self.path, BY_WINDOW_DATE.name
-        )
+        rows = windows.select(record_id, *column_names(WINDOW), BY_WINDOW_DATE.value())
+        return parquet_sink(rows, self.path, BY_WINDOW_DATE.name)
 
     def station_sink(self, stations: DataFrame) -> DataStreamWriter:
         """Append a stream of stations. They count as stored, and in order, by their ``published_at``."""
@@ -65,8 +70,8 @@ class MongoStore:
     database: str
     collection: str
 
-    def windows(self, spark: SparkSession, between: tuple[Column, Column] | None = None) -> DataFrame:
-        """Return the stored windows. Filters on them reach the database without ``between``."""
+    def windows(self, spark: SparkSession, around: datetime | None = None) -> DataFrame:
+        """Return the stored windows. Filters on them reach the database without ``around``."""
         documents = self._documents(spark, _WINDOW_DOCUMENT)
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         return documents.withColumns(bounds).select(*column_names(STORED_WINDOW))

@@ -40,9 +40,8 @@ class FolderTopic:
         if not skip_until:
             newest = None
             if start == "latest":
-                (newest,) = (
-                    spark.read.schema(MESSAGE).parquet(self.path).select(F.unix_micros(F.max(written_at))).first()
-                )
+                published = spark.read.schema(MESSAGE).parquet(self.path)
+                (newest,) = published.select(F.unix_micros(F.max(written_at))).first()
             skip_until = str(newest or "earliest")
             files.write_note(spark, note, skip_until)
         messages = files.stream_parquet(spark, self.path, MESSAGE, self.max_files_per_batch)

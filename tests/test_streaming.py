@@ -298,6 +298,13 @@ def test_a_batch_job_refuses_the_topic_of_a_stream(spark, awkward, tmp_path):
         topic.publish(source.read(spark))
 
 
+def test_a_stream_refuses_a_folder_whose_files_it_would_hide(spark, awkward, tmp_path):
+    source, topic = Dataset(spark, awkward).stations_topic(), FolderTopic(str(tmp_path / "topic"))
+    topic.publish(source.read(spark))
+    with pytest.raises(ValueError, match="already holds files"):
+        topic.sink(source.subscribe(spark, "earliest", str(tmp_path / "progress")))
+
+
 def test_one_failing_query_stops_the_others(spark, tmp_path):
     write_rows(tmp_path / "in" / "0.parquet", [window(1, 1, at("12:00"))], schemas.STORED_WINDOW)
     rows, run = stream_parquet(spark, str(tmp_path / "in"), schemas.STORED_WINDOW), Run(str(tmp_path / "progress"))
