@@ -1,36 +1,37 @@
 """Connected components of a graph, for chains of any length."""
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.session import materialize, scratch_folder
+from roadflow.session import stash
 
 EDGES_PER_TASK = 200_000
 
-_EDGE = "a string, b string"
+# Tasks receive this module's functions with their code, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` of the edges ``a``-``b`` with a ``component``: any one node of it.
+    """Label each ``node`` of the edges ``a``-``b`` (text or numbers) with a ``component``: any one node of it.
 
     In each step every task merges the nodes that its own edges connect, and the graph is
     contracted to one node per merged group. Groups are led by a node chosen by hash, so even a
     long chain shrinks by a constant share per step (Bögeholz, Brand and Todor, 'In-database
     connected component analysis', 2020). A task holds about ``edges_per_task`` edges at most.
     """
-    spark = edges.sparkSession
-    folder = scratch_folder(spark)
-    edges = materialize(edges.select("a", "b"))
+    edges = stash(edges.select("a", "b"))
     remaining = edges.count()
     leaders = []
     while remaining > edges_per_task:
         step = len(leaders)
-        merged = materialize(_merge_in_tasks(edges, math.ceil(remaining / edges_per_task), step))
+        merged = stash(_merge_in_tasks(edges, math.ceil(remaining / edges_per_task), step))
         leader = merged.groupBy("node").agg(F.min(F.struct("priority", "component")).component.alias("component"))
         leaders.append(leader)
         contracted = (
@@ -41,9 +42,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
             .distinct()
         )
-        # Unlike a checkpoint, a written table gives the next step's joins a true size.
-        contracted.write.parquet(f"{folder}/{step}")
-        edges = spark.read.schema(_EDGE).parquet(f"{folder}/{step}")
+        edges = stash(contracted)
         remaining = edges.count()
 
     labels = _merge_in_tasks(edges, 1, len(leaders)).select("node", "component")
@@ -55,6 +54,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def local_components(a: np.ndarray, b: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+    """Join the groups of numbered nodes that edges connect; ``leaders`` has the smallest node of each one's group."""
+    while (leaders[a] != leaders[b]).any():
+        np.minimum.at(leaders, np.maximum(leaders[a], leaders[b]), np.minimum(leaders[a], leaders[b]))
+        while (leaders[leaders] != leaders).any():
+            leaders = leaders[leaders]
+    return leaders
+
+
 def _merge_in_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Label nodes with the lowest-priority node that the edges of the same task connect them to."""
 
@@ -69,15 +77,12 @@ def _merge_in_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
         priority[codes] = np.concatenate([table["a_priority"].to_numpy(), table["b_priority"].to_numpy()])
         by_priority = np.argsort(priority)
         a, b = np.split(np.argsort(by_priority)[codes], 2)
-        parent = np.arange(len(priority))
-        while (parent[a] != parent[b]).any():
-            np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
+        parent = local_components(a, b, np.arange(len(priority)))
         nodes = ends.dictionary.take(by_priority)
         yield pa.record_batch(
             {"node": nodes, "component": nodes.take(parent), "priority": priority[by_priority][parent]}
         )
 
     prioritized = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    return prioritized.repartition(tasks, "a", "b").mapInArrow(merge, "node string, component string, priority bigint")
+    node = edges.schema["a"].dataType.simpleString()
+    return prioritized.repartition(tasks, "a", "b").mapInArrow(merge, f"node {node}, component {node}, priority bigint")

@@ -71,3 +71,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, readable by column, and of a size that joins can plan with."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
