@@ -122,10 +122,11 @@ def hash_values(values: pa.Array) -> np.ndarray:
     at_every_byte = np.ndarray(len(data), "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,))
     chunks = (lengths + 7) >> 3
     bounds = offsets_of(chunks)
-    place = ranges(np.zeros_like(chunks), chunks)
-    parts = at_every_byte[np.repeat(offsets[:-1], chunks) + 8 * place]
+    ends = np.repeat(offsets[1:], chunks)
+    remaining = np.repeat(lengths, chunks) - 8 * ranges(np.zeros_like(chunks), chunks)
+    parts = at_every_byte[ends - remaining]
     parts[bounds[1:] - 1] <<= (8 * (8 * chunks - lengths)).astype(np.uint64)
-    return np.add.reduceat(scramble(parts + (place + 1).astype(np.uint64) * _GOLDEN), bounds[:-1])
+    return np.add.reduceat(scramble(parts + remaining.view(np.uint64) * _GOLDEN), bounds[:-1])
 
 
 def hash_runs(values: np.ndarray, length: int) -> np.ndarray:
