@@ -1,14 +1,16 @@
 """Strict JSON reading that never fails: broken input gives null."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # By default Spark also accepts single quotes, and NaN as a number even when it is quoted.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The SQL types that Spark gives to JSON numbers, and to integers of any size or strings.
-_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
-_IDENTIFIER_TYPES = r"^(BIGINT|DECIMAL\((19|[23]\d),0\)|STRING)"
+# A field name that no payload can know, and the character that ``tagged`` puts in front of strings.
+END_MARK = f"end_{secrets.token_hex(8)}"
+TAG = "s"
 
 
 def evaluated_once(value: Column) -> Column:
@@ -27,11 +29,29 @@ def payload_text(payload: Column) -> Column:
 
 
 def enveloped(text: Column) -> Column:
-    """Wrap JSON text in an object whose last field is reached only if the text is one whole value.
+    """Wrap JSON text in an array whose second and last element has ``END_MARK`` only if the text is one whole value.
 
     Spark's parsers stop after the first value and would overlook whatever follows it.
     """
-    return F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
+
+
+def json_shape(text: Column) -> Column:
+    """Describe the fields and types of JSON text; one that is broken or repeats a name may give null.
+
+    Text that is one whole value never has the same shape as text that is not.
+    """
+    wrapped = F.concat(F.lit(f'{{"before_{END_MARK}":'), text, F.lit(f',"{END_MARK}":true}}'))
+    return F.schema_of_variant(F.try_parse_json(wrapped))
+
+
+def tagged(text: Column) -> Column:
+    """Put ``TAG`` at the start of every string in valid JSON text, names included.
+
+    Read as text, which drops the quotes, each value then still shows its type by its first character.
+    Variants would show it too, but they refuse a whole value if any object within repeats a name.
+    """
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{TAG}$1"')
 
 
 def lacks_field(text: Column, name: str) -> Column:
@@ -57,25 +77,31 @@ def is_object(element_text: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """Name the JSON type of a variant; an absent value gives null."""
-    sql_type = F.schema_of_variant(value)
+    """Name the JSON type of a ``tagged`` value that was read as text."""
+    first = F.left(value, F.lit(1))
     return (
-        F.when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.rlike(_NUMBER_TYPES), "number")
-        .when(sql_type == "VOID", "null")
-        .otherwise(F.lower(sql_type))
+        F.when(value.isNull(), "null")
+        .when(first == TAG, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
 
 
+def untagged(value: Column) -> Column:
+    """Return a ``tagged`` string or name as it was."""
+    return F.substr(value, F.lit(len(TAG) + 1))
+
+
 def json_number(value: Column) -> Column:
-    """Return a variant as a double if it is a JSON number. Quoted numbers give null."""
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), value.try_cast("double"))
+    """Return a ``tagged`` value as a double if it is a JSON number. Quoted numbers give null."""
+    return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
 def json_identifier(value: Column) -> Column:
-    """Return a variant as text if it is a JSON integer or string."""
-    return F.when(F.schema_of_variant(value).rlike(_IDENTIFIER_TYPES), value.cast("string"))
+    """Return a ``tagged`` value as text if it is a JSON integer or string."""
+    return F.when(value.startswith(TAG), untagged(value)).when(value.rlike(r"^-?\d+$"), value)
 
 
 def finite(number: Column) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.payloads import (
     STRICT,
+    TAG,
     element_texts,
     evaluated_once,
     is_object,
     json_identifier,
     json_number,
-    json_type,
     lacks_field,
+    tagged,
 )
 from roadflow.operators.records import with_parsed_object
 from roadflow.schemas import READING, STATION, column_names
@@ -74,37 +75,61 @@ def _with_station(items: DataFrame, sensor_type: str) -> DataFrame:
     return items.select("*", evaluated_once(station).alias("station"))
 
 
-def flatten_readings(snapshots: DataFrame) -> DataFrame:
-    """Give one reading per sensor of each station in each poll, with the poll's ``fetched_at``.
+def _sensor_schema() -> str:
+    return ", ".join(" ".join(field) for field in SENSOR_FIELDS.values())
+
 
-    Nothing is cleaned. Fields that are absent or of the wrong type are null. A station's sensors
-    are parsed together, and one by one only if that fails.
+def poll_items(snapshots: DataFrame) -> DataFrame:
+    """Parse polls into one row per station, from which both their readings and their rejects follow.
+
+    A station's sensors are parsed together. Only a ``suspect`` item, where that fails or finds a null,
+    keeps its text to be taken apart.
     """
-    schema = ", ".join(" ".join(field) for field in SENSOR_FIELDS.values())
+    sensors = F.col("station.sensorValues")
+    return (
+        _with_station(_top_level_items(snapshots, "stations"), f"struct<{_sensor_schema()}>")
+        .withColumn("suspect", sensors.isNull() | F.exists(sensors, F.isnull))
+        .withColumn("text", F.when(F.col("suspect"), F.col("text")))
+    )
+
+
+def readings_of(items: DataFrame) -> DataFrame:
+    """Give one reading per sensor of ``poll_items``, with its poll's ``snapshot_id`` and ``fetched_at``."""
     text = F.col("text")
     texts = element_texts(text, "sensorValues", F.from_json(text, "sensorValues array<string>", STRICT).sensorValues)
-    one_by_one = F.transform(F.filter(texts, is_object), lambda sensor: F.from_json(sensor, schema, STRICT))
+    one_by_one = F.transform(F.filter(texts, is_object), lambda sensor: F.from_json(sensor, _sensor_schema(), STRICT))
     return (
-        _with_station(_top_level_items(snapshots, "stations"), f"struct<{schema}>")
-        .filter(F.isnotnull("station"))
+        items.filter(F.isnotnull("station"))
         .select(
+            "snapshot_id",
             "fetched_at",
             F.col("station.id").alias("station_id"),
             F.explode(F.coalesce("station.sensorValues", one_by_one)).alias("sensor"),
         )
         .filter(F.isnotnull("sensor"))
         .withColumns({column: F.col(f"sensor.{name}") for column, (name, _) in SENSOR_FIELDS.items()})
-        .select(*column_names(READING), "fetched_at")
+        .select(*column_names(READING), "fetched_at", "snapshot_id")
     )
 
 
+def flatten_readings(snapshots: DataFrame) -> DataFrame:
+    """Give one reading per sensor of each station in each poll, with the poll's ``fetched_at``.
+
+    Nothing is cleaned. Fields that are absent or of the wrong type are null.
+    """
+    return readings_of(poll_items(snapshots)).drop("snapshot_id")
+
+
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     """List every document, station and sensor that ``flatten_readings`` skips, with its JSON path."""
+    return poll_rejects_of(poll_items(snapshots))
+
+
+def poll_rejects_of(items: DataFrame) -> DataFrame:
+    """List the rejects among ``poll_items``."""
     text, station = F.col("text"), F.col("station")
     sensors, is_station = station.sensorValues, F.isnotnull("position")
-    # Skimming tells the few stations that are worth taking apart.
-    skimmed = _with_station(_top_level_items(snapshots, "stations"), "struct<unused string>")
-    suspects = skimmed.filter(sensors.isNull() | F.exists(sensors, F.isnull)).drop("station")
+    suspects = items.filter("suspect").drop("station")
 
     station_fault = F.when(is_station & station.isNull(), "station is no object").when(
         is_station & sensors.isNull() & ~lacks_field(text, "sensorValues"), "sensorValues is no array"
@@ -148,50 +173,61 @@ def catalog_items(catalogs: DataFrame) -> DataFrame:
     A feature that leaves out its geometry or coordinates is a station at an unknown place, with
     altitude 0. One that states them as null, or gives fewer than three, is rejected.
     """
-    text, feature = F.col("text"), F.col("feature")
+    text, feature, axes = F.col("text"), F.col("feature"), F.col("axes")
     is_feature = F.col("position").isNotNull()
-    parsed = F.when(is_feature & is_object(text), F.from_json(text, "id variant, geometry variant", STRICT))
-    coordinates = F.try_variant_get(feature.geometry, "$.coordinates", "variant")
-    axes = coordinates.try_cast("array<variant>")
+    identifier, geometry, coordinates = (f"{TAG}{name}" for name in ("id", "geometry", "coordinates"))
+    parsed = F.from_json(tagged(text), f"{identifier} string, {geometry} string", STRICT)
+    shape = feature[geometry]
+    listed = F.from_json(shape, f"{coordinates} array<string>", STRICT)[coordinates]
+    no_geometry = shape.isNull() & lacks_field(text, "geometry")
+    unplaced = no_geometry | (axes.isNull() & lacks_field(shape, coordinates))
     cause = (
         F.when(F.isnotnull("document_fault"), "document")
-        .when(is_feature & feature.isNull(), "feature")
-        .when(json_type(feature.geometry) != "object", "geometry")
-        .when(coordinates.isNotNull() & (F.zeroifnull(F.array_size(axes)) < 3), "coordinates")
+        .when(~is_feature, None)
+        .when(feature.isNull(), "feature")
+        .when(~no_geometry & ~is_object(shape), "geometry")
+        .when(~unplaced & (F.zeroifnull(F.array_size(axes)) < 3), "coordinates")
     )
     return (
         _top_level_items(catalogs, "features")
-        .select("*", evaluated_once(parsed).alias("feature"))
+        .select("*", evaluated_once(F.when(is_feature & is_object(text), parsed)).alias("feature"))
+        .select("*", evaluated_once(F.when(is_object(shape), listed)).alias("axes"))
         .withColumns(
             {
-                "station_id": json_identifier(feature.id),
+                "station_id": json_identifier(feature[identifier]),
                 "longitude": json_number(F.get(axes, 0)),
                 "latitude": json_number(F.get(axes, 1)),
-                "altitude": F.when(coordinates.isNull(), 0.0).otherwise(json_number(F.get(axes, 2))),
+                "altitude": F.when(unplaced, 0.0).otherwise(json_number(F.get(axes, 2))),
                 "cause": cause,
             }
         )
-        .drop("feature")
+        .drop("feature", "axes")
     )
 
 
+def stations_of(items: DataFrame) -> DataFrame:
+    """Give the accepted ``catalog_items``, each with its catalog and its ``position`` there."""
+    accepted = items.filter(F.isnotnull("position") & F.isnull("cause"))
+    return accepted.select(*column_names(STATION), "fetched_at", "catalog_id", "position")
+
+
 def flatten_stations(catalogs: DataFrame) -> DataFrame:
     """Give one station per accepted feature of each catalog, with the catalog's ``fetched_at``."""
-    accepted = catalog_items(catalogs).filter(F.isnotnull("position") & F.isnull("cause"))
-    return accepted.select(*column_names(STATION), "fetched_at")
+    return stations_of(catalog_items(catalogs)).drop("catalog_id", "position")
 
 
 def catalog_rejects(catalogs: DataFrame) -> DataFrame:
     """List every document and feature that ``flatten_stations`` skips, with its JSON path."""
-    return (
-        catalog_items(catalogs)
-        .filter(F.isnotnull("cause"))
-        .select(
-            "catalog_id",
-            _json_path(features="position").alias("path"),
-            "cause",
-            "station_id",
-            F.col("text").alias("offending_text"),
-            "fetched_at",
-        )
+    return catalog_rejects_of(catalog_items(catalogs))
+
+
+def catalog_rejects_of(items: DataFrame) -> DataFrame:
+    """List the rejects among ``catalog_items``."""
+    return items.filter(F.isnotnull("cause")).select(
+        "catalog_id",
+        _json_path(features="position").alias("path"),
+        "cause",
+        "station_id",
+        F.col("text").alias("offending_text"),
+        "fetched_at",
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.payloads import STRICT, enveloped, evaluated_once, json_type, payload_text
+from roadflow.functions.payloads import STRICT, evaluated_once, json_shape, json_type, payload_text, tagged, untagged
 from roadflow.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds_between
 from roadflow.operators.cleaning import checked_readings, speeds_in_messages, with_event_ts
 from roadflow.operators.documents import with_document
@@ -83,7 +83,7 @@ def payload_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
     text = F.col("text")
     # A payload that is broken or repeats a name has no variant shape; it stands for itself.
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json(enveloped(text))), F.concat(F.lit("text "), text))
+    shape = F.coalesce(json_shape(text), F.concat(F.lit("text "), text))
     shapes = (
         reduce(DataFrame.unionByName, labelled)
         .groupBy("topic", shape.alias("shape"))
@@ -94,11 +94,12 @@ def payload_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
             F.max("published_at").alias("last_seen"),
         )
     )
-    entries = F.when(F.isnotnull("object"), F.map_entries(F.from_json(text, "map<string, variant>", STRICT)))
+    entries = F.when(F.isnotnull("object"), F.map_entries(F.from_json(tagged(text), "map<string, string>", STRICT)))
     last_first = F.col("entries")
     last_values = F.filter(last_first, lambda entry, i: F.array_position(last_first.key, entry.key) == i + 1)
     fields = F.transform(
-        last_values, lambda entry: F.struct(entry.key.alias("field"), json_type(entry.value).alias("json_type"))
+        last_values,
+        lambda entry: F.struct(untagged(entry.key).alias("field"), json_type(entry.value).alias("json_type")),
     )
     malformed = F.array(F.struct(F.lit("").alias("field"), F.lit("malformed").alias("json_type")))
     return (

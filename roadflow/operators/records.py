@@ -3,30 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.payloads import STRICT, enveloped, finite, payload_text, to_json_text
+from roadflow.functions.payloads import END_MARK, STRICT, enveloped, evaluated_once, finite, payload_text, to_json_text
 from roadflow.schemas import column_names
 
 
 def with_parsed_object(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
     """Add a struct parsed from text that is a complete JSON object; any other text gives null.
 
-    A field that is absent or of the wrong type is null, and the other fields survive. Like
-    ``evaluated_once``, this parses in a generator, so that later filters do not parse again.
+    A field that is absent or of the wrong type is null, and the other fields survive.
     """
-    envelope = F.from_json(enveloped(text), f"content struct<{schema}>, complete boolean", STRICT)
-    opened = rows.select("*", F.inline(F.array(envelope)).alias("_content", "_complete"))
-    return opened.select(*rows.columns, F.when(F.col("_complete"), F.col("_content")).alias(name))
+    envelope = F.col("_envelope")
+    parsed = F.from_json(enveloped(text), f"array<struct<{schema}, {END_MARK} boolean>>", STRICT)
+    whole = (F.array_size(envelope) == 2) & F.get(envelope, 1)[END_MARK]
+    opened = rows.select("*", evaluated_once(parsed).alias("_envelope"))
+    return opened.select(*rows.columns, F.when(whole, F.get(envelope, 0).dropFields(END_MARK)).alias(name))
 
 
-def encode_records(rows: DataFrame, schema: str, published_at: Column) -> DataFrame:
+def encode_records(rows: DataFrame, schema: str, published_at: Column, sequence: Column | None = None) -> DataFrame:
     """Turn rows into messages keyed by station, whose value is a JSON object of the schema's fields.
 
-    Null fields are written as null, and so are NaN and the infinities.
+    Null fields are written as null, and so are NaN and the infinities. ``sequence`` becomes the
+    ``message_id``, which orders the messages that are published at one instant.
     """
     types = dict(rows.dtypes)
     fields = [finite(F.col(name)).alias(name) if types[name] == "double" else name for name in column_names(schema)]
     return rows.select(
-        F.lit(None).cast("bigint").alias("message_id"),
+        F.lit(sequence).cast("bigint").alias("message_id"),
         published_at.alias("published_at"),
         F.col("station_id").cast("string").cast("binary").alias("message_key"),
         to_json_text(F.struct(*fields)).cast("binary").alias("message_value"),
