@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import DEFAULT_RULE, CongestionRule
-from roadflow.functions.times import DAY, MINUTE, period_number, seconds_between
+from roadflow.functions.times import DAY, MINUTE, period_number, seconds_between, shift
 from roadflow.schemas import WINDOW, column_names
 
 WINDOW_KEY = ("station_id", "window_start")
@@ -19,6 +19,9 @@ TOTALS = ("vehicle_count", "readings", "speed_sum")
 # Valid readings that agree in these columns are copies of one measurement.
 MEASUREMENT = ("station_id", "entry_id", "event_ts", "value")
 
+# Spark's watermark starts in 1970 and drops all that lies before. This reaches back beyond the year 0.
+_CLOCK_HEAD_START = 720_000 * DAY
+
 
 @dataclass(frozen=True)
 class WindowSettings:
@@ -42,6 +45,15 @@ class WindowSettings:
         """Assign a time to each of the [start, end) windows that hold it."""
         return F.window(time, f"{self.length} seconds", f"{self.slide} seconds")
 
+    @property
+    def clock_offset(self) -> int:
+        """By how many seconds a stream's clock runs ahead of event time: a whole number of slides."""
+        return -(-_CLOCK_HEAD_START // self.slide) * self.slide
+
+    def event_times(self, **clock_times: str) -> dict[str, Column]:
+        """Turn columns that follow from ``with_watermark`` back into event times, under the given names."""
+        return {name: shift(column, -self.clock_offset) for name, column in clock_times.items()}
+
 
 DEFAULT_SETTINGS = WindowSettings()
 
@@ -99,10 +111,15 @@ def congestion_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SET
 
 
 def with_watermark(speeds: DataFrame, arrived_at: str, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Let a stream's clock trail its newest event time. Only valid readings may move that clock."""
+    """Let a stream's clock trail its newest event time. Only valid readings may move that clock.
+
+    ``event_ts`` is moved by the ``clock_offset``, so that even a sensor whose clock was reset is not late
+    from the start. ``event_times`` moves results back.
+    """
     if settings.max_clock_lead is not None:
         speeds = speeds.filter(seconds_between(arrived_at, "event_ts") <= settings.max_clock_lead)
-    return speeds.withWatermark("event_ts", f"{settings.lateness} seconds")
+    moved = speeds.withColumn("event_ts", shift("event_ts", settings.clock_offset))
+    return moved.withWatermark("event_ts", f"{settings.lateness} seconds")
 
 
 def closing_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -112,7 +129,7 @@ def closing_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTIN
     """
     clocked = with_watermark(speeds, "published_at", settings)
     totals = clocked.groupBy("station_id", settings.windows_of("event_ts")).agg(*_totals())
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    bounds = settings.event_times(window_start="window.start", window_end="window.end")
     return with_labels(totals.withColumns(bounds), settings.rule).select(*WINDOW_COLUMNS)
 
 
