@@ -7,14 +7,12 @@ from roadflow.operators import documents
 from roadflow.operators.cleaning import checked_readings, speed_readings
 from roadflow.operators.records import encode_records
 from roadflow.operators.sketches import hourly_activity_sketches
-from roadflow.schemas import CATALOG, READING, RECEIVED_READING, SNAPSHOT, STATION
+from roadflow.schemas import CATALOG, CATALOG_REJECT, READING, RECEIVED_READING, SNAPSHOT, SNAPSHOT_REJECT
 from roadflow.sources.documents import Documents
-from roadflow.sources.tables import Split, Table
+from roadflow.sources.tables import Split, Table, cached
 from roadflow.sources.topics import Topic
+from roadflow.streaming.ingest import CATALOGS
 
-_REJECT = "offending_text string, fetched_at timestamp"
-_SNAPSHOT_REJECT = f"snapshot_id bigint, path string, level string, station_id bigint, reason string, {_REJECT}"
-_CATALOG_REJECT = f"catalog_id bigint, path string, cause string, station_id string, {_REJECT}"
 _CLEAN_SPEED = (
     "station_id bigint, entry_id bigint, sensor_name string, event_ts timestamp, value double, received_at timestamp"
 )
@@ -25,24 +23,28 @@ _BY_RECEIVED_DATE = Split("received_date", "received_at", in_order=True)
 
 
 def quarantine_snapshots(spark: SparkSession, source: Documents, quarantine: str) -> Table:
-    """Write what ingest must skip in saved polls, with the offending text, to a table."""
-    table = Table(spark, quarantine, _SNAPSHOT_REJECT, _BY_FETCHED_DATE)
-    table.overwrite(documents.snapshot_rejects(source.read(spark, SNAPSHOT)))
-    return table
+    """Add what ingest must skip in saved polls, with the offending text, to a table."""
+    return _set_aside(documents.snapshot_rejects(source.read(spark, SNAPSHOT)), quarantine, SNAPSHOT_REJECT)
 
 
 def quarantine_catalogs(spark: SparkSession, source: Documents, quarantine: str) -> Table:
-    """Write what ingest must skip in saved catalogs, with the offending text, to a table."""
-    table = Table(spark, quarantine, _CATALOG_REJECT, _BY_FETCHED_DATE)
-    table.overwrite(documents.catalog_rejects(source.read(spark, CATALOG)))
-    return table
+    """Add what ingest must skip in saved catalogs, with the offending text, to a table."""
+    return _set_aside(documents.catalog_rejects(source.read(spark, CATALOG)), quarantine, CATALOG_REJECT)
 
 
 def publish_catalogs(spark: SparkSession, source: Documents, topic: Topic, quarantine: str) -> None:
     """Announce every station of the saved catalogs, anew on each run, and set aside the rest."""
-    stations = documents.flatten_stations(source.read(spark, CATALOG))
-    topic.publish(encode_records(stations, STATION, F.col("fetched_at")))
-    quarantine_catalogs(spark, source, quarantine)
+    with cached(CATALOGS.items(source.read(spark, CATALOG))) as items:
+        topic.publish(CATALOGS.messages(CATALOGS.records(items)))
+        _set_aside(CATALOGS.rejects(items), quarantine, CATALOG_REJECT)
+
+
+def _set_aside(rejects: DataFrame, quarantine: str, schema: str) -> Table:
+    """Merge rejects by document and path, so that a run neither repeats nor erases those of another."""
+    key = [*rejects.columns[:2], "fetched_at"]
+    table = Table(rejects.sparkSession, quarantine, schema, _BY_FETCHED_DATE)
+    table.merge(rejects, lambda stored, new: new.unionByName(stored.join(new, key, "left_anti")))
+    return table
 
 
 def republish_readings(readings: DataFrame, topic: Topic) -> None:

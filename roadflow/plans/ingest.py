@@ -12,7 +12,7 @@ from roadflow.sources.files import read_parquet, spread
 from roadflow.sources.stores import FolderStore
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming.consumers import archive_readings, store_stations
-from roadflow.streaming.ingest import ingest_snapshots
+from roadflow.streaming.ingest import POLLS, ingest
 from roadflow.streaming.runs import finish
 
 
@@ -28,7 +28,7 @@ def ingest_sensor_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, out = Dataset(spark, folder), scratch_folder(spark)
     topic = FolderTopic(f"{out}/topic")
-    finish(*ingest_snapshots(spark, data.polls(), topic, f"{out}/quarantine", data.run_over("sensor_snapshots")))
+    finish(ingest(spark, POLLS, data.polls(), topic, f"{out}/quarantine", data.run_over("sensor_snapshots")))
     return _published(spark, topic, READING, "message_key")
 
 

@@ -4,7 +4,16 @@
 SNAPSHOT = "snapshot_id bigint, feed string, fetched_at timestamp, body string"
 CATALOG = "catalog_id bigint, feed string, fetched_at timestamp, body string"
 
-# A record of either topic. message_id is null where the topic assigns none.
+# What ingest sets aside, and what it made of each response.
+_REJECT = "offending_text string, fetched_at timestamp"
+SNAPSHOT_REJECT = f"snapshot_id bigint, path string, level string, station_id bigint, reason string, {_REJECT}"
+CATALOG_REJECT = f"catalog_id bigint, path string, cause string, station_id string, {_REJECT}"
+LEDGER = (
+    "kind string, document_id bigint, feed string, fetched_at timestamp, "
+    "size_bytes bigint, outcome string, published bigint, rejected bigint"
+)
+
+# A record of either topic. message_id orders those of one instant, and is null where nothing does.
 MESSAGE = "message_id bigint, published_at timestamp, message_key binary, message_value binary"
 
 # The JSON payloads of the readings topic and the stations topic.
@@ -34,6 +43,7 @@ WINDOW = (
 WINDOW_WITH_TOTALS = f"{WINDOW}, readings bigint, speed_sum double, previous_count bigint"
 
 # The two append-only stores. Within a station, a higher record_id was inserted later.
+# Station records that a stream stored for one instant share theirs, and a further message_id orders them.
 STORED_WINDOW = f"record_id bigint, {WINDOW}"
 STORED_STATION = f"record_id bigint, stored_at timestamp, {STATION}"
 

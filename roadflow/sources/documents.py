@@ -1,12 +1,16 @@
 """Saved responses of the sensor feed: polls of all sensors, and catalogs of the stations."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import column_names
-from roadflow.sources.files import read_parquet, spread, stream_parquet
+from roadflow.sources import files
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LOG_ENTRY = "path string, timestamp bigint, batchId bigint"
 
 
 @dataclass(frozen=True)
@@ -19,36 +23,79 @@ class DocumentTable:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Return the responses saved so far."""
-        return spread(read_parquet(spark, self.path, schema), self.tasks)
+        return files.spread(files.read_parquet(spark, self.path, schema), self.tasks)
 
     def follow(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Stream the responses saved so far and those that arrive later."""
-        return spread(stream_parquet(spark, self.path, schema, self.max_files_per_batch), self.tasks)
+        """Stream the responses saved so far and those that arrive later. Pass each batch through ``completed``."""
+        return files.spread(files.stream_parquet(spark, self.path, schema, self.max_files_per_batch), self.tasks)
+
+    def completed(self, batch: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+        """Return a batch of ``follow`` as it is; a table has a row even for an empty response."""
+        return batch
 
 
 @dataclass(frozen=True)
 class DocumentFiles:
     """Responses kept one per file, in a folder per feed, as a collector would drop them.
 
-    A response's id is the hash of its path, and it counts as fetched when its file was written.
-    Spark skips empty files.
+    A response's id is the number that its file is named by, as in ``north/17.json``, or else a hash of its
+    feed and name. It counts as fetched when its file was written. A file of no bytes has an empty body.
     """
 
     path: str
+    tasks: int | None = None
+    max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Return the responses saved so far."""
-        return _as_documents(spark.read.text(self.path, wholetext=True, recursiveFileLookup=True), schema)
+        scanned = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        # Spark lists files of no bytes but gives no rows for them. Their times are looked up one by one.
+        listed = spark.createDataFrame([(path,) for path in scanned.inputFiles()], "path string")
+        read = scanned.select(_without_scheme("_metadata.file_path"))
+        skipped = listed.select("path", _without_scheme("path")).join(read, "name", "left_anti").select("path")
+        empty = [(path, files.modified_at(spark, path)) for (path,) in skipped.collect()]
+        empty_rows = _empty_documents(spark.createDataFrame(empty, "path string, timestamp bigint"))
+        return files.spread(_read_documents(scanned).union(empty_rows).toDF(*column_names(schema)), self.tasks)
 
     def follow(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Stream the responses saved so far and those that arrive later."""
-        return _as_documents(spark.readStream.text(self.path, wholetext=True, recursiveFileLookup=True), schema)
+        """Stream the responses saved so far and those that arrive later. Pass each batch through ``completed``."""
+        reader = files.file_stream(spark, self.max_files_per_batch).format("binaryFile").schema(_BINARY_FILE)
+        return files.spread(_read_documents(reader.load(self.path)).toDF(*column_names(schema)), self.tasks)
+
+    def completed(self, batch: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+        """Add to a batch of ``follow`` its files of no bytes, which only the checkpoint's list of files shows."""
+        spark = batch.sparkSession
+        offsets = range(_log_offset(spark, checkpoint, batch_id - 1) + 1, _log_offset(spark, checkpoint, batch_id) + 1)
+        logs = (f"{checkpoint}/sources/0/{offset}" for offset in offsets)
+        entries = spark.read.json([log if files.exists(spark, log) else f"{log}.compact" for log in logs], _LOG_ENTRY)
+        listed = _empty_documents(entries.filter(F.col("batchId") >= offsets.start)).toDF(*batch.columns).distinct()
+        return batch.union(listed.join(batch, batch.columns[:2], "left_anti"))
 
 
 Documents = DocumentTable | DocumentFiles
 
 
-def _as_documents(texts: DataFrame, schema: str) -> DataFrame:
+def _log_offset(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """Return the number of the last list of files that a batch covers."""
+    if batch_id < 0:
+        return -1
+    return json.loads(files.read_note(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1])["logOffset"]
+
+
+def _without_scheme(path: str) -> Column:
+    return F.regexp_replace(path, r"^\w+:/+", "").alias("name")
+
+
+def _documents(listed: DataFrame, path: Column, fetched_at: Column, body: Column) -> DataFrame:
+    feed, name = (F.split_part(path, F.lit("/"), F.lit(part)) for part in (-2, -1))
+    number = F.regexp_extract(name, r"^(-?\d+)(\.[a-zA-Z]\w*)?$", 1).try_cast("bigint")
+    return listed.select(F.coalesce(number, F.xxhash64(feed, name)), feed, fetched_at, body)
+
+
+def _read_documents(scanned: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    feed = F.split_part(path, F.lit("/"), F.lit(-2))
-    return texts.select(F.xxhash64(path), feed, "_metadata.file_modification_time", "value").toDF(*column_names(schema))
+    return _documents(scanned, path, F.col("modificationTime"), F.col("content").cast("string"))
+
+
+def _empty_documents(listed: DataFrame) -> DataFrame:
+    return _documents(listed, F.col("path"), F.timestamp_millis("timestamp"), F.lit(""))

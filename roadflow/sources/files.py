@@ -1,15 +1,19 @@
 """Parquet folders, and the few file operations that jobs need, on any Hadoop file system."""
 
 import secrets
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from roadflow.schemas import column_names
 
 # Spark ignores the files and folders whose names do not match this.
 _VISIBLE = "[^_.]*"
 
+# By default a stream silently ignores files a week older than the newest, such as a restored backlog.
+_ANY_AGE = "36500d"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -28,6 +32,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """Return when a file was last written, in milliseconds since the epoch."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getModificationTime()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Name the folders directly within a folder."""
     system, location = _locate(spark, path)
@@ -106,14 +116,35 @@ def append_parquet(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path, mode="append")
 
 
+def write_once(rows: DataFrame, folder: str, batch: str) -> None:
+    """Add rows to a folder as the named batch, which appears whole or not at all. A second call does nothing."""
+    spark = rows.sparkSession
+    if belongs_to_stream(spark, folder):
+        raise ValueError(f"a stream publishes to {folder}; its readers would not see other files")
+    if not exists(spark, f"{folder}/batch={batch}"):
+        hidden = f"{folder}/_pending-{secrets.token_hex(8)}"
+        rows.write.parquet(hidden)
+        rename(spark, hidden, f"{folder}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read a file, or all files in a folder, those of ``write_once`` included."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """Return a reader that takes in every file under a folder once, however old. It remembers all their names."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder and those that arrive there later."""
     system, location = _locate(spark, path)
     if system.isFile(location):
         # A stream takes a folder or a pattern, so the name becomes a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    return file_stream(spark, max_files).schema(schema).parquet(path)
 
 
 def parquet_sink(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:

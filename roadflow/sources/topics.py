@@ -1,5 +1,6 @@
 """Topics of keyed messages, in a Parquet folder or on a Kafka broker. Both give ``MESSAGE`` rows."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Literal
 
@@ -21,7 +22,7 @@ def _check_start(start: str) -> None:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic as a Parquet folder, filled either by one stream or by any number of batch jobs."""
+    """A topic as a Parquet folder, filled either by one stream's ``sink`` or by any number of ``publish`` calls."""
 
     path: str
     tasks: int | None = None
@@ -29,7 +30,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the messages published so far."""
-        return files.spread(files.read_parquet(spark, self.path, MESSAGE), self.tasks)
+        return files.spread(files.read_batches(spark, self.path, MESSAGE), self.tasks)
 
     def subscribe(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """Stream the messages. The first call on a checkpoint decides for good where they start."""
@@ -40,7 +41,7 @@ class FolderTopic:
         if not skip_until:
             newest = None
             if start == "latest":
-                published = spark.read.schema(MESSAGE).parquet(self.path)
+                published = files.read_batches(spark, self.path, MESSAGE)
                 (newest,) = published.select(F.unix_micros(F.max(written_at))).first()
             skip_until = str(newest or "earliest")
             files.write_note(spark, note, skip_until)
@@ -49,11 +50,9 @@ class FolderTopic:
             messages = messages.filter(written_at > F.timestamp_micros(F.lit(int(skip_until))))
         return files.spread(messages, self.tasks)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages."""
-        if files.belongs_to_stream(messages.sparkSession, self.path):
-            raise ValueError(f"a stream publishes to {self.path}; its readers would not see other files")
-        files.append_parquet(messages.write, self.path)
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Append a batch of messages, all at once. One with a name is appended only the first time."""
+        files.write_once(messages, self.path, batch or uuid.uuid4().hex)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Append a stream of messages, each exactly once."""
@@ -82,8 +81,8 @@ class KafkaTopic:
         limit = {"maxOffsetsPerTrigger": self.max_messages_per_batch} if self.max_messages_per_batch else {}
         return _from_kafka(spark.readStream.format("kafka").options(**self._source_options(start), **limit).load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send a batch of messages, each at least once."""
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Send a batch of messages, each at least once; the broker does not know a batch that comes again."""
         _to_kafka(messages).write.format("kafka").options(**self._sink_options()).mode("append").save()
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:

@@ -9,7 +9,7 @@ from roadflow.sources.documents import Documents
 from roadflow.sources.stores import FolderStore, Store
 from roadflow.sources.topics import FolderTopic, Start, Topic
 from roadflow.streaming.consumers import store_congestion, store_stations
-from roadflow.streaming.ingest import ingest_catalogs, ingest_snapshots
+from roadflow.streaming.ingest import CATALOGS, POLLS, ingest
 from roadflow.streaming.runs import Run, finish
 
 
@@ -22,6 +22,7 @@ class Deployment:
     window_store: Store
     station_store: Store
     quarantine: str
+    ledger: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str) -> "Deployment":
@@ -49,12 +50,14 @@ def run_application(
 
     Every stream has its own progress under the run's checkpoint, so running again resumes them all.
     """
-    readings, stations, quarantine = deployment.readings_topic, deployment.stations_topic, deployment.quarantine
+    readings, stations = deployment.readings_topic, deployment.stations_topic
+    ingests = (POLLS, "snapshots", snapshots, readings), (CATALOGS, "catalogs", catalogs, stations)
     window_store, station_store = deployment.window_store, deployment.station_store
     queries = []
     try:
-        queries += ingest_snapshots(spark, snapshots, readings, f"{quarantine}/snapshots", run.part("snapshots"))
-        queries += ingest_catalogs(spark, catalogs, stations, f"{quarantine}/catalogs", run.part("catalogs"))
+        for kind, name, source, topic in ingests:
+            rejects = f"{deployment.quarantine}/{name}"
+            queries.append(ingest(spark, kind, source, topic, rejects, run.part(name), deployment.ledger))
         if run.backlog:
             # A backlog is what a topic holds when its consumer starts.
             finish(*queries)

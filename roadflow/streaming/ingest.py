@@ -1,41 +1,90 @@
 """From saved feed responses to the two topics, as the responses arrive.
 
-Each job is two queries, one for the topic and one for the quarantine. Each query has a sink of
-its own that knows which batches it holds, so a restart repeats nothing in a folder.
+Each batch of responses is parsed once. The topic, the quarantine and the ledger then get their rows under
+the batch's name, so a restart repeats nothing in a folder.
 """
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.operators.documents import catalog_rejects, flatten_readings, flatten_stations, snapshot_rejects
+from roadflow.operators import documents
 from roadflow.operators.records import encode_records
-from roadflow.schemas import CATALOG, READING, SNAPSHOT, STATION
+from roadflow.schemas import CATALOG, LEDGER, READING, SNAPSHOT, STATION, column_names
 from roadflow.sources.documents import Documents
-from roadflow.sources.files import parquet_sink
+from roadflow.sources.files import write_once
+from roadflow.sources.tables import cached
 from roadflow.sources.topics import Topic
 from roadflow.streaming.runs import Run
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class ResponseKind:
+    """How one kind of response is parsed into items, and these into records, their messages and rejects."""
+
+    name: str
+    schema: str
+    items: Step
+    records: Step
+    messages: Step
+    rejects: Step
+
+
+POLLS = ResponseKind(
+    "poll",
+    SNAPSHOT,
+    documents.poll_items,
+    documents.readings_of,
+    lambda readings: encode_records(readings, READING, F.col("fetched_at")),
+    documents.poll_rejects_of,
+)
+CATALOGS = ResponseKind(
+    "catalog",
+    CATALOG,
+    documents.catalog_items,
+    documents.stations_of,
+    lambda stations: encode_records(stations, STATION, F.col("fetched_at"), F.col("position")),
+    documents.catalog_rejects_of,
+)
+
+
+def ingest(
+    spark: SparkSession,
+    kind: ResponseKind,
+    source: Documents,
+    topic: Topic,
+    quarantine: str,
+    run: Run,
+    ledger: str | None = None,
+) -> StreamingQuery:
+    """Publish one message per sensor of each poll or station of each catalog, and set aside what cannot be read.
+
+    ``ledger`` is a folder that gets one ``LEDGER`` row per response. Both kinds may share it.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name = run.batch_name(spark, batch_id)
+        responses = source.completed(batch, run.checkpoint, batch_id)
+        with cached(kind.items(responses.withColumn("size_bytes", F.zeroifnull(F.octet_length("body"))))) as items:
+            topic.publish(kind.messages(kind.records(items)), name)
+            write_once(kind.rejects(items).hint("rebalance"), quarantine, name)
+            if ledger:
+                write_once(_ledger_rows(kind, items), ledger, name)
+
+    return run.for_each_batch(source.follow(spark, kind.schema), apply)
+
 
-def ingest_snapshots(
-    spark: SparkSession, source: Documents, topic: Topic, quarantine: str, run: Run
-) -> list[StreamingQuery]:
-    """Publish one message per sensor of each poll, and set aside what cannot be read."""
-    snapshots = source.follow(spark, SNAPSHOT)
-    messages = encode_records(flatten_readings(snapshots), READING, F.col("fetched_at"))
-    return [
-        run.part("topic").start(topic.sink(messages)),
-        run.part("quarantine").start(parquet_sink(snapshot_rejects(snapshots), quarantine)),
-    ]
-
-
-def ingest_catalogs(
-    spark: SparkSession, source: Documents, topic: Topic, quarantine: str, run: Run
-) -> list[StreamingQuery]:
-    """Publish one message per station of each catalog, and set aside what cannot be read."""
-    catalogs = source.follow(spark, CATALOG)
-    messages = encode_records(flatten_stations(catalogs), STATION, F.col("fetched_at"))
-    return [
-        run.part("topic").start(topic.sink(messages)),
-        run.part("quarantine").start(parquet_sink(catalog_rejects(catalogs), quarantine)),
-    ]
+def _ledger_rows(kind: ResponseKind, items: DataFrame) -> DataFrame:
+    response = [column_names(kind.schema)[0], "fetched_at"]
+    outcome = F.when(F.col("size_bytes") == 0, "empty").when(F.isnull("document_fault"), "read").otherwise("unreadable")
+    rows = items.filter(F.zeroifnull("position") == 0).withColumns(
+        {"kind": F.lit(kind.name), "document_id": F.col(response[0]), "outcome": outcome}
+    )
+    for name, counted in (("published", kind.records(items)), ("rejected", kind.rejects(items))):
+        rows = rows.join(counted.groupBy(*response).agg(F.count("*").alias(name)), response, "left")
+    return rows.fillna(0, ["published", "rejected"]).select(*column_names(LEDGER))
