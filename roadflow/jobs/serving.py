@@ -5,11 +5,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import LOCAL_ZONE, parse_request_time
-from roadflow.operators.lookup import attach_stations, interval_at, overlapping
+from roadflow.functions.times import DAY, LOCAL_ZONE, parse_request_time, period_number
+from roadflow.operators.lookup import (
+    INTERVAL,
+    attach_stations,
+    interval_at,
+    overlapping,
+    request_intervals,
+    touching_any,
+)
 from roadflow.operators.maps import from_map_lines, playback_frames, to_map_lines
 from roadflow.operators.stations import position_history, with_position
 from roadflow.operators.window_store import current_windows
+from roadflow.session import stash
 from roadflow.sources.files import check_replaceable
 from roadflow.sources.stores import Store
 from roadflow.sources.tables import Split, Table
@@ -29,7 +37,8 @@ def requested_time(spark: SparkSession, start: str | None, zone: str = LOCAL_ZON
     """Return the second that a user's text asks for. No text asks for now."""
     if not start:
         return datetime.now(UTC)
-    (second,) = spark.range(1, numPartitions=1).select(F.unix_seconds(parse_request_time(F.lit(start), zone))).first()
+    # Over a table of literals the optimizer works this out itself, without a job.
+    ((second,),) = spark.sql("VALUES (0)").select(F.unix_seconds(parse_request_time(F.lit(start), zone))).collect()
     if second is None:
         raise ValueError(f"cannot read {start!r} as a time in the zone {zone!r}")
     return datetime.fromtimestamp(second, UTC)
@@ -37,7 +46,21 @@ def requested_time(spark: SparkSession, start: str | None, zone: str = LOCAL_ZON
 
 def windows_at(spark: SparkSession, windows: Store, time: datetime) -> DataFrame:
     """Return the stored windows of the interval that a time asks for, reading only their dates."""
-    return overlapping(windows.windows(spark, around=time), *interval_at(F.lit(time)))
+    hi = int(time.timestamp() // INTERVAL) * INTERVAL
+    return overlapping(windows.windows(spark, [(hi - INTERVAL) // DAY, hi // DAY]), *interval_at(F.lit(time)))
+
+
+def requested_windows(requests: DataFrame, windows: Store, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Return, once each, the stored windows that any of the requests asks for.
+
+    Only the requested dates are read, and other windows are left out before the copies are sorted.
+    """
+    asked = stash(request_intervals(requests, zone).select("lo", "hi").dropna().distinct())
+    ends = asked.select(F.explode(F.array("lo", "hi")).alias("end"))
+    days = [day for (day,) in ends.select(period_number("end", DAY)).distinct().collect()]
+    first, last = (F.timestamp_seconds(F.lit(day * DAY)) for day in (min(days, default=0), max(days, default=0) + 1))
+    stored = overlapping(windows.windows(requests.sparkSession, days), first, last)
+    return current_windows(touching_any(stored, asked))
 
 
 def look_up(

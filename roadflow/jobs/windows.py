@@ -1,10 +1,12 @@
 """Batch jobs that build and maintain tables of congestion windows, all split by UTC date."""
 
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.times import seconds_between
 from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.window_store import compacted_windows, current_windows, merged_windows
 from roadflow.operators.windows import (
@@ -16,6 +18,7 @@ from roadflow.operators.windows import (
     window_totals,
 )
 from roadflow.schemas import WINDOW, WINDOW_WITH_TOTALS
+from roadflow.sources.stores import FolderStore
 from roadflow.sources.tables import BY_WINDOW_DATE, Table
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -24,7 +27,8 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 def backfill(readings: DataFrame, path: str, settings: WindowSettings = DEFAULT_SETTINGS) -> Table:
     """Write all windows of the readings. A run replaces the dates it produces and leaves the others."""
     table = Table(readings.sparkSession, path, WINDOW, BY_WINDOW_DATE)
-    table.overwrite(congestion_windows(speed_readings(readings), settings))
+    with _taking_windows(table, settings.length):
+        table.overwrite(congestion_windows(speed_readings(readings), settings))
     return table
 
 
@@ -61,7 +65,8 @@ def refresh(
         return since
     speeds = speed_readings(new.filter(received_at < until))
     totals = window_totals(speeds, settings).withColumn("refreshed_until", F.lit(until))
-    table.merge(totals, lambda stored, changes: add_totals(stored, changes, settings.rule), until.isoformat())
+    with _taking_windows(table, settings.length):
+        table.merge(totals, lambda stored, changes: add_totals(stored, changes, settings.rule), until.isoformat())
     return until
 
 
@@ -84,7 +89,8 @@ def compact(stored: DataFrame, path: str) -> Table:
             )
 
     table = Table(stored.sparkSession, path, f"{WINDOW}, copies bigint, conflicting boolean", BY_WINDOW_DATE)
-    table.commit(compacted_windows(stored), check=nothing_lost)
+    with _taking_windows(table, _longest(stored)):
+        table.commit(compacted_windows(stored), check=nothing_lost)
     return table
 
 
@@ -95,10 +101,22 @@ def merged_table(spark: SparkSession, path: str) -> Table:
 
 def load_store(stored: DataFrame, path: str) -> None:
     """Start a ``merged_table`` from the last copy of each window of an append-only store."""
-    merged_table(stored.sparkSession, path).overwrite(current_windows(stored).withColumn("origin", F.lit("kept")))
+    table = merged_table(stored.sparkSession, path)
+    with _taking_windows(table, _longest(stored)):
+        table.overwrite(current_windows(stored).withColumn("origin", F.lit("kept")))
 
 
 def merge_recomputed(readings: DataFrame, path: str, settings: WindowSettings = DEFAULT_SETTINGS) -> None:
     """Upsert all windows of the readings into a ``merged_table``, rewriting only their dates."""
-    recomputed = congestion_windows(speed_readings(readings), settings)
-    merged_table(readings.sparkSession, path).merge(recomputed, merged_windows)
+    table = merged_table(readings.sparkSession, path)
+    with _taking_windows(table, settings.length):
+        table.merge(congestion_windows(speed_readings(readings), settings), merged_windows)
+
+
+def _taking_windows(table: Table, length: int | None) -> AbstractContextManager[None]:
+    """These tables serve lookups as stores, which need to know how long their windows can be."""
+    return FolderStore(table.path).taking_windows(table.spark, length)
+
+
+def _longest(windows: DataFrame) -> int | None:
+    return windows.agg(F.ceil(F.max(seconds_between("window_start", "window_end")))).first()[0]

@@ -13,6 +13,7 @@ from roadflow.functions.times import LOCAL_ZONE, MINUTE, floor_time, parse_reque
 from roadflow.operators.stations import with_position, with_text_id
 from roadflow.operators.windows import WINDOW_COLUMNS
 from roadflow.schemas import STATION, column_names
+from roadflow.session import stash
 
 INTERVAL = 5 * MINUTE
 
@@ -58,6 +59,16 @@ def per_interval(windows: DataFrame) -> DataFrame:
     return windows.withColumn("hi", F.explode(numbers)).withColumn("hi", F.timestamp_seconds(F.col("hi") * INTERVAL))
 
 
+def touching_any(windows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Keep the windows whose start is that of one which belongs to any of the intervals, named by their ``hi``.
+
+    All stations share the same few starts, so only these are compared with the intervals.
+    """
+    spans = per_interval(windows.select("window_start", "window_end").distinct())
+    starts = stash(spans.join(intervals, "hi", "left_semi").select("window_start").distinct())
+    return windows.join(starts, "window_start", "left_semi")
+
+
 def distinct_stations(windows: DataFrame) -> DataFrame:
     """List the stations that have a window, by their text id."""
     return with_text_id(windows.select("station_id").distinct())

@@ -31,9 +31,16 @@ def usable_records(stations: DataFrame) -> DataFrame:
     return stations.filter(F.isnotnull("station_id") & has_position())
 
 
+def with_sequence(stations: DataFrame) -> DataFrame:
+    """Add the ``sequence`` that orders a station's records of one instant: their message's id, else their own."""
+    ids = [name for name in ("message_id", "record_id") if name in stations.columns]
+    return stations.withColumn("sequence", F.coalesce(*ids))
+
+
 def current_positions(stations: DataFrame) -> DataFrame:
     """Place each station by its last usable record."""
-    latest = latest_per_key(usable_records(stations), ["station_id"], ["record_id", "longitude", "latitude"])
+    recency = ["record_id", "sequence", "longitude", "latitude"]
+    latest = latest_per_key(with_sequence(usable_records(stations)), ["station_id"], recency)
     return latest.select("station_id", "longitude", "latitude", "altitude")
 
 
@@ -66,8 +73,8 @@ def position_history(stations: DataFrame) -> DataFrame:
 
     A version lasts until the station is recorded at another place; altitude does not count.
     """
-    key, block, order = ["station_id"], period_number("stored_at", HOUR), ["stored_at", "record_id", "site"]
-    records = usable_records(stations).withColumn("site", site()).select(*key, *order)
+    key, block, order = ["station_id"], period_number("stored_at", HOUR), ["stored_at", "sequence", "site"]
+    records = with_sequence(usable_records(stations)).withColumn("site", site()).select(*key, *order)
     compared = materialize(with_previous(records, key, block, order, F.col("site"), "previous_site"))
     moved = (~F.col("site").eqNullSafe(F.col("previous_site"))).cast("int")
     versions = materialize(

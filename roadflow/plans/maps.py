@@ -66,7 +66,8 @@ def requested_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     served.
     """
     data = Dataset(spark, folder)
-    return lookup.requested_snapshots(data.requests(), data.windows(), data.stations())
+    windows = serving.requested_windows(data.requests(), data.window_store())
+    return lookup.requested_snapshots(data.requests(), windows, data.stations())
 
 
 def request_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,7 @@ def request_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
     One row per request. An unreadable request has no interval and counts of 0.
     """
     data = Dataset(spark, folder)
-    return lookup.answer_summaries(data.requests(), data.windows())
+    return lookup.answer_summaries(data.requests(), serving.requested_windows(data.requests(), data.window_store()))
 
 
 def map_markers(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,7 +168,7 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
         halves(messages, "published_at"),
         lambda inbox: store_stations(spark, FolderTopic(inbox), store, run),
     )
-    return store.stations(spark).drop("record_id")
+    return store.stations(spark).drop("record_id", "message_id")
 
 
 def store_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,17 +3,23 @@
 Both kinds give ``STORED_WINDOW`` and ``STORED_STATION`` rows, whatever their own layout.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadflow.functions.times import DAY
 from roadflow.schemas import STATION, STORED_STATION, STORED_WINDOW, WINDOW, column_names
-from roadflow.sources.files import belongs_to_stream, count_matches, exists, parquet_sink, read_parquet
+from roadflow.sources import files
 from roadflow.sources.tables import BY_WINDOW_DATE
 
+_LENGTH_NOTE = "_window_seconds"
+_EPOCH = date(1970, 1, 1).toordinal()
 _WINDOW_DOCUMENT = (
     "_id string, window struct<start timestamp, end timestamp>, station_id bigint, "
     "vehicle_count bigint, avg_speed double, congestion_state string"
@@ -26,37 +32,76 @@ class FolderStore:
 
     path: str
 
-    def windows(self, spark: SparkSession, around: datetime | None = None) -> DataFrame:
-        """Return the stored windows; with ``around``, at least those that start on that UTC day or the one before."""
+    def windows(self, spark: SparkSession, days: Sequence[int] | None = None) -> DataFrame:
+        """Return the stored windows; with ``days``, counted from 1970 in UTC, at least those that touch them.
+
+        Only the dates that such a window can start on are read: going by the longest window that was
+        recorded with the store, or else all earlier ones.
+        """
         name = BY_WINDOW_DATE.name
         reader = spark.read.schema(f"{STORED_WINDOW}, {name} date")
-        if around is None or not count_matches(spark, f"{self.path}/{name}=*"):
+        dates = None if days is None else self._dates(spark)
+        if not dates:
             rows = reader.parquet(self.path)
         else:
-            days = [around.astimezone(UTC).date() - timedelta(back) for back in range(2)]
-            if belongs_to_stream(spark, self.path):
-                rows = reader.parquet(self.path).filter(F.col(name).isin(days))
+            longest = self._longest(spark)
+            reach = float("inf") if longest is None else -(-longest // DAY)
+            asked = sorted(days)
+            wanted = [day for day in dates if _reaches(day.toordinal() - _EPOCH, reach, asked)]
+            if files.belongs_to_stream(spark, self.path) or not wanted:
+                rows = reader.parquet(self.path).filter(F.col(name).isin(wanted))
             else:
                 # Naming the folders spares a lookup the listing of the whole history.
-                folders = (f"{self.path}/{name}={day}" for day in days)
-                rows = reader.parquet(*(folder for folder in folders if exists(spark, folder)))
+                rows = reader.parquet(*(f"{self.path}/{name}={day}" for day in wanted))
         # Tables from batch jobs hold each window once and need no record ids.
         return rows.select(F.zeroifnull("record_id").alias("record_id"), *column_names(WINDOW))
 
     def stations(self, spark: SparkSession) -> DataFrame:
         """Return the stored station records."""
-        return read_parquet(spark, self.path, STORED_STATION)
+        return files.read_parquet(spark, self.path, f"{STORED_STATION}, message_id bigint")
+
+    def window_sink(self, windows: DataFrame, length: int | None = None) -> DataStreamWriter:
+        """Append a stream of windows at most ``length`` seconds long, split by date.
 
-    def window_sink(self, windows: DataFrame) -> DataStreamWriter:
-        """Append a stream of windows, split by date. The time of its batch is a row's record id."""
+        The time of its batch is a row's record id.
+        """
         record_id = F.unix_micros(F.current_timestamp()).alias("record_id")
         rows = windows.select(record_id, *column_names(WINDOW), BY_WINDOW_DATE.value())
-        return parquet_sink(rows, self.path, BY_WINDOW_DATE.name)
+        with self.taking_windows(windows.sparkSession, length):
+            return files.parquet_sink(rows, self.path, BY_WINDOW_DATE.name)
 
     def station_sink(self, stations: DataFrame) -> DataStreamWriter:
-        """Append a stream of stations. They count as stored, and in order, by their ``published_at``."""
+        """Append a stream of stations. They count as stored by their ``published_at``, then their ``message_id``."""
         stamps = F.unix_micros("published_at").alias("record_id"), F.col("published_at").alias("stored_at")
-        return parquet_sink(stations.select(*stamps, *column_names(STATION)), self.path)
+        return files.parquet_sink(stations.select(*stamps, *column_names(STATION), "message_id"), self.path)
+
+    @contextmanager
+    def taking_windows(self, spark: SparkSession, length: int | None) -> Iterator[None]:
+        """Keep the record of the longest window true while windows of at most that length, if known, are added."""
+        note, longest = f"{self.path}/{_LENGTH_NOTE}", self._longest(spark)
+        is_new = longest is None and not self._dates(spark)
+        if longest is not None and (length is None or length > longest):
+            files.write_note(spark, note, str(length or ""))
+        yield
+        if is_new and length:
+            files.write_note(spark, note, str(length))
+
+    def _longest(self, spark: SparkSession) -> int | None:
+        note = files.read_note(spark, f"{self.path}/{_LENGTH_NOTE}")
+        return int(note) if note else None
+
+    def _dates(self, spark: SparkSession) -> list[date]:
+        """List the dates that have a folder, but for those before the year 1 or after 9999."""
+        prefix = f"{BY_WINDOW_DATE.name}="
+        names = files.subfolders(spark, self.path) if files.exists(spark, self.path) else []
+        texts = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [date.fromisoformat(text) for text in texts if "0001" <= text[:4] <= "9999"]
+
+
+def _reaches(start: int, days: float, asked: list[int]) -> bool:
+    """Tell whether any of the sorted days lies from ``start`` to that many days later."""
+    first = bisect_left(asked, start)
+    return first < len(asked) and asked[first] - start <= days
 
 
 @dataclass(frozen=True)
@@ -70,8 +115,8 @@ class MongoStore:
     database: str
     collection: str
 
-    def windows(self, spark: SparkSession, around: datetime | None = None) -> DataFrame:
-        """Return the stored windows. Filters on them reach the database without ``around``."""
+    def windows(self, spark: SparkSession, days: Sequence[int] | None = None) -> DataFrame:
+        """Return the stored windows. Filters on them reach the database without ``days``."""
         documents = self._documents(spark, _WINDOW_DOCUMENT)
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         return documents.withColumns(bounds).select(*column_names(STORED_WINDOW))
@@ -80,7 +125,7 @@ class MongoStore:
         """Return the stored station records."""
         return self._documents(spark, f"_id string, {STATION}").select(*column_names(STORED_STATION))
 
-    def window_sink(self, windows: DataFrame) -> DataStreamWriter:
+    def window_sink(self, windows: DataFrame, length: int | None = None) -> DataStreamWriter:
         """Insert a stream of windows, with the bounds nested in ``window``."""
         bounds = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window")
         return self._sink(windows.select(bounds, "station_id", "vehicle_count", "avg_speed", "congestion_state"))

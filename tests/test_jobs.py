@@ -4,11 +4,12 @@ from datetime import UTC
 
 import pytest
 
+from roadflow.functions.times import DAY
 from roadflow.jobs import readings as reading_jobs
 from roadflow.jobs import serving, windows
 from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.window_store import compacted_windows
-from roadflow.operators.windows import WINDOW_COLUMNS, congestion_windows
+from roadflow.operators.windows import WINDOW_COLUMNS, WindowSettings, congestion_windows
 from roadflow.plans.dataset import Dataset
 from roadflow.schemas import READING, STORED_WINDOW
 from roadflow.sources.stores import FolderStore
@@ -38,6 +39,17 @@ def test_a_backfilled_table_serves_lookups_across_midnight(spark, frame, data, t
     assert_rows(found.select("window_start"), [(at(f"23:{minute}"),) for minute in (55, 56, 57, 58)])
 
 
+@pytest.mark.parametrize("history", ["new", "short windows first", "length unknown"])
+def test_a_lookup_finds_windows_of_any_length(spark, frame, tmp_path, history):
+    if history == "short windows first":
+        windows.backfill(frame([reading(at("2024-01-01T12:00"))], READING), str(tmp_path))
+    windows.backfill(frame([reading(at("12:00"))], READING), str(tmp_path), WindowSettings(3 * DAY, DAY))
+    if history == "length unknown":
+        (tmp_path / "_window_seconds").unlink()
+    found = serving.windows_at(spark, FolderStore(str(tmp_path)), at("12:00").replace(tzinfo=UTC))
+    assert_rows(found.select("window_start"), [(at(f"2024-01-{day}T00:00"),) for day in (13, 14, 15)])
+
+
 def test_refreshes_add_up_to_a_backfill_and_can_be_repeated(spark, data, tmp_path):
     path = str(tmp_path / "windows")
     early, late = (at(time).replace(tzinfo=UTC) for time in ("2024-10-29T00:01", "2024-10-29T06:00"))
