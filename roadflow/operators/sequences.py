@@ -66,20 +66,29 @@ def _scan(
 
 def with_previous(rows: DataFrame, keys: Names, block: Column, order: Order, value: Column, name: str) -> DataFrame:
     """Add ``value`` as of the key's previous row, however far back that lies."""
+    return over_previous_rows(rows, keys, block, order, 1, lambda series: F.lag(value).over(series), name)
+
+
+def over_previous_rows(
+    rows: DataFrame,
+    keys: Names,
+    block: Column,
+    order: Order,
+    reach: int,
+    column: Callable[[WindowSpec], Column],
+    name: str,
+) -> DataFrame:
+    """Add a window function that looks at most ``reach`` of the key's rows back, however far those lie."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    marked = rows.withColumns({"_block": block, "_value": value}).withColumns(
+    marked = rows.withColumn("_block", block).withColumns(
         {
-            name: F.lag("_value").over(in_block),
-            "_first": F.lag(F.lit(False), default=True).over(in_block),
-            "_last": F.lead(F.lit(False), default=True).over(in_block),
+            name: column(in_block),
+            "_first": F.lag(F.lit(False), reach, True).over(in_block),
+            "_last": F.lead(F.lit(False), reach, True).over(in_block),
         }
     )
     across_blocks = Window.partitionBy(*keys).orderBy("_block", *order)
-    firsts = (
-        marked.filter("_first OR _last")
-        .withColumn(name, F.lag("_value").over(across_blocks))
-        .filter("_first")
-    )
+    firsts = marked.filter("_first OR _last").withColumn(name, column(across_blocks)).filter("_first")
     return marked.filter("NOT _first").unionByName(firsts).select(*rows.columns, name)
 
 

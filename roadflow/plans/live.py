@@ -48,7 +48,7 @@ def stream_live_map(spark: SparkSession, folder: str) -> DataFrame:
     data, table = Dataset(spark, folder), scratch_folder(spark)
     run = data.run_over("reading_messages")
     finish(current.track_live_map(spark, data.readings_topic(), data.station_store(), table, run, "earliest"))
-    return Table(spark, table, current.LIVE_MARKER).read()
+    return current.marker_table(spark, table).read()
 
 
 def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_latest_sensor_values(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, table = Dataset(spark, folder), scratch_folder(spark)
     finish(current.track_sensor_values(data.reading_stream(), table, data.run_over("sensor_readings")))
-    return Table(spark, table, current.SENSOR_VALUE).read()
+    return current.sensor_table(spark, table).read()
 
 
 def stream_silent_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, out = Dataset(spark, folder), scratch_folder(spark)
     finish(totals.monitor_feed(spark, data.readings_topic(), out, data.run_over("reading_messages")))
-    return totals.health_table(spark, out).read()
+    return totals.feed_health(spark, out)
 
 
 def stream_readings_with_positions(spark: SparkSession, folder: str) -> DataFrame:

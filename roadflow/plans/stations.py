@@ -6,10 +6,9 @@ from roadflow.functions.times import DAY
 from roadflow.jobs.serving import write_position_history
 from roadflow.operators import stations
 from roadflow.plans.dataset import Dataset
-from roadflow.schemas import CATALOG, STATION
+from roadflow.schemas import CATALOG, STATION, column_names
 from roadflow.session import scratch_folder
-from roadflow.sources.tables import Table
-from roadflow.streaming.current import seed_current_stations, track_stations
+from roadflow.streaming.current import seed_current_stations, station_table, track_stations
 from roadflow.streaming.runs import finish
 
 
@@ -21,7 +20,7 @@ def station_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     data, table = Dataset(spark, folder), scratch_folder(spark)
     seed_current_stations(spark, data.station_store(), table)
     finish(track_stations(spark, data.stations_topic(), table, data.run_over("station_messages")))
-    return Table(spark, table, f"{STATION}, updated_at timestamp").read()
+    return station_table(spark, table).read().select(*column_names(STATION), "updated_at")
 
 
 def station_position_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +59,5 @@ def windows_with_position_asof(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     windows = data.windows().select("station_id", "window_start", "avg_speed", "congestion_state")
-    return stations.with_position_as_of(
-        windows, stations.position_changes(data.stations(), "stored_at", "record_id"), "window_start", DAY
-    )
+    changes = stations.position_changes(stations.with_sequence(data.stations()), "stored_at", "sequence")
+    return stations.with_position_as_of(windows, changes, "window_start", DAY)

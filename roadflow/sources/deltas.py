@@ -1,0 +1,87 @@
+"""Tables that a stream changes batch by batch, at a cost that follows the batch and not the table."""
+
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from roadflow.schemas import column_names
+from roadflow.sources import files
+from roadflow.sources.tables import Table
+
+BATCHES_PER_COMPACTION = 16
+
+_NOTE = "_batch"
+
+
+@dataclass(frozen=True)
+class DeltaTable:
+    """A ``base`` table, and the changes of the last few batches in ``<path>.changes``.
+
+    ``combine`` reduces any rows of the table's schema to one per key, whatever order they came in. A batch
+    only writes its own combined rows; readers combine them with the base. Every so many batches they are
+    folded into the partitions that they touch, and their folders are used again.
+
+    A change counts from the moment its note is written, and until the base's progress names a later
+    round, so a job may die at any step. The table has a single writer.
+    """
+
+    base: Table
+    combine: Callable[[DataFrame], DataFrame]
+    batches_per_compaction: int = BATCHES_PER_COMPACTION
+
+    def read(self) -> DataFrame:
+        """Return the current rows. Filters on keys reach the files."""
+        _, changes, _ = self._state(self.base.settled_progress())
+        rows = self.base.read()
+        return self._combined(rows.unionByName(self._read(changes))) if changes else rows
+
+    def recovered(self) -> "DeltaTable":
+        """Finish a compaction that was interrupted. The writer does this before it reads its own table."""
+        self.base.progress()
+        return self
+
+    def has(self, batch: str) -> bool:
+        """Tell whether this batch was the last to be applied, which is the only one that can come again."""
+        return self._state(self.base.progress())[2] == batch
+
+    def apply(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows; those of a named batch only once."""
+        compactions, changes, last = self._state(self.base.progress())
+        if batch is not None and batch == last:
+            return
+        if len(changes) >= self.batches_per_compaction:
+            self.compact()
+            compactions, changes = compactions + 1, []
+        folder = self._folder(len(changes))
+        files.check_replaceable(self.base.spark, folder)
+        self._combined(rows).write.parquet(folder, mode="overwrite")
+        files.write_note(self.base.spark, f"{folder}/{_NOTE}", json.dumps([compactions, batch or last]))
+
+    def compact(self) -> None:
+        """Fold the changes into the base, which is then a plain table of the current rows."""
+        compactions, changes, last = self._state(self.base.progress())
+        if changes:
+            progress = json.dumps([compactions + 1, last])
+            self.base.merge(self._read(changes), lambda old, new: self._combined(old.unionByName(new)), progress)
+
+    def _state(self, progress: str | None) -> tuple[int, list[str], str | None]:
+        """Return the number of compactions, the folders of the changes since, and the last batch."""
+        compactions, last = json.loads(progress or "[0, null]")
+        changes: list[str] = []
+        while note := files.read_note(self.base.spark, f"{self._folder(len(changes))}/{_NOTE}"):
+            written_after, batch = json.loads(note)
+            if written_after != compactions:
+                break
+            changes, last = [*changes, self._folder(len(changes))], batch
+        return compactions, changes, last
+
+    def _folder(self, number: int) -> str:
+        return f"{self.base.path.rstrip('/')}.changes/{number}"
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.base.spark.read.schema(self.base.schema).parquet(*folders)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).select(*column_names(self.base.schema))

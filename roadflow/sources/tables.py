@@ -12,6 +12,7 @@ from roadflow.schemas import column_names
 from roadflow.sources import files
 
 _NOTE = "_progress"
+_FEW_PARTITIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,11 @@ class Table:
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """Return the rows of some partitions, without listing the others."""
-        folders = (f"{self.path}/{self.split.name}={value}" for value in values)
+        names = {f"{self.split.name}={value}" for value in values}
+        if len(names) > _FEW_PARTITIONS and files.exists(self.spark, self.path):
+            # Wrong clocks can name any number of partitions, of which only those in the table matter.
+            names &= set(files.subfolders(self.spark, self.path))
+        folders = (f"{self.path}/{name}" for name in sorted(names))
         return self._read([folder for folder in folders if files.exists(self.spark, folder)])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -115,6 +120,12 @@ class Table:
     def progress(self) -> str | None:
         """Return the progress that came with the last change."""
         self._publish()
+        return self.settled_progress()
+
+    def settled_progress(self) -> str | None:
+        """Return the progress for a reader, who may not finish the writer's work."""
+        if files.read_note(self.spark, f"{self._staged}/{_NOTE}"):
+            raise RuntimeError(f"{self.path} is being changed; try again, or restart its writer if that has stopped")
         return json.loads(files.read_note(self.spark, f"{self.path}/{_NOTE}") or "null")
 
     @property

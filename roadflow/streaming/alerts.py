@@ -1,98 +1,87 @@
 """Streams that raise alerts: a jam begins or clears, or a station falls silent."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadflow.functions.times import MINUTE
+from roadflow.functions.times import DAY, MINUTE, period_number
 from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.jams import jammed
 from roadflow.operators.sensors import sessions
-from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings, with_watermark
+from roadflow.operators.sequences import over_previous_rows, top_per_key, with_previous
+from roadflow.operators.windows import DEFAULT_SETTINGS, WINDOW_KEY, WindowSettings, with_watermark
 from roadflow.session import overridden
-from roadflow.sources.files import parquet_sink
+from roadflow.sources.deltas import DeltaTable
+from roadflow.sources.files import parquet_sink, write_once
+from roadflow.sources.tables import Table, cached
 from roadflow.streaming.runs import Run
 
 JAM_ALERT = "station_id bigint, window_start timestamp, alert string, avg_speed double, congestion_state string"
 SILENCE_ALERT = "station_id bigint, first_at timestamp, last_at timestamp, silent_at timestamp, readings bigint"
 
+# What is remembered of a station: its last few windows, and its last few alerts.
+_SEEN = "station_id bigint, window_start timestamp, jammed boolean, is_alert boolean"
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def jam_alerts(stored: DataFrame, in_a_row: int = 3) -> DataFrame:
-    """Turn a stream of stored windows into 'jam' and 'clear' alerts that alternate per station.
+def jam_turns(windows: DataFrame, seen: DataFrame, in_a_row: int) -> DataFrame:
+    """Find the new windows at which a station changes over, given what was ``seen`` of it before.
+
+    A window that ends a streak of ``in_a_row`` equal ones settles the station's state. It is a turn if
+    the last such window, or else the last alert, said otherwise.
+    """
+    key, block, order = ["station_id"], period_number("window_start", DAY), ["window_start"]
+
+    def ends_streak(series: WindowSpec) -> Column:
+        earlier = F.array(*(F.lag("jammed", back).over(series) for back in range(in_a_row)))
+        return F.forall(earlier, lambda other: other.eqNullSafe(F.col("jammed")))
+
+    series = windows.unionByName(seen.filter("NOT is_alert"), allowMissingColumns=True)
+    streaks = over_previous_rows(series, key, block, order, in_a_row, ends_streak, "settles")
+    settling = streaks.filter("settles AND is_alert IS NULL").unionByName(seen.filter("is_alert"), True)
+    compared = with_previous(settling, key, block, order, F.col("jammed"), "was_jammed")
+    return compared.filter("is_alert IS NULL AND jammed != coalesce(was_jammed, false)").select(*windows.columns)
+
+
+def raise_jam_alerts(stored: DataFrame, table: str, run: Run, in_a_row: int = 3) -> StreamingQuery:
+    """Append 'jam' and 'clear' alerts, which alternate per station, for a stream of stored windows.
 
     A station starts clear and changes over with its ``in_a_row``-th consecutive window that says
     otherwise. Alerts are not taken back, so only a window's first copy counts, and a window that
-    comes after a later one is ignored. The state per station is three numbers.
+    comes after a later one is ignored. Each alert is written once.
     """
 
-    def first_copies(windows: pd.DataFrame) -> pd.DataFrame:
-        return windows.sort_values(["start", "record_id"]).drop_duplicates(["station_id", "start"])
-
-    def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(first_copies, chunks)
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_start, in_jam, streak = state.get if state.exists else (np.iinfo(np.int64).min, False, 0)
-        windows = first_copies(pd.concat(chunks))
-        windows = windows[windows["start"] > last_start]
-        turns = []
-        for position, is_jam in enumerate(windows["jammed"].tolist()):
-            streak = streak + 1 if is_jam != in_jam else 0
-            if streak == in_a_row:
-                turns.append(position)
-                in_jam, streak = is_jam, 0
-        if len(windows):
-            state.update((int(windows["start"].iloc[-1]), in_jam, streak))
-        if turns:
-            yield windows.iloc[turns]
-
-    # Times cross into Python as numbers, where no time zone can touch them.
-    windows = stored.select(
-        "record_id",
-        "station_id",
-        F.unix_micros("window_start").alias("start"),
-        jammed().alias("jammed"),
-        "avg_speed",
-        "congestion_state",
-    )
-    # Dropping copies before the shuffle leaves a station about one row per minute of the batch.
-    turns = (
-        windows.mapInPandas(thin_out, windows.schema)
-        .groupBy("station_id")
-        .applyInPandasWithState(
-            advance,
-            windows.schema,
-            "last_start bigint, in_jam boolean, streak int",
-            "append",
-            GroupStateTimeout.NoTimeout,
+    def most_recent(rows: DataFrame) -> DataFrame:
+        return top_per_key(rows, ["station_id", "is_alert"], [F.desc("window_start")], in_a_row, "age")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name = run.batch_name(batch.sparkSession, batch_id)
+        memory = DeltaTable(Table(batch.sparkSession, f"{run.checkpoint}/seen", _SEEN), most_recent)
+        if memory.has(name):
+            return
+        seen = memory.read()
+        newest = seen.groupBy("station_id").agg(F.max("window_start").alias("seen_until"))
+        new = (
+            top_per_key(batch, WINDOW_KEY, ["record_id"], 1, "copy")
+            .join(newest, "station_id", "left")
+            .filter("seen_until IS NULL OR window_start > seen_until")
+            .select(*WINDOW_KEY, jammed().alias("jammed"), "avg_speed", "congestion_state")
         )
-    )
-    return turns.select(
-        "station_id",
-        F.timestamp_micros("start").alias("window_start"),
-        F.when(F.col("jammed"), "jam").otherwise("clear").alias("alert"),
-        "avg_speed",
-        "congestion_state",
-    )
-
+        with cached(new), cached(jam_turns(new, seen, in_a_row)) as turns:
+            alert = F.when(F.col("jammed"), "jam").otherwise("clear").alias("alert")
+            write_once(turns.select(*WINDOW_KEY, alert, "avg_speed", "congestion_state").hint("rebalance"), table, name)
+            remembered = new.withColumn("is_alert", F.lit(False)).union(turns.withColumn("is_alert", F.lit(True)))
+            memory.apply(remembered, name)
 
-def raise_jam_alerts(stored: DataFrame, table: str, run: Run) -> StreamingQuery:
-    """Append the ``jam_alerts`` of a stream of stored windows to a table, each once."""
-    return run.start(parquet_sink(jam_alerts(stored), table))
+    return run.for_each_batch(stored, apply)
 
 
 def report_silences(
     readings: DataFrame, table: str, run: Run, silence: int = 3 * MINUTE, settings: WindowSettings = DEFAULT_SETTINGS
 ) -> StreamingQuery:
     """Append a station's session to a table once it has sent no valid speed for ``silence`` seconds."""
-    ended = sessions(with_watermark(speed_readings(readings), "received_at", settings), silence)
+    clocked = sessions(with_watermark(speed_readings(readings), "received_at", settings), silence)
+    ended = clocked.withColumns(settings.event_times(first_at="first_at", last_at="last_at", silent_at="silent_at"))
     # Each reading task merges its own sessions first, so a busy station sends few rows through the shuffle.
     with overridden(readings.sparkSession, {_MERGE_SESSIONS_EARLY: "true"}):
         return run.start(parquet_sink(ended, table))

@@ -5,6 +5,7 @@ of arrival nor on batch boundaries, and a batch that is applied twice changes no
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from roadflow.operators.maps import with_color
 from roadflow.operators.records import decode_records
 from roadflow.operators.sensors import SENSOR, SPEED_RECENCY, believable_speeds
 from roadflow.operators.sequences import latest_per_key
-from roadflow.operators.stations import usable_records, with_position
-from roadflow.operators.windows import DEFAULT_SETTINGS, WINDOW_COLUMNS, WindowSettings
+from roadflow.operators.stations import usable_records, with_position, with_sequence
+from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings
 from roadflow.schemas import STATION, WINDOW, column_names
+from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.stores import Store
 from roadflow.sources.tables import Table
 from roadflow.sources.topics import Start, Topic
@@ -29,22 +31,49 @@ SENSOR_VALUE = "station_id bigint, entry_id bigint, event_ts timestamp, value do
 LIVE_MARKER = f"{WINDOW}, longitude double, latitude double, color string"
 
 
-def _keep_latest(table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> None:
-    table.merge(
-        rows.select(*column_names(table.schema)),
-        lambda stored, new: latest_per_key(stored.unionByName(new), keys, recency),
-    )
+def latest_table(
+    spark: SparkSession, path: str, schema: str, keys: Sequence[str], recency: Sequence[str]
+) -> DeltaTable:
+    """Open a table that keeps the most recent row of each key."""
+    names = column_names(schema)
+    return DeltaTable(Table(spark, path, schema), lambda rows: latest_per_key(rows.select(*names), keys, recency))
 
 
-def _merge_stations(path: str, records: DataFrame, time: str, sequence: str, from_topic: bool) -> None:
-    order = {"updated_at": F.col(time), "from_topic": F.lit(from_topic), "sequence": F.col(sequence)}
-    table = Table(records.sparkSession, path, CURRENT_STATION)
-    _keep_latest(table, usable_records(records).withColumns(order), ["station_id"], list(order))
+def station_table(spark: SparkSession, path: str) -> DeltaTable:
+    """Open the table that ``track_stations`` keeps."""
+    return latest_table(spark, path, CURRENT_STATION, ["station_id"], ["updated_at", "from_topic", "sequence"])
+
+
+def sensor_table(spark: SparkSession, path: str) -> DeltaTable:
+    """Open the table that ``track_sensor_values`` keeps."""
+    return latest_table(spark, path, SENSOR_VALUE, SENSOR, SPEED_RECENCY)
+
+
+def marker_table(spark: SparkSession, path: str) -> DeltaTable:
+    """Open the table that ``track_live_map`` keeps."""
+    return latest_table(spark, path, LIVE_MARKER, ["station_id"], ["window_start"])
+
+
+@dataclass(frozen=True)
+class CurrentStations:
+    """The table of ``track_stations`` in the place of a station store. Unlike the store, it does not grow with time."""
+
+    path: str
+
+    def stations(self, spark: SparkSession) -> DataFrame:
+        """Return one record per station."""
+        rows = station_table(spark, self.path).read()
+        return rows.select(F.lit(0).alias("record_id"), F.col("updated_at").alias("stored_at"), *column_names(STATION))
+
+
+def _merge_stations(path: str, records: DataFrame, time: str, from_topic: bool) -> None:
+    order = {"updated_at": F.col(time), "from_topic": F.lit(from_topic)}
+    station_table(records.sparkSession, path).apply(with_sequence(usable_records(records)).withColumns(order))
 
 
 def seed_current_stations(spark: SparkSession, store: Store, table: str) -> None:
     """Merge the records of a station store into the table of current stations."""
-    _merge_stations(table, store.stations(spark), "stored_at", "record_id", from_topic=False)
+    _merge_stations(table, store.stations(spark), "stored_at", from_topic=False)
 
 
 def track_stations(
@@ -52,36 +81,29 @@ def track_stations(
 ) -> StreamingQuery:
     """Keep each station's newest usable record. At equal times a message beats a stored record."""
     records = decode_records(topic.subscribe(spark, start, run.checkpoint), STATION)
-    return run.for_each_batch(
-        records, lambda batch, _: _merge_stations(table, batch, "published_at", "message_id", from_topic=True)
-    )
+    return run.for_each_batch(records, lambda batch, _: _merge_stations(table, batch, "published_at", from_topic=True))
 
 
 def track_sensor_values(readings: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Keep the newest valid speed of every sensor in a stream of readings."""
-
-    def apply(batch: DataFrame, _: int) -> None:
-        _keep_latest(Table(batch.sparkSession, table, SENSOR_VALUE), batch, SENSOR, SPEED_RECENCY)
-
-    return run.for_each_batch(believable_speeds(speed_readings(readings)).select(*column_names(SENSOR_VALUE)), apply)
+    speeds = believable_speeds(speed_readings(readings)).select(*column_names(SENSOR_VALUE))
+    return run.for_each_batch(speeds, lambda batch, _: sensor_table(batch.sparkSession, table).apply(batch))
 
 
 def track_live_map(
     spark: SparkSession,
     topic: Topic,
-    stations: Store,
+    stations: Store | CurrentStations,
     table: str,
     run: Run,
     start: Start = "latest",
     settings: WindowSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Keep each station's newest closed window with its colour. Positions are looked up per batch."""
-
-    def markers(stored: DataFrame, closed: DataFrame) -> DataFrame:
-        newest = latest_per_key(stored.select(*WINDOW_COLUMNS).unionByName(closed), ["station_id"], ["window_start"])
-        return with_color(with_position(newest, stations.stations(closed.sparkSession)))
+    """Keep each station's newest closed window, with its colour and the position it had when the window closed."""
 
-    def apply(batch: DataFrame, _: int) -> None:
-        Table(batch.sparkSession, table, LIVE_MARKER).merge(batch, markers)
+    def apply(closed: DataFrame, _: int) -> None:
+        session = closed.sparkSession
+        newest = latest_per_key(closed, ["station_id"], ["window_start"])
+        marker_table(session, table).apply(with_color(with_position(newest, stations.stations(session))))
 
     return run.for_each_batch(follow_windows(spark, topic, run, start, settings), apply)

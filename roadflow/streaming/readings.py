@@ -12,6 +12,7 @@ from roadflow.operators.windows import MEASUREMENT
 from roadflow.schemas import STATION
 from roadflow.sources.tables import Split, Table, cached
 from roadflow.sources.topics import Topic
+from roadflow.streaming.current import latest_table
 from roadflow.streaming.runs import Run
 
 LOCATED_READING = (
@@ -47,9 +48,10 @@ def pass_first_copies(readings: DataFrame, table: str, run: Run) -> StreamingQue
 def locate_readings(spark: SparkSession, readings: Topic, stations: Topic, table: str, run: Run) -> StreamingQuery:
     """Append each valid speed with the position last announced for its station when it was published.
 
-    The announcements are kept beside the checkpoint, where a repeated one does no harm; one that
-    arrives after a reading's batch does not change it. Each batch of readings gets a folder of its
-    own, which it overwrites if it comes again.
+    Beside the checkpoint lie each station's newest announcement and the history of all, where a repeated
+    one does no harm. The history is read only for stations with a reading older than their newest
+    announcement. One that arrives after a reading's batch does not change it. Each batch of readings
+    gets a folder of its own, which it overwrites if it comes again.
     """
     messages = readings.subscribe(spark, "earliest", run.checkpoint)
     speeds = speeds_in_messages(messages).select("message_id", "station_id", "event_ts", "value", "published_at")
@@ -59,15 +61,25 @@ def locate_readings(spark: SparkSession, readings: Topic, stations: Topic, table
     def apply(both: DataFrame, batch_id: int) -> None:
         session = both.sparkSession
         history = Table(session, f"{run.checkpoint}/positions", _POSITION_CHANGE)
+        newest = latest_table(
+            session, f"{run.checkpoint}/newest", _POSITION_CHANGE, ["station_id"], ["position_at", "sequence"]
+        )
         with cached(both):
-            announcements = both.filter(F.isnotnull("position_at"))
-            if announcements.count():
-                history.append(announcements)
+            announcements = both.filter(F.isnotnull("position_at")).select(*changes.columns)
             rows = both.filter(F.isnull("position_at")).select(*speeds.columns)
             # A poll publishes many readings of a station at once; they share one lookup.
             moments = rows.select("station_id", "published_at").distinct()
-            positions = with_position_as_of(moments, history.read(), "published_at", HOUR)
+            known = newest.recovered().read()
+            behind = moments.join(known, "station_id").filter("published_at < position_at")
+            candidates = known.unionByName(announcements)
+            if (until := behind.agg(F.unix_micros(F.max("published_at"))).first()[0]) is not None:
+                earlier = history.read().filter(F.col("position_at") <= F.timestamp_micros(F.lit(until)))
+                candidates = candidates.unionByName(earlier.join(behind, "station_id", "left_semi"))
+            positions = with_position_as_of(moments, candidates, "published_at", HOUR)
             located = rows.join(positions, ["station_id", "published_at"])
             Table(session, f"{table}/batch={run.batch_name(spark, batch_id)}", LOCATED_READING).overwrite(located)
+            if not announcements.isEmpty():
+                history.append(announcements)
+                newest.apply(announcements)
 
     return run.for_each_batch(speeds.unionByName(changes, allowMissingColumns=True), apply)

@@ -1,33 +1,37 @@
 """Streams that add each batch to running totals in a table, so that nothing is ever too late.
 
-Without a watermark Spark's own state would grow for ever. Here the table is the state, and a
-batch reads and rewrites only the hours it touches. The table records the batch it took in last,
-which is the only one that can come again.
+Without a watermark Spark's own state would grow for ever. Here the table is the state: a batch writes
+only its own sums, and now and then these are folded into the hours that they touch.
 """
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.functions.congestion import DEFAULT_RULE, CongestionRule
 from roadflow.operators.cleaning import speeds_in_messages
 from roadflow.operators.feed_quality import HEALTH_COUNTS, health_per_minute, message_health
-from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings, add_totals, window_totals
-from roadflow.schemas import WINDOW_WITH_TOTALS
-from roadflow.sources.tables import Split, Table, cached
+from roadflow.operators.windows import DEFAULT_SETTINGS, TOTALS, WINDOW_KEY, WindowSettings, window_totals, with_labels
+from roadflow.schemas import WINDOW
+from roadflow.sources.deltas import DeltaTable
+from roadflow.sources.tables import Split, Table
 from roadflow.sources.topics import Start, Topic
 from roadflow.streaming.runs import Run
 
-_COUNTS = ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
-_STATION_HEALTH = f"minute_start timestamp, station_id bigint, {_COUNTS}"
-_HEALTH = f"minute_start timestamp, {_COUNTS}, stations bigint"
-_BY_HOUR = Split("hour", "minute_start", hourly=True)
+_PROVISIONAL_WINDOW = f"{WINDOW}, readings bigint, speed_sum double"
+_STATION_HEALTH = "minute_start timestamp, station_id bigint, " + ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
 
 
-def provisional_table(spark: SparkSession, path: str) -> Table:
+def _summed(rows: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
+
+
+def provisional_table(spark: SparkSession, path: str, rule: CongestionRule = DEFAULT_RULE) -> DeltaTable:
     """Open the table that ``publish_provisional_windows`` keeps."""
-    return Table(spark, path, WINDOW_WITH_TOTALS, Split("window_hour", "window_start", hourly=True))
+    base = Table(spark, path, _PROVISIONAL_WINDOW, Split("window_hour", "window_start", hourly=True))
+    return DeltaTable(base, lambda rows: with_labels(_summed(rows, [*WINDOW_KEY, "window_end"], TOTALS), rule))
 
 
 def publish_provisional_windows(
@@ -41,40 +45,32 @@ def publish_provisional_windows(
     """Publish each window from its first reading on, and correct it whenever another arrives."""
 
     def apply(speeds: DataFrame, batch_id: int) -> None:
-        windows = provisional_table(speeds.sparkSession, table)
-        name = run.batch_name(spark, batch_id)
-        if windows.progress() != name:
-            windows.merge(window_totals(speeds, settings), partial(add_totals, rule=settings.rule), name)
+        windows = provisional_table(speeds.sparkSession, table, settings.rule)
+        windows.apply(window_totals(speeds, settings), run.batch_name(spark, batch_id))
 
     speeds = speeds_in_messages(topic.subscribe(spark, start, run.checkpoint))
     return run.for_each_batch(speeds.select("station_id", "entry_id", "event_ts", "value"), apply)
 
 
-def health_table(spark: SparkSession, folder: str) -> Table:
-    """Open the per-minute table that ``monitor_feed`` keeps in a folder."""
-    return Table(spark, f"{folder}/minutes", _HEALTH, _BY_HOUR)
+def health_table(spark: SparkSession, path: str) -> DeltaTable:
+    """Open the table that ``monitor_feed`` keeps."""
+    base = Table(spark, path, _STATION_HEALTH, Split("hour", "minute_start", hourly=True))
+    return DeltaTable(base, lambda rows: _summed(rows, ["minute_start", "station_id"], HEALTH_COUNTS))
 
 
-def monitor_feed(spark: SparkSession, topic: Topic, folder: str, run: Run, start: Start = "earliest") -> StreamingQuery:
-    """Keep counts of all, broken, valid and stale messages, and of stations, per minute of arrival.
+def feed_health(spark: SparkSession, table: str) -> DataFrame:
+    """Sum a ``health_table`` per minute, and count its stations."""
+    return health_per_minute(health_table(spark, table).read())
 
-    Distinct stations do not add up, so the totals are kept per station and minute, and the minutes
-    of the touched hours are summed from those.
-    """
 
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in HEALTH_COUNTS)
-        return stored.unionByName(new).groupBy("minute_start", "station_id").agg(*sums)
+def monitor_feed(spark: SparkSession, topic: Topic, table: str, run: Run, start: Start = "earliest") -> StreamingQuery:
+    """Keep counts of all, broken, valid and stale messages per minute of arrival.
+
+    Distinct stations do not add up, so the counts are kept per station and minute.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        per_station = Table(session, f"{folder}/stations", _STATION_HEALTH, _BY_HOUR)
-        name = run.batch_name(spark, batch_id)
-        with cached(message_health(batch)) as counts:
-            hours = per_station.partitions_of(counts)
-            if per_station.progress() != name:
-                per_station.merge(counts, add, name)
-        health_table(session, folder).overwrite(health_per_minute(per_station.read_partitions(hours)))
+        health_table(batch.sparkSession, table).apply(message_health(batch), run.batch_name(spark, batch_id))
 
     messages = topic.subscribe(spark, start, run.checkpoint)
     return run.for_each_batch(messages.select("published_at", "message_value"), apply)

@@ -1,0 +1,77 @@
+"""Tables that take one batch at a time: their results, their cost, and a writer that dies."""
+
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from roadflow.sources import files
+from roadflow.sources.deltas import DeltaTable
+from roadflow.sources.tables import Split, Table
+from tests.comparing import assert_rows, at
+
+SCHEMA = "t timestamp, key bigint, n bigint"
+NOON = at("12:00")
+
+
+def open_table(spark, tmp_path, split=None, batches=3):
+    base = Table(spark, str(tmp_path / "table"), SCHEMA, split)
+    return DeltaTable(base, lambda rows: rows.groupBy("t", "key").agg(F.sum("n").alias("n")), batches)
+
+
+def files_under(folder):
+    return {path: path.stat().st_size for path in folder.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("split", [None, Split("hour", "t", hourly=True)], ids=["whole", "by hour"])
+def test_every_batch_counts_once_across_compactions(spark, frame, tmp_path, split):
+    table = open_table(spark, tmp_path, split)
+    assert_rows(table.read(), [])
+    for batch in range(5):
+        for _ in range(2):
+            table.apply(frame([(NOON, 0, 1), (NOON, batch + 1, 1)], SCHEMA), str(batch))
+        assert table.has(str(batch))
+    expected = [(NOON, 0, 5), *((NOON, key, 1) for key in range(1, 6))]
+    assert_rows(table.read(), expected)
+    table.compact()
+    assert table.has("4")
+    assert_rows(table.base.read(), expected)
+
+
+def test_a_small_batch_costs_the_same_however_large_the_table(spark, frame, tmp_path):
+    table = open_table(spark, tmp_path, batches=16)
+    table.apply(spark.range(50_000).selectExpr("timestamp_seconds(id) AS t", "xxhash64(id) AS key", "id AS n"))
+    table.compact()
+    size, written = sum(files_under(tmp_path).values()), []
+    for batch in range(30):
+        before = files_under(tmp_path)
+        table.apply(frame([(NOON, batch, 1)], SCHEMA), str(batch))
+        written.append(sum(length for path, length in files_under(tmp_path).items() if path not in before))
+    assert [batch for batch, length in enumerate(written) if length > size / 100] == [16]
+    assert table.read().count() == 50_030
+
+
+class Crash(Exception):
+    pass
+
+
+@pytest.mark.parametrize("surviving_steps", range(7))
+def test_a_writer_may_die_at_any_step_of_a_compaction(monkeypatch, spark, frame, tmp_path, surviving_steps):
+    table, steps = open_table(spark, tmp_path, batches=1), iter(range(surviving_steps))
+    for batch, n in (("a", 1), ("b", 10)):
+        table.apply(frame([(NOON, 0, n)], SCHEMA), batch)
+
+    def fragile(step):
+        def run(*args, **kwargs):
+            if next(steps, None) is None:
+                raise Crash
+            return step(*args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(DataFrameWriter, "parquet", fragile(DataFrameWriter.parquet))
+        patch.setattr(files, "write_note", fragile(files.write_note))
+        table.apply(frame([(NOON, 0, 100)], SCHEMA), "c")
+
+    table.apply(frame([(NOON, 0, 100)], SCHEMA), "c")
+    assert_rows(table.read(), [(NOON, 0, 111)])

@@ -25,7 +25,7 @@ from roadflow.sources.tables import Table
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming import alerts, consumers, current, forecasts, readings, totals
 from roadflow.streaming.application import Deployment, run_application
-from roadflow.streaming.ingest import ingest_snapshots
+from roadflow.streaming.ingest import POLLS, ingest
 from roadflow.streaming.replay import replay, replay_congestion
 from roadflow.streaming.runs import Run, finish
 from tests.comparing import assert_rows, assert_same_table, at, run_sql, statements, tuples
@@ -105,7 +105,8 @@ def test_application_resumes_in_every_stage(spark, rig):
         "polls_to_map",
     )
     for kind, query in (("snapshots", "snapshot_rejects"), ("catalogs", "catalog_rejects")):
-        rig.check(spark.read.parquet(f"{deployment.quarantine}/{kind}").drop("offending_text", "fetched_at"), query)
+        rejects = spark.read.parquet(f"{deployment.quarantine}/{kind}")
+        rig.check(rejects.drop("offending_text", "fetched_at", "batch"), query)
 
 
 def test_responses_are_ingested_once_as_their_files_arrive(spark, tmp_path):
@@ -115,7 +116,7 @@ def test_responses_are_ingested_once_as_their_files_arrive(spark, tmp_path):
         (tmp_path / "polls" / feed).mkdir(parents=True)
         poll = {"stations": [{"id": station, "sensorValues": [{}, 7]}]}
         (tmp_path / "polls" / feed / "poll.json").write_text(json.dumps(poll, indent=2))
-        finish(*ingest_snapshots(spark, source, topic, quarantine, run))
+        finish(ingest(spark, POLLS, source, topic, quarantine, run))
     assert_rows(topic.read(spark).select("message_key"), [(b"0",), (b"1",)])
     assert_rows(spark.read.parquet(quarantine).select("station_id", "offending_text"), [(0, "7"), (1, "7")])
 
@@ -133,7 +134,7 @@ def test_feed_health_counts_a_repeated_batch_once(spark, rig):
     rig.feed(
         "SELECT * FROM reading_messages", lambda: totals.monitor_feed(spark, FolderTopic(rig.inbox), rig.table, rig.run)
     )
-    rig.check(totals.health_table(spark, rig.table).read(), "stream_feed_health")
+    rig.check(totals.feed_health(spark, rig.table), "stream_feed_health")
 
 
 def test_copies_are_known_after_a_restart(spark, rig):
@@ -153,7 +154,7 @@ def test_an_older_speed_never_replaces_a_newer_one(spark, rig):
         )
 
     rig.feed(f"{READINGS_IN_TIME} DESC", start)
-    rig.check(Table(spark, rig.table, current.SENSOR_VALUE).read(), "stream_latest_sensor_values")
+    rig.check(current.sensor_table(spark, rig.table).read(), "stream_latest_sensor_values")
 
 
 def test_current_stations_do_not_depend_on_the_order_of_arrival(spark, rig):
@@ -162,7 +163,7 @@ def test_current_stations_do_not_depend_on_the_order_of_arrival(spark, rig):
         lambda: current.track_stations(spark, FolderTopic(rig.inbox), rig.table, rig.run),
     )
     current.seed_current_stations(spark, Dataset(spark, rig.dataset).station_store(), rig.table)
-    rig.check(Table(spark, rig.table, f"{schemas.STATION}, updated_at timestamp").read(), "station_store_upsert")
+    rig.check(current.station_table(spark, rig.table).read().drop("from_topic", "sequence"), "station_store_upsert")
 
 
 def test_live_map_resumes(spark, rig):
@@ -171,7 +172,7 @@ def test_live_map_resumes(spark, rig):
         MESSAGES_IN_TIME,
         lambda: current.track_live_map(spark, FolderTopic(rig.inbox), stations, rig.table, rig.run, "earliest"),
     )
-    rig.check(Table(spark, rig.table, current.LIVE_MARKER).read(), "stream_live_map")
+    rig.check(current.marker_table(spark, rig.table).read(), "stream_live_map")
 
 
 def test_positions_are_known_after_a_restart(spark, rig):
@@ -313,3 +314,33 @@ def test_one_failing_query_stops_the_others(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="broken"):
         finish(sound, failing)
     assert not sound.isActive
+
+
+def test_a_clock_that_was_reset_to_before_1970_is_not_late(spark, tmp_path):
+    rows = [reading("1970-01-01T00:00:00+02:00"), reading(at("12:00"), 2)]
+    write_rows(tmp_path / "topic" / "0.parquet", [message(0, at("12:00"), row) for row in rows], schemas.MESSAGE)
+    received = [row | {"received_at": at("12:00")} for row in rows]
+    write_rows(tmp_path / "readings" / "0.parquet", received, schemas.RECEIVED_READING)
+    store, run = FolderStore(str(tmp_path / "store")), Run(str(tmp_path / "progress"), backlog=True)
+    arriving = stream_parquet(spark, str(tmp_path / "readings"), schemas.RECEIVED_READING)
+    finish(
+        consumers.store_congestion(spark, FolderTopic(str(tmp_path / "topic")), store, run.part("windows"), "earliest"),
+        alerts.report_silences(arriving, str(tmp_path / "silences"), run.part("silences")),
+    )
+    reset = at("1969-12-31T22:00")
+    assert_rows(store.windows(spark).select("station_id", "window_start"), [(1, reset - n * MINUTE) for n in range(5)])
+    assert_rows(spark.read.parquet(str(tmp_path / "silences")), [(1, reset, reset, reset + 3 * MINUTE, 1)])
+
+
+def test_a_late_reading_gets_the_position_of_its_own_time(spark, tmp_path):
+    stations = [
+        message(n, at(time), {"station_id": 1, "longitude": longitude, "latitude": 60})
+        for n, (time, longitude) in enumerate([("10:00", 24), ("11:00", 25), ("12:00", 26)])
+    ]
+    write_rows(tmp_path / "stations" / "0.parquet", stations, schemas.MESSAGE)
+    topics, table = [FolderTopic(str(tmp_path / name)) for name in ("readings", "stations")], str(tmp_path / "table")
+    for n, time in enumerate(["12:30", "13:00", "11:30"]):
+        write_rows(tmp_path / "readings" / f"{n}.parquet", [message(n, at(time), reading(at(time)))], schemas.MESSAGE)
+        finish(readings.locate_readings(spark, *topics, table, Run(str(tmp_path / "progress"), backlog=True)))
+    located = Table(spark, table, readings.LOCATED_READING).read()
+    assert_rows(located.select("message_id", "longitude"), [(0, 26.0), (1, 26.0), (2, 25.0)])
