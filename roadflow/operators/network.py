@@ -3,60 +3,64 @@
 Windows are expected once each (see ``current_windows``), and stations as stored.
 """
 
-from functools import reduce
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import MINUTE, floor_time, period_number, shift
-from roadflow.operators.components import connected_components
+from roadflow.operators.components import EDGES_PER_TASK, connected_components
 from roadflow.operators.jams import episodes, jammed, onsets
 from roadflow.operators.percentiles import exact_percentiles
-from roadflow.operators.proximity import connecting_edges, site_pairs
+from roadflow.operators.proximity import connecting_edges, near_pairs, recurring_edges
+from roadflow.operators.speeds import WALKING_SPEED
 from roadflow.operators.stations import current_sites, with_numeric_id, with_text_id
-from roadflow.session import materialize
+from roadflow.session import materialize, scratch_folder, stash
 
 # Stations this close are taken to be next to each other on one road.
 NEIGHBOUR_KM = 1.0
 
-WALKING_SPEED = 5.0
+# How many hops of spreading run as one query before their result is written down.
+_HOPS_PER_ROUND = (1, 2, 4, 8)
 
 
 def _every(windows: DataFrame, seconds: int) -> DataFrame:
     return windows.filter(floor_time("window_start", seconds) == F.col("window_start"))
 
 
-def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    labelled = nodes.join(connected_components(edges), "node", "left")
+def _with_component(nodes: DataFrame, edges: DataFrame, edges_per_task: int) -> DataFrame:
+    labelled = nodes.join(connected_components(edges, edges_per_task), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def corridors(stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+def corridors(stations: DataFrame, radius_km: float = NEIGHBOUR_KM, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Group located stations that chains of neighbours connect, under the group's first id."""
     nodes = materialize(current_sites(stations).withColumnRenamed("station_id", "node"))
-    members = materialize(_with_component(nodes.select("node"), connecting_edges(nodes, radius_km)))
+    members = materialize(_with_component(nodes.select("node"), connecting_edges(nodes, radius_km), edges_per_task))
     groups = members.groupBy("component").agg(F.min("node").alias("corridor_id"), F.count("*").alias("corridor_size"))
     return members.join(groups, "component").select(F.col("node").alias("station_id"), "corridor_id", "corridor_size")
 
 
-def corridor_congestion(windows: DataFrame, stations: DataFrame, every: int = 5 * MINUTE) -> DataFrame:
+def corridor_congestion(
+    windows: DataFrame, stations: DataFrame, every: int = 5 * MINUTE, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Sum up each corridor's reporting stations in back-to-back windows, one every ``every`` seconds.
 
     ``travel_time_index`` is how many times longer the corridor takes than in free flow, with each
-    station standing for an equal stretch. Free flow is a station's 85th percentile, and speeds
-    below walking pace count as walking pace, so that one standstill cannot make the index infinite.
+    station standing for an equal stretch. Free flow is the 85th percentile of all a station's windows.
+    Speeds below walking pace count as walking pace, so that one standstill cannot make the index infinite.
     """
-    tiles = materialize(
-        _every(windows, every).select("station_id", "window_start", "avg_speed", jammed().alias("jammed"))
-    )
-    counts = tiles.groupBy("station_id", "avg_speed").agg(F.count("*").alias("n"))
+    speeds = stash(windows.select("station_id", "window_start", "avg_speed", jammed().alias("jammed")))
+    counts = speeds.groupBy("station_id", "avg_speed").agg(F.count("*").alias("n"))
+    members = with_numeric_id(corridors(stations, edges_per_task=edges_per_task))
     free_flow = exact_percentiles(counts, "station_id", "avg_speed", F.floor("avg_speed"), {"free_flow": 85})
 
     def pace(speed: str) -> Column:
         return F.sum(1 / F.greatest(speed, F.lit(WALKING_SPEED)))
 
     return (
-        tiles.join(free_flow.join(with_numeric_id(corridors(stations)), "station_id"), "station_id")
+        _every(speeds, every)
+        .join(free_flow.join(members, "station_id"), "station_id")
         .groupBy("corridor_id", "window_start")
         .agg(
             F.count("*").alias("stations"),
@@ -67,21 +71,24 @@ def corridor_congestion(windows: DataFrame, stations: DataFrame, every: int = 5
     )
 
 
-def jam_clusters(windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+def jam_clusters(
+    windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Join jams into events that extend through time and from station to neighbouring station.
 
     Each station's jammed windows are first merged into episodes. Episodes are linked where
     neighbours are jammed in the same minute, and an event is a connected set of episodes.
     """
     name = F.concat_ws("@", "station_id", F.unix_seconds("started_at"))
-    jams = materialize(episodes(windows).withColumn("node", name))
+    sites = with_numeric_id(current_sites(stations))
+    jams = stash(episodes(windows).withColumn("node", name).join(sites, "station_id", "left"))
     first_minute = period_number("started_at", MINUTE)
-    jammed_minutes = jams.join(with_numeric_id(current_sites(stations)), "station_id").select(
+    jammed_minutes = jams.filter(F.isnotnull("site")).select(
         "node", "site", F.explode(F.sequence(first_minute, first_minute + F.col("windows") - 1)).alias("minute")
     )
-    edges = connecting_edges(jammed_minutes, radius_km, within=["minute"])
+    edges = recurring_edges(jammed_minutes, radius_km, within=["minute"])
     events = (
-        _with_component(jams, edges)
+        _with_component(jams, edges, edges_per_task)
         .groupBy("component")
         .agg(
             F.min(F.struct("started_at", "station_id")).alias("origin"),
@@ -105,28 +112,26 @@ def jam_spread(
     windows: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOUR_KM, max_lag_minutes: int = 10
 ) -> DataFrame:
     """Count per pair of neighbours how often a jam's onset at one is soon followed by one at the other."""
-    starts = materialize(onsets(windows))
-    sites = materialize(with_numeric_id(current_sites(stations)).join(starts, "station_id", "left_semi"))
-    pairs = (
-        sites.join(site_pairs(sites, radius_km), "site")
-        .join(sites.toDF("neighbour_id", "other_site"), "other_site")
-        .filter("station_id != neighbour_id")
-        .select("station_id", "neighbour_id")
-    )
+    located = onsets(windows).join(with_numeric_id(current_sites(stations)), "station_id")
+    starts = stash(located.select("station_id", "site", "window_start"))
+    counts = stash(starts.groupBy("station_id", "site").agg(F.count("*").alias("onsets")))
+    neighbour = F.col("station_id").alias("neighbour_id"), F.col("site").alias("other_site")
+    pairs = near_pairs(counts, counts.select(*neighbour), radius_km)
     # For each of the minutes before an onset: how long until that station's next one.
     waits = (
         starts.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag_minutes))))
-        .groupBy(
-            F.col("station_id").alias("neighbour_id"),
-            shift("window_start", -F.col("lag") * MINUTE).alias("window_start"),
-        )
+        .groupBy(*neighbour, shift("window_start", -F.col("lag") * MINUTE).alias("window_start"))
         .agg(F.min("lag").alias("lag"))
     )
-    return (
-        pairs.join(starts, "station_id")
-        .join(waits, ["neighbour_id", "window_start"], "left")
+    followed = (
+        near_pairs(starts, waits, radius_km, within=["window_start"])
         .groupBy("station_id", "neighbour_id")
-        .agg(F.count("*").alias("onsets"), F.count("lag").alias("followed"), F.avg("lag").alias("mean_lag_minutes"))
+        .agg(F.count("*").alias("followed"), F.avg("lag").alias("mean_lag_minutes"))
+    )
+    return (
+        pairs.filter("station_id != neighbour_id")
+        .join(followed, ["station_id", "neighbour_id"], "left")
+        .select("station_id", "neighbour_id", "onsets", F.zeroifnull("followed").alias("followed"), "mean_lag_minutes")
     )
 
 
@@ -139,41 +144,57 @@ def silent_estimates(
     theirs earlier. Such neighbours all lie one hop back, so each hop needs only the last one's
     sites. The silent stations of one site always get the same estimate and are handled as one.
     """
-    sites = materialize(current_sites(stations))
-    sizes = sites.groupBy("site").agg(F.count("*").alias("size"))
-    links = materialize(site_pairs(sites, radius_km).join(sizes, "site"))
+    sites = stash(current_sites(stations))
     located = with_text_id(_every(windows, every)).join(sites, "station_id")
-    reported = materialize(located.select("window_start", "station_id", "site", "avg_speed"))
-    spot = ["window_start", "site"]
-
-    def spread(front: DataFrame) -> DataFrame:
-        return (
-            front.select("window_start", F.col("site").alias("other_site"), "speed", "stations")
-            .join(links, "other_site")
-            .groupBy(*spot, "size")
-            .agg((F.sum(F.col("speed") * F.col("stations")) / F.sum("stations")).alias("speed"))
-        )
+    reported = stash(located.select("window_start", "station_id", "site", "avg_speed"))
+    times = reported.select("window_start").distinct().count()
+    sizes = sites.groupBy("site").agg(F.count("*").alias("size"))
+    ever_silent = sizes.join(reported.groupBy("site").count(), "site", "left").filter(
+        F.zeroifnull("count") < F.col("size") * times
+    )
+    links = stash(near_pairs(ever_silent.select("site", "size"), sizes.select("site").toDF("other_site"), radius_km))
 
-    fronts = [reported.groupBy(*spot).agg(F.avg("avg_speed").alias("speed"), F.count("*").alias("stations"))]
-    # Only in the first hop can a site have both reporting and silent stations.
-    silent = F.col("size") - F.zeroifnull("stations")
-    reached = (
-        spread(fronts[0])
-        .join(fronts[0].drop("speed"), spot, "left")
-        .withColumn("stations", silent)
-        .filter("stations > 0")
+    front = reported.groupBy("window_start", "site").agg(
+        F.avg("avg_speed").alias("speed"), F.count("*").alias("stations"), F.lit(0).alias("hops")
     )
-    while True:
-        front = materialize(reached.select(*spot, "speed", "stations", F.lit(len(fronts)).alias("hops")))
-        fronts.append(front)
-        if front.isEmpty():
+    spark, folder, rounds, hops = windows.sparkSession, scratch_folder(windows.sparkSession), [], 0
+    for length in chain(_HOPS_PER_ROUND, repeat(_HOPS_PER_ROUND[-1])):
+        for hop in range(hops + 1, hops + length + 1):
+            front = _spread(front, links, hop)
+        rounds.append(f"{folder}/{len(rounds)}")
+        front.withColumn("is_new", F.col("hops") > hops).write.parquet(rounds[-1])
+        hops += length
+        front = spark.read.schema(front.schema).parquet(rounds[-1]).filter(F.col("hops") >= hops - 1)
+        if front.filter(F.col("hops") == hops).isEmpty():
             break
-        settled = fronts[-2].select(*spot).union(front.select(*spot))
-        reached = spread(front).join(settled, spot, "left_anti").withColumn("stations", F.col("size"))
 
     return (
-        reduce(DataFrame.union, fronts[1:])
+        spark.read.parquet(*rounds)
+        .filter("is_new")
         .join(sites, "site")
         .join(reported, ["window_start", "station_id"], "left_anti")
         .select("window_start", "station_id", F.col("speed").alias("estimated_speed"), "hops")
     )
+
+
+def _spread(known: DataFrame, links: DataFrame, hop: int) -> DataFrame:
+    """Add the sites that a hop reaches to the known ones. These are read once, so that hops can be chained."""
+    is_own, is_front = F.col("site") == F.col("other_site"), F.col("hops") == hop - 1
+    weight = F.when(is_front, F.col("stations"))
+    heard = (
+        known.withColumnRenamed("site", "other_site")
+        .join(links, "other_site")
+        .filter(is_own | is_front)
+        .groupBy("window_start", "site", "size")
+        .agg(
+            (F.sum(F.col("speed") * weight) / F.sum(weight)).alias("mean"),
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("speed", "stations", "hops")),
+        )
+    )
+    # Only in the first hop can a site have both reporting and silent stations.
+    silent = F.col("size") - F.zeroifnull("stations")
+    reached = silent > 0 if hop == 1 else F.isnull("hops")
+    now = {"speed": F.col("mean"), "stations": silent, "hops": F.lit(hop)}
+    return heard.select(
+        "window_start", "site", *(F.when(reached, new).otherwise(F.col(name)).alias(name) for name, new in now.items())
+    )

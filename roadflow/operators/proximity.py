@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.geo import cartesian, chord_km, distance_km
 from roadflow.operators.sequences import top_per_key
-from roadflow.session import materialize, shuffle_partitions
+from roadflow.session import materialize, shuffle_partitions, stash
 
 AXES = ("x", "y", "z")
 CELL = tuple(f"cell_{axis}" for axis in AXES)
@@ -54,26 +54,62 @@ def _expanding_join(searching: DataFrame, found: DataFrame, keys: list[str]) ->
     return searching.repartition(tasks, *keys).join(found.repartition(tasks, *keys), keys)
 
 
+def near_pairs(searching: DataFrame, found: DataFrame, radius_km: float, within: Sequence[str] = ()) -> DataFrame:
+    """Pair each row that has a ``site`` with every row that has an ``other_site`` within the radius.
+
+    Paired rows agree in the ``within`` columns, and the two sides share no others. A crowded cell gives far
+    more pairs than it has rows, which Spark cannot foresee. So its rows are dealt out to shards, even those
+    of a single site, and every search of that cell visits each shard.
+    """
+    reach, cell = chord_km(radius_km) * _SLACK, [*within, *CELL]
+    gridded = _in_cell(found.withColumns(cartesian(F.col("other_site"))), 2 * reach)
+    cells = gridded.groupBy(*cell).agg(F.ceil(F.count("*") / _SITES_PER_SHARD).alias("shards"))
+    sharded = gridded.join(cells, cell).select(
+        *found.columns, *CELL, F.pmod(F.xxhash64(*found.columns), "shards").alias("shard")
+    )
+    visiting = (
+        _in_cells_around(_located(searching), reach, 2 * reach)
+        .join(cells, cell)
+        .select(*searching.columns, *CELL, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    )
+    near = distance_km(F.col("site"), F.col("other_site")) <= radius_km
+    return _expanding_join(visiting, sharded, [*cell, "shard"]).filter(near).drop(*CELL, "shard")
+
+
 def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each distinct ``site`` with every ``other_site`` within the radius, itself included.
+    """Pair each distinct ``site`` with every ``other_site`` within the radius, itself included."""
+    distinct = sites.select("site").distinct()
+    return near_pairs(distinct, distinct.toDF("other_site"), radius_km)
+
+
+def recurring_edges(nodes: DataFrame, radius_km: float, within: Sequence[str]) -> DataFrame:
+    """Like ``connecting_edges``, for nodes that stand at the same sites again and again, such as once a minute.
 
-    A crowded cell gives far more pairs than it has rows, which Spark cannot foresee. So its sites
-    are dealt out to shards, each of which every search of that cell visits.
+    Where sites are sparse, their neighbours are found once and only looked up for each group. Crowded
+    places, whose pairs would be too many, are searched per group.
     """
     reach = chord_km(radius_km) * _SLACK
-    points = _located(sites.select("site").distinct())
-    gridded = _in_cell(points, 2 * reach)
-    cells = gridded.groupBy(*CELL).agg(F.ceil(F.count("*") / _SITES_PER_SHARD).alias("shards"))
-    found = gridded.join(cells, list(CELL)).select(
-        F.col("site").alias("other_site"), *CELL, F.pmod(F.xxhash64("site"), "shards").alias("shard")
-    )
-    searching = (
+    points = _located(nodes.select("site").distinct())
+    crowds = _in_cell(points, 2 * reach).groupBy(*CELL).count().filter(F.col("count") > _SITES_TRIED)
+    at_home = F.struct(*CELL) == F.struct(*(F.floor(F.col(axis) / (2 * reach)) for axis in AXES))
+    is_crowded = F.isnotnull("count")
+    sites = stash(
         _in_cells_around(points, reach, 2 * reach)
-        .join(cells, list(CELL))
-        .select("site", *CELL, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+        .join(crowds, list(CELL), "left")
+        .groupBy("site")
+        .agg(F.bool_or(is_crowded & at_home).alias("in_crowd"), F.bool_or(is_crowded).alias("near_crowd"))
     )
-    near = distance_km(F.col("site"), F.col("other_site")) <= radius_km
-    return _expanding_join(searching, found, [*CELL, "shard"]).filter(near).select("site", "other_site")
+    sparse = sites.filter("NOT in_crowd").select("site")
+    neighbours = near_pairs(sparse, sparse.toDF("other_site"), radius_km).filter("site < other_site")
+    spot = [*within, "site"]
+    hubs = nodes.groupBy(*spot).agg(F.min("node").alias("a"))
+    others = hubs.toDF(*within, "other_site", "b")
+    edges = hubs.join(neighbours, "site").join(others, [*within, "other_site"]).select("a", "b")
+    edges = edges.union(nodes.join(hubs, spot).filter("node != a").select("a", "node"))
+    crowded = sites.filter("near_crowd")
+    if not crowded.isEmpty():
+        edges = edges.union(connecting_edges(stash(nodes.join(crowded, "site", "left_semi")), radius_km, within))
+    return edges.distinct()
 
 
 def nearest_neighbours(stations: DataFrame, limit: int, radius_km: float) -> DataFrame:
@@ -136,12 +172,14 @@ def connecting_edges(nodes: DataFrame, radius_km: float, within: Sequence[str] =
     edges = members.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
     pairs = _nearby_cells(cells, side, radius_km, within)
-    for _ in range(_MAX_HALVINGS):
+    for halving in range(_MAX_HALVINGS):
         tried = materialize(_try_to_link(pairs, side, radius_km, within))
         links = tried.filter("linked").select("a", "b")
         edges = edges.union(links)
         if tried.filter("NOT linked").isEmpty():
             break
+        if not halving:
+            sites = stash(sites)
         side /= 2
         parent = F.struct(*within, *(F.shiftright(axis, 1).alias(axis) for axis in CELL))
         halves = _cells(sites, side, within).select(parent, F.struct("*"))
@@ -150,6 +188,8 @@ def connecting_edges(nodes: DataFrame, radius_km: float, within: Sequence[str] =
             .join(halves.toDF("first_place", "first"), "first_place")
             .join(halves.toDF("second_place", "second"), "second_place")
         )
+    else:
+        raise RuntimeError(f"some sites are so close together that {_MAX_HALVINGS} halvings did not separate them")
     return edges.distinct()
 
 

@@ -5,11 +5,25 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds_between, shift
-from roadflow.operators.cleaning import has_unit, is_flow, is_speed, trusted_readings
+from roadflow.functions.times import (
+    DAY,
+    HOUR,
+    LOCAL_ZONE,
+    MINUTE,
+    floor_time,
+    local_date,
+    period_number,
+    seconds_between,
+    shift,
+)
+from roadflow.operators.cleaning import has_unit, is_flow, is_speed, speed_readings, trusted_readings
 from roadflow.operators.percentiles import exact_percentiles
 from roadflow.operators.sequences import over_nearby_times
-from roadflow.session import materialize
+from roadflow.session import materialize, stash
+
+WALKING_SPEED = 5.0
+
+_SMALLEST_EXPONENT = -330
 
 
 def rollups(speeds: DataFrame) -> DataFrame:
@@ -91,6 +105,32 @@ def speed_and_flow_by_direction(readings: DataFrame, period: int = 5 * MINUTE) -
     return _speed_and_flow(readings.filter(F.col("sensor_name").rlike("(?i)_dir[12]")), *groups)
 
 
+def vehicle_hours_lost(readings: DataFrame, period: int = 5 * MINUTE, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Sum per local day, station and direction the vehicles, and the hours per km they lose against free flow.
+
+    Free flow is the exact 85th percentile of all the direction's speeds. Only periods with both a speed and
+    a flow count, a fast one never makes up for a slow one, and no speed counts as less than walking pace.
+    """
+    way = F.struct("station_id", direction().alias("direction")).alias("way")
+    speeds = speed_readings(readings).filter(direction().isNotNull())
+    counts = stash(speeds.groupBy(way, "value").agg(F.count("*").alias("n")))
+    free_flow = exact_percentiles(counts, "way", "value", F.floor(F.col("value") * 8), {"free_flow_speed": 85})
+    now, free = (1 / F.greatest(speed, F.lit(WALKING_SPEED)) for speed in ("avg_speed", "free_flow_speed"))
+    vehicles = F.col("avg_flow") / (HOUR / period)
+    return (
+        speed_and_flow_by_direction(readings, period)
+        .filter("speed_readings > 0 AND flow_readings > 0")
+        .join(free_flow.select("way.*", "free_flow_speed"), ["station_id", "direction"])
+        .groupBy(local_date("period_start", zone).alias("local_date"), "station_id", "direction")
+        .agg(
+            F.count("*").alias("periods"),
+            F.max("free_flow_speed").alias("free_flow_speed"),
+            F.sum(vehicles).alias("vehicles"),
+            F.sum(vehicles * F.greatest(now - free, F.lit(0.0))).alias("lost_hours_per_km"),
+        )
+    )
+
+
 def speed_density_lines(readings: DataFrame, min_points: int = 10) -> DataFrame:
     """Fit a least-squares line of speed on density through each station's minutes.
 
@@ -163,7 +203,7 @@ def smoothed_speeds(windows: DataFrame, weight: float = 0.3, max_gap: int = 5 *
     )
     smoothed = F.col("own") + F.col("inherits") * F.col("inherited")
     series_start = F.coalesce("began_here", "began_earlier")
-    return local.join(_inheritance(local, max_gap), ["station_id", "block"]).select(
+    return local.join(_inheritance(local, max_gap, keep), ["station_id", "block"]).select(
         "station_id",
         start,
         speed,
@@ -172,20 +212,22 @@ def smoothed_speeds(windows: DataFrame, weight: float = 0.3, max_gap: int = 5 *
     )
 
 
-def _inheritance(local: DataFrame, max_gap: int) -> DataFrame:
+def _inheritance(local: DataFrame, max_gap: int, keep: float) -> DataFrame:
     """Give each block the smoothed speed and the start of the series that its first window continues.
 
     A block that begins a new series inherits its own first speed, which smoothing leaves as it is.
     """
     by_block = Window.partitionBy("station_id").orderBy("block")
-    of_series = Window.partitionBy("station_id", "series_start").orderBy("block")
+    of_series = Window.partitionBy("station_id", "series_start").orderBy("windows_so_far")
     fresh, inherits, first_speed = F.col("fresh"), F.col("inherits"), F.col("first_speed")
     step = F.struct(
         (F.col("own") + F.when(fresh, inherits * first_speed).otherwise(0.0)).alias("own"),
         F.when(fresh, 0.0).otherwise(inherits).alias("inherits"),
     )
+    # A value shrinks by `keep` with every window, so what lies further back is below the smallest double.
+    within_memory = of_series.rangeBetween(-math.ceil(_SMALLEST_EXPONENT / math.log10(keep)), 0)
     final = F.aggregate(
-        F.collect_list(step).over(of_series), F.lit(0.0), lambda value, it: it.own + it.inherits * value
+        F.collect_list(step).over(within_memory), F.lit(0.0), lambda value, it: it.own + it.inherits * value
     )
     continues = seconds_between(F.lag("last_start").over(by_block), "first_start") <= max_gap
     return (
@@ -193,11 +235,13 @@ def _inheritance(local: DataFrame, max_gap: int) -> DataFrame:
         .agg(
             F.min("window_start").alias("first_start"),
             F.max("window_start").alias("last_start"),
+            F.count("*").alias("windows"),
             F.min_by("avg_speed", "window_start").alias("first_speed"),
             *(F.max_by(name, "window_start").alias(name) for name in ("began_here", "own", "inherits")),
         )
         .withColumn("fresh", ~continues.eqNullSafe(True))
         .withColumn("series_start", F.max(F.coalesce("began_here", F.when(fresh, F.col("first_start")))).over(by_block))
+        .withColumn("windows_so_far", F.sum("windows").over(by_block))
         .withColumn("final", final)
         .select(
             "station_id",

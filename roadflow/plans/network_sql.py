@@ -21,7 +21,7 @@ CORRIDOR_CONGESTION = f"""WITH {WINDOWS},
     tiles AS (SELECT * FROM windows WHERE time_bucket(INTERVAL 5 MINUTE, window_start) = window_start),
     usual AS (
         SELECT station_id, list(avg_speed ORDER BY avg_speed)[(85 * count(*) + 99) // 100] AS free_flow
-        FROM tiles GROUP BY station_id)
+        FROM windows GROUP BY station_id)
 SELECT corridor_id, window_start, count(*) AS stations, count(*) FILTER ({JAMMED}) AS jammed_stations,
     min(avg_speed) AS min_speed, sum(1 / greatest(avg_speed, 5)) / sum(1 / greatest(free_flow, 5)) AS travel_time_index
 FROM tiles JOIN usual USING (station_id) JOIN ({ROAD_CORRIDORS}) c ON c.station_id = tiles.station_id::VARCHAR

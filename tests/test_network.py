@@ -11,9 +11,10 @@ from roadflow.functions.geo import site
 from roadflow.operators import network, proximity
 from roadflow.operators.components import connected_components
 from roadflow.plans import network as queries
+from roadflow.plans.dataset import Dataset
 from roadflow.plans.shared_sql import JAMMED, POSITIONS, WINDOWS
 from roadflow.schemas import STORED_STATION, STORED_WINDOW
-from tests.comparing import assert_rows, at, run_sql, tuples
+from tests.comparing import assert_rows, assert_same_table, at, run_sql, statements, tuples
 from tests.datasets import MINUTE, east_of, window
 
 
@@ -152,6 +153,62 @@ def test_jam_clusters(spark, dataset):
             (origin, started_at, max(event)[0] + 5 * MINUTE, len(stations), len(event), min(map(speeds.get, event)))
         )
     assert_rows(queries.jam_clusters(spark, dataset), expected)
+    data = Dataset(spark, dataset)
+    assert_rows(network.jam_clusters(data.windows(), data.stations(), edges_per_task=8), expected)
+
+
+def test_corridors_are_the_same_when_no_task_holds_the_whole_graph(spark, awkward):
+    data = Dataset(spark, awkward)
+    for name, result in (
+        ("road_corridors", network.corridors(data.stations(), edges_per_task=4)),
+        ("corridor_congestion", network.corridor_congestion(data.windows(), data.stations(), edges_per_task=4)),
+    ):
+        assert_same_table(result, run_sql(statements()[name], awkward))
+
+
+def test_free_flow_comes_from_all_windows_of_a_station(frame):
+    stations = frame([(0, at("00:00"), str(n), *east_of(25.0, 60.0, n / 2), 0.0) for n in (1, 2)], STORED_STATION)
+    speeds = {1: [20.0, 80.0, 80.0, 80.0, 80.0, 40.0], 2: [2.0, 40.0]}
+    windows = [
+        window(0, station, at("12:00") + minute * MINUTE, speed, "Full stop" if speed < 5 else "Not congested")
+        for station, series in speeds.items()
+        for minute, speed in enumerate(series)
+    ]
+    assert_rows(
+        network.corridor_congestion(frame(windows, STORED_WINDOW), stations),
+        [("1", at("12:00"), 2, 1, 2.0, (1 / 20 + 1 / 5) / (1 / 80 + 1 / 40)), ("1", at("12:05"), 1, 0, 40.0, 2.0)],
+    )
+
+
+def test_jams_among_crowds_are_connected_like_any_others(frame, stations, places):
+    jammed = {minute: [name for name in places if int(name) % (minute + 1) == 0] for minute in (0, 2, 6)}
+    rows = [window(0, int(name), at("12:00") + m * MINUTE, 3.0, "Full stop") for m in jammed for name in jammed[m]]
+    expected = []
+    for minute, names in jammed.items():
+        near = neighbours({name: places[name] for name in names})
+        expected += [(at("12:00") + minute * MINUTE, len(event)) for event in groups(names, near.get)]
+    assert_rows(network.jam_clusters(frame(rows, STORED_WINDOW), stations).select("started_at", "stations"), expected)
+
+
+def test_sites_that_halving_cannot_separate_are_an_error(monkeypatch, stations):
+    monkeypatch.setattr(proximity, "_MAX_HALVINGS", 1)
+    with pytest.raises(RuntimeError, match="halvings"):
+        network.corridors(stations)
+
+
+def test_the_stations_of_one_site_are_paired_in_shards(monkeypatch, frame):
+    monkeypatch.setattr(proximity, "_SITES_PER_SHARD", 2)
+    stations = frame([(0, at("00:00"), str(n), 0.0, 0.0, 0.0) for n in range(9)], STORED_STATION)
+    rows = [
+        window(0, n, at("12:00") + (2 * n + step) * MINUTE, 3.0, state)
+        for n in range(9)
+        for step, state in enumerate(["Not congested", "Full stop"])
+    ]
+    followed = {(a, b): 0 < b - a <= 5 for a, b in itertools.permutations(range(9), 2)}
+    assert_rows(
+        network.jam_spread(frame(rows, STORED_WINDOW), stations),
+        [(a, b, 1, int(soon), 2.0 * (b - a) if soon else None) for (a, b), soon in followed.items()],
+    )
 
 
 def test_jams_link_only_through_stations_that_are_jammed_in_the_same_minute(frame):
@@ -202,3 +259,12 @@ def test_estimates_weigh_stations_that_share_a_site(frame):
     windows = frame([window(0, station, start, speed) for start, station, speed in reported], STORED_WINDOW)
     stations = frame([(0, at("00:00"), name, *place, 0.0) for name, place in places.items()], STORED_STATION)
     assert_rows(network.silent_estimates(windows, stations), flood(reported, places))
+
+
+def test_a_long_silent_chain_takes_several_hops_per_round(monkeypatch, frame):
+    rounds, is_empty = [], type(frame([], STORED_WINDOW)).isEmpty
+    monkeypatch.setattr(type(frame([], STORED_WINDOW)), "isEmpty", lambda rows: rounds.append(1) or is_empty(rows))
+    stations = frame([(0, at("00:00"), str(n), *east_of(25.0, 60.0, 0.9 * n), 0.0) for n in range(21)], STORED_STATION)
+    estimates = network.silent_estimates(frame([window(0, 0, at("12:00"), 30.0)], STORED_WINDOW), stations)
+    assert_rows(estimates, [(at("12:00"), str(n), 30.0, n) for n in range(1, 21)])
+    assert len(rounds) == 5
