@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.times import MINUTE, floor_time
 from roadflow.operators.sensors import SENSOR
 from roadflow.operators.speeds import direction
-from roadflow.session import materialize
+from roadflow.session import materialize, stash
 
 # Sensors are judged per period, if they and a peer report in enough of its minutes.
 PERIOD = 15 * MINUTE
@@ -28,7 +28,8 @@ def beside_peers(speeds: DataFrame) -> DataFrame:
     """Give each sensor's mean speed per minute as ``own``, and that of the other sensors as ``peer``.
 
     The others are those of its direction, or of the whole station if it is alone in its direction.
-    They come from group totals less the sensor itself, so sensors are never paired up.
+    They come from group totals less the sensor itself, so sensors are never paired up. ``peer`` is null
+    in a minute without others.
     """
     minutes = (
         speeds.dropna(subset="entry_id")
@@ -43,7 +44,7 @@ def beside_peers(speeds: DataFrame) -> DataFrame:
     compared = minutes.withColumn("of_station", others()).withColumn(
         "peer", F.coalesce(others("direction"), "of_station")
     )
-    return compared.dropna(subset="peer").select(*SENSOR, "minute", "own", "peer")
+    return compared.select(*SENSOR, "minute", "own", "peer")
 
 
 def period_scores(compared: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def period_scores(compared: DataFrame) -> DataFrame:
     own_range, peer_range = (F.max(name).over(lately) - F.min(name).over(lately) for name in ("own", "peer"))
     frozen = (F.count("*").over(lately) == STUCK_MINUTES) & (own_range == 0) & (peer_range >= SPEED_NOISE)
     periods = materialize(
-        compared.withColumn("period_start", floor_time("minute", PERIOD))
+        compared.dropna(subset="peer")
+        .withColumn("period_start", floor_time("minute", PERIOD))
         .withColumn("stuck", frozen)
         .groupBy(*SENSOR, "period_start")
         .agg(
@@ -123,3 +125,17 @@ def sensor_scores(periods: DataFrame) -> DataFrame:
             F.when(far_off, "misreading").otherwise(F.coalesce("worst.fault", F.lit("ok"))).alias("verdict"),
         )
     )
+
+
+def judge_sensors(speeds: DataFrame) -> DataFrame:
+    """Give every sensor with a valid speed its ``sensor_scores``.
+
+    One that cannot be scored has no periods and a null score. Its ``verdict`` is 'no_peer' if no other sensor
+    of its station ever reported in the same minute, and else 'too_few_readings'.
+    """
+    compared = stash(beside_peers(speeds))
+    reason = F.when(F.count("peer") == 0, "no_peer").otherwise("too_few_readings")
+    sensors = compared.groupBy(*SENSOR).agg(reason.alias("reason"))
+    scored = sensors.join(sensor_scores(period_scores(compared)), list(SENSOR), "left")
+    judged = scored.withColumn("verdict", F.coalesce("verdict", "reason")).drop("reason")
+    return judged.fillna(0, ["periods", "faulty_periods"])

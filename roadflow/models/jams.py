@@ -14,7 +14,7 @@ from roadflow.models.features import JAM_FEATURES, with_history
 from roadflow.models.linear import LinearModel, fit_logistic
 from roadflow.operators.proximity import nearest_neighbours
 from roadflow.operators.stations import current_sites, with_numeric_id
-from roadflow.session import materialize
+from roadflow.session import stash
 from roadflow.sources.tables import Table
 
 NEIGHBOUR_FEATURES = ("near_jam", "near_jam_lately", "near_speed_gap", "near_change_1", "near_change_5")
@@ -25,7 +25,7 @@ _STATION_SHARE = "station_id bigint, jam_share double"
 def jam_examples(windows: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Give each window its features and its target for each horizon in minutes."""
     targets = (f"jammed_in_{horizon}" for horizon in horizons)
-    return materialize(
+    return stash(
         with_history(windows, horizons).select("station_id", "window_start", "jammed_now", *JAM_FEATURES, *targets)
     )
 
@@ -49,7 +49,7 @@ def with_neighbours(examples: DataFrame, stations: DataFrame, limit: int = 4, ra
     )
     jam, lately, speed, change_1, change_5 = (F.coalesce(f"near.{name}", name) for name in shared)
     features = dict(zip(NEIGHBOUR_FEATURES, (jam, lately, speed - F.col("avg_speed"), change_1, change_5)))
-    return materialize(examples.join(around, ["station_id", "window_start"], "left").withColumns(features).drop("near"))
+    return stash(examples.join(around, ["station_id", "window_start"], "left").withColumns(features).drop("near"))
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ class JamModel:
         past = examples.filter(F.col("window_start") < before)
         # As if an hour without jams came first, so that a few windows cannot make a share extreme.
         share = F.sum("jam_now") / (F.count("*") + HOUR // 60)
-        shares = materialize(past.groupBy("station_id").agg(share.alias("jam_share")))
-        known = materialize(past.join(shares, "station_id"))
+        shares = stash(past.groupBy("station_id").agg(share.alias("jam_share")))
+        known = past.join(shares, "station_id")
 
         @inheritable_thread_target(examples.sparkSession)
         def fit(horizon: int) -> LinearModel:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.models.faults import beside_peers, period_scores, sensor_scores
+from roadflow.models.faults import judge_sensors
 from roadflow.operators import feed_quality, sensors
 from roadflow.operators.cleaning import cleaning_losses
 from roadflow.plans.dataset import Dataset
@@ -81,7 +81,7 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
 def faulty_sensor_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn how each speed sensor follows the others at its station, and score its worst quarter-hour.
 
-    One row per sensor that has peers and enough data. ``verdict`` is 'ok', 'stuck', 'drifting',
-    'erratic' or 'misreading'.
+    One row per sensor. ``verdict`` is 'ok', 'stuck', 'drifting', 'erratic' or 'misreading', or, with a
+    null score, 'no_peer' or 'too_few_readings'.
     """
-    return sensor_scores(period_scores(beside_peers(Dataset(spark, folder).speeds())))
+    return judge_sensors(Dataset(spark, folder).speeds())

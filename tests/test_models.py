@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.jobs import learning
-from roadflow.models.faults import beside_peers, period_scores, sensor_scores
+from roadflow.models.faults import beside_peers, judge_sensors, period_scores, sensor_scores
 from roadflow.operators.cleaning import speed_readings
 from roadflow.plans import estimates, quality
 from roadflow.plans.dataset import Dataset
@@ -188,3 +188,22 @@ def test_fault_scores_find_the_sensors_known_to_be_stuck(spark, sample):
     found = {sensor for sensor, verdict in verdicts.items() if verdict == "stuck"}
     assert len(found & stuck) >= 0.7 * len(stuck)
     assert sum(verdict != "ok" for sensor, verdict in verdicts.items() if sensor not in stuck) <= 0.03 * len(verdicts)
+
+
+def test_a_sensor_that_cannot_be_scored_still_gets_a_verdict(frame):
+    minutes = {(1, 1): 15, (1, 2): 15, (1, 3): 2, (2, 1): 15}
+    rows = [
+        reading(at("12:00") + minute * MINUTE, station, 50.0 + minute, entry_id=entry)
+        for (station, entry), count in minutes.items()
+        for minute in range(count)
+    ]
+    verdicts = judge_sensors(speed_readings(frame(rows, READING)))
+    assert_rows(
+        verdicts.select("station_id", "entry_id", "periods", F.isnull("score"), "verdict"),
+        [
+            (1, 1, 1, False, "ok"),
+            (1, 2, 1, False, "ok"),
+            (1, 3, 0, True, "too_few_readings"),
+            (2, 1, 0, True, "no_peer"),
+        ],
+    )
