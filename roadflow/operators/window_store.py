@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.congestion import DEFAULT_RULE, STATES, CongestionRule
-from roadflow.functions.times import utc_date
+from roadflow.functions.congestion import DEFAULT_RULE, STATES, CongestionRule, is_jammed
+from roadflow.functions.times import floor_time, utc_date
 from roadflow.operators.sequences import latest_per_key
 from roadflow.operators.windows import WINDOW_COLUMNS, WINDOW_KEY
 
@@ -42,6 +42,16 @@ def compacted_windows(stored: DataFrame) -> DataFrame:
     )
 
 
+def window_summaries(windows: DataFrame, seconds: int) -> DataFrame:
+    """Sum up each station's windows by the period, of that many seconds, in which they start."""
+    return windows.groupBy("station_id", floor_time("window_start", seconds).alias("period_start")).agg(
+        F.count("*").alias("windows"),
+        F.count_if(is_jammed(F.col("congestion_state"))).alias("jammed_windows"),
+        F.avg("avg_speed").alias("mean_speed"),
+        F.min("avg_speed").alias("min_speed"),
+    )
+
+
 def audit_by_day(stored: DataFrame, rule: CongestionRule = DEFAULT_RULE) -> DataFrame:
     """Count per UTC date the repeats, conflicts, empty windows and labels that break the rule."""
     state, count = F.col("congestion_state"), F.col("vehicle_count")

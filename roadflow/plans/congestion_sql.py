@@ -5,15 +5,17 @@ from roadflow.plans.shared_sql import (
     CATALOGS,
     CLOSED,
     COMPUTED,
+    DECODED,
     EVENT_TS,
     IS_VALID,
+    JAMMED,
     POLLS,
     SPEEDS,
     STORED,
     TOPIC_SPEEDS,
+    WINDOWS,
     WINDOW_COLUMNS,
     WINDOW_FIGURES,
-    WINDOWS,
     color,
     label,
     located,
@@ -76,3 +78,23 @@ THRESHOLD_WHATIF = f"""WITH {WINDOWS},
 SELECT rule_set, congestion_state AS stored_state, {label("avg_speed", "vehicle_count", *"abcxyz")} AS new_state,
     count(*) AS windows, count(DISTINCT station_id) AS stations
 FROM windows, rules GROUP BY ALL"""
+
+BACKLOG_CATCH_UP = f"""WITH {DECODED},
+    numbered AS (
+        SELECT *, row_number() OVER (ORDER BY published_at, message_id) AS number, count(*) OVER () AS total,
+            coalesce({IS_VALID}, false) AS is_valid
+        FROM decoded),
+    batches AS (
+        SELECT ((number - 1) // ((total + 7) // 8) + 1)::INT AS batch_number, count(*) AS messages,
+            arg_max(message_id, number) AS last_message_id, min(total - number) AS remaining,
+            count(*) FILTER (is_valid) AS valid, max(event_ts) FILTER (is_valid) AS newest
+        FROM numbered GROUP BY ALL)
+SELECT * EXCLUDE (newest), max(newest) OVER (ORDER BY batch_number) - INTERVAL 1 MINUTE AS closed_until FROM batches"""
+
+WINDOW_STORE_RETENTION = f"""WITH {WINDOWS},
+    aged AS (
+        SELECT *, window_start < date_trunc('day', max(window_start) OVER ()) - INTERVAL 3 DAY AS expired FROM windows)
+SELECT if(expired, 'hour', 'window') AS tier, station_id,
+    if(expired, date_trunc('hour', window_start), window_start) AS period_start, count(*) AS windows,
+    count(*) FILTER ({JAMMED}) AS jammed_windows, avg(avg_speed) AS mean_speed, min(avg_speed) AS min_speed
+FROM aged GROUP BY ALL"""

@@ -38,6 +38,14 @@ def speed_flow_by_direction(spark: SparkSession, folder: str) -> DataFrame:
     return speeds.speed_and_flow_by_direction(Dataset(spark, folder).readings())
 
 
+def vehicle_hours_lost(spark: SparkSession, folder: str) -> DataFrame:
+    """Report what congestion costs each day: the vehicle-hours lost per km against free flow.
+
+    One row per local date, station and driving direction that has five minutes with both speeds and flows.
+    """
+    return speeds.vehicle_hours_lost(Dataset(spark, folder).readings())
+
+
 def speed_density_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit per station how speed falls as density rises.
 

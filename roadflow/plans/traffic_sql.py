@@ -42,6 +42,17 @@ SELECT station_id, TRY_CAST(regexp_extract(sensor_name, '_[dD][iI][rR]([12])', 1
     avg(flow) / nullif(avg(speed), 0) AS density
 FROM typed WHERE direction IS NOT NULL AND coalesce(speed, flow) IS NOT NULL GROUP BY ALL"""
 
+VEHICLE_HOURS_LOST = f"""WITH {_SPEED_OR_FLOW},
+    free_flow AS (
+        SELECT station_id, TRY_CAST(regexp_extract(sensor_name, '_[dD][iI][rR]([12])', 1) AS INT) AS direction,
+            list(speed ORDER BY speed)[(85 * count(*) + 99) // 100] AS free_flow_speed
+        FROM typed WHERE speed IS NOT NULL GROUP BY ALL)
+SELECT {local("period_start")}::DATE AS local_date, station_id, direction, count(*) AS periods, free_flow_speed,
+    sum(avg_flow / 12) AS vehicles,
+    sum(avg_flow / 12 * greatest(1 / greatest(avg_speed, 5) - 1 / greatest(free_flow_speed, 5), 0)) AS lost_hours_per_km
+FROM ({SPEED_FLOW_BY_DIRECTION}) JOIN free_flow USING (station_id, direction)
+WHERE speed_readings > 0 AND flow_readings > 0 GROUP BY ALL"""
+
 SPEED_DENSITY_FIT = f"""WITH {_SPEED_OR_FLOW},
     points AS (
         SELECT station_id, avg(speed) AS speed, avg(flow) / avg(speed) AS density

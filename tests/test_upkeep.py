@@ -1,0 +1,88 @@
+"""Catching up after an outage, and keeping the window store small."""
+
+import pytest
+
+from roadflow import schemas
+from roadflow.jobs import retention
+from roadflow.sources import files
+from roadflow.sources.stores import FolderStore
+from roadflow.sources.tables import Table
+from roadflow.sources.topics import FolderTopic
+from roadflow.streaming.catch_up import catch_up, progress_log
+from roadflow.streaming.runs import Run
+from tests.comparing import assert_rows, at
+from tests.datasets import MINUTE, message, reading, window, write_rows
+
+
+class Crash(Exception):
+    pass
+
+
+def crash(*args, **kwargs):
+    raise Crash
+
+
+def test_a_backlog_is_resumed_and_a_later_one_continues_it(monkeypatch, spark, tmp_path):
+    topic, store, log = FolderTopic(
+        str(tmp_path / "topic")
+    ), FolderStore(str(tmp_path / "store")), str(tmp_path / "log")
+
+    def work():
+        catch_up(spark, topic, store, log, Run(str(tmp_path / "progress"), partitions=1), batch_size=2)
+
+    first = [
+        message(9, at("13:00"), b"{"), message(3, at("13:01"), None), message(4, at("13:01"), reading(at("12:00")))
+    ]
+    write_rows(tmp_path / "topic" / "0.parquet", first, schemas.MESSAGE)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "write_once", crash)
+        work()
+    work()
+    later = [message(1, at("13:02"), reading(at("12:00:30"))), message(2, at("13:02"), reading(at("12:03")))]
+    write_rows(tmp_path / "topic" / "1.parquet", later, schemas.MESSAGE)
+    work()
+    work()
+
+    assert_rows(
+        progress_log(spark, log).drop("last_published_at"),
+        [(1, 2, 3, 1, 0, None), (2, 1, 4, 0, 1, at("11:59")), (3, 2, 2, 0, 2, at("12:02"))],
+    )
+    assert_rows(store.windows(spark).select("window_end", "vehicle_count"), [(at("12:01"), 2), (at("12:02"), 2)])
+
+
+STORED = [
+    window(1, 1, at("2024-01-10T08:00"), 99.0),
+    window(2, 1, at("2024-01-10T08:00"), 10.0, "Heavy traffic"),
+    window(3, 1, at("2024-01-10T08:59"), 30.0),
+    window(4, 1, at("2024-01-13T23:59"), 40.0),
+    window(5, 1, at("2024-01-14T00:00"), 50.0),
+    window(6, 2, at("2024-01-15T00:00") + MINUTE, 60.0),
+]
+
+
+def test_an_interrupted_or_repeated_expiry_counts_each_window_once(monkeypatch, spark, frame, tmp_path):
+    recent, hourly = str(tmp_path / "windows"), str(tmp_path / "hours")
+    retention.load_windows(frame(STORED, schemas.STORED_WINDOW), recent)
+    retention.expire_windows(spark, recent, hourly, 3)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "commit", crash)
+        retention.expire_windows(spark, recent, hourly, 1)
+    for _ in range(2):
+        retention.load_windows(frame(STORED, schemas.STORED_WINDOW), recent)
+        retention.expire_windows(spark, recent, hourly, 1)
+    assert_rows(retention.retained_table(spark, recent).read().select("record_id"), [(5,), (6,)])
+    assert_rows(
+        retention.summary_table(spark, hourly).read(),
+        [(1, at("2024-01-10T08:00"), 2, 1, 20.0, 10.0), (1, at("2024-01-13T23:00"), 1, 0, 40.0, 40.0)],
+    )
+
+
+def test_windows_stay_unless_the_summaries_cover_them(monkeypatch, spark, frame, tmp_path):
+    recent, summarize = str(tmp_path / "windows"), retention.window_summaries
+    retention.load_windows(frame(STORED, schemas.STORED_WINDOW), recent)
+    monkeypatch.setattr(
+        retention, "window_summaries", lambda rows, period: summarize(rows.filter("record_id != 3"), period)
+    )
+    with pytest.raises(RuntimeError, match="do not cover 1 hours"):
+        retention.expire_windows(spark, recent, str(tmp_path / "hours"), 1)
+    assert retention.retained_table(spark, recent).read().count() == 5
