@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.congestion import DEFAULT_RULE, CongestionRule
 from roadflow.functions.times import LOCAL_ZONE
-from roadflow.jobs import learning, readings, serving, windows
+from roadflow.jobs import learning, readings, retention, serving, windows
 from roadflow.operators.maps import to_map_lines
 from roadflow.operators.window_store import current_windows
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings
@@ -19,10 +20,13 @@ from roadflow.plans import all_queries
 from roadflow.schemas import STORED_WINDOW
 from roadflow.session import build_session, scratch_folder
 from roadflow.sources.archive import read_readings, stream_readings
+from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.files import stream_parquet
-from roadflow.sources.locations import documents_at, store_at, topic_at
+from roadflow.sources.locations import documents_at, limited, store_at, topic_at
+from roadflow.sources.stores import Store
 from roadflow.streaming import alerts, consumers, current, forecasts, ingest, totals
 from roadflow.streaming.application import Deployment, run_application
+from roadflow.streaming.catch_up import catch_up as work_off_backlog
 from roadflow.streaming.readings import locate_readings, pass_first_copies
 from roadflow.streaming.replay import replay_congestion
 from roadflow.streaming.runs import Run, finish
@@ -35,6 +39,18 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ValueError("a setting is KEY=VALUE")
+    return key, value
+
+
+def _positions_at(location: str) -> Store | current.CurrentStations:
+    folder = location.removeprefix("current:")
+    return store_at(location) if folder == location else current.CurrentStations(folder)
+
+
 def _start(default: str) -> dict:
     return {
         "choices": ["earliest", "latest"],
@@ -56,11 +72,32 @@ _ARGUMENTS = {
     "stations_topic": {"stations_topic": _TOPIC},
     "window_store": {"window_store": _STORE},
     "station_store": {"station_store": _STORE},
+    "positions": {"positions": {"type": _positions_at, "help": "a station store, or current:FOLDER of track-stations"}},
     "window_folder": {"window_folder": {"help": "a window store in a folder"}},
     "readings": {"readings": {"help": "a table of readings, or the folder of archive-readings"}},
     "table": {"table": _FOLDER},
     "quarantine": {"quarantine": _FOLDER},
     "model": {"model": _FOLDER},
+    "log": {"log": _FOLDER},
+    "summaries": {"summaries": _FOLDER},
+    "ledger": {"--ledger": {"help": "a folder that gets one row per response"}},
+    "keep": {"--keep-days": {"type": int, "required": True, "help": "whole days to keep before the newest one"}},
+    "backlog": {
+        "--checkpoint": {"required": True, "help": "the folder that keeps the job's progress"},
+        "--batch-size": {"type": int, "required": True, "help": "messages per batch"},
+        "--partitions": {"type": int, "help": "shuffle and state partitions (default: the session's)"},
+    },
+    "session": {
+        "--packages": {"help": "connectors to load, as Maven coordinates separated by commas"},
+        "--conf": {
+            "type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"
+        },
+    },
+    "reading": {
+        "--tasks": {"type": int, "help": "tasks over which to spread a topic or the responses"},
+        "--max-files-per-batch": {"type": int, "help": "of a folder (default: all that wait)"},
+        "--max-messages-per-batch": {"type": int, "help": "of a Kafka topic (default: all that wait)"},
+    },
     "stream": {
         "--checkpoint": {"required": True, "help": "the folder that keeps the job's progress"},
         "--backlog": {"action": "store_true", "help": "process what has arrived, then stop"},
@@ -94,6 +131,8 @@ _ARGUMENTS = {
     "output": {"--output": {"help": "a new folder for the whole result (default: print its first rows)"}},
 }
 
+_SOURCES = ("polls", "catalogs", "readings_topic", "stations_topic")
+
 Command = Callable[[SparkSession, Args], None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -102,7 +141,8 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     """Make a function the command of its name, with the given ``_ARGUMENTS``."""
 
     def register(function: Command) -> Command:
-        _COMMANDS[function] = arguments
+        reads_source = not set(arguments).isdisjoint(_SOURCES)
+        _COMMANDS[function] = [*arguments, *["reading"] * reads_source, "session"]
         return function
 
     return register
@@ -117,6 +157,12 @@ def _settings(args: Args) -> WindowSettings:
     return WindowSettings(args.length, args.slide, args.lateness, rule, args.max_clock_lead)
 
 
+def _keep(query: StreamingQuery, table: DeltaTable) -> None:
+    """Run a stream that keeps a table. Once it ends, the table is left as plain Parquet."""
+    finish(query)
+    table.compact()
+
+
 def _deliver(rows: DataFrame, output: str | None, file_format: str) -> None:
     if output:
         rows.write.format(file_format).save(output)
@@ -132,6 +178,7 @@ def _deliver(rows: DataFrame, output: str | None, file_format: str) -> None:
     "window_store",
     "station_store",
     "quarantine",
+    "ledger",
     "stream",
     "both_starts",
     "settings",
@@ -139,7 +186,7 @@ def _deliver(rows: DataFrame, output: str | None, file_format: str) -> None:
 def run(spark: SparkSession, args: Args) -> None:
     """Run the whole application: both ingests and both consumers."""
     deployment = Deployment(
-        args.readings_topic, args.stations_topic, args.window_store, args.station_store, args.quarantine
+        args.readings_topic, args.stations_topic, args.window_store, args.station_store, args.quarantine, args.ledger
     )
     run_application(
         spark,
@@ -153,10 +200,18 @@ def run(spark: SparkSession, args: Args) -> None:
     )
 
 
-@command("polls", "readings_topic", "quarantine", "stream")
+@command("polls", "readings_topic", "quarantine", "ledger", "stream")
 def ingest_polls(spark: SparkSession, args: Args) -> None:
     """Publish one message per sensor of each arriving poll."""
-    finish(*ingest.ingest_snapshots(spark, args.polls, args.readings_topic, args.quarantine, _run(args)))
+    topic = args.readings_topic
+    finish(ingest.ingest(spark, ingest.POLLS, args.polls, topic, args.quarantine, _run(args), args.ledger))
+
+
+@command("catalogs", "stations_topic", "quarantine", "ledger", "stream")
+def follow_catalogs(spark: SparkSession, args: Args) -> None:
+    """Publish one message per station of each arriving catalog."""
+    topic = args.stations_topic
+    finish(ingest.ingest(spark, ingest.CATALOGS, args.catalogs, topic, args.quarantine, _run(args), args.ledger))
 
 
 @command("catalogs", "stations_topic", "quarantine")
@@ -175,6 +230,15 @@ def store_congestion(spark: SparkSession, args: Args) -> None:
     )
 
 
+@command("readings_topic", "window_store", "log", "backlog", "settings")
+def catch_up(spark: SparkSession, args: Args) -> None:
+    """Work off a topic's backlog in batches of a given size, log each, and stop."""
+    progress = Run(args.checkpoint, partitions=args.partitions)
+    work_off_backlog(
+        spark, args.readings_topic, args.window_store, args.log, progress, args.batch_size, _settings(args)
+    )
+
+
 @command("readings_topic", "window_store", "batches", "settings")
 def replay(spark: SparkSession, args: Args) -> None:
     """Try settings on a topic's history: store its windows as a live run would have."""
@@ -197,40 +261,40 @@ def archive_readings(spark: SparkSession, args: Args) -> None:
 @command("readings_topic", "table", "stream", "from_latest", "settings")
 def provisional_windows(spark: SparkSession, args: Args) -> None:
     """Keep a table of all windows, open ones included."""
-    finish(
-        totals.publish_provisional_windows(
-            spark, args.readings_topic, args.table, _run(args), args.start, _settings(args)
-        )
-    )
+    settings = _settings(args)
+    query = totals.publish_provisional_windows(spark, args.readings_topic, args.table, _run(args), args.start, settings)
+    _keep(query, totals.provisional_table(spark, args.table, settings.rule))
 
 
 @command("readings_topic", "table", "stream", "from_earliest")
 def monitor_feed(spark: SparkSession, args: Args) -> None:
-    """Keep counts of messages, broken payloads and stale readings per minute."""
-    finish(totals.monitor_feed(spark, args.readings_topic, args.table, _run(args), args.start))
+    """Keep counts of messages, broken payloads and stale readings per minute and station."""
+    query = totals.monitor_feed(spark, args.readings_topic, args.table, _run(args), args.start)
+    _keep(query, totals.health_table(spark, args.table))
 
 
-@command("readings_topic", "station_store", "table", "stream", "from_latest", "settings")
+@command("readings_topic", "positions", "table", "stream", "from_latest", "settings")
 def track_markers(spark: SparkSession, args: Args) -> None:
     """Keep each station's newest closed window, position and colour."""
-    finish(
-        current.track_live_map(
-            spark, args.readings_topic, args.station_store, args.table, _run(args), args.start, _settings(args)
-        )
+    query = current.track_live_map(
+        spark, args.readings_topic, args.positions, args.table, _run(args), args.start, _settings(args)
     )
+    _keep(query, current.marker_table(spark, args.table))
 
 
 @command("station_store", "stations_topic", "table", "stream")
 def track_stations(spark: SparkSession, args: Args) -> None:
     """Keep one current position per station, starting from the store."""
     current.seed_current_stations(spark, args.station_store, args.table)
-    finish(current.track_stations(spark, args.stations_topic, args.table, _run(args)))
+    query = current.track_stations(spark, args.stations_topic, args.table, _run(args))
+    _keep(query, current.station_table(spark, args.table))
 
 
 @command("readings", "table", "stream")
 def track_sensors(spark: SparkSession, args: Args) -> None:
     """Keep the newest valid speed of every sensor."""
-    finish(current.track_sensor_values(stream_readings(spark, args.readings), args.table, _run(args)))
+    query = current.track_sensor_values(stream_readings(spark, args.readings), args.table, _run(args))
+    _keep(query, current.sensor_table(spark, args.table))
 
 
 @command("readings", "table", "stream")
@@ -300,6 +364,13 @@ def compact(spark: SparkSession, args: Args) -> None:
     windows.compact(args.window_store.windows(spark), args.table)
 
 
+@command("window_store", "table", "summaries", "keep")
+def retain(spark: SparkSession, args: Args) -> None:
+    """Load the window store into a table of recent days, and fold older days into hourly summaries."""
+    retention.load_windows(args.window_store.windows(spark), args.table)
+    retention.expire_windows(spark, args.table, args.summaries, args.keep_days)
+
+
 @command("window_store", "station_store", "time", "output")
 def lookup(spark: SparkSession, args: Args) -> None:
     """Give the located windows around a time as JSON Lines."""
@@ -360,4 +431,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roadflow").setLevel(logging.INFO)
-    args.command(spark or build_session(), args)
+    for name in set(_SOURCES) & set(vars(args)):
+        limits = {limit: vars(args)[limit] for limit in ("tasks", "max_files_per_batch", "max_messages_per_batch")}
+        setattr(args, name, limited(getattr(args, name), **limits))
+    settings = dict(args.conf) | ({"spark.jars.packages": args.packages} if args.packages else {})
+    args.command(spark or build_session(settings=settings), args)

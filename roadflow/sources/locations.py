@@ -1,5 +1,6 @@
 """Topics, stores and saved responses named by one string each, as on a command line."""
 
+from dataclasses import fields, replace
 from urllib.parse import urlsplit
 
 from roadflow.sources.documents import DocumentFiles, Documents, DocumentTable
@@ -32,3 +33,9 @@ def store_at(location: str) -> Store:
 def documents_at(location: str) -> Documents:
     """Open ``raw:FOLDER``, which has one response per file, or else a Parquet table of responses."""
     return DocumentFiles(location.removeprefix("raw:")) if location.startswith("raw:") else DocumentTable(location)
+
+
+def limited[Source: Topic | Documents](source: Source, **limits: int | None) -> Source:
+    """Set those of ``tasks``, ``max_files_per_batch`` and ``max_messages_per_batch`` that a source knows."""
+    known = {field.name for field in fields(source)}
+    return replace(source, **{name: value for name, value in limits.items() if name in known and value})
