@@ -36,9 +36,8 @@ class BoostedTrees:
         """Fit labels from 0 to 1 by Newton steps on the log loss. Without rows, every probability is a half."""
         inner, width = 2**depth - 1, rows.shape[1]
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-        model = cls(
-            np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1)), np.log(odds)
-        )
+        shape = trees, inner
+        model = cls(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros((trees, inner + 1)), np.log(odds))
         if not len(rows):
             return model
         edges = np.quantile(rows, np.arange(1, _BINS) / _BINS, axis=0).T

@@ -104,7 +104,9 @@ def _prefix_hashes(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
         F.floor(F.col("turn").cast("decimal(20,0)") / turns_per_stretch).alias("numbers"),
         F.when(F.col("turn") == _LAST, F.substring("digest", 1, 1)).otherwise(F.lit(b"")).alias("digests"),
     )
-    numbered = with_sums_before(turns.withColumn("stretch", stretch), ["conv_id"], ["turn", "digest"], position=F.lit(1))
+    numbered = with_sums_before(
+        turns.withColumn("stretch", stretch), ["conv_id"], ["turn", "digest"], position=F.lit(1)
+    )
     mark = F.md5(F.concat(F.col("position").cast("string"), F.lit(":"), F.hex("digest")))
     halves = {
         f"own_{half}": F.conv(F.substring(mark, start, 15), 16, 10).cast("decimal(28,0)")

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from roadflow.llm import words as w
 from roadflow.llm.corpus import identified, text, texts
@@ -46,7 +48,8 @@ _ORDERS = (1, 2, 3, 4)
 _FEATURES = 1 << 16
 # No single word can pay for a change of language and back.
 _MOST_EVIDENCE = 8.0
-_PREDICTION = "lang string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
+_SPAN = StructType().add("start", "long").add("end", "long").add("lang", "string")
+_PREDICTION = StructType().add("lang", "string").add("score", "double").add("spans", ArrayType(_SPAN))
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ def keep_known_languages(documents: DataFrame, model: LanguageModel, min_score:
 
 @dataclass(frozen=True)
 class _Spellings:
-    """Of distinct words: their number of ``letters``, main ``script``, and n-gram ``features`` with their ``owners``."""
+    """Of distinct words: how many ``letters``, the main ``script``, and n-gram ``features`` with ``owners``."""
 
     letters: np.ndarray
     script: np.ndarray
@@ -213,8 +216,7 @@ def best_labels(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penal
 def _predict(values: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     count, width = len(values), len(model.languages)
     if not width:
-        model, width = LanguageModel([UNDETERMINED], np.zeros((1, _FEATURES)), np.zeros((1, _OTHER_SCRIPT + 1), bool)), 1
-        values = pa.array([""] * count)
+        return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []}] * count, to_arrow_type(_PREDICTION))
     words = w.Words.of(values)
     codes, distinct = words.encoded()
     spellings = _Spellings.of(distinct)

@@ -125,7 +125,9 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterat
         known = places < np.searchsorted(vocabulary, distinct, "right")
         ids = np.insert(np.where(known, places + _FIRST_WORD, _UNKNOWN)[codes], bounds[1:], _BOUNDARY).astype("<i4")
         packed = w.binary_array(ids, 4 * (bounds + np.arange(len(bounds)))).cast(pa.binary())
-        yield pa.record_batch([batch["doc_id"], *batch["precedence"].flatten(), packed], ["doc_id", "length", "hash", "ids"])
+        yield pa.record_batch(
+            [batch["doc_id"], *batch["precedence"].flatten(), packed], ["doc_id", "length", "hash", "ids"]
+        )
 
 
 @dataclass(frozen=True)
@@ -172,7 +174,9 @@ def _report(members: pa.Table, buckets: int) -> pa.Table:
         {
             "group": members["group"][0].as_py(),
             "bucket": int(group.buckets[start]),
-            "counts": w.compress(np.diff(group.ngrams[start:end], prepend=0), in_target[start:end], everywhere[start:end]),
+            "counts": w.compress(
+                np.diff(group.ngrams[start:end], prepend=0), in_target[start:end], everywhere[start:end]
+            ),
         }
         for start, end in pairwise(w.run_bounds(group.buckets).tolist())
     ]

@@ -81,7 +81,9 @@ def score_quality(statistics: DataFrame, model: BoostedTrees) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.probabilities(_matrix(batch["statistics"]))})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "score": model.probabilities(_matrix(batch["statistics"]))}
+            )
 
     return statistics.select("doc_id", "statistics").mapInArrow(score, "doc_id bigint, score double")
 

@@ -59,7 +59,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     statistics = stash(document_statistics(table(spark, folder, "documents")))
     labels = table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
     scores = score_quality(statistics, fit_quality_model(statistics, labels))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

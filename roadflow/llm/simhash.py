@@ -118,14 +118,18 @@ def _links(distinct: DataFrame, radius: int, shard_size: int, broadcast_nodes: i
         .agg(F.sort_array(F.collect_set("bits")).alias("nodes"))
         .filter("size(nodes) > 1 OR shards > 1")
     )
-    trees = stash(shards.mapInArrow(_grow, "bucket long, shards long, shard long, nodes array<long>, parents array<long>"))
+    trees = stash(
+        shards.mapInArrow(_grow, "bucket long, shards long, shard long, nodes array<long>, parents array<long>")
+    )
 
     shared = trees.filter("shard < shards - 1").select("bucket", "shard", "nodes", "parents")
     shared_nodes = crowded.agg(F.sum("count")).first()[0] or 0
     earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1))
     visitors = trees.filter("shard > 0").select("bucket", F.col("nodes").alias("probes"), earlier.alias("shard"))
     visits = visitors.join(broadcast_within(shared, shared_nodes, broadcast_nodes), ["bucket", "shard"])
-    searches = trees.select("nodes", "parents", F.col("nodes").alias("probes")).unionByName(visits.drop("bucket", "shard"))
+    searches = trees.select(
+        "nodes", "parents", F.col("nodes").alias("probes")
+    ).unionByName(visits.drop("bucket", "shard"))
     return searches.mapInArrow(lambda batches: _search(batches, radius), "a bigint, b bigint").distinct()
 
 

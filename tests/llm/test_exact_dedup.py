@@ -41,7 +41,9 @@ def test_one_row_of_each_group_stays_with_its_columns(corpus):
 
 def test_copies_of_a_frequent_text_are_removed_before_the_shuffle(corpus):
     plan = drop_exact_duplicates(corpus(with_crowd()))._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("Exchange hashpartitioning(text_sha256") < plan.index("Filter NOT") < plan.index("BroadcastHashJoin")
+    assert (
+        plan.index("Exchange hashpartitioning(text_sha256") < plan.index("Filter NOT") < plan.index("BroadcastHashJoin")
+    )
 
 
 def test_no_documents(corpus):

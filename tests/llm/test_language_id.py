@@ -77,4 +77,5 @@ def test_viterbi_finds_the_best_of_all_labellings(texts, penalty, seed):
         return scores[words, list(labelling)].sum() - penalty * sum(a != b for a, b in pairwise(labelling))
 
     for words, (start, end) in zip(texts, pairwise(bounds), strict=True):
-        assert worth(words, labels[start:end]) == max(worth(words, any_) for any_ in product(range(3), repeat=len(words)))
+        best = max(worth(words, labelling) for labelling in product(range(3), repeat=len(words)))
+        assert worth(words, labels[start:end]) == best

@@ -83,7 +83,9 @@ def test_sequences_give_back_the_documents(corpus, word_tokenizer):
     found = {}
     for row in sequences.collect():
         found |= zip(row.doc_ids, np.split(np.frombuffer(row.ids, ID_TYPE), row.offsets[1:]), strict=True)
-    assert {n: ids.tolist() for n, ids in found.items()} == {n: [*word_tokenizer.encode(text).ids, 1] for n, text in rows}
+    assert (
+        {n: ids.tolist() for n, ids in found.items()} == {n: [*word_tokenizer.encode(text).ids, 1] for n, text in rows}
+    )
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])

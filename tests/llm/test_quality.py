@@ -25,7 +25,7 @@ def test_trees_learn_an_interaction_and_flat_traversal_follows_them():
 
 
 def test_statistics_of_a_small_text(corpus):
-    found = {row.doc_id: row.statistics for row in document_statistics(corpus([(1, "Go go.\n\nGo go.\n#1"), (2, None)])).collect()}
+    found = dict(document_statistics(corpus([(1, "Go go.\n\nGo go.\n#1"), (2, None)])).collect())
     named = dict(zip(STATISTICS, found[1], strict=True))
     expected = {
         "words": 5,

@@ -19,7 +19,9 @@ def test_queries_equal_their_sql(spark, sample, name):
 
 
 def test_held_out_quality_labels_are_predicted(spark, sample):
-    scored = queries.quality_scores(spark, sample).filter("held_out").join(queries.table(spark, sample, "labels"), "doc_id")
+    scored = queries.quality_scores(spark, sample).filter("held_out").join(
+        queries.table(spark, sample, "labels"), "doc_id"
+    )
     assert scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.93
 
 
@@ -38,11 +40,15 @@ def test_every_document_gets_a_row(spark, sample, query):
 def test_built_in_functions_suffice(spark, sample, query):
     rows = query(spark, sample)
     assert rows.count() > 0
-    assert not any(name in rows._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow", "Pandas"))
+    assert not any(
+        name in rows._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow", "Pandas")
+    )
 
 
 def test_the_sample_packs_into_hardly_more_sequences_than_its_tokens_need(spark, sample):
-    tokens, sequences = queries.packed_sequences(spark, sample).agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    tokens, sequences = queries.packed_sequences(spark, sample).agg(
+        F.sum("length"), F.count_distinct("sequence_id")
+    ).first()
     assert sequences <= tokens // recipe.SEQUENCE_LENGTH + 2
 
 

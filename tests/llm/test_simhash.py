@@ -81,7 +81,9 @@ def test_trees_find_what_a_scan_finds_and_visit_less(monkeypatch):
     visits, distance = [], bk_trees.distance
     monkeypatch.setattr(bk_trees, "distance", lambda a, b: visits.append(len(a)) or distance(a, b))
     monkeypatch.setattr(bk_trees, "_VISITS_AT_ONCE", 1000)
-    found = [pair for part in bk_trees.search(nodes, parents, bounds, nodes, trees, 4) for pair in zip(*part, strict=True)]
+    found = [
+        pair for part in bk_trees.search(nodes, parents, bounds, nodes, trees, 4) for pair in zip(*part, strict=True)
+    ]
     assert sorted(found) == list(zip(*np.nonzero(near & in_tree), strict=True))
     assert sum(visits) < in_tree.sum() / 2
 

@@ -16,7 +16,9 @@ def brute_force(rows, window):
         windows = [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
         removed = {start + step for start, wording in enumerate(windows) if wording in seen for step in range(window)}
         seen.update(windows)
-        result[doc_id] = (" ".join(word for place, word in enumerate(words) if place not in removed), len(words), removed)
+        result[doc_id] = (
+            " ".join(word for place, word in enumerate(words) if place not in removed), len(words), removed
+        )
     return result
 
 

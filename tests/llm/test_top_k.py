@@ -13,7 +13,9 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(queries, candidates, k):
     best = []
     for query_id, query in queries:
-        scores = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [
+            (-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id
+        ]
         best += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(best, key=repr)
 
@@ -27,7 +29,9 @@ def search(corpus, queries, candidates, k, **sizes):
 def test_shards_and_blocks_give_the_exact_answer_with_ties_and_huge_scores(corpus, reach):
     rng = random.Random(reach)
     vectors = [(n, [rng.randint(-reach, reach) for _ in range(6)]) for n in range(-20, 280)]
-    assert search(corpus, vectors[::9], vectors, 5, shard_size=120, block_size=20) == brute_force(vectors[::9], vectors, 5)
+    assert (
+        search(corpus, vectors[::9], vectors, 5, shard_size=120, block_size=20) == brute_force(vectors[::9], vectors, 5)
+    )
 
 
 def test_odd_vectors(corpus):

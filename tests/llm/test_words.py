@@ -19,7 +19,9 @@ def test_words_equal_those_of_a_regular_expression(texts):
     expected = [word for text in texts for word in words_of(text)]
     assert [word.decode() for word in words.spaced.to_pylist()] == [f"{word} " for word in expected]
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
-    assert len(set(zip(words.hashes().tolist(), expected, strict=True))) == len(set(expected)) == len(set(words.hashes()))
+    assert (
+        len(set(zip(words.hashes().tolist(), expected, strict=True))) == len(set(expected)) == len(set(words.hashes()))
+    )
 
 
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 9))))
