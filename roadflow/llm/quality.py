@@ -18,6 +18,7 @@ from roadflow.llm.corpus import texts
 
 MAX_TRAINING_ROWS = 30_000
 
+_DRAWS = 1 << 40
 _BYTE_KINDS = {
     "upper_case": string.ascii_uppercase.encode(),
     "lower_case": string.ascii_lowercase.encode(),
@@ -72,7 +73,10 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, max_rows: int =
     every run. Null and other labels are ignored, and several for one document count as their mean.
     """
     known = labels.filter(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    examples = statistics.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "statistics").limit(max_rows).toArrow()
+    labelled = statistics.join(known, "doc_id").withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)))
+    # Thinning first keeps the rows that meet in the final sort near the bound, however many are labelled.
+    thinned = labelled.filter(F.col("draw") < _DRAWS * 1.2 * max_rows / max(labelled.count(), 1))
+    examples = thinned.orderBy("draw", "statistics").limit(max_rows).toArrow()
     return BoostedTrees.fit(_matrix(examples["statistics"]), examples["label"].to_numpy())
 
 
