@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -62,11 +62,12 @@ def cross_entropy_difference(
     their difference as ``score``: the lower, the more like the target.
 
     Tokens are the lower-cased words without ASCII punctuation at their ends (a word of nothing else stays
-    as it is), and one end mark, so an empty text has one token. The vocabulary holds the words that occur at
-    least twice in all documents, the ``vocabulary_size`` commonest if there are more; all others are one
-    unknown word. A bigram's count is smoothed towards the unigram model with the weight of ``smoothing``
-    observations, and a unigram's by adding one. Without target documents the target model is uniform.
-    Of rows that share an id, all add to the vocabulary, but only the longest text is modelled and scored.
+    as it is), and one end mark, so an empty text has one token. The vocabulary holds the words that occur
+    at least twice in all documents; that minimum rises until at most ``vocabulary_size`` words reach it.
+    All others are one unknown word. A bigram's count is smoothed towards the unigram model with the weight
+    of ``smoothing`` observations, and a unigram's by adding one. Without target documents the target model
+    is uniform. Of rows that share an id, all add to the vocabulary, but only the longest text is modelled
+    and scored.
     """
     vocabulary, tokens = _vocabulary(texts(documents), vocabulary_size)
     groups = groups_for(documents, tokens, tokens_per_group)
@@ -113,7 +114,12 @@ def _vocabulary(documents: DataFrame, size: int) -> tuple[np.ndarray, int]:
 
     partial = documents.select("text").mapInArrow(count, "word bigint, uses bigint")
     counts = stash(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-    common = counts.filter("word IS NOT NULL AND uses > 1").orderBy(F.desc("uses"), "word").limit(size).select("word")
+    words = counts.filter("word IS NOT NULL AND uses > 1")
+    # Words are never sorted: how many have each count tells where the vocabulary ends.
+    as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
+    fitting = words.groupBy("uses").count().withColumn("as_common", as_common).filter(F.col("as_common") <= size)
+    (least,) = fitting.agg(F.min("uses")).first()
+    common = words.filter(F.col("uses") >= F.lit(least)).select("word")
     return np.sort(common.toArrow()["word"].to_numpy()), counts.agg(F.sum("uses")).first()[0] or 0
 
 
