@@ -54,8 +54,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SH
             }
         )
 
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
-    placed = sharded.groupBy("shard").applyInArrow(
+    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int"))
+    placed = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
         pack_shard, rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
     )
     return placed.select("row.*", "sequence_id", "offset")
