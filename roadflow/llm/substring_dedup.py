@@ -32,6 +32,8 @@ _PHRASE_WORDS = 3
 _COPIES_OF_TEXT = 3
 _COUNTERS = 1 << 15
 _BYTES_PER_WORD = 8
+# The more text is sent at once, the larger its parcels are, and the better they compress.
+_BYTES_PER_MAILING = 4 << 20
 
 # A parcel without packed text holds cuts that its sender could make alone.
 _PARCELS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "packed": pa.binary()})
@@ -124,7 +126,7 @@ def _send(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int, frequent: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Yield for each slice of text one compressed parcel per bucket, and the cuts that are plain already."""
-    for batch in w.text_slices(batches):
+    for batch in w.text_slices(batches, _BYTES_PER_MAILING):
         words = w.Words.of(batch["text"])
         hashes, owners = words.hashes(), words.owners
         starts, keys = _minimisers(words, hashes, window)

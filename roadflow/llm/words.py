@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Arrays per word take many times the size of the text, so a task handles this much text at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = ord(" ")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -160,17 +160,17 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.r_[0, np.flatnonzero(changes) + 1, size]
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Divide texts into stretches of about ``SLICE_BYTES``. A text is never cut."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Divide texts into stretches of about ``size`` bytes. A text is never cut."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    for start, end in pairwise(run_bounds(before // SLICE_BYTES).tolist()):
+    for start, end in pairwise(run_bounds(before // size).tolist()):
         yield slice(start, end)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Divide batches by the size of their column ``text``."""
     for batch in batches:
-        for stretch in slices(batch["text"]):
+        for stretch in slices(batch["text"], size):
             yield batch[stretch]
 
 
