@@ -17,7 +17,6 @@ from roadflow.operators.lookup import (
 from roadflow.operators.maps import from_map_lines, playback_frames, to_map_lines
 from roadflow.operators.stations import position_history, with_position
 from roadflow.operators.window_store import current_windows
-from roadflow.session import stash
 from roadflow.sources.files import check_replaceable
 from roadflow.sources.stores import Store
 from roadflow.sources.tables import Split, Table
@@ -55,12 +54,12 @@ def requested_windows(requests: DataFrame, windows: Store, zone: str = LOCAL_ZON
 
     Only the requested dates are read, and other windows are left out before the copies are sorted.
     """
-    asked = stash(request_intervals(requests, zone).select("lo", "hi").dropna().distinct())
+    asked = request_intervals(requests, zone).select("lo", "hi")
     ends = asked.select(F.explode(F.array("lo", "hi")).alias("end"))
-    days = [day for (day,) in ends.select(period_number("end", DAY)).distinct().collect()]
+    days = [day for (day,) in ends.select(period_number("end", DAY)).distinct().collect() if day is not None]
     first, last = (F.timestamp_seconds(F.lit(day * DAY)) for day in (min(days, default=0), max(days, default=0) + 1))
     stored = overlapping(windows.windows(requests.sparkSession, days), first, last)
-    return current_windows(touching_any(stored, asked))
+    return current_windows(touching_any(stored, asked.select("hi").distinct()))
 
 
 def look_up(

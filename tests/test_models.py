@@ -180,10 +180,9 @@ def test_planted_sensor_faults_are_found_and_spikes_and_jams_are_not(frame):
 
 
 def test_fault_scores_find_the_sensors_known_to_be_stuck(spark, sample):
-    verdicts = {
-        (row["station_id"], row["entry_id"]): row["verdict"]
-        for row in records(quality.faulty_sensor_scores(spark, sample))
-    }
+    rows = records(quality.faulty_sensor_scores(spark, sample))
+    assert len(rows) == Dataset(spark, sample).speeds().select("station_id", "entry_id").dropna().distinct().count()
+    verdicts = {(row["station_id"], row["entry_id"]): row["verdict"] for row in rows if row["score"] is not None}
     stuck = {row[:2] for row in tuples(run_sql(statements()["stuck_sensors"], sample))}
     found = {sensor for sensor, verdict in verdicts.items() if verdict == "stuck"}
     assert len(found & stuck) >= 0.7 * len(stuck)
