@@ -47,17 +47,16 @@ class DeltaTable:
         return self._state(self.base.progress())[2] == batch
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows; those of a named batch only once."""
+        """Add rows, which may be computed from this table; those of a named batch only once."""
         compactions, changes, last = self._state(self.base.progress())
         if batch is not None and batch == last:
             return
-        if len(changes) >= self.batches_per_compaction:
-            self.compact()
-            compactions, changes = compactions + 1, []
         folder = self._folder(len(changes))
         files.check_replaceable(self.base.spark, folder)
         self._combined(rows).write.parquet(folder, mode="overwrite")
         files.write_note(self.base.spark, f"{folder}/{_NOTE}", json.dumps([compactions, batch or last]))
+        if len(changes) + 1 >= self.batches_per_compaction:
+            self.compact()
 
     def compact(self) -> None:
         """Fold the changes into the base, which is then a plain table of the current rows."""

@@ -46,10 +46,18 @@ def test_a_small_batch_costs_the_same_however_large_the_table(spark, frame, tmp_
         before = files_under(tmp_path)
         table.apply(frame([(NOON, batch, 1)], SCHEMA), str(batch))
         written.append(sum(length for path, length in files_under(tmp_path).items() if path not in before))
-    assert [batch for batch, length in enumerate(written) if length > size / 100] == [16]
+    assert [batch for batch, length in enumerate(written) if length > size / 100] == [15]
     assert table.read().count() == 50_030
 
 
+def test_a_change_may_be_computed_from_the_table_itself(spark, frame, tmp_path):
+    table = open_table(spark, tmp_path, batches=2)
+    table.apply(frame([(NOON, 0, 1)], SCHEMA))
+    for _ in range(3):
+        table.apply(table.read())
+    assert_rows(table.read(), [(NOON, 0, 8)])
+
+
 class Crash(Exception):
     pass
 

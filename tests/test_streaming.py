@@ -2,6 +2,7 @@
 
 import json
 import logging
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -184,7 +185,9 @@ def test_positions_are_known_after_a_restart(spark, rig):
     rig.check(Table(spark, rig.table, readings.LOCATED_READING).read(), "stream_readings_with_positions")
 
 
-def test_jam_alerts_do_not_depend_on_where_batches_are_cut(spark, rig):
+def test_jam_alerts_do_not_depend_on_where_batches_are_cut(monkeypatch, spark, rig):
+    monkeypatch.setattr(alerts, "DeltaTable", partial(alerts.DeltaTable, batches_per_compaction=2))
+
     def start():
         return alerts.raise_jam_alerts(stream_parquet(spark, rig.inbox, schemas.STORED_WINDOW), rig.table, rig.run)
 
