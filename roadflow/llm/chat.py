@@ -21,6 +21,7 @@ from roadflow.session import stash
 TURNS_PER_PART = 1000
 
 _TURN = ["conv_id", "turn", "digest"]
+_PART = ["conv_id", "part"]
 _HASH = ["high", "low"]
 _LAST = 2**63 - 1
 
@@ -35,56 +36,38 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def maximal_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Return ``conv_id``, ``position`` from 0, ``role`` and ``text`` for the conversations that begin no longer one.
-
-    Of identical conversations the smallest id stays; ``copies`` says how many there were.
-    """
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    rows = turns.filter(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
-        F.unhex(F.md5(F.concat(F.md5(role), text()))).alias("digest"),
-        role.alias("role"),
-        text().alias("text"),
-    )
-    prefixes = stash(_prefix_hashes(stash(rows.select(*_TURN).distinct()), turns_per_part))
-    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", *_HASH)).alias("end")).select("conv_id", "end.*")
-    distinct = ends.groupBy("position", *_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    continued = prefixes.select(
-        (F.col("position") - 1).alias("position"), *(F.col(f"{half}_before").alias(half) for half in _HASH)
-    )
-    maximal = distinct.join(continued.distinct(), ["position", *_HASH], "left_anti").select("conv_id", "copies")
-    kept = prefixes.join(maximal, "conv_id").select(*_TURN, "position", "copies")
-    return rows.distinct().join(kept, _TURN).select("conv_id", "position", "role", "text", "copies")
-
-
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Render the maximal conversations.
+    """Render the conversations that begin no longer one. Of identical ones the smallest id stays.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text`` and ``trained``: the ranges of characters
     that hold the trained role's texts with their closing marks. The ranges come from lengths, so a text that
     quotes the template cannot shift them. A conversation of more than ``turns_per_part`` turns continues in
     further parts.
     """
+    rows = _digested(turns)
+    prefixes = stash(_prefix_hashes(stash(rows.select(*_TURN).distinct()), turns_per_part))
+    parts = prefixes.select(*_TURN, F.expr(f"position div {turns_per_part}").alias("part"))
+    kept = parts.select(*_PART).distinct().join(_maximal(prefixes), "conv_id")
+    # Only the rare turns beyond a first part need looking up, so one shuffle of the texts serves all that follows.
+    placed = rows.join(stash(parts.filter("part > 0")), _TURN, "left").fillna({"part": 0}).repartition(*_PART)
+
     head = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    rendered = maximal_turns(turns, turns_per_part).select(
-        "conv_id",
-        F.expr(f"position div {turns_per_part}").alias("part"),
-        "position",
-        "copies",
-        (F.col("role") == template.trained_role).alias("is_trained"),
-        F.char_length(head).alias("head"),
-        F.concat(head, "text", F.lit(template.after_text)).alias("text"),
+    retained = placed.join(kept, _PART).distinct()
+    rendered = retained.withColumns(
+        {
+            "is_trained": F.col("role") == template.trained_role,
+            "head": F.char_length(head),
+            "text": F.concat(head, "text", F.lit(template.after_text)),
+        }
     )
-    end = F.sum(F.char_length("text")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
+    end = F.sum(F.char_length("text")).over(Window.partitionBy(*_PART).orderBy("turn", "digest"))
     span = F.struct((F.col("end") - F.char_length("text") + F.col("head")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "digest", "text")))
     return (
         rendered.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy(*_PART)
         .agg(
             F.count("*").alias("n_turns"),
             F.max("copies").alias("copies"),
@@ -94,6 +77,27 @@ def format_chats(
     )
 
 
+def _digested(turns: DataFrame) -> DataFrame:
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    return turns.filter(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
+        F.unhex(F.md5(F.concat(F.md5(role), text()))).alias("digest"),
+        role.alias("role"),
+        text().alias("text"),
+    )
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """Return ``conv_id`` and the number of ``copies`` of each distinct conversation that no other continues."""
+    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", *_HASH)).alias("end")).select("conv_id", "end.*")
+    distinct = ends.groupBy("position", *_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    continued = prefixes.select(
+        (F.col("position") - 1).alias("position"), *(F.col(f"{half}_before").alias(half) for half in _HASH)
+    )
+    return distinct.join(continued.distinct(), ["position", *_HASH], "left_anti").select("conv_id", "copies")
+
+
 def _prefix_hashes(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
     """Number each conversation's turns, and hash its turns up to each one, with and without that one.
 
