@@ -160,10 +160,14 @@ class _Group:
         in_target = np.isin(doc_ids, members.filter(pc.is_null(members["ids"]))["doc_id"].to_numpy())
         data, offsets = w.buffers(rows["ids"].combine_chunks())
         ids = data.view("<i4").astype(np.int64)
+        # Ids are small enough to index a table, so only the bigrams need sorting.
+        present = np.bincount(ids) > 0
+        words, word_uses = np.flatnonzero(present), np.cumsum(present)[ids]
         # Every document ends in a boundary, which is thus the context of the next one's first word too.
-        keys = np.r_[np.zeros_like(ids), ids, np.roll(ids, 1) << _ID_BITS | ids]
-        ngrams, uses = np.unique(keys, return_inverse=True)
-        bucket = (w.scramble(ngrams.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        pairs, pair_uses = np.unique(np.roll(ids, 1) << _ID_BITS | ids, return_inverse=True)
+        empty = np.zeros_like(ids)
+        ngrams, uses = np.r_[empty[:1], words, pairs], np.r_[empty, word_uses, 1 + len(words) + pair_uses]
+        bucket = (w.scramble(ngrams.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
