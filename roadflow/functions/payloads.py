@@ -12,6 +12,9 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = f"end_{secrets.token_hex(8)}"
 TAG = "s"
 
+# The JSON type of each of Spark's variant types that is no number.
+_VARIANT_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+
 
 def evaluated_once(value: Column) -> Column:
     """Make the selected column cost one evaluation per row, however often later steps use it.
@@ -36,13 +39,19 @@ def enveloped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
 
 
-def json_shape(text: Column) -> Column:
-    """Describe the fields and types of JSON text; one that is broken or repeats a name may give null.
+def variant_fields(envelope: Column) -> Column:
+    """List ``field`` and ``json_type`` for each member of an object that was ``enveloped`` and parsed as a variant.
 
-    Text that is one whole value never has the same shape as text that is not.
+    Anything but one whole object gives null, and so does one in which a name repeats at any depth.
     """
-    wrapped = F.concat(F.lit(f'{{"before_{END_MARK}":'), text, F.lit(f',"{END_MARK}":true}}'))
-    return F.schema_of_variant(F.try_parse_json(wrapped))
+    names = F.create_map(*(F.lit(name) for pair in _VARIANT_TYPES.items() for name in pair))
+
+    def described(member: Column) -> Column:
+        kind = F.try_element_at(names, F.substring_index(F.schema_of_variant(member.value), "<", 1))
+        return F.struct(member.key.alias("field"), F.coalesce(kind, F.lit("number")).alias("json_type"))
+
+    members = F.map_entries(F.try_variant_get(envelope, "$[0]", "map<string, variant>"))
+    return F.when(F.try_variant_get(envelope, f"$[1].{END_MARK}", "boolean"), F.transform(members, described))
 
 
 def tagged(text: Column) -> Column:

@@ -6,7 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.payloads import STRICT, evaluated_once, json_shape, json_type, payload_text, tagged, untagged
+from roadflow.functions.payloads import (
+    STRICT,
+    enveloped,
+    evaluated_once,
+    json_type,
+    payload_text,
+    tagged,
+    untagged,
+    variant_fields,
+)
 from roadflow.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds_between
 from roadflow.operators.cleaning import checked_readings, speeds_in_messages, with_event_ts
 from roadflow.operators.documents import with_document
@@ -74,26 +83,20 @@ def delay_report(readings: DataFrame) -> DataFrame:
 def payload_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Count per topic the messages that have each top-level field with each JSON type.
 
-    Messages are first grouped by the shape of their payload, of which there are few, and only one
-    example per shape is taken apart. Payloads that are no JSON object count as 'malformed'.
+    Payloads that are no JSON object count as 'malformed'. Each is taken apart where it is read, so no
+    payload is sorted or shuffled, however many are broken.
     """
     labelled = (
         messages.select(F.lit(name).alias("topic"), "published_at", payload_text(F.col("message_value")).alias("text"))
         for name, messages in topics.items()
     )
-    text = F.col("text")
-    # A payload that is broken or repeats a name has no variant shape; it stands for itself.
-    shape = F.coalesce(json_shape(text), F.concat(F.lit("text "), text))
-    shapes = (
+    parsed = (
         reduce(DataFrame.unionByName, labelled)
-        .groupBy("topic", shape.alias("shape"))
-        .agg(
-            F.min(text).alias("text"),
-            F.count("*").alias("messages"),
-            F.min("published_at").alias("first_seen"),
-            F.max("published_at").alias("last_seen"),
-        )
+        .select("*", evaluated_once(F.try_parse_json(enveloped(F.col("text")))).alias("variant"))
+        .select("topic", "published_at", "text", evaluated_once(variant_fields(F.col("variant"))).alias("plain"))
     )
+    # Only what a variant cannot hold, a broken payload or one that repeats a name, is read again as text.
+    text = F.when(F.isnull("plain"), F.col("text"))
     entries = F.when(F.isnotnull("object"), F.map_entries(F.from_json(tagged(text), "map<string, string>", STRICT)))
     last_first = F.col("entries")
     last_values = F.filter(last_first, lambda entry, i: F.array_position(last_first.key, entry.key) == i + 1)
@@ -103,14 +106,14 @@ def payload_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
     malformed = F.array(F.struct(F.lit("").alias("field"), F.lit("malformed").alias("json_type")))
     return (
-        with_parsed_object(shapes, text, "unused string", "object")
+        with_parsed_object(parsed, text, "unused string", "object")
         .select("*", evaluated_once(F.reverse(entries)).alias("entries"))
-        .select("*", F.inline(F.coalesce(fields, malformed)))
+        .select("*", F.inline(F.coalesce("plain", fields, malformed)))
         .groupBy("topic", "field", "json_type")
         .agg(
-            F.sum("messages").alias("messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.count("*").alias("messages"),
+            F.min("published_at").alias("first_seen"),
+            F.max("published_at").alias("last_seen"),
         )
     )
 
