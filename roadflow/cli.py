@@ -18,7 +18,7 @@ from roadflow.operators.window_store import current_windows
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings
 from roadflow.plans import all_queries
 from roadflow.schemas import STORED_WINDOW
-from roadflow.session import build_session, scratch_folder
+from roadflow.session import build_session, scratch_folder, temporary_scratch
 from roadflow.sources.archive import read_readings, stream_readings
 from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.files import stream_parquet
@@ -435,4 +435,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         limits = {limit: vars(args)[limit] for limit in ("tasks", "max_files_per_batch", "max_messages_per_batch")}
         setattr(args, name, limited(getattr(args, name), **limits))
     settings = dict(args.conf) | ({"spark.jars.packages": args.packages} if args.packages else {})
-    args.command(spark or build_session(settings=settings), args)
+    spark = spark or build_session(settings=settings)
+    with temporary_scratch(spark):
+        args.command(spark, args)

@@ -15,7 +15,7 @@ from roadflow.models.features import JAM_FEATURES
 from roadflow.models.jams import NEIGHBOUR_FEATURES, JamModel, jam_errors, jam_examples, with_neighbours
 from roadflow.models.linear import LinearModel
 from roadflow.models.speed import predicted_speed, speed_errors, speed_examples, train_speed_model
-from roadflow.session import materialize
+from roadflow.session import materialize, stash_outcome
 from roadflow.sources import files
 from roadflow.sources.tables import Table
 
@@ -64,14 +64,18 @@ def forecast_jams(
     """Train on the windows before ``split_at`` and forecast jams, some minutes ahead, for the others.
 
     Given the station records, the model also learns from each station's neighbours, and so sees
-    a jam coming along the road.
+    a jam coming along the road. The features of the whole history are deleted once the forecasts are made.
     """
-    examples, features = jam_examples(windows, horizons), JAM_FEATURES
-    if stations is not None:
-        examples, features = with_neighbours(examples, stations), JAM_FEATURES + NEIGHBOUR_FEATURES
-    JamModel.train(examples, features, horizons, before=split_at).save(folder)
-    model = JamModel.load(windows.sparkSession, folder, horizons)
-    forecasts = model.predict(examples.filter(F.col("window_start") >= split_at))
+    spark = windows.sparkSession
+
+    def forecast() -> DataFrame:
+        examples, features = jam_examples(windows, horizons), JAM_FEATURES
+        if stations is not None:
+            examples, features = with_neighbours(examples, stations), JAM_FEATURES + NEIGHBOUR_FEATURES
+        JamModel.train(examples, features, horizons, before=split_at).save(folder)
+        return JamModel.load(spark, folder, horizons).predict(examples.filter(F.col("window_start") >= split_at))
+
+    forecasts = stash_outcome(spark, forecast)
     _report(jam_errors(forecasts), folder)
     return forecasts
 

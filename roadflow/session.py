@@ -3,11 +3,14 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.sources.files import locate
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
@@ -16,9 +19,12 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark then drops what ``materialize`` wrote once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _SETTINGS_LOCK = threading.RLock()
+_TEMPORARY: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -63,8 +69,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Return the path of a new, unused folder within the shared one."""
-    return f"{shared_folder(spark)}/roadflow-{uuid.uuid4().hex}"
+    """Return the path of a new, unused folder within the shared one. It stays, except in ``temporary_scratch``."""
+    folder = f"{shared_folder(spark)}/roadflow-{uuid.uuid4().hex}"
+    _TEMPORARY.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that this thread makes within the block when the block ends or fails.
+
+    Nothing else is touched. DataFrames that were computed in the block cannot be used after it.
+    """
+    made: list[str] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -79,3 +104,10 @@ def stash(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stash_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stash the rows that ``compute`` returns, and delete the scratch folders that it needed on its way."""
+    caller = copy_context()
+    with temporary_scratch(spark):
+        return caller.run(stash, compute())

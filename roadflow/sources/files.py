@@ -15,32 +15,33 @@ _VISIBLE = "[^_.]*"
 _ANY_AGE = "36500d"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Return Hadoop's file system for a path, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def modified_at(spark: SparkSession, uri: str) -> int:
     """Return when a file was last written, in milliseconds since the epoch."""
-    system, location = _locate(spark, unquote(uri))
+    system, location = locate(spark, unquote(uri))
     return system.getFileStatus(location).getModificationTime()
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Name the folders directly within a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
 
 
@@ -51,13 +52,13 @@ def belongs_to_stream(spark: SparkSession, path: str) -> bool:
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """Count the files and folders that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return len(system.globStatus(location) or ())
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite a path unless it is new or holds nothing but a batch job's output files."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return
     has_others = count_matches(spark, f"{path}/{_VISIBLE}") > count_matches(spark, f"{path}/part-*")
@@ -67,22 +68,22 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless something exists under that name."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         system.mkdirs(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that is not in use yet."""
-    system, location = _locate(spark, path)
-    _, new_location = _locate(spark, new_path)
+    system, location = locate(spark, path)
+    _, new_location = locate(spark, new_path)
     if system.exists(new_location) or not system.rename(location, new_location):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Return the content of a small text file; a missing file counts as empty."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -94,7 +95,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -140,7 +141,7 @@ def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStream
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder and those that arrive there later."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.isFile(location):
         # A stream takes a folder or a pattern, so the name becomes a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -23,6 +23,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def shared(spark, tmp_path, tmp_path_factory, monkeypatch):
+    """An empty shared folder for one test, whose scratch folders can then be counted."""
+    folder = tmp_path / "shared"
+    folder.mkdir()
+    monkeypatch.setattr("roadflow.session.shared_folder", lambda _: str(folder))
+    spark.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Build a DataFrame from rows and a flat schema."""

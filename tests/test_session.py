@@ -1,10 +1,11 @@
-"""The choice of the shared folder."""
+"""The choice of the shared folder, and how long its contents stay."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from roadflow.session import scratch_folder, shared_folder
+from roadflow.cli import main
+from roadflow.session import scratch_folder, shared_folder, stash, stash_outcome, temporary_scratch
 
 
 def session(master: str, **settings: str) -> SimpleNamespace:
@@ -33,3 +34,30 @@ def test_a_cluster_never_gets_a_local_folder(master):
 def test_a_local_session_keeps_one_temporary_folder():
     local = session("local[8]")
     assert shared_folder(local) == shared_folder(local)
+
+
+def test_a_block_deletes_only_the_folders_that_it_made_even_if_it_fails(spark, shared):
+    (shared / "foreign").mkdir()
+    earlier = stash(spark.range(3))
+    before = set(shared.iterdir())
+    with pytest.raises(ZeroDivisionError), temporary_scratch(spark):
+        scratch_folder(spark)
+        assert stash(earlier).count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+        raise ZeroDivisionError
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 3
+
+
+def test_an_outcome_outlives_its_steps_but_not_the_block_around_it(spark, shared):
+    with temporary_scratch(spark):
+        outcome = stash_outcome(spark, lambda: stash(stash(spark.range(5)).filter("id > 1")))
+        assert len(list(shared.iterdir())) == 1
+        assert sorted(row.id for row in outcome.collect()) == [2, 3, 4]
+    assert not list(shared.iterdir())
+
+
+def test_a_command_leaves_its_output_and_no_scratch(spark, shared, awkward, tmp_path):
+    main(["query", "congestion_backfill", awkward, "--output", str(tmp_path / "windows")], spark)
+    assert spark.read.parquet(str(tmp_path / "windows")).count() > 0
+    assert not list(shared.iterdir())
