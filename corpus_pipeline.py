@@ -5,6 +5,8 @@ executor costs the work of one stage at most. All stages but the last return the
 Null texts are empty, rows without an id go in the first stage, and an empty table gives an empty result.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm import recipe
@@ -13,7 +15,7 @@ from roadflow.llm.language_id import fit_languages, keep_known_languages
 from roadflow.llm.packing import pack
 from roadflow.llm.queries import table
 from roadflow.llm.simhash import drop_near_duplicates
-from roadflow.session import stash
+from roadflow.session import stash_outcome
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a dataset folder."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents`` of a dataset folder.
+
+    Once a stage is written, its working tables and the result of the stage before are deleted, so
+    copies of the corpus do not pile up in the shared folder.
+    """
+
+    def after(stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
+        if not stages:
+            return table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stash_outcome(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

@@ -85,3 +85,11 @@ def test_the_pipeline_on_odd_rows(spark, corpus, tmp_path):
 def test_the_pipeline_on_no_documents(spark, corpus, tmp_path):
     corpus([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_pipeline_leaves_nothing_but_its_result(spark, corpus, shared, tmp_path):
+    corpus(odd_documents()).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(list(shared.iterdir())) == 1
+    assert packed.count() > 0
+    assert queries.table(spark, str(tmp_path), "documents").count() == len(odd_documents())
