@@ -174,8 +174,8 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
 def store_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored windows into a new store, and show what it holds."""
     data, store = Dataset(spark, folder), FolderStore(scratch_folder(spark))
-    windows = stream_parquet(spark, data.window_store().path, STORED_WINDOW)
-    finish(data.run_over("stored_windows").start(store.window_sink(windows)))
+    windows, run = stream_parquet(spark, data.window_store().path, STORED_WINDOW), data.run_over("stored_windows")
+    finish(run.start(store.window_sink(windows, run.checkpoint)))
     return store.windows(spark).select(*WINDOW_COLUMNS)
 
 

@@ -1,5 +1,6 @@
 """Parquet folders, and the few file operations that jobs need, on any Hadoop file system."""
 
+import json
 import secrets
 from urllib.parse import unquote
 
@@ -14,6 +15,8 @@ _VISIBLE = "[^_.]*"
 # By default a stream silently ignores files a week older than the newest, such as a restored backlog.
 _ANY_AGE = "36500d"
 
+_STREAMED_NOTE = "_streamed"
+
 
 def locate(spark: SparkSession, path: str):
     """Return Hadoop's file system for a path, and the path in Hadoop's form."""
@@ -45,11 +48,16 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory()]
 
 
-def belongs_to_stream(spark: SparkSession, path: str) -> bool:
-    """Tell whether a stream writes to a folder. Its readers then see no files but that stream's."""
+def has_commit_log(spark: SparkSession, path: str) -> bool:
+    """Tell whether Spark's file sink writes to a folder. Its readers then see no files but that stream's."""
     return exists(spark, f"{path}/_spark_metadata")
 
 
+def belongs_to_stream(spark: SparkSession, path: str) -> bool:
+    """Tell whether any stream writes to a folder."""
+    return has_commit_log(spark, path) or exists(spark, f"{path}/{_STREAMED_NOTE}")
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """Count the files and folders that match a glob pattern."""
     system, location = locate(spark, pattern)
@@ -128,6 +136,12 @@ def write_once(rows: DataFrame, folder: str, batch: str) -> None:
         rename(spark, hidden, f"{folder}/batch={batch}")
 
 
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Name a batch by its query's id, which lasts as long as the checkpoint, and its number."""
+    query_id = json.loads(read_note(spark, f"{checkpoint}/metadata"))["id"]
+    return f"{query_id}_{batch_id}"
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a file, or all files in a folder, those of ``write_once`` included."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
@@ -155,12 +169,42 @@ def parquet_sink(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWr
     commit log applies.
     """
     spark = rows.sparkSession
-    if not belongs_to_stream(spark, path) and count_matches(spark, f"{path}/{_VISIBLE}"):
+    if not has_commit_log(spark, path) and count_matches(spark, f"{path}/{_VISIBLE}"):
         raise ValueError(f"{path} already holds files, which a stream's commit log would hide from readers")
     writer = rows.writeStream.format("parquet").option("path", path).outputMode("append")
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
+def partition_sink(rows: DataFrame, path: str, partition_by: str, checkpoint: str) -> DataStreamWriter:
+    """Append a stream to the partitions of a folder exactly once, without a commit log.
+
+    Such a log names every file ever written, and all readers load all of it. Here a batch's share of
+    a partition appears by one rename, as ``<partition>/batch=<name>``, so a reader may list just the
+    partitions it needs. A batch that comes again adds only the shares that are missing. A stream with
+    a new checkpoint adds to what earlier ones wrote.
+    """
+    spark = rows.sparkSession
+    holds_others = not belongs_to_stream(spark, path) and count_matches(spark, f"{path}/{_VISIBLE}")
+    if holds_others or has_commit_log(spark, path):
+        raise ValueError(f"{path} already holds files of another kind of job, and is left alone")
+    write_note(spark, f"{path}/{_STREAMED_NOTE}", "")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        name, hidden = batch_name(spark, checkpoint, batch_id), f"{path}/_pending-{secrets.token_hex(8)}"
+        try:
+            # Even a batch that is all there must be computed, or the stream's state would not advance.
+            batch.write.partitionBy(partition_by).parquet(hidden)
+            for partition in subfolders(spark, hidden):
+                if not exists(spark, share := f"{path}/{partition}/batch={name}"):
+                    make_folder(spark, f"{path}/{partition}")
+                    rename(spark, f"{hidden}/{partition}", share)
+        finally:
+            system, location = locate(spark, hidden)
+            system.delete(location, True)
+
+    return rows.writeStream.foreachBatch(publish).outputMode("append")
+
+
 def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
     """Spread rows that are costly to parse but come in few files over a number of tasks, if given."""
     return rows.repartition(tasks) if tasks else rows

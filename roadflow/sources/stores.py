@@ -35,24 +35,11 @@ class FolderStore:
     def windows(self, spark: SparkSession, days: Sequence[int] | None = None) -> DataFrame:
         """Return the stored windows; with ``days``, counted from 1970 in UTC, at least those that touch them.
 
-        Only the dates that such a window can start on are read: going by the longest window that was
+        Only the dates that such a window can start on are listed: going by the longest window that was
         recorded with the store, or else all earlier ones.
         """
-        name = BY_WINDOW_DATE.name
-        reader = spark.read.schema(f"{STORED_WINDOW}, {name} date")
-        dates = None if days is None else self._dates(spark)
-        if not dates:
-            rows = reader.parquet(self.path)
-        else:
-            longest = self._longest(spark)
-            reach = float("inf") if longest is None else -(-longest // DAY)
-            asked = sorted(days)
-            wanted = [day for day in dates if _reaches(day.toordinal() - _EPOCH, reach, asked)]
-            if files.belongs_to_stream(spark, self.path) or not wanted:
-                rows = reader.parquet(self.path).filter(F.col(name).isin(wanted))
-            else:
-                # Naming the folders spares a lookup the listing of the whole history.
-                rows = reader.parquet(*(f"{self.path}/{name}={day}" for day in wanted))
+        folders = [self.path] if days is None else self._folders(spark, sorted(days))
+        rows = spark.read.schema(STORED_WINDOW).option("recursiveFileLookup", True).parquet(*folders)
         # Tables from batch jobs hold each window once and need no record ids.
         return rows.select(F.zeroifnull("record_id").alias("record_id"), *column_names(WINDOW))
 
@@ -60,7 +47,7 @@ class FolderStore:
         """Return the stored station records."""
         return files.read_parquet(spark, self.path, f"{STORED_STATION}, message_id bigint")
 
-    def window_sink(self, windows: DataFrame, length: int | None = None) -> DataStreamWriter:
+    def window_sink(self, windows: DataFrame, checkpoint: str, length: int | None = None) -> DataStreamWriter:
         """Append a stream of windows at most ``length`` seconds long, split by date.
 
         The time of its batch is a row's record id.
@@ -68,7 +55,7 @@ class FolderStore:
         record_id = F.unix_micros(F.current_timestamp()).alias("record_id")
         rows = windows.select(record_id, *column_names(WINDOW), BY_WINDOW_DATE.value())
         with self.taking_windows(windows.sparkSession, length):
-            return files.parquet_sink(rows, self.path, BY_WINDOW_DATE.name)
+            return files.partition_sink(rows, self.path, BY_WINDOW_DATE.name, checkpoint)
 
     def station_sink(self, stations: DataFrame) -> DataStreamWriter:
         """Append a stream of stations. They count as stored by their ``published_at``, then their ``message_id``."""
@@ -86,6 +73,16 @@ class FolderStore:
         if is_new and length:
             files.write_note(spark, note, str(length))
 
+    def _folders(self, spark: SparkSession, days: list[int]) -> list[str]:
+        """Name the folders whose windows can touch any of the sorted days. A commit log applies only from the root."""
+        dates = self._dates(spark)
+        if not dates or files.has_commit_log(spark, self.path):
+            return [self.path]
+        longest = self._longest(spark)
+        reach = float("inf") if longest is None else -(-longest // DAY)
+        wanted = (day for day in dates if _reaches(day.toordinal() - _EPOCH, reach, days))
+        return [f"{self.path}/{BY_WINDOW_DATE.name}={day}" for day in wanted]
+
     def _longest(self, spark: SparkSession) -> int | None:
         note = files.read_note(spark, f"{self.path}/{_LENGTH_NOTE}")
         return int(note) if note else None
@@ -125,7 +122,7 @@ class MongoStore:
         """Return the stored station records."""
         return self._documents(spark, f"_id string, {STATION}").select(*column_names(STORED_STATION))
 
-    def window_sink(self, windows: DataFrame, length: int | None = None) -> DataStreamWriter:
+    def window_sink(self, windows: DataFrame, checkpoint: str, length: int | None = None) -> DataStreamWriter:
         """Insert a stream of windows, with the bounds nested in ``window``."""
         bounds = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window")
         return self._sink(windows.select(bounds, "station_id", "vehicle_count", "avg_speed", "congestion_state"))

@@ -30,7 +30,8 @@ def store_congestion(
 
     Broken payloads and invalid readings are dropped and cannot move the stream's clock.
     """
-    return run.start(store.window_sink(follow_windows(spark, topic, run, start, settings), settings.length))
+    windows = follow_windows(spark, topic, run, start, settings)
+    return run.start(store.window_sink(windows, run.checkpoint, settings.length))
 
 
 def store_stations(

@@ -1,6 +1,5 @@
 """Starting, awaiting and watching streaming queries."""
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadflow.session import overridden
-from roadflow.sources.files import read_note
+from roadflow.sources.files import batch_name
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +46,8 @@ class Run:
         return self.start(rows.writeStream.foreachBatch(apply))
 
     def batch_name(self, spark: SparkSession, batch_id: int) -> str:
-        """Name a batch by its query's id, which lasts as long as the checkpoint, and its number."""
-        query_id = json.loads(read_note(spark, f"{self.checkpoint}/metadata"))["id"]
-        return f"{query_id}_{batch_id}"
+        """Name a batch of this run. One that comes again gets the same name."""
+        return batch_name(spark, self.checkpoint, batch_id)
 
 
 def finish(*queries: StreamingQuery) -> None:
