@@ -37,8 +37,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source, null included, to its weight. A document that is taken twice gets two rows."""
-    return recipe.mix(docs).documents(docs)
+    """Bring each source, null included, to its weight. A document that is taken twice gets two rows.
+
+    The one document per source that is taken in part is shortened, and its ``n_chars`` with it.
+    """
+    return recipe.mix(docs).documents(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,18 +56,24 @@ class Mix:
             "doc_id", "size", "source_size", "target", "taken", "source"
         )
 
-    def documents(self, documents: DataFrame) -> DataFrame:
+    def documents(self, documents: DataFrame, length_column: str | None = None) -> DataFrame:
         """Return each document, with all its columns, once for each time that the mix takes it.
 
-        The one document at which a source reaches its target ends after the last word taken.
+        The one document at which a source reaches its target ends after the last word taken. If the
+        documents have the column ``length_column``, it is set there to the number of characters left.
         """
         uses = self.pieces.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("taken"))
         uses = uses.join(self.sizes.select("doc_id", "size"), "doc_id")
         rows = _one_row_per_id(documents, whole_row()).join(uses, "doc_id")
         at_word_ends = F.split("row.text", f"(?<=[^{BLANKS}])(?=[{BLANKS}])")
         beginning = F.array_join(F.slice(at_word_ends, 1, F.col("taken").cast("int")), "")
-        taken = F.when(F.col("taken") < F.col("size"), beginning).otherwise(F.col("row.text"))
-        return rows.select(F.col("row").withField("text", taken).alias("row")).select("row.*")
+        shortened = {"text": beginning}
+        if length_column in documents.columns:
+            shortened[length_column] = F.char_length(beginning).cast(documents.schema[length_column].dataType)
+        row, is_cut = F.col("row"), F.col("taken") < F.col("size")
+        for name, value in shortened.items():
+            row = row.withField(name, F.when(is_cut, value).otherwise(F.col("row")[name]))
+        return rows.select(row.alias("row")).select("row.*")
 
 
 def plan_mix(

@@ -86,6 +86,14 @@ def test_mixed_documents_hold_exactly_the_words_taken(corpus, mix):
     assert taken == {row.doc_id: row.taken for row in mix.usage().collect() if row.taken}
 
 
+def test_only_a_shortened_document_gets_a_new_length(spark):
+    given = [(1, "één twee  drie vier", "x", 99)]
+    documents = spark.createDataFrame(given, "doc_id long, text string, source string, n int")
+    mixed = plan_mix(documents, repeating_weights(documents, [1]), 1.5, 2).documents(documents, length_column="n")
+    assert mixed.dtypes == documents.dtypes
+    assert tuples(mixed, "text", "n") == [("één twee  drie vier", 99), ("één twee", 8)]
+
+
 def test_unweighted_sources_get_nothing_and_caps_hold_over_the_budget(spark, corpus):
     documents = corpus([(1, "a b c", None, "x"), (2, "d e", None, "y"), (3, "f", None, "z")])
     weights = spark.createDataFrame([("x", 1.0), ("y", None)], "source string, weight double")
