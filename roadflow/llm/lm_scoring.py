@@ -9,6 +9,9 @@ advantage.
 The counts are never gathered in one place. Documents are dealt into groups of bounded size. A group sends
 its own counts of each n-gram to the bucket that owns it, and gets back the sums over all groups. However
 frequent an n-gram is, it thus travels once per group.
+
+Nor is the vocabulary gathered. The commonest words are broadcast and travel as short ids, and all others as
+their 64-bit hashes. A word outside the vocabulary occurs in just one document, whose group is told of it.
 """
 
 from collections.abc import Iterator
@@ -26,17 +29,20 @@ from roadflow.llm import words as w
 from roadflow.llm.corpus import groups_for, precedence, texts
 from roadflow.session import stash
 
-VOCABULARY_SIZE = 1 << 20
+BROADCAST_WORDS = 1 << 20
 TOKENS_PER_GROUP = 750_000
 SMOOTHING = 100.0
 
 # Id 0 stands for no word, so that a unigram is a bigram without a context, and 0 itself counts all tokens.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_ID_BITS = 31
 _ORDER = ("doc_id", "length", "hash")
 _WORDS_BEFORE_SENDING = 2_000_000
 _EDGE_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~ "
 
+_WORD_COUNTS = pa.schema({"word": pa.int64(), "uses": pa.int64(), "doc_id": pa.int64()})
+_ENCODED = pa.schema(
+    {"doc_id": pa.int64(), "length": pa.int32(), "hash": pa.int64(), "ids": pa.binary(), "others": pa.binary()}
+)
 _MESSAGES = pa.schema({"group": pa.int32(), "bucket": pa.int32(), "counts": pa.binary()})
 _SCORES = pa.schema(
     {
@@ -52,7 +58,7 @@ _SCORES = pa.schema(
 def cross_entropy_difference(
     documents: DataFrame,
     target_ids: DataFrame,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    broadcast_words: int = BROADCAST_WORDS,
     smoothing: float = SMOOTHING,
     tokens_per_group: int = TOKENS_PER_GROUP,
 ) -> DataFrame:
@@ -62,24 +68,28 @@ def cross_entropy_difference(
     their difference as ``score``: the lower, the more like the target.
 
     Tokens are the lower-cased words without ASCII punctuation at their ends (a word of nothing else stays
-    as it is), and one end mark, so an empty text has one token. The vocabulary holds the words that occur
-    at least twice in all documents; that minimum rises until at most ``vocabulary_size`` words reach it.
-    All others are one unknown word. A bigram's count is smoothed towards the unigram model with the weight
-    of ``smoothing`` observations, and a unigram's by adding one. Without target documents the target model
-    is uniform. Of rows that share an id, all add to the vocabulary, but only the longest text is modelled
-    and scored.
+    as it is), and one end mark, so an empty text has one token. The vocabulary holds every word that occurs
+    at least twice in all documents, and the words that occur once are one unknown word. A bigram's count is
+    smoothed towards the unigram model with the weight of ``smoothing`` observations, and a unigram's by
+    adding one. Without target documents the target model is uniform. Of rows that share an id, all add to
+    the vocabulary, but only the longest text is modelled and scored.
+
+    At most ``broadcast_words`` words get a short id. That makes the shuffles smaller and changes no score.
     """
-    vocabulary, tokens = _vocabulary(texts(documents), vocabulary_size)
-    groups = groups_for(documents, tokens, tokens_per_group)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    symbols = len(vocabulary) + _FIRST_WORD - 1
+    counts = _word_counts(texts(documents))
+    known = F.col("word").isNotNull() & (F.col("uses") > 1)
+    tokens, vocabulary = counts.agg(F.sum("uses"), F.count_if(known)).first()
+    groups = groups_for(documents, tokens or 0, tokens_per_group)
+    shared = documents.sparkSession.sparkContext.broadcast(_commonest(counts.filter(known), broadcast_words))
+    symbols = vocabulary + _FIRST_WORD - 1
     group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("group")
 
     encoded = texts(documents, precedence().alias("precedence")).mapInArrow(
-        lambda batches: _encode(batches, shared.value), "doc_id bigint, length int, hash bigint, ids binary"
+        lambda batches: _encode(batches, shared.value), from_arrow_schema(_ENCODED)
     )
     marks = target_ids.select(F.col("doc_id").cast("long")).filter("doc_id IS NOT NULL").distinct()
-    members = encoded.unionByName(marks, allowMissingColumns=True).select("*", group)
+    unknown = counts.filter("word IS NOT NULL AND uses = 1").select("doc_id", F.col("word").alias("unknown"))
+    members = encoded.unionByName(marks, True).unionByName(unknown, True).select("*", group)
     members = members.repartitionById(groups, "group").groupBy("group")
 
     messages = from_arrow_schema(_MESSAGES)
@@ -97,51 +107,66 @@ def _token_hashes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return w.hash_values(pc.if_else(pc.equal(bare, ""), lower, bare)).view(np.int64), words.bounds
 
 
-def _vocabulary(documents: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """Return the sorted hashes of at most ``size`` words, and the number of all tokens."""
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """Return the ``uses`` of every ``word``, and the ``doc_id`` of one that occurs once. The end mark is null."""
+
+    def tally(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        hashes, doc_ids = map(np.concatenate, zip(*held, strict=True))
+        words, uses = np.unique(hashes, return_counts=True)
+        repeated = uses > 1
+        once = pc.is_in(hashes, pa.array(words[~repeated])).to_numpy(zero_copy_only=False)
+        yield pa.record_batch([words[repeated], uses[repeated], pa.nulls(repeated.sum(), pa.int64())], _WORD_COUNTS)
+        yield pa.record_batch([hashes[once], uses[~repeated], doc_ids[once]], _WORD_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, ends = [], 0
         for batch in w.text_slices(batches):
-            held.append(_token_hashes(batch["text"])[0])
+            hashes, bounds = _token_hashes(batch["text"])
+            held.append((hashes, np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))))
             ends += len(batch)
-            if sum(map(len, held)) > _WORDS_BEFORE_SENDING:
-                yield pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["word", "uses"])
+            if sum(len(hashes) for hashes, _ in held) > _WORDS_BEFORE_SENDING:
+                yield from tally(held)
                 held = []
         if held:
-            yield pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["word", "uses"])
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "uses": [ends]})
+            yield from tally(held)
+        yield pa.RecordBatch.from_pylist([{"uses": ends}], _WORD_COUNTS)
+
+    partial = documents.mapInArrow(count, from_arrow_schema(_WORD_COUNTS))
+    return stash(partial.groupBy("word").agg(F.sum("uses").alias("uses"), F.max("doc_id").alias("doc_id")))
+
 
-    partial = documents.select("text").mapInArrow(count, "word bigint, uses bigint")
-    counts = stash(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-    words = counts.filter("word IS NOT NULL AND uses > 1")
-    # Words are never sorted: how many have each count tells where the vocabulary ends.
+def _commonest(words: DataFrame, size: int) -> np.ndarray:
+    """Return the sorted hashes of at most ``size`` words, those with the most ``uses``."""
+    # Words are never sorted: how many have each count tells which counts fit.
     as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
     fitting = words.groupBy("uses").count().withColumn("as_common", as_common).filter(F.col("as_common") <= size)
     (least,) = fitting.agg(F.min("uses")).first()
-    common = words.filter(F.col("uses") >= F.lit(least)).select("word")
-    return np.sort(common.toArrow()["word"].to_numpy()), counts.agg(F.sum("uses")).first()[0] or 0
+    return np.sort(words.filter(F.col("uses") >= F.lit(least)).select("word").toArrow()["word"].to_numpy())
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Give each token an id. A word that has none stands as unknown for now, with its hash in ``others``."""
     for batch in w.text_slices(batches):
         hashes, bounds = _token_hashes(batch["text"])
         distinct, codes = np.unique(hashes, return_inverse=True)
-        places = np.searchsorted(vocabulary, distinct)
-        known = places < np.searchsorted(vocabulary, distinct, "right")
-        ids = np.insert(np.where(known, places + _FIRST_WORD, _UNKNOWN)[codes], bounds[1:], _BOUNDARY).astype("<i4")
-        packed = w.binary_array(ids, 4 * (bounds + np.arange(len(bounds)))).cast(pa.binary())
-        yield pa.record_batch(
-            [batch["doc_id"], *batch["precedence"].flatten(), packed], ["doc_id", "length", "hash", "ids"]
-        )
+        places = np.searchsorted(common, distinct)
+        has_id = places < np.searchsorted(common, distinct, "right")
+        ids = np.insert(np.where(has_id, places + _FIRST_WORD, _UNKNOWN)[codes], bounds[1:], _BOUNDARY).astype("<i4")
+        others = np.flatnonzero(~has_id[codes])
+        packed = [
+            w.binary_array(ids, 4 * (bounds + np.arange(len(bounds)))).cast(pa.binary()),
+            w.binary_array(hashes[others].astype("<i8"), 8 * np.searchsorted(others, bounds)).cast(pa.binary()),
+        ]
+        yield pa.record_batch([batch["doc_id"], *batch["precedence"].flatten(), *packed], _ENCODED)
 
 
 @dataclass(frozen=True)
 class _Group:
     """The tokens of a group of documents.
 
-    ``ngrams`` are its distinct n-grams, in order of their ``buckets``. ``uses`` has a row for the empty
-    n-gram, one for unigrams and one for bigrams, and says which n-gram ends at each token.
+    ``ngrams`` has a row for the contexts and one for the words of its distinct n-grams, in order of their
+    ``buckets``. ``uses`` has a row for the empty n-gram, one for unigrams and one for bigrams, and says which
+    n-gram ends at each token.
     """
 
     doc_ids: np.ndarray
@@ -153,26 +178,30 @@ class _Group:
 
     @classmethod
     def of(cls, members: pa.Table, buckets: int) -> "_Group":
-        """Read documents, and rows without ``ids`` that mark the target."""
+        """Read documents, and rows without ``ids`` that name an ``unknown`` word or else mark the target."""
         rows = members.filter(pc.is_valid(members["ids"])).sort_by([(key, "ascending") for key in _ORDER])
         rows = rows.take(w.run_bounds(rows["doc_id"].to_numpy())[:-1])
         doc_ids = rows["doc_id"].to_numpy()
-        in_target = np.isin(doc_ids, members.filter(pc.is_null(members["ids"]))["doc_id"].to_numpy())
+        marks = members["doc_id"].filter(pc.and_(pc.is_null(members["ids"]), pc.is_null(members["unknown"])))
+        in_target = np.isin(doc_ids, marks.to_numpy())
         data, offsets = w.buffers(rows["ids"].combine_chunks())
         ids = data.view("<i4").astype(np.int64)
-        # Ids are small enough to index a table, so only the bigrams need sorting.
-        present = np.bincount(ids) > 0
-        words, word_uses = np.flatnonzero(present), np.cumsum(present)[ids]
+        others = w.buffers(rows["others"].combine_chunks())[0].view("<i8")
+        ids[ids == _UNKNOWN] = np.where(np.isin(others, members["unknown"].drop_null().to_numpy()), _UNKNOWN, others)
+        words, codes = np.unique(ids, return_inverse=True)
         # Every document ends in a boundary, which is thus the context of the next one's first word too.
-        pairs, pair_uses = np.unique(np.roll(ids, 1) << _ID_BITS | ids, return_inverse=True)
+        pairs, pair_uses = np.unique(np.roll(codes, 1) * len(words) + codes, return_inverse=True)
         empty = np.zeros_like(ids)
-        ngrams, uses = np.r_[empty[:1], words, pairs], np.r_[empty, word_uses, 1 + len(words) + pair_uses]
-        bucket = (w.scramble(ngrams.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        unigrams = np.r_[empty[:1], words]
+        ngrams = np.hstack([[np.zeros_like(unigrams), unigrams], words[np.array(np.divmod(pairs, len(words)))]])
+        uses = np.r_[empty, 1 + codes, len(unigrams) + pair_uses]
+        context, word = ngrams.view(np.uint64)
+        bucket = (w.scramble(w.scramble(context) + word) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         owners = np.repeat(np.arange(len(rows)), np.diff(offsets) // 4)
-        return cls(doc_ids, in_target, owners, ngrams[order], bucket[order], places[uses].reshape(3, -1))
+        return cls(doc_ids, in_target, owners, ngrams[:, order], bucket[order], places[uses].reshape(3, -1))
 
 
 def _report(members: pa.Table, buckets: int) -> pa.Table:
@@ -180,12 +209,13 @@ def _report(members: pa.Table, buckets: int) -> pa.Table:
     group = _Group.of(members, buckets)
     everywhere = np.bincount(group.uses.ravel())
     in_target = np.bincount(group.uses[:, group.in_target[group.owners]].ravel(), minlength=len(everywhere))
+    contexts, words = group.ngrams
     reports = [
         {
             "group": members["group"][0].as_py(),
             "bucket": int(group.buckets[start]),
             "counts": w.compress(
-                np.diff(group.ngrams[start:end], prepend=0), in_target[start:end], everywhere[start:end]
+                np.diff(contexts[start:end], prepend=0), words[start:end], in_target[start:end], everywhere[start:end]
             ),
         }
         for start, end in pairwise(w.run_bounds(group.buckets).tolist())
@@ -195,9 +225,12 @@ def _report(members: pa.Table, buckets: int) -> pa.Table:
 
 def _add_up(reports: pa.Table) -> pa.Table:
     """Answer each report with the sums over all groups, in the order of its n-grams."""
-    parts = [w.decompress(counts, 3) for counts in reports["counts"].to_pylist()]
-    _, ngram = np.unique(np.concatenate([np.cumsum(part[0]) for part in parts]), return_inverse=True)
-    totals = [np.bincount(ngram, np.concatenate([part[model] for part in parts]))[ngram] for model in (1, 2)]
+    parts = [w.decompress(counts, 4) for counts in reports["counts"].to_pylist()]
+    contexts = pc.dictionary_encode(np.concatenate([np.cumsum(part[0]) for part in parts]))
+    words = pc.dictionary_encode(np.concatenate([part[1] for part in parts]))
+    pairs = contexts.indices.to_numpy().astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
+    _, ngram = np.unique(pairs, return_inverse=True)
+    totals = [np.bincount(ngram, np.concatenate([part[model] for part in parts]))[ngram] for model in (2, 3)]
     bounds = w.offsets_of(np.array([part.shape[1] for part in parts])).tolist()
     answers = [w.compress(*(total[start:end] for total in totals)) for start, end in pairwise(bounds)]
     return pa.table([reports["group"], reports["bucket"], pa.array(answers, pa.binary())], _MESSAGES)
