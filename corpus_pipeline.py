@@ -39,9 +39,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source, null included, to its weight. A document that is taken twice gets two rows.
 
-    The one document per source that is taken in part is shortened, and its ``n_chars`` with it.
+    Texts stay whole, so a source ends at the edge of a document that is nearest to its target.
     """
-    return recipe.mix(docs).documents(docs, length_column="n_chars")
+    return recipe.mix(docs).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,11 +41,13 @@ class Mix:
     - ``targets``: ``source``, ``weight``, ``source_size`` and ``target`` in words, for every source.
     - ``pieces``: the training order. From ``offset`` on, the block in ``slot`` holds ``n_words`` words of
       ``doc_id`` from ``first_word``, in pass ``epoch`` over its ``source``. Slots may skip numbers.
+    - ``max_repeats``: how many times over a source may be taken.
     """
 
     sizes: DataFrame
     targets: DataFrame
     pieces: DataFrame
+    max_repeats: float
 
     def usage(self) -> DataFrame:
         """Return per document its ``size``, ``source_size``, its source's ``target``, and the words ``taken``."""
@@ -56,24 +58,20 @@ class Mix:
             "doc_id", "size", "source_size", "target", "taken", "source"
         )
 
-    def documents(self, documents: DataFrame, length_column: str | None = None) -> DataFrame:
-        """Return each document, with all its columns, once for each time that the mix takes it.
+    def documents(self, documents: DataFrame) -> DataFrame:
+        """Return each document, whole and with all its columns, once for each time that the mix takes it.
 
-        The one document at which a source reaches its target ends after the last word taken. If the
-        documents have the column ``length_column``, it is set there to the number of characters left.
+        The one document within which a source reaches its target is taken if that comes at least as near to
+        the target as leaving it out, and keeps the source within ``max_repeats``. A source thus misses its
+        planned words by half that document at most, or by less than all of it where the cap decides.
         """
         uses = self.pieces.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("taken"))
-        uses = uses.join(self.sizes.select("doc_id", "size"), "doc_id")
-        rows = _one_row_per_id(documents, whole_row()).join(uses, "doc_id")
-        at_word_ends = F.split("row.text", f"(?<=[^{BLANKS}])(?=[{BLANKS}])")
-        beginning = F.array_join(F.slice(at_word_ends, 1, F.col("taken").cast("int")), "")
-        shortened = {"text": beginning}
-        if length_column in documents.columns:
-            shortened[length_column] = F.char_length(beginning).cast(documents.schema[length_column].dataType)
-        row, is_cut = F.col("row"), F.col("taken") < F.col("size")
-        for name, value in shortened.items():
-            row = row.withField(name, F.when(is_cut, value).otherwise(F.col("row")[name]))
-        return rows.select(row.alias("row")).select("row.*")
+        targets = self.targets.withColumnRenamed("source", "of")
+        uses = uses.join(self.sizes, "doc_id").join(targets, F.col("source").eqNullSafe(F.col("of")))
+        rest = F.col("size") - F.col("taken")
+        within_cap = F.round("target") + rest <= F.col("source_size") * self.max_repeats
+        whole = uses.filter((rest == 0) | ((rest <= F.col("taken")) & within_cap)).select("doc_id")
+        return _one_row_per_id(documents, whole_row()).join(whole, "doc_id").select("row.*")
 
 
 def plan_mix(
@@ -104,6 +102,7 @@ def plan_mix(
         sizes,
         targets.select("source", "weight", "source_size", "target"),
         pieces.select("slot", "offset", "source", "doc_id", "epoch", "first_word", "n_words"),
+        float(max_repeats),
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string"
 
@@ -46,6 +47,11 @@ def longest_per_id(rows: list[tuple]) -> dict[int, tuple]:
     return {row[0]: row for row in sorted(identified(rows), key=lambda row: len(row[1] or ""))}
 
 
+def whole_uses(usage: list) -> Counter:
+    """How often a mix takes each document, to the nearest whole time."""
+    return Counter({row.doc_id: (2 * row.taken + row.size) // (2 * row.size) for row in usage if row.taken})
+
+
 def tuples(rows, *columns: str) -> list[tuple]:
     """Collect a DataFrame in a fixed order."""
     return sorted((tuple(row) for row in (rows.select(*columns) if columns else rows).collect()), key=repr)

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from roadflow.llm.mixing import plan_mix, repeating_weights
-from tests.llm.samples import longest_per_id, odd_documents, prose, tuples, words_of
+from tests.llm.samples import longest_per_id, odd_documents, prose, tuples, whole_uses, words_of
 
 BLOCK = 16
 
@@ -76,22 +76,24 @@ def test_the_mix_is_the_same_however_the_input_lies(corpus, mix):
     assert tuples(again.pieces) == tuples(mix.pieces)
 
 
-def test_mixed_documents_hold_exactly_the_words_taken(corpus, mix):
+def test_mixed_documents_are_whole_and_the_nearest_to_the_words_taken(corpus, mix):
     documents, originals = corpus(rows()), longest_per_id(rows())
-    mixed, taken = mix.documents(documents), Counter()
+    mixed = mix.documents(documents)
     assert mixed.columns == documents.columns
-    for row in mixed.collect():
-        assert originals[row.doc_id][1].startswith(row.text)
-        taken[row.doc_id] += len(words_of(row.text))
-    assert taken == {row.doc_id: row.taken for row in mix.usage().collect() if row.taken}
+    found = mixed.collect()
+    assert all(row.text == originals[row.doc_id][1] for row in found)
+    assert Counter(row.doc_id for row in found) == whole_uses(mix.usage().collect())
 
 
-def test_only_a_shortened_document_gets_a_new_length(spark):
+@pytest.mark.parametrize(
+    ("budget", "max_repeats", "copies"), [(0.25, 2, 0), (0.75, 2, 1), (1.25, 2, 1), (1.5, 2, 2), (2, 1.75, 1)]
+)
+def test_the_last_document_is_taken_whole_or_not_at_all(spark, budget, max_repeats, copies):
     given = [(1, "één twee  drie vier", "x", 99)]
     documents = spark.createDataFrame(given, "doc_id long, text string, source string, n int")
-    mixed = plan_mix(documents, repeating_weights(documents, [1]), 1.5, 2).documents(documents, length_column="n")
+    mixed = plan_mix(documents, repeating_weights(documents, [1]), budget, max_repeats).documents(documents)
     assert mixed.dtypes == documents.dtypes
-    assert tuples(mixed, "text", "n") == [("één twee  drie vier", 99), ("één twee", 8)]
+    assert tuples(mixed) == given * copies
 
 
 def test_unweighted_sources_get_nothing_and_caps_hold_over_the_budget(spark, corpus):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadflow.llm import queries, queries_sql, recipe
-from tests.llm.samples import odd_documents, tuples, words_of
+from tests.llm.samples import odd_documents, tuples, whole_uses, words_of
 
 
 @pytest.mark.parametrize("name", ["exact_duplicates", "repeated_passages", "nearest_embeddings"])
@@ -69,8 +69,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample, tmp_path):
     assert len(known) >= 0.99 * documents.count()
     assert len(unique) == len({"".join(words_of(row.text)) for row in known}) < len(known)
     assert {row.doc_id for row in distinct} < {row.doc_id for row in unique}
-    words = [sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed)]
-    assert words[1] == pytest.approx(recipe.MIX_BUDGET * words[0], abs=20)
+    usage = recipe.mix(spark.read.parquet(str(tmp_path / "simhash_near_dedup"))).usage().collect()
+    words = sum(len(words_of(row.text)) for row in distinct)
+    assert sum(row.taken for row in usage) == pytest.approx(recipe.MIX_BUDGET * words, abs=20)
+    assert Counter(row.doc_id for row in mixed) == whole_uses(usage)
+    assert set(mixed) <= set(distinct)
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
