@@ -14,6 +14,7 @@ from roadflow.llm.language_id import fit_languages, identify_languages
 from roadflow.llm.lm_scoring import cross_entropy_difference
 from roadflow.llm.packing import pack
 from roadflow.llm.quality import document_statistics, fit_quality_model, score_quality
+from roadflow.llm.quality_rules import apply_quality_rules
 from roadflow.llm.simhash import near_duplicate_classes
 from roadflow.llm.substring_dedup import remove_repeated_passages
 from roadflow.llm.top_k import quantized, top_k
@@ -88,5 +89,12 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     return format_chats(table(spark, folder, "conversations"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's symbols and repeats, and hold it to the thresholds of its language and source."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    verdicts = apply_quality_rules(table(spark, folder, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("outlying", ",").alias("outlying"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
