@@ -24,6 +24,7 @@ from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.files import stream_parquet
 from roadflow.sources.locations import documents_at, limited, store_at, topic_at
 from roadflow.sources.stores import Store
+from roadflow.sources.topics import FolderTopic
 from roadflow.streaming import alerts, consumers, current, forecasts, ingest, totals
 from roadflow.streaming.application import Deployment, run_application
 from roadflow.streaming.catch_up import catch_up as work_off_backlog
@@ -258,6 +259,14 @@ def archive_readings(spark: SparkSession, args: Args) -> None:
     finish(consumers.archive_readings(spark, args.readings_topic, args.table, _run(args), args.start))
 
 
+@command("readings_topic", "table", "stream", "from_latest")
+def subscribe(spark: SparkSession, args: Args) -> None:
+    """Append the readings of a folder topic to a table, each with its id and its place in its poll."""
+    if not isinstance(args.readings_topic, FolderTopic):
+        raise ValueError("only a folder topic knows the polls that its readings came from")
+    finish(consumers.deliver_readings(spark, args.readings_topic, args.table, _run(args), args.start))
+
+
 @command("readings_topic", "table", "stream", "from_latest", "settings")
 def provisional_windows(spark: SparkSession, args: Args) -> None:
     """Keep a table of all windows, open ones included."""

@@ -68,16 +68,35 @@ def lacks_field(text: Column, name: str) -> Column:
     return F.coalesce(~F.array_contains(F.json_object_keys(text), name), F.lit(False))
 
 
+def tagged_members(text: Column, *names: str) -> Column:
+    """Read members of a ``tagged`` object as a struct of texts. Where a name repeats, its last value counts."""
+    parsed = F.from_json(text, ", ".join(f"{TAG}{name} string" for name in names), STRICT)
+    return parsed.cast(f"struct<{', '.join(f'{name} string' for name in names)}>")
+
+
+def tagged_elements(value: Column) -> Column:
+    """Split a ``tagged`` value into texts if it is an array."""
+    return F.from_json(value, "array<string>", STRICT)
+
+
 def element_texts(text: Column, name: str, parsed: Column) -> Column:
-    """Return the elements of an object's array field as texts, of which only objects start with '{'.
+    """Split an object's array into the JSON text of each element, or give null if the member is no array.
 
-    ``parsed`` is the field read as ``array<string>``, which keeps good elements beside bad ones
-    but unquotes strings. Where a string could then pass for an object, the quotes are kept.
+    ``parsed`` is the member read as ``array<string>``. That drops the quotes of strings, and keeps an earlier
+    array where the name comes again with another type. The ``tagged`` text tells the true types. It need not be
+    read if the name occurs once, nothing but objects and nulls was found, and no string looks like an object.
     """
-    ambiguous = text.contains('"{') | text.contains('"\\u007')
-    variants = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "array<variant>")
-    quoted = F.transform(variants, lambda element: F.to_json(element))
-    return F.when(parsed.isNotNull(), F.coalesce(F.when(ambiguous, quoted), parsed))
+    key = f'"{name}"'
+    hides_letters = text.contains("\\u00") & text.rlike(r"\\u00[4-7]")
+    repeats_name = F.position(F.lit(key), text, F.instr(text, key) + 1) > 0
+    doubtful = F.exists(parsed, lambda element: element.isNotNull() & ~is_object(element)) | text.contains('"{')
+
+    def restored(element: Column, typed: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
+        return F.when(typed.startswith(TAG), quoted).otherwise(element)
+
+    exact = F.zip_with(parsed, tagged_elements(tagged_members(tagged(text), name)[name]), restored)
+    return F.when(parsed.isNotNull() & (doubtful | repeats_name | hides_letters), exact).otherwise(parsed)
 
 
 def is_object(element_text: Column) -> Column:
@@ -108,6 +127,11 @@ def json_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
+def json_integer(value: Column) -> Column:
+    """Return a ``tagged`` value as a long if it is a JSON integer that fits. Neither 7.0 nor "7" is one."""
+    return value.try_cast("bigint")
+
+
 def json_identifier(value: Column) -> Column:
     """Return a ``tagged`` value as text if it is a JSON integer or string."""
     return F.when(value.startswith(TAG), untagged(value)).when(value.rlike(r"^-?\d+$"), value)

@@ -11,7 +11,7 @@ from roadflow.schemas import CATALOG, CATALOG_REJECT, READING, RECEIVED_READING,
 from roadflow.sources.documents import Documents
 from roadflow.sources.tables import Split, Table, cached
 from roadflow.sources.topics import Topic
-from roadflow.streaming.ingest import CATALOGS
+from roadflow.streaming.ingest import CATALOGS, publish_items
 
 _CLEAN_SPEED = (
     "station_id bigint, entry_id bigint, sensor_name string, event_ts timestamp, value double, received_at timestamp"
@@ -34,8 +34,8 @@ def quarantine_catalogs(spark: SparkSession, source: Documents, quarantine: str)
 
 def publish_catalogs(spark: SparkSession, source: Documents, topic: Topic, quarantine: str) -> None:
     """Announce every station of the saved catalogs, anew on each run, and set aside the rest."""
-    with cached(CATALOGS.items(source.read(spark, CATALOG))) as items:
-        topic.publish(CATALOGS.messages(CATALOGS.records(items)))
+    with cached(CATALOGS.items(source.read_with_origins(spark, CATALOG))) as items:
+        publish_items(CATALOGS, items, topic)
         _set_aside(CATALOGS.rejects(items), quarantine, CATALOG_REJECT)
 
 
@@ -48,8 +48,9 @@ def _set_aside(rejects: DataFrame, quarantine: str, schema: str) -> Table:
 
 
 def republish_readings(readings: DataFrame, topic: Topic) -> None:
-    """Publish archived readings again, invalid ones too, so that consumers can reprocess them."""
-    topic.publish(encode_records(readings, READING, F.col("received_at")))
+    """Publish archived readings again, invalid ones too and under new ids, so that consumers can reprocess them."""
+    new_id = F.monotonically_increasing_id() + topic.next_id(readings.sparkSession)
+    topic.publish(encode_records(readings, READING, F.col("received_at"), new_id))
 
 
 def clean_readings(readings: DataFrame, clean: str, quarantine: str) -> tuple[Table, Table]:

@@ -1,24 +1,29 @@
 """Flattening of saved feed responses into readings, stations and rejects.
 
-Documents are parsed one level at a time, so a bad element costs only itself.
+Documents are parsed one level at a time, so a bad element costs only itself. A value has the type that it
+is written with, and where an object repeats a name, the last value counts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.payloads import (
+    END_MARK,
     STRICT,
     TAG,
     element_texts,
     evaluated_once,
     is_object,
     json_identifier,
+    json_integer,
     json_number,
     lacks_field,
     tagged,
+    tagged_elements,
+    tagged_members,
 )
 from roadflow.operators.records import with_parsed_object
-from roadflow.schemas import READING, STATION, column_names
+from roadflow.schemas import POLL_PLACE, READING, STATION, column_names
 
 # The feed's name and type for each column of a reading that comes from the sensor itself.
 SENSOR_FIELDS = {
@@ -30,12 +35,15 @@ SENSOR_FIELDS = {
     "unit": ("unit", "string"),
     "value": ("value", "double"),
 }
+_NUMBER_READERS = {"bigint": json_integer, "double": json_number}
 
 
 def with_document(documents: DataFrame, name: str) -> DataFrame:
-    """Parse each body's array of the given name into ``document``; ``has_array`` tells if it has one."""
+    """Add to each body whether it ``is_complete`` JSON, and the ``elements`` of its array of that name, if any."""
+    document = F.col("document")
     parsed = with_parsed_object(documents, F.col("body"), f"{name} array<string>", "document")
-    return parsed.withColumn("has_array", F.isnotnull(f"document.{name}"))
+    elements = evaluated_once(element_texts(F.col("body"), name, document[name]))
+    return parsed.select(*documents.columns, document.isNotNull().alias("is_complete"), elements.alias("elements"))
 
 
 def _top_level_items(documents: DataFrame, name: str) -> DataFrame:
@@ -45,9 +53,9 @@ def _top_level_items(documents: DataFrame, name: str) -> DataFrame:
     a ``document_fault`` and the body as ``text``.
     """
     kept = [column for column in documents.columns if column != "body"]
-    body, document = F.col("body"), F.col("document")
-    fault = F.when(document.isNull(), "body is no complete JSON object").when(
-        document[name].isNull() & ~lacks_field(body, name), f"{name} is no array"
+    body, has_array = F.col("body"), F.isnotnull("elements")
+    fault = F.when(~F.col("is_complete"), "body is no complete JSON object").when(
+        ~has_array & ~lacks_field(body, name), f"{name} is no array"
     )
     # The body is left behind before the explode, which would otherwise copy it for each element.
     return (
@@ -55,60 +63,69 @@ def _top_level_items(documents: DataFrame, name: str) -> DataFrame:
         .select(
             *kept,
             fault.alias("document_fault"),
-            "has_array",
-            F.when(document[name].isNull(), body).alias("bare_body"),
-            element_texts(body, name, document[name]).alias("elements"),
+            has_array.alias("has_array"),
+            F.when(~has_array, body).alias("bare_body"),
+            "elements",
         )
         .select("*", F.posexplode_outer("elements").alias("position", "element"))
         .select(*kept, "document_fault", "has_array", "position", F.coalesce("element", "bare_body").alias("text"))
     )
 
 
-def _with_station(items: DataFrame, sensor_type: str) -> DataFrame:
-    """Parse each item that is an object into ``station``, reading its sensors as the given type.
+def poll_items(snapshots: DataFrame) -> DataFrame:
+    """Parse polls into one row per station, from which both their readings and their rejects follow.
 
-    As structs, the sensors are all null together if one of them is neither an object nor null.
+    A station's ``sensors`` keep their positions, with a null for each that is no object. Most stations are read
+    in one go, by the declared types. One that does not fit these is ``suspect``: it is taken apart by the types
+    that its values really have, and keeps its ``text`` and its ``sensor_texts``.
     """
-    text = F.col("text")
-    parsed = F.from_json(text, f"id bigint, sensorValues array<{sensor_type}>", STRICT)
-    station = F.when(F.isnotnull("position") & is_object(text), parsed)
-    return items.select("*", evaluated_once(station).alias("station"))
+    text, station, suspect = F.col("text"), F.col("station"), F.col("suspect")
+    sensor = ", ".join(" ".join(field) for field in SENSOR_FIELDS.values())
+    declared = f"id bigint, sensorValues array<struct<{sensor}>>, {END_MARK} string"
+    parsed = F.from_json(text, declared, STRICT | {"columnNameOfCorruptRecord": END_MARK})
+    misfits = station.sensorValues.isNull() | station[END_MARK].isNotNull() | F.exists(station.sensorValues, F.isnull)
+    taken_apart = suspect & station.isNotNull()
+    texts = element_texts(text, "sensorValues", F.from_json(text, "sensorValues array<string>", STRICT).sensorValues)
+    station_id = F.when(taken_apart, json_integer(tagged_members(tagged(text), "id").id)).otherwise(station.id)
+    sensors = F.when(taken_apart, _sensors(F.col("sensor_texts"))).otherwise(station.sensorValues)
+    return (
+        _top_level_items(snapshots, "stations")
+        .select("*", evaluated_once(F.when(F.isnotnull("position") & is_object(text), parsed)).alias("station"))
+        .withColumn("suspect", misfits)
+        .select("*", evaluated_once(F.when(taken_apart, texts)).alias("sensor_texts"))
+        .select("*", F.inline(F.array(F.struct(station_id.alias("station_id"), sensors.alias("sensors")))))
+        .withColumn("text", F.when(suspect, text))
+        .drop("station")
+    )
 
 
-def _sensor_schema() -> str:
-    return ", ".join(" ".join(field) for field in SENSOR_FIELDS.values())
+def _sensors(texts: Column) -> Column:
+    """Read sensors of any shape: text fields as they are written, and numbers by their ``tagged`` type."""
+    objects = F.transform(texts, lambda text: F.when(is_object(text), text))
+    listed = F.concat(F.lit("["), F.array_join(objects, ",", "null"), F.lit("]"))
 
+    def as_texts(array: Column, prefix: str) -> Column:
+        fields = ", ".join(f"{prefix}{name} string" for name, _ in SENSOR_FIELDS.values())
+        return F.from_json(array, f"array<struct<{fields}>>", STRICT)
 
-def poll_items(snapshots: DataFrame) -> DataFrame:
-    """Parse polls into one row per station, from which both their readings and their rejects follow.
+    def sensor(written: Column, typed: Column) -> Column:
+        fields = (
+            (_NUMBER_READERS[kind](typed[TAG + name]) if kind in _NUMBER_READERS else written[name]).alias(name)
+            for name, kind in SENSOR_FIELDS.values()
+        )
+        return F.when(written.isNotNull(), F.struct(*fields))
 
-    A station's sensors are parsed together. Only a ``suspect`` item, where that fails or finds a null,
-    keeps its text to be taken apart.
-    """
-    sensors = F.col("station.sensorValues")
-    return (
-        _with_station(_top_level_items(snapshots, "stations"), f"struct<{_sensor_schema()}>")
-        .withColumn("suspect", sensors.isNull() | F.exists(sensors, F.isnull))
-        .withColumn("text", F.when(F.col("suspect"), F.col("text")))
-    )
+    return F.zip_with(as_texts(listed, ""), as_texts(tagged(listed), TAG), sensor)
 
 
-def readings_of(items: DataFrame) -> DataFrame:
-    """Give one reading per sensor of ``poll_items``, with its poll's ``snapshot_id`` and ``fetched_at``."""
-    text = F.col("text")
-    texts = element_texts(text, "sensorValues", F.from_json(text, "sensorValues array<string>", STRICT).sensorValues)
-    one_by_one = F.transform(F.filter(texts, is_object), lambda sensor: F.from_json(sensor, _sensor_schema(), STRICT))
+def readings_of(items: DataFrame, *carried: str) -> DataFrame:
+    """Give one reading per sensor of ``poll_items``, with its ``fetched_at``, its place and any carried columns."""
     return (
-        items.filter(F.isnotnull("station"))
-        .select(
-            "snapshot_id",
-            "fetched_at",
-            F.col("station.id").alias("station_id"),
-            F.explode(F.coalesce("station.sensorValues", one_by_one)).alias("sensor"),
-        )
+        items.withColumnRenamed("position", "station_index")
+        .select("*", F.posexplode("sensors").alias("sensor_index", "sensor"))
         .filter(F.isnotnull("sensor"))
         .withColumns({column: F.col(f"sensor.{name}") for column, (name, _) in SENSOR_FIELDS.items()})
-        .select(*column_names(READING), "fetched_at", "snapshot_id")
+        .select(*column_names(READING), "fetched_at", *column_names(POLL_PLACE), *carried)
     )
 
 
@@ -117,7 +134,7 @@ def flatten_readings(snapshots: DataFrame) -> DataFrame:
 
     Nothing is cleaned. Fields that are absent or of the wrong type are null.
     """
-    return readings_of(poll_items(snapshots)).drop("snapshot_id")
+    return readings_of(poll_items(snapshots)).drop(*column_names(POLL_PLACE))
 
 
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
@@ -125,27 +142,17 @@ def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     return poll_rejects_of(poll_items(snapshots))
 
 
-def poll_rejects_of(items: DataFrame) -> DataFrame:
-    """List the rejects among ``poll_items``."""
-    text, station = F.col("text"), F.col("station")
-    sensors, is_station = station.sensorValues, F.isnotnull("position")
-    suspects = items.filter("suspect").drop("station")
-
-    station_fault = F.when(is_station & station.isNull(), "station is no object").when(
-        is_station & sensors.isNull() & ~lacks_field(text, "sensorValues"), "sensorValues is no array"
+def poll_rejects_of(items: DataFrame, *carried: str) -> DataFrame:
+    """List the rejects among ``poll_items``, with any carried columns."""
+    text, is_station, no_sensors = F.col("text"), F.isnotnull("position"), F.isnull("sensor_texts")
+    station_fault = F.when(is_station & ~is_object(text), "station is no object").when(
+        is_station & no_sensors & ~lacks_field(text, "sensorValues"), "sensorValues is no array"
     )
     sensor_fault = F.when(F.isnotnull("sensor_position") & ~is_object(F.col("sensor_text")), "sensor is no object")
     level = F.when(~is_station, "document").when(F.isnull("sensor_position"), "station").otherwise("sensor")
     return (
-        _with_station(suspects, "string")
-        .withColumns(
-            {
-                "station_id": station.id,
-                "station_fault": station_fault,
-                "bare_text": F.when(sensors.isNull(), text),
-                "sensor_texts": element_texts(text, "sensorValues", sensors),
-            }
-        )
+        items.filter("suspect")
+        .withColumns({"station_fault": station_fault, "bare_text": F.when(no_sensors, text)})
         .select("*", F.posexplode_outer("sensor_texts").alias("sensor_position", "sensor_text"))
         .select(
             "snapshot_id",
@@ -155,6 +162,7 @@ def poll_rejects_of(items: DataFrame) -> DataFrame:
             F.coalesce("document_fault", "station_fault", sensor_fault).alias("reason"),
             F.coalesce("sensor_text", "bare_text").alias("offending_text"),
             "fetched_at",
+            *carried,
         )
         .filter(F.isnotnull("reason"))
     )
@@ -175,12 +183,10 @@ def catalog_items(catalogs: DataFrame) -> DataFrame:
     """
     text, feature, axes = F.col("text"), F.col("feature"), F.col("axes")
     is_feature = F.col("position").isNotNull()
-    identifier, geometry, coordinates = (f"{TAG}{name}" for name in ("id", "geometry", "coordinates"))
-    parsed = F.from_json(tagged(text), f"{identifier} string, {geometry} string", STRICT)
-    shape = feature[geometry]
-    listed = F.from_json(shape, f"{coordinates} array<string>", STRICT)[coordinates]
+    parsed, shape = tagged_members(tagged(text), "id", "geometry"), feature.geometry
+    listed = tagged_elements(tagged_members(shape, "coordinates").coordinates)
     no_geometry = shape.isNull() & lacks_field(text, "geometry")
-    unplaced = no_geometry | (axes.isNull() & lacks_field(shape, coordinates))
+    unplaced = no_geometry | (axes.isNull() & lacks_field(shape, f"{TAG}coordinates"))
     cause = (
         F.when(F.isnotnull("document_fault"), "document")
         .when(~is_feature, None)
@@ -194,7 +200,7 @@ def catalog_items(catalogs: DataFrame) -> DataFrame:
         .select("*", evaluated_once(F.when(is_object(shape), listed)).alias("axes"))
         .withColumns(
             {
-                "station_id": json_identifier(feature[identifier]),
+                "station_id": json_identifier(feature.id),
                 "longitude": json_number(F.get(axes, 0)),
                 "latitude": json_number(F.get(axes, 1)),
                 "altitude": F.when(unplaced, 0.0).otherwise(json_number(F.get(axes, 2))),
@@ -205,15 +211,15 @@ def catalog_items(catalogs: DataFrame) -> DataFrame:
     )
 
 
-def stations_of(items: DataFrame) -> DataFrame:
-    """Give the accepted ``catalog_items``, each with its catalog and its ``position`` there."""
+def stations_of(items: DataFrame, *carried: str) -> DataFrame:
+    """Give the accepted ``catalog_items``, each with its catalog's ``fetched_at`` and any carried columns."""
     accepted = items.filter(F.isnotnull("position") & F.isnull("cause"))
-    return accepted.select(*column_names(STATION), "fetched_at", "catalog_id", "position")
+    return accepted.select(*column_names(STATION), "fetched_at", *carried)
 
 
 def flatten_stations(catalogs: DataFrame) -> DataFrame:
     """Give one station per accepted feature of each catalog, with the catalog's ``fetched_at``."""
-    return stations_of(catalog_items(catalogs)).drop("catalog_id", "position")
+    return stations_of(catalog_items(catalogs))
 
 
 def catalog_rejects(catalogs: DataFrame) -> DataFrame:
@@ -221,8 +227,8 @@ def catalog_rejects(catalogs: DataFrame) -> DataFrame:
     return catalog_rejects_of(catalog_items(catalogs))
 
 
-def catalog_rejects_of(items: DataFrame) -> DataFrame:
-    """List the rejects among ``catalog_items``."""
+def catalog_rejects_of(items: DataFrame, *carried: str) -> DataFrame:
+    """List the rejects among ``catalog_items``, with any carried columns."""
     return items.filter(F.isnotnull("cause")).select(
         "catalog_id",
         _json_path(features="position").alias("path"),
@@ -230,4 +236,5 @@ def catalog_rejects_of(items: DataFrame) -> DataFrame:
         "station_id",
         F.col("text").alias("offending_text"),
         "fetched_at",
+        *carried,
     )

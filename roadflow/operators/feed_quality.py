@@ -123,7 +123,7 @@ def poll_gaps(snapshots: DataFrame, longest_pause: int = 90) -> DataFrame:
     instants = materialize(
         with_document(snapshots, "stations")
         .groupBy("feed", "fetched_at")
-        .agg(F.bool_or("has_array").alias("good"), F.count("*").alias("polls"))
+        .agg(F.bool_or(F.isnotnull("elements")).alias("good"), F.count("*").alias("polls"))
     )
     good, fetched_at = F.col("good"), F.col("fetched_at")
     since_good = running_max(

@@ -1,5 +1,7 @@
 """Rows to topic messages and back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ def with_parsed_object(rows: DataFrame, text: Column, schema: str, name: str) ->
     return opened.select(*rows.columns, F.when(whole, F.get(envelope, 0).dropFields(END_MARK)).alias(name))
 
 
-def encode_records(rows: DataFrame, schema: str, published_at: Column, sequence: Column | None = None) -> DataFrame:
+def encode_records(
+    rows: DataFrame, schema: str, published_at: Column, sequence: Column | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Turn rows into messages keyed by station, whose value is a JSON object of the schema's fields.
 
     Null fields are written as null, and so are NaN and the infinities. ``sequence`` becomes the
-    ``message_id``, which orders the messages that are published at one instant.
+    ``message_id``, and the ``carried`` columns stay beside the message.
     """
     types = dict(rows.dtypes)
     fields = [finite(F.col(name)).alias(name) if types[name] == "double" else name for name in column_names(schema)]
@@ -32,6 +36,7 @@ def encode_records(rows: DataFrame, schema: str, published_at: Column, sequence:
         published_at.alias("published_at"),
         F.col("station_id").cast("string").cast("binary").alias("message_key"),
         to_json_text(F.struct(*fields)).cast("binary").alias("message_value"),
+        *carried,
     )
 
 

@@ -9,13 +9,16 @@ _REJECT = "offending_text string, fetched_at timestamp"
 SNAPSHOT_REJECT = f"snapshot_id bigint, path string, level string, station_id bigint, reason string, {_REJECT}"
 CATALOG_REJECT = f"catalog_id bigint, path string, cause string, station_id string, {_REJECT}"
 LEDGER = (
-    "kind string, document_id bigint, feed string, fetched_at timestamp, "
+    "kind string, document_id bigint, feed string, fetched_at timestamp, origin string, "
     "size_bytes bigint, outcome string, published bigint, rejected bigint"
 )
 
-# A record of either topic. message_id orders those of one instant, and is null where nothing does.
+# A record of either topic. Ingest gives ids that are unique on the topic and rise in publishing order.
 MESSAGE = "message_id bigint, published_at timestamp, message_key binary, message_value binary"
 
+# On a folder topic, an ingested reading also tells its poll and its positions there, counted from 0.
+POLL_PLACE = "snapshot_id bigint, station_index int, sensor_index int"
+
 # The JSON payloads of the readings topic and the stations topic.
 READING = (
     "event_time string, station_id bigint, entry_id bigint, station_id_sensor_value bigint, "

@@ -9,7 +9,7 @@ from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.sources.files import locate
+from roadflow.sources.files import discard
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,14 +37,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a moment. A stream keeps the settings that it was started under."""
     with _SETTINGS_LOCK:
-        previous = {key: spark.conf.get(key) for key in settings}
+        previous = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in previous.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -88,8 +91,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _TEMPORARY.reset(outer)
         for folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
+            discard(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Saved responses of the sensor feed: polls of all sensors, and catalogs of the stations."""
+"""Saved responses of the sensor feed: polls of all sensors, and catalogs of the stations.
+
+Ids and times may repeat, so for ingest each response also has an ``origin``, which no other shares.
+"""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,94 +10,109 @@ from pyspark.sql import functions as F
 
 from roadflow.schemas import column_names
 from roadflow.sources import files
+from roadflow.sources.listing import LISTED_FILE, list_files
+from roadflow.sources.tables import cached
+
+# Ingest keeps a batch's parsed responses while it works, so a long backlog is taken in parts of this size.
+BYTES_PER_BATCH = 8 << 30
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LOG_ENTRY = "path string, timestamp bigint, batchId bigint"
 
 
 @dataclass(frozen=True)
 class DocumentTable:
-    """Responses kept as rows of a Parquet file or folder, in the ``SNAPSHOT`` or ``CATALOG`` schema."""
+    """Responses kept as rows of a Parquet file or folder, in the ``SNAPSHOT`` or ``CATALOG`` schema.
+
+    A response's origin is its file and row. A limit on a batch's files takes the place of that on its bytes.
+    """
 
     path: str
     tasks: int | None = None
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = BYTES_PER_BATCH
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Return the responses saved so far."""
         return files.spread(files.read_parquet(spark, self.path, schema), self.tasks)
 
+    def read_with_origins(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Like ``read``, with the column ``origin``."""
+        return self._with_origins(files.read_parquet(spark, self.path, schema))
+
     def follow(self, spark: SparkSession, schema: str) -> DataFrame:
         """Stream the responses saved so far and those that arrive later. Pass each batch through ``completed``."""
-        return files.spread(files.stream_parquet(spark, self.path, schema, self.max_files_per_batch), self.tasks)
+        limits = self.max_files_per_batch, self.max_bytes_per_batch
+        return self._with_origins(files.stream_parquet(spark, self.path, schema, *limits))
 
     def completed(self, batch: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
         """Return a batch of ``follow`` as it is; a table has a row even for an empty response."""
         return batch
 
+    def _with_origins(self, rows: DataFrame) -> DataFrame:
+        origin = F.format_string("%s#%010d", "_metadata.file_path", "_metadata.row_index")
+        return files.spread(rows.withColumn("origin", origin), self.tasks)
+
 
 @dataclass(frozen=True)
 class DocumentFiles:
-    """Responses kept one per file, in a folder per feed, as a collector would drop them.
+    """Responses kept one per file, in a folder per feed, as a collector would drop them: whole, by a rename.
 
-    A response's id is the number that its file is named by, as in ``north/17.json``, or else a hash of its
-    feed and name. It counts as fetched when its file was written. A file of no bytes has an empty body.
+    A response's origin is its path within the folder. Its id is the number that its file is named by, as in
+    ``north/17.json``, or else a hash of that path. It counts as fetched when its file was written. A file of no
+    bytes has an empty body. Spark gives no rows for such files, so they are found by ``list_files``.
     """
 
     path: str
     tasks: int | None = None
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = BYTES_PER_BATCH
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Return the responses saved so far."""
+        return self.read_with_origins(spark, schema).drop("origin")
+
+    def read_with_origins(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Like ``read``, with the column ``origin``."""
         scanned = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        # Spark lists files of no bytes but gives no rows for them. Their times are looked up one by one.
-        listed = spark.createDataFrame([(path,) for path in scanned.inputFiles()], "path string")
-        read = scanned.select(_without_scheme("_metadata.file_path"))
-        skipped = listed.select("path", _without_scheme("path")).join(read, "name", "left_anti").select("path")
-        empty = [(path, files.modified_at(spark, path)) for (path,) in skipped.collect()]
-        empty_rows = _empty_documents(spark.createDataFrame(empty, "path string, timestamp bigint"))
-        return files.spread(_read_documents(scanned).union(empty_rows).toDF(*column_names(schema)), self.tasks)
+        responses = self._filled(scanned).union(self._empty(list_files(spark, self.path).filter("size = 0")))
+        return files.spread(responses.toDF(*column_names(schema), "origin"), self.tasks)
 
     def follow(self, spark: SparkSession, schema: str) -> DataFrame:
         """Stream the responses saved so far and those that arrive later. Pass each batch through ``completed``."""
-        reader = files.file_stream(spark, self.max_files_per_batch).format("binaryFile").schema(_BINARY_FILE)
-        return files.spread(_read_documents(reader.load(self.path)).toDF(*column_names(schema)), self.tasks)
+        reader = files.file_stream(spark, self.max_files_per_batch, self.max_bytes_per_batch)
+        responses = self._filled(reader.format("binaryFile").schema(_BINARY_FILE).load(self.path))
+        return files.spread(responses.toDF(*column_names(schema), "origin"), self.tasks)
 
     def completed(self, batch: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
-        """Add to a batch of ``follow`` its files of no bytes, which only the checkpoint's list of files shows."""
-        spark = batch.sparkSession
-        offsets = range(_log_offset(spark, checkpoint, batch_id - 1) + 1, _log_offset(spark, checkpoint, batch_id) + 1)
-        logs = (f"{checkpoint}/sources/0/{offset}" for offset in offsets)
-        entries = spark.read.json([log if files.exists(spark, log) else f"{log}.compact" for log in logs], _LOG_ENTRY)
-        listed = _empty_documents(entries.filter(F.col("batchId") >= offsets.start)).toDF(*batch.columns).distinct()
-        return batch.union(listed.join(batch, batch.columns[:2], "left_anti"))
+        """Add to a batch of ``follow`` the files of no bytes that no earlier batch had.
+
+        They are written down beside the checkpoint, so a batch that comes again gets the same ones.
+        """
+        spark, taken = batch.sparkSession, f"{checkpoint}/empty_files"
+        if files.read_note(spark, f"{taken}/_listed_for") != str(batch_id):
+            files.make_folder(spark, taken)
+            known = files.read_batches(spark, taken, LISTED_FILE)
+            with cached(list_files(spark, self.path).filter("size = 0").join(known, "file", "left_anti")) as new:
+                if new.count():
+                    files.write_once(new.hint("rebalance"), taken, str(batch_id))
+            files.write_note(spark, f"{taken}/_listed_for", str(batch_id))
+        if not files.exists(spark, own := f"{taken}/batch={batch_id}"):
+            return batch
+        return batch.union(self._empty(files.read_parquet(spark, own, LISTED_FILE)))
+
+    def _filled(self, scanned: DataFrame) -> DataFrame:
+        root = files.qualified(scanned.sparkSession, self.path).toString()
+        file = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+        return self._responses(scanned, file, F.col("modificationTime"), F.col("content").cast("string"))
+
+    def _empty(self, listed: DataFrame) -> DataFrame:
+        return self._responses(listed, F.col("file"), F.col("modified_at"), F.lit(""))
+
+    def _responses(self, rows: DataFrame, file: Column, fetched_at: Column, body: Column) -> DataFrame:
+        root = files.qualified(rows.sparkSession, self.path).getName()
+        feed, name = (F.split_part(F.concat(F.lit(f"{root}/"), file), F.lit("/"), F.lit(part)) for part in (-2, -1))
+        number = F.regexp_extract(name, r"^(-?\d+)(\.[a-zA-Z]\w*)?$", 1).try_cast("bigint")
+        return rows.select(F.coalesce(number, F.xxhash64(file)), feed, fetched_at, body, file)
 
 
 Documents = DocumentTable | DocumentFiles
-
-
-def _log_offset(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
-    """Return the number of the last list of files that a batch covers."""
-    if batch_id < 0:
-        return -1
-    return json.loads(files.read_note(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1])["logOffset"]
-
-
-def _without_scheme(path: str) -> Column:
-    return F.regexp_replace(path, r"^\w+:/+", "").alias("name")
-
-
-def _documents(listed: DataFrame, path: Column, fetched_at: Column, body: Column) -> DataFrame:
-    feed, name = (F.split_part(path, F.lit("/"), F.lit(part)) for part in (-2, -1))
-    number = F.regexp_extract(name, r"^(-?\d+)(\.[a-zA-Z]\w*)?$", 1).try_cast("bigint")
-    return listed.select(F.coalesce(number, F.xxhash64(feed, name)), feed, fetched_at, body)
-
-
-def _read_documents(scanned: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    return _documents(scanned, path, F.col("modificationTime"), F.col("content").cast("string"))
-
-
-def _empty_documents(listed: DataFrame) -> DataFrame:
-    return _documents(listed, F.col("path"), F.timestamp_millis("timestamp"), F.lit(""))

@@ -2,7 +2,8 @@
 
 import json
 import secrets
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -24,6 +25,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str):
+    """Return a path in Hadoop's form, absolute and with its scheme, as listings give it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = locate(spark, path)
@@ -36,10 +43,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_at(spark: SparkSession, uri: str) -> int:
-    """Return when a file was last written, in milliseconds since the epoch."""
-    system, location = locate(spark, unquote(uri))
-    return system.getFileStatus(location).getModificationTime()
+def set_modified(spark: SparkSession, pattern: str, second: int) -> None:
+    """Date the files that match a glob pattern to a second since the epoch."""
+    system, location = locate(spark, pattern)
+    for entry in system.globStatus(location):
+        system.setTimes(entry.getPath(), second * 1000, -1)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -64,6 +72,13 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Name the file or folder that sorts last among those that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    entries = system.globStatus(location)
+    return entries[-1].getPath().getName() if entries else None
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite a path unless it is new or holds nothing but a batch job's output files."""
     system, location = locate(spark, path)
@@ -89,6 +104,22 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that the caller has made itself."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
+@contextmanager
+def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Name a new folder that readers of its parent do not see. What has not been renamed by the end is deleted."""
+    folder = f"{parent}/_pending-{secrets.token_hex(8)}"
+    try:
+        yield f"{folder}/rows"
+    finally:
+        discard(spark, folder)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Return the content of a small text file; a missing file counts as empty."""
     system, location = locate(spark, path)
@@ -125,15 +156,20 @@ def append_parquet(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path, mode="append")
 
 
+def check_unstreamed(spark: SparkSession, folder: str) -> None:
+    """Refuse to add to a folder that a stream's sink writes."""
+    if belongs_to_stream(spark, folder):
+        raise ValueError(f"a stream publishes to {folder}; its readers would not see other files")
+
+
 def write_once(rows: DataFrame, folder: str, batch: str) -> None:
     """Add rows to a folder as the named batch, which appears whole or not at all. A second call does nothing."""
     spark = rows.sparkSession
-    if belongs_to_stream(spark, folder):
-        raise ValueError(f"a stream publishes to {folder}; its readers would not see other files")
+    check_unstreamed(spark, folder)
     if not exists(spark, f"{folder}/batch={batch}"):
-        hidden = f"{folder}/_pending-{secrets.token_hex(8)}"
-        rows.write.parquet(hidden)
-        rename(spark, hidden, f"{folder}/batch={batch}")
+        with pending_folder(spark, folder) as pending:
+            rows.write.parquet(pending)
+            rename(spark, pending, f"{folder}/batch={batch}")
 
 
 def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
@@ -147,19 +183,26 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """Return a reader that takes in every file under a folder once, however old. It remembers all their names."""
+def file_stream(spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None) -> DataStreamReader:
+    """Return a reader that takes in every file under a folder once, however old. It remembers all their names.
+
+    A batch is limited by its number of files if that is given, or else by their size.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder and those that arrive there later."""
     system, location = locate(spark, path)
     if system.isFile(location):
         # A stream takes a folder or a pattern, so the name becomes a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    return file_stream(spark, max_files).schema(schema).parquet(path)
+    return file_stream(spark, max_files, max_bytes).schema(schema).parquet(path)
 
 
 def parquet_sink(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:

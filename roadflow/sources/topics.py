@@ -1,10 +1,9 @@
 """Topics of keyed messages, in a Parquet folder or on a Kafka broker. Both give ``MESSAGE`` rows."""
 
-import uuid
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +13,8 @@ from roadflow.sources import files
 # Where a subscriber without saved progress begins.
 Start = Literal["earliest", "latest"]
 
+_BATCH_DIGITS = 12
+
 
 def _check_start(start: str) -> None:
     if start not in ("earliest", "latest"):
@@ -22,42 +23,89 @@ def _check_start(start: str) -> None:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic as a Parquet folder, filled either by one stream's ``sink`` or by any number of ``publish`` calls."""
+    """A topic as a Parquet folder, filled either by one stream's ``sink`` or by ``publish``, one call at a time.
+
+    Each published batch is a folder ``batch=NUMBER_ID_NAME``: its number on the topic, the first id that is
+    still free after it, and its publisher's name for it. Other programs may add Parquet files beside these.
+    A subscriber's position is made of batches and files, never of times, so no message is too old for it.
+    """
 
     path: str
     tasks: int | None = None
     max_files_per_batch: int | None = None
 
+    def unlimited(self) -> "FolderTopic":
+        """Return the same topic, read as it lies and with all that waits in one batch."""
+        return FolderTopic(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the messages published so far."""
         return files.spread(files.read_batches(spark, self.path, MESSAGE), self.tasks)
 
-    def subscribe(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
+    def subscribe(self, spark: SparkSession, start: Start, checkpoint: str, schema: str = MESSAGE) -> DataFrame:
         """Stream the messages. The first call on a checkpoint decides for good where they start."""
         _check_start(start)
-        written_at = F.col("_metadata.file_modification_time")
         note = f"{checkpoint}/start"
-        skip_until = files.read_note(spark, note)
-        if not skip_until:
-            newest = None
+        if not files.read_note(spark, note):
             if start == "latest":
-                published = files.read_batches(spark, self.path, MESSAGE)
-                (newest,) = published.select(F.unix_micros(F.max(written_at))).first()
-            skip_until = str(newest or "earliest")
-            files.write_note(spark, note, skip_until)
-        messages = files.stream_parquet(spark, self.path, MESSAGE, self.max_files_per_batch)
-        if skip_until != "earliest":
-            messages = messages.filter(written_at > F.timestamp_micros(F.lit(int(skip_until))))
+                self._note_contents(spark, checkpoint)
+            files.write_note(spark, note, start)
+        messages = files.stream_parquet(spark, self.path, schema, self.max_files_per_batch)
+        if files.read_note(spark, note) == "latest":
+            messages = _without_noted_contents(messages, checkpoint)
         return files.spread(messages, self.tasks)
 
+    def next_id(self, spark: SparkSession) -> int:
+        """Return an id above those of all published batches."""
+        return self._end(spark)[1]
+
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Append a batch of messages, all at once. One with a name is appended only the first time."""
-        files.write_once(messages, self.path, batch or uuid.uuid4().hex)
+        spark = messages.sparkSession
+        files.check_unstreamed(spark, self.path)
+        if batch and files.count_matches(spark, f"{self.path}/batch=*_{batch}"):
+            return
+        with files.pending_folder(spark, self.path) as pending:
+            messages.write.parquet(pending)
+            (greatest,) = files.read_parquet(spark, pending, MESSAGE).agg(F.max("message_id")).first()
+            batches, next_id = self._end(spark)
+            next_id = next_id if greatest is None else max(next_id, greatest + 1)
+            files.rename(spark, pending, f"{self.path}/batch={batches + 1:0{_BATCH_DIGITS}}_{next_id}_{batch or ''}")
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Append a stream of messages, each exactly once."""
         return files.parquet_sink(messages, self.path)
 
+    def _end(self, spark: SparkSession) -> tuple[int, int]:
+        """Return the number of the last batch and the first free id."""
+        last = files.last_match(spark, f"{self.path}/batch={'[0-9]' * _BATCH_DIGITS}_*") or "0_0_"
+        number, next_id, _ = last.removeprefix("batch=").split("_", 2)
+        return int(number), int(next_id)
+
+    def _note_contents(self, spark: SparkSession, checkpoint: str) -> None:
+        """Write down what the topic holds now: the number of its last batch, and a table of any other files."""
+        files.write_note(spark, f"{checkpoint}/skipped_batches", str(self._end(spark)[0]))
+        others = files.read_batches(spark, self.path, MESSAGE).filter(_batch_number().isNull())
+        others.select(_file()).distinct().write.parquet(f"{checkpoint}/skipped_files", mode="overwrite")
+
+
+def _batch_number() -> Column:
+    digits = F.regexp_extract("_metadata.file_path", rf"/batch=(\d{{{_BATCH_DIGITS}}})_[^/]*/[^/]+$", 1)
+    return digits.try_cast("bigint")
+
+
+def _file() -> Column:
+    return F.regexp_replace("_metadata.file_path", r"^\w+:/+", "").alias("file")
+
+
+def _without_noted_contents(messages: DataFrame, checkpoint: str) -> DataFrame:
+    """Leave out what a topic held at a subscriber's first start. The numbered batches are not even opened."""
+    spark = messages.sparkSession
+    batches = int(files.read_note(spark, f"{checkpoint}/skipped_batches"))
+    others = files.read_parquet(spark, f"{checkpoint}/skipped_files", "file string")
+    newer = messages.filter(F.coalesce(_batch_number() > batches, F.lit(True)))
+    return newer if others.isEmpty() else newer.select("*", _file()).join(others, "file", "left_anti").drop("file")
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -71,6 +119,10 @@ class KafkaTopic:
     tasks: int | None = None
     max_messages_per_batch: int | None = None
 
+    def unlimited(self) -> "KafkaTopic":
+        """Return the same topic, read with all that waits in one batch."""
+        return KafkaTopic(self.servers, self.name, self.tasks)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the messages that the broker still holds."""
         return _from_kafka(spark.read.format("kafka").options(**self._source_options("earliest")).load())
@@ -81,9 +133,14 @@ class KafkaTopic:
         limit = {"maxOffsetsPerTrigger": self.max_messages_per_batch} if self.max_messages_per_batch else {}
         return _from_kafka(spark.readStream.format("kafka").options(**self._source_options(start), **limit).load())
 
+    def next_id(self, spark: SparkSession) -> int:
+        """Return 0: the broker numbers messages itself, and their own ids only order the sending."""
+        return 0
+
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Send a batch of messages, each at least once; the broker does not know a batch that comes again."""
-        _to_kafka(messages).write.format("kafka").options(**self._sink_options()).mode("append").save()
+        """Send each key's messages in the order of their ids, at least once; the broker knows no batches."""
+        in_order = messages.repartition("message_key").sortWithinPartitions("message_id")
+        _to_kafka(in_order).write.format("kafka").options(**self._sink_options()).mode("append").save()
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Send a stream of messages, each at least once."""

@@ -6,12 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators.cleaning import speeds_in_messages
 from roadflow.operators.records import decode_records
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings, closing_windows
-from roadflow.schemas import READING, STATION
+from roadflow.schemas import MESSAGE, POLL_PLACE, READING, STATION, column_names
 from roadflow.sources.archive import archive_sink
+from roadflow.sources.files import parquet_sink
 from roadflow.sources.stores import Store
-from roadflow.sources.topics import Start, Topic
+from roadflow.sources.topics import FolderTopic, Start, Topic
 from roadflow.streaming.runs import Run
 
+DELIVERED_READING = f"{POLL_PLACE}, message_id bigint, published_at timestamp, {READING}"
+
 
 def follow_windows(spark: SparkSession, topic: Topic, run: Run, start: Start, settings: WindowSettings) -> DataFrame:
     """Stream the congestion windows of the readings topic as they close."""
@@ -49,3 +52,11 @@ def archive_readings(
 ) -> StreamingQuery:
     """Append every message of the readings topic, decoded but not cleaned, to a table split by date."""
     return run.start(archive_sink(decode_records(topic.subscribe(spark, start, run.checkpoint), READING), archive))
+
+
+def deliver_readings(
+    spark: SparkSession, topic: FolderTopic, table: str, run: Run, start: Start = "latest"
+) -> StreamingQuery:
+    """Append each record that a subscriber receives to its table, once, with its id and its place in its poll."""
+    messages = topic.subscribe(spark, start, run.checkpoint, f"{MESSAGE}, {POLL_PLACE}")
+    return run.start(parquet_sink(decode_records(messages, READING).select(*column_names(DELIVERED_READING)), table))

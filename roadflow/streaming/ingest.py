@@ -2,37 +2,50 @@
 
 Each batch of responses is parsed once. The topic, the quarantine and the ledger then get their rows under
 the batch's name, so a restart repeats nothing in a folder.
+
+Messages are published in a definite order: batch by batch, within a batch by the time and id of their
+response, and within a response by position. Their ids rise in that order, with gaps, and follow from
+nothing but the responses, so the same batches always give the same ids.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.functions.times import period_number
 from roadflow.operators import documents
 from roadflow.operators.records import encode_records
-from roadflow.schemas import CATALOG, LEDGER, READING, SNAPSHOT, STATION, column_names
+from roadflow.operators.sequences import running_sum
+from roadflow.schemas import CATALOG, LEDGER, POLL_PLACE, READING, SNAPSHOT, STATION, column_names
 from roadflow.sources.documents import Documents
 from roadflow.sources.files import write_once
 from roadflow.sources.tables import cached
 from roadflow.sources.topics import Topic
 from roadflow.streaming.runs import Run
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class ResponseKind:
-    """How one kind of response is parsed into items, and these into records, their messages and rejects."""
+    """How one kind of response is parsed into items, and these into records, their messages and rejects.
+
+    An item needs at most ``ids_needed`` ids, and ``messages`` gets its records with the item's ``first_id``.
+    """
 
     name: str
     schema: str
-    items: Step
-    records: Step
-    messages: Step
-    rejects: Step
+    items: Callable[[DataFrame], DataFrame]
+    records: Callable[..., DataFrame]
+    rejects: Callable[..., DataFrame]
+    ids_needed: Callable[[], Column]
+    messages: Callable[[DataFrame], DataFrame]
+
+    @property
+    def id_name(self) -> str:
+        """The column that holds a response's id."""
+        return column_names(self.schema)[0]
 
 
 POLLS = ResponseKind(
@@ -40,19 +53,43 @@ POLLS = ResponseKind(
     SNAPSHOT,
     documents.poll_items,
     documents.readings_of,
-    lambda readings: encode_records(readings, READING, F.col("fetched_at")),
     documents.poll_rejects_of,
+    lambda: F.array_size("sensors"),
+    lambda readings: encode_records(
+        readings, READING, F.col("fetched_at"), F.col("first_id") + F.col("sensor_index"), column_names(POLL_PLACE)
+    ),
 )
 CATALOGS = ResponseKind(
     "catalog",
     CATALOG,
     documents.catalog_items,
     documents.stations_of,
-    lambda stations: encode_records(stations, STATION, F.col("fetched_at"), F.col("position")),
     documents.catalog_rejects_of,
+    lambda: F.lit(1),
+    lambda stations: encode_records(stations, STATION, F.col("fetched_at"), F.col("first_id")),
 )
 
 
+def publish_items(kind: ResponseKind, items: DataFrame, topic: Topic, batch: str | None = None) -> None:
+    """Number the records of parsed responses from the topic's next id on, and publish them.
+
+    All items of a response get as many ids as its largest needs. So only one row per response has to be put in
+    order, and no message is sorted.
+    """
+    order = ["fetched_at", kind.id_name, "origin"]
+    stride = F.max(F.zeroifnull(kind.ids_needed())).cast("bigint")
+    needs = items.filter(F.isnotnull("position")).groupBy(*order).agg(
+        stride.alias("stride"), ((F.max("position") + 1) * stride).alias("ids")
+    )
+    summed = running_sum(needs, [], F.struct(period_number("fetched_at", 1)), order, F.col("ids"), "end")
+    start = F.col("end") - F.col("ids") + topic.next_id(items.sparkSession)
+    with cached(summed.select("origin", "stride", start.alias("start"))) as starts:
+        # Once Spark knows how few they are, it joins them without shuffling the items.
+        starts.count()
+        numbered = items.join(starts, "origin").withColumn("first_id", F.expr("start + position * stride"))
+        topic.publish(kind.messages(kind.records(numbered, "first_id")), batch)
+
+
 def ingest(
     spark: SparkSession,
     kind: ResponseKind,
@@ -71,7 +108,7 @@ def ingest(
         name = run.batch_name(spark, batch_id)
         responses = source.completed(batch, run.checkpoint, batch_id)
         with cached(kind.items(responses.withColumn("size_bytes", F.zeroifnull(F.octet_length("body"))))) as items:
-            topic.publish(kind.messages(kind.records(items)), name)
+            publish_items(kind, items, topic, name)
             write_once(kind.rejects(items).hint("rebalance"), quarantine, name)
             if ledger:
                 write_once(_ledger_rows(kind, items), ledger, name)
@@ -80,11 +117,10 @@ def ingest(
 
 
 def _ledger_rows(kind: ResponseKind, items: DataFrame) -> DataFrame:
-    response = [column_names(kind.schema)[0], "fetched_at"]
     outcome = F.when(F.col("size_bytes") == 0, "empty").when(F.isnull("document_fault"), "read").otherwise("unreadable")
     rows = items.filter(F.zeroifnull("position") == 0).withColumns(
-        {"kind": F.lit(kind.name), "document_id": F.col(response[0]), "outcome": outcome}
+        {"kind": F.lit(kind.name), "document_id": F.col(kind.id_name), "outcome": outcome}
     )
-    for name, counted in (("published", kind.records(items)), ("rejected", kind.rejects(items))):
-        rows = rows.join(counted.groupBy(*response).agg(F.count("*").alias(name)), response, "left")
+    for name, listed in (("published", kind.records), ("rejected", kind.rejects)):
+        rows = rows.join(listed(items, "origin").groupBy("origin").agg(F.count("*").alias(name)), "origin", "left")
     return rows.fillna(0, ["published", "rejected"]).select(*column_names(LEDGER))

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -49,6 +50,11 @@ def write_rows(path: Path, rows: list, schema: str) -> None:
     hidden.rename(path)
 
 
+def age(path: Path, days: int) -> None:
+    """Date a file back, as a restored one would be."""
+    os.utime(path, ((datetime.now() - timedelta(days)).timestamp(),) * 2)
+
+
 def write_dataset(folder: Path, **tables: list) -> str:
     """Write a dataset; the tables that are not given are empty."""
     for name, schema in SCHEMAS.items():

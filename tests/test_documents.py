@@ -49,7 +49,7 @@ def test_a_bad_element_costs_only_itself(saved):
             ("$.stations[0].sensorValues[1]", "sensor", 1, "7"),
             ("$.stations[0].sensorValues[3]", "sensor", 1, None),
             ("$.stations[3]", "station", 4, '{"id":4,"sensorValues":null}'),
-            ("$.stations[4]", "station", None, "text"),
+            ("$.stations[4]", "station", None, '"text"'),
         ],
     )
 

@@ -2,7 +2,6 @@
 
 import json
 import os
-import time
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from roadflow import schemas
-from roadflow.functions.times import DAY
 from roadflow.jobs.readings import publish_catalogs
 from roadflow.operators.documents import catalog_rejects, flatten_stations
 from roadflow.operators.feed_quality import payload_profile
@@ -18,13 +16,14 @@ from roadflow.operators.records import decode_records
 from roadflow.operators.stations import current_positions, position_history
 from roadflow.sources.documents import DocumentFiles, DocumentTable
 from roadflow.sources.files import read_batches
+from roadflow.sources.listing import list_files
 from roadflow.sources.stores import FolderStore
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming.consumers import store_stations
 from roadflow.streaming.ingest import CATALOGS, POLLS, ingest
 from roadflow.streaming.runs import Run, finish
 from tests.comparing import assert_rows, at, tuples
-from tests.datasets import message, reading, write_rows
+from tests.datasets import age, message, reading, write_rows
 
 GOOD = json.dumps(reading(at("12:00")))
 
@@ -37,10 +36,6 @@ def catalog(*features: object) -> str:
     return json.dumps({"features": features})
 
 
-def age(path: Path, days: int) -> None:
-    os.utime(path, (time.time() - days * DAY,) * 2)
-
-
 def drop(path: Path, body: str, days_old: int = 0) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(body)
@@ -59,7 +54,7 @@ def test_old_and_empty_files_are_accounted_for_once(spark, tmp_path):
 
     size = len(poll(1))
     assert_rows(
-        read_batches(spark, ledger, schemas.LEDGER).drop("kind", "feed", "fetched_at"),
+        read_batches(spark, ledger, schemas.LEDGER).drop("kind", "feed", "fetched_at", "origin"),
         [
             (1, size, "read", 1, 1),
             (2, 0, "empty", 0, 1),
@@ -74,17 +69,44 @@ def test_old_and_empty_files_are_accounted_for_once(spark, tmp_path):
     assert_rows(saved.select("snapshot_id", "body"), [row[:2] for delivery in deliveries for row in delivery])
 
 
-def test_empty_files_are_found_after_the_list_of_files_is_compacted(spark, tmp_path):
-    for number in range(12):
-        drop(tmp_path / "polls" / f"{number}.json", "", days_old=12 - number)
+def test_each_empty_file_joins_one_batch_also_when_that_comes_again(spark, tmp_path):
     source, run = DocumentFiles(str(tmp_path / "polls"), max_files_per_batch=1), Run(str(tmp_path / "progress"), True)
     found = []
 
     def note(batch, batch_id):
-        found.append([row.snapshot_id for row in source.completed(batch, run.checkpoint, batch_id).collect()])
+        for _ in range(2):
+            found.append(sorted(row.snapshot_id for row in source.completed(batch, run.checkpoint, batch_id).collect()))
+            drop(tmp_path / "polls" / "9.json", "")
 
+    for number in range(3):
+        drop(tmp_path / "polls" / f"{number}.json", "", days_old=3 - number)
     finish(run.for_each_batch(source.follow(spark, schemas.SNAPSHOT), note))
-    assert found == [[number] for number in range(12)]
+    assert found == [[0, 1, 2], [0, 1, 2], [9], [9], [], []]
+
+
+def test_files_that_share_name_feed_and_time_are_told_apart_by_their_paths(spark, tmp_path):
+    bodies = {"day 1/north/1.json": poll(1), "day%202/north/1.json": "", "päivä/3/north/1.json": poll(3)}
+    for name, body in bodies.items():
+        drop(tmp_path / "saved pölls" / name, body)
+        os.utime(tmp_path / "saved pölls" / name, (1e9, 1e9))
+    source, topic = DocumentFiles(str(tmp_path / "saved pölls")), FolderTopic(str(tmp_path / "topic"))
+    ledger, run = str(tmp_path / "ledger"), Run(str(tmp_path / "progress"), backlog=True)
+    finish(ingest(spark, POLLS, source, topic, str(tmp_path / "rejects"), run, ledger))
+    assert_rows(
+        read_batches(spark, ledger, schemas.LEDGER).select("origin", "feed", "fetched_at", "published", "rejected"),
+        [(name, "north", at("2001-09-09T01:46:40"), bool(body), 1) for name, body in bodies.items()],
+    )
+    assert topic.read(spark).select("message_id").distinct().count() == 2
+
+
+def test_executors_list_the_files_that_spark_would_see(spark, tmp_path):
+    seen = {"1.json": "", "a/2.json": "{}", "a/b/c/d/3.json": "", "_day=1/4.json": ""}
+    hidden = dict.fromkeys([".1.json", "a/_new/5.json", "a/b/c/.d/6.json", "7._COPYING_"], "")
+    for name, body in (seen | hidden).items():
+        drop(tmp_path / name, body)
+    (tmp_path / "a" / "b" / "c" / "nothing").mkdir()
+    assert_rows(list_files(spark, str(tmp_path)).select("file", "size"), [(name, len(seen[name])) for name in seen])
+    assert len(spark.read.format("binaryFile").load(str(tmp_path), recursiveFileLookup=True).inputFiles()) == len(seen)
 
 
 def test_an_old_parquet_file_is_ingested_after_a_fresh_one(spark, tmp_path):

@@ -22,34 +22,6 @@ def crash(*args, **kwargs):
     raise Crash
 
 
-def test_a_backlog_is_resumed_and_a_later_one_continues_it(monkeypatch, spark, tmp_path):
-    topic, store, log = FolderTopic(
-        str(tmp_path / "topic")
-    ), FolderStore(str(tmp_path / "store")), str(tmp_path / "log")
-
-    def work():
-        catch_up(spark, topic, store, log, Run(str(tmp_path / "progress"), partitions=1), batch_size=2)
-
-    first = [
-        message(9, at("13:00"), b"{"), message(3, at("13:01"), None), message(4, at("13:01"), reading(at("12:00")))
-    ]
-    write_rows(tmp_path / "topic" / "0.parquet", first, schemas.MESSAGE)
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(files, "write_once", crash)
-        work()
-    work()
-    later = [message(1, at("13:02"), reading(at("12:00:30"))), message(2, at("13:02"), reading(at("12:03")))]
-    write_rows(tmp_path / "topic" / "1.parquet", later, schemas.MESSAGE)
-    work()
-    work()
-
-    assert_rows(
-        progress_log(spark, log).drop("last_published_at"),
-        [(1, 2, 3, 1, 0, None), (2, 1, 4, 0, 1, at("11:59")), (3, 2, 2, 0, 2, at("12:02"))],
-    )
-    assert_rows(store.windows(spark).select("window_end", "vehicle_count"), [(at("12:01"), 2), (at("12:02"), 2)])
-
-
 STORED = [
     window(1, 1, at("2024-01-10T08:00"), 99.0),
     window(2, 1, at("2024-01-10T08:00"), 10.0, "Heavy traffic"),
