@@ -3,16 +3,14 @@
 import argparse
 import inspect
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.congestion import DEFAULT_RULE, CongestionRule
 from roadflow.functions.times import LOCAL_ZONE
-from roadflow.jobs import learning, readings, retention, serving, windows
+from roadflow.jobs import file_merge, learning, readings, retention, serving, windows
 from roadflow.operators.maps import to_map_lines
 from roadflow.operators.window_store import current_windows
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings
@@ -20,7 +18,6 @@ from roadflow.plans import all_queries
 from roadflow.schemas import STORED_WINDOW
 from roadflow.session import build_session, scratch_folder, temporary_scratch
 from roadflow.sources.archive import read_readings, stream_readings
-from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.files import stream_parquet
 from roadflow.sources.locations import documents_at, limited, store_at, topic_at
 from roadflow.sources.stores import Store
@@ -29,8 +26,9 @@ from roadflow.streaming import alerts, consumers, current, forecasts, ingest, to
 from roadflow.streaming.application import Deployment, run_application
 from roadflow.streaming.catch_up import catch_up as work_off_backlog
 from roadflow.streaming.readings import locate_readings, pass_first_copies
+from roadflow.streaming.refreshing import keep_live_table
 from roadflow.streaming.replay import replay_congestion
-from roadflow.streaming.runs import Run, finish
+from roadflow.streaming.runs import FEED_INTERVAL, Run, finish
 
 Args = argparse.Namespace
 
@@ -83,6 +81,10 @@ _ARGUMENTS = {
     "summaries": {"summaries": _FOLDER},
     "ledger": {"--ledger": {"help": "a folder that gets one row per response"}},
     "keep": {"--keep-days": {"type": int, "required": True, "help": "whole days to keep before the newest one"}},
+    "file_size": {
+        "--rows-per-file": {"type": int, "default": file_merge.ROWS_PER_FILE, "help": "(default: %(default)s)"}
+    },
+    "horizon": {"--horizon": {"type": int, "help": "seconds after which rows are final (default: never)"}},
     "backlog": {
         "--checkpoint": {"required": True, "help": "the folder that keeps the job's progress"},
         "--batch-size": {"type": int, "required": True, "help": "messages per batch"},
@@ -96,13 +98,13 @@ _ARGUMENTS = {
     },
     "reading": {
         "--tasks": {"type": int, "help": "tasks over which to spread a topic or the responses"},
-        "--max-files-per-batch": {"type": int, "help": "of a folder (default: all that wait)"},
+        "--max-files-per-batch": {"type": int, "help": "of a folder (default: 8 GiB of responses; all of a topic)"},
         "--max-messages-per-batch": {"type": int, "help": "of a Kafka topic (default: all that wait)"},
     },
     "stream": {
         "--checkpoint": {"required": True, "help": "the folder that keeps the job's progress"},
         "--backlog": {"action": "store_true", "help": "process what has arrived, then stop"},
-        "--interval": {"default": "0 seconds", "help": "time between batches, such as '60 seconds'"},
+        "--interval": {"default": FEED_INTERVAL, "help": "time between batches (default: '%(default)s')"},
         "--partitions": {"type": int, "help": "shuffle and state partitions (default: the session's)"},
     },
     "from_latest": {"--start": _start("latest")},
@@ -158,12 +160,6 @@ def _settings(args: Args) -> WindowSettings:
     return WindowSettings(args.length, args.slide, args.lateness, rule, args.max_clock_lead)
 
 
-def _keep(query: StreamingQuery, table: DeltaTable) -> None:
-    """Run a stream that keeps a table. Once it ends, the table is left as plain Parquet."""
-    finish(query)
-    table.compact()
-
-
 def _deliver(rows: DataFrame, output: str | None, file_format: str) -> None:
     if output:
         rows.write.format(file_format).save(output)
@@ -267,43 +263,37 @@ def subscribe(spark: SparkSession, args: Args) -> None:
     finish(consumers.deliver_readings(spark, args.readings_topic, args.table, _run(args), args.start))
 
 
-@command("readings_topic", "table", "stream", "from_latest", "settings")
+@command("readings_topic", "table", "stream", "from_latest", "settings", "horizon")
 def provisional_windows(spark: SparkSession, args: Args) -> None:
     """Keep a table of all windows, open ones included."""
-    settings = _settings(args)
-    query = totals.publish_provisional_windows(spark, args.readings_topic, args.table, _run(args), args.start, settings)
-    _keep(query, totals.provisional_table(spark, args.table, settings.rule))
+    topic, settings = args.readings_topic, _settings(args)
+    finish(totals.publish_provisional_windows(spark, topic, args.table, _run(args), args.start, settings, args.horizon))
 
 
-@command("readings_topic", "table", "stream", "from_earliest")
+@command("readings_topic", "table", "stream", "from_earliest", "horizon")
 def monitor_feed(spark: SparkSession, args: Args) -> None:
     """Keep counts of messages, broken payloads and stale readings per minute and station."""
-    query = totals.monitor_feed(spark, args.readings_topic, args.table, _run(args), args.start)
-    _keep(query, totals.health_table(spark, args.table))
+    finish(totals.monitor_feed(spark, args.readings_topic, args.table, _run(args), args.start, args.horizon))
 
 
 @command("readings_topic", "positions", "table", "stream", "from_latest", "settings")
 def track_markers(spark: SparkSession, args: Args) -> None:
     """Keep each station's newest closed window, position and colour."""
-    query = current.track_live_map(
-        spark, args.readings_topic, args.positions, args.table, _run(args), args.start, _settings(args)
-    )
-    _keep(query, current.marker_table(spark, args.table))
+    topic, settings = args.readings_topic, _settings(args)
+    finish(current.track_live_map(spark, topic, args.positions, args.table, _run(args), args.start, settings))
 
 
 @command("station_store", "stations_topic", "table", "stream")
 def track_stations(spark: SparkSession, args: Args) -> None:
     """Keep one current position per station, starting from the store."""
     current.seed_current_stations(spark, args.station_store, args.table)
-    query = current.track_stations(spark, args.stations_topic, args.table, _run(args))
-    _keep(query, current.station_table(spark, args.table))
+    finish(current.track_stations(spark, args.stations_topic, args.table, _run(args)))
 
 
 @command("readings", "table", "stream")
 def track_sensors(spark: SparkSession, args: Args) -> None:
     """Keep the newest valid speed of every sensor."""
-    query = current.track_sensor_values(stream_readings(spark, args.readings), args.table, _run(args))
-    _keep(query, current.sensor_table(spark, args.table))
+    finish(current.track_sensor_values(stream_readings(spark, args.readings), args.table, _run(args)))
 
 
 @command("readings", "table", "stream")
@@ -373,10 +363,16 @@ def compact(spark: SparkSession, args: Args) -> None:
     windows.compact(args.window_store.windows(spark), args.table)
 
 
+@command("window_folder", "file_size")
+def merge_files(spark: SparkSession, args: Args) -> None:
+    """Merge the small files of the window store's closed dates, keeping every row."""
+    file_merge.merge_closed_dates(spark, args.window_folder, args.rows_per_file)
+
+
 @command("window_store", "table", "summaries", "keep")
 def retain(spark: SparkSession, args: Args) -> None:
     """Load the window store into a table of recent days, and fold older days into hourly summaries."""
-    retention.load_windows(args.window_store.windows(spark), args.table)
+    retention.load_windows(args.window_store.windows(spark), args.table, args.summaries)
     retention.expire_windows(spark, args.table, args.summaries, args.keep_days)
 
 
@@ -393,11 +389,10 @@ def lookup(spark: SparkSession, args: Args) -> None:
 @command("window_store", "station_store", "table", "clock")
 def live_map(spark: SparkSession, args: Args) -> None:
     """Replace the live table by the lookup for now."""
-    while True:
+    if args.every:
+        finish(keep_live_table(spark, args.window_store, args.station_store, args.table, args.every, args.now))
+    else:
         serving.refresh_live_table(spark, args.window_store, args.station_store, args.table, args.now)
-        if not args.every:
-            return
-        time.sleep(args.every - time.time() % args.every)
 
 
 @command("window_store", "station_store", "table")

@@ -1,78 +1,115 @@
 """Keeping a window table small: expired windows are folded into hourly summaries.
 
-Whole UTC days expire, and a day's summaries are written as one partition. A run that is interrupted
-still finds that day's windows when it is repeated, and writes the same partition again.
+Both tables are split by UTC date, and whole dates expire, so a run writes only the dates that are new, changed
+or expired. A summary lists the starts of its windows. Folding a window a second time therefore changes
+nothing, and one that arrives long after its date has expired is still counted.
 """
 
-import logging
+import json
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import DAY, HOUR, floor_time, period_number
 from roadflow.operators.sequences import latest_per_key
-from roadflow.operators.window_store import window_summaries
+from roadflow.operators.window_store import folded_summaries, second_of_hour
 from roadflow.operators.windows import WINDOW_KEY
-from roadflow.schemas import STORED_WINDOW
-from roadflow.sources.tables import Split, Table
+from roadflow.schemas import STORED_WINDOW, WINDOW_SUMMARY
+from roadflow.sources.tables import BY_WINDOW_DATE, Split, Table
 
-log = logging.getLogger(__name__)
 
-_SUMMARY = (
-    "station_id bigint, period_start timestamp, windows bigint, jammed_windows bigint, "
-    "mean_speed double, min_speed double"
-)
+@dataclass(frozen=True)
+class _Progress:
+    """The first day since 1970 that has not expired, and a digest of the rows last loaded for each day."""
+
+    first_day: int | None = None
+    loaded: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, table: Table) -> "_Progress":
+        return cls(**json.loads(table.progress() or "{}"))
+
+    def __str__(self) -> str:
+        return json.dumps(asdict(self))
 
 
 def retained_table(spark: SparkSession, path: str) -> Table:
-    """Open the table of recent windows. Its progress is the first day that has not expired."""
-    return Table(spark, path, STORED_WINDOW)
+    """Open the table of recent windows."""
+    return Table(spark, path, STORED_WINDOW, BY_WINDOW_DATE)
 
 
 def summary_table(spark: SparkSession, path: str) -> Table:
     """Open the table of hourly summaries."""
-    return Table(spark, path, _SUMMARY, Split("period_date", "period_start"))
+    schema = f"{WINDOW_SUMMARY}, starts array<int>, last_record_id bigint"
+    return Table(spark, path, schema, Split("period_date", "period_start"))
 
 
-def load_windows(stored: DataFrame, path: str) -> None:
-    """Add stored windows to a ``retained_table``, which keeps the last copy of each.
+def load_windows(stored: DataFrame, path: str, summaries: str) -> None:
+    """Add stored windows to a ``retained_table``, or straight to the summaries if their date has expired.
 
-    Days that have expired are closed: their windows are counted in the log and not loaded again.
+    The rows may be the whole store or only its new ones. A date whose rows are those of its last load is passed
+    over. The last copy of a window counts; ``folded_summaries`` says what that needs once a date has expired.
     """
-    table = retained_table(stored.sparkSession, path)
-    first_day = table.progress()
-    if first_day:
-        log.info("%d stored rows belong to expired days", stored.filter(_day() < int(first_day)).count())
-        stored = stored.filter(_day() >= int(first_day))
-    table.merge(stored, lambda old, new: latest_per_key(old.unionByName(new), WINDOW_KEY, ["record_id"]), first_day)
+    spark = stored.sparkSession
+    table = retained_table(spark, path)
+    progress = _Progress.of(table)
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("record_id", *WINDOW_KEY).cast("decimal(20, 0)")))
+    digests = {str(day): found for day, found in stored.groupBy(_day()).agg(digest).collect()}
+    changed = {int(day) for day in digests if progress.loaded.get(day) != digests[day]}
+    expired = {day for day in changed if progress.first_day is not None and day < progress.first_day}
+    if expired:
+        _fold(_last_copies(_on_days(stored, expired)), summary_table(spark, summaries))
+    if changed:
+        progress = replace(progress, loaded=progress.loaded | digests)
+        recent = _on_days(stored, changed - expired)
+        table.merge(recent, lambda old, new: _last_copies(old.unionByName(new)), str(progress))
 
 
 def expire_windows(spark: SparkSession, path: str, summaries: str, keep_days: int) -> None:
     """Summarise and then leave out the windows that start over ``keep_days`` before the newest one's UTC day.
 
-    They go only if the written summaries account for each of them, by number and by station and hour.
+    They go only if the written summaries list each of them.
     """
     if keep_days < 0:
         raise ValueError("the days to keep cannot be negative")
-    table, hours = retained_table(spark, path), summary_table(spark, summaries)
-    table.progress()
-    windows = table.read()
-    oldest, newest = windows.agg(F.min(_day()), F.max(_day())).first()
-    if oldest is None or oldest >= newest - keep_days:
+    table = retained_table(spark, path)
+    progress = _Progress.of(table)
+    if not progress.loaded:
         return
-    first_day = newest - keep_days
-    expired = windows.filter(F.col("window_start") < F.timestamp_seconds(F.lit(first_day * DAY)))
-    hours.overwrite(window_summaries(expired, HOUR))
+    first_day = max(map(int, progress.loaded)) - keep_days
+    first_day = first_day if progress.first_day is None else max(first_day, progress.first_day)
+    table.note_progress(str(replace(progress, first_day=first_day)))
+    if dates := table.partitions_of(table.read().filter(F.col("window_start") < _midnight(first_day))):
+        _fold(table.read_partitions(dates), summary_table(spark, summaries))
+        table.clear(dates)
+
+
+def _fold(windows: DataFrame, hours: Table) -> None:
+    due = windows.select("station_id", floor_time("window_start", HOUR).alias("period_start"), second_of_hour())
+
+    def lists_every_window(written: DataFrame) -> None:
+        listed = written.select("station_id", "period_start", F.explode("starts").alias("second"))
+        if missing := due.join(listed, due.columns, "left_anti").count():
+            raise RuntimeError(f"the summaries do not cover {missing} expired windows, which are kept")
 
-    key = ["station_id", "period_start"]
-    due = expired.groupBy(
-        "station_id", floor_time("window_start", HOUR).alias(key[1])
-    ).agg(F.count("*").alias("windows"))
-    written = hours.read_partitions(hours.partitions_of(due))
-    if missing := due.join(written, [*key, "windows"], "left_anti").count():
-        raise RuntimeError(f"the summaries do not cover {missing} hours of expired windows, which are kept")
-    table.commit(windows.filter(_day() >= first_day).sortWithinPartitions("window_start"), str(first_day))
+    hours.progress()
+    hours.commit(folded_summaries(hours.read_partitions(hours.partitions_of(due)), windows), check=lists_every_window)
+
+
+def _last_copies(stored: DataFrame) -> DataFrame:
+    return latest_per_key(stored, WINDOW_KEY, ["record_id"])
+
+
+def _on_days(stored: DataFrame, days: set[int]) -> DataFrame:
+    # The range, unlike the list, reaches the files' statistics.
+    first, end = _midnight(min(days, default=0)), _midnight(max(days, default=0) + 1)
+    return stored.filter(F.col("window_start").between(first, end) & _day().isin(sorted(days)))
 
 
 def _day() -> Column:
     return period_number("window_start", DAY)
+
+
+def _midnight(day: int) -> Column:
+    return F.timestamp_seconds(F.lit(day * DAY))

@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import DAY, LOCAL_ZONE, parse_request_time, period_number
-from roadflow.operators.lookup import (
-    INTERVAL,
-    attach_stations,
-    interval_at,
-    overlapping,
-    request_intervals,
-    touching_any,
-)
+from roadflow.operators.lookup import INTERVAL, attach_stations, interval_at, overlapping, touching_any
 from roadflow.operators.maps import from_map_lines, playback_frames, to_map_lines
 from roadflow.operators.stations import position_history, with_position
 from roadflow.operators.window_store import current_windows
+from roadflow.session import temporary_scratch
 from roadflow.sources.files import check_replaceable
 from roadflow.sources.stores import Store
-from roadflow.sources.tables import Split, Table
+from roadflow.sources.tables import Buckets, Split, Table
 
 _LOCATED_WINDOW = (
     "station_id string, window_start timestamp, window_end timestamp, vehicle_count bigint, avg_speed double, "
@@ -49,17 +43,16 @@ def windows_at(spark: SparkSession, windows: Store, time: datetime) -> DataFrame
     return overlapping(windows.windows(spark, [(hi - INTERVAL) // DAY, hi // DAY]), *interval_at(F.lit(time)))
 
 
-def requested_windows(requests: DataFrame, windows: Store, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Return, once each, the stored windows that any of the requests asks for.
+def requested_windows(asked: DataFrame, windows: Store) -> DataFrame:
+    """Return, once each, the stored windows that belong to any of the ``asked_intervals``.
 
     Only the requested dates are read, and other windows are left out before the copies are sorted.
     """
-    asked = request_intervals(requests, zone).select("lo", "hi")
-    ends = asked.select(F.explode(F.array("lo", "hi")).alias("end"))
-    days = [day for (day,) in ends.select(period_number("end", DAY)).distinct().collect() if day is not None]
+    ends = asked.select(F.explode(F.array(*interval_at(F.col("hi")))).alias("end"))
+    days = [day for (day,) in ends.select(period_number("end", DAY)).distinct().collect()]
     first, last = (F.timestamp_seconds(F.lit(day * DAY)) for day in (min(days, default=0), max(days, default=0) + 1))
-    stored = overlapping(windows.windows(requests.sparkSession, days), first, last)
-    return current_windows(touching_any(stored, asked.select("hi").distinct()))
+    stored = overlapping(windows.windows(asked.sparkSession, days), first, last)
+    return current_windows(touching_any(stored, asked))
 
 
 def look_up(
@@ -75,11 +68,17 @@ def look_up(
 def refresh_live_table(
     spark: SparkSession, windows: Store, stations: Store, path: str, now: datetime | None = None
 ) -> Table:
-    """Replace the whole live table by the lookup for ``now``, even if that is empty."""
-    table = Table(spark, path, _LOCATED_WINDOW)
-    table.overwrite(
-        attach_stations(windows_at(spark, windows, now or datetime.now(UTC)), stations.stations(spark))
-    )
+    """Replace the whole live table by the lookup for ``now``, even if that is empty.
+
+    The table is one bucket, which is written first and then swapped in. A refresh that fails leaves the last one.
+    """
+    table = Table(spark, path, _LOCATED_WINDOW, Buckets("station_id", count=1, in_order=True))
+    shown = windows_at(spark, windows, now or datetime.now(UTC))
+    if shown.isEmpty():
+        table.clear([0])
+    else:
+        with temporary_scratch(spark):
+            table.overwrite(attach_stations(shown, stations.stations(spark)))
     return table
 
 

@@ -3,7 +3,7 @@
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import seconds_between
@@ -77,19 +77,17 @@ def compact(stored: DataFrame, path: str) -> Table:
     a sum over the hashes of their keys.
     """
     key_hash = F.xxhash64(*WINDOW_KEY).cast("decimal(20, 0)")
-
-    def fingerprint(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.sum("copies"), F.sum(key_hash * F.col("copies").cast("decimal(17, 0)")))
+    fingerprint = F.sum("copies"), F.sum(key_hash * F.col("copies").cast("decimal(17, 0)"))
+    longest, *before = stored.withColumn("copies", F.lit(1)).agg(_longest(), *fingerprint).first()
 
     def nothing_lost(written: DataFrame) -> None:
-        before, after = fingerprint(stored.withColumn("copies", F.lit(1))).union(fingerprint(written)).collect()
-        if before != after:
+        if (after := list(written.agg(*fingerprint).first())) != before:
             raise RuntimeError(
                 f"the compacted windows stand for {after[0]} rows, but not for the {before[0]} stored ones"
             )
 
     table = Table(stored.sparkSession, path, f"{WINDOW}, copies bigint, conflicting boolean", BY_WINDOW_DATE)
-    with _taking_windows(table, _longest(stored)):
+    with _taking_windows(table, longest):
         table.commit(compacted_windows(stored), check=nothing_lost)
     return table
 
@@ -102,7 +100,7 @@ def merged_table(spark: SparkSession, path: str) -> Table:
 def load_store(stored: DataFrame, path: str) -> None:
     """Start a ``merged_table`` from the last copy of each window of an append-only store."""
     table = merged_table(stored.sparkSession, path)
-    with _taking_windows(table, _longest(stored)):
+    with _taking_windows(table, stored.agg(_longest()).first()[0]):
         table.overwrite(current_windows(stored).withColumn("origin", F.lit("kept")))
 
 
@@ -118,5 +116,5 @@ def _taking_windows(table: Table, length: int | None) -> AbstractContextManager[
     return FolderStore(table.path).taking_windows(table.spark, length)
 
 
-def _longest(windows: DataFrame) -> int | None:
-    return windows.agg(F.ceil(F.max(seconds_between("window_start", "window_end")))).first()[0]
+def _longest() -> Column:
+    return F.ceil(F.max(seconds_between("window_start", "window_end")))

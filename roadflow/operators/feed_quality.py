@@ -16,7 +16,7 @@ from roadflow.functions.payloads import (
     untagged,
     variant_fields,
 )
-from roadflow.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds_between
+from roadflow.functions.times import DAY, HOUR, MINUTE, period_number, seconds_between
 from roadflow.operators.cleaning import checked_readings, speeds_in_messages, with_event_ts
 from roadflow.operators.documents import with_document
 from roadflow.operators.percentiles import exact_percentiles
@@ -174,16 +174,14 @@ def message_health(messages: DataFrame, stale_after: int = 2 * MINUTE) -> DataFr
     valid = F.col("outcome") == "kept"
     return (
         checked_readings(decode_records(messages, SPEED_READING))
-        .groupBy(
-            floor_time("published_at", MINUTE).alias("minute_start"),
-            F.when(valid, F.col("station_id")).alias("station_id"),
-        )
+        .groupBy(F.window("published_at", "1 minute"), F.when(valid, F.col("station_id")).alias("station_id"))
         .agg(
             F.count("*").alias("messages"),
             F.count_if("malformed").alias("malformed"),
             F.count_if(valid).alias("valid"),
             F.count_if(valid & (seconds_between("event_ts", "published_at") > stale_after)).alias("stale"),
         )
+        .select(F.col("window.start").alias("minute_start"), "station_id", *HEALTH_COUNTS)
     )
 
 

@@ -13,9 +13,10 @@ from roadflow.functions.times import LOCAL_ZONE, MINUTE, floor_time, parse_reque
 from roadflow.operators.stations import with_position, with_text_id
 from roadflow.operators.windows import WINDOW_COLUMNS
 from roadflow.schemas import STATION, column_names
-from roadflow.session import stash
+from roadflow.session import fits_broadcast, stash
 
 INTERVAL = 5 * MINUTE
+RECORDS_PER_TASK = 100_000
 
 
 def interval_at(time: Column) -> tuple[Column, Column]:
@@ -79,23 +80,35 @@ def stations_with_traffic(stations: DataFrame, windows: DataFrame) -> DataFrame:
     return stations.join(distinct_stations(windows), "station_id", "left_semi").select(*column_names(STATION))
 
 
-def attach_stations(windows: DataFrame, stations: DataFrame) -> DataFrame:
+def attach_stations(windows: DataFrame, stations: DataFrame, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
     """Pair each window with every record of its station, or once with nulls if there is none.
 
-    This is a left join in two parts, because Spark can split a station with very many records
-    over several tasks only in an inner join.
+    The stations are read once. Unless Spark can broadcast them all, they are first cut down to those that have
+    a window. A station that is left with more than ``records_per_task`` is then joined in parts, since Spark
+    cannot split the right side of a left join by itself.
     """
     windows = with_text_id(windows.select(*WINDOW_COLUMNS))
     records = stations.select(*column_names(STATION))
-    unlisted = windows.join(records.select("station_id").distinct(), "station_id", "left_anti")
-    return windows.join(records, "station_id").unionByName(unlisted, allowMissingColumns=True)
-
-
-def requested_snapshots(
-    requests: DataFrame, windows: DataFrame, stations: DataFrame, zone: str = LOCAL_ZONE
-) -> DataFrame:
-    """Answer each interval that was asked for once, however many ``requests`` share it."""
-    asked = request_intervals(requests, zone).groupBy("hi").agg(F.count("*").alias("requests"))
+    if fits_broadcast(records):
+        return windows.join(records, "station_id", "left")
+    needed = stash(stations_with_traffic(records, windows).withColumn("number", F.monotonically_increasing_id()))
+    if fits_broadcast(needed):
+        return windows.join(needed.drop("number"), "station_id", "left")
+    sizes = needed.groupBy("station_id").agg(F.ceil(F.count("*") / records_per_task).alias("parts"))
+    crowded, parts = stash(sizes.filter("parts > 1")), F.coalesce("parts", F.lit(1))
+    asking = windows.join(crowded, "station_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = needed.join(crowded, "station_id", "left").withColumn("part", F.pmod(F.xxhash64("number"), parts))
+    paired = asking.join(dealt.drop("parts"), ["station_id", "part"], "left")
+    return paired.filter("parts IS NULL OR number IS NOT NULL").drop("parts", "part", "number")
+
+
+def asked_intervals(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Count the readable ``requests`` per interval, named by its ``hi``. The log is parsed once, here."""
+    return stash(request_intervals(requests, zone).groupBy("hi").agg(F.count("*").alias("requests"))).dropna()
+
+
+def requested_snapshots(asked: DataFrame, windows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Answer each of the ``asked_intervals`` once, however many ``requests`` share it."""
     answers = per_interval(with_position(windows, stations)).join(asked, "hi")
     return answers.select(
         "hi",

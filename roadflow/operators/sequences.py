@@ -32,6 +32,13 @@ def latest_per_key(rows: DataFrame, keys: Names, recency: Names) -> DataFrame:
     return top_per_key(rows, keys, [F.desc(name) for name in recency], 1, "_rank").drop("_rank")
 
 
+def greatest_per_key(rows: DataFrame, keys: Names, recency: Names) -> DataFrame:
+    """Like ``latest_per_key``, as an aggregation that a stream can keep as state. The other columns settle ties."""
+    others = (name for name in rows.columns if name not in (*keys, *recency))
+    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*recency, *others)).alias("_row"))
+    return greatest.select(*keys, "_row.*").select(*rows.columns)
+
+
 def running_sum(rows: DataFrame, keys: Names, block: Column, order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including each row."""
     scanned = _scan(rows, keys, block, order, value, F.sum, Window.currentRow)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import DEFAULT_RULE, STATES, CongestionRule, is_jammed
-from roadflow.functions.times import floor_time, utc_date
+from roadflow.functions.times import HOUR, floor_time, utc_date
 from roadflow.operators.sequences import latest_per_key
 from roadflow.operators.windows import WINDOW_COLUMNS, WINDOW_KEY
 
@@ -52,6 +52,44 @@ def window_summaries(windows: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def second_of_hour() -> Column:
+    """The second of its hour at which a window starts."""
+    return F.pmod(F.unix_seconds("window_start"), HOUR).cast("int").alias("second")
+
+
+def folded_summaries(summaries: DataFrame, windows: DataFrame) -> DataFrame:
+    """Fold windows, one copy of each, into hourly summaries that know their ``starts`` and ``last_record_id``.
+
+    An hour is summed up afresh if the windows include all that it had, and are no older. Otherwise only those
+    that it lacks are added. So a new copy of a folded window takes effect if the rest of its hour comes with it.
+    """
+    key, old = ["station_id", "period_start"], F.col("old")
+    window = F.struct(second_of_hour(), is_jammed(F.col("congestion_state")).alias("jammed"), "avg_speed")
+    arriving = windows.groupBy("station_id", floor_time("window_start", HOUR).alias(key[1])).agg(
+        F.sort_array(F.collect_list(window)).alias("listed"), F.max("record_id").alias("record_id")
+    )
+    whole = (F.size(F.array_except(old.starts, "listed.second")) == 0) & (F.col("record_id") >= old.last_record_id)
+    known = F.coalesce(old.starts, F.array())
+    added = F.filter(F.coalesce("listed", F.array()), lambda listed: ~F.array_contains(known, listed.second))
+    count = F.zeroifnull(old.windows) + F.size("added")
+    speed_sum = F.aggregate("added.avg_speed", F.zeroifnull(old.mean_speed * old.windows), lambda a, b: a + b)
+    return (
+        summaries.select(*key, F.struct("*").alias("old"))
+        .join(arriving, key, "full")
+        .withColumn("old", F.when(whole, None).otherwise(old))
+        .withColumn("added", added)
+        .select(
+            *key,
+            count.alias("windows"),
+            (F.zeroifnull(old.jammed_windows) + F.size(F.filter("added", lambda w: w.jammed))).alias("jammed_windows"),
+            (speed_sum / count).alias("mean_speed"),
+            F.least(old.min_speed, F.array_min("added.avg_speed")).alias("min_speed"),
+            F.array_sort(F.concat(known, "added.second")).alias("starts"),
+            F.greatest(old.last_record_id, "record_id").alias("last_record_id"),
+        )
+    )
+
+
 def audit_by_day(stored: DataFrame, rule: CongestionRule = DEFAULT_RULE) -> DataFrame:
     """Count per UTC date the repeats, conflicts, empty windows and labels that break the rule."""
     state, count = F.col("congestion_state"), F.col("vehicle_count")

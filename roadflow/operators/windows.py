@@ -1,7 +1,7 @@
 """From valid speed readings to labelled congestion windows per station."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +133,20 @@ def closing_windows(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTIN
     return with_labels(totals.withColumns(bounds), settings.rule).select(*WINDOW_COLUMNS)
 
 
+def changing_windows(
+    speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS, horizon: int | None = None
+) -> DataFrame:
+    """Turn a topic's speeds into windows for a stream in update mode, which emits each whenever it changes.
+
+    A window stays open for ever, or until it lies ``horizon`` seconds behind the newest reading.
+    """
+    if horizon is not None:
+        return closing_windows(speeds, replace(settings, lateness=horizon))
+    totals = speeds.groupBy("station_id", settings.windows_of("event_ts")).agg(*_totals())
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return with_labels(totals.withColumns(bounds), settings.rule).select(*WINDOW_COLUMNS)
+
+
 def windows_without_resends(speeds: DataFrame, settings: WindowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Compute windows that count each measurement once, with the number of copies as ``resent``."""
     measurements = speeds.groupBy(*MEASUREMENT).agg((F.count("*") - 1).alias("resent"))

@@ -12,7 +12,7 @@ from roadflow.sources import files
 from roadflow.sources.documents import DocumentTable
 from roadflow.sources.stores import FolderStore
 from roadflow.sources.topics import FolderTopic
-from roadflow.streaming.runs import Run
+from roadflow.streaming.runs import AT_ONCE, Run
 
 # Compressed JSON is slow to parse: this much keeps a task busy, and this much Spark splits itself.
 _BYTES_WORTH_A_TASK = 128 * 1024
@@ -62,6 +62,10 @@ class Dataset:
         """``sensor_readings``: decoded readings, not cleaned."""
         return files.read_parquet(self.spark, self.path("sensor_readings"), schemas.RECEIVED_READING)
 
+    def recent_readings(self) -> DataFrame:
+        """``recent_readings``: later readings of the same sensors."""
+        return files.read_parquet(self.spark, self.path("recent_readings"), schemas.RECEIVED_READING)
+
     def reading_stream(self) -> DataFrame:
         """The readings as a stream."""
         return files.stream_parquet(self.spark, self.path("sensor_readings"), schemas.RECEIVED_READING)
@@ -85,7 +89,7 @@ class Dataset:
     def run_over(self, name: str, backlog: bool = True) -> Run:
         """Return a new run of a stream over a table, with no more state partitions than its size needs."""
         needed = max(self._cores, files.size_in_bytes(self.spark, self.path(name)) // _BYTES_PER_SPLIT)
-        return Run(scratch_folder(self.spark), backlog, partitions=min(needed, shuffle_partitions(self.spark)))
+        return Run(scratch_folder(self.spark), backlog, AT_ONCE, min(needed, shuffle_partitions(self.spark)))
 
     def tasks_for(self, name: str) -> int | None:
         """Return over how many tasks to spread JSON work on a table, if it is too small to fill all cores."""

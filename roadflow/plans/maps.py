@@ -66,8 +66,8 @@ def requested_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     served.
     """
     data = Dataset(spark, folder)
-    windows = serving.requested_windows(data.requests(), data.window_store())
-    return lookup.requested_snapshots(data.requests(), windows, data.stations())
+    asked = lookup.asked_intervals(data.requests())
+    return lookup.requested_snapshots(asked, serving.requested_windows(asked, data.window_store()), data.stations())
 
 
 def request_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,8 @@ def request_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
     One row per request. An unreadable request has no interval and counts of 0.
     """
     data = Dataset(spark, folder)
-    return lookup.answer_summaries(data.requests(), serving.requested_windows(data.requests(), data.window_store()))
+    windows = serving.requested_windows(lookup.asked_intervals(data.requests()), data.window_store())
+    return lookup.answer_summaries(data.requests(), windows)
 
 
 def map_markers(spark: SparkSession, folder: str) -> DataFrame:

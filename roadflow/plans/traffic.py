@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import jams, speeds
+from roadflow.operators.cleaning import speed_readings
+from roadflow.operators.shifts import distribution_shift
 from roadflow.plans.dataset import Dataset
 
 
@@ -112,3 +114,13 @@ def unusual_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
     of day.
     """
     return jams.unusual_slowdowns(Dataset(spark, folder).windows())
+
+
+def speed_distribution_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the recent speeds with the earlier ones, to show where forecasts and limits need another look.
+
+    One row per station, and one with a null id for the network. ``distance`` runs from 0, for equal
+    distributions, to 1, for speeds that do not overlap.
+    """
+    data = Dataset(spark, folder)
+    return distribution_shift(data.speeds(), speed_readings(data.recent_readings()))

@@ -1,6 +1,17 @@
 """What the queries of ``traffic`` return, in DuckDB SQL."""
 
-from roadflow.plans.shared_sql import IS_SPEED, JAMMED, POSITIONS, READINGS, SPEEDS, WINDOWS, WITH_POSITION, local
+from roadflow.plans.shared_sql import (
+    EVENT_TS,
+    IS_SPEED,
+    IS_VALID,
+    JAMMED,
+    POSITIONS,
+    READINGS,
+    SPEEDS,
+    WINDOWS,
+    WITH_POSITION,
+    local,
+)
 
 GAP_FILLED_SPEEDS = f"""WITH {SPEEDS},
     observed AS (
@@ -125,3 +136,15 @@ UNUSUAL_SLOWDOWNS = f"""WITH {_LOCAL_WINDOWS},
         FROM keyed GROUP BY station_id, hour, weekend)
 SELECT station_id, window_start, avg_speed, congestion_state, usual_speed, peers
 FROM keyed JOIN usual USING (station_id, hour, weekend) WHERE peers >= 10 AND avg_speed < usual_speed / 2"""
+
+SPEED_DISTRIBUTION_SHIFT = f"""WITH readings AS (
+        SELECT *, {EVENT_TS} AS event_ts, false AS recent FROM sensor_readings
+        UNION ALL SELECT *, {EVENT_TS}, true FROM recent_readings),
+    speeds AS (SELECT unnest([station_id, NULL]) AS scope, value, recent FROM readings WHERE {IS_VALID}),
+    shares AS (
+        SELECT *, count_if(NOT recent) OVER slower / nullif(count_if(NOT recent) OVER everything, 0)
+            - count_if(recent) OVER slower / nullif(count_if(recent) OVER everything, 0) AS gap
+        FROM speeds WINDOW everything AS (PARTITION BY scope), slower AS (PARTITION BY scope ORDER BY value))
+SELECT scope AS station_id, count(*) FILTER (NOT recent) AS earlier_count, count(*) FILTER (recent) AS recent_count,
+    avg(value) FILTER (NOT recent) AS earlier_mean, avg(value) FILTER (recent) AS recent_mean, max(abs(gap)) AS distance
+FROM shares GROUP BY scope"""

@@ -45,6 +45,12 @@ WINDOW = (
 # A window that further readings can be added to, with its count before the last addition.
 WINDOW_WITH_TOTALS = f"{WINDOW}, readings bigint, speed_sum double, previous_count bigint"
 
+# A station's windows that start within one period.
+WINDOW_SUMMARY = (
+    "station_id bigint, period_start timestamp, windows bigint, jammed_windows bigint, "
+    "mean_speed double, min_speed double"
+)
+
 # The two append-only stores. Within a station, a higher record_id was inserted later.
 # Station records that a stream stored for one instant share theirs, and a further message_id orders them.
 STORED_WINDOW = f"record_id bigint, {WINDOW}"

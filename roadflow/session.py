@@ -55,6 +55,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether rows are within the session's limit for broadcasts, going by the size of their files."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, visible to all executors, that ``spark.checkpoint.dir`` names.
 

@@ -16,7 +16,7 @@ _VISIBLE = "[^_.]*"
 # By default a stream silently ignores files a week older than the newest, such as a restored backlog.
 _ANY_AGE = "36500d"
 
-_STREAMED_NOTE = "_streamed"
+STREAMED_NOTE = "_streamed"
 
 
 def locate(spark: SparkSession, path: str):
@@ -63,7 +63,7 @@ def has_commit_log(spark: SparkSession, path: str) -> bool:
 
 def belongs_to_stream(spark: SparkSession, path: str) -> bool:
     """Tell whether any stream writes to a folder."""
-    return has_commit_log(spark, path) or exists(spark, f"{path}/{_STREAMED_NOTE}")
+    return has_commit_log(spark, path) or exists(spark, f"{path}/{STREAMED_NOTE}")
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -72,6 +72,17 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Tell whether a folder has any file or folder that Spark would read."""
+    return count_matches(spark, f"{path}/{_VISIBLE}") > 0
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Name the file or folder that sorts last among those that match a glob pattern."""
     system, location = locate(spark, pattern)
@@ -212,42 +223,12 @@ def parquet_sink(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWr
     commit log applies.
     """
     spark = rows.sparkSession
-    if not has_commit_log(spark, path) and count_matches(spark, f"{path}/{_VISIBLE}"):
+    if not has_commit_log(spark, path) and holds_data(spark, path):
         raise ValueError(f"{path} already holds files, which a stream's commit log would hide from readers")
     writer = rows.writeStream.format("parquet").option("path", path).outputMode("append")
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def partition_sink(rows: DataFrame, path: str, partition_by: str, checkpoint: str) -> DataStreamWriter:
-    """Append a stream to the partitions of a folder exactly once, without a commit log.
-
-    Such a log names every file ever written, and all readers load all of it. Here a batch's share of
-    a partition appears by one rename, as ``<partition>/batch=<name>``, so a reader may list just the
-    partitions it needs. A batch that comes again adds only the shares that are missing. A stream with
-    a new checkpoint adds to what earlier ones wrote.
-    """
-    spark = rows.sparkSession
-    holds_others = not belongs_to_stream(spark, path) and count_matches(spark, f"{path}/{_VISIBLE}")
-    if holds_others or has_commit_log(spark, path):
-        raise ValueError(f"{path} already holds files of another kind of job, and is left alone")
-    write_note(spark, f"{path}/{_STREAMED_NOTE}", "")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        name, hidden = batch_name(spark, checkpoint, batch_id), f"{path}/_pending-{secrets.token_hex(8)}"
-        try:
-            # Even a batch that is all there must be computed, or the stream's state would not advance.
-            batch.write.partitionBy(partition_by).parquet(hidden)
-            for partition in subfolders(spark, hidden):
-                if not exists(spark, share := f"{path}/{partition}/batch={name}"):
-                    make_folder(spark, f"{path}/{partition}")
-                    rename(spark, f"{hidden}/{partition}", share)
-        finally:
-            system, location = locate(spark, hidden)
-            system.delete(location, True)
-
-    return rows.writeStream.foreachBatch(publish).outputMode("append")
-
-
 def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
     """Spread rows that are costly to parse but come in few files over a number of tasks, if given."""
     return rows.repartition(tasks) if tasks else rows

@@ -9,17 +9,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadflow.functions.times import DAY
 from roadflow.schemas import STATION, STORED_STATION, STORED_WINDOW, WINDOW, column_names
-from roadflow.sources import files
+from roadflow.sources import files, shares
 from roadflow.sources.tables import BY_WINDOW_DATE
 
 _LENGTH_NOTE = "_window_seconds"
 _EPOCH = date(1970, 1, 1).toordinal()
+_STATION_DOCUMENT = f"_id string, {STATION}, message_id bigint"
 _WINDOW_DOCUMENT = (
     "_id string, window struct<start timestamp, end timestamp>, station_id bigint, "
     "vehicle_count bigint, avg_speed double, congestion_state string"
@@ -55,7 +56,14 @@ class FolderStore:
         record_id = F.unix_micros(F.current_timestamp()).alias("record_id")
         rows = windows.select(record_id, *column_names(WINDOW), BY_WINDOW_DATE.value())
         with self.taking_windows(windows.sparkSession, length):
-            return files.partition_sink(rows, self.path, BY_WINDOW_DATE.name, checkpoint)
+            return shares.sink(rows, self.path, BY_WINDOW_DATE.name, checkpoint)
+
+    def append_windows(self, stored: DataFrame, batch: str, length: int | None = None) -> None:
+        """Append windows that have their record ids, such as those of another store, once per batch name."""
+        rows = stored.select(*column_names(STORED_WINDOW), BY_WINDOW_DATE.value())
+        with self.taking_windows(stored.sparkSession, length):
+            shares.claim(stored.sparkSession, self.path)
+            shares.append(rows, self.path, BY_WINDOW_DATE.name, batch)
 
     def station_sink(self, stations: DataFrame) -> DataStreamWriter:
         """Append a stream of stations. They count as stored by their ``published_at``, then their ``message_id``."""
@@ -66,16 +74,23 @@ class FolderStore:
     def taking_windows(self, spark: SparkSession, length: int | None) -> Iterator[None]:
         """Keep the record of the longest window true while windows of at most that length, if known, are added."""
         note, longest = f"{self.path}/{_LENGTH_NOTE}", self._longest(spark)
-        is_new = longest is None and not self._dates(spark)
+        is_new = longest is None and not self.dates(spark)
         if longest is not None and (length is None or length > longest):
             files.write_note(spark, note, str(length or ""))
         yield
         if is_new and length:
             files.write_note(spark, note, str(length))
 
+    def dates(self, spark: SparkSession) -> list[date]:
+        """List the dates that have a folder, but for those before the year 1 or after 9999."""
+        prefix = f"{BY_WINDOW_DATE.name}="
+        names = files.subfolders(spark, self.path) if files.exists(spark, self.path) else []
+        texts = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [date.fromisoformat(text) for text in texts if "0001" <= text[:4] <= "9999"]
+
     def _folders(self, spark: SparkSession, days: list[int]) -> list[str]:
         """Name the folders whose windows can touch any of the sorted days. A commit log applies only from the root."""
-        dates = self._dates(spark)
+        dates = self.dates(spark)
         if not dates or files.has_commit_log(spark, self.path):
             return [self.path]
         longest = self._longest(spark)
@@ -87,13 +102,6 @@ class FolderStore:
         note = files.read_note(spark, f"{self.path}/{_LENGTH_NOTE}")
         return int(note) if note else None
 
-    def _dates(self, spark: SparkSession) -> list[date]:
-        """List the dates that have a folder, but for those before the year 1 or after 9999."""
-        prefix = f"{BY_WINDOW_DATE.name}="
-        names = files.subfolders(spark, self.path) if files.exists(spark, self.path) else []
-        texts = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return [date.fromisoformat(text) for text in texts if "0001" <= text[:4] <= "9999"]
-
 
 def _reaches(start: int, days: float, asked: list[int]) -> bool:
     """Tell whether any of the sorted days lies from ``start`` to that many days later."""
@@ -105,7 +113,8 @@ def _reaches(start: int, days: float, asked: list[int]) -> bool:
 class MongoStore:
     """A store as a MongoDB collection. Needs the ``mongo-spark-connector_2.13`` package.
 
-    Streams insert each row at least once: a batch that is replayed leaves repeats.
+    A document's ``_id`` is its time and its key, and is the same when a batch is replayed. The document then
+    takes its own place, so each row is stored once. Documents with the database's own ids are read as well.
     """
 
     uri: str
@@ -120,16 +129,18 @@ class MongoStore:
 
     def stations(self, spark: SparkSession) -> DataFrame:
         """Return the stored station records."""
-        return self._documents(spark, f"_id string, {STATION}").select(*column_names(STORED_STATION))
+        return self._documents(spark, _STATION_DOCUMENT).select(*column_names(STORED_STATION), "message_id")
 
     def window_sink(self, windows: DataFrame, checkpoint: str, length: int | None = None) -> DataStreamWriter:
-        """Insert a stream of windows, with the bounds nested in ``window``."""
+        """Insert a stream of windows under the time of their batch, with the bounds nested in ``window``."""
         bounds = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window")
-        return self._sink(windows.select(bounds, "station_id", "vehicle_count", "avg_speed", "congestion_state"))
+        key = _document_id(F.current_timestamp(), F.col("station_id"), F.unix_seconds("window_start"))
+        return self._sink(windows.select(key, bounds, "station_id", "vehicle_count", "avg_speed", "congestion_state"))
 
     def station_sink(self, stations: DataFrame) -> DataStreamWriter:
-        """Insert a stream of stations."""
-        return self._sink(stations.select(*column_names(STATION)))
+        """Insert a stream of stations under the time and id of their message."""
+        key = _document_id(F.col("published_at"), F.col("message_id"), F.xxhash64(*column_names(STATION)))
+        return self._sink(stations.select(key, *column_names(STATION), "message_id"))
 
     def _options(self) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": self.collection}
@@ -137,17 +148,20 @@ class MongoStore:
     def _documents(self, spark: SparkSession, schema: str) -> DataFrame:
         # An ObjectId begins with the second of its insertion and ends with a counter.
         second, counter = (F.conv(F.substring("_id", *part), 16, 10).try_cast("bigint") for part in ((1, 8), (19, 6)))
+        micros = F.regexp_extract("_id", r"^(-?\d+):", 1).try_cast("bigint")
+        second = F.coalesce(F.unix_seconds(F.timestamp_micros(micros)), second)
+        counter = F.coalesce(F.pmod(micros, 1_000_000), counter)
+        stored_at = F.coalesce(F.timestamp_micros(micros), F.timestamp_seconds(second))
         documents = spark.read.format("mongodb").options(**self._options()).schema(schema).load()
-        return documents.withColumns(
-            {"record_id": F.shiftleft(second, 24) + counter, "stored_at": F.timestamp_seconds(second)}
-        )
+        return documents.withColumns({"record_id": F.shiftleft(second, 24) + counter, "stored_at": stored_at})
 
     def _sink(self, documents: DataFrame) -> DataStreamWriter:
-        return (
-            documents.writeStream.format("mongodb")
-            .options(**self._options(), operationType="insert")
-            .outputMode("append")
-        )
+        options = self._options() | {"operationType": "replace", "upsertDocument": "true"}
+        return documents.writeStream.format("mongodb").options(**options).outputMode("append")
+
+
+def _document_id(time: Column, *key: Column) -> Column:
+    return F.concat_ws(":", F.unix_micros(time), *key).alias("_id")
 
 
 Store = FolderStore | MongoStore

@@ -1,14 +1,17 @@
 """Plain Parquet tables that jobs overwrite or merge into, one partition at a time."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.functions.times import utc_date, utc_hour_name
+from roadflow.operators.sequences import latest_per_key
 from roadflow.schemas import column_names
+from roadflow.session import shuffle_partitions
 from roadflow.sources import files
 
 _NOTE = "_progress"
@@ -24,13 +27,31 @@ class Split:
     """
 
     name: str
-    time: str
+    column: str
     hourly: bool = False
     in_order: bool = False
 
     def value(self) -> Column:
         """Return the partition that a row belongs to."""
-        return (utc_hour_name(self.time) if self.hourly else utc_date(self.time)).alias(self.name)
+        return (utc_hour_name(self.column) if self.hourly else utc_date(self.column)).alias(self.name)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How a table without a time is split into folders: by a hash of a key column.
+
+    Spark replaces such a folder only once the new one is complete, so even a single bucket keeps a table readable
+    while it is written anew.
+    """
+
+    column: str
+    count: int = 8
+    name: str = "bucket"
+    in_order: bool = False
+
+    def value(self) -> Column:
+        """Return the partition that a row belongs to."""
+        return F.pmod(F.hash(self.column), self.count).alias(self.name)
 
 
 BY_WINDOW_DATE = Split("window_date", "window_start")
@@ -59,7 +80,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: str
-    split: Split | None = None
+    split: Split | Buckets | None = None
 
     def read(self) -> DataFrame:
         """Return all rows; a table that has not been written yet has none."""
@@ -83,6 +104,22 @@ class Table:
         """Replace the partitions that the rows belong to, or the whole table if it is not split."""
         self._replace(self._writer(rows))
 
+    def clear(self, values: Iterable[object]) -> None:
+        """Write some partitions anew without rows, which ``overwrite`` cannot ask for."""
+        for value in values:
+            Table(self.spark, f"{self.path}/{self.split.name}={value}", self.schema).overwrite(self._read([]))
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], recency: Sequence[str] = ()) -> None:
+        """Keep one row per key: that with the greatest ``recency`` columns, and of equal ones the change."""
+        names = column_names(self.schema)
+
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.withColumn("_is_new", F.lit(False)).union(new.withColumn("_is_new", F.lit(True)))
+            return latest_per_key(both, keys, [*recency, "_is_new"])
+
+        # Spark cannot cache a stream's batch that claims to be sorted. This drops the claim without a shuffle.
+        self.merge(changes.select(*names).coalesce(shuffle_partitions(self.spark)), newest)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
         files.append_parquet(self._writer(rows), self.path)
@@ -104,7 +141,7 @@ class Table:
             if touched:
                 self.commit(combine(self.read_partitions(touched) if self.split else self.read(), changes), progress)
             elif progress is not None:
-                files.write_note(self.spark, f"{self.path}/{_NOTE}", json.dumps(progress))
+                self.note_progress(progress)
 
     def commit(
         self, rows: DataFrame, progress: str | None = None, check: Callable[[DataFrame], None] | None = None
@@ -120,14 +157,12 @@ class Table:
     def progress(self) -> str | None:
         """Return the progress that came with the last change."""
         self._publish()
-        return self.settled_progress()
-
-    def settled_progress(self) -> str | None:
-        """Return the progress for a reader, who may not finish the writer's work."""
-        if files.read_note(self.spark, f"{self._staged}/{_NOTE}"):
-            raise RuntimeError(f"{self.path} is being changed; try again, or restart its writer if that has stopped")
         return json.loads(files.read_note(self.spark, f"{self.path}/{_NOTE}") or "null")
 
+    def note_progress(self, progress: str) -> None:
+        """Record progress that changes no row."""
+        files.write_note(self.spark, f"{self.path}/{_NOTE}", json.dumps(progress))
+
     @property
     def _staged(self) -> str:
         return f"{self.path.rstrip('/')}.staged"
@@ -164,5 +199,5 @@ class Table:
         if rebalance:
             # This gives few files per partition, yet splits a large partition over many tasks.
             rows = rows.hint("rebalance", name)
-        # Sorting by time lets lookups skip row groups.
-        return rows.sortWithinPartitions(name, self.split.time).write.partitionBy(name)
+        # Sorting lets lookups skip row groups.
+        return rows.sortWithinPartitions(name, self.split.column).write.partitionBy(name)

@@ -1,46 +1,72 @@
 """Streams that raise alerts: a jam begins or clears, or a station falls silent."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadflow.functions.times import DAY, MINUTE, period_number
+from roadflow.functions.times import MINUTE
 from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.jams import jammed
 from roadflow.operators.sensors import sessions
-from roadflow.operators.sequences import over_previous_rows, top_per_key, with_previous
 from roadflow.operators.windows import DEFAULT_SETTINGS, WINDOW_KEY, WindowSettings, with_watermark
 from roadflow.session import overridden
-from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.files import parquet_sink, write_once
-from roadflow.sources.tables import Table, cached
+from roadflow.sources.tables import cached
 from roadflow.streaming.runs import Run
 
 JAM_ALERT = "station_id bigint, window_start timestamp, alert string, avg_speed double, congestion_state string"
 SILENCE_ALERT = "station_id bigint, first_at timestamp, last_at timestamp, silent_at timestamp, readings bigint"
 
-# What is remembered of a station: its last few windows, and its last few alerts.
-_SEEN = "station_id bigint, window_start timestamp, jammed boolean, is_alert boolean"
+_STEP = "station_id bigint, micros bigint, record_id bigint, jammed boolean, avg_speed double, congestion_state string"
+# A station's newest window, whether it counts as jammed, and how many windows in a row have said otherwise.
+_STATION_STATE = "seen_until bigint, jammed boolean, streak bigint"
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def jam_turns(windows: DataFrame, seen: DataFrame, in_a_row: int) -> DataFrame:
-    """Find the new windows at which a station changes over, given what was ``seen`` of it before.
-
-    A window that ends a streak of ``in_a_row`` equal ones settles the station's state. It is a turn if
-    the last such window, or else the last alert, said otherwise.
-    """
-    key, block, order = ["station_id"], period_number("window_start", DAY), ["window_start"]
+def jam_turns(stored: DataFrame, in_a_row: int) -> DataFrame:
+    """Turn a stream of stored windows into those at which a station changes over, with one row of state each."""
 
-    def ends_streak(series: WindowSpec) -> Column:
-        earlier = F.array(*(F.lag("jammed", back).over(series) for back in range(in_a_row)))
-        return F.forall(earlier, lambda other: other.eqNullSafe(F.col("jammed")))
+    def first_copies(windows: pd.DataFrame) -> pd.DataFrame:
+        return windows.sort_values(["micros", "record_id"]).drop_duplicates(["station_id", "micros"])
 
-    series = windows.unionByName(seen.filter("NOT is_alert"), allowMissingColumns=True)
-    streaks = over_previous_rows(series, key, block, order, in_a_row, ends_streak, "settles")
-    settling = streaks.filter("settles AND is_alert IS NULL").unionByName(seen.filter("is_alert"), True)
-    compared = with_previous(settling, key, block, order, F.col("jammed"), "was_jammed")
-    return compared.filter("is_alert IS NULL AND jammed != coalesce(was_jammed, false)").select(*windows.columns)
+    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen_until, was_jammed, streak = state.getOption or (np.iinfo(np.int64).min, False, 0)
+        windows = None
+        for chunk in chunks:
+            windows = first_copies(pd.concat([windows, chunk]))
+        windows = windows[windows["micros"] > seen_until]
+        if windows.empty:
+            return
+        says = np.r_[np.full(streak, not was_jammed), windows["jammed"].to_numpy(bool)]
+        place = np.arange(len(says))
+        lengths = place + 1 - np.maximum.accumulate(np.where(np.r_[True, says[1:] != says[:-1]], place, 0))
+        settling = np.flatnonzero((lengths >= in_a_row) & (place >= streak))
+        settled = np.r_[was_jammed, says[settling]]
+        open_streak = 0 if says[-1] == settled[-1] else int(lengths[-1])
+        state.update((int(windows["micros"].iloc[-1]), bool(settled[-1]), open_streak))
+        yield windows.iloc[settling[settled[1:] != settled[:-1]] - streak]
+
+    steps = stored.dropna(subset=list(WINDOW_KEY)).select(
+        "station_id",
+        F.unix_micros("window_start").alias("micros"),
+        F.zeroifnull("record_id").alias("record_id"),
+        F.coalesce(jammed(), F.lit(False)).alias("jammed"),
+        "avg_speed",
+        "congestion_state",
+    )
+    # Copies are dropped where they are read. The calendar bounds what is left of one station.
+    thinned = steps.mapInPandas(lambda chunks: map(first_copies, chunks), _STEP)
+    turns = thinned.groupBy("station_id").applyInPandasWithState(
+        advance, _STEP, _STATION_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    alert = F.when(F.col("jammed"), "jam").otherwise("clear").alias("alert")
+    window_start = F.timestamp_micros("micros").alias("window_start")
+    return turns.select("station_id", window_start, alert, "avg_speed", "congestion_state")
 
 
 def raise_jam_alerts(stored: DataFrame, table: str, run: Run, in_a_row: int = 3) -> StreamingQuery:
@@ -51,29 +77,13 @@ def raise_jam_alerts(stored: DataFrame, table: str, run: Run, in_a_row: int = 3)
     comes after a later one is ignored. Each alert is written once.
     """
 
-    def most_recent(rows: DataFrame) -> DataFrame:
-        return top_per_key(rows, ["station_id", "is_alert"], [F.desc("window_start")], in_a_row, "age")
+    def append(alerts: DataFrame, batch_id: int) -> None:
+        # A batch that was written before must still be computed, or the state would not advance.
+        with cached(alerts):
+            alerts.count()
+            write_once(alerts.hint("rebalance"), table, run.batch_name(alerts.sparkSession, batch_id))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        name = run.batch_name(batch.sparkSession, batch_id)
-        memory = DeltaTable(Table(batch.sparkSession, f"{run.checkpoint}/seen", _SEEN), most_recent)
-        if memory.has(name):
-            return
-        seen = memory.read()
-        newest = seen.groupBy("station_id").agg(F.max("window_start").alias("seen_until"))
-        new = (
-            top_per_key(batch, WINDOW_KEY, ["record_id"], 1, "copy")
-            .join(newest, "station_id", "left")
-            .filter("seen_until IS NULL OR window_start > seen_until")
-            .select(*WINDOW_KEY, jammed().alias("jammed"), "avg_speed", "congestion_state")
-        )
-        with cached(new), cached(jam_turns(new, seen, in_a_row)) as turns:
-            alert = F.when(F.col("jammed"), "jam").otherwise("clear").alias("alert")
-            write_once(turns.select(*WINDOW_KEY, alert, "avg_speed", "congestion_state").hint("rebalance"), table, name)
-            remembered = new.withColumn("is_alert", F.lit(False)).union(turns.withColumn("is_alert", F.lit(True)))
-            memory.apply(remembered, name)
-
-    return run.for_each_batch(stored, apply)
+    return run.with_state(jam_turns(stored, in_a_row), append, "append")
 
 
 def report_silences(

@@ -1,10 +1,10 @@
-"""Streams that keep one current row per station or sensor in a table.
+"""Streams that keep one current row per station or sensor in a plain Parquet table.
 
-Each keeps the greatest row per key by a fixed order. So the result depends neither on the order
-of arrival nor on batch boundaries, and a batch that is applied twice changes nothing.
+Spark's state finds the rows that a batch changes, and these are upserted at once. Both keep the greatest row
+per key by a fixed order. So the result depends neither on the order of arrival nor on batch boundaries, and
+neither a batch that comes again nor a stream with a new checkpoint can set a row back.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,12 @@ from roadflow.operators.cleaning import speed_readings
 from roadflow.operators.maps import with_color
 from roadflow.operators.records import decode_records
 from roadflow.operators.sensors import SENSOR, SPEED_RECENCY, believable_speeds
-from roadflow.operators.sequences import latest_per_key
+from roadflow.operators.sequences import greatest_per_key, latest_per_key
 from roadflow.operators.stations import usable_records, with_position, with_sequence
 from roadflow.operators.windows import DEFAULT_SETTINGS, WindowSettings
 from roadflow.schemas import STATION, WINDOW, column_names
-from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.stores import Store
-from roadflow.sources.tables import Table
+from roadflow.sources.tables import Buckets, Table
 from roadflow.sources.topics import Start, Topic
 from roadflow.streaming.consumers import follow_windows
 from roadflow.streaming.runs import Run
@@ -30,28 +29,23 @@ CURRENT_STATION = f"{STATION}, updated_at timestamp, from_topic boolean, sequenc
 SENSOR_VALUE = "station_id bigint, entry_id bigint, event_ts timestamp, value double, received_at timestamp"
 LIVE_MARKER = f"{WINDOW}, longitude double, latitude double, color string"
 
+_BY_STATION = Buckets("station_id")
+_RECORD_RECENCY = ("updated_at", "from_topic", "sequence")
 
-def latest_table(
-    spark: SparkSession, path: str, schema: str, keys: Sequence[str], recency: Sequence[str]
-) -> DeltaTable:
-    """Open a table that keeps the most recent row of each key."""
-    names = column_names(schema)
-    return DeltaTable(Table(spark, path, schema), lambda rows: latest_per_key(rows.select(*names), keys, recency))
 
-
-def station_table(spark: SparkSession, path: str) -> DeltaTable:
+def station_table(spark: SparkSession, path: str) -> Table:
     """Open the table that ``track_stations`` keeps."""
-    return latest_table(spark, path, CURRENT_STATION, ["station_id"], ["updated_at", "from_topic", "sequence"])
+    return Table(spark, path, CURRENT_STATION, _BY_STATION)
 
 
-def sensor_table(spark: SparkSession, path: str) -> DeltaTable:
+def sensor_table(spark: SparkSession, path: str) -> Table:
     """Open the table that ``track_sensor_values`` keeps."""
-    return latest_table(spark, path, SENSOR_VALUE, SENSOR, SPEED_RECENCY)
+    return Table(spark, path, SENSOR_VALUE, _BY_STATION)
 
 
-def marker_table(spark: SparkSession, path: str) -> DeltaTable:
+def marker_table(spark: SparkSession, path: str) -> Table:
     """Open the table that ``track_live_map`` keeps."""
-    return latest_table(spark, path, LIVE_MARKER, ["station_id"], ["window_start"])
+    return Table(spark, path, LIVE_MARKER, _BY_STATION)
 
 
 @dataclass(frozen=True)
@@ -66,14 +60,18 @@ class CurrentStations:
         return rows.select(F.lit(0).alias("record_id"), F.col("updated_at").alias("stored_at"), *column_names(STATION))
 
 
-def _merge_stations(path: str, records: DataFrame, time: str, from_topic: bool) -> None:
+def _candidates(records: DataFrame, time: str, from_topic: bool) -> DataFrame:
     order = {"updated_at": F.col(time), "from_topic": F.lit(from_topic)}
-    station_table(records.sparkSession, path).apply(with_sequence(usable_records(records)).withColumns(order))
+    return with_sequence(usable_records(records)).withColumns(order).select(*column_names(CURRENT_STATION))
+
+
+def _upsert_stations(path: str, candidates: DataFrame) -> None:
+    station_table(candidates.sparkSession, path).upsert(candidates, ["station_id"], _RECORD_RECENCY)
 
 
 def seed_current_stations(spark: SparkSession, store: Store, table: str) -> None:
     """Merge the records of a station store into the table of current stations."""
-    _merge_stations(table, store.stations(spark), "stored_at", from_topic=False)
+    _upsert_stations(table, _candidates(store.stations(spark), "stored_at", from_topic=False))
 
 
 def track_stations(
@@ -81,13 +79,18 @@ def track_stations(
 ) -> StreamingQuery:
     """Keep each station's newest usable record. At equal times a message beats a stored record."""
     records = decode_records(topic.subscribe(spark, start, run.checkpoint), STATION)
-    return run.for_each_batch(records, lambda batch, _: _merge_stations(table, batch, "published_at", from_topic=True))
+    newest = greatest_per_key(_candidates(records, "published_at", from_topic=True), ["station_id"], _RECORD_RECENCY)
+    return run.with_state(newest, lambda changed, _: _upsert_stations(table, changed))
 
 
 def track_sensor_values(readings: DataFrame, table: str, run: Run) -> StreamingQuery:
     """Keep the newest valid speed of every sensor in a stream of readings."""
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        sensor_table(changed.sparkSession, table).upsert(changed, SENSOR, SPEED_RECENCY)
+
     speeds = believable_speeds(speed_readings(readings)).select(*column_names(SENSOR_VALUE))
-    return run.for_each_batch(speeds, lambda batch, _: sensor_table(batch.sparkSession, table).apply(batch))
+    return run.with_state(greatest_per_key(speeds, SENSOR, SPEED_RECENCY), upsert)
 
 
 def track_live_map(
@@ -101,9 +104,10 @@ def track_live_map(
 ) -> StreamingQuery:
     """Keep each station's newest closed window, with its colour and the position it had when the window closed."""
 
-    def apply(closed: DataFrame, _: int) -> None:
+    def upsert(closed: DataFrame, _: int) -> None:
         session = closed.sparkSession
         newest = latest_per_key(closed, ["station_id"], ["window_start"])
-        marker_table(session, table).apply(with_color(with_position(newest, stations.stations(session))))
+        markers = with_color(with_position(newest, stations.stations(session)))
+        marker_table(session, table).upsert(markers, ["station_id"], ["window_start"])
 
-    return run.for_each_batch(follow_windows(spark, topic, run, start, settings), apply)
+    return run.with_state(follow_windows(spark, topic, run, start, settings), upsert, "append")

@@ -1,5 +1,7 @@
 """Streams that pass readings on: once each, or together with their station's position."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.functions.times import HOUR
 from roadflow.operators.cleaning import speed_readings, speeds_in_messages
 from roadflow.operators.records import decode_records
+from roadflow.operators.sequences import greatest_per_key
 from roadflow.operators.stations import position_changes, with_position_as_of
 from roadflow.operators.windows import MEASUREMENT
-from roadflow.schemas import STATION
+from roadflow.schemas import STATION, column_names
+from roadflow.sources import files
 from roadflow.sources.tables import Split, Table, cached
 from roadflow.sources.topics import Topic
-from roadflow.streaming.current import latest_table
 from roadflow.streaming.runs import Run
 
 LOCATED_READING = (
@@ -48,38 +51,34 @@ def pass_first_copies(readings: DataFrame, table: str, run: Run) -> StreamingQue
 def locate_readings(spark: SparkSession, readings: Topic, stations: Topic, table: str, run: Run) -> StreamingQuery:
     """Append each valid speed with the position last announced for its station when it was published.
 
-    Beside the checkpoint lie each station's newest announcement and the history of all, where a repeated
-    one does no harm. The history is read only for stations with a reading older than their newest
-    announcement. One that arrives after a reading's batch does not change it. Each batch of readings
-    gets a folder of its own, which it overwrites if it comes again.
+    Each station's newest announcement is the stream's state, and all of these come with every batch. The
+    history of announcements is appended to a table beside the checkpoint, which is read only for stations with
+    a reading older than their newest announcement. One that arrives after a reading's batch does not change it.
     """
     messages = readings.subscribe(spark, "earliest", run.checkpoint)
     speeds = speeds_in_messages(messages).select("message_id", "station_id", "event_ts", "value", "published_at")
     announced = decode_records(stations.subscribe(spark, "earliest", run.checkpoint), STATION)
     changes = position_changes(announced, "published_at", "message_id")
+    newest = greatest_per_key(changes, ["station_id"], ["position_at", "sequence"])
+    parts, history = {"speed": speeds, "change": changes, "newest": newest}, f"{run.checkpoint}/positions"
 
-    def apply(both: DataFrame, batch_id: int) -> None:
-        session = both.sparkSession
-        history = Table(session, f"{run.checkpoint}/positions", _POSITION_CHANGE)
-        newest = latest_table(
-            session, f"{run.checkpoint}/newest", _POSITION_CHANGE, ["station_id"], ["position_at", "sequence"]
-        )
-        with cached(both):
-            announcements = both.filter(F.isnotnull("position_at")).select(*changes.columns)
-            rows = both.filter(F.isnull("position_at")).select(*speeds.columns)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name = run.batch_name(spark, batch_id)
+        with cached(batch):
+            present = dict(batch.groupBy("part").count().collect())
+            rows, arrived, known = (batch.filter(F.col("part") == part).select(*parts[part].columns) for part in parts)
+            if "change" in present:
+                files.write_once(arrived.hint("rebalance"), history, name)
             # A poll publishes many readings of a station at once; they share one lookup.
             moments = rows.select("station_id", "published_at").distinct()
-            known = newest.recovered().read()
             behind = moments.join(known, "station_id").filter("published_at < position_at")
-            candidates = known.unionByName(announcements)
             if (until := behind.agg(F.unix_micros(F.max("published_at"))).first()[0]) is not None:
-                earlier = history.read().filter(F.col("position_at") <= F.timestamp_micros(F.lit(until)))
-                candidates = candidates.unionByName(earlier.join(behind, "station_id", "left_semi"))
-            positions = with_position_as_of(moments, candidates, "published_at", HOUR)
+                earlier = files.read_batches(batch.sparkSession, history, _POSITION_CHANGE)
+                earlier = earlier.filter(F.col("position_at") <= F.timestamp_micros(F.lit(until)))
+                known = known.unionByName(earlier.join(behind, "station_id", "left_semi"))
+            positions = with_position_as_of(moments, known, "published_at", HOUR)
             located = rows.join(positions, ["station_id", "published_at"])
-            Table(session, f"{table}/batch={run.batch_name(spark, batch_id)}", LOCATED_READING).overwrite(located)
-            if not announcements.isEmpty():
-                history.append(announcements)
-                newest.apply(announcements)
+            files.write_once(located.select(*column_names(LOCATED_READING)), table, name)
 
-    return run.for_each_batch(speeds.unionByName(changes, allowMissingColumns=True), apply)
+    marked = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    return run.with_state(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked), apply, "complete")

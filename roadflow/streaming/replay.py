@@ -6,6 +6,7 @@ settings go into production.
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from roadflow.sources import files
 from roadflow.sources.stores import Store
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming.consumers import store_congestion
-from roadflow.streaming.runs import Run, dropped_as_late
+from roadflow.streaming.runs import AT_ONCE, Run, dropped_as_late
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +71,7 @@ def replay_congestion(
     Late readings miss the windows that have closed. The number of updates lost that way is logged,
     returned, and left in the run's checkpoint as ``dropped_as_late.txt``.
     """
-    spark = messages.sparkSession
+    spark, run = messages.sparkSession, replace(run, interval=AT_ONCE)
     dropped = replay(
         messages,
         period_number("published_at", batch_seconds),

@@ -12,7 +12,18 @@ from roadflow.sources.files import batch_name
 
 log = logging.getLogger(__name__)
 
+# The feed is polled once a minute; batches any more often would only leave more and smaller files.
+FEED_INTERVAL = "60 seconds"
+AT_ONCE = "0 seconds"
+
 _POLL_SECONDS = 5
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then adds only its changes to the checkpoint, however large the state is.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -20,14 +31,14 @@ class Run:
     """Where a job keeps its progress, and when it runs a batch.
 
     With ``backlog`` it processes what has arrived and stops. Otherwise it runs until it is
-    stopped, with a batch every ``interval`` (such as '60 seconds') or as fast as it can.
+    stopped, with a batch every ``interval``, or with ``AT_ONCE`` as fast as it can.
     ``partitions`` replaces the session's number of shuffle partitions. State costs files for each
     of them in every batch, and the number stays fixed from the first start on.
     """
 
     checkpoint: str
     backlog: bool = False
-    interval: str = "0 seconds"
+    interval: str = FEED_INTERVAL
     partitions: int | None = None
 
     def part(self, name: str) -> "Run":
@@ -45,13 +56,23 @@ class Run:
         """Start a query that hands over each batch and its number. The last batch may come again."""
         return self.start(rows.writeStream.foreachBatch(apply))
 
+    def with_state(
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "update"
+    ) -> StreamingQuery:
+        """Like ``for_each_batch``, for a stream whose state may outgrow memory and so is kept in RocksDB.
+
+        By default a batch has the rows of an aggregation that changed. ``apply`` must compute all of it.
+        """
+        with overridden(rows.sparkSession, _STATE_ON_DISK):
+            return self.start(rows.writeStream.foreachBatch(apply).outputMode(mode))
+
     def batch_name(self, spark: SparkSession, batch_id: int) -> str:
         """Name a batch of this run. One that comes again gets the same name."""
         return batch_name(spark, self.checkpoint, batch_id)
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended, and log the input that they drop as late meanwhile.
+    """Wait until all queries have ended, and log their state and the input that they drop as late meanwhile.
 
     If one fails, the others are stopped and its error is raised.
     """
@@ -61,10 +82,7 @@ def finish(*queries: StreamingQuery) -> None:
             next(iter(unreported)).awaitTermination(_POLL_SECONDS)
             for query in list(unreported):
                 ended = not query.isActive
-                for batch, late in dropped_as_late(query).items():
-                    if late and batch >= unreported[query]:
-                        log.warning("batch %d of query %s dropped %d updates as late", batch, query.id, late)
-                        unreported[query] = batch + 1
+                unreported[query] = _report(query, unreported[query])
                 if ended:
                     query.awaitTermination()
                     del unreported[query]
@@ -73,6 +91,22 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _report(query: StreamingQuery, first: int) -> int:
+    """Log a query's batches from the given one on, and return the number of the next."""
+    for progress in query.recentProgress:
+        if progress.batchId < first or not progress.numInputRows or not progress.stateOperators:
+            continue
+        rows, size, late = (
+            sum(getattr(operator, figure) for operator in progress.stateOperators)
+            for figure in ("numRowsTotal", "memoryUsedBytes", "numRowsDroppedByWatermark")
+        )
+        log.info("batch %d of query %s left %d state rows, %d bytes in memory", progress.batchId, query.id, rows, size)
+        if late:
+            log.warning("batch %d of query %s dropped %d updates as late", progress.batchId, query.id, late)
+        first = progress.batchId + 1
+    return first
+
+
 def dropped_as_late(query: StreamingQuery) -> dict[int, int]:
     """Tell for each recent batch how many updates it dropped because their windows had closed.
 

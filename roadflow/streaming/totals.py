@@ -1,37 +1,26 @@
-"""Streams that add each batch to running totals in a table, so that nothing is ever too late.
+"""Streams that keep running totals, so that by default nothing is ever too late.
 
-Without a watermark Spark's own state would grow for ever. Here the table is the state: a batch writes
-only its own sums, and now and then these are folded into the hours that they touch.
+The totals are Spark's state. After each batch, the rows that changed replace their old versions in a plain
+Parquet table split by hour. They are whole values and not increments, so a batch that comes again does no harm.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.congestion import DEFAULT_RULE, CongestionRule
 from roadflow.operators.cleaning import speeds_in_messages
 from roadflow.operators.feed_quality import HEALTH_COUNTS, health_per_minute, message_health
-from roadflow.operators.windows import DEFAULT_SETTINGS, TOTALS, WINDOW_KEY, WindowSettings, window_totals, with_labels
+from roadflow.operators.windows import DEFAULT_SETTINGS, WINDOW_KEY, WindowSettings, changing_windows
 from roadflow.schemas import WINDOW
-from roadflow.sources.deltas import DeltaTable
 from roadflow.sources.tables import Split, Table
 from roadflow.sources.topics import Start, Topic
 from roadflow.streaming.runs import Run
 
-_PROVISIONAL_WINDOW = f"{WINDOW}, readings bigint, speed_sum double"
 _STATION_HEALTH = "minute_start timestamp, station_id bigint, " + ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
 
 
-def _summed(rows: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
-
-
-def provisional_table(spark: SparkSession, path: str, rule: CongestionRule = DEFAULT_RULE) -> DeltaTable:
+def provisional_table(spark: SparkSession, path: str) -> Table:
     """Open the table that ``publish_provisional_windows`` keeps."""
-    base = Table(spark, path, _PROVISIONAL_WINDOW, Split("window_hour", "window_start", hourly=True))
-    return DeltaTable(base, lambda rows: with_labels(_summed(rows, [*WINDOW_KEY, "window_end"], TOTALS), rule))
+    return Table(spark, path, WINDOW, Split("window_hour", "window_start", hourly=True))
 
 
 def publish_provisional_windows(
@@ -41,21 +30,20 @@ def publish_provisional_windows(
     run: Run,
     start: Start = "latest",
     settings: WindowSettings = DEFAULT_SETTINGS,
+    horizon: int | None = None,
 ) -> StreamingQuery:
-    """Publish each window from its first reading on, and correct it whenever another arrives."""
+    """Publish each window from its first reading on, and correct it whenever another arrives.
 
-    def apply(speeds: DataFrame, batch_id: int) -> None:
-        windows = provisional_table(speeds.sparkSession, table, settings.rule)
-        windows.apply(window_totals(speeds, settings), run.batch_name(spark, batch_id))
-
-    speeds = speeds_in_messages(topic.subscribe(spark, start, run.checkpoint))
-    return run.for_each_batch(speeds.select("station_id", "entry_id", "event_ts", "value"), apply)
+    The state has one row per window. With a ``horizon`` in seconds, windows that ended that long before the
+    newest reading are final and leave the state; readings for them are then counted as late.
+    """
+    windows = changing_windows(speeds_in_messages(topic.subscribe(spark, start, run.checkpoint)), settings, horizon)
+    return run.with_state(windows, lambda rows, _: provisional_table(rows.sparkSession, table).upsert(rows, WINDOW_KEY))
 
 
-def health_table(spark: SparkSession, path: str) -> DeltaTable:
+def health_table(spark: SparkSession, path: str) -> Table:
     """Open the table that ``monitor_feed`` keeps."""
-    base = Table(spark, path, _STATION_HEALTH, Split("hour", "minute_start", hourly=True))
-    return DeltaTable(base, lambda rows: _summed(rows, ["minute_start", "station_id"], HEALTH_COUNTS))
+    return Table(spark, path, _STATION_HEALTH, Split("hour", "minute_start", hourly=True))
 
 
 def feed_health(spark: SparkSession, table: str) -> DataFrame:
@@ -63,14 +51,19 @@ def feed_health(spark: SparkSession, table: str) -> DataFrame:
     return health_per_minute(health_table(spark, table).read())
 
 
-def monitor_feed(spark: SparkSession, topic: Topic, table: str, run: Run, start: Start = "earliest") -> StreamingQuery:
+def monitor_feed(
+    spark: SparkSession, topic: Topic, table: str, run: Run, start: Start = "earliest", horizon: int | None = None
+) -> StreamingQuery:
     """Keep counts of all, broken, valid and stale messages per minute of arrival.
 
-    Distinct stations do not add up, so the counts are kept per station and minute.
+    Distinct stations do not add up, so the counts are kept per station and minute. With a ``horizon`` in
+    seconds, minutes that ended that long before the newest message are final and leave the state.
     """
+    messages = topic.subscribe(spark, start, run.checkpoint).select("published_at", "message_value")
+    if horizon is not None:
+        messages = messages.withWatermark("published_at", f"{horizon} seconds")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        health_table(batch.sparkSession, table).apply(message_health(batch), run.batch_name(spark, batch_id))
+    def upsert(counts: DataFrame, _: int) -> None:
+        health_table(counts.sparkSession, table).upsert(counts, ["minute_start", "station_id"])
 
-    messages = topic.subscribe(spark, start, run.checkpoint)
-    return run.for_each_batch(messages.select("published_at", "message_value"), apply)
+    return run.with_state(message_health(messages), upsert)

@@ -16,6 +16,7 @@ TABLES = (
     "reading_messages",
     "station_messages",
     "sensor_readings",
+    "recent_readings",
     "stored_stations",
     "stored_windows",
     "map_requests",

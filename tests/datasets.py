@@ -18,6 +18,7 @@ SCHEMAS = {
     "reading_messages": schemas.MESSAGE,
     "station_messages": schemas.MESSAGE,
     "sensor_readings": schemas.RECEIVED_READING,
+    "recent_readings": schemas.RECEIVED_READING,
     "stored_stations": schemas.STORED_STATION,
     "stored_windows": schemas.STORED_WINDOW,
     "map_requests": schemas.MAP_REQUEST,
@@ -116,6 +117,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "stored_stations": _stored_stations(chance),
         "stored_windows": _stored_windows(chance),
         "map_requests": _requests(chance),
+        "recent_readings": _readings(chance)[:2000],
     }
 
 

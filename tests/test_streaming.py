@@ -2,7 +2,6 @@
 
 import json
 import logging
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,7 +27,7 @@ from roadflow.streaming import alerts, consumers, current, forecasts, readings,
 from roadflow.streaming.application import Deployment, run_application
 from roadflow.streaming.ingest import POLLS, ingest
 from roadflow.streaming.replay import replay, replay_congestion
-from roadflow.streaming.runs import Run, finish
+from roadflow.streaming.runs import AT_ONCE, Run, finish
 from tests.comparing import assert_rows, assert_same_table, at, run_sql, statements, tuples
 from tests.datasets import MINUTE, message, reading, window, write_rows
 
@@ -185,9 +184,7 @@ def test_positions_are_known_after_a_restart(spark, rig):
     rig.check(Table(spark, rig.table, readings.LOCATED_READING).read(), "stream_readings_with_positions")
 
 
-def test_jam_alerts_do_not_depend_on_where_batches_are_cut(monkeypatch, spark, rig):
-    monkeypatch.setattr(alerts, "DeltaTable", partial(alerts.DeltaTable, batches_per_compaction=2))
-
+def test_jam_alerts_do_not_depend_on_where_batches_are_cut(spark, rig):
     def start():
         return alerts.raise_jam_alerts(stream_parquet(spark, rig.inbox, schemas.STORED_WINDOW), rig.table, rig.run)
 
@@ -232,7 +229,7 @@ def test_a_late_reading_counts_only_in_its_open_windows(spark, frame, tmp_path):
         for station, time in batch
     ]
     rows.append(message(0, at("13:00"), reading(at("23:00"), 5, unit="mph")))
-    store, run = FolderStore(str(tmp_path / "store")), Run(str(tmp_path / "progress"))
+    store, run = FolderStore(str(tmp_path / "store")), Run(str(tmp_path / "progress"), interval=AT_ONCE)
     dropped = replay(
         frame(rows, schemas.MESSAGE),
         F.col("message_id"),
