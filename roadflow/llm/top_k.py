@@ -1,11 +1,8 @@
 """Exact top-k search by inner product, with the no-random-access algorithm.
 
-Candidates are divided into shards and queries into blocks, and each pair of these is one task. The task
-sorts every dimension of its shard into a list and reads the lists from both ends, ever deeper. A
-component that it has not met yet lies between the two points reached, which gives each candidate a lower
-and an upper score. A query is done once no outsider's upper score beats the k-th best lower one, and
-only the winners' exact scores are then looked up (Fagin, Lotem and Naor, 'Optimal aggregation algorithms
-for middleware', 2001). The shards' winners are merged per query.
+Candidates are divided into shards of bounded size, one task each. A task builds its ``SortedLists`` once, and
+all queries then stream past them. Only the winners' exact scores are looked up, and the shards' winners are
+merged per query.
 
 The more a few components dominate the scores, the sooner a search stops. Work grows with queries times
 candidates in any case, as it does for every exact search in many dimensions.
@@ -13,145 +10,133 @@ candidates in any case, as it does for every exact search in many dimensions.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
+from roadflow.llm.sorted_lists import SortedLists, as_numbers
 from roadflow.llm.words import ranges
 from roadflow.session import stash
 
-_QUERIES_AT_ONCE = 256
-_LARGEST_NORM = 2.0**31
+COMPONENTS_PER_SHARD = 1 << 20
+
+_QUERIES_AT_ONCE = 128
 _EXACT_IN_FLOATS = 2**52
-_WINNERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "depth": pa.float64()})
+# Vectors with a larger component are searched apart, so that they cannot force slow integers on all others.
+_ORDINARY = 2**14
+_WINNERS = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "overflow": pa.int64(), "score": pa.int64(), "depth": pa.float64()}
+)
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
-    """Return ``floor(scale * x)`` for each component. One that is not finite, or fits no long, becomes null."""
+    """Return ``floor(scale * x)`` for each component, as a double, which holds it exactly however large it is."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        overflows = _is_finite(x) & ~_is_finite(scaled)
+        small = F.when(F.abs(scaled) < _EXACT_IN_FLOATS, F.floor(scaled).cast("double"))
+        return small.when(overflows, F.raise_error("a scaled component fits no double")).otherwise(scaled)
 
     return F.transform(vector, component)
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, shard_size: int = 4096, block_size: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int = 5, components_per_shard: int = COMPONENTS_PER_SHARD
 ) -> DataFrame:
     """Return each query's ``k`` best candidates, or all if there are fewer; ties go to the smaller id.
 
-    Both inputs have ``vec_id`` and an integer array ``vector``. No query finds the candidate with its
-    own id. Shorter vectors count as padded with zeros. A row takes no part if its id, its vector or a
-    component is null, or if its norm reaches 2^31, as a score could then overflow. Of rows that share
-    an id, the smallest vector counts.
+    Both inputs have ``vec_id`` and a ``vector`` of whole numbers, both as integers or both as doubles. No query
+    finds the candidate with its own id. Shorter vectors count as padded with zeros. A row takes no part if its
+    id, its vector or a component is null or not finite. Of rows that share an id, the smallest vector counts.
+    Scores are exact at any size, and it is an error if one that is returned does not fit a long.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id``, ``score``, and ``depth``, the share of its
-    shard's lists that was read. The two sizes bound a task's memory, not the result.
+    shard's lists that was read. ``components_per_shard`` bounds a task's memory, not the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries, candidates = stash(_usable(queries)), stash(_usable(candidates))
-    blocks, shards = (max(1, math.ceil(n)) for n in (queries.count() / block_size, candidates.count() / shard_size))
-
-    def part(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    # Explicit task counts, because a tile takes far longer than its few bytes suggest.
-    tile = ["block", "shard"]
-    asking = queries.select("vec_id", "vector", part(blocks).alias("block"), every(shards).alias("shard"))
-    offered = candidates.select("vec_id", "vector", every(blocks).alias("block"), part(shards).alias("shard"))
-    asking, offered = (rows.repartition(blocks * shards, *tile).groupBy(*tile) for rows in (asking, offered))
-    winners = asking.cogroup(offered).applyInArrow(
-        lambda block, shard: pa.Table.from_batches(_search_shard(block, shard, k), _WINNERS),
-        "query_id bigint, vec_id bigint, score bigint, depth double",
+    count, dimensions = candidates.agg(F.count("*"), F.greatest(F.max(F.array_size("vector")), F.lit(1))).first()
+    shards = max(math.ceil(count * dimensions / components_per_shard), 1)
+    offered = candidates.select("*", F.lit(False).alias("asks"), F.pmod(F.hash("vec_id"), shards).alias("shard"))
+    asking = queries.select("*", F.lit(True), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    winners = (
+        offered.union(asking)
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("asks", "vec_id")
+        .mapInArrow(lambda batches: _search_shard(batches, dimensions, k), from_arrow_schema(_WINNERS))
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return winners.select("query_id", rank.alias("rank"), "vec_id", "score", "depth").filter(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error("a score does not fit a long"))
+    best = winners.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"), "depth")
+
+
+def _is_finite(x: Column) -> Column:
+    return F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.filter(F.col("vec_id").isNotNull() & (square < _LARGEST_NORM**2))
+    numbers = "bigint" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{numbers}>"))
+    usable = vectors.filter(F.col("vec_id").isNotNull() & F.forall("vector", _is_finite))
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    if not len(block) or not len(shard):
-        return
-    shard = shard.sort_by("vec_id")
-    dimensions = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard)))
-    queries, vectors = _matrix(block, dimensions), _matrix(shard, dimensions)
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+@dataclass(frozen=True)
+class _Vectors:
+    """Vectors as rows, in the order of their ``ids``. No component is as far from 0 as ``reach``."""
+
+    ids: np.ndarray
+    rows: np.ndarray
+    reach: int
+
+
+def _by_magnitude(table: pa.Table | pa.RecordBatch, dimensions: int) -> Iterator[_Vectors]:
+    """Yield the ordinary vectors and the huge ones. No candidate has a component beyond ``dimensions``."""
+    vectors = pc.list_slice(table["vector"], 0, dimensions)
+    components, lengths = pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
+    if (components % 1).any():
+        raise ValueError("components must be whole numbers")
+    rows = np.zeros((len(table), dimensions), components.dtype)
+    rows.ravel()[ranges(np.arange(len(table)) * dimensions, lengths)] = components
+    largest = np.abs(rows.astype(np.float64)).max(axis=1)
+    for chosen in (largest < _ORDINARY, largest >= _ORDINARY):
+        if chosen.any():
+            yield _Vectors(table["vec_id"].to_numpy()[chosen], rows[chosen], int(largest[chosen].max()) + 1)
+
+
+def _search_shard(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Gather a shard's candidates, which come first, and then answer the queries as they pass."""
+    offered, shard = [], None
+    for batch in batches:
+        asking = batch.filter(batch["asks"])
+        if len(asking) < len(batch):
+            offered.append(batch[: len(batch) - len(asking)])
+        if shard is None and len(asking):
+            parts = _by_magnitude(pa.Table.from_batches(offered), dimensions) if offered else ()
+            shard = [(candidates, SortedLists.of(candidates.rows)) for candidates in parts]
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            for queries in _by_magnitude(asking[start : start + _QUERIES_AT_ONCE], dimensions):
+                yield from (_winners(queries, candidates, lists, k) for candidates, lists in shard)
+
+
+def _winners(queries: _Vectors, candidates: _Vectors, lists: SortedLists, k: int) -> pa.RecordBatch:
     # Floats are far faster, and exact while every bound stays small enough.
-    largest = 4 * dimensions * len(ids) * (int(np.abs(queries).max()) + 1) * (int(np.abs(vectors).max()) + 1)
-    numbers = np.float64 if largest < _EXACT_IN_FLOATS else object
-    readings = list(_read_lists(vectors.astype(numbers)))
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        asked = slice(start, start + _QUERIES_AT_ONCE)
-        own = query_ids[asked, None] == ids
-        best, depth = _best(queries[asked].astype(numbers), own, readings, min(k, len(ids)))
-        query, place = np.nonzero(~np.take_along_axis(own, best, 1))
-        winner = best[query, place]
-        scores = np.einsum("ij,ij->i", queries[asked][query], vectors[winner])
-        yield pa.record_batch([query_ids[asked][query], ids[winner], scores, depth[query]], _WINNERS)
-
-
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), dimensions), np.int64)
-    matrix.ravel()[ranges(np.arange(len(rows)) * dimensions, lengths)] = pc.list_flatten(rows["vector"]).to_numpy()
-    return matrix
-
-
-def _read_lists(vectors: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-    """Read the sorted lists inwards, each time three quarters of what is left.
-
-    Yields the share read, and the sum and the difference of each component's greatest and least
-    possible value.
-    """
-    count, dimensions = vectors.shape
-    listed = np.argsort(vectors, axis=0, kind="stable")
-    values = np.take_along_axis(vectors, listed, 0)
-    columns = np.arange(dimensions)
-    known, seen = np.zeros_like(vectors), np.zeros(vectors.shape, bool)
-    low, high = 0, count
-    while low < high:
-        step = math.ceil((high - low) * 3 / 8)
-        for entries in (slice(low, low + step), slice(high - step, high)):
-            known[listed[entries], columns] = values[entries]
-            seen[listed[entries], columns] = True
-        low, high = low + step, high - step
-        least, greatest = np.where(seen, known, values[low - 1]), np.where(seen, known, values[high])
-        yield 1 - max(high - low, 0) / count, greatest + least, greatest - least
-
-
-def _best(
-    queries: np.ndarray, own: np.ndarray, readings: list[tuple[float, np.ndarray, np.ndarray]], k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the positions of each query's ``k`` best candidates, in no order, and the depth at which it stopped."""
-    count = own.shape[1]
-    best, depths = np.empty((len(queries), k), np.int64), np.empty(len(queries))
-    # Scores are scaled to leave room for the position, so that no two candidates tie.
-    earliness = np.arange(count)[::-1].astype(queries.dtype)
-    waiting = np.arange(len(queries))
-    for depth, middle, width in readings:
-        scaled = queries[waiting] * count
-        centre, slack = scaled @ middle.T + earliness, np.abs(scaled) @ width.T
-        lower, upper = np.where(own[waiting], -math.inf, centre - slack), centre + slack
-        leaders = np.argpartition(lower, count - k, axis=1)[:, count - k :]
-        np.put_along_axis(upper, leaders, -math.inf, 1)
-        upper[own[waiting]] = -math.inf
-        done = upper.max(axis=1) <= np.take_along_axis(lower, leaders, 1).min(axis=1)
-        best[waiting[done]], depths[waiting[done]] = leaders[done], depth
-        waiting = waiting[~done]
-        if not len(waiting):
-            break
-    return best, depths
+    numbers = np.float64 if 4 * candidates.rows.size * queries.reach * candidates.reach < _EXACT_IN_FLOATS else object
+    asked = as_numbers(queries.rows, numbers)
+    # One more is sought, in case a query finds itself.
+    best, depth = lists.best(asked, min(k + 1, len(candidates.ids)))
+    query, place = np.nonzero(candidates.ids[best] != queries.ids[:, None])
+    winner = best[query, place]
+    exact = as_numbers((asked[query] * as_numbers(candidates.rows[winner], numbers)).sum(axis=1), object)
+    fitted = exact.clip(-(2**63), 2**63 - 1)
+    overflow, scores = np.sign(exact - fitted).astype(np.int64), fitted.astype(np.int64)
+    return pa.record_batch([queries.ids[query], candidates.ids[winner], overflow, scores, depth[query]], _WINNERS)

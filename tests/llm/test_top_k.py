@@ -1,9 +1,14 @@
 import math
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from roadflow.llm.sorted_lists import SortedLists, as_numbers
 from roadflow.llm.top_k import quantized, top_k
 from tests.llm.samples import tuples
 
@@ -26,24 +31,47 @@ def search(corpus, queries, candidates, k, **sizes):
 
 
 @pytest.mark.parametrize("reach", [1, 100, 5 * 10**8])
-def test_shards_and_blocks_give_the_exact_answer_with_ties_and_huge_scores(corpus, reach):
+def test_shards_give_the_exact_answer_with_ties_and_huge_scores(corpus, reach):
     rng = random.Random(reach)
     vectors = [(n, [rng.randint(-reach, reach) for _ in range(6)]) for n in range(-20, 280)]
-    assert (
-        search(corpus, vectors[::9], vectors, 5, shard_size=120, block_size=20) == brute_force(vectors[::9], vectors, 5)
-    )
+    assert search(corpus, vectors[::2], vectors, 5, components_per_shard=700) == brute_force(vectors[::2], vectors, 5)
 
 
 def test_odd_vectors(corpus):
-    usable = [(1, [1, 2]), (2, [1, 2]), (3, []), (4, [0, 0, 7]), (5, [-1])]
-    odd = [(2, [1, 2]), (5, [9, 9]), (6, None), (7, [1, None]), (8, [2**40, 0]), (None, [3, 3])]
-    assert search(corpus, usable + odd, usable + odd, 9, shard_size=2) == brute_force(usable, usable, 9)
-
-
-def test_a_search_stops_early_when_outsiders_cannot_qualify(corpus):
-    vectors = [(n, [n, n]) for n in range(1, 400)] + [(400, [5000, 5000])]
-    (best,) = top_k(corpus([(0, [1, 1])], VECTORS), corpus(vectors, VECTORS), 1).collect()
-    assert (best.vec_id, best.score) == (400, 10_000) and best.depth < 0.8
+    usable = [(1, [1, 2]), (2, [1, 2]), (3, []), (4, [0, 0, 7]), (5, [-1]), (8, [2**61 + 1, 0])]
+    odd = [(2, [1, 2]), (5, [9, 9]), (6, None), (7, [1, None]), (None, [3, 3])]
+    longer = [(9, [1, 1, 1, 1])]
+    found = search(corpus, usable + odd + longer, usable + odd, 9, components_per_shard=3)
+    assert found == brute_force(usable + longer, usable, 9)
+
+
+def test_only_a_score_that_is_returned_must_fit_a_long(corpus):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [1e7, 0.0]), (3, [-1e30, 0.0]), (4, [1.0, 1e30]), (5, [math.nan])]
+    vectors = corpus(rows, "vec_id bigint, x array<float>").select("vec_id", quantized(F.col("x")).alias("vector"))
+    best = top_k(vectors.filter("vec_id = 0"), vectors, 3, components_per_shard=4)
+    assert tuples(best, "rank", "vec_id", "score") == [(1, 2, 655_360_000_000), (2, 4, 65_536), (3, 1, 32_768)]
+    with pytest.raises(SparkRuntimeException, match="does not fit a long"):
+        top_k(vectors.filter("vec_id = 0"), vectors, 4).collect()
+
+
+@given(st.integers(1, 300), st.integers(1, 6), st.integers(0, 30), st.sampled_from([np.float64, object]))
+@settings(deadline=None, derandomize=True)
+def test_the_lists_give_the_winners_of_a_plain_product(count, dimensions, reach, numbers):
+    rng, k = np.random.default_rng(count), min(count, 3)
+    queries, vectors = (rng.integers(-reach, reach + 1, (rows, dimensions)) for rows in (7, count))
+    winners, _ = SortedLists.of(vectors).best(as_numbers(queries, numbers), k)
+    assert np.array_equal(np.sort(winners), np.sort(np.argsort(-(queries @ vectors.T), kind="stable")[:, :k]))
+
+
+def test_a_search_of_skewed_vectors_leaves_most_of_the_lists_unread(monkeypatch):
+    rng, read, touched = np.random.default_rng(0), SortedLists.read, []
+    vectors = np.floor(100 * rng.pareto(1.2, (8000, 16))) * rng.choice([-1, 1], (8000, 16))
+    queries = rng.integers(-50, 51, (100, 16)).astype(float)
+    monkeypatch.setattr(SortedLists, "read", lambda self: (touched.append(step[0].size) or step for step in read(self)))
+    winners, depths = SortedLists.of(vectors).best(queries, 5)
+    assert np.array_equal(np.sort(winners), np.sort(np.argsort(-(queries @ vectors.T), kind="stable")[:, :5]))
+    assert sum(touched) == depths.max() * vectors.size
+    assert np.median(depths) < 0.1 and depths.mean() < 0.2
 
 
 def test_nothing_to_find(corpus):
@@ -51,6 +79,6 @@ def test_nothing_to_find(corpus):
     assert search(corpus, one, one, 5) == search(corpus, [], one, 5) == search(corpus, one, [], 5) == []
 
 
-def test_quantizing_floors_and_marks_what_is_no_number(spark):
-    rows = spark.createDataFrame([([0.5, -0.001, math.nan, math.inf, None, 1e30],)], "x array<float>")
-    assert rows.select(quantized(F.col("x"))).first()[0] == [128, -1, None, None, None, None]
+def test_quantizing_floors_and_loses_no_finite_number(spark):
+    rows = spark.createDataFrame([([0.5, -0.001, math.inf, None, 2.0**100],)], "x array<float>")
+    assert rows.select(quantized(F.col("x"))).first()[0] == [128, -1, math.inf, None, 2**108]
