@@ -18,10 +18,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from roadflow.llm import words as w
 from roadflow.llm.corpus import identified, text, texts
+from roadflow.llm.viterbi import best_labels
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 2000
-MAX_LANGUAGES = 256
+MODEL_BYTES = 64 << 20
 SWITCH_PENALTY = 12.0
 
 # The Unicode ranges of the major scripts. Letters outside them count as one more script.
@@ -45,7 +46,9 @@ _SCRIPTS = {
 _OTHER_SCRIPT = len(_SCRIPTS)
 _LEAST_SCRIPT_SHARE = 0.02
 _ORDERS = (1, 2, 3, 4)
-_FEATURES = 1 << 16
+_MOST_FEATURES = 1 << 16
+# Scores take memory per word and language, so beyond this many languages less text is handled at a time.
+_LANGUAGES_PER_SLICE = 16
 # No single word can pay for a change of language and back.
 _MOST_EVIDENCE = 8.0
 _SPAN = StructType().add("start", "long").add("end", "long").add("lang", "string")
@@ -61,28 +64,32 @@ class LanguageModel:
     scripts: np.ndarray
 
 
-def fit_languages(documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
+def fit_languages(
+    documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE, model_bytes: int = MODEL_BYTES
+) -> LanguageModel:
     """Learn from the texts that have a ``lang`` other than ``und``.
 
     Each language is learned from a random sample of about ``documents_per_language`` whole texts, which
-    is the same in every run. More than ``MAX_LANGUAGES`` are an error; that bounds the model's size.
+    is the same in every run. There may be any number of languages. They share ``model_bytes``, so where
+    these would not suffice, by default beyond 256 languages, each hashes its n-grams into fewer features.
     """
     labelled = texts(documents, F.col("lang").cast("string").alias("lang")).filter(F.col("lang") != UNDETERMINED)
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [size.lang for size in sizes]
-    counts = np.zeros((len(languages), _FEATURES + _OTHER_SCRIPT + 1))
+    features = min(_MOST_FEATURES, max(1, model_bytes // (4 * len(languages) or 1)))
+    counts = np.zeros((len(languages), features + _OTHER_SCRIPT + 1))
     if languages:
         language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         chance = F.get(F.lit([documents_per_language / size["count"] for size in sizes]), language)
         sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) < chance)
-        partial = sample.select("text", language.alias("language")).mapInArrow(_count, "cell bigint, amount double")
+        partial = sample.select("text", language.alias("language")).mapInArrow(
+            lambda batches: _count(batches, features), "cell bigint, amount double"
+        )
         totals = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
         counts.ravel()[totals["cell"].to_numpy()] = totals["amount"].to_numpy()
-    grams, letters = counts[:, :_FEATURES], counts[:, _FEATURES:]
+    grams, letters = counts[:, :features], counts[:, features:]
     # Mixing in an even share, unlike adding to the counts, treats languages with little and much text alike.
-    probabilities = 0.99 * grams / np.maximum(grams.sum(axis=1, keepdims=True), 1) + 0.01 / _FEATURES
+    probabilities = 0.99 * grams / np.maximum(grams.sum(axis=1, keepdims=True), 1) + 0.01 / features
     scripts = letters > _LEAST_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
     return LanguageModel(languages, np.log(probabilities).astype(np.float32), scripts)
 
@@ -95,10 +102,11 @@ def language_of(values: Column, model: LanguageModel, switch_penalty: float = SW
     by language, as ranges of characters. A tie goes to the language with more training documents. A text
     without letters, and any text if no language was learned, is ``und`` with score 0 and no spans.
     """
+    size = w.SLICE_BYTES * _LANGUAGES_PER_SLICE // max(len(model.languages), _LANGUAGES_PER_SLICE) + 1
 
     @F.arrow_udf(_PREDICTION)
     def predict(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predict(values[part], model, switch_penalty) for part in w.slices(values)])
+        return pa.concat_arrays([_predict(values[part], model, switch_penalty) for part in w.slices(values, size)])
 
     return predict(values)
 
@@ -124,7 +132,7 @@ class _Spellings:
     owners: np.ndarray
 
     @classmethod
-    def of(cls, spaced: pa.Array) -> "_Spellings":
+    def of(cls, spaced: pa.Array, feature_count: int) -> "_Spellings":
         lower = pc.utf8_lower(spaced.cast(pa.large_string()))
         points = np.frombuffer((" " + w.buffers(lower)[0].tobytes().decode()).encode("utf-32-le"), "<u4")
         word = np.r_[np.repeat(np.arange(len(lower)), pc.utf8_length(lower).to_numpy()), len(lower)]
@@ -142,7 +150,7 @@ class _Spellings:
             usable = is_letter[:fits] | is_letter[order - 1 :] if order <= 2 else np.ones(fits, bool)
             for inner in range(1, order - 1):
                 usable &= is_letter[inner : inner + fits]
-            features.append((w.hash_runs(symbols, order)[usable] % np.uint64(_FEATURES)).astype(np.int32))
+            features.append((w.hash_runs(symbols, order)[usable] % np.uint64(feature_count)).astype(np.int32))
             owners.append(word[:fits][usable].astype(np.int32))
         return cls(by_script.sum(axis=1), by_script.argmax(axis=1), np.concatenate(features), np.concatenate(owners))
 
@@ -158,14 +166,14 @@ def _scripts(points: np.ndarray) -> np.ndarray:
     return table[points]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[pa.RecordBatch]:
     """Count per language the n-grams, and after them the letters by script."""
     totals: dict[int, np.ndarray] = {}
     for batch in w.text_slices(batches):
         for language in batch["language"].unique().to_pylist():
             codes, distinct = w.Words.of(batch["text"].filter(pc.equal(batch["language"], language))).encoded()
-            spellings, uses = _Spellings.of(distinct), np.bincount(codes, minlength=len(distinct))
-            grams = np.bincount(spellings.features, uses[spellings.owners], _FEATURES)
+            spellings, uses = _Spellings.of(distinct, features), np.bincount(codes, minlength=len(distinct))
+            grams = np.bincount(spellings.features, uses[spellings.owners], features)
             letters = np.bincount(spellings.script, uses * spellings.letters, _OTHER_SCRIPT + 1)
             totals[language] = totals.get(language, 0.0) + np.r_[grams, letters]
     for language, total in totals.items():
@@ -187,39 +195,13 @@ def _word_scores(spellings: _Spellings, model: LanguageModel) -> tuple[np.ndarra
     return np.where(np.isinf(scores), -np.inf, np.maximum(scores, -_MOST_EVIDENCE)), known
 
 
-def best_labels(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """Label words with the greatest sum of ``scores[code, label]`` less ``penalty`` per change of label.
-
-    ``bounds`` divide the words into texts. All texts advance together, a word at a time, longest first.
-    """
-    lengths = np.diff(bounds)
-    order = np.argsort(-lengths, kind="stable")
-    firsts = bounds[order]
-    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))).tolist()
-    # Each label's best path so far, as its distance behind the best of all.
-    behind = np.zeros((len(lengths), scores.shape[1]))
-    trail = []
-    for step, count in enumerate(running):
-        paths = behind[:count]
-        trail.append((paths >= -penalty, paths.argmax(axis=1)))
-        np.maximum(paths, -penalty, out=paths)
-        paths += scores[codes[firsts[:count] + step]]
-        paths -= paths.max(axis=1, keepdims=True)
-    labels, current, rows = np.empty(len(codes), np.int64), behind.argmax(axis=1), np.arange(len(lengths))
-    for step in reversed(range(len(running))):
-        count, (stayed, leader) = running[step], trail.pop()
-        labels[firsts[:count] + step] = current[:count]
-        current[:count] = np.where(stayed[rows[:count], current[:count]], current[:count], leader)
-    return labels
-
-
 def _predict(values: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     count, width = len(values), len(model.languages)
     if not width:
         return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []}] * count, to_arrow_type(_PREDICTION))
     words = w.Words.of(values)
     codes, distinct = words.encoded()
-    spellings = _Spellings.of(distinct)
+    spellings = _Spellings.of(distinct, model.log_probabilities.shape[1])
     scores, known = _word_scores(spellings, model)
     worded = np.flatnonzero(spellings.letters[codes])
     codes, owners, bounds = codes[worded], words.owners[worded], np.searchsorted(worded, words.bounds)

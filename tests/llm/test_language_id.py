@@ -1,4 +1,7 @@
+import math
 import random
+import time
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -6,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadflow.llm.language_id import best_labels, fit_languages, identify_languages, keep_known_languages
+from roadflow.llm.language_id import fit_languages, identify_languages, keep_known_languages
+from roadflow.llm.viterbi import best_labels
 from tests.llm.samples import identified, odd_documents
 
 # Made-up languages: two in Latin script and one in Cyrillic.
@@ -71,7 +75,7 @@ def test_nothing_to_learn_from(corpus, rows):
 def test_viterbi_finds_the_best_of_all_labellings(texts, penalty, seed):
     scores = np.random.default_rng(seed).integers(-6, 1, (6, 3)).astype(float)
     bounds = np.cumsum([0, *map(len, texts)])
-    labels = best_labels(scores, np.array(sum(texts, []), int), bounds, penalty)
+    labels = best_labels(scores, np.array(sum(texts, []), int), bounds, penalty, stretch=1 + seed % 7)
 
     def worth(words, labelling):
         return scores[words, list(labelling)].sum() - penalty * sum(a != b for a, b in pairwise(labelling))
@@ -79,3 +83,56 @@ def test_viterbi_finds_the_best_of_all_labellings(texts, penalty, seed):
     for words, (start, end) in zip(texts, pairwise(bounds), strict=True):
         best = max(worth(words, labelling) for labelling in product(range(3), repeat=len(words)))
         assert worth(words, labels[start:end]) == best
+
+
+@pytest.mark.parametrize("spread", [0.01, 0.3, 4.0])
+def test_stretches_change_no_label_of_a_long_text(spread):
+    rng = np.random.default_rng(0)
+    scores, codes, bounds = -spread * rng.random((50, 3)), rng.integers(0, 50, 6000), np.array([0, 10, 10, 6000])
+    assert np.array_equal(*(best_labels(scores, codes, bounds, 2.0, stretch) for stretch in (100, 6000)))
+
+
+def test_a_million_words_cost_little_more_in_one_text_than_in_many():
+    rng = np.random.default_rng(0)
+    scores, codes = -8 * rng.random((5000, 4)) * [0.2, 1, 1, 1], rng.integers(0, 5000, 10**6)
+
+    def seconds(words_per_text: int) -> float:
+        start = time.thread_time()
+        best_labels(scores, codes, np.arange(0, len(codes) + 1, words_per_text), 12.0)
+        return time.thread_time() - start
+
+    assert min(map(seconds, [10**6] * 3)) < 5 * min(map(seconds, [500] * 3))
+
+
+def test_hundreds_of_languages_share_a_model_of_bounded_size(corpus):
+    def utter(lang: int, seed: int) -> str:
+        syllables = ["".join(random.Random(f"{lang} {n}").choices("abcdefghijklmnoprstuvz", k=3)) for n in range(5)]
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(syllables, k=2)) for _ in range(40))
+
+    model = fit_languages(corpus([(n, utter(n, n), f"l{n}") for n in range(300)]), model_bytes=4 << 20)
+    assert model.log_probabilities.nbytes <= 4 << 20
+    found = predict(corpus, model, [(n, utter(n, 1000 + n)) for n in range(300)])
+    assert {n: row.lang for n, row in found.items()} == {n: f"l{n}" for n in range(300)}
+
+
+def test_predictions_agree_with_plain_naive_bayes(corpus):
+    def grams(word: str) -> list[str]:
+        padded = f" {word} "
+        return [*word, *(padded[at : at + n] for n in (2, 3, 4) for at in range(len(padded) - n + 1))]
+
+    taught = [(1, "abba ab ba ab", "x"), (2, "abba baba bab ba", "y"), (3, "ab bab", "x")]
+    counts = defaultdict(Counter)
+    for _, text, lang in taught:
+        counts[lang].update(gram for word in text.split() for gram in grams(word))
+
+    def word_scores(word: str) -> np.ndarray:
+        raw = [sum(math.log(0.99 * c[g] / c.total() + 0.01 / 2**16) for g in grams(word)) / 4 for c in counts.values()]
+        return np.maximum(np.array(raw) - max(raw), -8)
+
+    texts = list(enumerate(["abba", "ba", "bab ba", "abba ab", "baba", "ba abba bab"]))
+    found = predict(corpus, fit_languages(corpus(taught)), texts)
+    for doc_id, text in texts:
+        odds = np.exp(sum(map(word_scores, text.split())))
+        assert found[doc_id].lang == list(counts)[odds.argmax()]
+        assert found[doc_id].score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
