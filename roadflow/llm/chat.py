@@ -6,8 +6,8 @@ shows which conversations are the beginning of another, and an anti-join keeps o
 Input rows are turns: ``conv_id``, a number ``turn``, ``role`` and ``text``. Only the order of the numbers
 matters. A turn without ``conv_id`` takes no part, one without a number comes last, a null role is
 ``unknown`` and a null text is empty. Identical rows are one turn; different rows with one number are all
-kept, in a fixed order. Other columns are ignored. Only built-in functions are used, and even one huge
-conversation is hashed and rendered in parts.
+kept, in the order of their digests. Other columns are ignored. Only built-in functions are used. Conversations
+are compared by digests alone, and texts are shuffled once.
 """
 
 from dataclasses import dataclass
@@ -15,11 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.corpus import text, with_sums_before
+from roadflow.llm.corpus import text
 from roadflow.session import stash
 
-TURNS_PER_PART = 1000
-
 _TURN = ["conv_id", "turn", "digest"]
 _PART = ["conv_id", "part"]
 _HASH = ["high", "low"]
@@ -37,25 +35,26 @@ class ChatTemplate:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render the conversations that begin no longer one. Of identical ones the smallest id stays.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text`` and ``trained``: the ranges of characters
     that hold the trained role's texts with their closing marks. The ranges come from lengths, so a text that
-    quotes the template cannot shift them. A conversation of more than ``turns_per_part`` turns continues in
-    further parts.
+    quotes the template cannot shift them. A conversation is one row, part 0, however long it is. For logs
+    too long for a row, ``turns_per_part`` lets them continue in further parts, each rendered on its own.
     """
     rows = _digested(turns)
-    prefixes = stash(_prefix_hashes(stash(rows.select(*_TURN).distinct()), turns_per_part))
-    parts = prefixes.select(*_TURN, F.expr(f"position div {turns_per_part}").alias("part"))
-    kept = parts.select(*_PART).distinct().join(_maximal(prefixes), "conv_id")
-    # Only the rare turns beyond a first part need looking up, so one shuffle of the texts serves all that follows.
-    placed = rows.join(stash(parts.filter("part > 0")), _TURN, "left").fillna({"part": 0}).repartition(*_PART)
+    prefixes = stash(_prefix_hashes(rows.select(*_TURN)))
+    kept = stash(_maximal(prefixes))
+    if turns_per_part is None:
+        retained = rows.repartition("conv_id").join(kept, "conv_id").withColumn("part", F.lit(0).cast("long"))
+    else:
+        parts = prefixes.select(*_TURN, F.expr(f"position div {turns_per_part}").alias("part")).join(kept, "conv_id")
+        retained = rows.join(parts, _TURN).repartition(*_PART)
 
     head = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    retained = placed.join(kept, _PART).distinct()
-    rendered = retained.withColumns(
+    rendered = retained.distinct().withColumns(
         {
             "is_trained": F.col("role") == template.trained_role,
             "head": F.char_length(head),
@@ -90,35 +89,18 @@ def _digested(turns: DataFrame) -> DataFrame:
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """Return ``conv_id`` and the number of ``copies`` of each distinct conversation that no other continues."""
-    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", *_HASH)).alias("end")).select("conv_id", "end.*")
-    distinct = ends.groupBy("position", *_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    continued = prefixes.select(
-        (F.col("position") - 1).alias("position"), *(F.col(f"{half}_before").alias(half) for half in _HASH)
-    )
-    return distinct.join(continued.distinct(), ["position", *_HASH], "left_anti").select("conv_id", "copies")
-
+    first, copies = F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")
+    ends = prefixes.filter("is_last").groupBy(*_HASH).agg(first, copies)
+    continued = prefixes.filter("NOT is_last").select(*_HASH).distinct()
+    return ends.join(continued, _HASH, "left_anti").select("conv_id", "copies")
 
-def _prefix_hashes(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
-    """Number each conversation's turns, and hash its turns up to each one, with and without that one.
 
-    The hash is a sum of 120-bit hashes of position and content, so stretches can be summed apart.
-    """
-    # Turns without a number all sort last, so their digests divide them instead.
-    stretch = F.struct(
-        F.floor(F.col("turn").cast("decimal(20,0)") / turns_per_stretch).alias("numbers"),
-        F.when(F.col("turn") == _LAST, F.substring("digest", 1, 1)).otherwise(F.lit(b"")).alias("digests"),
-    )
-    numbered = with_sums_before(
-        turns.withColumn("stretch", stretch), ["conv_id"], ["turn", "digest"], position=F.lit(1)
+def _prefix_hashes(turns: DataFrame) -> DataFrame:
+    """Number each conversation's distinct turns, and roll a 128-bit hash of position and content over them."""
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "digest")
+    numbered = turns.repartition("conv_id").distinct().withColumns(
+        {"position": F.count("*").over(in_order) - 1, "is_last": F.lead("turn").over(in_order).isNull()}
     )
-    mark = F.md5(F.concat(F.col("position").cast("string"), F.lit(":"), F.hex("digest")))
-    halves = {
-        f"own_{half}": F.conv(F.substring(mark, start, 15), 16, 10).cast("decimal(28,0)")
-        for half, start in zip(_HASH, (1, 16), strict=True)
-    }
-    marked = numbered.withColumns(halves | {"stretch": F.expr(f"position div {turns_per_stretch}")})
-    sums = {f"{half}_before": F.col(f"own_{half}") for half in _HASH}
-    summed = with_sums_before(stash(marked), ["conv_id"], ["position"], **sums)
-    return summed.select(
-        *_TURN, "position", *sums, *((F.col(f"{half}_before") + F.col(f"own_{half}")).alias(half) for half in _HASH)
+    return numbered.withColumns(
+        {half: F.bit_xor(F.xxhash64(F.lit(half), "position", "digest")).over(in_order) for half in _HASH}
     )

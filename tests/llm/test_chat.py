@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter
+from hashlib import md5
+
+import pytest
 
 from roadflow.llm.chat import ChatTemplate, format_chats
 from tests.llm.samples import tuples
@@ -10,7 +13,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 PLAIN = ChatTemplate("<", ">", "|", "a")
 
 
-def test_only_maximal_conversations_stay_however_they_are_cut(corpus):
+@pytest.mark.parametrize("turns_per_part", [None, 3])
+def test_only_maximal_conversations_stay_however_they_are_cut(corpus, turns_per_part):
     rng = random.Random(0)
     chats = {n: tuple((rng.choice("ua"), rng.choice("xy")) for _ in range(rng.randint(1, 5))) for n in range(150)}
     chats[150] = tuple(("u", str(n)) for n in range(40))
@@ -23,8 +27,8 @@ def test_only_maximal_conversations_stay_however_they_are_cut(corpus):
         if not any(len(other) > len(chat) and other[: len(chat)] == chat for other in copies)
     }
     found = {}
-    for row in format_chats(corpus(rows, TURNS), PLAIN, turns_per_part=3).orderBy("part").collect():
-        assert row.n_turns <= 3
+    for row in format_chats(corpus(rows, TURNS), PLAIN, turns_per_part).orderBy("part").collect():
+        assert row.n_turns <= turns_per_part if turns_per_part else row.part == 0
         found[row.conv_id] = (found.get(row.conv_id, ("",))[0] + row.text, row.copies)
     assert found == expected
 
@@ -50,5 +54,17 @@ def test_odd_turns_and_the_spans_to_train_on(corpus):
     assert (found[2].text, found[2].trained, found[5].n_turns) == (f"<u>{long}|", [], 2)
 
 
+def test_a_very_long_conversation_is_one_row(corpus):
+    (row,) = format_chats(corpus([(1, turn, "u", str(turn)) for turn in range(2500)], TURNS), PLAIN).collect()
+    assert (row.n_turns, row.text) == (2500, "".join(f"<u>{turn}|" for turn in range(2500)))
+
+
+def test_turns_that_share_a_number_follow_their_digests_in_every_copy(corpus):
+    rows = [(conv_id, 0, "u", text) for conv_id, texts in enumerate(["vwxyz", "zxywv"]) for text in texts]
+    in_order = sorted("vwxyz", key=lambda text: md5((md5(b"u").hexdigest() + text).encode()).digest())
+    found = format_chats(corpus(rows, TURNS), PLAIN)
+    assert tuples(found, "conv_id", "copies", "text") == [(0, 2, "".join(f"<u>{text}|" for text in in_order))]
+
+
 def test_no_turns(corpus):
     assert tuples(format_chats(corpus([], TURNS))) == []
