@@ -6,13 +6,13 @@ weights say to which source that point belongs. A source's ``n``-th slot then ta
 Every stretch of the order thus has close to the intended weights, and not only the whole.
 
 A null source is a source like any other. Of rows that share an id, the one with the longest text counts.
-Only built-in functions are used. A source's documents never meet in one task; the list of sources does.
+Only built-in functions are used. Neither a source's documents nor the sources ever meet in one task.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.corpus import (
@@ -30,7 +30,7 @@ from roadflow.session import stash
 
 _ROWS_PER_STRETCH = 500_000
 _BROADCAST_SOURCES = 100_000
-_BEFORE = (Window.unboundedPreceding, -1)
+_SOURCE_STRETCHES = 256
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,15 @@ class Mix:
     max_repeats: float
 
     def usage(self) -> DataFrame:
-        """Return per document its ``size``, ``source_size``, its source's ``target``, and the words ``taken``."""
-        taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+        """Return per document its ``size``, ``source_size``, its source's ``target``, and the words ``taken``.
+
+        ``first_slot`` is where the training order first reaches it, and null if it never does.
+        """
+        taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
         documents = self.sizes.join(taken, "doc_id", "left").fillna({"taken": 0})
         targets = self.targets.withColumnRenamed("source", "of")
         return documents.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-            "doc_id", "size", "source_size", "target", "taken", "source"
+            "doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
         )
 
     def documents(self, documents: DataFrame) -> DataFrame:
@@ -109,8 +112,11 @@ def plan_mix(
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Give the sources, in order of code points with null last, the weights of a pattern that repeats."""
     sources = identified(documents).select(F.col("source").cast("string")).distinct()
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in pattern]), rank % len(pattern)))
+    # Where the ranges end depends on a sample, so they are written down before they are used.
+    ranges = sources.repartitionByRange(F.asc_nulls_last("source")).withColumn("stretch", F.spark_partition_id())
+    ranked = with_sums_before(stash(ranges), [], [F.asc_nulls_last("source")], rank=F.lit(1))
+    weight = F.get(F.lit([float(weight) for weight in pattern]), (F.col("rank") % len(pattern)).cast("int"))
+    return ranked.select("source", weight.alias("weight"))
 
 
 def _one_row_per_id(documents: DataFrame, value: Column) -> DataFrame:
@@ -127,33 +133,34 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: f
     full gives a number of words per weight, and the greatest of these is the true one.
     """
     given = weights.groupBy(F.col("source").cast("string").alias("of")).agg(F.max("weight").alias("given"))
-    sources = (
+    sources = stash(
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         .join(given, F.col("source").eqNullSafe(F.col("of")), "left")
         .withColumn("weight", F.greatest(F.nanvl(F.col("given").cast("double"), F.lit(0.0)), F.lit(0.0)))
         .withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * float(max_repeats)).otherwise(0.0))
     )
-    filling = Window.orderBy(F.try_divide("cap", "weight"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.coalesce(F.sum("cap").over(filling.rowsBetween(*_BEFORE)), F.lit(0.0))
-    open_weight = F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    level = F.try_divide(F.sum("source_size").over(everything) * float(budget) - full, open_weight)
-    target = F.least("cap", F.max("level").over(everything) * F.col("weight"))
-    return sources.withColumn("level", level).select(
-        "source", "weight", "source_size", "documents", target.alias("target")
-    )
+    words, caps = sources.agg(*(F.zeroifnull(F.sum(name)) for name in ("source_size", "cap"))).first()
+    alike = sources.filter("weight > 0").groupBy((F.col("cap") / F.col("weight")).alias("room"))
+    tiers = alike.agg(F.sum("cap").alias("cap"), F.sum("weight").alias("weight"))
+    tiers = tiers.withColumn("stretch", -F.floor(F.log1p("room") * _SOURCE_STRETCHES))
+    summed = with_sums_before(tiers, [], [F.desc("room")], later_caps=F.col("cap"), later_weight=F.col("weight"))
+    full = caps - F.col("later_caps") - F.col("cap")
+    (level,) = summed.agg(F.max((words * float(budget) - full) / (F.col("weight") + F.col("later_weight")))).first()
+    target = F.least("cap", F.col("weight") * (level or 0.0))
+    return sources.select("source", "weight", "source_size", "documents", target.alias("target"))
 
 
 def _with_quotas(targets: DataFrame, max_repeats: float, block_words: int) -> DataFrame:
     """Add each source's whole number of words and of blocks, and where its share of the points begins."""
-    order = Window.orderBy("source")
     quota = F.least(F.round("target").cast("long"), F.floor(F.col("source_size") * float(max_repeats)))
-    return (
-        targets.withColumns({"source_id": F.row_number().over(order), "quota": quota})
-        .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
-        .withColumn("first_point", F.coalesce(F.sum("blocks").over(order.rowsBetween(*_BEFORE)), F.lit(0)))
+    counted = targets.withColumn("quota", quota).withColumns(
+        {
+            "blocks": F.expr(f"(quota + {block_words - 1}) div {block_words}"),
+            "stretch": F.pmod(F.xxhash64("source"), F.lit(_SOURCE_STRETCHES)),
+        }
     )
+    return with_sums_before(counted, [], ["source"], source_id=F.lit(1), first_point=F.col("blocks")).drop("stretch")
 
 
 def _schedule(targets: DataFrame, sources: int, points: int) -> DataFrame:

@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
+from itertools import batched, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.llm.mixing import plan_mix, repeating_weights
 from tests.llm.samples import longest_per_id, odd_documents, prose, tuples, whole_uses, words_of
@@ -70,6 +72,38 @@ def test_every_beginning_of_the_schedule_has_the_weights(pieces):
         assert all(abs(seen[name] - count * total / len(order)) < 5 for name, total in totals.items())
 
 
+def test_the_schedule_and_the_words_taken_agree_with_plain_python(mix, pieces):
+    draws = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch), "doc_id") for epoch in range(2))).alias("draws")
+    documents = mix.usage().select("*", draws, F.pmod(F.xxhash64("source"), F.lit(256)).alias("turn")).collect()
+    stretches = int(mix.sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = {}
+    for source, members in groupby(sorted(documents, key=lambda row: (row.turn, row.source or "")), lambda r: r.source):
+        members, words = list(members), []
+        for epoch in range(2):
+            members.sort(key=lambda row: (row.draws[epoch] % stretches, row.draws[epoch]))
+            words += [row.doc_id for row in members for _ in range(row.size)]
+        blocks[source] = list(batched(words[: int(members[0].target + 0.5)], BLOCK))
+    owners = [source for source in blocks for _ in blocks[source]]
+    bits = (len(owners) - 1).bit_length()
+    points = {slot: int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)}
+    order = [(slot, n) for slot, point in points.items() if point < len(owners) for n in blocks[owners[point]].pop(0)]
+
+    assert [(piece.slot, piece.doc_id) for piece in pieces for _ in range(piece.n_words)] == order
+    taken, first_slots = Counter(doc_id for _, doc_id in order), {doc_id: slot for slot, doc_id in reversed(order)}
+    assert all((row.taken, row.first_slot) == (taken[row.doc_id], first_slots.get(row.doc_id)) for row in documents)
+
+
+def test_every_document_may_be_a_source_of_its_own(spark):
+    documents = spark.sql("SELECT id doc_id, repeat('a ', 1 + id % 40) text, hex(id) source FROM range(100000)")
+    sizes = {f"{n:X}": 1 + n % 40 for n in range(100_000)}
+    weights = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(sizes))}
+    targets = plan_mix(documents, repeating_weights(documents, [5, 2, 1]), 1.5, 2).targets.toArrow().to_pylist()
+    level = max(row["target"] / row["weight"] for row in targets)
+    assert {row["source"]: row["weight"] for row in targets} == weights
+    assert all(abs(row["target"] - min(2 * sizes[row["source"]], level * row["weight"])) < 1e-9 for row in targets)
+    assert sum(row["target"] for row in targets) == pytest.approx(1.5 * sum(sizes.values()))
+
+
 def test_the_mix_is_the_same_however_the_input_lies(corpus, mix):
     documents = corpus(rows()[::-1]).repartition(5)
     again = plan_mix(documents, repeating_weights(documents, [5, 2, 1]), 1.5, 2, block_words=BLOCK)
@@ -107,5 +141,5 @@ def test_unweighted_sources_get_nothing_and_caps_hold_over_the_budget(spark, cor
 def test_no_words(corpus, given):
     documents = corpus(given)
     mix = plan_mix(documents, repeating_weights(documents, [1]))
-    assert tuples(mix.usage()) == [(1, 0, 0, 0.0, 0, None)] * len(given)
+    assert tuples(mix.usage()) == [(1, 0, 0, 0.0, 0, None, None)] * len(given)
     assert mix.documents(documents).collect() == []
