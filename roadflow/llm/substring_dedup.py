@@ -9,11 +9,15 @@ windows together. They are compared as text, so no hash collision can remove any
 No passage or phrase can overload a bucket: a task sends a repeated super-k-mer once per slice of text,
 the windows of a frequent minimiser are spread by their own hashes, and a bucket drops the copies that
 it has judged as it goes.
+
+A large corpus has far more buckets than tasks. Parcels are then addressed to tasks, so that they stay large
+enough to compress well. A task divides them by bucket, and Spark sorts these smaller parcels on its disk.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +29,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roadflow.llm import words as w
 from roadflow.llm.corpus import corpus_bytes, groups_for, texts, unique_texts
 from roadflow.llm.heavy_hitters import SUMMARY, merge_summaries, summarize
+from roadflow.session import shuffle_partitions
 
 BUCKET_BYTES = 8 << 20
+TASKS = 256
 
 _PHRASE_WORDS = 3
 _COPIES_OF_TEXT = 3
@@ -36,21 +42,24 @@ _BYTES_PER_WORD = 8
 _BYTES_PER_MAILING = 4 << 20
 
 # A parcel without packed text holds cuts that its sender could make alone.
-_PARCELS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "packed": pa.binary()})
+_PARCELS = pa.schema({"address": pa.int32(), "places": pa.binary(), "packed": pa.binary()})
 _CUTS = "doc_id bigint, start bigint, end bigint"
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 )
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 13, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, window: int = 13, bucket_bytes: int = BUCKET_BYTES, tasks: int = TASKS
+) -> DataFrame:
     """Remove every word that a window covers whose words also start in a document with a smaller id.
 
     Windows are judged on the input. Repeats within one document stay, and so do texts shorter than a
     window. Of rows that share an id, the one with the longest text counts.
 
     Returns per document ``doc_id``, the kept words joined by spaces as ``text``, ``n_words``,
-    ``n_removed``, and the ranges of words ``removed``. ``bucket_bytes`` bounds memory, not the result.
+    ``n_removed``, and the ranges of words ``removed``. ``bucket_bytes`` bounds memory, not the result. The
+    buckets share that many ``tasks``, or one per shuffle partition if those are more.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -59,10 +68,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, bucket_byte
     kmers_per_bucket = packed_bytes / buckets / (window * _BYTES_PER_WORD)
     frequent = _frequent_minimisers(texts(documents), window, max(2, kmers_per_bucket / 4))
     unique = unique_texts(documents)
-    parcels = unique.mapInArrow(lambda batches: _send(batches, window, buckets, frequent), from_arrow_schema(_PARCELS))
+    tasks, schema = min(buckets, max(tasks, shuffle_partitions(documents.sparkSession))), from_arrow_schema(_PARCELS)
+    per_task = -(-buckets // tasks)
+    sent = unique.mapInArrow(lambda batches: _send(batches, window, tasks, frequent, per_task), schema)
+    parcels = sent.repartitionById(tasks, "address")
+    if per_task > 1:
+        divided = parcels.mapInArrow(lambda batches: _divide(batches, 2 * bucket_bytes), schema)
+        parcels = divided.sortWithinPartitions("address")
     cuts = (
-        parcels.repartitionById(buckets, "bucket")
-        .mapInArrow(lambda batches: _judge_bucket(batches, window, 2 * bucket_bytes), _CUTS)
+        parcels.mapInArrow(lambda batches: _judge_buckets(batches, window, 2 * bucket_bytes), _CUTS)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     )
@@ -71,14 +85,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, bucket_byte
 
 @dataclass(frozen=True)
 class _SuperKmers:
-    """Runs of words as ``packed`` strings, each with its document and the number of its first word there."""
+    """Runs of words as ``packed`` strings, each with its document, its first word's number there, and its bucket."""
 
     packed: pa.Array
     doc_ids: np.ndarray
     starts: np.ndarray
+    buckets: np.ndarray
 
     def __getitem__(self, which: np.ndarray) -> "_SuperKmers":
-        return _SuperKmers(self.packed.take(which), self.doc_ids[which], self.starts[which])
+        return _SuperKmers(self.packed.take(which), self.doc_ids[which], self.starts[which], self.buckets[which])
 
     @classmethod
     def of(cls, parts: list["_SuperKmers"]) -> "_SuperKmers":
@@ -86,8 +101,22 @@ class _SuperKmers:
             pa.concat_arrays([part.packed for part in parts]),
             np.concatenate([part.doc_ids for part in parts]),
             np.concatenate([part.starts for part in parts]),
+            np.concatenate([part.buckets for part in parts]),
         )
 
+    @classmethod
+    def unwrapped(cls, parcel: dict) -> "_SuperKmers":
+        doc_ids, starts, sizes, buckets = w.decompress(parcel["places"], 4)
+        return cls(w.binary_array(w.decompress_bytes(parcel["packed"]), w.offsets_of(sizes)), doc_ids, starts, buckets)
+
+    def parcels(self, addresses: np.ndarray) -> Iterator[dict]:
+        """Compress each run of super-k-mers with one address."""
+        data, offsets = w.buffers(self.packed)
+        places = np.array([self.doc_ids, self.starts, np.diff(offsets), self.buckets])
+        for start, end in pairwise(w.run_bounds(addresses).tolist()):
+            packed = w.compress_bytes(data[offsets[start] : offsets[end]])
+            yield {"address": int(addresses[start]), "places": w.compress(*places[:, start:end]), "packed": packed}
+
 
 def _minimisers(words: w.Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the first word and the minimiser of every window."""
@@ -123,9 +152,9 @@ def _frequent_minimisers(documents: DataFrame, window: int, least: float) -> np.
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int, frequent: np.ndarray
+    batches: Iterator[pa.RecordBatch], window: int, tasks: int, frequent: np.ndarray, buckets_per_task: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Yield for each slice of text one compressed parcel per bucket, and the cuts that are plain already."""
+    """Yield for each slice of text one compressed parcel per task, and the cuts that are plain already."""
     for batch in w.text_slices(batches, _BYTES_PER_MAILING):
         words = w.Words.of(batch["text"])
         hashes, owners = words.hashes(), words.owners
@@ -133,44 +162,66 @@ def _send(
         spread = np.isin(keys, frequent)
         keys[spread] = w.hash_runs(hashes, window)[starts[spread]].view(np.int64)
         bounds = _run_bounds(starts, keys, owners, window)
-        bucket = keys[bounds[:-1]] % buckets
-        order = np.argsort(bucket, kind="stable")
-        bucket, first, length = bucket[order], starts[bounds[:-1]][order], np.diff(bounds)[order] + window - 1
-        owner = owners[first]
-        kmers = _SuperKmers(words.joined(first, length), batch["doc_id"].to_numpy()[owner], first - words.bounds[owner])
+        bucket, task = np.divmod(keys[bounds[:-1]] % (tasks * buckets_per_task), tasks)
+        order = np.argsort(task, kind="stable")
+        task, first, length = task[order], starts[bounds[:-1]][order], np.diff(bounds)[order] + window - 1
+        doc_ids, first_words = batch["doc_id"].to_numpy()[owners[first]], first - words.bounds[owners[first]]
+        kmers = _SuperKmers(words.joined(first, length), doc_ids, first_words, bucket[order])
 
         copied = _later_copies(kmers.packed.dictionary_encode().indices.to_numpy(), kmers.doc_ids)
         cuts = _merged(kmers.doc_ids[copied], kmers.starts[copied], kmers.starts[copied] + length[copied])
-        parcels = [{"bucket": batch["doc_id"][0].as_py() % buckets, "places": w.compress(*cuts)}]
-
+        plain = {"address": batch["doc_id"][0].as_py() % tasks, "places": w.compress(*cuts)}
         sent = np.flatnonzero(~copied)
-        kmers, bucket = kmers[sent], bucket[sent]
-        data, offsets = w.buffers(kmers.packed)
-        for start, end in pairwise(w.run_bounds(bucket).tolist()):
-            places = kmers.doc_ids[start:end], kmers.starts[start:end], np.diff(offsets[start : end + 1])
-            packed = w.compress_bytes(data[offsets[start] : offsets[end]])
-            parcels.append({"bucket": int(bucket[start]), "places": w.compress(*places), "packed": packed})
-        yield pa.RecordBatch.from_pylist(parcels, _PARCELS)
+        yield pa.RecordBatch.from_pylist([plain, *kmers[sent].parcels(task[sent])], _PARCELS)
+
+
+def _each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (parcel for batch in batches for parcel in batch.to_pylist())
+
+
+def _divide(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Repack a task's parcels by bucket, ``limit`` bytes at a time."""
+
+    def repacked(kmers: _SuperKmers) -> pa.RecordBatch:
+        kmers = kmers[np.argsort(kmers.buckets, kind="stable")]
+        return pa.RecordBatch.from_pylist(list(kmers.parcels(kmers.buckets)), _PARCELS)
+
+    held, size = [], 0
+    for parcel in _each_parcel(batches):
+        if parcel["packed"] is None:
+            yield pa.RecordBatch.from_pylist([parcel], _PARCELS)
+            continue
+        held.append(_SuperKmers.unwrapped(parcel))
+        size += held[-1].packed.nbytes
+        if size > limit:
+            yield repacked(_SuperKmers.of(held))
+            held, size = [], 0
+    if held:
+        yield repacked(_SuperKmers.of(held))
+
+
+def _judge_buckets(batches: Iterator[pa.RecordBatch], window: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Yield the cuts of parcels that come in the order of their buckets."""
+    for _, parcels in groupby(_each_parcel(batches), itemgetter("address")):
+        for cuts in _judge_bucket(parcels, window, limit):
+            yield pa.record_batch(list(cuts), ["doc_id", "start", "end"])
 
 
-def _judge_bucket(batches: Iterator[pa.RecordBatch], window: int, limit: int) -> Iterator[pa.RecordBatch]:
+def _judge_bucket(parcels: Iterator[dict], window: int, limit: int) -> Iterator[Iterable[np.ndarray]]:
     """Yield the cuts of one bucket. Whenever it holds ``limit`` bytes, only what is still first is kept."""
-    held, size, names = [], 0, ["doc_id", "start", "end"]
-    for batch in batches:
-        for places, packed in zip(batch["places"].to_pylist(), batch["packed"].to_pylist(), strict=True):
-            doc_ids, starts, ends_or_sizes = w.decompress(places, 3)
-            if packed is None:
-                yield pa.record_batch([doc_ids, starts, ends_or_sizes], names)
-                continue
-            data = w.decompress_bytes(packed)
-            held.append(_SuperKmers(w.binary_array(data, w.offsets_of(ends_or_sizes)), doc_ids, starts))
-            size += len(data)
-            if size > limit:
-                cuts, first = _judge(_SuperKmers.of(held), window)
-                yield pa.record_batch(list(cuts), names)
-                held, size, limit = [first], first.packed.nbytes, max(limit, 2 * first.packed.nbytes)
+    held, size = [], 0
+    for parcel in parcels:
+        if parcel["packed"] is None:
+            yield w.decompress(parcel["places"], 3)
+            continue
+        held.append(_SuperKmers.unwrapped(parcel))
+        size += held[-1].packed.nbytes
+        if size > limit:
+            cuts, first = _judge(_SuperKmers.of(held), window)
+            yield cuts
+            held, size, limit = [first], first.packed.nbytes, max(limit, 2 * first.packed.nbytes)
     if held:
-        yield pa.record_batch(list(_judge(_SuperKmers.of(held), window)[0]), names)
+        yield _judge(_SuperKmers.of(held), window)[0]
 
 
 def _judge(kmers: _SuperKmers, window: int) -> tuple[tuple[np.ndarray, ...], _SuperKmers]:

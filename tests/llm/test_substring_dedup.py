@@ -31,11 +31,12 @@ def check(corpus, rows, window, **options):
     assert found == brute_force(rows, window)
 
 
-def test_odd_documents_and_shared_passages(corpus):
+@pytest.mark.parametrize("options", [{}, {"bucket_bytes": 3000, "tasks": 1}], ids=["one level", "two levels"])
+def test_odd_documents_and_shared_passages(corpus, options):
     passage = prose(1, 60)
     sharing = [(100 + n, f"{prose(n + 50, n)} {passage} {prose(n + 500, 20)} {passage}") for n in range(40)]
     one_short = [(300, prose(2, 13)), (301, f"x {prose(2, 12)} y"), (302, f"x {prose(2, 13)} y")]
-    check(corpus, [*odd_documents(), *sharing, *one_short], 13)
+    check(corpus, [*odd_documents(), *sharing, *one_short], 13, **options)
 
 
 @pytest.mark.parametrize("window", [1, 2, 7])
@@ -49,16 +50,22 @@ def test_a_bucket_holds_little_of_a_passage_that_many_tasks_send(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_judge", lambda kmers, k: sizes.append(len(kmers.starts)) or judge(kmers, k))
     batches = [pa.record_batch({"doc_id": [n], "text": [prose(1, 13)]}) for n in reversed(range(200))]
     parcels = substring_dedup._send(batches, 13, 1, np.empty(0, np.int64))
-    cuts = pa.Table.from_batches(substring_dedup._judge_bucket(parcels, 13, limit=500)).to_pylist()
+    cuts = pa.Table.from_batches(substring_dedup._judge_buckets(parcels, 13, limit=500)).to_pylist()
     assert {tuple(cut.values()) for cut in cuts} == {(n, 0, 13) for n in range(1, 200)}
     assert max(sizes) < 10
 
 
+def test_parcels_stay_as_large_however_many_buckets_there_are():
+    batch = pa.record_batch({"doc_id": list(range(100)), "text": [prose(n, 2000) for n in range(100)]})
+    few, many = (next(substring_dedup._send([batch], 13, 256, np.empty(0, np.int64), each)) for each in (1, 2000))
+    assert len(few) == len(many) and many.nbytes < 1.1 * few.nbytes
+
+
 def test_equal_hashes_of_different_words_remove_nothing(monkeypatch):
     monkeypatch.setattr(substring_dedup.w, "hash_values", lambda values: np.zeros(len(values), np.uint64))
     batch = pa.record_batch({"doc_id": [1, 2, 3], "text": ["a b c", "d e f", "x a b c"]})
     parcels = substring_dedup._send([batch], 3, 1, np.empty(0, np.int64))
-    cuts = pa.Table.from_batches(substring_dedup._judge_bucket(parcels, 3, limit=500))
+    cuts = pa.Table.from_batches(substring_dedup._judge_buckets(parcels, 3, limit=500))
     assert cuts.to_pylist() == [{"doc_id": 3, "start": 1, "end": 4}]
 
 
