@@ -6,14 +6,17 @@ and one smoothing, so the difference of their losses says how much a text is lik
 common its words are. Each document is scored without its own counts, so being in the target gives it no
 advantage.
 
-The counts are never gathered in one place. Documents are dealt into groups of bounded size. A group sends
-its own counts of each n-gram to the bucket that owns it, and gets back the sums over all groups. However
-frequent an n-gram is, it thus travels once per group.
+The counts are never gathered in one place. Documents are dealt into groups of bounded size, and each group
+also owns a share of the n-grams. A group sends its own counts of each n-gram towards the owner, and gets back
+the sums over all groups. However frequent an n-gram is, it thus travels once per group. Where there are many
+groups, counts travel in hops, each of which settles one digit of the owner's number and adds up what meets
+there. So a group never writes more than a few hundred messages, and these stay large.
 
 Nor is the vocabulary gathered. The commonest words are broadcast and travel as short ids, and all others as
 their 64-bit hashes. A word outside the vocabulary occurs in just one document, whose group is told of it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +35,7 @@ from roadflow.session import stash
 BROADCAST_WORDS = 1 << 20
 TOKENS_PER_GROUP = 750_000
 SMOOTHING = 100.0
+FAN_OUT = 512
 
 # Id 0 stands for no word, so that a unigram is a bigram without a context, and 0 itself counts all tokens.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
@@ -43,7 +47,7 @@ _WORD_COUNTS = pa.schema({"word": pa.int64(), "uses": pa.int64(), "doc_id": pa.i
 _ENCODED = pa.schema(
     {"doc_id": pa.int64(), "length": pa.int32(), "hash": pa.int64(), "ids": pa.binary(), "others": pa.binary()}
 )
-_MESSAGES = pa.schema({"group": pa.int32(), "bucket": pa.int32(), "counts": pa.binary()})
+_MESSAGES = pa.schema({"sender": pa.int32(), "receiver": pa.int32(), "counts": pa.binary()})
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -61,6 +65,7 @@ def cross_entropy_difference(
     broadcast_words: int = BROADCAST_WORDS,
     smoothing: float = SMOOTHING,
     tokens_per_group: int = TOKENS_PER_GROUP,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every document against those whose ``doc_id`` is among ``target_ids``.
 
@@ -74,12 +79,16 @@ def cross_entropy_difference(
     adding one. Without target documents the target model is uniform. Of rows that share an id, all add to
     the vocabulary, but only the longest text is modelled and scored.
 
-    At most ``broadcast_words`` words get a short id. That makes the shuffles smaller and changes no score.
+    At most ``broadcast_words`` words get a short id, and a group writes to at most ``fan_out`` others per hop.
+    Neither changes a score.
     """
+    if fan_out < 2:
+        raise ValueError("a group must be able to write to two others")
     counts = _word_counts(texts(documents))
     known = F.col("word").isNotNull() & (F.col("uses") > 1)
     tokens, vocabulary = counts.agg(F.sum("uses"), F.count_if(known)).first()
-    groups = groups_for(documents, tokens or 0, tokens_per_group)
+    hop = _Hop.first(groups_for(documents, tokens or 0, tokens_per_group), fan_out)
+    groups = hop.groups
     shared = documents.sparkSession.sparkContext.broadcast(_commonest(counts.filter(known), broadcast_words))
     symbols = vocabulary + _FIRST_WORD - 1
     group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("group")
@@ -92,14 +101,66 @@ def cross_entropy_difference(
     members = encoded.unionByName(marks, True).unionByName(unknown, True).select("*", group)
     members = members.repartitionById(groups, "group").groupBy("group")
 
-    messages = from_arrow_schema(_MESSAGES)
-    reports = members.applyInArrow(lambda table: _report(table, groups), messages)
-    answers = reports.repartitionById(groups, "bucket").groupBy("bucket").applyInArrow(_add_up, messages)
-    return members.cogroup(answers.repartitionById(groups, "group").groupBy("group")).applyInArrow(
-        lambda table, totals: _score(table, totals, groups, symbols, smoothing), from_arrow_schema(_SCORES)
+    reports = members.applyInArrow(lambda table: _report(table, hop), from_arrow_schema(_MESSAGES))
+    return members.cogroup(_answers(reports, hop)).applyInArrow(
+        lambda table, totals: _score(table, totals, hop, symbols, smoothing), from_arrow_schema(_SCORES)
     )
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """A step between ``groups`` whose numbers, in base ``width``, differ only in the digit that is worth ``place``."""
+
+    groups: int
+    width: int
+    place: int = 1
+
+    @classmethod
+    def first(cls, least_groups: int, fan_out: int) -> "_Hop":
+        hops = max(1, math.ceil(math.log(least_groups, fan_out)))
+        width = min(math.ceil(least_groups ** (1 / hops)), fan_out)
+        return cls(width**hops, width)
+
+    def following(self) -> "_Hop | None":
+        place = self.place * self.width
+        return _Hop(self.groups, self.width, place) if place < self.groups else None
+
+    def sorted(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the order in which n-grams are sent, and in that order this digit of their owners."""
+        context, word = ngrams.view(np.uint64)
+        digits = w.scramble(w.scramble(context) + word) // np.uint64(self.place) % np.uint64(self.width)
+        order = np.argsort(digits.astype(np.min_scalar_type(self.width)), kind="stable")
+        return order, digits[order]
+
+    def reports(self, sender: int, ngrams: np.ndarray, digits: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Write one message per digit, with the ``sorted`` n-grams and their counts in the target and in all."""
+        contexts, words = ngrams
+        others = sender - sender // self.place % self.width * self.place
+        reports = [
+            {
+                "sender": sender,
+                "receiver": others + int(digits[start]) * self.place,
+                "counts": w.compress(np.diff(contexts[start:end], prepend=0), words[start:end], *counts[:, start:end]),
+            }
+            for start, end in pairwise(w.run_bounds(digits).tolist())
+        ]
+        return pa.Table.from_pylist(reports, _MESSAGES)
+
+
+def _answers(reports: DataFrame, hop: _Hop) -> GroupedData:
+    """Answer each report with the sums over all groups, and group the answers by who asked."""
+    messages, onward = from_arrow_schema(_MESSAGES), hop.following()
+    received = reports.repartitionById(hop.groups, "receiver").groupBy("receiver")
+    if onward:
+        passed_on = received.applyInArrow(lambda table: _Inbox.of(table).passed_on(onward), messages)
+        answers = received.cogroup(_answers(passed_on, onward)).applyInArrow(
+            lambda table, totals: _Inbox.of(table).passed_back(totals, onward), messages
+        )
+    else:
+        answers = received.applyInArrow(lambda table: _Inbox.of(table).answered(), messages)
+    return answers.repartitionById(hop.groups, "sender").groupBy("sender")
+
+
 def _token_hashes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = w.Words.of(values)
     lower = pc.utf8_lower(words.spaced.cast(pa.large_string()))
@@ -165,7 +226,7 @@ class _Group:
     """The tokens of a group of documents.
 
     ``ngrams`` has a row for the contexts and one for the words of its distinct n-grams, in order of their
-    ``buckets``. ``uses`` has a row for the empty n-gram, one for unigrams and one for bigrams, and says which
+    ``digits``. ``uses`` has a row for the empty n-gram, one for unigrams and one for bigrams, and says which
     n-gram ends at each token.
     """
 
@@ -173,11 +234,11 @@ class _Group:
     in_target: np.ndarray
     owners: np.ndarray
     ngrams: np.ndarray
-    buckets: np.ndarray
+    digits: np.ndarray
     uses: np.ndarray
 
     @classmethod
-    def of(cls, members: pa.Table, buckets: int) -> "_Group":
+    def of(cls, members: pa.Table, hop: _Hop) -> "_Group":
         """Read documents, and rows without ``ids`` that name an ``unknown`` word or else mark the target."""
         rows = members.filter(pc.is_valid(members["ids"])).sort_by([(key, "ascending") for key in _ORDER])
         rows = rows.take(w.run_bounds(rows["doc_id"].to_numpy())[:-1])
@@ -195,52 +256,79 @@ class _Group:
         unigrams = np.r_[empty[:1], words]
         ngrams = np.hstack([[np.zeros_like(unigrams), unigrams], words[np.array(np.divmod(pairs, len(words)))]])
         uses = np.r_[empty, 1 + codes, len(unigrams) + pair_uses]
-        context, word = ngrams.view(np.uint64)
-        bucket = (w.scramble(w.scramble(context) + word) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
+        order, digits = hop.sorted(ngrams)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         owners = np.repeat(np.arange(len(rows)), np.diff(offsets) // 4)
-        return cls(doc_ids, in_target, owners, ngrams[:, order], bucket[order], places[uses].reshape(3, -1))
+        return cls(doc_ids, in_target, owners, ngrams[:, order], digits, places[uses].reshape(3, -1))
 
 
-def _report(members: pa.Table, buckets: int) -> pa.Table:
-    """Tell each bucket how often this group has its n-grams, in the target and in all."""
-    group = _Group.of(members, buckets)
+def _report(members: pa.Table, hop: _Hop) -> pa.Table:
+    """Tell how often this group has its n-grams, in the target and in all."""
+    group = _Group.of(members, hop)
     everywhere = np.bincount(group.uses.ravel())
     in_target = np.bincount(group.uses[:, group.in_target[group.owners]].ravel(), minlength=len(everywhere))
-    contexts, words = group.ngrams
-    reports = [
-        {
-            "group": members["group"][0].as_py(),
-            "bucket": int(group.buckets[start]),
-            "counts": w.compress(
-                np.diff(contexts[start:end], prepend=0), words[start:end], in_target[start:end], everywhere[start:end]
-            ),
-        }
-        for start, end in pairwise(w.run_bounds(group.buckets).tolist())
-    ]
-    return pa.Table.from_pylist(reports, _MESSAGES)
-
-
-def _add_up(reports: pa.Table) -> pa.Table:
-    """Answer each report with the sums over all groups, in the order of its n-grams."""
-    parts = [w.decompress(counts, 4) for counts in reports["counts"].to_pylist()]
-    contexts = pc.dictionary_encode(np.concatenate([np.cumsum(part[0]) for part in parts]))
-    words = pc.dictionary_encode(np.concatenate([part[1] for part in parts]))
-    pairs = contexts.indices.to_numpy().astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
-    _, ngram = np.unique(pairs, return_inverse=True)
-    totals = [np.bincount(ngram, np.concatenate([part[model] for part in parts]))[ngram] for model in (2, 3)]
-    bounds = w.offsets_of(np.array([part.shape[1] for part in parts])).tolist()
-    answers = [w.compress(*(total[start:end] for total in totals)) for start, end in pairwise(bounds)]
-    return pa.table([reports["group"], reports["bucket"], pa.array(answers, pa.binary())], _MESSAGES)
-
-
-def _score(members: pa.Table, answers: pa.Table, buckets: int, symbols: int, smoothing: float) -> pa.Table:
+    return hop.reports(members["group"][0].as_py(), group.ngrams, group.digits, np.array([in_target, everywhere]))
+
+
+@dataclass(frozen=True)
+class _Inbox:
+    """The ``reports`` that one group has received: their distinct ``ngrams`` and the summed ``counts`` of these.
+
+    ``listed`` says for each report which n-grams it is about.
+    """
+
+    reports: pa.Table
+    ngrams: np.ndarray
+    counts: np.ndarray
+    listed: list[np.ndarray]
+
+    @classmethod
+    def of(cls, reports: pa.Table) -> "_Inbox":
+        parts = [w.decompress(counts, 4) for counts in reports["counts"].to_pylist()]
+        contexts = pc.dictionary_encode(np.concatenate([np.cumsum(part[0]) for part in parts]))
+        words = pc.dictionary_encode(np.concatenate([part[1] for part in parts]))
+        pairs = contexts.indices.to_numpy().astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
+        distinct, ngram = np.unique(pairs, return_inverse=True)
+        context, word = np.divmod(distinct, len(words.dictionary))
+        return cls(
+            reports,
+            np.array([contexts.dictionary.to_numpy()[context], words.dictionary.to_numpy()[word]]),
+            np.array([np.bincount(ngram, np.concatenate([part[model] for part in parts])) for model in (2, 3)]),
+            np.split(ngram, np.cumsum([part.shape[1] for part in parts])[:-1]),
+        )
+
+    def answered(self, totals: np.ndarray | None = None) -> pa.Table:
+        """Answer each report in the order of its n-grams. Their owner's own sums are the totals."""
+        totals = self.counts if totals is None else totals
+        answers = pa.array([w.compress(*totals.take(ngrams, axis=1)) for ngrams in self.listed], pa.binary())
+        return pa.table([self.reports["sender"], self.reports["receiver"], answers], _MESSAGES)
+
+    def passed_on(self, hop: _Hop) -> pa.Table:
+        order, digits = self._sorted(hop)
+        return hop.reports(self.reports["receiver"][0].as_py(), self.ngrams[:, order], digits, self.counts[:, order])
+
+    def passed_back(self, answers: pa.Table, hop: _Hop) -> pa.Table:
+        totals = np.empty(self.counts.shape, np.int64)
+        totals[:, self._sorted(hop)[0]] = _totals(answers)
+        return self.answered(totals)
+
+    def _sorted(self, hop: _Hop) -> tuple[np.ndarray, np.ndarray]:
+        # The order must be the same on the way back, in whatever order the reports are read then.
+        by_value = np.lexsort(self.ngrams[::-1])
+        order, digits = hop.sorted(self.ngrams.take(by_value, axis=1))
+        return by_value[order], digits
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """Join the answers to one sender's reports, which gives the order in which it sent the n-grams."""
+    return np.hstack([w.decompress(counts, 2) for counts in answers.sort_by("receiver")["counts"].to_pylist()])
+
+
+def _score(members: pa.Table, answers: pa.Table, hop: _Hop, symbols: int, smoothing: float) -> pa.Table:
     if not len(answers):
         return _SCORES.empty_table()
-    group = _Group.of(members, buckets)
-    totals = np.hstack([w.decompress(counts, 2) for counts in answers.sort_by("bucket")["counts"].to_pylist()])
+    group, totals = _Group.of(members, hop), _totals(answers)
     tokens = np.bincount(group.owners)
     own = [tokens[group.owners]]
     for uses in group.uses[1:]:
