@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.session import shuffle_partitions
+from roadflow.session import shuffle_partitions, stash
 
 BLANKS = r"\x20\x09-\x0D"
 
+_BROADCAST_FILES = 4_000_000
+
 
 def text() -> Column:
     """The text of a document: empty where it is null, and with U+FFFD for bytes that are no UTF-8."""
@@ -68,6 +70,17 @@ def broadcast_within(rows: DataFrame, size: int, limit: int) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows
 
 
+def with_written_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0, file by file in the order in which Spark names them."""
+    file = rows.metadataColumn("_metadata")
+    earlier = Window.orderBy(F.length("name"), "name", "file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(file["file_name"].alias("name"), F.xxhash64(file["file_path"]).alias("file")).count()
+    firsts = stash(sizes.select("file", F.zeroifnull(F.sum("count").over(earlier)).alias("first")))
+    placed = rows.select(whole_row(), F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("index"))
+    numbered = placed.join(broadcast_within(firsts, firsts.count(), _BROADCAST_FILES), "file")
+    return numbered.select(F.col("row").withField(name, F.col("first") + F.col("index")).alias("row")).select("row.*")
+
+
 def with_sums_before(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
     """Add, for each of ``values``, its sum over the earlier rows of the same group.
 

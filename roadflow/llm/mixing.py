@@ -64,17 +64,19 @@ class Mix:
     def documents(self, documents: DataFrame) -> DataFrame:
         """Return each document, whole and with all its columns, once for each time that the mix takes it.
 
+        The rows are in training order, and written as Parquet they keep it; see ``corpus.with_written_order``.
         The one document within which a source reaches its target is taken if that comes at least as near to
         the target as leaving it out, and keeps the source within ``max_repeats``. A source thus misses its
         planned words by half that document at most, or by less than all of it where the cap decides.
         """
-        uses = self.pieces.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("taken"))
+        begins = F.min(F.struct("slot", "offset")).alias("begins")
+        uses = self.pieces.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("taken"), begins)
         targets = self.targets.withColumnRenamed("source", "of")
         uses = uses.join(self.sizes, "doc_id").join(targets, F.col("source").eqNullSafe(F.col("of")))
         rest = F.col("size") - F.col("taken")
         within_cap = F.round("target") + rest <= F.col("source_size") * self.max_repeats
-        whole = uses.filter((rest == 0) | ((rest <= F.col("taken")) & within_cap)).select("doc_id")
-        return _one_row_per_id(documents, whole_row()).join(whole, "doc_id").select("row.*")
+        whole = uses.filter((rest == 0) | ((rest <= F.col("taken")) & within_cap)).select("doc_id", "begins.*")
+        return _one_row_per_id(documents, whole_row()).join(whole, "doc_id").orderBy("slot", "offset").select("row.*")
 
 
 def plan_mix(

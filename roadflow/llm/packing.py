@@ -2,8 +2,9 @@
 
 A sequence is filled greedily with the longest pieces that fit. Its shortest piece is then exchanged for
 two unpacked ones if these fill the freed room more tightly (Friesen and Langston, 'Analysis of a compound
-bin packing algorithm', 1991). Pieces are dealt at random into shards of bounded size, each packed by one
-task. A shard has thousands of sequences, and dividing the work costs it less than one of them.
+bin packing algorithm', 1991). Pieces are dealt into shards of bounded size, each packed by one task: at random,
+or as stretches of a training order. A shard has thousands of sequences, and dividing the work costs it less
+than one of them.
 """
 
 import math
@@ -22,39 +23,45 @@ PIECES_PER_SHARD = 20_000
 TOKENS_PER_SHARD = 8_000_000
 
 
-def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD, order: str | None = None
+) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset`` there, so that few sequences of ``capacity`` hold all.
 
     Rows need a ``length`` from 1 to ``capacity``; any other is an error, as no row is ever dropped. Offsets
     leave no gaps. All other columns, such as those of ``token_pieces``, are carried along, but for
-    ``sequence_id`` and ``offset``, which are replaced. Equal rows are packed as separate pieces.
+    ``sequence_id`` and ``offset``, which are replaced. Equal rows are packed as separate pieces, and of equally
+    long ones the one that comes last is placed first.
+
+    ``order`` names a column that numbers the documents from 0, without large gaps. A sequence then holds only
+    pieces from one stretch of that order, and sequence ids rise with the place of their longest piece.
     """
     carried = pieces.drop("sequence_id", "offset")
     # Numbers are written down before use, so that a task that runs again sees the same ones.
-    rows = stash(
-        carried.select(F.monotonically_increasing_id().alias("number"), F.col("length").cast("long"), whole_row())
-    )
+    number = F.col(order).cast("long") if order else F.monotonically_increasing_id()
+    rows = stash(carried.select(number.alias("number"), F.col("length").cast("long"), whole_row()))
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    count, tokens, misfits = rows.agg(F.count("*"), F.sum("length"), F.count_if(~fits)).first()
+    count, tokens, misfits, last = rows.agg(F.count("*"), F.sum("length"), F.count_if(~fits), F.max("number")).first()
     if misfits:
         raise ValueError(f"{misfits} pieces have no length from 1 to {capacity}")
     shards = max(1, math.ceil(count / pieces_per_shard), math.ceil((tokens or 0) / TOKENS_PER_SHARD))
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        by_number = np.argsort(shard["number"].to_numpy())
+        by_number = np.argsort(shard["number"].to_numpy(), kind="stable")
         lengths = shard["length"].to_numpy()[by_number]
-        sequences = list(best_two_fit(lengths.tolist(), capacity))
-        order, sizes = np.concatenate(sequences), [len(sequence) for sequence in sequences]
-        before = np.cumsum(lengths[order]) - lengths[order]
+        sequences = sorted(best_two_fit(lengths.tolist(), capacity))
+        placing, sizes = np.concatenate(sequences), [len(sequence) for sequence in sequences]
+        before = np.cumsum(lengths[placing]) - lengths[placing]
         return pa.table(
             {
-                "row": shard["row"].take(by_number[order]),
-                "sequence_id": np.repeat(np.arange(len(sizes)), sizes) * shards + key[0].as_py(),
+                "row": shard["row"].take(by_number[placing]),
+                "sequence_id": (key[0].as_py() << 32) + np.repeat(np.arange(len(sizes)), sizes),
                 "offset": before - np.repeat(before[np.cumsum(sizes) - sizes], sizes),
             }
         )
 
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int"))
+    shard = F.expr(f"number div {(last or 0) // shards + 1}") if order else F.xxhash64("number")
+    sharded = rows.withColumn("shard", F.pmod(F.zeroifnull(shard), F.lit(shards)).cast("int"))
     placed = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
         pack_shard, rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
     )

@@ -1,5 +1,7 @@
 """The production settings that the named queries and the corpus pipeline share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadflow.llm.mixing import Mix, plan_mix, repeating_weights
@@ -22,7 +24,7 @@ def mix(documents: DataFrame) -> Mix:
     return plan_mix(documents, repeating_weights(documents, SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)
 
 
-def pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def pieces(documents: DataFrame, tokenizer_folder: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """Tokenize documents into pieces of at most one sequence."""
     path = tokenizer_file(TOKENIZER, tokenizer_folder)
-    return token_pieces(documents, path, END_ID, SEQUENCE_LENGTH, word_by_word=True)
+    return token_pieces(documents, path, END_ID, SEQUENCE_LENGTH, word_by_word=True, carried=carried)

@@ -1,7 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -26,13 +26,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int, word_by_word: bool = False
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    max_length: int,
+    word_by_word: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each row, append ``end_id``, and cut only what is longer than ``max_length``.
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` (the ids before it), ``length``, and ``ids`` as
     little-endian unsigned 32-bit numbers. An empty text is one piece that holds only ``end_id``. Rows
-    that share an id each get their own pieces. No special tokens are added.
+    that share an id each get their own pieces. No special tokens are added. The ``carried`` columns follow.
 
     ``tokenizer_path`` is a ``tokenizers`` file, which only the submitting program needs to see. If the
     tokenizer drops white space, ``word_by_word`` gives the same ids several times faster, since a task
@@ -58,10 +63,13 @@ def token_pieces(
                     "start": piece * max_length,
                     "length": np.diff(offsets),
                     "ids": w.binary_array(ids, offsets * ID_TYPE.itemsize).cast(pa.binary()),
+                    **{name: batch[name].take(np.repeat(np.arange(len(batch)), pieces)) for name in carried},
                 }
             )
 
-    return texts(documents).mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    more = "".join(f", {name} {kind}" for name, kind in documents.select(*carried).dtypes)
+    schema = f"doc_id bigint, piece int, start bigint, length bigint, ids binary{more}"
+    return texts(documents, *carried).mapInArrow(tokenize, schema)
 
 
 def _load(definition: str) -> Tokenizer:

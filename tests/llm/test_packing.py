@@ -1,6 +1,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,37 @@ def test_every_piece_is_packed_once_and_fits(lengths):
     assert all(sum(lengths[piece] for piece in sequence) <= 30 for sequence in sequences)
 
 
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_sequences_equal_those_of_trying_all_pairs(lengths):
+    left, expected = sorted(lengths), []
+    while left:
+        sequence = []
+        while fitting := [length for length in left if length <= 30 - sum(sequence)]:
+            sequence.append(fitting[-1])
+            left.remove(fitting[-1])
+        pairs = [pair for pair in combinations(left, 2) if sequence[-1] < sum(pair) <= 30 - sum(sequence[:-1])]
+        if pairs and len(sequence) > 1:
+            pair = max(pairs, key=lambda pair: (sum(pair), pair))
+            left = sorted([*left, sequence.pop()])
+            for length in reversed(pair):
+                sequence.append(length)
+                left.remove(length)
+        expected.append(sequence)
+    assert [[lengths[piece] for piece in sequence] for sequence in best_two_fit(lengths, 30)] == expected
+
+
+def test_of_equally_long_pieces_the_last_is_placed_first():
+    assert list(best_two_fit([5, 5, 5, 5], 10)) == [[3, 2], [1, 0]]
+
+
+def test_sequences_follow_a_given_order_stretch_by_stretch(corpus):
+    rng = random.Random(0)
+    rows = [(place, rng.randint(1, 200)) for place in rng.sample(range(1000), 1000)]
+    packed = pack(corpus(rows, "place bigint, length int"), 256, 100, "place").sort("sequence_id", "offset").collect()
+    stretches, leads = [row.place // 100 for row in packed], [row.place for row in packed if row.offset == 0]
+    assert (len(packed), stretches, leads) == (1000, sorted(stretches), sorted(leads))
+
+
 def test_shards_pack_tightly_without_gaps(corpus):
     rng = random.Random(0)
     rows = [(n % 900, rng.randint(1, 200), "kept", -1) for n in range(3000)] + [(None, 256, None, -1)] * 2

@@ -1,12 +1,18 @@
+import logging
+import struct
+import zlib
 from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from roadflow.llm import queries, queries_sql, recipe
-from tests.llm.samples import odd_documents, tuples, whole_uses, words_of
+from roadflow.llm import packing, queries, queries_sql, recipe
+from roadflow.llm.tokenizing import tokenizer_file
+from tests.llm.samples import identified, odd_documents, prose, tuples, whole_uses, words_of
 
 
 @pytest.mark.parametrize("name", ["exact_duplicates", "repeated_passages", "nearest_embeddings"])
@@ -37,12 +43,25 @@ def test_every_document_gets_a_row(spark, sample, query):
 
 
 @pytest.mark.parametrize("query", [queries.source_mix, queries.formatted_chats])
-def test_built_in_functions_suffice(spark, sample, query):
-    rows = query(spark, sample)
-    assert rows.count() > 0
-    assert not any(
-        name in rows._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow", "Pandas")
-    )
+def test_built_in_functions_suffice_in_every_step(monkeypatch, capsys, spark, sample, tmp_path, query):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: self._df.explain() or write(self, *a, **k))
+    query(spark, sample).write.parquet(str(tmp_path / "result"))
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 2 and spark.read.parquet(str(tmp_path / "result")).count() > 0
+    assert not any(name in plans for name in ("Python", "Arrow", "Pandas", "ExistingRDD"))
+
+
+def test_each_piece_has_the_checksum_of_its_ids(spark, corpus, tmp_path):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER)), []
+    for doc_id, text, *_ in identified(odd_documents()):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for start in range(0, len(ids), 4096):
+            piece = ids[start : start + 4096]
+            expected.append((doc_id, start, zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))))
+    corpus(odd_documents()).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.packed_sequences(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "start", "ids_crc32") == sorted(expected, key=repr)
 
 
 def test_the_sample_packs_into_hardly_more_sequences_than_its_tokens_need(spark, sample):
@@ -85,14 +104,35 @@ def test_the_pipeline_on_odd_rows(spark, corpus, tmp_path):
     assert {row.doc_id for row in packed} == {row.doc_id for row in mixed} != set()
 
 
+def test_every_beginning_of_the_packed_sequences_has_the_weights(monkeypatch, spark, corpus, tmp_path):
+    monkeypatch.setattr(packing, "TOKENS_PER_SHARD", 60_000)
+    documents = corpus([(n, prose(n, 50 + n % 200), "en", "abc"[n // 1000]) for n in range(3000)])
+    corpus_pipeline.mix_sources(spark, documents, "").write.parquet(str(tmp_path / "mixed"))
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    pieces = packed.orderBy("sequence_id", "offset").select(F.expr("doc_id div 1000"), "length").collect()
+    # The first source stops at twice its size, and the others share the rest two to one.
+    shares, seen = (12 / 27, 10 / 27, 5 / 27), Counter()
+    for source, tokens in pieces:
+        seen[source] += tokens
+        assert all(abs(seen[source] - share * seen.total()) < 25_000 for source, share in enumerate(shares))
+    assert seen.total() > 2_000_000
+
+
+def test_a_corpus_without_any_language_label_is_refused(spark, corpus):
+    with pytest.raises(ValueError, match="no document has a lang"):
+        corpus_pipeline.keep_identified_languages(spark, corpus([(1, "some words", None, "a")]), "")
+
+
 def test_the_pipeline_on_no_documents(spark, corpus, tmp_path):
     corpus([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_the_pipeline_leaves_nothing_but_its_result(spark, corpus, shared, tmp_path):
+def test_the_pipeline_leaves_nothing_but_its_result_and_logs_what_goes(spark, corpus, shared, tmp_path, caplog):
     corpus(odd_documents()).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    with caplog.at_level(logging.INFO, "corpus_pipeline"):
+        packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert caplog.messages[:2] == ["language_id is given 14 rows", "language_id passes on 10 rows"]
     assert len(list(shared.iterdir())) == 1
     assert packed.count() > 0
     assert queries.table(spark, str(tmp_path), "documents").count() == len(odd_documents())
