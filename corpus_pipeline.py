@@ -3,27 +3,37 @@
 Each stage takes all that the one before kept. Its result is written as Parquet and read again, so a lost
 executor costs the work of one stage at most. All stages but the last return the documents' own columns.
 Null texts are empty, rows without an id go in the first stage, and an empty table gives an empty result.
+``run`` logs how many rows each stage was given and how many it passed on.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm import recipe
+from roadflow.llm.corpus import identified, with_written_order
 from roadflow.llm.exact_dedup import drop_exact_duplicates
 from roadflow.llm.language_id import fit_languages, keep_known_languages
 from roadflow.llm.packing import pack
 from roadflow.llm.queries import table
 from roadflow.llm.simhash import drop_near_duplicates
-from roadflow.session import stash_outcome
+from roadflow.session import stash, stash_outcome
+
+log = logging.getLogger(__name__)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the documents without letters or in none of them.
 
-    A document need not have a ``lang`` to stay, but if none has, no language is known and all go.
+    A document need not have a ``lang`` to stay. If none has one, no language is known and the stage would
+    reject the whole corpus, so that raises a ``ValueError``.
     """
-    return keep_known_languages(docs, fit_languages(docs), recipe.MIN_LANGUAGE_SCORE)
+    model = fit_languages(docs)
+    if not model.languages and not identified(docs).isEmpty():
+        raise ValueError("no document has a lang to learn from")
+    return keep_known_languages(docs, model, recipe.MIN_LANGUAGE_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +49,23 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source, null included, to its weight. A document that is taken twice gets two rows.
 
-    Texts stay whole, so a source ends at the edge of a document that is nearest to its target.
+    Texts stay whole, so a source ends at the edge of a document that is nearest to its target. The rows
+    are in training order, every stretch of which has close to the weights.
     """
     return recipe.mix(docs).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the token ids of every row, piece by piece, with each piece's sequence and offset."""
-    return pack(recipe.pieces(docs), recipe.SEQUENCE_LENGTH)
+    """Return the token ids of every row, piece by piece, with each piece's sequence and offset.
+
+    Sequence ids follow the order in which the rows were written, which each row's ``place`` shows.
+    """
+    try:
+        placed = with_written_order(docs, "place")
+    except AnalysisException:
+        # Rows that do not come straight from files get their order by being written.
+        placed = with_written_order(stash(docs), "place")
+    return pack(recipe.pieces(placed, carried=["place"]), recipe.SEQUENCE_LENGTH, order="place")
 
 
 STAGES = [
@@ -68,7 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     def after(stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
         if not stages:
             return table(spark, sf_dir, "documents")
-        *earlier, (_, last) = stages
-        return stash_outcome(spark, lambda: last(spark, after(earlier), sf_dir))
+        *earlier, (name, last) = stages
+
+        def apply() -> DataFrame:
+            docs = after(earlier)
+            log.info("%s is given %d rows", name, docs.count())
+            return last(spark, docs, sf_dir)
+
+        outcome = stash_outcome(spark, apply)
+        log.info("%s passes on %d rows", name, outcome.count())
+        return outcome
 
     return after(STAGES)
