@@ -1,6 +1,13 @@
+from collections import Counter
+from statistics import pstdev
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from roadflow.llm import quality
 from roadflow.llm.boosting import BoostedTrees
 from roadflow.llm.quality import STATISTICS, document_statistics, fit_quality_model, score_quality
 from tests.llm.samples import identified, odd_documents, prose
@@ -24,6 +31,58 @@ def test_trees_learn_an_interaction_and_flat_traversal_follows_them():
     assert predicted[0] == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_each_split_is_the_best_that_trying_all_thresholds_finds():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(0, 8, (600, 3)).astype(float)
+    labels = (rng.random(600) < (rows[:, 0] * rows[:, 2] + rows[:, 1]) / 50).astype(float)
+    model = BoostedTrees.fit(rows, labels, trees=3, depth=2, rate=0.5)
+    margins = np.full(600, model.base)
+    for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves, strict=True):
+        likely = 1 / (1 + np.exp(-margins))
+
+        def step(side, likely=likely):
+            return (labels - likely)[side].sum() / ((likely * (1 - likely))[side].sum() + 1)
+
+        def worth(members, right, likely=likely):
+            return sum(step(side) * (labels - likely)[side].sum() for side in (members & ~right, members & right))
+
+        nodes = [np.ones(600, bool)]
+        for node in range(3):
+            members, right = nodes[node], rows[:, features[node]] > thresholds[node]
+            others = [worth(members, rows[:, feature] > value) for feature in range(3) for value in range(8)]
+            assert worth(members, right) == pytest.approx(max(others))
+            nodes += [members & ~right, members & right]
+        assert leaves == pytest.approx([0.5 * step(members) for members in nodes[3:]])
+        margins += sum(leaf * members for leaf, members in zip(leaves, nodes[3:], strict=True))
+    assert model.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def plain_statistics(text: bytes) -> list[float]:
+    def share(count: float, items) -> float:
+        return count / max(len(items), 1)
+
+    def variety(items: list) -> list[float]:
+        return [share(len(set(items)), items), share(max(Counter(items).values(), default=0), items)]
+
+    words, lines = text.split(), [line.strip() for line in text.split(b"\n") if line.strip()]
+    lengths = [len(word) for word in words]
+    return [
+        *(len(words), len(lines)),
+        *(share(sum(byte in kind for byte in text), text) for kind in quality._BYTE_KINDS.values()),
+        *(share(sum(lengths), words), pstdev(lengths or [0])),
+        *(share(sum(n <= 3 for n in lengths), words), share(sum(n >= 20 for n in lengths), words)),
+        *(*variety(words), *variety(list(zip(words, words[1:], words[2:])))),
+        *(share(len(words), lines), variety(lines)[0], share(sum(line[-1] in b".!?\"'" for line in lines), lines)),
+    ]
+
+
+@given(st.lists(st.lists(st.sampled_from([*"aB1.!(<#é \t\n", "a b ", "long" * 5])).map("".join), min_size=1))
+@settings(deadline=None, derandomize=True)
+def test_all_statistics_agree_with_plain_python(texts):
+    expected = np.array([plain_statistics(text.encode()) for text in texts])
+    assert quality._statistics(pa.array(texts)) == pytest.approx(expected, abs=1e-6)
+
+
 def test_statistics_of_a_small_text(corpus):
     found = dict(document_statistics(corpus([(1, "Go go.\n\nGo go.\n#1"), (2, None)])).collect())
     named = dict(zip(STATISTICS, found[1], strict=True))
