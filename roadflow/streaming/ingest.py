@@ -1,7 +1,7 @@
 """From saved feed responses to the two topics, as the responses arrive.
 
-Each batch of responses is parsed once. The topic, the quarantine and the ledger then get their rows under
-the batch's name, so a restart repeats nothing in a folder.
+Each batch of responses is parsed once, into the shared folder. The topic, the quarantine and the ledger then
+get their rows under the batch's name, so a restart repeats nothing in a folder.
 
 Messages are published in a definite order: batch by batch, within a batch by the time and id of their
 response, and within a response by position. Their ids rise in that order, with gaps, and follow from
@@ -11,7 +11,7 @@ nothing but the responses, so the same batches always give the same ids.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,9 +20,9 @@ from roadflow.operators import documents
 from roadflow.operators.records import encode_records
 from roadflow.operators.sequences import running_sum
 from roadflow.schemas import CATALOG, LEDGER, POLL_PLACE, READING, SNAPSHOT, STATION, column_names
+from roadflow.session import fits_broadcast, stash, temporary_scratch
 from roadflow.sources.documents import Documents
 from roadflow.sources.files import write_once
-from roadflow.sources.tables import cached
 from roadflow.sources.topics import Topic
 from roadflow.streaming.runs import Run
 
@@ -78,16 +78,20 @@ def publish_items(kind: ResponseKind, items: DataFrame, topic: Topic, batch: str
     """
     order = ["fetched_at", kind.id_name, "origin"]
     stride = F.max(F.zeroifnull(kind.ids_needed())).cast("bigint")
-    needs = items.filter(F.isnotnull("position")).groupBy(*order).agg(
-        stride.alias("stride"), ((F.max("position") + 1) * stride).alias("ids")
-    )
-    summed = running_sum(needs, [], F.struct(period_number("fetched_at", 1)), order, F.col("ids"), "end")
-    start = F.col("end") - F.col("ids") + topic.next_id(items.sparkSession)
-    with cached(summed.select("origin", "stride", start.alias("start"))) as starts:
-        # Once Spark knows how few they are, it joins them without shuffling the items.
-        starts.count()
-        numbered = items.join(starts, "origin").withColumn("first_id", F.expr("start + position * stride"))
-        topic.publish(kind.messages(kind.records(numbered, "first_id")), batch)
+
+    def needs(rows: DataFrame) -> DataFrame:
+        listed = rows.filter(F.isnotnull("position")).groupBy(*order)
+        return listed.agg(stride.alias("stride"), ((F.max("position") + 1) * stride).alias("ids"))
+
+    if fits_broadcast(items):
+        ends = needs(items.coalesce(1)).withColumn("end", F.sum("ids").over(Window.orderBy(*order)))
+    else:
+        # Written down, they have a known size, so Spark can join them without shuffling the items.
+        second = F.struct(period_number("fetched_at", 1))
+        ends = stash(running_sum(needs(items), [], second, order, F.col("ids"), "end"))
+    first_id = F.expr("end - ids + position * stride") + topic.next_id(items.sparkSession)
+    numbered = items.join(ends.drop("fetched_at", kind.id_name), "origin").withColumn("first_id", first_id)
+    topic.publish(kind.messages(kind.records(numbered, "first_id")), batch)
 
 
 def ingest(
@@ -107,7 +111,8 @@ def ingest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         name = run.batch_name(spark, batch_id)
         responses = source.completed(batch, run.checkpoint, batch_id)
-        with cached(kind.items(responses.withColumn("size_bytes", F.zeroifnull(F.octet_length("body"))))) as items:
+        with temporary_scratch(spark):
+            items = stash(kind.items(responses.withColumn("size_bytes", F.zeroifnull(F.octet_length("body")))))
             publish_items(kind, items, topic, name)
             write_once(kind.rejects(items).hint("rebalance"), quarantine, name)
             if ledger:

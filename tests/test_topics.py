@@ -6,6 +6,7 @@ import pytest
 
 from roadflow import schemas
 from roadflow.jobs.readings import publish_catalogs, republish_readings
+from roadflow.session import overridden
 from roadflow.sources.documents import DocumentTable
 from roadflow.sources.files import read_parquet
 from roadflow.sources.topics import FolderTopic
@@ -56,6 +57,17 @@ def test_the_end_of_a_topic_is_what_it_held_and_not_a_time(frame, topic, receive
         assert_rows(receive("late", start).select("message_id"), [(2,), (3,)])
 
 
+def test_the_end_of_a_topic_that_a_stream_writes_or_that_is_one_file(spark, topic, receive, tmp_path):
+    source, run = FolderTopic(str(tmp_path / "source")), Run(str(tmp_path / "progress"), backlog=True)
+    for number in range(2):
+        write_rows(tmp_path / "source" / f"{number}.parquet", [message(number, at("12:00"), None)], schemas.MESSAGE)
+        finish(run.start(topic.sink(source.subscribe(spark, "earliest", run.checkpoint))))
+        assert_rows(receive("late", "latest").select("message_id"), [(1,)] * number)
+    one_file, table = FolderTopic(f"{source.path}/0.parquet"), str(tmp_path / "nothing")
+    finish(deliver_readings(spark, one_file, table, run.part("one file")))
+    assert_rows(read_parquet(spark, table, DELIVERED_READING), [])
+
+
 def test_a_named_batch_is_published_once_even_after_others(spark, frame, topic):
     for number, name in [(7, "a_1"), (None, None), (7, "a_1"), (3, "a_11")]:
         topic.publish(frame([message(number, at("12:00"), None)], schemas.MESSAGE), name)
@@ -72,9 +84,10 @@ def test_ids_rise_by_batch_time_poll_and_position(spark, topic, receive, tmp_pat
     again = FolderTopic(str(tmp_path / "again"))
     for number, wave in enumerate(waves):
         write_rows(tmp_path / "polls" / f"{number}.parquet", wave, schemas.SNAPSHOT)
-        for target, tasks in ((topic, None), (again, 3)):
+        for target, tasks, broadcast_limit in ((topic, None, "10m"), (again, 3, "-1")):
             source, run = DocumentTable(str(tmp_path / "polls"), tasks), Run(f"{target.path}.progress", backlog=True)
-            finish(ingest(spark, POLLS, source, target, f"{target.path}.rejects", run))
+            with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+                finish(ingest(spark, POLLS, source, target, f"{target.path}.rejects", run))
 
     received = tuples(receive("all", "earliest").select("message_id", *schemas.column_names(schemas.POLL_PLACE)))
     places = [(number, 0, sensor) for number in (8, 9, 6, 5, 5) for sensor in (0, 2, 4)]
