@@ -11,11 +11,12 @@ from roadflow.operators.cleaning import speeds_in_messages
 from roadflow.operators.feed_quality import HEALTH_COUNTS, health_per_minute, message_health
 from roadflow.operators.windows import DEFAULT_SETTINGS, WINDOW_KEY, WindowSettings, changing_windows
 from roadflow.schemas import WINDOW
-from roadflow.sources.tables import Split, Table
+from roadflow.sources.tables import Split, Table, cached
 from roadflow.sources.topics import Start, Topic
 from roadflow.streaming.runs import Run
 
-_STATION_HEALTH = "minute_start timestamp, station_id bigint, " + ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
+_HEALTH = "minute_start timestamp, " + ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
+_BY_HOUR = Split("hour", "minute_start", hourly=True)
 
 
 def provisional_table(spark: SparkSession, path: str) -> Table:
@@ -43,27 +44,26 @@ def publish_provisional_windows(
 
 def health_table(spark: SparkSession, path: str) -> Table:
     """Open the table that ``monitor_feed`` keeps."""
-    return Table(spark, path, _STATION_HEALTH, Split("hour", "minute_start", hourly=True))
-
-
-def feed_health(spark: SparkSession, table: str) -> DataFrame:
-    """Sum a ``health_table`` per minute, and count its stations."""
-    return health_per_minute(health_table(spark, table).read())
+    return Table(spark, path, f"{_HEALTH}, stations bigint", _BY_HOUR)
 
 
 def monitor_feed(
     spark: SparkSession, topic: Topic, table: str, run: Run, start: Start = "earliest", horizon: int | None = None
 ) -> StreamingQuery:
-    """Keep counts of all, broken, valid and stale messages per minute of arrival.
+    """Keep counts of all, broken, valid and stale messages, and of stations, per minute of arrival.
 
-    Distinct stations do not add up, so the counts are kept per station and minute. With a ``horizon`` in
-    seconds, minutes that ended that long before the newest message are final and leave the state.
+    Distinct stations do not add up, so the counts are also kept per station and minute, in ``<table>.stations``.
+    With a ``horizon`` in seconds, minutes that ended that long before the newest message leave the state.
     """
     messages = topic.subscribe(spark, start, run.checkpoint).select("published_at", "message_value")
     if horizon is not None:
         messages = messages.withWatermark("published_at", f"{horizon} seconds")
 
     def upsert(counts: DataFrame, _: int) -> None:
-        health_table(counts.sparkSession, table).upsert(counts, ["minute_start", "station_id"])
+        by_station = Table(counts.sparkSession, f"{table}.stations", f"{_HEALTH}, station_id bigint", _BY_HOUR)
+        with cached(counts):
+            hours = by_station.partitions_of(counts)
+            by_station.upsert(counts, ["minute_start", "station_id"])
+        health_table(counts.sparkSession, table).overwrite(health_per_minute(by_station.read_partitions(hours)))
 
     return run.with_state(message_health(messages), upsert)

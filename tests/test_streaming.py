@@ -134,7 +134,7 @@ def test_feed_health_counts_a_repeated_batch_once(spark, rig):
     rig.feed(
         "SELECT * FROM reading_messages", lambda: totals.monitor_feed(spark, FolderTopic(rig.inbox), rig.table, rig.run)
     )
-    rig.check(totals.feed_health(spark, rig.table), "stream_feed_health")
+    rig.check(spark.read.parquet(rig.table).drop("hour"), "stream_feed_health")
 
 
 def test_copies_are_known_after_a_restart(spark, rig):
