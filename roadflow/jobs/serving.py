@@ -9,7 +9,7 @@ from roadflow.functions.times import DAY, LOCAL_ZONE, parse_request_time, period
 from roadflow.operators.lookup import INTERVAL, attach_stations, interval_at, overlapping, touching_any
 from roadflow.operators.maps import from_map_lines, playback_frames, to_map_lines
 from roadflow.operators.stations import position_history, with_position
-from roadflow.operators.window_store import current_windows
+from roadflow.operators.window_store import current_windows, longest_window
 from roadflow.session import temporary_scratch
 from roadflow.sources.files import check_replaceable
 from roadflow.sources.stores import Store
@@ -52,7 +52,8 @@ def requested_windows(asked: DataFrame, windows: Store) -> DataFrame:
     days = [day for (day,) in ends.select(period_number("end", DAY)).distinct().collect()]
     first, last = (F.timestamp_seconds(F.lit(day * DAY)) for day in (min(days, default=0), max(days, default=0) + 1))
     stored = overlapping(windows.windows(asked.sparkSession, days), first, last)
-    return current_windows(touching_any(stored, asked))
+    longest = windows.longest(asked.sparkSession) or stored.agg(F.greatest(longest_window(), F.lit(0))).first()[0]
+    return current_windows(touching_any(stored, asked, longest))
 
 
 def look_up(

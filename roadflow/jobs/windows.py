@@ -3,12 +3,11 @@
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import seconds_between
 from roadflow.operators.cleaning import speed_readings
-from roadflow.operators.window_store import compacted_windows, current_windows, merged_windows
+from roadflow.operators.window_store import compacted_windows, current_windows, longest_window, merged_windows
 from roadflow.operators.windows import (
     DEFAULT_SETTINGS,
     WINDOW_KEY,
@@ -78,7 +77,7 @@ def compact(stored: DataFrame, path: str) -> Table:
     """
     key_hash = F.xxhash64(*WINDOW_KEY).cast("decimal(20, 0)")
     fingerprint = F.sum("copies"), F.sum(key_hash * F.col("copies").cast("decimal(17, 0)"))
-    longest, *before = stored.withColumn("copies", F.lit(1)).agg(_longest(), *fingerprint).first()
+    longest, *before = stored.withColumn("copies", F.lit(1)).agg(longest_window(), *fingerprint).first()
 
     def nothing_lost(written: DataFrame) -> None:
         if (after := list(written.agg(*fingerprint).first())) != before:
@@ -100,7 +99,7 @@ def merged_table(spark: SparkSession, path: str) -> Table:
 def load_store(stored: DataFrame, path: str) -> None:
     """Start a ``merged_table`` from the last copy of each window of an append-only store."""
     table = merged_table(stored.sparkSession, path)
-    with _taking_windows(table, stored.agg(_longest()).first()[0]):
+    with _taking_windows(table, stored.agg(longest_window()).first()[0]):
         table.overwrite(current_windows(stored).withColumn("origin", F.lit("kept")))
 
 
@@ -114,7 +113,3 @@ def merge_recomputed(readings: DataFrame, path: str, settings: WindowSettings =
 def _taking_windows(table: Table, length: int | None) -> AbstractContextManager[None]:
     """These tables serve lookups as stores, which need to know how long their windows can be."""
     return FolderStore(table.path).taking_windows(table.spark, length)
-
-
-def _longest() -> Column:
-    return F.ceil(F.max(seconds_between("window_start", "window_end")))

@@ -60,14 +60,15 @@ def per_interval(windows: DataFrame) -> DataFrame:
     return windows.withColumn("hi", F.explode(numbers)).withColumn("hi", F.timestamp_seconds(F.col("hi") * INTERVAL))
 
 
-def touching_any(windows: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Keep the windows whose start is that of one which belongs to any of the intervals, named by their ``hi``.
+def touching_any(windows: DataFrame, intervals: DataFrame, longest: int) -> DataFrame:
+    """Keep the windows that start where one of ``longest`` seconds would belong to an interval, named by its ``hi``.
 
-    All stations share the same few starts, so only these are compared with the intervals.
+    Time is cut into periods as long as such a range of starts, so each interval has to look into just two.
     """
-    spans = per_interval(windows.select("window_start", "window_end").distinct())
-    starts = stash(spans.join(intervals, "hi", "left_semi").select("window_start").distinct())
-    return windows.join(starts, "window_start", "left_semi")
+    reach, hi = longest + INTERVAL, F.col("hi")
+    periods = intervals.select(hi, F.explode(F.array(*(period_number(hi, reach) - n for n in (0, 1)))).alias("period"))
+    in_period = period_number("window_start", reach) == F.col("period")
+    return windows.join(periods, in_period & F.col("window_start").between(shift(hi, -reach), hi), "left_semi")
 
 
 def distinct_stations(windows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.congestion import DEFAULT_RULE, STATES, CongestionRule, is_jammed
-from roadflow.functions.times import HOUR, floor_time, utc_date
+from roadflow.functions.times import HOUR, floor_time, seconds_between, utc_date
 from roadflow.operators.sequences import latest_per_key
 from roadflow.operators.windows import WINDOW_COLUMNS, WINDOW_KEY
 
@@ -42,6 +42,11 @@ def compacted_windows(stored: DataFrame) -> DataFrame:
     )
 
 
+def longest_window() -> Column:
+    """The length of a group's longest window, in whole seconds."""
+    return F.ceil(F.max(seconds_between("window_start", "window_end")))
+
+
 def window_summaries(windows: DataFrame, seconds: int) -> DataFrame:
     """Sum up each station's windows by the period, of that many seconds, in which they start."""
     return windows.groupBy("station_id", floor_time("window_start", seconds).alias("period_start")).agg(

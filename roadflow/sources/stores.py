@@ -73,7 +73,7 @@ class FolderStore:
     @contextmanager
     def taking_windows(self, spark: SparkSession, length: int | None) -> Iterator[None]:
         """Keep the record of the longest window true while windows of at most that length, if known, are added."""
-        note, longest = f"{self.path}/{_LENGTH_NOTE}", self._longest(spark)
+        note, longest = f"{self.path}/{_LENGTH_NOTE}", self.longest(spark)
         is_new = longest is None and not self.dates(spark)
         if longest is not None and (length is None or length > longest):
             files.write_note(spark, note, str(length or ""))
@@ -81,6 +81,11 @@ class FolderStore:
         if is_new and length:
             files.write_note(spark, note, str(length))
 
+    def longest(self, spark: SparkSession) -> int | None:
+        """Return the seconds that no stored window exceeds, if its writers have recorded that."""
+        note = files.read_note(spark, f"{self.path}/{_LENGTH_NOTE}")
+        return int(note) if note else None
+
     def dates(self, spark: SparkSession) -> list[date]:
         """List the dates that have a folder, but for those before the year 1 or after 9999."""
         prefix = f"{BY_WINDOW_DATE.name}="
@@ -93,15 +98,11 @@ class FolderStore:
         dates = self.dates(spark)
         if not dates or files.has_commit_log(spark, self.path):
             return [self.path]
-        longest = self._longest(spark)
+        longest = self.longest(spark)
         reach = float("inf") if longest is None else -(-longest // DAY)
         wanted = (day for day in dates if _reaches(day.toordinal() - _EPOCH, reach, days))
         return [f"{self.path}/{BY_WINDOW_DATE.name}={day}" for day in wanted]
 
-    def _longest(self, spark: SparkSession) -> int | None:
-        note = files.read_note(spark, f"{self.path}/{_LENGTH_NOTE}")
-        return int(note) if note else None
-
 
 def _reaches(start: int, days: float, asked: list[int]) -> bool:
     """Tell whether any of the sorted days lies from ``start`` to that many days later."""
@@ -142,6 +143,9 @@ class MongoStore:
         key = _document_id(F.col("published_at"), F.col("message_id"), F.xxhash64(*column_names(STATION)))
         return self._sink(stations.select(key, *column_names(STATION), "message_id"))
 
+    def longest(self, spark: SparkSession) -> None:
+        """Return nothing: a collection does not record how long its windows are."""
+
     def _options(self) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": self.collection}
 
