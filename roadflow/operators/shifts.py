@@ -1,9 +1,8 @@
 """How far the speeds of one period lie from those of another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.sequences import running_sum
 from roadflow.session import stash
 
 _PERIODS = ("earlier", "recent")
@@ -15,7 +14,9 @@ def distribution_shift(earlier: DataFrame, recent: DataFrame) -> DataFrame:
 
     Each period has its count and mean. ``distance`` is the Kolmogorov-Smirnov statistic: the greatest gap, over
     all speeds, between the periods' shares of readings at or below that speed. It is null unless both have
-    readings. The gaps are summed as whole numbers over a common denominator, so equal distributions give exactly 0.
+    readings. Gaps are whole numbers over a common denominator, so equal distributions give exactly 0.
+
+    Speeds are sorted in narrow blocks, and only the blocks' sums of a station or of the network meet in one task.
     """
     both = earlier.select("station_id", "value", F.lit(1).alias("earlier"), F.lit(0).alias("recent")).union(
         recent.select("station_id", "value", F.lit(0), F.lit(1))
@@ -23,19 +24,26 @@ def distribution_shift(earlier: DataFrame, recent: DataFrame) -> DataFrame:
     sums = [F.sum(period).alias(period) for period in _PERIODS]
     per_station = stash(both.groupBy("station_id", "value").agg(*sums))
     # Inside a struct, the network's null joins like any other id.
-    counts = per_station.unionByName(per_station.groupBy("value").agg(*sums), allowMissingColumns=True).select(
-        F.struct("station_id").alias("scope"), "value", *_PERIODS
+    counts = per_station.unionByName(per_station.groupBy("value").agg(*sums), allowMissingColumns=True).withColumns(
+        {"scope": F.struct("station_id"), "block": F.floor(F.col("value") * _BLOCKS_PER_KMH)}
+    )
+    scope, in_block = Window.partitionBy("scope"), Window.partitionBy("scope", "block").orderBy("value")
+    blocks = counts.groupBy("scope", "block").agg(*sums).select(
+        "scope",
+        "block",
+        *((F.sum(period).over(scope.orderBy("block")) - F.col(period)).alias(f"{period}_below") for period in _PERIODS),
+        *(F.sum(period).over(scope).cast("decimal(17, 0)").alias(f"all_{period}") for period in _PERIODS),
     )
-    totals = stash(
-        counts.groupBy("scope").agg(
+    earlier_so_far, recent_so_far = (F.col(f"{period}_below") + F.sum(period).over(in_block) for period in _PERIODS)
+    gap = F.abs(earlier_so_far * F.col("all_recent") - recent_so_far * F.col("all_earlier"))
+    denominator = F.max(F.col("all_earlier") * F.col("all_recent"))
+    return (
+        counts.join(blocks, ["scope", "block"])
+        .withColumn("gap", gap)
+        .groupBy("station_id")
+        .agg(
             *(F.sum(period).alias(f"{period}_count") for period in _PERIODS),
             *(F.expr(f"try_divide(sum(value * {period}), sum({period})) AS {period}_mean") for period in _PERIODS),
+            F.try_divide(F.max("gap").cast("double"), denominator.cast("double")).alias("distance"),
         )
     )
-    all_earlier, all_recent = (F.col(f"{period}_count").cast("decimal(17, 0)") for period in _PERIODS)
-    step = F.col("earlier") * all_recent - F.col("recent") * all_earlier
-    weighed = counts.join(totals, "scope").select("scope", "value", step.alias("step"))
-    gaps = running_sum(weighed, ["scope"], F.floor(F.col("value") * _BLOCKS_PER_KMH), ["value"], F.col("step"), "gap")
-    widest = gaps.groupBy("scope").agg(F.max(F.abs("gap")).cast("double").alias("gap"))
-    distance = F.try_divide("gap", (all_earlier * all_recent).cast("double")).alias("distance")
-    return totals.join(widest, "scope").select("scope.station_id", *totals.columns[1:], distance)

@@ -49,7 +49,8 @@ def jam_turns(stored: DataFrame, in_a_row: int) -> DataFrame:
         settled = np.r_[was_jammed, says[settling]]
         open_streak = 0 if says[-1] == settled[-1] else int(lengths[-1])
         state.update((int(windows["micros"].iloc[-1]), bool(settled[-1]), open_streak))
-        yield windows.iloc[settling[settled[1:] != settled[:-1]] - streak]
+        if len(turns := settling[settled[1:] != settled[:-1]]):
+            yield windows.iloc[turns - streak]
 
     steps = stored.dropna(subset=list(WINDOW_KEY)).select(
         "station_id",
