@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -40,16 +42,20 @@ def token_pieces(
     that share an id each get their own pieces. No special tokens are added. The ``carried`` columns follow.
 
     ``tokenizer_path`` is a ``tokenizers`` file, which only the submitting program needs to see. If the
-    tokenizer drops white space, ``word_by_word`` gives the same ids several times faster, since a task
+    tokenizer drops white space, ``word_by_word`` gives the same ids several times faster, since a worker
     then encodes each distinct word once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if word_by_word and not _ignores_blanks(_load(definition)):
         raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(definition)
-        encode = _WordEncoder(tokenizer).encode if word_by_word else lambda texts: _encode_whole(tokenizer, texts)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        if "encode" not in (kept := shared.value):
+            tokenizer = _load(kept["definition"])
+            kept["encode"] = _WordEncoder(tokenizer).encode if word_by_word else partial(_encode_whole, tokenizer)
+        encode = kept["encode"]
         for batch in w.text_slices(batches):
             ids, bounds = encode(batch["text"])
             ids, bounds = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -103,7 +109,10 @@ class _WordEncoder:
     def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = w.Words.of(values)
         codes, distinct = words.encoded()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        # Arrow builds a hash table of its second argument on every call, so that is the smaller side.
+        met_again = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         known = pa.concat_arrays([self._ids, self._encode_words(new)])
@@ -113,11 +122,13 @@ class _WordEncoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _encode_words(self, spaced: pa.Array) -> pa.Array:
-        words = pc.ascii_rtrim(spaced.cast(pa.string()), " ").to_pylist()
+        """Encode words a few hundred at a time as one text, and tell by each token's offset whose it is."""
+        characters = pc.utf8_length(spaced.cast(pa.large_string())).to_numpy()
         ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        for start in range(0, len(spaced), _WORDS_PER_CALL):
+            some = slice(start, start + _WORDS_PER_CALL)
+            encoding = self._tokenizer.encode(w.buffers(spaced[some])[0].tobytes().decode(), add_special_tokens=False)
+            ends, firsts = np.cumsum(characters[some]) - 1, np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
             ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+            lengths.append(np.bincount(np.searchsorted(ends[:-1], firsts, "right"), minlength=len(ends)))
         return w.list_array(np.concatenate(ids), w.offsets_of(np.concatenate(lengths)))
