@@ -90,16 +90,18 @@ def build_trie(paths: DataFrame, turns_per_container: int = TURNS_PER_CONTAINER)
     """Build the trie of ``conversation_paths``, whose ``size`` may as well be a number of tokens.
 
     A conversation that has only its row of depth 0 ends at the root. Without any conversation there is no
-    root either. ``turns_per_container`` bounds a task's memory and does not change the result.
+    root either. A container bursts beyond ``turns_per_container``, or beyond an even share of the turns per
+    shard if that is less. This does not change the result.
     """
     if turns_per_container < 1:
         raise ValueError("a container must hold a turn")
     paths = stash(paths.select("conv_id", "depth", "turn_id", "size"))
-    walked = _burst(paths, turns_per_container)
+    total = paths.count()
+    shards = groups_for(paths, total, _TURNS_PER_SHARD)
+    walked = _burst(paths, min(turns_per_container, total // shards))
     passing = walked.filter("is_head")
 
     tops = walked.filter("NOT is_head").groupBy("conv_id").agg(F.min(F.struct("depth", "node", "parent")).alias("top"))
-    shards = groups_for(paths, paths.count(), _TURNS_PER_SHARD)
     at_top = F.when(F.col("depth") == F.col("top.depth"), F.col("top"))
     suffixes = paths.join(tops, "conv_id").filter("depth >= top.depth").select(
         *paths.columns,
@@ -155,7 +157,8 @@ def _burst(paths: DataFrame, turns_per_container: int) -> DataFrame:
     while not passes or not descending.isEmpty():
         ahead = paths.filter(F.col("depth").between(first, last)).join(descending, "conv_id")
         stretched = ahead.withColumn("stretch", F.expr(f"depth div {_TURNS_PER_STRETCH}"))
-        summed = with_sums_before(stretched, ["conv_id"], ["depth"], **hashes)
+        # Spark would otherwise keep each conversation in the one task where the join has left it.
+        summed = with_sums_before(stretched.repartition("conv_id", "stretch"), ["conv_id"], ["depth"], **hashes)
         steps = stash(summed.withColumns({"parent": parent, "node": node} | through).drop("stretch", *_HALVES))
         loads = steps.groupBy("node", "depth").agg(F.sum(F.col("n_turns") - F.col("depth") + 1).alias("load"))
         bursting = stash(loads.filter((F.col("load") > turns_per_container) | (F.col("depth") == 0)).drop("depth"))
