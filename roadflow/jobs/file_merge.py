@@ -50,7 +50,7 @@ def merge_closed_dates(spark: SparkSession, store: str, rows_per_file: int = ROW
         return []
 
     rows = _read(spark, folders)
-    due = {date: found for date, found in _survey(rows).items() if date in copied or not _fits(found, rows_per_file)}
+    due = {date: found for date, found in _census(rows).items() if date in copied or not _fits(found, rows_per_file)}
     for date in changed | set(copied):
         shares.note_merged(spark, store, date, appended[date], None if date in due else rows_per_file)
     if due:
@@ -79,7 +79,7 @@ def _replace(rows: DataFrame, store: str, due: dict[str, Row], held: dict[str, l
     copy = f"{store}/{_COPIES}/{max(earlier, default=0) + 1}"
 
     def check(folder: str) -> None:
-        written = _survey(_read(spark, [f"{folder}/{date}" for date in due]))
+        written = _census(_read(spark, [f"{folder}/{date}" for date in due]))
         for date, before in due.items():
             after = written.get(date)
             if not after or (after.rows, after.digest) != (before.rows, before.digest):
@@ -110,7 +110,7 @@ def _date_folder() -> Column:
     return F.concat(F.lit(f"{BY_WINDOW_DATE.name}="), BY_WINDOW_DATE.value().cast("string"))
 
 
-def _survey(rows: DataFrame) -> dict[str, Row]:
+def _census(rows: DataFrame) -> dict[str, Row]:
     """Return per date its ``rows``, their ``digest``, its ``files`` and the rows of the ``largest``."""
     digest = F.xxhash64(*sorted(rows.columns)).cast("decimal(20, 0)")
     per_file = rows.groupBy(_date_folder().alias("date"), "_metadata.file_path").agg(
