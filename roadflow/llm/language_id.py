@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,10 +20,11 @@ from pyspark.sql.types import ArrayType, StructType
 from roadflow.llm import words as w
 from roadflow.llm.corpus import identified, text, texts
 from roadflow.llm.viterbi import best_labels
+from roadflow.session import stash
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 2000
-MODEL_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 SWITCH_PENALTY = 12.0
 
 # The Unicode ranges of the major scripts. Letters outside them count as one more script.
@@ -46,7 +48,9 @@ _SCRIPTS = {
 _OTHER_SCRIPT = len(_SCRIPTS)
 _LEAST_SCRIPT_SHARE = 0.02
 _ORDERS = (1, 2, 3, 4)
-_MOST_FEATURES = 1 << 16
+_FEATURES = 1 << 16
+# A language's counts: those of its n-grams, and after them those of its letters by script.
+_CELLS = _FEATURES + _OTHER_SCRIPT + 1
 # Scores take memory per word and language, so beyond this many languages less text is handled at a time.
 _LANGUAGES_PER_SLICE = 16
 # No single word can pay for a change of language and back.
@@ -57,41 +61,52 @@ _PREDICTION = StructType().add("lang", "string").add("score", "double").add("spa
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of the ``languages``, a row of log probabilities of hashed n-grams and one of the scripts it writes."""
+    """For each of the ``languages``, a row of the scripts it writes and one of log probabilities of hashed n-grams.
+
+    The latter are broadcast in ``parts`` of bounded size, so a model lasts as long as its session.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
     scripts: np.ndarray
+    parts: list[Broadcast]
+
+    def log_probabilities(self) -> Iterator[np.ndarray]:
+        """Yield the languages' rows. The first part stays in memory; the others come from the executor's disk."""
+        for number, part in enumerate(self.parts):
+            # With encrypted I/O, Spark hands a broadcast over as a value and leaves no file.
+            on_disk = number > 0 and not hasattr(part, "_value")
+            yield from part.load_from_path(part._path) if on_disk else part.value
 
 
 def fit_languages(
-    documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE, model_bytes: int = MODEL_BYTES
+    documents: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE, part_bytes: int = PART_BYTES
 ) -> LanguageModel:
     """Learn from the texts that have a ``lang`` other than ``und``.
 
     Each language is learned from a random sample of about ``documents_per_language`` whole texts, which
-    is the same in every run. There may be any number of languages. They share ``model_bytes``, so where
-    these would not suffice, by default beyond 256 languages, each hashes its n-grams into fewer features.
+    is the same in every run. There may be any number of languages, of 256 KiB each. They are counted, broadcast
+    and scored in parts of at most ``part_bytes``, or of one language, which changes no prediction.
     """
     labelled = texts(documents, F.col("lang").cast("string").alias("lang")).filter(F.col("lang") != UNDETERMINED)
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [size.lang for size in sizes]
-    features = min(_MOST_FEATURES, max(1, model_bytes // (4 * len(languages) or 1)))
-    counts = np.zeros((len(languages), features + _OTHER_SCRIPT + 1))
-    if languages:
-        language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        chance = F.get(F.lit([documents_per_language / size["count"] for size in sizes]), language)
-        sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) < chance)
-        partial = sample.select("text", language.alias("language")).mapInArrow(
-            lambda batches: _count(batches, features), "cell bigint, amount double"
-        )
-        totals = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-        counts.ravel()[totals["cell"].to_numpy()] = totals["amount"].to_numpy()
-    grams, letters = counts[:, :features], counts[:, features:]
-    # Mixing in an even share, unlike adding to the counts, treats languages with little and much text alike.
-    probabilities = 0.99 * grams / np.maximum(grams.sum(axis=1, keepdims=True), 1) + 0.01 / features
-    scripts = letters > _LEAST_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log(probabilities).astype(np.float32), scripts)
+    scripts, parts = np.zeros((len(languages), _OTHER_SCRIPT + 1), bool), []
+    if not languages:
+        return LanguageModel(languages, scripts, parts)
+
+    per_part = max(part_bytes // (4 * _FEATURES), 1)
+    language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    chance = F.get(F.lit([documents_per_language / size["count"] for size in sizes]), language)
+    sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) < chance)
+    partial = sample.select("text", language.alias("language")).mapInArrow(
+        lambda batches: _count(batches, per_part), "cell bigint, amount double"
+    )
+    totals = stash(partial.groupBy("cell").agg(F.sum("amount").alias("amount")))
+    for first in range(0, len(languages), per_part):
+        end = min(first + per_part, len(languages))
+        log_probabilities, scripts[first:end] = _estimate(totals, first, end)
+        parts.append(documents.sparkSession.sparkContext.broadcast(log_probabilities))
+    return LanguageModel(languages, scripts, parts)
 
 
 def language_of(values: Column, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> Column:
@@ -132,7 +147,7 @@ class _Spellings:
     owners: np.ndarray
 
     @classmethod
-    def of(cls, spaced: pa.Array, feature_count: int) -> "_Spellings":
+    def of(cls, spaced: pa.Array) -> "_Spellings":
         lower = pc.utf8_lower(spaced.cast(pa.large_string()))
         points = np.frombuffer((" " + w.buffers(lower)[0].tobytes().decode()).encode("utf-32-le"), "<u4")
         word = np.r_[np.repeat(np.arange(len(lower)), pc.utf8_length(lower).to_numpy()), len(lower)]
@@ -150,7 +165,7 @@ class _Spellings:
             usable = is_letter[:fits] | is_letter[order - 1 :] if order <= 2 else np.ones(fits, bool)
             for inner in range(1, order - 1):
                 usable &= is_letter[inner : inner + fits]
-            features.append((w.hash_runs(symbols, order)[usable] % np.uint64(feature_count)).astype(np.int32))
+            features.append((w.hash_runs(symbols, order)[usable] % np.uint64(_FEATURES)).astype(np.int32))
             owners.append(word[:fits][usable].astype(np.int32))
         return cls(by_script.sum(axis=1), by_script.argmax(axis=1), np.concatenate(features), np.concatenate(owners))
 
@@ -166,26 +181,45 @@ def _scripts(points: np.ndarray) -> np.ndarray:
     return table[points]
 
 
-def _count(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[pa.RecordBatch]:
-    """Count per language the n-grams, and after them the letters by script."""
+def _count(batches: Iterator[pa.RecordBatch], languages_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Fill each language's cells. Those of the longest unseen one are passed on when too many are held."""
     totals: dict[int, np.ndarray] = {}
+
+    def oldest() -> pa.RecordBatch:
+        language = next(iter(totals))
+        total = totals.pop(language)
+        seen = np.flatnonzero(total)
+        return pa.record_batch({"cell": language * _CELLS + seen, "amount": total[seen]})
+
     for batch in w.text_slices(batches):
         for language in batch["language"].unique().to_pylist():
             codes, distinct = w.Words.of(batch["text"].filter(pc.equal(batch["language"], language))).encoded()
-            spellings, uses = _Spellings.of(distinct, features), np.bincount(codes, minlength=len(distinct))
-            grams = np.bincount(spellings.features, uses[spellings.owners], features)
+            spellings, uses = _Spellings.of(distinct), np.bincount(codes, minlength=len(distinct))
+            grams = np.bincount(spellings.features, uses[spellings.owners], _FEATURES)
             letters = np.bincount(spellings.script, uses * spellings.letters, _OTHER_SCRIPT + 1)
-            totals[language] = totals.get(language, 0.0) + np.r_[grams, letters]
-    for language, total in totals.items():
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"cell": language * len(total) + seen, "amount": total[seen]})
+            totals[language] = totals.pop(language, 0.0) + np.r_[grams, letters]
+            if len(totals) > languages_at_once:
+                yield oldest()
+    while totals:
+        yield oldest()
+
+
+def _estimate(totals: DataFrame, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the log probabilities and the scripts of a range of the languages."""
+    cells = totals.filter(F.col("cell").between(first * _CELLS, end * _CELLS - 1)).toArrow()
+    counts = np.zeros((end - first, _CELLS))
+    counts.ravel()[cells["cell"].to_numpy() - first * _CELLS] = cells["amount"].to_numpy()
+    grams, letters = counts[:, :_FEATURES], counts[:, _FEATURES:]
+    # Mixing in an even share, unlike adding to the counts, treats languages with little and much text alike.
+    probabilities = 0.99 * grams / np.maximum(grams.sum(axis=1, keepdims=True), 1) + 0.01 / _FEATURES
+    return np.log(probabilities).astype(np.float32), letters > _LEAST_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
 
 
 def _word_scores(spellings: _Spellings, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Return each word's score per language, 0 for its best, and whether any language writes its script."""
     count = len(spellings.letters)
     scores = np.column_stack(
-        [np.bincount(spellings.owners, row[spellings.features], count) for row in model.log_probabilities]
+        [np.bincount(spellings.owners, row[spellings.features], count) for row in model.log_probabilities()]
     )
     candidates = model.scripts.T[spellings.script]
     known = candidates.any(axis=1)
@@ -201,7 +235,7 @@ def _predict(values: pa.Array, model: LanguageModel, penalty: float) -> pa.Array
         return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []}] * count, to_arrow_type(_PREDICTION))
     words = w.Words.of(values)
     codes, distinct = words.encoded()
-    spellings = _Spellings.of(distinct, model.log_probabilities.shape[1])
+    spellings = _Spellings.of(distinct)
     scores, known = _word_scores(spellings, model)
     worded = np.flatnonzero(spellings.letters[codes])
     codes, owners, bounds = codes[worded], words.owners[worded], np.searchsorted(worded, words.bounds)

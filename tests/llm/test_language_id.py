@@ -104,16 +104,22 @@ def test_a_million_words_cost_little_more_in_one_text_than_in_many():
     assert min(map(seconds, [10**6] * 3)) < 5 * min(map(seconds, [500] * 3))
 
 
-def test_hundreds_of_languages_share_a_model_of_bounded_size(corpus):
+def test_hundreds_of_languages_are_scored_in_bounded_parts_with_the_same_result(corpus):
     def utter(lang: int, seed: int) -> str:
         syllables = ["".join(random.Random(f"{lang} {n}").choices("abcdefghijklmnoprstuvz", k=3)) for n in range(5)]
         rng = random.Random(seed)
         return " ".join("".join(rng.choices(syllables, k=2)) for _ in range(40))
 
-    model = fit_languages(corpus([(n, utter(n, n), f"l{n}") for n in range(300)]), model_bytes=4 << 20)
-    assert model.log_probabilities.nbytes <= 4 << 20
-    found = predict(corpus, model, [(n, utter(n, 1000 + n)) for n in range(300)])
+    taught = corpus([(n, utter(n % 300, n), f"l{n % 300}") for n in range(600)])
+    asked = [*((n, utter(n, 1000 + n)) for n in range(300)), (300, f"{utter(1, 0)} {utter(99, 0)} {utter(99, 1)}")]
+    in_parts, whole = (fit_languages(taught, part_bytes=size) for size in (4 << 20, 1 << 30))
+    assert len(whole.parts) == 1 and max(part.value.nbytes for part in in_parts.parts) <= 4 << 20
+    found = predict(corpus, in_parts, asked)
+    assert found == predict(corpus, whole, asked)
+    assert [span.lang for span in found.pop(300).spans] == ["l1", "l99"]
     assert {n: row.lang for n, row in found.items()} == {n: f"l{n}" for n in range(300)}
+    alone = fit_languages(taught.filter("lang = 'l0'"))
+    assert np.array_equal(next(alone.log_probabilities()), next(in_parts.log_probabilities()))
 
 
 def test_predictions_agree_with_plain_naive_bayes(corpus):
