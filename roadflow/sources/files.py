@@ -1,6 +1,7 @@
 """Parquet folders, and the few file operations that jobs need, on any Hadoop file system."""
 
 import json
+import posixpath
 import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -133,9 +134,30 @@ def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Return the content of a small text file; a missing file counts as empty."""
+    text = _read_text(spark, path)
+    return (_read_text(spark, _spare(path)) if text == "" else text) or ""
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small text file. If the job dies meanwhile, it reads as either the old or the new text.
+
+    A file is empty while it is written anew, so the text first goes to a hidden spare that then stands in for it.
+    """
+    replaces_text = _read_text(spark, path if text else _spare(path))
+    if replaces_text:
+        _write_text(spark, _spare(path), text)
+    _write_text(spark, path, text)
+
+
+def _spare(path: str) -> str:
+    folder, name = posixpath.split(path)
+    return posixpath.join(folder, f"_{name}.spare")
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
     system, location = locate(spark, path)
     if not system.exists(location):
-        return ""
+        return None
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -143,8 +165,7 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of a small text file."""
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
