@@ -109,16 +109,25 @@ class Table:
         for value in values:
             Table(self.spark, f"{self.path}/{self.split.name}={value}", self.schema).overwrite(self._read([]))
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], recency: Sequence[str] = ()) -> None:
-        """Keep one row per key: that with the greatest ``recency`` columns, and of equal ones the change."""
-        names = column_names(self.schema)
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], recency: Sequence[str] = (), progress: str | None = None
+    ) -> None:
+        """Keep one row per key: that with the greatest ``recency`` columns, and of equal ones the change.
+
+        Without ``recency`` the changes must have one row per key, as those of an aggregation do. They then just
+        take the place of stored rows, and the others need not be sorted by key. Null is a key like any other.
+        """
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.union(stored.join(new, [stored[key].eqNullSafe(new[key]) for key in keys], "left_anti"))
 
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = stored.withColumn("_is_new", F.lit(False)).union(new.withColumn("_is_new", F.lit(True)))
             return latest_per_key(both, keys, [*recency, "_is_new"])
 
         # Spark cannot cache a stream's batch that claims to be sorted. This drops the claim without a shuffle.
-        self.merge(changes.select(*names).coalesce(shuffle_partitions(self.spark)), newest)
+        unsorted = changes.select(*column_names(self.schema)).coalesce(shuffle_partitions(self.spark))
+        self.merge(unsorted, newest if recency else replaced, progress)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""

@@ -45,6 +45,17 @@ def test_merge_leaves_the_files_of_other_partitions_alone(spark, frame, tmp_path
     assert before == set((tmp_path / "table" / "date=2024-01-15").iterdir())
 
 
+def test_changes_without_recency_replace_their_keys_and_rank_nothing(monkeypatch, capsys, frame, spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), f"{SCHEMA}, value string", Split("date", "t"))
+    table.upsert(frame([(MONDAY, 1, "old"), (MONDAY, None, "old"), (MONDAY, 2, "old")], table.schema), ["t", "n"])
+    commit = Table.commit
+    monkeypatch.setattr(Table, "commit", lambda self, rows, progress: rows.explain() or commit(self, rows, progress))
+    table.upsert(frame([(MONDAY, 1, "new"), (MONDAY, None, "new"), (TUESDAY, 2, "new")], table.schema), ["t", "n"])
+    assert_rows(table.read(), [(MONDAY, 1, "new"), (MONDAY, None, "new"), (MONDAY, 2, "old"), (TUESDAY, 2, "new")])
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Window" not in plan
+
+
 class Crash(Exception):
     pass
 
