@@ -15,7 +15,7 @@ from roadflow.functions.times import DAY, HOUR, floor_time, period_number
 from roadflow.operators.sequences import latest_per_key
 from roadflow.operators.window_store import folded_summaries, second_of_hour
 from roadflow.operators.windows import WINDOW_KEY
-from roadflow.schemas import STORED_WINDOW, WINDOW_SUMMARY
+from roadflow.schemas import STORED_WINDOW, WINDOW_SUMMARY, column_names
 from roadflow.sources.tables import BY_WINDOW_DATE, Split, Table
 
 
@@ -50,11 +50,12 @@ def load_windows(stored: DataFrame, path: str, summaries: str) -> None:
 
     The rows may be the whole store or only its new ones. A date whose rows are those of its last load is passed
     over. The last copy of a window counts; ``folded_summaries`` says what that needs once a date has expired.
+    Of copies with one record id, as in a table that a batch job corrects in place, the one loaded last counts.
     """
     spark = stored.sparkSession
     table = retained_table(spark, path)
     progress = _Progress.of(table)
-    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("record_id", *WINDOW_KEY).cast("decimal(20, 0)")))
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*column_names(STORED_WINDOW)).cast("decimal(20, 0)")))
     digests = {str(day): found for day, found in stored.groupBy(_day()).agg(digest).collect()}
     changed = {int(day) for day in digests if progress.loaded.get(day) != digests[day]}
     expired = {day for day in changed if progress.first_day is not None and day < progress.first_day}
@@ -62,8 +63,7 @@ def load_windows(stored: DataFrame, path: str, summaries: str) -> None:
         _fold(_last_copies(_on_days(stored, expired)), summary_table(spark, summaries))
     if changed:
         progress = replace(progress, loaded=progress.loaded | digests)
-        recent = _on_days(stored, changed - expired)
-        table.merge(recent, lambda old, new: _last_copies(old.unionByName(new)), str(progress))
+        table.upsert(_on_days(stored, changed - expired), WINDOW_KEY, ["record_id"], str(progress))
 
 
 def expire_windows(spark: SparkSession, path: str, summaries: str, keep_days: int) -> None:

@@ -92,3 +92,12 @@ def test_a_run_writes_only_new_and_expired_dates(tables):
     tables.expire(1)
     touched = {path.parent.name for path in before ^ tables.files()}
     assert touched == {"window_date=2024-01-16", "window_date=2024-01-14", "period_date=2024-01-14"}
+
+
+def test_corrected_windows_of_a_table_without_record_ids_take_effect(spark, frame, tmp_path):
+    tables, expired, recent = Tables(spark, frame, tmp_path), at("2024-01-10T08:00"), at("2024-01-15T08:00")
+    for speed in (80.0, 60.0):
+        tables.load([window(0, 1, expired, speed), window(0, 1, recent, speed)])
+        tables.expire(1)
+        tables.check([0], [(1, expired, 1, 0, speed, speed)])
+        assert_rows(retention.retained_table(spark, tables.paths[0]).read().select("avg_speed"), [(speed,)])
