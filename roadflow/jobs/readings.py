@@ -8,7 +8,7 @@ from roadflow.operators.cleaning import checked_readings, speed_readings
 from roadflow.operators.records import encode_records
 from roadflow.operators.sketches import hourly_activity_sketches
 from roadflow.schemas import CATALOG, CATALOG_REJECT, READING, RECEIVED_READING, SNAPSHOT, SNAPSHOT_REJECT
-from roadflow.session import stash, temporary_scratch
+from roadflow.session import temporary_scratch
 from roadflow.sources.documents import Documents
 from roadflow.sources.tables import Split, Table
 from roadflow.sources.topics import Topic
@@ -36,7 +36,7 @@ def quarantine_catalogs(spark: SparkSession, source: Documents, quarantine: str)
 def publish_catalogs(spark: SparkSession, source: Documents, topic: Topic, quarantine: str) -> None:
     """Announce every station of the saved catalogs, anew on each run, and set aside the rest."""
     with temporary_scratch(spark):
-        items = stash(CATALOGS.items(source.read_with_origins(spark, CATALOG)))
+        items = CATALOGS.parse(source.read_with_origins(spark, CATALOG))
         publish_items(CATALOGS, items, topic)
         _set_aside(CATALOGS.rejects(items), quarantine, CATALOG_REJECT)
 

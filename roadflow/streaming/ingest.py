@@ -47,6 +47,10 @@ class ResponseKind:
         """The column that holds a response's id."""
         return column_names(self.schema)[0]
 
+    def parse(self, responses: DataFrame) -> DataFrame:
+        """Write the items of responses to the shared folder. With ``ids_needed``, numbering them reads no record."""
+        return stash(self.items(responses).withColumn("ids_needed", F.zeroifnull(self.ids_needed())))
+
 
 POLLS = ResponseKind(
     "poll",
@@ -77,7 +81,7 @@ def publish_items(kind: ResponseKind, items: DataFrame, topic: Topic, batch: str
     order, and no message is sorted.
     """
     order = ["fetched_at", kind.id_name, "origin"]
-    stride = F.max(F.zeroifnull(kind.ids_needed())).cast("bigint")
+    stride = F.max("ids_needed").cast("bigint")
 
     def needs(rows: DataFrame) -> DataFrame:
         listed = rows.filter(F.isnotnull("position")).groupBy(*order)
@@ -112,7 +116,7 @@ def ingest(
         name = run.batch_name(spark, batch_id)
         responses = source.completed(batch, run.checkpoint, batch_id)
         with temporary_scratch(spark):
-            items = stash(kind.items(responses.withColumn("size_bytes", F.zeroifnull(F.octet_length("body")))))
+            items = kind.parse(responses.withColumn("size_bytes", F.zeroifnull(F.octet_length("body"))))
             publish_items(kind, items, topic, name)
             write_once(kind.rejects(items).hint("rebalance"), quarantine, name)
             if ledger:

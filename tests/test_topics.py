@@ -11,7 +11,7 @@ from roadflow.sources.documents import DocumentTable
 from roadflow.sources.files import read_parquet
 from roadflow.sources.topics import FolderTopic
 from roadflow.streaming.consumers import DELIVERED_READING, deliver_readings
-from roadflow.streaming.ingest import POLLS, ingest
+from roadflow.streaming.ingest import POLLS, ingest, publish_items
 from roadflow.streaming.runs import Run, finish
 from tests.comparing import assert_rows, at, tuples
 from tests.datasets import age, message, reading, write_rows
@@ -96,6 +96,15 @@ def test_ids_rise_by_batch_time_poll_and_position(spark, topic, receive, tmp_pat
     assert_rows(again.read(spark), tuples(topic.read(spark)))
 
 
+def test_numbering_does_not_read_the_sensors(monkeypatch, capsys, spark, topic, tmp_path):
+    write_rows(tmp_path / "polls.parquet", [poll(1, "12:00", {"id": 1, "sensorValues": [{}]})], schemas.SNAPSHOT)
+    polls = DocumentTable(str(tmp_path / "polls.parquet")).read_with_origins(spark, schemas.SNAPSHOT)
+    monkeypatch.setattr(FolderTopic, "publish", lambda self, messages, batch: messages.explain("formatted"))
+    publish_items(POLLS, POLLS.parse(polls), topic)
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert sorted("sensors" in scan for scan in scans) == [False, True]
+
+
 def test_batch_jobs_publish_under_new_ids_too(spark, frame, topic, tmp_path):
     catalogs = [(number, "north", at("12:00"), '{"features": [{"id": 1}, {"id": 1}]}') for number in (1, 2)]
     write_rows(tmp_path / "catalogs.parquet", catalogs, schemas.CATALOG)
