@@ -1,6 +1,7 @@
 """Plain Parquet tables that jobs overwrite or merge into, one partition at a time."""
 
 import json
+import secrets
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from roadflow.session import shuffle_partitions
 from roadflow.sources import files
 
 _NOTE = "_progress"
+_READY = "_ready"
 _FEW_PARTITIONS = 1000
 
 
@@ -73,8 +75,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class Table:
     """A Parquet folder with a declared schema and a single writer.
 
-    Rows that are computed from the table itself are first written to ``<path>.staged``. If the
-    job dies while they replace the old ones, the next change or ``progress`` finishes the work.
+    Rows that are computed from the table itself are first written to a new folder in ``<path>.staged``, which
+    is deleted once they are in use. If the job dies while they replace the old ones, the next change or
+    ``progress`` finishes the work, and leaves the dead job's folder alone.
     """
 
     spark: SparkSession
@@ -157,11 +160,19 @@ class Table:
     ) -> None:
         """Like ``overwrite``, but the rows are staged, and put in use only if ``check`` passes on them."""
         self._publish()
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._staged, mode="overwrite")
-        if check:
-            check(self._read([self._staged]))
-        files.write_note(self.spark, f"{self._staged}/{_NOTE}", json.dumps(progress))
+        name = secrets.token_hex(8)
+        staged = f"{self._staged}/{name}"
+        try:
+            self._writer(rows).parquet(staged)
+            if check:
+                check(self._read([staged]))
+            files.write_note(self.spark, f"{staged}/{_NOTE}", json.dumps(progress))
+        except Exception:
+            files.discard(self.spark, staged)
+            raise
+        files.write_note(self.spark, f"{self._staged}/{_READY}", name)
         self._publish()
+        files.discard(self.spark, staged)
 
     def progress(self) -> str | None:
         """Return the progress that came with the last change."""
@@ -177,16 +188,17 @@ class Table:
         return f"{self.path.rstrip('/')}.staged"
 
     def _publish(self) -> None:
-        """Put staged rows in use. They are complete and unpublished exactly while their note has text."""
-        note = files.read_note(self.spark, f"{self._staged}/{_NOTE}")
-        if not note:
+        """Put staged rows in use. A note names their folder from when they are complete until this is done."""
+        name = files.read_note(self.spark, f"{self._staged}/{_READY}")
+        if not name:
             return
+        staged = f"{self._staged}/{name}"
         if not files.exists(self.spark, self.path):
-            files.rename(self.spark, self._staged, self.path)
-            return
-        self._replace(self._writer(self._read([self._staged]), rebalance=False))
-        files.write_note(self.spark, f"{self.path}/{_NOTE}", note)
-        files.write_note(self.spark, f"{self._staged}/{_NOTE}", "")
+            files.rename(self.spark, staged, self.path)
+        elif note := files.read_note(self.spark, f"{staged}/{_NOTE}"):
+            self._replace(self._writer(self._read([staged]), rebalance=False))
+            files.write_note(self.spark, f"{self.path}/{_NOTE}", note)
+        files.write_note(self.spark, f"{self._staged}/{_READY}", "")
 
     def _replace(self, writer: DataFrameWriter) -> None:
         if not self.split or files.belongs_to_stream(self.spark, self.path):

@@ -60,7 +60,7 @@ class Crash(Exception):
     pass
 
 
-@pytest.mark.parametrize("surviving_steps", range(5))
+@pytest.mark.parametrize("surviving_steps", range(6))
 def test_a_merge_that_dies_at_any_step_applies_once_in_the_end(monkeypatch, frame, table, surviving_steps):
     table.merge(frame([(MONDAY, 1), (TUESDAY, 2)], SCHEMA), add, "first")
     changes, steps = frame([(TUESDAY, 10)], SCHEMA), iter(range(surviving_steps))
@@ -83,7 +83,30 @@ def test_a_merge_that_dies_at_any_step_applies_once_in_the_end(monkeypatch, fram
     assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 12)])
 
 
-def test_rows_that_fail_their_check_are_not_put_in_use(frame, table):
+def test_a_first_merge_that_dies_once_its_rows_are_in_place_applies_once(monkeypatch, frame, table):
+    rename = files.rename
+
+    def rename_and_die(*args):
+        rename(*args)
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "rename", rename_and_die)
+        table.merge(frame([(MONDAY, 1)], SCHEMA), add, "first")
+    assert table.progress() == "first"
+    assert_rows(table.read(), [(MONDAY, 1)])
+
+
+def test_merges_leave_no_copy_and_remove_nothing_but_their_own(frame, table, tmp_path):
+    foreign = tmp_path / "table.staged" / "foreign.parquet"
+    write_rows(foreign, [(TUESDAY, 7)], SCHEMA)
+    for _ in range(2):
+        table.merge(frame([(MONDAY, 1)], SCHEMA), add)
+    assert_rows(table.read(), [(MONDAY, 2)])
+    assert list(foreign.parent.rglob("*.parquet")) == [foreign]
+
+
+def test_rows_that_fail_their_check_are_not_put_in_use(frame, table, tmp_path):
     def refuse(_):
         raise Crash
 
@@ -92,6 +115,7 @@ def test_rows_that_fail_their_check_are_not_put_in_use(frame, table):
         table.commit(frame([(MONDAY, 2)], SCHEMA), check=refuse)
     assert table.progress() is None
     assert_rows(table.read(), [(MONDAY, 1)])
+    assert not list((tmp_path / "table.staged").rglob("*.parquet"))
 
 
 @pytest.mark.parametrize("name", ["notes.txt", "other.parquet/part-0", "_spark_metadata/0"])
