@@ -70,6 +70,18 @@ def broadcast_within(rows: DataFrame, size: int, limit: int) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, broadcast_keys: int) -> DataFrame:
+    """Left-join a written table with one row per key, whose ``weight`` is high for every key that many rows have.
+
+    The ``broadcast_keys`` heaviest are broadcast. Only the rows of the others, none of which can be frequent,
+    are shuffled.
+    """
+    if table.count() <= broadcast_keys:
+        return rows.join(F.broadcast(table), key, "left")
+    heaviest = F.broadcast(table.orderBy(F.desc(weight), key).limit(broadcast_keys))
+    return rows.join(heaviest, key).union(rows.join(heaviest, key, "anti").join(table, key, "left"))
+
+
 def with_written_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a Parquet table from 0, file by file in the order in which Spark names them."""
     file = rows.metadataColumn("_metadata")

@@ -4,7 +4,8 @@ It is built as a burst trie (Heinz, Zobel and Williams, 2002). All conversations
 container with too many turns bursts: its top becomes a head of the trie, and its suffixes move on to one
 container per next turn. The containers that remain are dealt into shards, where they are sorted and swept
 into nodes. Heads, which may have any number of members, are summed up by aggregation instead. So neither a
-much used opening, nor a much copied conversation, nor a very long one has to fit into a task.
+much used opening, nor a much copied conversation, nor a very long one has to fit into a task. Where rows
+are joined to heads, the busiest heads are broadcast, so their members are never shuffled to one place.
 
 Turns are known by 128-bit digests, so the trie is built without their texts.
 """
@@ -19,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm import words as w
-from roadflow.llm.corpus import groups_for, text, with_sums_before
+from roadflow.llm.corpus import groups_for, look_up, text, with_sums_before
 from roadflow.session import stash
 
 TURNS_PER_CONTAINER = 4096
 
+_BROADCAST_HEADS = 100_000
 _TURNS_PER_SHARD = 250_000
 _TURNS_PER_STRETCH = 10_000
 _HALVES = ("high", "low")
@@ -115,7 +117,8 @@ def build_trie(paths: DataFrame, turns_per_container: int = TURNS_PER_CONTAINER)
             F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("size").alias("size")
         )
     )
-    at_heads = passing.filter("depth = n_turns").select("node", F.col("conv_id").alias("member")).join(heads, "node")
+    ending = passing.filter("depth = n_turns").select("node", F.col("conv_id").alias("member"))
+    at_heads = look_up(ending, heads, "node", "n_convs", _BROADCAST_HEADS)
     in_containers = swept.select("conv_id", "depth", F.explode("ending").alias("member"))
     upper = _upper_nodes(heads, swept.filter("parent IS NOT NULL").drop("parent_conv_id"), passing)
     return PrefixTrie(
@@ -162,7 +165,8 @@ def _burst(paths: DataFrame, turns_per_container: int) -> DataFrame:
         steps = stash(summed.withColumns({"parent": parent, "node": node} | through).drop("stretch", *_HALVES))
         loads = steps.groupBy("node", "depth").agg(F.sum(F.col("n_turns") - F.col("depth") + 1).alias("load"))
         bursting = stash(loads.filter((F.col("load") > turns_per_container) | (F.col("depth") == 0)).drop("depth"))
-        passes.append(steps.join(bursting, "node", "left").withColumn("is_head", F.col("load").isNotNull()))
+        loaded = look_up(steps, bursting, "node", "load", _BROADCAST_HEADS)
+        passes.append(loaded.withColumn("is_head", F.col("load").isNotNull()))
         descending = passes[-1].filter(f"is_head AND depth = {last} AND depth < n_turns")
         descending = descending.select("conv_id", "n_turns", *through)
         first, last = last + 1, last + 4 * (last - first + 1)
@@ -237,5 +241,6 @@ def _upper_nodes(heads: DataFrame, tops: DataFrame, passing: DataFrame) -> DataF
         .groupBy("node")
         .agg(*(F.sum(f"{name}_below").alias(name) for name in own))
     )
-    parents = heads.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return counted.join(subtrees, "node").unionByName(tops, allowMissingColumns=True).join(parents, "parent", "left")
+    parents = heads.select("node", "conv_id", "n_convs").toDF("parent", "parent_conv_id", "parent_n_convs")
+    nodes = counted.join(subtrees, "node").unionByName(tops, allowMissingColumns=True)
+    return look_up(nodes, parents, "parent", "parent_n_convs", _BROADCAST_HEADS)

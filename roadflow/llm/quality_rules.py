@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import quantile_sketch
 from roadflow.llm import words as w
-from roadflow.llm.corpus import identified, text, whole_row
+from roadflow.llm.corpus import identified, look_up, text, whole_row
 from roadflow.session import stash
 
 SYMBOLS = b"#*$%&|<>"
@@ -144,12 +144,7 @@ def judge(
     """
     names = [signal.name for signal in rules.signals]
     limits = stash(thresholds.select(F.struct(*_GROUP).alias("group"), "documents", F.struct(*names).alias("limits")))
-    rows = measured.withColumn("group", F.struct(*_GROUP))
-    if limits.count() <= broadcast_groups:
-        joined = rows.join(F.broadcast(limits), "group", "left")
-    else:
-        largest = F.broadcast(limits.orderBy(F.desc("documents"), "group").limit(broadcast_groups))
-        joined = rows.join(largest, "group").union(rows.join(largest, "group", "anti").join(limits, "group", "left"))
+    joined = look_up(measured.withColumn("group", F.struct(*_GROUP)), limits, "group", "documents", broadcast_groups)
 
     def outlying(signal: Signal) -> Column:
         fences = F.col("limits")[signal.name]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import prefix_trie
 from roadflow.llm.prefix_trie import build_trie, conversation_paths
+from roadflow.session import overridden
 from tests.llm.samples import tuples
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
@@ -77,6 +78,15 @@ def test_the_trie_does_not_depend_on_where_containers_burst(corpus, turns_per_co
     assert_trie(build_trie(conversation_paths(corpus(rows, TURN)), turns_per_container), in_order(rows))
 
 
+def test_the_members_of_a_busy_head_stay_apart_when_few_heads_can_be_broadcast(monkeypatch, spark, corpus):
+    monkeypatch.setattr(prefix_trie, "_BROADCAST_HEADS", 2)
+    rows = branching_turns(0, 30) + [(conv_id, 0, "user", "same") for conv_id in range(1000, 1300)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        trie = build_trie(conversation_paths(corpus(rows, TURN)), 12)
+        assert_trie(trie, in_order(rows))
+        assert trie.ends.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
 def test_odd_turns_and_their_texts(corpus):
     clashing = dict.fromkeys(["depth", "place", "count", "node", "parent", "turn_id", "before"], F.lit("x"))
     turns = corpus(odd_turns(), TURN).withColumns(clashing)
