@@ -71,8 +71,10 @@ def group_spellings(vocabulary: DataFrame, min_ratio: int = 2, words_per_block:
     counts = vocabulary.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
     words = stash(counts.filter("word IS NOT NULL AND n > 0"))
     linked = stash_outcome(words.sparkSession, lambda: _with_forms(words, min_ratio, words_per_block))
-    return linked.join(_roots(linked), "form", "left").select(
-        "word", "form", F.coalesce("root", "form", "word").alias("root"), "n", "n_near", "form_n"
+    # Most words have no form, and joined by that null they would all meet in one task.
+    led = linked.withColumn("lead", F.coalesce("form", "word"))
+    return led.join(_roots(linked).withColumnRenamed("form", "lead"), "lead", "left").select(
+        "word", "form", F.coalesce("root", "lead").alias("root"), "n", "n_near", "form_n"
     )
 
 

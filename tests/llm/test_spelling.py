@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.llm import spelling
 from roadflow.llm.position_index import END, NOWHERE, PositionIndex
 from roadflow.llm.spelling import count_words, group_spellings, letter_runs
+from roadflow.session import overridden
 from tests.llm.samples import identified, odd_documents, tuples
 
 WORD = "word string, n bigint"
@@ -69,6 +70,14 @@ def test_a_beginning_that_most_words_share_leaves_no_large_block(corpus):
     assert entries.groupBy("length", "start", "width", "context").count().agg(F.max("count")).first()[0] <= 50
 
 
+def test_words_without_a_form_do_not_meet_in_one_task(spark, corpus):
+    counts = {f"{number}-{number}": 1 for number in range(400)} | {"a" * length: 2**length for length in range(1, 5)}
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        grouped = group_spellings(corpus(list(counts.items()), WORD))
+        assert tuples(grouped) == plain_groups(counts)
+        assert grouped.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
 def test_a_long_chain_of_forms_leads_to_one_root(corpus):
     counts = {"a" * length: 2**length for length in range(1, 41)}
     grouped = group_spellings(corpus(list(counts.items()), WORD))
