@@ -48,9 +48,15 @@ def stuck_runs(speeds: DataFrame, min_measurements: int = 10, max_gap: int = 10
 
     Resent readings share their event time and count once, with the greatest value.
     """
-    measurements = speeds.dropna(subset="entry_id").groupBy(*SENSOR, "event_ts").agg(F.max("value").alias("value"))
     found = runs(
-        measurements, SENSOR, "event_ts", max_gap, same=["value"], min_length=min_measurements, block_seconds=6 * HOUR
+        speeds.dropna(subset="entry_id"),
+        SENSOR,
+        "event_ts",
+        max_gap,
+        same=["value"],
+        min_length=min_measurements,
+        block_seconds=6 * HOUR,
+        per_time={"value": F.max},
     )
     return found.select(*SENSOR, "first_at", "last_at", "value", F.col("length").alias("measurements"))
 
