@@ -29,7 +29,8 @@ def _every(windows: DataFrame, seconds: int) -> DataFrame:
 
 
 def _with_component(nodes: DataFrame, edges: DataFrame, edges_per_task: int) -> DataFrame:
-    labelled = nodes.join(connected_components(edges, edges_per_task), "node", "left")
+    # There is a label for nearly every node, so they are shuffled, and not gathered for a broadcast.
+    labelled = nodes.join(connected_components(edges, edges_per_task).hint("merge"), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 

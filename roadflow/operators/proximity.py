@@ -54,6 +54,11 @@ def _expanding_join(searching: DataFrame, found: DataFrame, keys: list[str]) ->
     return searching.repartition(tasks, *keys).join(found.repartition(tasks, *keys), keys)
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have rows joined by a shuffle. Spark takes nodes that recur every minute to be as small as their files."""
+    return rows.hint("merge")
+
+
 def near_pairs(searching: DataFrame, found: DataFrame, radius_km: float, within: Sequence[str] = ()) -> DataFrame:
     """Pair each row that has a ``site`` with every row that has an ``other_site`` within the radius.
 
@@ -102,7 +107,7 @@ def recurring_edges(nodes: DataFrame, radius_km: float, within: Sequence[str]) -
     sparse = sites.filter("NOT in_crowd").select("site")
     neighbours = near_pairs(sparse, sparse.toDF("other_site"), radius_km).filter("site < other_site")
     spot = [*within, "site"]
-    hubs = nodes.groupBy(*spot).agg(F.min("node").alias("a"))
+    hubs = _never_broadcast(nodes.groupBy(*spot).agg(F.min("node").alias("a")))
     others = hubs.toDF(*within, "other_site", "b")
     edges = hubs.join(neighbours, "site").join(others, [*within, "other_site"]).select("a", "b")
     edges = edges.union(nodes.join(hubs, spot).filter("node != a").select("a", "node"))
@@ -167,7 +172,7 @@ def connecting_edges(nodes: DataFrame, radius_km: float, within: Sequence[str] =
     """
     side = chord_km(radius_km) / (math.sqrt(3) * _SLACK)
     sites = _located(nodes.groupBy(*within, "site").agg(F.min("node").alias("node")))
-    cells = materialize(_cells(sites, side, within))
+    cells = _never_broadcast(materialize(_cells(sites, side, within)))
     members = _in_cell(_located(nodes), side).join(cells, [*within, *CELL])
     edges = members.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
@@ -182,9 +187,9 @@ def connecting_edges(nodes: DataFrame, radius_km: float, within: Sequence[str] =
             sites = stash(sites)
         side /= 2
         parent = F.struct(*within, *(F.shiftright(axis, 1).alias(axis) for axis in CELL))
-        halves = _cells(sites, side, within).select(parent, F.struct("*"))
+        halves = _never_broadcast(_cells(sites, side, within).select(parent, F.struct("*")))
         pairs = (
-            tried.join(links, ["a", "b"], "left_anti")
+            tried.join(_never_broadcast(links), ["a", "b"], "left_anti")
             .join(halves.toDF("first_place", "first"), "first_place")
             .join(halves.toDF("second_place", "second"), "second_place")
         )

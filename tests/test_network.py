@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -190,6 +191,20 @@ def test_jams_among_crowds_are_connected_like_any_others(frame, stations, places
     assert_rows(network.jam_clusters(frame(rows, STORED_WINDOW), stations).select("started_at", "stations"), expected)
 
 
+def test_jammed_minutes_and_their_labels_are_never_broadcast(monkeypatch, capsys, frame, stations, places):
+    for step in ("stash", "materialize"):
+        keep = getattr(proximity, step)
+        monkeypatch.setattr(proximity, step, lambda rows, keep=keep: rows.explain("formatted") or keep(rows))
+    monkeypatch.setattr(
+        network, "connected_components", lambda rows, n: rows.explain("formatted") or connected_components(rows, n)
+    )
+    rows = [window(0, int(name), at("12:00") + m * MINUTE, 3.0, "Full stop") for name in places for m in (0, 1)]
+    network.jam_clusters(frame(rows, STORED_WINDOW), stations).explain("formatted")
+    broadcast = re.findall(r"^\(\d+\) BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert broadcast
+    assert not [columns for columns in broadcast if re.search("minute|component|first|second", columns)]
+
+
 def test_sites_that_halving_cannot_separate_are_an_error(monkeypatch, stations):
     monkeypatch.setattr(proximity, "_MAX_HALVINGS", 1)
     with pytest.raises(RuntimeError, match="halvings"):
