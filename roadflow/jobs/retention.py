@@ -16,6 +16,7 @@ from roadflow.operators.sequences import latest_per_key
 from roadflow.operators.window_store import folded_summaries, second_of_hour
 from roadflow.operators.windows import WINDOW_KEY
 from roadflow.schemas import STORED_WINDOW, WINDOW_SUMMARY, column_names
+from roadflow.session import spread
 from roadflow.sources.tables import BY_WINDOW_DATE, Split, Table
 
 
@@ -63,7 +64,7 @@ def load_windows(stored: DataFrame, path: str, summaries: str) -> None:
         _fold(_last_copies(_on_days(stored, expired)), summary_table(spark, summaries))
     if changed:
         progress = replace(progress, loaded=progress.loaded | digests)
-        table.upsert(_on_days(stored, changed - expired), WINDOW_KEY, ["record_id"], str(progress))
+        table.upsert(_on_days(stored, changed - expired), WINDOW_KEY, ["record_id"], str(progress), bulk=True)
 
 
 def expire_windows(spark: SparkSession, path: str, summaries: str, keep_days: int) -> None:
@@ -89,8 +90,10 @@ def _fold(windows: DataFrame, hours: Table) -> None:
     due = windows.select("station_id", floor_time("window_start", HOUR).alias("period_start"), second_of_hour())
 
     def lists_every_window(written: DataFrame) -> None:
-        listed = written.select("station_id", "period_start", F.explode("starts").alias("second"))
-        if missing := due.join(listed, due.columns, "left_anti").count():
+        # The lists of starts take next to no room in a file, so Spark would broadcast them, however many they are.
+        listed = written.select(F.col("station_id").alias("station"), F.col("period_start").alias("hour"), "starts")
+        covers = F.expr("station_id = station AND period_start = hour") & F.array_contains("starts", F.col("second"))
+        if missing := due.join(listed.hint("merge"), covers, "left_anti").count():
             raise RuntimeError(f"the summaries do not cover {missing} expired windows, which are kept")
 
     hours.progress()
@@ -98,7 +101,7 @@ def _fold(windows: DataFrame, hours: Table) -> None:
 
 
 def _last_copies(stored: DataFrame) -> DataFrame:
-    return latest_per_key(stored, WINDOW_KEY, ["record_id"])
+    return latest_per_key(spread(stored, *WINDOW_KEY), WINDOW_KEY, ["record_id"])
 
 
 def _on_days(stored: DataFrame, days: set[int]) -> DataFrame:

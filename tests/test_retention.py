@@ -101,3 +101,23 @@ def test_corrected_windows_of_a_table_without_record_ids_take_effect(spark, fram
         tables.expire(1)
         tables.check([0], [(1, expired, 1, 0, speed, speed)])
         assert_rows(retention.retained_table(spark, tables.paths[0]).read().select("avg_speed"), [(speed,)])
+
+
+def test_the_summaries_are_checked_without_a_broadcast(monkeypatch, capsys, spark, tables):
+    rows = type(spark.range(0))
+    count = rows.count
+    monkeypatch.setattr(rows, "count", lambda self: self.explain() or count(self))
+    tables.expire(1)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan
+    assert "Broadcast" not in plan
+    tables.check([5, 6], FOLDED)
+
+
+def test_loaded_windows_are_spread_over_tasks_before_they_are_sorted(monkeypatch, capsys, tables):
+    commit = Table.commit
+    monkeypatch.setattr(Table, "commit", lambda self, rows, *more: rows.explain() or commit(self, rows, *more))
+    tables.load([*STORED, window(7, 2, at("2024-01-15T00:00") + MINUTE, 65.0)])
+    plan = capsys.readouterr().out
+    assert plan.rindex("Sort [") < plan.index("REPARTITION_BY_NUM")
+    tables.check([2, 3, 4, 5, 7], [])
