@@ -15,7 +15,7 @@ from roadflow.models.features import JAM_FEATURES
 from roadflow.models.jams import NEIGHBOUR_FEATURES, JamModel, jam_errors, jam_examples, with_neighbours
 from roadflow.models.linear import LinearModel
 from roadflow.models.speed import predicted_speed, speed_errors, speed_examples, train_speed_model
-from roadflow.session import materialize, stash_outcome
+from roadflow.session import materialize, stash, stash_outcome
 from roadflow.sources import files
 from roadflow.sources.tables import Table
 
@@ -72,6 +72,7 @@ def forecast_jams(
         examples, features = jam_examples(windows, horizons), JAM_FEATURES
         if stations is not None:
             examples, features = with_neighbours(examples, stations), JAM_FEATURES + NEIGHBOUR_FEATURES
+        examples = stash(examples)
         JamModel.train(examples, features, horizons, before=split_at).save(folder)
         return JamModel.load(spark, folder, horizons).predict(examples.filter(F.col("window_start") >= split_at))
 

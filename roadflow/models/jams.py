@@ -14,7 +14,7 @@ from roadflow.models.features import JAM_FEATURES, with_history
 from roadflow.models.linear import LinearModel, fit_logistic
 from roadflow.operators.proximity import nearest_neighbours
 from roadflow.operators.stations import current_sites, with_numeric_id
-from roadflow.session import stash
+from roadflow.session import fits_broadcast, spread, stash
 from roadflow.sources.tables import Table
 
 NEIGHBOUR_FEATURES = ("near_jam", "near_jam_lately", "near_speed_gap", "near_change_1", "near_change_5")
@@ -25,31 +25,45 @@ _STATION_SHARE = "station_id bigint, jam_share double"
 def jam_examples(windows: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Give each window its features and its target for each horizon in minutes."""
     targets = (f"jammed_in_{horizon}" for horizon in horizons)
-    return stash(
-        with_history(windows, horizons).select("station_id", "window_start", "jammed_now", *JAM_FEATURES, *targets)
-    )
+    return with_history(windows, horizons).select("station_id", "window_start", "jammed_now", *JAM_FEATURES, *targets)
 
 
 def with_neighbours(examples: DataFrame, stations: DataFrame, limit: int = 4, radius_km: float = 3.0) -> DataFrame:
     """Add the ``NEIGHBOUR_FEATURES``: what each station's nearest others see in the same minute.
 
     Nearer stations weigh more. A station without reporting neighbours stands in for them itself.
+    Examples are dealt out by minute first, and only then repeated for the stations that listen to them,
+    so neither these repeats nor their sums are shuffled.
     """
-    weight = F.col("weight")
-    links = nearest_neighbours(with_numeric_id(current_sites(stations)), limit, radius_km).select(
-        "station_id", "neighbour_id", (1 / (0.25 + F.col("distance_km"))).alias("weight")
+    listener = F.struct(F.col("station_id").alias("listener"), (1 / (0.25 + F.col("distance_km"))).alias("weight"))
+    listeners = stash(
+        nearest_neighbours(with_numeric_id(current_sites(stations)), limit, radius_km)
+        .groupBy("neighbour_id")
+        .agg(F.collect_list(listener).alias("listeners"))
+        .withColumnRenamed("neighbour_id", "station_id")
     )
+    if fits_broadcast(listeners):
+        by_minute = spread(examples, "window_start").join(listeners, "station_id", "left")
+    else:
+        by_minute = spread(examples.join(listeners, "station_id", "left"), "window_start")
+
+    # A station also hears itself, without a weight. That row carries its own columns.
+    itself = F.array(F.struct(F.col("station_id").alias("listener"), F.lit(None).cast("double").alias("weight")))
+    weight = F.col("weight")
+    others = (name for name in examples.columns if name not in ("station_id", "window_start"))
+    own = (F.max(F.when(weight.isNull(), F.col(name))).alias(name) for name in others)
     shared = ("jam_now", "jam_lately", "avg_speed", "change_1", "change_5")
     means = (F.struct(*((F.sum(F.col(name) * weight) / F.sum(weight)).alias(name) for name in shared))).alias("near")
     around = (
-        examples.withColumnRenamed("station_id", "neighbour_id")
-        .join(links, "neighbour_id")
-        .groupBy("station_id", "window_start")
-        .agg(means)
+        by_minute.select(*examples.columns, F.inline(F.coalesce(F.concat(itself, "listeners"), itself)))
+        .groupBy("listener", "window_start")
+        .agg(means, F.bool_or(weight.isNull()).alias("reports"), *own)
+        .filter("reports")
+        .withColumnRenamed("listener", "station_id")
     )
     jam, lately, speed, change_1, change_5 = (F.coalesce(f"near.{name}", name) for name in shared)
     features = dict(zip(NEIGHBOUR_FEATURES, (jam, lately, speed - F.col("avg_speed"), change_1, change_5)))
-    return stash(examples.join(around, ["station_id", "window_start"], "left").withColumns(features).drop("near"))
+    return around.withColumns(features).select(*examples.columns, *NEIGHBOUR_FEATURES)
 
 
 @dataclass(frozen=True)
